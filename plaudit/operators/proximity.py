@@ -1,0 +1,115 @@
+"""What lies near each business. Distances are great-circle, in whole metres."""
+
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from plaudit.functions.geo import metres_to_other
+from plaudit.functions.values import category_list
+from plaudit.operators.businesses import IS_LOCATED, postal_centroids
+from plaudit.plans.grid import Grid
+from plaudit.plans.skew import fan_out_join, skew_join
+from plaudit.plans.workspace import materialize
+
+_POINT = ["latitude", "longitude"]
+_LISTING = [*_POINT, "category", "commoner"]
+
+
+def nearby_competitors(businesses: DataFrame, radius_m: int = 500) -> DataFrame:
+    """For each located business, the others within ``radius_m`` that share a category with it.
+
+    Gives their number, the distance to the nearest and their mean rating. Two businesses meet only
+    under the commonest category that they share, so they count once. What matters of a business
+    under one category is then just its point and its commoner categories, and businesses equal in
+    these are merged before any are compared: a crowded address is a few rows per category.
+    """
+    located = businesses.where(IS_LOCATED)
+    listings = materialize(_listings(located))
+    sites = materialize(
+        listings.groupBy(*_LISTING).agg(
+            F.count("*").alias("n"), F.count("stars").alias("n_rated"), F.sum("stars").alias("total")
+        )
+    )
+    # A business finds itself exactly once, under its commonest category.
+    totals = (
+        skew_join(listings, materialize(_surroundings(sites, radius_m)), _LISTING)
+        .groupBy("business_id", "stars")
+        .agg(
+            F.expr("sum(n) - 1 AS n_competitors"),
+            F.min("nearest_m").alias("nearest_m"),
+            F.expr(
+                """try_divide(sum(total) - coalesce(stars, 0), sum(n_rated) - int(stars IS NOT NULL))
+                   AS competitor_stars"""
+            ),
+        )
+        .drop("stars")
+    )
+    everyone = located.select("business_id").join(totals, "business_id", "left")
+    return everyone.fillna({"n_competitors": 0})
+
+
+def _listings(located: DataFrame) -> DataFrame:
+    """One row per business and ``category``, with those of its categories that are ``commoner``."""
+    category = F.explode(category_list("categories")).alias("category")
+    listed = located.select("business_id", *_POINT, "stars", category)
+    frequencies = materialize(listed.groupBy("category").count())
+    before = (
+        Window.partitionBy("business_id")
+        .orderBy(F.desc("count"), "category")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    counted = skew_join(listed, frequencies, "category")
+    return counted.select(*listed.columns, F.collect_list("category").over(before).alias("commoner"))
+
+
+def _surroundings(sites: DataFrame, radius_m: int) -> DataFrame:
+    """Per site, the sums over the sites in reach with which it shares no commoner category."""
+    grid = Grid(radius_m)
+    others = grid.place(sites).withColumnsRenamed(
+        {name: f"other_{name}" for name in (*_POINT, "commoner")}
+    )
+    is_itself = """n = 1 AND latitude = other_latitude AND longitude = other_longitude
+                   AND size(commoner) + size(other_commoner) = 0"""
+    return (
+        fan_out_join(grid.around(sites.select(*_LISTING), radius_m), others, ["cell", "category"])
+        .where("NOT arrays_overlap(commoner, other_commoner)")
+        .withColumn("metres", metres_to_other())
+        .where(f"metres <= {radius_m:d}")
+        .groupBy(*_LISTING)
+        .agg(
+            *(F.sum(name).alias(name) for name in ("n", "n_rated", "total")),
+            F.expr(f"min(if({is_itself}, NULL, metres)) AS nearest_m"),
+        )
+    )
+
+
+def suggest_postal_codes(businesses: DataFrame, radius_m: int = 25_000) -> DataFrame:
+    """For located businesses without a postal code, that of the nearest centroid in ``radius_m``.
+
+    A narrow search comes first, so only points in thinly covered areas scan the whole radius.
+    """
+    located = businesses.where(IS_LOCATED)
+    lacking = located.where("postal_code IS NULL").select("business_id", *_POINT)
+    centroids = materialize(postal_centroids(located.where("postal_code IS NOT NULL")))
+
+    points = lacking.select(*_POINT).distinct()
+    answers = []
+    for reach_m in (max(1, radius_m // 16), radius_m):
+        answers.append(materialize(_nearest_centroid(points, centroids, reach_m)))
+        points = skew_join(points, answers[-1], _POINT, "left_anti")
+    suggested = skew_join(lacking, reduce(DataFrame.unionByName, answers), _POINT, "left")
+    return suggested.drop(*_POINT)
+
+
+def _nearest_centroid(points: DataFrame, centroids: DataFrame, radius_m: int) -> DataFrame:
+    grid = Grid(radius_m)
+    others = grid.place(centroids).withColumnsRenamed({name: f"other_{name}" for name in _POINT})
+    return (
+        fan_out_join(grid.around(points, radius_m), others, "cell")
+        .withColumn("distance_m", metres_to_other())
+        .where(f"distance_m <= {radius_m:d}")
+        .groupBy(*_POINT)
+        .agg(F.expr("min(struct(distance_m, postal_code AS suggested_code)) AS nearest"))
+        .select(*_POINT, "nearest.suggested_code", "nearest.distance_m")
+    )
