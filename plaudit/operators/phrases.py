@@ -61,7 +61,7 @@ def _spans(entry_of: Lookup) -> Column:
     def runs_from(place: Column) -> Column:
         start = place["start"]
         return F.transform(
-            F.sequence(place["longest"], F.lit(1)),
+            F.sequence(F.least(place["longest"], F.size("tokens") - start), F.lit(1)),
             lambda length: F.struct(
                 start.alias("start"),
                 length.alias("length"),

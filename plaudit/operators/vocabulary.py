@@ -93,8 +93,11 @@ def frequent_words(
             F.expr(f"approx_top_k_accumulate(token, {n_tracked}) AS sketch"),
             F.count("*").alias("n_tokens"),
         )
-        .selectExpr(
-            f"approx_top_k_combine(sketch, {n_tracked}) AS sketch", "sum(n_tokens) AS n_tokens"
+        # Unlike a global aggregate, this has no row to fail on when there are no sketches.
+        .groupBy(F.lit("all"))
+        .agg(
+            F.expr(f"approx_top_k_combine(sketch, {n_tracked}) AS sketch"),
+            F.sum("n_tokens").alias("n_tokens"),
         )
     )
     frequent = (

@@ -32,7 +32,9 @@ def write_delimited(
 
 def read_delimited(spark: SparkSession, folder: str, separator: str, schema: str) -> DataFrame:
     """Read what ``write_delimited`` wrote, rows of nulls and values with line breaks included."""
-    return spark.read.csv(folder, schema, sep=separator, multiLine=True, **_VERBATIM)
+    # With a null marker that never occurs, an empty field is null and "" the empty string.
+    options = {"multiLine": True, "nullValue": "\0", **_VERBATIM}
+    return spark.read.csv(folder, schema, sep=separator, **options)
 
 
 def write_ranking(ranking: DataFrame, folder: str, single_file: bool = True) -> None:
