@@ -1,5 +1,7 @@
 """Path operations through Hadoop's file systems, so that any storage Spark reads will do."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -23,9 +25,14 @@ def require_absent(spark: SparkSession, *paths: str) -> None:
             raise FileExistsError(f"output already exists: {path}")
 
 
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern, in name order."""
-    file_system, location = hadoop_path(spark, pattern)
+def without_wildcards(path: str) -> str:
+    """Escape a path for use where a glob pattern is expected, as it is by Spark's readers."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
+def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths under ``folder`` that match a glob pattern, in name order."""
+    file_system, location = hadoop_path(spark, f"{without_wildcards(folder)}/{pattern}")
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from plaudit.filesystem import matching_paths
+from plaudit.filesystem import matching_paths, without_wildcards
 from plaudit.plans.joins import null_safe_join
 from plaudit.plans.ranking import top_k_per_group
 
@@ -32,7 +32,7 @@ class AppendTable:
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self._spark = spark
-        self._path = path.rstrip("/")
+        self.path = path.rstrip("/")
         self._schema = StructType.fromDDL(schema)
 
     def labels(self) -> list[str]:
@@ -45,17 +45,17 @@ class AppendTable:
             raise ValueError(f"a label consists of letters, digits and hyphens: {label!r}")
         labels = self.labels()
         if label not in labels:
-            folder = f"{self._path}/{len(labels):010d}_{label}_{uuid.uuid4().hex}"
+            folder = f"{self.path}/{len(labels):010d}_{label}_{uuid.uuid4().hex}"
             writer = rows.select(*self._schema.names).write
             writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
 
     def read(self, batches: slice = slice(None)) -> DataFrame:
         """The rows of all batches, or of a range of them."""
-        folders = [batch.folder for batch in self._batches()[batches]]
+        folders = [without_wildcards(batch.folder) for batch in self._batches()[batches]]
         return self._spark.read.schema(self._schema).parquet(*folders)
 
     def _batches(self) -> list[_Batch]:
-        markers = matching_paths(self._spark, f"{self._path}/*_*_*/_SUCCESS")
+        markers = matching_paths(self._spark, self.path, "*_*_*/_SUCCESS")
         folders = (marker.removesuffix("/_SUCCESS") for marker in markers)
         return [_Batch(folder.rsplit("_", 2)[1], folder) for folder in folders]
 

@@ -79,5 +79,5 @@ def replay_deliveries(archive: DataFrame, n_batches: int = 3) -> DataFrame:
     make_folder(spark, folder)
     for label, condition in deliveries(archive):
         archive.where(condition).write.parquet(f"{folder}/{label}")
-    n_files = len(matching_paths(spark, f"{folder}/*/*.parquet"))
+    n_files = len(matching_paths(spark, folder, "*/*.parquet"))
     return watch_folder(spark, folder, schemas.DELIVERED_LINES, math.ceil(n_files / n_batches))

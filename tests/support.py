@@ -10,6 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,6 +19,7 @@ from plaudit.dataset import TABLES
 from plaudit.plans.lookup import MAX_INLINE_WORDS_SETTING
 from plaudit.plans.skew import ROWS_PER_SALT_SETTING
 from plaudit.queries import with_shared_views
+from plaudit.sources.stored import AppendTable
 
 # Makes small inputs take the plans meant for large ones: no broadcast, salted keys, joined words.
 AS_IF_LARGE = {
@@ -50,6 +52,23 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def stopped_at(label: str, written: bool, table: str = "") -> Iterator[None]:
+    """Kill the job inside the block just after, or just before, it stores the batch ``label``."""
+    append = AppendTable.append
+
+    def append_or_stop(self: AppendTable, batch: str, rows: DataFrame) -> None:
+        stops = batch == label and self.path.endswith(table)
+        if written or not stops:
+            append(self, batch, rows)
+        if stops:
+            raise RuntimeError("stopped by the test")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(AppendTable, "append", append_or_stop)
+        yield
+
+
 def encoded(text: str | bytes) -> str:
     """Text as an export carries it."""
     return base64.b64encode(text.encode() if isinstance(text, str) else text).decode()
