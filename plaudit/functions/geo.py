@@ -7,11 +7,16 @@ EARTH_RADIUS_M = 6_371_000
 
 
 def arc_metres(latitude_gap: str, longitude_gap: str, latitude_a: str, latitude_b: str) -> Column:
-    """The haversine distance from SQL expressions in degrees, to the nearest whole metre."""
+    """The haversine distance from SQL expressions in degrees."""
     haversine = f"""pow(sin(radians({latitude_gap}) / 2), 2)
         + cos(radians({latitude_a})) * cos(radians({latitude_b}))
           * pow(sin(radians({longitude_gap}) / 2), 2)"""
-    return F.expr(f"floor({2 * EARTH_RADIUS_M} * asin(sqrt(least({haversine}, 1D))) + 0.5D)")
+    return F.expr(f"{2 * EARTH_RADIUS_M} * asin(sqrt(least({haversine}, 1D)))")
+
+
+def whole_metres(metres: Column) -> Column:
+    """To the nearest whole metre, which is how distances are compared."""
+    return F.floor(metres + 0.5)
 
 
 def metres_to_other() -> Column:

@@ -25,8 +25,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
     )
     terms = graph.edges.selectExpr("dst AS node", "src AS source", f"{damping}D / degree AS weight")
     values = fixed_point.solve(nodes, terms)
-    total = values.agg(F.sum("value")).scalar()
-    return graph.users.join(values, "node").select("user_id", (F.col("value") / total).alias("score"))
+    score = F.col("value") / values.agg(F.sum("value")).scalar()
+    return graph.users.join(values, "node").select("user_id", score.alias("score"))
 
 
 def core_numbers(edges: DataFrame) -> DataFrame:

@@ -94,7 +94,7 @@ def _move_nodes(
 
 
 def _sweep(by_source: SaltedSide, division: DataFrame, total_weight: int, sweep: int) -> DataFrame:
-    """Each node with its community's ``volume``, its weight ``inside`` it and a ``proposed`` one."""
+    """Per node: its community's ``volume``, its weight ``inside`` it, and a ``proposed`` one."""
     volumes = division.groupBy("community").agg(F.sum("degree").alias("volume"))
     placed = skew_join(division, volumes, "community").withColumnRenamed("node", "src")
     options = (
@@ -112,7 +112,7 @@ def _sweep(by_source: SaltedSide, division: DataFrame, total_weight: int, sweep:
     # allowed, and after the first sweep half of the others are.
     may_move = f"""best.volume > own.volume
                    OR best.volume = own.volume AND best.community > own.community
-                   OR {sweep} > 0 AND xxhash64({sweep}, dst) > 0"""
+                   OR {sweep} > 0 AND xxhash64('sweep {sweep}', dst) > 0"""
     return (
         options.groupBy("dst", "degree")
         .agg(

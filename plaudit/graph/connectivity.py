@@ -37,11 +37,16 @@ def component_labels(edges: DataFrame) -> DataFrame:
 
 
 def _lowest_nearby(edges: DataFrame, seed: int) -> DataFrame:
-    sightings = "stack(4, src, dst, dst, src, src, src, dst, dst) AS (node, seen)"
-    lowest = F.expr(f"min_by(label, xxhash64({seed}, label)) AS label")
-    one_step = edges.selectExpr(sightings).dropna()
-    nearest = one_step.toDF("seen", "label").groupBy("seen").agg(lowest)
-    return skew_join(one_step, nearest, "seen").groupBy("node").agg(lowest)
+    lowest = F.expr(f"min_by(label, xxhash64('pass {seed}', label)) AS label")
+    sightings = edges.selectExpr("stack(2, src, dst, dst, src) AS (node, seen)")
+    one_step = (
+        sightings.selectExpr("node", "explode(array(node, seen)) AS label")
+        .where("node IS NOT NULL AND label IS NOT NULL")
+        .groupBy("node")
+        .agg(lowest)
+    )
+    passed_on = skew_join(sightings.where("node != seen"), one_step.toDF("seen", "label"), "seen")
+    return one_step.unionByName(passed_on.drop("seen")).groupBy("node").agg(lowest)
 
 
 def _contract(edges: DataFrame, labels: DataFrame) -> DataFrame:
@@ -78,10 +83,7 @@ def hops_from(sources: DataFrame, edges: DataFrame) -> DataFrame:
                 neighbours.join(levels[-1].selectExpr("user_id AS friend_id", "nearest_source"))
                 .groupBy("user_id")
                 .agg(F.lit(hops).alias("hops"), F.min("nearest_source").alias("nearest_source"))
-                # Unlike an anti join, this stays above the aggregate, where keys are unique.
-                .join(read_together(levels[-2:]).selectExpr("user_id", "hops AS known"), "user_id", "left")
-                .where("known IS NULL")
-                .drop("known")
+                .join(read_together(levels[-2:]), "user_id", "left_anti")
             )
             if not n_users:
                 break

@@ -96,7 +96,7 @@ def triangles(edges: DataFrame) -> DataFrame:
 def close_strangers(
     edges: DataFrame, k: int, min_mutual: int = 2, hub_size: int = HUB_SIZE
 ) -> DataFrame:
-    """Users and strangers with ``n_mutual`` friends, at least ``min_mutual``, and both friend counts.
+    """Users and strangers with ``min_mutual`` or more mutual friends, and both friend counts.
 
     All such pairs with a mutual friend who is no hub are there. Of those that share only hubs,
     all are there that can be among a user's first ``k`` by mutual friends and id.

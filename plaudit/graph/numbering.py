@@ -24,7 +24,7 @@ def number_users(edges: DataFrame) -> NumberedGraph:
     """Number the ends of distinct edges (``src``, ``dst``) in id order, the same in every run."""
     edges = materialize(edges)
     degrees = node_degrees(edges).selectExpr("node AS user_id", "out_degree AS degree")
-    users = materialize(rank_all(degrees, ["user_id"]).withColumnRenamed("rank", "node"))
+    users = rank_all(degrees, ["user_id"]).withColumnRenamed("rank", "node")
     numbered = skew_join(edges, users.toDF("src_node", "src", "degree"), "src")
     numbered = skew_join(numbered, users.selectExpr("node AS dst_node", "user_id AS dst"), "dst")
     return NumberedGraph(users, numbered.selectExpr("src_node AS src", "dst_node AS dst", "degree"))

@@ -77,7 +77,8 @@ def word_of_mouth(reviews: DataFrame, edges: DataFrame) -> DataFrame:
         )
     )
     visitors = visits.groupBy("item").agg(F.count("*").alias("n_reviewers"))
-    return visitors.join(followers, "item", "left").fillna(0).withColumnRenamed("item", "business_id")
+    counts = visitors.join(followers, "item", "left").fillna(0)
+    return counts.withColumnRenamed("item", "business_id")
 
 
 def _identified(scored: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from plaudit.filesystem import require_absent
 from plaudit.jobs.exports import export_top_reviewers
 from plaudit.operators.coverage import reviews_with_business
+from plaudit.plans.sizing import is_small
+from plaudit.plans.workspace import materialize_counted
 from plaudit.sources import exports
 from plaudit.sources.sinks import write_delimited
 
@@ -33,6 +35,17 @@ def run_join_job(
     reviews = exports.read_export(spark, reviews_path, exports.REVIEWS)
     businesses = exports.read_export(spark, businesses_path, exports.BUSINESSES)
     joined = publish(reviews_with_business(reviews, businesses), view_name)
-    write_delimited(joined.limit(SAMPLE_ROWS), f"{output}/sample", ",")
+    write_delimited(_sample(reviews, businesses, joined), f"{output}/sample", ",")
     export_top_reviewers(reviews, f"{output}/top_reviewers").show(truncate=False)
     return joined
+
+
+def _sample(reviews: DataFrame, businesses: DataFrame, joined: DataFrame) -> DataFrame:
+    """Some joined rows. A limit on the join would shuffle all of it, so a few reviews go first."""
+    if not is_small(reviews):
+        first_reviews = reviews.limit(10 * SAMPLE_ROWS).toArrow()
+        trial = reviews.sparkSession.createDataFrame(first_reviews, reviews.schema)
+        sample, n_rows = materialize_counted(reviews_with_business(trial, businesses))
+        if n_rows >= SAMPLE_ROWS:
+            return sample.limit(SAMPLE_ROWS)
+    return joined.limit(SAMPLE_ROWS)

@@ -128,10 +128,11 @@ def merge_sentiment_totals(
     def score(lines: DataFrame) -> DataFrame:
         delivered = decode_reviews(records(lines, exports.REVIEWS))
         keys = ["delivered_at", "business_id"]
-        return business_totals(scorer.score(delivered, keys), keys)
+        totals = business_totals(scorer.score(delivered, keys), keys)
+        return totals.selectExpr("*", "sentiment AS sentiment_change")
 
     for label, gains in _pending(table, archive, score):
-        table.add(label, gains.drop("delivered_at").selectExpr("*", "sentiment AS sentiment_change"))
+        table.add(label, gains.drop("delivered_at"))
     return table.read()
 
 

@@ -39,44 +39,47 @@ def run_statistics_job(
     Delimited inputs are split at every separator, with quotes as data.
     """
     require_absent(spark, output)
-    figures = fetch_all(
-        spark,
-        {
-            **_review_summaries(spark, reviews_path, time_zone),
-            **_business_summaries(spark, businesses_path),
-            **_friendship_summaries(spark, friendships_path),
-        },
-    )
+    summaries = {
+        **_review_summaries(spark, reviews_path, time_zone),
+        **_business_summaries(spark, businesses_path),
+        **_friendship_summaries(spark, friendships_path),
+    }
+    figures = {name: sorted(rows) for name, rows in fetch_all(spark, summaries).items()}
     write_document(spark, _report(figures), output)
     return literal_rows(spark, [_headline(figures)], _HEADLINE_SCHEMA)
 
 
 def _review_summaries(spark: SparkSession, path: str, time_zone: str) -> dict[str, DataFrame]:
     raw = exports.read_export(spark, path, exports.REVIEWS, quoted=False)
-    # The export is read once. The summaries share what is left of it without the text.
     decoded = review_statistics.decode_reviews(use_all_cores(raw), time_zone=time_zone)
-    reviews = materialize(decoded.drop("review_id", "text"))
+    if exports.is_parquet(path):
+        dated = review_statistics.date_reviews(raw, time_zone)
+    else:
+        # Text cannot be read by column, so it is parsed once into a narrow table.
+        decoded = dated = materialize(decoded.drop("review_id", "text"))
     return {
-        "reviews": review_statistics.review_summary(reviews),
-        "span": review_statistics.time_span(reviews, twelve_hour=True),
-        "years": review_statistics.reviews_per_year(reviews).where("year IS NOT NULL"),
-        "top_businesses": review_statistics.most_reviews(reviews, "business_id", TOP_ROWS),
+        "reviews": review_statistics.review_summary(decoded),
+        "span": review_statistics.time_span(dated, twelve_hour=True),
+        "years": review_statistics.reviews_per_year(dated).where("year IS NOT NULL"),
+        "top_businesses": review_statistics.most_reviews(dated, "business_id", TOP_ROWS),
     }
 
 
 def _business_summaries(spark: SparkSession, path: str) -> dict[str, DataFrame]:
     raw = exports.read_export(spark, path, exports.BUSINESSES, quoted=False)
     businesses = business_statistics.type_businesses(raw)
-    cities = business_statistics.avg_rating_by_city(businesses)
-    centroids = business_statistics.postal_centroids(businesses)
     return {
         "businesses": businesses.selectExpr("count(*) AS n_businesses"),
         "top_categories": business_statistics.top_categories(businesses, TOP_ROWS),
-        "cities": cities.orderBy(cities.city.asc_nulls_last()).limit(EXAMPLE_ROWS),
-        "centroids": centroids.orderBy(centroids.postal_code.asc_nulls_last()).limit(EXAMPLE_ROWS),
+        "cities": _examples(business_statistics.avg_rating_by_city(businesses), "city"),
+        "centroids": _examples(business_statistics.postal_centroids(businesses), "postal_code"),
     }
 
 
+def _examples(groups: DataFrame, key: str) -> DataFrame:
+    return groups.dropna(subset=key).orderBy(key).limit(EXAMPLE_ROWS)
+
+
 def _friendship_summaries(spark: SparkSession, path: str) -> dict[str, DataFrame]:
     edges = exports.read_export(spark, path, exports.FRIENDSHIPS, quoted=False)
     nodes = materialize(degrees.node_degrees(edges))
@@ -96,8 +99,8 @@ def _headline(figures: Figures) -> dict:
         "n_users": reviews.n_users,
         "avg_length": reviews.avg_length,
         **figures["span"][0].asDict(),
-        "top_businesses": [row.business_id for row in sorted(figures["top_businesses"])],
-        "top_categories": [row.categories for row in sorted(figures["top_categories"])],
+        "top_businesses": [row.business_id for row in figures["top_businesses"]],
+        "top_categories": [row.categories for row in figures["top_categories"]],
         "n_nodes": degree.n_nodes,
         "mean_degree": degree.mean_degree,
     }
@@ -118,19 +121,19 @@ def _report(figures: Figures) -> str:
             _line("Last review", span.last_review),
             _line("Activity-length correlation", reviews.report_pcc),
             _line("The same around exact means (Pearson)", reviews.pearson),
-            _table("Most reviewed", sorted(figures["top_businesses"]), "business_id", "n_reviews"),
-            _table("Reviews per year", sorted(figures["years"]), "year", "n_reviews"),
+            _table("Most reviewed", figures["top_businesses"], "business_id", "n_reviews"),
+            _table("Reviews per year", figures["years"], "year", "n_reviews"),
         ],
         "BUSINESSES": [
             _table("Some city ratings", figures["cities"], "city", "avg_stars"),
-            _table("Top categories", sorted(figures["top_categories"]), "categories", "n_businesses"),
+            _table("Top categories", figures["top_categories"], "categories", "n_businesses"),
             _table("Some centroids", figures["centroids"], "postal_code", "latitude", "longitude"),
         ],
         "FRIENDSHIPS": [
             _line("Nodes", figures["degrees"][0].n_nodes),
             _table(
                 "Most connected",
-                sorted(figures["top_nodes"]),
+                figures["top_nodes"],
                 "direction",
                 "node",
                 "in_degree",
@@ -138,7 +141,7 @@ def _report(figures: Figures) -> str:
             ),
             _table(
                 "Degrees",
-                sorted(figures["degrees"]),
+                figures["degrees"],
                 "direction",
                 "mean_degree",
                 "report_median",

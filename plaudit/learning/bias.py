@@ -23,8 +23,9 @@ def adjusted_sentiment(scored: DataFrame, penalty: float = 5, tolerance: float =
         mean=F.expr("coalesce(sum(total) / sum(n), 0D)"),
     )
     mean = f"{measured['mean']!r}D"
+    both_parties = "stack(2, true, user_id, false, business_id) AS (is_user, id)"
     parties = materialize(
-        cells.selectExpr("stack(2, true, user_id, false, business_id) AS (is_user, id)", "n", "total")
+        cells.selectExpr(both_parties, "n", "total")
         .groupBy("is_user", "id")
         .agg(F.sum("n").alias("n_reviews"), F.sum("total").alias("total"))
         .selectExpr("*", f"n_reviews + {penalty}D AS mass", "monotonically_increasing_id() AS node")

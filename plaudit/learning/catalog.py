@@ -24,6 +24,9 @@ _TONES = {
 # A business is treated as if it also had this many neutral reviews.
 _PRIOR_REVIEWS = 2
 
+# A word that training has seen this much of counts half.
+_PRIOR_AMOUNT = 5
+
 
 def predict_stars(reviews: DataFrame, businesses: DataFrame, scorer: Scorer) -> Evaluated:
     """``predicted_stars`` for each reviewed catalog business, by regression on its reviews' tone.
@@ -74,18 +77,16 @@ def infer_categories(reviews: DataFrame, businesses: DataFrame, n_classes: int =
     distributed, so the vocabulary needs no limit. A prediction is right if the business has that
     category among any others.
     """
-    top = top_categories(businesses, n_classes, split=True).collect()
-    classes = [row.categories for row in sorted(top)]
-    all_classes = F.lit(classes).cast("array<string>")
-    own_classes = F.array_intersect(all_classes, category_list("categories"))
-    has_class = [F.array_contains("classes", name) & (F.col("split") == "train") for name in classes]
-    labelled, measured = materialize_measured(
+    commonest = top_categories(businesses, n_classes, split=True)
+    classes = [row.categories for row in commonest.collect()]
+    own = F.array_intersect(F.lit(classes).cast("array<string>"), category_list("categories"))
+    labelled = materialize(
         businesses.join(reviews.select("business_id").distinct(), "business_id")
-        .select("business_id", own_classes.alias("classes"))
-        .selectExpr("*", business_split("coalesce(size(classes) > 0, false)")),
-        class_sizes=F.array(*map(F.count_if, has_class), F.count("*")),
+        .select("business_id", own.alias("classes"))
+        .selectExpr("*", business_split("coalesce(size(classes) > 0, false)"))
     )
-    sizes = {name: size for name, size in zip(classes, measured["class_sizes"], strict=False) if size}
+    training_classes = labelled.where("split = 'train'").selectExpr("explode(classes) AS name")
+    sizes = dict(sorted(training_classes.groupBy("name").count().collect()))
     if sizes:
         predicted = materialize(_naive_bayes(reviews, labelled, sizes))
     else:
@@ -120,13 +121,12 @@ def _naive_bayes(reviews: DataFrame, labelled: DataFrame, class_sizes: dict[str,
         **{column: F.sum(column) for column in ("overall", *columns.values())},
     )
 
-    def share(column: str) -> str:
-        return f"({column} / {totals[column] or 1.0!r}D)"
-
+    shares = {column: f"({column} / {total or 1.0!r}D)" for column, total in totals.items()}
+    trust = f"overall / (overall + {_PRIOR_AMOUNT})"
     weights = amounts.selectExpr(
         "token",
         *(
-            f"overall / (overall + 5) * ln((1 + {share(column)} / {share('overall')}) / 2) AS {column}"
+            f"{trust} * ln((1 + {shares[column]} / {shares['overall']}) / 2) AS {column}"
             for column in columns.values()
         ),
     )

@@ -53,9 +53,11 @@ def predict_friendships(
         n_later_links=F.expr("count_if(label = 0 AND became_friends)"),
     )
     if 0 < measured["n_early_links"] < measured["n_candidates"]:
-        examples = examples.withColumn("features", array_to_vector(F.array(*map(F.expr, _FEATURES))))
+        features = array_to_vector(F.array(*map(F.expr, _FEATURES)))
+        examples = examples.withColumn("features", features)
         model = LogisticRegression(regParam=1e-4, maxIter=30, tol=1e-5).fit(examples)
-        scored = model.transform(examples).withColumn("p_friends", vector_to_array("probability")[1])
+        chance = vector_to_array("probability")[1]
+        scored = model.transform(examples).withColumn("p_friends", chance)
     else:
         scored = examples.withColumn("p_friends", F.lit(0.0))
 

@@ -14,9 +14,6 @@ from plaudit.sources.sinks import write_delimited
 
 MAX_SCORE = 5
 
-_SPLIT = """CASE WHEN rating IS NULL OR rating = 3 THEN 'none' WHEN held_out THEN 'test'
-                 ELSE 'train' END AS split"""
-
 
 def classify_polarity(
     reviews: DataFrame, ratings: DataFrame, n_features: int = 2**17, penalty: float = 0.3
@@ -26,34 +23,39 @@ def classify_polarity(
     Ratings of 4 or more are positive and of 2 or less negative. ``split`` says whether a row was
     used to ``train``, to ``test`` or for ``none``. Without both classes to learn from, all get 0.5.
     """
-    hashing = HashingTF(inputCol="tokens", outputCol="present", numFeatures=n_features, binary=True)
-    scaling = Normalizer(inputCol="present", outputCol="features")
-    rated = skew_join(reviews.select("review_id", "text"), ratings, "review_id", "left")
-    tokenized = tokens.tokenize(rated, ["review_id", "rating", "held_out"])
+    texts = reviews.select("review_id", "text")
+    labels = ratings.where("rating != 3").selectExpr(
+        "review_id", "if(held_out, 'test', 'train') AS split", "double(rating > 3) AS label"
+    )
+    # Copies of a review count once, so that a flood of them cannot take over the model.
+    training = skew_join(texts, labels.where("split = 'train'"), "review_id").distinct()
     examples, measured = materialize_measured(
-        scaling.transform(hashing.transform(tokenized)).selectExpr(
-            "review_id", _SPLIT, "double(rating >= 4) AS label", "features"
-        ),
-        n_train=F.expr("count_if(split = 'train')"),
-        n_positive=F.expr("count_if(split = 'train' AND label = 1)"),
-        n_test=F.expr("count_if(split = 'test')"),
+        _featurize(training, "label", n_features), n_train=F.count("*"), share=F.avg("label")
     )
-    if 0 < measured["n_positive"] < measured["n_train"]:
+    if 0 < (measured["share"] or 0) < 1:
         regression = LogisticRegression(
-            regParam=penalty / measured["n_train"], standardization=False, maxIter=30, tol=1e-4
+            regParam=penalty / measured["n_train"], standardization=False, maxIter=20, tol=1e-3
         )
-        model = regression.fit(examples.where("split = 'train'"))
-        scored = model.transform(examples).withColumn("p_positive", vector_to_array("probability")[1])
+        predicted = regression.fit(examples).transform(_featurize(texts, "review_id", n_features))
+        chance = vector_to_array("probability")[1]
+        chances = predicted.select("review_id", chance.alias("p_positive"))
     else:
-        scored = examples.withColumn("p_positive", F.lit(0.5))
-    quality = {
-        "n_train": measured["n_train"],
-        "n_test": measured["n_test"],
-        "test_auc": area_under_curve(scored.where("split = 'test'"), "p_positive", "label = 1"),
-    }
+        chances = texts.selectExpr("review_id", "0.5D AS p_positive")
+
+    scored = materialize(skew_join(chances, labels, "review_id", "left").fillna({"split": "none"}))
+    test_auc = area_under_curve(scored.where("split = 'test'"), "p_positive", "label = 1")
+    quality = {"n_train": measured["n_train"], "test_auc": test_auc}
     return Evaluated(scored.select("review_id", "split", "p_positive"), quality)
 
 
+def _featurize(reviews: DataFrame, keep: str, n_features: int) -> DataFrame:
+    """``features``: which hashed words the text has, as a vector of length 1."""
+    hashing = HashingTF(inputCol="tokens", outputCol="present", numFeatures=n_features, binary=True)
+    present = hashing.transform(tokens.tokenize(reviews, [keep]))
+    scaled = Normalizer(inputCol="present", outputCol="features").transform(present)
+    return scaled.select(keep, "features")
+
+
 def learn_term_scores(
     reviews: DataFrame,
     ratings: DataFrame,

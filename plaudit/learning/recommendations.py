@@ -33,16 +33,14 @@ def recommend_businesses(
     affinity with its ``n_neighbours`` closest. The quality counts how many of the visits from the
     cutoff on are in these lists, and in lists of the most visited businesses.
     """
-    visits = materialize(
-        reviews.select(*_PAIR, "review_ts").dropna().groupBy(*_PAIR).agg(F.min("review_ts").alias("time"))
-    )
+    dated = reviews.select(*_PAIR, "review_ts").dropna()
+    visits = materialize(dated.groupBy(*_PAIR).agg(F.min("review_ts").alias("time")))
     history = visits.where(F.year("time") < cutoff_year)
     users = materialize(history.groupBy("user_id").agg(F.count("*").alias("n_visited")))
     visitors = history.groupBy("business_id").agg(F.count("*").alias("n_visitors"))
     share = (F.col("n_visitors") / users.agg(F.sum("n_visited")).scalar()).alias("share")
-    popularity = materialize(
-        rank_all(visitors, [F.desc("n_visitors"), "business_id"]).select("business_id", "rank", share)
-    )
+    ranked = rank_all(visitors, [F.desc("n_visitors"), "business_id"])
+    popularity = materialize(ranked.select("business_id", "rank", share))
 
     # Among businesses without affinity, only the k most popular unvisited ones can make a list.
     askers = users.selectExpr("user_id", f"n_visited + {k:d} AS depth")
@@ -90,7 +88,9 @@ def _affinities(
     totals = together.groupBy("business_id").agg(F.sum("count").alias("total"))
     # Multiples of a power of two add up exactly, so scores do not depend on the order of rows.
     affinity = f"rint(count / total * {2**24}) / {2**24} AS affinity"
-    return closest.join(totals, "business_id").selectExpr("business_id", "other_id", "share", affinity)
+    return closest.join(totals, "business_id").selectExpr(
+        "business_id", "other_id", "share", affinity
+    )
 
 
 def _best_unvisited(scores: DataFrame, history: DataFrame, k: int) -> DataFrame:

@@ -27,11 +27,8 @@ def segment_reviewers(scored: DataFrame, edges: DataFrame, k: int = 5, seed: int
         means=F.array(*(F.expr(f"avg({feature})") for feature in _FEATURES)),
         spreads=F.array(*(F.expr(f"stddev_pop({feature})") for feature in _FEATURES)),
     )
-    standardised = [
-        (F.expr(feature) - mean) / spread
-        for feature, mean, spread in zip(_FEATURES, measured["means"], measured["spreads"], strict=True)
-        if spread
-    ]
+    scales = zip(_FEATURES, measured["means"], measured["spreads"], strict=True)
+    standardised = [(F.expr(trait) - mean) / spread for trait, mean, spread in scales if spread]
     if not standardised:
         return users.withColumn("segment", F.lit(0))
     points = users.withColumn("features", array_to_vector(F.array(*standardised)))

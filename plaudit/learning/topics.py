@@ -43,9 +43,8 @@ def business_topics(
         return literal_rows(reviews.sparkSession, [], _SCHEMA)
 
     counting = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features")
-    documents = materialize(
-        counting.transform(tokenized).selectExpr("business_id", "size(tokens) AS n_tokens", "features")
-    )
+    counted = counting.transform(tokenized).withColumn("n_tokens", F.size("tokens"))
+    documents = materialize(counted.drop("tokens"))
     model = LDA(
         k=n_topics, seed=seed, maxIter=20, subsamplingRate=0.1, learningOffset=2, learningDecay=0.55
     ).fit(documents)

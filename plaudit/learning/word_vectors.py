@@ -53,7 +53,8 @@ def word_vectors(
         return literal_rows(reviews.sparkSession, [], "token string, vector array<double>")
 
     profiles = _profiles(meetings, context_totals)
-    components = PCA(k=min(n_dimensions, len(context_totals)), inputCol="profile", outputCol="reduced")
+    n_components = min(n_dimensions, len(context_totals))
+    components = PCA(k=n_components, inputCol="profile", outputCol="reduced")
     reduced = components.fit(profiles).transform(profiles)
     return (
         Normalizer(inputCol="reduced", outputCol="unit")

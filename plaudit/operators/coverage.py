@@ -92,7 +92,9 @@ def reviewer_sketches(reviews: DataFrame, businesses: DataFrame, precision: int
     return (
         skew_join(dated.select("business_id", "user_id", "year"), cities, "business_id")
         .groupBy("city", "year")
-        .agg(F.count("*").alias("n_reviews"), F.hll_sketch_agg("user_id", precision).alias("sketch"))
+        .agg(
+            F.count("*").alias("n_reviews"), F.hll_sketch_agg("user_id", precision).alias("sketch")
+        )
     )
 
 

@@ -10,17 +10,15 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plaudit.functions.geo import arc_metres, metres_to_other
+from plaudit.functions.geo import arc_metres, metres_to_other, whole_metres
 from plaudit.graph.connectivity import component_labels
 from plaudit.operators.businesses import IS_LOCATED
-from plaudit.plans.grid import Grid
+from plaudit.plans.grid import POINT, Grid, as_other
 from plaudit.plans.ranking import top_k_per_group
 from plaudit.plans.skew import fan_out_join, skew_join
 from plaudit.plans.workspace import materialize, materialize_counted
 
-_POINT = ["latitude", "longitude"]
-
-SCOUTS_PER_CELL = 32
+SCOUTS_PER_CELL = 12
 
 
 def business_districts(
@@ -39,7 +37,9 @@ def business_districts(
     located = businesses.where(IS_LOCATED).selectExpr(
         "business_id", "latitude", "if(longitude = 180, -180D, longitude) AS longitude"
     )
-    points = located.groupBy(*_POINT).agg(F.min("business_id").alias("site"), F.count("*").alias("n"))
+    points = located.groupBy(*POINT).agg(
+        F.min("business_id").alias("site"), F.count("*").alias("n")
+    )
     sites = materialize(grid.place(points))
 
     full_cells = sites.groupBy("cell").agg(F.sum("n").alias("n")).where(f"n > {min_neighbours:d}")
@@ -52,33 +52,30 @@ def business_districts(
     )
     cores = materialize(sites.join(lonely, "site", "left_anti"))
 
-    core_districts = materialize(_districts(cores, _cell_links(cores, grid, radius_m, scouts_per_cell)))
+    cell_links = _cell_links(cores, grid, radius_m, scouts_per_cell)
+    core_districts = materialize(_districts(cores, cell_links))
     fringe = neighbours.join(core_districts, "site").selectExpr(
         "other_latitude AS latitude", "other_longitude AS longitude", "district_id"
     )
     memberships = (
         cores.join(core_districts, "site")
-        .selectExpr(*_POINT, "district_id", "true AS is_core")
+        .selectExpr(*POINT, "district_id", "true AS is_core")
         .unionByName(fringe, allowMissingColumns=True)
-        .groupBy(*_POINT)
+        .groupBy(*POINT)
         .agg(F.bool_or("is_core").alias("is_core"), F.min("district_id").alias("district_id"))
     )
-    return skew_join(located, memberships, _POINT, "left").drop(*_POINT).fillna({"is_core": False})
-
-
-def _as_other(sites: DataFrame) -> DataFrame:
-    return sites.withColumnsRenamed({name: f"other_{name}" for name in ("site", *_POINT)})
+    return skew_join(located, memberships, POINT, "left").drop(*POINT).fillna({"is_core": False})
 
 
 def _searching(sites: DataFrame, grid: Grid, radius_m: int) -> DataFrame:
     """Each site, with its ``home`` cell, once for each ``cell`` that it may reach into."""
-    return grid.around(sites.selectExpr("site", *_POINT, "cell AS home"), radius_m)
+    return grid.around(sites.selectExpr("site", *POINT, "cell AS home"), radius_m)
 
 
 def _within_reach(sites: DataFrame, seekers: DataFrame, grid: Grid, radius_m: int) -> DataFrame:
     """``sites`` paired with the ``seekers`` near them, of which there are only a few per cell."""
-    searches = materialize(_as_other(_searching(seekers, grid, radius_m)))
-    return fan_out_join(sites, searches, "cell").where(metres_to_other() <= radius_m)
+    searches = materialize(as_other(_searching(seekers, grid, radius_m), "site"))
+    return fan_out_join(sites, searches, "cell").where(whole_metres(metres_to_other()) <= radius_m)
 
 
 def _cell_links(cores: DataFrame, grid: Grid, radius_m: int, scouts_per_cell: int) -> DataFrame:
@@ -120,12 +117,13 @@ def _check_in_full(searches: DataFrame, boxes: DataFrame, radius_m: int) -> Data
     )
     facing = materialize(
         skew_join(searches, boxes, "cell")
-        .where(metres_to_box <= radius_m)
-        .select("home", "cell", *_POINT)
+        .where(whole_metres(metres_to_box) <= radius_m)
+        .select("home", "cell", *POINT)
     )
-    opposite = _as_other(facing.toDF("cell", "home", *_POINT))
+    opposite = as_other(facing.toDF("cell", "home", *POINT))
     meetings = fan_out_join(facing.where("home < cell"), opposite, ["home", "cell"])
-    return meetings.where(metres_to_other() <= radius_m).select("home", "cell").distinct()
+    close = meetings.where(whole_metres(metres_to_other()) <= radius_m)
+    return close.select("home", "cell").distinct()
 
 
 def _districts(cores: DataFrame, cell_links: DataFrame) -> DataFrame:

@@ -78,11 +78,12 @@ def _read_from_left(entry_of: Lookup) -> Column:
 
     def step(tally: Column, span: Column) -> Column:
         score = entry_of(span["phrase"])["score"]
+        is_phrase = (span["length"] > 1).cast("int")
         taken = F.struct(
             (span["start"] + span["length"]).alias("next"),
             (tally["sentiment"] + score).alias("sentiment"),
             (tally["n_matches"] + 1).alias("n_matches"),
-            (tally["n_phrase_matches"] + (span["length"] > 1).cast("int")).alias("n_phrase_matches"),
+            (tally["n_phrase_matches"] + is_phrase).alias("n_phrase_matches"),
         )
         return F.when((span["start"] >= tally["next"]) & score.isNotNull(), taken).otherwise(tally)
 

@@ -127,12 +127,9 @@ def reviewer_profiles(reviews: DataFrame) -> DataFrame:
 def review_summary(reviews: DataFrame) -> DataFrame:
     """One row of totals, means and the correlation of a user's activity with their review length.
 
-    ``avg_chars``, ``mean_reviews`` and ``pearson`` are the textbook figures. The statistics report
-    has its own in whole numbers: ``avg_length`` in UTF-16 units, ``avg_reviews``, and
-    ``report_pcc``, which takes these two as the centres of each user's count and whole mean byte
-    length. Undefined figures are null.
-
-    All come from one pass, and Catalyst drops the work for columns that are not selected.
+    ``pearson`` is the textbook coefficient, on mean code points. The statistics report has its own,
+    ``report_pcc``, on whole mean byte lengths. Its centres are two whole numbers: ``avg_reviews``
+    per user and the ``avg_length`` of all reviews in UTF-16 units. Undefined figures are null.
     """
     users = _user_totals(reviews).selectExpr(
         "*",
@@ -144,7 +141,6 @@ def review_summary(reviews: DataFrame) -> DataFrame:
     sums = users.selectExpr(
         "count(*) AS n_users",
         "coalesce(sum(n_reviews), 0) AS n_rows",
-        "sum(n_chars) / sum(n_reviews) AS mean_chars",
         "sum(n_reviews) div nullif(count(*), 0) AS cx",
         "sum(n_utf16) div sum(n_reviews) AS cy",
         "sum(x) AS sx",
@@ -159,9 +155,7 @@ def review_summary(reviews: DataFrame) -> DataFrame:
     return sums.selectExpr(
         "n_rows AS n_reviews",
         "n_users",
-        "mean_chars AS avg_chars",
         "cy AS avg_length",
-        "try_divide(n_rows, n_users) AS mean_reviews",
         "cx AS avg_reviews",
         "if(both_vary, pearson, NULL) AS pearson",
         """try_divide(double(sxy - cx * sy - cy * (sx - cx * n_users)),

@@ -23,8 +23,8 @@ def solve(nodes: DataFrame, terms: DataFrame) -> DataFrame:
     """The ``value`` of each ``node``, for a system on which plain iteration converges.
 
     ``terms`` has rows (``node``, ``source``, ``weight``): the node gains that multiple of another
-    node's value. ``nodes`` has each node's ``constant``, the ``tolerance`` within which its equation
-    must hold for the work to end, and the ``importance`` of its squared residual in the mix.
+    node's value. ``nodes`` has each node's ``constant``, the ``tolerance`` within which its
+    equation must hold in the end, and the ``importance`` of its squared residual in the mix.
     """
     # A weightless term from each node to itself carries its columns from one step to the next.
     own_terms = nodes.selectExpr("node", "node AS source", "0D AS weight", *_NODE_COLUMNS)

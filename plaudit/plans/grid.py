@@ -6,6 +6,19 @@ from pyspark.sql import DataFrame
 
 from plaudit.functions.geo import EARTH_RADIUS_M
 
+POINT = ("latitude", "longitude")
+
+_CELL = "shiftleft(_band, 32) + pmod(_column, _width)"
+
+
+def as_other(points: DataFrame, *more: str) -> DataFrame:
+    """Put ``other_`` before the names of the coordinates, and of ``more`` columns, for a join."""
+    return points.withColumnsRenamed({name: f"other_{name}" for name in (*POINT, *more)})
+
+
+def _column(longitude: str) -> str:
+    return f"floor(({longitude} + 180) / 360 * _width)"
+
 
 def _degrees(metres: float) -> float:
     return math.degrees(metres / EARTH_RADIUS_M)
@@ -21,19 +34,19 @@ class Grid:
     def __init__(self, side_m: float):
         self._side = f"{_degrees(side_m)!r}D"
 
-    def place(self, points: DataFrame) -> DataFrame:
-        """Add the ``cell`` in which each point lies."""
+    def place(self, points: DataFrame, name: str = "cell") -> DataFrame:
+        """Add the cell in which each point lies, as the column ``name``."""
         banded = points.selectExpr("*", f"{self._band('latitude')} AS _band")
         columns = self._with_width(banded).selectExpr("*", f"{_column('longitude')} AS _column")
-        return columns.selectExpr(*points.columns, _CELL)
+        return columns.selectExpr(*points.columns, f"{_CELL} AS {name}")
 
     def around(self, points: DataFrame, radius_m: int) -> DataFrame:
         """One row per point and ``cell`` that may hold a point within ``radius_m`` whole metres."""
         radius = f"{_degrees(radius_m + 1)!r}D"
         south = self._band(f"greatest(latitude - {radius}, -90D)")
         north = self._band(f"least(latitude + {radius}, 90D)")
-        half_span = f"""if(abs(latitude) + {radius} >= 90, 180D,
-                           degrees(asin(least(sin(radians({radius})) / cos(radians(latitude)), 1D))))"""
+        sine = f"least(sin(radians({radius})) / cos(radians(latitude)), 1D)"
+        half_span = f"if(abs(latitude) + {radius} >= 90, 180D, degrees(asin({sine})))"
         banded = points.selectExpr(
             "*", f"{half_span} AS _half_span", f"explode(sequence({south}, {north})) AS _band"
         )
@@ -41,7 +54,7 @@ class Grid:
         columns = self._with_width(banded).selectExpr(
             "*", f"explode(sequence({west}, least({east}, {west} + _width - 1))) AS _column"
         )
-        return columns.selectExpr(*points.columns, _CELL)
+        return columns.selectExpr(*points.columns, f"{_CELL} AS cell")
 
     def _band(self, latitude: str) -> str:
         return f"floor({latitude} / {self._side})"
@@ -50,10 +63,3 @@ class Grid:
         widest_latitude = f"if(_band < 0, _band + 1, _band) * {self._side}"
         width = f"greatest(ceil(360 * cos(radians({widest_latitude})) / {self._side}), 1)"
         return banded.selectExpr("*", f"{width} AS _width")
-
-
-_CELL = "shiftleft(_band, 32) + pmod(_column, _width) AS cell"
-
-
-def _column(longitude: str) -> str:
-    return f"floor(({longitude} + 180) / 360 * _width)"

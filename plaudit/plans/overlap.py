@@ -90,12 +90,12 @@ def _hub_only_pairs(
     enough_hubs = f"item_hubs >= {min_shared:d}"
     eligible = heavy.where(enough_hubs)
     largest = top_k_per_group(eligible, ["item"], min_shared - 1, [F.desc("hub_items"), "via"])
-    joinable = materialize(eligible.join(largest, ["item", "via"], "left_anti").select("via", *_ITEM))
+    lesser = eligible.join(largest, ["item", "via"], "left_anti")
+    joinable = materialize(lesser.select("via", *_ITEM))
     twins = rank_all(items.where(enough_hubs), prefer, group=["hub_set"]).select("item", "rank")
-    offers = skew_join(joinable, twins, "item").select("via", *_ITEM, "rank")
-    return join_leading(
-        joinable.withColumn("depth", depth), materialize(offers.toDF("via", *_OTHER, "rank")), ["via"]
-    )
+    ranked = skew_join(joinable, twins, "item").select("via", *_ITEM, "rank")
+    offers = materialize(ranked.toDF("via", *_OTHER, "rank"))
+    return join_leading(joinable.withColumn("depth", depth), offers, ["via"])
 
 
 def _shared_hubs(pairs: DataFrame, heavy: DataFrame) -> DataFrame:

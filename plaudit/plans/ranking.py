@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plaudit.plans.joins import null_safe_join
+from plaudit.plans.sizing import in_one_task_if_small
 from plaudit.plans.skew import fan_out_join
 from plaudit.plans.workspace import materialize
 
@@ -51,14 +52,19 @@ def rank_all(
     )
     so_far = F.sum("_size").over(Window.partitionBy(*group).orderBy("_range"))
     offsets = (
-        placed.groupBy(*group, "_range")
+        in_one_task_if_small(placed)
+        .groupBy(*group, "_range")
         .agg(F.count("*").alias("_size"), F.max("_slot").alias("_last_slot"))
         .select(*group, "_range", (so_far - F.col("_last_slot")).alias("_offset"))
     )
-    # Without groups there is one offset for each shuffle partition.
-    offsets = offsets if group else F.broadcast(offsets)
-    rank = F.expr(f"_slot + _offset + {first_rank - 1:d} AS rank")
-    return null_safe_join(placed, offsets, [*group, "_range"]).select(rank, *rows.columns)
+    if group:
+        shifted = null_safe_join(placed, offsets, [*group, "_range"])
+    else:
+        # With one offset per shuffle partition in the plan, the result is a plain scan.
+        known = dict(offsets.collect())
+        listed = ", ".join(f"{known.get(at, 0)}L" for at in range(max(known, default=0) + 1))
+        shifted = placed.selectExpr("*", f"array({listed})[_range] AS _offset")
+    return shifted.select(F.expr(f"_slot + _offset + {first_rank - 1:d} AS rank"), *rows.columns)
 
 
 def join_leading(askers: DataFrame, ranked: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 _BYTES_WORTH_A_TASK = 256 * 1024
 _BYTES_THAT_FILL_A_CORE = 64 * 1024 * 1024
@@ -19,15 +19,31 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with."""
+    return spark._jsparkSession.sessionState().conf().numShufflePartitions()
+
+
+def fills_cluster(rows: DataFrame) -> bool:
+    """Whether ``rows`` is large enough to give every core a task as it is."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return estimated_bytes(rows) >= cores * _BYTES_THAT_FILL_A_CORE
+
+
 def use_all_cores(scan: DataFrame) -> DataFrame:
     """Deal out a scan of a few small files before costly per-row work.
 
-    Such a scan would keep one core busy and the others idle. Large scans split well by themselves
-    and are returned without a shuffle.
+    A Parquet row group or a gzip file is read by one task, which would leave the other cores idle.
+    Large scans and plain text split well by themselves and are returned without a shuffle.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    size = estimated_bytes(scan)
-    if size >= cores * _BYTES_THAT_FILL_A_CORE:
+    if fills_cluster(scan):
         return scan
-    tasks = min(cores, math.ceil(size / _BYTES_WORTH_A_TASK))
-    return scan.repartition(tasks) if tasks > max(1, len(scan.inputFiles())) else scan
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, math.ceil(estimated_bytes(scan) / _BYTES_WORTH_A_TASK))
+    unsplit = [file for file in scan.inputFiles() if file.endswith((".parquet", ".gz"))]
+    return scan.repartition(tasks) if 0 < len(unsplit) < tasks else scan
+
+
+def in_one_task_if_small(scan: DataFrame) -> DataFrame:
+    """Lets a small table be aggregated without a shuffle."""
+    return scan.coalesce(1) if is_small(scan) else scan

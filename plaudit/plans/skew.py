@@ -8,10 +8,10 @@ repeat the matching right rows once per salt. No row is dropped or matched twice
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plaudit.plans.sizing import is_small
+from plaudit.plans.sizing import fills_cluster, is_small, shuffle_partitions
 from plaudit.plans.workspace import materialize_counted
 
 ROWS_PER_SALT_SETTING = "spark.plaudit.rowsPerSalt"
@@ -20,6 +20,9 @@ _DEFAULT_ROWS_PER_SALT = 200_000
 # Where each left row meets many right rows, a salt takes this many times fewer left rows.
 _FAN_OUT = 200
 
+# More salts than this would repeat the right rows without spreading the left ones any better.
+_MAX_SALTS_PER_PARTITION = 8
+
 # Bounds the broadcast list of hot keys. Any key beyond it has under 0.001% of the rows.
 _MAX_HOT_KEYS = 100_000
 
@@ -29,14 +32,18 @@ def _key_list(on: str | Sequence[str]) -> list[str]:
 
 
 class SaltedSide:
-    """The left side of one or more joins, with its hot keys found once."""
+    """The left side of one or more joins, with its hot keys found once.
+
+    Finding them reads the key columns of ``rows``, so rows that are costly even then should be
+    materialized. A row's salt comes from its values, which must be the same when a task is retried.
+    """
 
     def __init__(self, rows: DataFrame, on: str | Sequence[str], fan_out: int = 1):
         self.rows = rows
         self._keys = self.join_columns = _key_list(on)
         self._hot_keys = None if is_small(rows) else self._find_hot_keys(fan_out)
         if self._hot_keys is not None:
-            # The partition number separates identical rows and is the same when a task is retried.
+            # The partition number separates identical rows.
             spread = F.xxhash64(F.spark_partition_id(), *rows.columns)
             salt = F.pmod(spread, F.col("_n_salts")).alias("_salt")
             self.rows = self._with_salt_count(rows).select(*rows.columns, salt)
@@ -51,17 +58,19 @@ class SaltedSide:
             right = self._with_salt_count(right).select(*right.columns, every_salt)
         return self.rows.join(right, self.join_columns, how).drop("_salt")
 
-    def _key_hash(self):
+    def _key_hash(self) -> Column:
         # Equal values of different types hash differently, so both sides use the left's types.
         types = dict(self.rows.dtypes)
         return F.xxhash64(*(F.col(key).cast(types[key]) for key in self._keys))
 
     def _find_hot_keys(self, fan_out: int) -> DataFrame | None:
-        setting = self.rows.sparkSession.conf.get(ROWS_PER_SALT_SETTING, None)
-        rows_per_salt = max(1, int(setting or _DEFAULT_ROWS_PER_SALT) // fan_out)
+        settings = self.rows.sparkSession.conf
+        rows_per_salt = int(settings.get(ROWS_PER_SALT_SETTING, None) or _DEFAULT_ROWS_PER_SALT)
+        max_salts = _MAX_SALTS_PER_PARTITION * shuffle_partitions(self.rows.sparkSession)
+        n_salts = f"least(ceil(count(*) / {max(1, rows_per_salt // fan_out)}), {max_salts})"
         hot_keys, n_hot_keys = materialize_counted(
             self.rows.groupBy(self._key_hash().alias("_key_hash"))
-            .agg(F.ceil(F.count("*") / rows_per_salt).alias("_n_salts"))
+            .agg(F.expr(n_salts).alias("_n_salts"))
             .where("_n_salts > 1")
             .orderBy(F.desc("_n_salts"))
             .limit(_MAX_HOT_KEYS)
@@ -88,12 +97,17 @@ def skew_join(
 def fan_out_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """An inner join whose output is far larger than its inputs, cut into tasks accordingly."""
     if is_small(right):
-        cores = left.sparkSession.sparkContext.defaultParallelism
-        dealt = left.repartition(cores) if is_small(left) else left
-        return dealt.join(F.broadcast(right), _key_list(on))
+        return _dealt_out(left).join(F.broadcast(right), _key_list(on))
+    if is_small(left):
+        return F.broadcast(left).join(_dealt_out(right), _key_list(on))
     return SaltedSide(left, on, _FAN_OUT).join(right)
 
 
+def _dealt_out(rows: DataFrame) -> DataFrame:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if fills_cluster(rows) else rows.repartition(cores)
+
+
 @contextmanager
 def pinned(rows: DataFrame, on: str | Sequence[str]) -> Iterator[SaltedSide]:
     """A table that every iteration of a loop joins, shuffled and sorted only once.
@@ -107,6 +121,8 @@ def pinned(rows: DataFrame, on: str | Sequence[str]) -> Iterator[SaltedSide]:
     columns = side.join_columns
     side.rows = side.rows.repartition(*columns).sortWithinPartitions(*columns).persist()
     try:
+        # The planner knows a cache's partitioning only once it is filled.
+        side.rows.count()
         yield side
     finally:
         side.rows.unpersist()

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plaudit.filesystem import hadoop_path
-from plaudit.plans.sizing import is_small
+from plaudit.plans.sizing import in_one_task_if_small
 
 _run_folders: dict[str, str] = {}
 _table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
@@ -52,7 +52,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them as a scan of an intermediate table."""
     spark = rows.sparkSession
     folder = scratch_folder(spark, "table")
-    rows.write.parquet(folder)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
     table = spark.read.schema(rows.schema).parquet(folder)
     _table_folders[table] = folder
     if (scope := _short_lived.get()) is not None:
@@ -63,10 +63,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """``materialize``, with the values of some global aggregates of the table."""
     table = materialize(rows)
-    # A small table is measured without a shuffle.
-    scan = table.coalesce(1) if is_small(table) else table
     named = [measure.alias(name) for name, measure in measures.items()]
-    return table, scan.agg(*named).collect()[0].asDict()
+    return table, in_one_task_if_small(table).agg(*named).collect()[0].asDict()
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:

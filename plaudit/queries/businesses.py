@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from plaudit.dataset import Dataset
-from plaudit.operators import businesses, coverage, districts, proximity, similarity
+from plaudit.operators import businesses, competitors, coverage, districts, postal_codes, similarity
 from plaudit.plans.workspace import scratch_folder
 from plaudit.sources.sinks import write_table
 
@@ -40,12 +40,12 @@ def category_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearby_competitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The businesses of the same kind within 500 metres of each business, counted and rated."""
-    return proximity.nearby_competitors(Dataset(spark, data_dir).businesses)
+    return competitors.nearby_competitors(Dataset(spark, data_dir).businesses)
 
 
 def nearest_postal_centroid(spark: SparkSession, data_dir: str) -> DataFrame:
     """A postal code for businesses that lack one, from the nearest centroid within 25 km."""
-    return proximity.suggest_postal_codes(Dataset(spark, data_dir).businesses)
+    return postal_codes.suggest_postal_codes(Dataset(spark, data_dir).businesses)
 
 
 def business_districts(spark: SparkSession, data_dir: str) -> DataFrame:

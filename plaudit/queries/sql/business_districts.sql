@@ -5,7 +5,8 @@ WITH RECURSIVE neighbours AS MATERIALIZED (
 ), reached AS (
     SELECT business_id, business_id AS origin FROM cores
     UNION
-    SELECT other_id, origin FROM reached JOIN cores USING (business_id) JOIN neighbours USING (business_id)
+    SELECT other_id, origin
+    FROM reached JOIN cores USING (business_id) JOIN neighbours USING (business_id)
 )
 SELECT business_id, business_id IN (SELECT business_id FROM cores) AS is_core,
        min(origin) AS district_id

@@ -5,6 +5,7 @@ WITH weighted AS (
     FROM kept_words WHERE business_id IS NOT NULL GROUP BY business_id, token
 )
 SELECT business_id,
-       (row_number() OVER (PARTITION BY business_id ORDER BY round(weight, 9) DESC, token))::INT AS rank,
+       (row_number() OVER (
+           PARTITION BY business_id ORDER BY round(weight, 9) DESC, token))::INT AS rank,
        token, n_occurrences, weight
 FROM weighted QUALIFY rank <= 5

@@ -8,6 +8,7 @@ WITH visits AS (
     GROUP BY 1, 2 HAVING count(*) >= 3
 )
 SELECT business_id,
-       (row_number() OVER (PARTITION BY business_id ORDER BY similarity DESC, other_id))::INT AS rank,
+       (row_number() OVER (
+           PARTITION BY business_id ORDER BY similarity DESC, other_id))::INT AS rank,
        other_id, n_shared, similarity
 FROM pairs QUALIFY rank <= 5

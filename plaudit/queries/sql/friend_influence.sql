@@ -4,7 +4,8 @@ WITH visits AS (
 ), delays AS (
     SELECT v.user_id, v.business_id, min(v.visited - w.visited) AS delay
     FROM visits v JOIN friends USING (user_id)
-    JOIN visits w ON w.user_id = friend_id AND w.business_id = v.business_id AND w.visited < v.visited
+    JOIN visits w ON w.user_id = friend_id AND w.business_id = v.business_id
+    WHERE w.visited < v.visited
     GROUP BY ALL
 )
 SELECT business_id, count(*) AS n_reviewers, count(delay) AS n_after_friend,

@@ -1,8 +1,10 @@
 WITH checked AS MATERIALIZED (
     SELECT *, CASE WHEN n_fields != 11 THEN 'field_count'
                    WHEN business_id IS NULL THEN 'no_id'
-                   WHEN latitude NOT SIMILAR TO '-?[0-9]+(\.[0-9]+)?' OR longitude NOT SIMILAR TO '-?[0-9]+(\.[0-9]+)?'
-                        OR stars NOT SIMILAR TO '-?[0-9]+(\.[0-9]+)?' OR review_count NOT SIMILAR TO '[0-9]{1,18}'
+                   WHEN latitude NOT SIMILAR TO '-?[0-9]+(\.[0-9]+)?'
+                        OR longitude NOT SIMILAR TO '-?[0-9]+(\.[0-9]+)?'
+                        OR stars NOT SIMILAR TO '-?[0-9]+(\.[0-9]+)?'
+                        OR review_count NOT SIMILAR TO '[0-9]{1,18}'
                    THEN 'bad_number' ELSE 'ok' END AS status
     FROM delivered_businesses
 )

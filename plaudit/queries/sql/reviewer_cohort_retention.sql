@@ -5,5 +5,6 @@ WITH members AS (
 SELECT cohort_year, year, count(DISTINCT user_id) AS n_users, count(*) AS n_reviews,
        n_users / max(size) AS retention
 FROM members
-JOIN (SELECT cohort_year, count(DISTINCT user_id) AS size FROM members GROUP BY ALL) USING (cohort_year)
+JOIN (SELECT cohort_year, count(DISTINCT user_id) AS size FROM members GROUP BY ALL)
+USING (cohort_year)
 GROUP BY cohort_year, year

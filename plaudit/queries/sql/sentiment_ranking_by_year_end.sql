@@ -1,5 +1,6 @@
 WITH dated AS (
-    SELECT business_id, year, sentiment FROM scored WHERE business_id IS NOT NULL AND year IS NOT NULL
+    SELECT business_id, year, sentiment
+    FROM scored WHERE business_id IS NOT NULL AND year IS NOT NULL
 ), standings AS (
     SELECT ends.year,
            row_number() OVER (PARTITION BY ends.year ORDER BY sum(sentiment) DESC, business_id) - 1

@@ -3,9 +3,11 @@ WITH
 delivered AS (
     SELECT *, list_transform(
                   regexp_extract_all(
-                      line || separator, '("(?:\\"|[^"])*"|[^' || separator || ']*)' || separator, 1),
+                      line || separator,
+                      '("(?:\\"|[^"])*"|[^' || separator || ']*)' || separator, 1),
                   lambda field: nullif(
-                      CASE WHEN field LIKE '"%"' THEN replace(field[2:-2], '\"', '"') ELSE field END,
+                      CASE WHEN field LIKE '"%"' THEN replace(field[2:-2], '\"', '"')
+                           ELSE field END,
                       '')) AS f
     FROM (
         SELECT 'reviews' AS feed, chr(9) AS separator, * FROM review_lines
@@ -85,10 +87,14 @@ totals AS (
 ),
 typed AS (
     SELECT * REPLACE (
-        CASE WHEN latitude SIMILAR TO '-?[0-9]+(\.[0-9]+)?' THEN latitude::DOUBLE END AS latitude,
-        CASE WHEN longitude SIMILAR TO '-?[0-9]+(\.[0-9]+)?' THEN longitude::DOUBLE END AS longitude,
-        CASE WHEN stars SIMILAR TO '-?[0-9]+(\.[0-9]+)?' THEN stars::DOUBLE END AS stars,
-        CASE WHEN review_count SIMILAR TO '[0-9]{1,18}' THEN review_count::BIGINT END AS review_count)
+        CASE WHEN latitude SIMILAR TO '-?[0-9]+(\.[0-9]+)?'
+             THEN latitude::DOUBLE END AS latitude,
+        CASE WHEN longitude SIMILAR TO '-?[0-9]+(\.[0-9]+)?'
+             THEN longitude::DOUBLE END AS longitude,
+        CASE WHEN stars SIMILAR TO '-?[0-9]+(\.[0-9]+)?'
+             THEN stars::DOUBLE END AS stars,
+        CASE WHEN review_count SIMILAR TO '[0-9]{1,18}'
+             THEN review_count::BIGINT END AS review_count)
     FROM businesses
 ),
 listings AS (

@@ -11,12 +11,16 @@ _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column costs several JVM calls per expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterative jobs cycle through more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join partition even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Only ASCII is ever lower-cased, and loading ICU's tables takes each JVM seconds.
+    "spark.sql.icu.caseMappings.enabled": "false",
 }
 
 

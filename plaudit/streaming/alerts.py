@@ -20,7 +20,7 @@ def keep_negative_alerts(
     min_negative: int = 3,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep in ``output/table`` each window with ``min_negative`` negative reviews, over half of all.
+    """Keep in ``output/table`` each window with ``min_negative`` and over half negative reviews.
 
     A window starts at every midnight. Counts are stored once per day, in ``output/days``, and a
     batch recounts the windows that it falls into. Later reviews can so withdraw an alert.

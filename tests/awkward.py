@@ -10,7 +10,7 @@ from pathlib import Path
 
 from tests.support import encoded, write_dataset
 
-_ODD_IDS = ["", " ", "A", "a", "a ", "é", "￿", "😀", "it's", "7\n"]
+_ODD_IDS = ["", " ", "A", "a", "a ", "é", "\uffff", "😀", "it's", "7\n"]
 _USERS = _ODD_IDS + [f"u{number}" for number in range(40)]
 _BUSINESSES = _ODD_IDS + [f"b{number}" for number in range(110)]
 
@@ -36,8 +36,8 @@ LEXICON = {
 }
 STOPWORDS = ["no", "not", "it", "The", "", "not good"]
 
-_WORDS = [*LEXICON, "bad", "bad", "awful", "it", "the", "food", "GREAT!", "good\nbad", "King"]
-_WORDS += ["café", "😀", "enough", "bad ", " "]
+_WORDS = [*LEXICON, "bad", "bad", "awful", "it", "the", "food", "GREAT!", "good\nbad", "\u212aing"]
+_WORDS += ["café", "😀", "enough", "bad\u00a0", " "]
 
 _ODD_TEXTS = [
     None,
@@ -69,10 +69,26 @@ _POINTS = [
 ]
 _CORNERS = [("90", "0"), ("90", "180"), ("-90", "5"), ("47", "180"), ("47", "-180"), ("-0.0", "0")]
 
-_CITIES = [None, "", "Ayr", "ayr", "Ayr ", " ", "Tab\tTown", 'The "Cut"', "Back\\", "Two\nLines", "#1"]
+_CITIES = [
+    None,
+    "",
+    "Ayr",
+    "ayr",
+    "Ayr ",
+    " ",
+    "Tab\tTown",
+    'The "Cut"',
+    "Back\\",
+    "Two\nLines",
+    "#1",
+]
 _CATEGORIES = ["Bars", "Bars", "bars", " Food ", "Food", "Cafés", "", " ", "\tGym", "Tom's"]
 
-_ARRIVALS = [datetime(2024, 2, 1, 2), datetime(2024, 3, 10, 2, 30), datetime(2024, 4, 1, 2, 0, 0, 5)]
+_ARRIVALS = [
+    datetime(2024, 2, 1, 2),
+    datetime(2024, 3, 10, 2, 30),
+    datetime(2024, 4, 1, 2, 0, 0, 5),
+]
 
 
 def _skewed(rng: random.Random, values: list) -> str | None:
@@ -97,7 +113,9 @@ def _position(rng: random.Random) -> tuple:
     if kind < 1 / 3:
         return "-33.0", "151.0"
     if kind < 0.45:
-        return rng.choice([*_CORNERS, (rng.choice(_ODD_NUMBERS), "1"), ("1", rng.choice(_ODD_NUMBERS))])
+        return rng.choice(
+            [*_CORNERS, (rng.choice(_ODD_NUMBERS), "1"), ("1", rng.choice(_ODD_NUMBERS))]
+        )
     latitude, longitude = rng.choice(_POINTS)
     return f"{latitude - rng.random() / 200:.6f}", f"{longitude + rng.uniform(-1, 1) / 1000:.6f}"
 
@@ -150,10 +168,15 @@ def _archive(rng: random.Random, records: list[tuple], separator: str) -> list[t
 
 def _word_list_lines() -> list[tuple]:
     terms = ["good\t3", "bad\t-3", "", "good\t+1\textra", "\t2", "food", "great\t2.5", "bad\t-03"]
-    terms += ["it\t4", "awful\t999999999", "awful\t999999999", "awful\t999999999", "meh\t1234567890"]
+    terms += ["it\t4", *["awful\t999999999"] * 3, "meh\t1234567890"]
     terms += [" good\t1", '"the"\t1', "the\t0", "\t", "enough\t 1"]
-    files = {"terms.tsv": terms, "stop.txt": ["it", "", "it", "The", "bad ", " "], "x.txt": ["no\t1"]}
-    return [(name, at, line) for name, lines in files.items() for at, line in enumerate(lines, 1)][::-1]
+    files = {
+        "terms.tsv": terms,
+        "stop.txt": ["it", "", "it", "The", "bad ", " "],
+        "x.txt": ["no\t1"],
+    }
+    rows = [(name, at, line) for name, lines in files.items() for at, line in enumerate(lines, 1)]
+    return rows[::-1]
 
 
 def write_awkward_dataset(folder: Path, seed: int = 0) -> str:
@@ -163,7 +186,9 @@ def write_awkward_dataset(folder: Path, seed: int = 0) -> str:
     reviews += rng.choices(reviews, k=20) + [reviews[0]] * 60
     businesses = [_business(rng, business_id) for business_id in _BUSINESSES]
     friendships = _friendships(rng)
-    updates = [_business(rng, rng.choice([None, "new", "newer", *_BUSINESSES[:15]])) for _ in range(60)]
+    updates = [
+        _business(rng, rng.choice([None, "new", "newer", *_BUSINESSES[:15]])) for _ in range(60)
+    ]
     return write_dataset(
         folder,
         reviews=reviews,

@@ -49,7 +49,9 @@ def approx_distinct_reviewers(rows: list[Row], data_dir: str) -> None:
     )
     users = {row[:3]: row[3] for row in exact}
     assert Counter(row[:3] for row in rows) == Counter(list(users))
-    _assert_estimates([(row.approx_reviewers, users[row[:3]]) for row in rows], (0.05, 2), (0.15, 3))
+    _assert_estimates(
+        [(row.approx_reviewers, users[row[:3]]) for row in rows], (0.05, 2), (0.15, 3)
+    )
 
 
 def approx_friend_reach(rows: list[Row], data_dir: str) -> None:
@@ -211,15 +213,20 @@ def business_category_inference(rows: list[Row], data_dir: str) -> None:
         )
     )
     labelled = set().union(*members.values())
-    reviewed = select(data_dir, "SELECT business_id FROM typed SEMI JOIN reviews USING (business_id)")
+    reviewed = select(
+        data_dir, "SELECT business_id FROM typed SEMI JOIN reviews USING (business_id)"
+    )
     assert sorted(row[:1] for row in rows) == sorted(reviewed)
     splits = _grouped(rows, "split")
     for row in rows:
         held_out = row.business_id.endswith(tuple("0123456789"))
-        assert row.split == ("none" if row.business_id not in labelled else "test" if held_out else "train")
+        side = "test" if held_out else "train"
+        assert row.split == (side if row.business_id in labelled else "none")
         assert row.predicted_category in (members if splits["train"] else [None])
     if len(splits["train"]) >= 250:
-        accuracy = np.mean([row.business_id in members[row.predicted_category] for row in splits["test"]])
+        accuracy = np.mean(
+            [row.business_id in members[row.predicted_category] for row in splits["test"]]
+        )
         assert accuracy >= (0.8 if len(splits["train"]) >= 2500 else 0.55)
 
 
@@ -227,7 +234,8 @@ def business_recommendations(rows: list[Row], data_dir: str) -> None:
     visits = select(
         data_dir,
         """SELECT user_id, business_id, min(year) < 2023 FROM decoded
-           WHERE user_id IS NOT NULL AND business_id IS NOT NULL AND year IS NOT NULL GROUP BY ALL""",
+           WHERE user_id IS NOT NULL AND business_id IS NOT NULL AND year IS NOT NULL
+           GROUP BY ALL""",
     )
     history, visitors = defaultdict(set), Counter()
     for user, business, is_early in visits:
@@ -242,7 +250,9 @@ def business_recommendations(rows: list[Row], data_dir: str) -> None:
         assert all(business in visitors and business not in visited for business in named)
         _assert_ranked(lists[user], lambda row: (-row.score, row.business_id))
 
-    targets = {(u, b) for u, b, is_early in visits if not is_early and u in history and b in visitors}
+    targets = {
+        (u, b) for u, b, is_early in visits if not is_early and u in history and b in visitors
+    }
     if len(targets) >= 100:
         popular = sorted(visitors, key=lambda business: (-visitors[business], business))
         popular_hits = sum(
@@ -285,7 +295,9 @@ def review_topics(rows: list[Row], data_dir: str) -> None:
         kinds = select(data_dir, "SELECT list(business_id) FROM listings GROUP BY category")
         shares = {name: [row.share for row in sorted(mix)] for name, mix in mixes.items()}
         groups = [[shares[name] for name in kind if name in shares] for (kind,) in kinds]
-        within = np.mean([np.var(group, axis=0, ddof=1).sum() for group in groups if len(group) >= 30])
+        within = np.mean(
+            [np.var(group, axis=0, ddof=1).sum() for group in groups if len(group) >= 30]
+        )
         assert within < 0.95 * np.var(list(shares.values()), axis=0, ddof=1).sum()
 
 

@@ -64,9 +64,10 @@ def stopped_at(label: str, written: bool, table: str = "") -> Iterator[None]:
         if stops:
             raise RuntimeError("stopped by the test")
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+    with pytest.MonkeyPatch.context() as patch:
         patch.setattr(AppendTable, "append", append_or_stop)
-        yield
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
 
 
 def encoded(text: str | bytes) -> str:

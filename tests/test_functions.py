@@ -50,9 +50,9 @@ def test_utf16_length_counts_an_emoji_twice(spark):
 def test_only_a_space_separates_words(spark):
     expected = {
         "Great food,  GREAT!": ["great", "food", "great"],
-        "good\nbad\tday out": ["goodbaddayout"],
+        "good\nbad\tday\u00a0out": ["goodbaddayout"],
         "naïve n00b a_b cover-up": ["nave", "n00b", "a_b", "coverup"],
-        "King": ["ing"],
+        "\u212aing": ["ing"],
         "?! 😀": [],
         None: [],
     }
@@ -85,7 +85,10 @@ def test_only_plain_decimals_are_numbers(spark):
 
 
 def test_category_lists_lose_spaces_empties_and_repeats(spark):
-    expected = {" Bars,,Hot Food ,Bars, bars, ,\tGym ": ["Bars", "Hot Food", "bars", "\tGym"], "": []}
+    expected = {
+        " Bars,,Hot Food ,Bars, bars, ,\tGym ": ["Bars", "Hot Food", "bars", "\tGym"],
+        "": [],
+    }
     assert_maps(spark, values.category_list(VALUE), expected)
 
 

@@ -3,8 +3,10 @@
 import math
 import random
 
+import pytest
+
 from plaudit.dataset import Dataset
-from plaudit.operators import districts, proximity
+from plaudit.operators import competitors, districts, postal_codes
 from plaudit.queries import sql_statements
 from tests.support import assert_matches_sql, write_dataset
 
@@ -31,12 +33,18 @@ def write_catalog(folder, rng: random.Random, points) -> str:
     return write_dataset(folder, businesses=[business(*numbered) for numbered in enumerate(points)])
 
 
-def test_competitors_in_sparse_and_crowded_places(either_spark, tmp_path):
+@pytest.mark.parametrize(
+    ("session", "crowd_size"), [("spark", 1000), ("spark", 0), ("large_spark", 9)]
+)
+def test_competitors_are_exact_whatever_counts_as_a_crowd(request, tmp_path, session, crowd_size):
+    spark = request.getfixturevalue(session)
     rng = random.Random(1)
     points = [scattered(rng, centre, 900) for centre in CENTRES for _ in range(150)]
     points += [scattered(rng, centre, 30) for centre in points[::75] for _ in range(120)]
-    data_dir = write_catalog(tmp_path, rng, points + points[::9])
-    found = proximity.nearby_competitors(Dataset(either_spark, data_dir).businesses)
+    points += [scattered(rng, centre, 0.6) for centre in points[::50] for _ in range(8)]
+    data_dir = write_catalog(tmp_path, rng, points + points[::9] + [(65, 180), (65, -180)] * 5)
+    businesses = Dataset(spark, data_dir).businesses
+    found = competitors.nearby_competitors(businesses, crowd_size=crowd_size)
     assert_matches_sql(found, STATEMENTS["nearby_competitors"], data_dir)
 
 
@@ -45,7 +53,7 @@ def test_the_nearest_centroid_close_by_far_off_and_out_of_reach(spark, tmp_path)
     spreads = (2_000, 150_000)
     points = [scattered(rng, centre, metres) for centre in CENTRES for metres in spreads * 40]
     data_dir = write_catalog(tmp_path, rng, points)
-    found = proximity.suggest_postal_codes(Dataset(spark, data_dir).businesses)
+    found = postal_codes.suggest_postal_codes(Dataset(spark, data_dir).businesses)
     assert_matches_sql(found, STATEMENTS["nearest_postal_centroid"], data_dir)
 
 

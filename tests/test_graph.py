@@ -28,7 +28,9 @@ def hub_heavy_edges(seed: int, n_hubs: int = 5) -> list[tuple[str, str]]:
 
 
 @pytest.mark.parametrize(("n_hubs", "hub_size"), [(2, 30), (5, 30), (5, 3)])
-def test_suggestions_are_exact_wherever_the_line_for_hubs_is_drawn(spark, tmp_path, n_hubs, hub_size):
+def test_suggestions_are_exact_wherever_the_line_for_hubs_is_drawn(
+    spark, tmp_path, n_hubs, hub_size
+):
     data_dir = write_dataset(tmp_path, friendships=hub_heavy_edges(hub_size, n_hubs))
     found = friends.suggestions(Dataset(spark, data_dir).friendships, hub_size=hub_size)
     assert_matches_sql(found, STATEMENTS["friend_suggestions"], data_dir)
@@ -42,7 +44,9 @@ def test_co_reviewed_businesses_are_exact_with_several_very_active_users(either_
 
 
 def test_friends_of_the_same_two_hubs_are_not_all_paired(spark):
-    edges = spark.range(3000).selectExpr("explode(array('hub1', 'hub2')) AS src", "string(id) AS dst")
+    edges = spark.range(3000).selectExpr(
+        "explode(array('hub1', 'hub2')) AS src", "string(id) AS dst"
+    )
     assert 5 * 3000 <= friends.close_strangers(edges, k=5).count() <= 10 * 3000
 
 
@@ -73,7 +77,9 @@ def test_hops_prefer_the_smaller_of_equally_near_sources(spark):
     edges = frame(spark, map(tuple, "zm am mn xy".split()), schemas.FRIENDSHIPS)
     sources = frame(spark, [("z",), ("a",), ("q",)], "user_id string")
     reached = [("a", 0, "a"), ("z", 0, "z"), ("q", 0, "q"), ("m", 1, "a"), ("n", 2, "a")]
-    assert_rows(connectivity.hops_from(sources, edges), [*reached, ("x", None, None), ("y", None, None)])
+    assert_rows(
+        connectivity.hops_from(sources, edges), [*reached, ("x", None, None), ("y", None, None)]
+    )
 
 
 def test_communities_find_a_ring_of_cliques_whatever_the_order_of_rows(spark):

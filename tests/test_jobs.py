@@ -126,7 +126,9 @@ def test_quotes_are_stripped_or_kept_as_asked(spark, tmp_path):
     (tmp_path / "edges.csv").write_text('from,to\n"a","b"\n')
     path = str(tmp_path / "edges.csv")
     assert_rows(exports.read_export(spark, path, exports.FRIENDSHIPS), [("a", "b")])
-    assert_rows(exports.read_export(spark, path, exports.FRIENDSHIPS, quoted=False), [('"a"', '"b"')])
+    assert_rows(
+        exports.read_export(spark, path, exports.FRIENDSHIPS, quoted=False), [('"a"', '"b"')]
+    )
 
 
 def test_parts_in_name_order_hold_the_lines_of_the_single_file(spark, tmp_path):
@@ -143,10 +145,26 @@ def test_parts_in_name_order_hold_the_lines_of_the_single_file(spark, tmp_path):
 
 
 def test_delimited_files_carry_any_value(spark, tmp_path):
-    values = [None, "", " a ", "a\tb", 'a "b"', '"', "a\\", '\\"', "a\nb", "a\r\nb", "a\r", "#a", "é"]
+    values = [
+        None,
+        "",
+        " a ",
+        "a\tb",
+        'a "b"',
+        '"',
+        "a\\",
+        '\\"',
+        "a\nb",
+        "a\r\nb",
+        "a\r",
+        "#a",
+        "é",
+    ]
     rows = [(value, None) for value in values]
     sinks.write_delimited(frame(spark, rows, "a string, b double"), str(tmp_path / "out"), "\t")
-    assert_rows(sinks.read_delimited(spark, str(tmp_path / "out"), "\t", "a string, b double"), rows)
+    assert_rows(
+        sinks.read_delimited(spark, str(tmp_path / "out"), "\t", "a string, b double"), rows
+    )
 
 
 def test_named_queries_are_listed_and_run(spark, tmp_path, capsys):

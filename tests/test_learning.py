@@ -37,7 +37,8 @@ def reviews(spark):
 
 @pytest.fixture
 def word_lists(spark):
-    return frame(spark, [("nice", 3), ("poor", -2)], schemas.LEXICON), frame(spark, [], schemas.STOPWORDS)
+    lexicon = frame(spark, [("nice", 3), ("poor", -2)], schemas.LEXICON)
+    return lexicon, frame(spark, [], schemas.STOPWORDS)
 
 
 def ratings(spark, flip: bool = False):
@@ -46,12 +47,16 @@ def ratings(spark, flip: bool = False):
 
 
 def businesses(spark, flip: bool = False):
-    rows = [(business_id(at), *((4.5, "A") if is_liked(at, flip) else (2.0, "B"))) for at in NUMBERS]
+    rows = [
+        (business_id(at), *((4.5, "A") if is_liked(at, flip) else (2.0, "B"))) for at in NUMBERS
+    ]
     return frame(spark, rows, "business_id string, stars double, categories string")
 
 
 def test_the_area_under_the_curve_counts_ties_half(spark):
-    rows = frame(spark, [(0.9, True), (0.5, True), (0.5, False), (0.1, False)], "p double, y boolean")
+    rows = frame(
+        spark, [(0.9, True), (0.5, True), (0.5, False), (0.1, False)], "p double, y boolean"
+    )
     assert area_under_curve(rows, "p", "y") == 3.5 / 4
     assert area_under_curve(rows.where("y"), "p", "y") is None
 
@@ -68,7 +73,9 @@ def test_polarity_is_undecided_without_both_classes(spark, reviews):
     assert_rows(result.rows.select("p_positive").distinct(), [(0.5,)])
 
 
-def test_learned_terms_ignore_held_out_ratings_and_form_a_lexicon(spark, reviews, word_lists, tmp_path):
+def test_learned_terms_ignore_held_out_ratings_and_form_a_lexicon(
+    spark, reviews, word_lists, tmp_path
+):
     honest = polarity.learn_term_scores(reviews, ratings(spark), *word_lists)
     flipped = polarity.learn_term_scores(reviews, ratings(spark, flip=True), *word_lists)
     assert_rows(flipped, honest.collect())
@@ -93,8 +100,9 @@ def test_inferred_categories_ignore_test_categories(spark, reviews):
 
 def test_recommendations_stay_in_the_users_town_and_ignore_later_reviews(spark):
     # Each user has seen all but one business of their town, and goes there in 2023.
+    new_year = 1672531200
     visits = [
-        ("r", f"{town}{user}", f"{town}{place}", None, "1672531200" if place == user else "1672531199")
+        ("r", f"{town}{user}", f"{town}{place}", None, str(new_year - (place != user)))
         for town in "xyz"
         for user in range(6)
         for place in range(6)
@@ -107,7 +115,9 @@ def test_recommendations_stay_in_the_users_town_and_ignore_later_reviews(spark):
 
 
 def test_identical_users_share_one_segment(spark):
-    scored = frame(spark, [(user, 7, 1) for user in "abc"], "user_id string, n_chars int, sentiment int")
+    scored = frame(
+        spark, [(user, 7, 1) for user in "abc"], "user_id string, n_chars int, sentiment int"
+    )
     found = segments.segment_reviewers(scored, frame(spark, [], schemas.FRIENDSHIPS))
     assert_rows(found, [(user, 1, 7.0, 1.0, 0, 0) for user in "abc"])
 

@@ -108,9 +108,11 @@ def test_only_intermediate_tables_are_ever_removed(spark, tmp_path):
     assert not any(file.exists() for file in files_of(brief))
 
 
-def test_only_small_scans_are_dealt_out(spark):
-    assert "Exchange" in plan_of(use_all_cores(spark.range(10**6)))
-    assert "Exchange" not in plan_of(use_all_cores(spark.range(10**12)))
+def test_only_small_scans_are_dealt_out(spark, data_root):
+    scan = spark.read.parquet(str(data_root / "sf0.1" / "reviews.parquet")).select("review_text")
+    huge = scan.union(spark.range(10**12).selectExpr("string(id)"))
+    assert use_all_cores(scan) is not scan
+    assert use_all_cores(huge) is huge
 
 
 def test_the_top_businesses_take_one_shuffle_of_partial_sums(spark, data_root):

@@ -41,7 +41,9 @@ def checks(
         "awkward_as_if_large": (large_spark, awkward),
         "empty": (spark, write_dataset(tmp_path_factory.mktemp("empty"))),
     }
-    selected = [item.callspec.params for item in request.session.items if "checks" in item.fixturenames]
+    selected = [
+        item.callspec.params for item in request.session.items if "checks" in item.fixturenames
+    ]
     pool = ThreadPoolExecutor(max_workers=5)
     yield {
         (case["kind"], case["name"]): pool.submit(check, case["name"], *inputs[case["kind"]])

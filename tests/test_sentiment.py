@@ -1,4 +1,4 @@
-"""Scoring on examples worked out by hand, with word lists that fit in a task and ones that don't."""
+"""Scoring on examples worked out by hand, with word lists both small and large."""
 
 import pytest
 

@@ -105,7 +105,9 @@ def test_cities_and_postal_codes(catalog):
 def test_categories_count_whole_or_split(catalog):
     whole = [(1, "Bars", 2), (2, "Cafes, Food", 2), (3, "Food, Cafes", 1)]
     assert_rows(businesses.top_categories(catalog), whole)
-    assert_rows(businesses.top_categories(catalog, 2, split=True), [(1, "Cafes", 3), (2, "Food", 3)])
+    assert_rows(
+        businesses.top_categories(catalog, 2, split=True), [(1, "Cafes", 3), (2, "Food", 3)]
+    )
 
 
 def test_degrees_count_repeats_and_self_loops(spark):
@@ -116,7 +118,13 @@ def test_degrees_count_repeats_and_self_loops(spark):
 
 @pytest.mark.parametrize(
     ("edges", "median", "report_median"),
-    [("ab ac bc", 1.0, 0.0), ("ab bc", 1.0, 0.5), ("ab", 0.5, 0.0), ("ab ab", 1.0, 1.0), ("aa", 1.0, 1.0)],
+    [
+        ("ab ac bc", 1.0, 0.0),
+        ("ab bc", 1.0, 0.5),
+        ("ab", 0.5, 0.0),
+        ("ab ab", 1.0, 1.0),
+        ("aa", 1.0, 1.0),
+    ],
 )
 def test_both_medians_for_every_parity_of_nodes_and_edges(spark, edges, median, report_median):
     nodes = degrees.node_degrees(frame(spark, map(tuple, edges.split()), schemas.FRIENDSHIPS))

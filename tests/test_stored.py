@@ -87,7 +87,9 @@ def test_ingest_adds_no_row_twice_after_a_stop_or_a_rerun(spark, tmp_path):
         ("2.csv", "missing_end", None, None, ",g"),
     ]
     for _ in range(2):
-        assert_rows(ingest.ingest_files(spark, ingest.FRIENDSHIP_FEED, str(inbox), output), expected)
+        assert_rows(
+            ingest.ingest_files(spark, ingest.FRIENDSHIP_FEED, str(inbox), output), expected
+        )
 
 
 @pytest.mark.parametrize(

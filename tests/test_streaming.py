@@ -66,7 +66,9 @@ def test_a_batch_that_is_repeated_after_a_stop_counts_once(spark, tmp_path, deli
 
     deliver(rows[::2], TABLES[table])
     with stopped_at("batch-0", written=True):
-        main(["stream", command, f"--inbox={tmp_path}/inbox", f"--output={output}", f"--data={data_dir}"])
+        main(
+            ["stream", command, f"--inbox={tmp_path}/inbox", f"--output={output}", f"--data={data_dir}"],
+        )
     arriving = deliver(rows[1::2], TABLES[table])
     stored = job(arriving, *(getattr(data, name) for name in statics), output)
     assert_matches_sql(stored, sql_statements()[f"stream_{query}"], data_dir)
@@ -83,7 +85,8 @@ def test_late_reviews_extend_and_join_sessions(tmp_path, deliver):
 
 
 def test_later_reviews_withdraw_an_alert(spark, tmp_path, deliver):
-    scorer = Dataset(spark, write_dataset(tmp_path / "data", lexicon=examples.LEXICON.items())).scorer
+    data_dir = write_dataset(tmp_path / "data", lexicon=examples.LEXICON.items())
+    scorer = Dataset(spark, data_dir).scorer
 
     def after(text: str, day: int):
         arriving = deliver([("r", "u", "b", encoded(text), str(day * DAY))] * 3)
@@ -96,7 +99,9 @@ def test_later_reviews_withdraw_an_alert(spark, tmp_path, deliver):
 
 def test_a_delivery_keeps_its_cutoff_over_batches_and_stops(spark, tmp_path, deliver):
     def lines(month: int, **times):
-        rows = [("f", 2, datetime(2024, month, 1), f"{name}\t\t\t\t{t}") for name, t in times.items()]
+        rows = [
+            ("f", 2, datetime(2024, month, 1), f"{name}\t\t\t\t{t}") for name, t in times.items()
+        ]
         return deliver(rows, schemas.DELIVERED_LINES)
 
     output = str(tmp_path / "output")
@@ -106,9 +111,14 @@ def test_a_delivery_keeps_its_cutoff_over_batches_and_stops(spark, tmp_path, del
     summary = lateness.route_reviews(lines(2, just=3 * DAY, blank=""), output)
 
     assert_rows(
-        summary, [(datetime(2024, 1, 1), None, 2, 0, 0), (datetime(2024, 2, 1), at(3 * DAY), 2, 1, 1)]
+        summary,
+        [(datetime(2024, 1, 1), None, 2, 0, 0), (datetime(2024, 2, 1), at(3 * DAY), 2, 1, 1)],
     )
-    routed = {"timely": ["first", "old", "newest", "just"], "late": ["missed"], "undated": ["blank"]}
+    routed = {
+        "timely": ["first", "old", "newest", "just"],
+        "late": ["missed"],
+        "undated": ["blank"],
+    }
     for route, names in routed.items():
         stored = AppendTable(spark, f"{output}/{route}", lateness.ROUTED_SCHEMA).read()
         assert_rows(stored.select("review_id"), [(name,) for name in names])
