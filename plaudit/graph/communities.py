@@ -17,11 +17,11 @@ from plaudit.plans.skew import SaltedSide, pinned, skew_join
 from plaudit.plans.workspace import discard, materialize, materialize_measured
 
 
-def communities(edges: DataFrame, min_gain: float = 0.03) -> DataFrame:
+def communities(edges: DataFrame, min_gain: float = 0.04) -> DataFrame:
     """Each user's community, named after its smallest member, and its size.
 
-    A sweep that adds less than ``min_gain`` to modularity ends its level, and a level that adds
-    less ends the search.
+    A sweep that raises modularity by no more than the share ``min_gain`` of it ends its level, and
+    a level that does no better ends the search.
     """
     graph = number_users(both_ways(friend_pairs(edges)).toDF("src", "dst"))
     # Every node has a link to itself, which holds the weight of the friendships inside it.
@@ -34,9 +34,9 @@ def communities(edges: DataFrame, min_gain: float = 0.03) -> DataFrame:
     nodes = graph.users.select("node", "degree")
     members = graph.users.select("user_id", "node")
     while measured["total_weight"]:
-        division, gain = _move_nodes(nodes, links, measured["total_weight"], min_gain)
+        division, has_paid = _move_nodes(nodes, links, measured["total_weight"], min_gain)
         members = _merge_into_communities(members, "node", division)
-        if gain < min_gain:
+        if not has_paid:
             break
         nodes = division.groupBy(F.expr("community AS node")).agg(F.sum("degree").alias("degree"))
         coarse = materialize(_coarsen(links, division, nodes))
@@ -66,8 +66,8 @@ def _coarsen(links: DataFrame, division: DataFrame, coarse_nodes: DataFrame) ->
 
 def _move_nodes(
     nodes: DataFrame, links: DataFrame, total_weight: int, min_gain: float
-) -> tuple[DataFrame, float]:
-    """The best division found for one level, and what it gains over leaving the nodes apart.
+) -> tuple[DataFrame, bool]:
+    """The best division found for one level, and whether it clearly beats leaving the nodes apart.
 
     A sweep measures the modularity of the current division while it proposes the next.
     """
@@ -88,8 +88,9 @@ def _move_nodes(
             if scores[-1] == max(scores):
                 discard(best)
                 best = division
-            if sweep and scores[-1] - scores[-2] < min_gain:
-                return best, float(max(scores) - scores[0])
+            enough = min_gain * abs(max(scores))
+            if sweep and scores[-1] - scores[-2] <= enough:
+                return best, max(scores) - scores[0] > enough
             proposal = division.selectExpr("node", "degree", "proposed AS community")
 
 
@@ -110,19 +111,20 @@ def _sweep(by_source: SaltedSide, division: DataFrame, total_weight: int, sweep:
     gain = f"pull - degree * double(volume - if(is_own, degree, 0)) / {total_weight}"
     # Two nodes that both moved would only swap places. A move to a larger community is always
     # allowed, and after the first sweep half of the others are.
-    may_move = f"""best.volume > own.volume
-                   OR best.volume = own.volume AND best.community > own.community
-                   OR {sweep} > 0 AND xxhash64('sweep {sweep}', dst) > 0"""
+    may_move = f"best.size > own.size OR {sweep} > 0 AND xxhash64('sweep {sweep}', dst) > 0"
     return (
-        options.groupBy("dst", "degree")
+        options.withColumn("size", F.expr("struct(volume, xxhash64(community) AS tie_break)"))
+        .groupBy("dst", "degree")
         .agg(
-            F.expr(f"max(struct({gain}, is_own, -community, community, volume)) AS best"),
-            F.expr("max(if(is_own, struct(community, volume, inside), NULL)) AS own"),
+            F.expr(f"max(struct({gain}, is_own, size, community)) AS best"),
+            F.expr("max(if(is_own, struct(community, size, inside), NULL)) AS own"),
         )
         .selectExpr(
             "dst AS node",
             "degree",
-            "own.*",
+            "own.community",
+            "own.size.volume",
+            "own.inside",
             f"if({may_move}, best.community, own.community) AS proposed",
         )
     )

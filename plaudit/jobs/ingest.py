@@ -119,7 +119,7 @@ def load_word_lists(
     require_absent(spark, output)
     term_lines = materialize(word_lists.read_term_lines(spark, terms_path))
     rejected = term_lines.where("NOT is_valid").selectExpr(
-        "position.file_path AS file_name",
+        "position.path AS file_name",
         "if(term = '', 'no_term', 'bad_score') AS status",
         "line AS rejected_line",
     )

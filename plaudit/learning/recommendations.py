@@ -17,7 +17,7 @@ from plaudit.plans.workspace import materialize
 _PAIR = ["user_id", "business_id"]
 
 # A longer history is dealt into strands of about this length, each ordered by time on its own.
-_STRAND_LENGTH = 10_000
+_STRAND_LENGTH = 1_000
 
 
 def recommend_businesses(

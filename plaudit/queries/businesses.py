@@ -53,6 +53,12 @@ def business_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     return districts.business_districts(Dataset(spark, data_dir).businesses)
 
 
+def reviews_with_business(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each review of a catalog business with that business's columns, all unparsed."""
+    data = Dataset(spark, data_dir)
+    return coverage.reviews_with_business(data.table("reviews"), data.table("businesses"))
+
+
 def region_review_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews, users and businesses by state, city and year, with subtotals."""
     data = Dataset(spark, data_dir)

@@ -11,6 +11,12 @@ def decode_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return Dataset(spark, data_dir).decoded_reviews
 
 
+def preview_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 20 exported rows by id, for a look at the data that is the same each time."""
+    raw = Dataset(spark, data_dir).table("reviews")
+    return raw.orderBy(*raw.columns).limit(20)
+
+
 def review_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every review's length in code points, UTF-16 units and bytes."""
     return decode_reviews(spark, data_dir).select("review_id", "n_chars", "n_utf16", "n_bytes")

@@ -25,6 +25,11 @@ def business_sentiment_matched(spark: SparkSession, data_dir: str) -> DataFrame:
     return sentiment.matched_business_sentiment(data.decoded_reviews, data.lexicon, data.stopwords)
 
 
+def sentiment_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reviewed business's rank by sentiment, from 0, with no single file to write."""
+    return sentiment.sentiment_ranking(Dataset(spark, data_dir).sentiment_totals)
+
+
 def top_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten businesses with the most positive reviews, numbered from 0."""
     return sentiment.top_sentiment(Dataset(spark, data_dir).sentiment_totals)

@@ -59,18 +59,26 @@ def records(lines: DataFrame, layout: Layout) -> DataFrame:
     return complete.drop("line", "n_fields")
 
 
+def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """Each ``line`` in a file or folder, with its ``path`` and the ``split_start`` in bytes.
+
+    Lines end in LF or CRLF. Any other carriage return is data.
+    """
+    return reader.text(folder, lineSep="\n", recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path AS path",
+        "_metadata.file_block_start AS split_start",
+        "if(endswith(value, char(13)), left(value, length(value) - 1), value) AS line",
+    )
+
+
 def read_headed_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """``file_name`` and ``line`` of every line in a folder but the first of each file.
 
     Pass ``spark.read`` or ``spark.readStream``. Blank lines are kept, large files are read in
     parallel splits, and nothing is shuffled.
     """
-    lines = reader.option("recursiveFileLookup", "true").text(folder)
-    marked = lines.select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").alias("line"),
-    ).withColumn("opens_split", _differs_from_previous(F.xxhash64("path", "split_start")))
+    opens_split = _differs_from_previous(F.xxhash64("path", "split_start"))
+    marked = read_lines(reader, folder).withColumn("opens_split", opens_split)
     body = marked.where("NOT (opens_split AND split_start = 0)")
     return body.select(_file_name(F.col("path")).alias("file_name"), "line")
 
@@ -134,5 +142,5 @@ def restore_files(
         .sortWithinPartitions("file_name", "piece", "line_no")
         .drop("line_no")
         .write.partitionBy("file_name", "piece")
-        .text(folder)
+        .text(folder, lineSep="\r\n")
     )

@@ -12,15 +12,13 @@ from plaudit import schemas
 from plaudit.functions.fields import plain_fields
 from plaudit.functions.values import passes_or_fails_job, term_score
 from plaudit.sources.exports import is_parquet
+from plaudit.sources.lines import read_lines
 
 
 def _non_empty_lines(spark: SparkSession, path: str) -> DataFrame:
     """Each ``line`` with a ``position`` that sorts in reading order, across splits and files."""
-    position = F.struct(
-        "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()
-    )
-    lines = spark.read.option("recursiveFileLookup", "true").text(path).where("value != ''")
-    return lines.select(F.col("value").alias("line"), position.alias("position"))
+    position = "struct(path, split_start, monotonically_increasing_id() AS number) AS position"
+    return read_lines(spark.read, path).where("line != ''").selectExpr("line", position)
 
 
 def read_term_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -2,15 +2,16 @@
 
 import itertools
 import random
+from collections import defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from plaudit import schemas
 from plaudit.dataset import Dataset
 from plaudit.graph import communities, connectivity, friends, social
 from plaudit.operators.similarity import co_reviewed_businesses
 from plaudit.queries import sql_statements
+from tests.guarantees import modularity
 from tests.support import assert_matches_sql, assert_rows, frame, write_dataset
 
 STATEMENTS = sql_statements()
@@ -89,3 +90,21 @@ def test_communities_find_a_ring_of_cliques_whatever_the_order_of_rows(spark):
     expected = [(user, clique[0], 6) for clique in cliques for user in clique]
     for rows in (edges, [edge[::-1] for edge in reversed(edges)] * 2):
         assert_rows(communities.communities(frame(spark, rows, schemas.FRIENDSHIPS)), expected)
+
+
+def dense_groups() -> list[tuple[int, int]]:
+    """Five groups so dense that no single merge of two users gains much."""
+    rng = random.Random(6)
+    pairs = itertools.combinations(range(500), 2)
+    return [(a, b) for a, b in pairs if rng.random() < (0.6 if a % 5 == b % 5 else 0.03)]
+
+
+@pytest.mark.parametrize("numbered", [dense_groups(), list(itertools.pairwise(range(500)))])
+def test_communities_emerge_in_dense_groups_and_along_a_chain(spark, numbered):
+    edges = [(f"{a:03d}", f"{b:03d}") for a, b in numbered]
+    circles = defaultdict(set)
+    for a, b in edges:
+        circles[a].add(b)
+        circles[b].add(a)
+    division = communities.communities(frame(spark, edges, schemas.FRIENDSHIPS))
+    assert modularity(division.collect(), circles) > 0.5

@@ -1,7 +1,5 @@
 """Scoring on examples worked out by hand, with word lists both small and large."""
 
-import pytest
-
 from plaudit import schemas
 from plaudit.operators import phrases, reviews, sentiment, tokens
 from tests import examples

@@ -66,7 +66,7 @@ def test_only_the_first_line_of_a_split_file_is_a_header(spark, tmp_path):
 
 
 def test_a_long_archived_file_is_restored_in_pieces(spark, tmp_path):
-    rows = [("long.txt", number, f"line {number}") for number in range(1, 26)]
+    rows = [("long.txt", number, f"line\r{number}\r") for number in range(1, 26)]
     folder = tmp_path / "files"
     lines.restore_files(frame(spark, rows, schemas.WORDLIST_LINES), str(folder), lines_per_piece=10)
     assert len(list(folder.rglob("part-*"))) == 3

@@ -65,10 +65,9 @@ def test_a_batch_that_is_repeated_after_a_stop_counts_once(spark, tmp_path, deli
     rows = [tuple(row.values()) for row in pq.read_table(data.path(table)).to_pylist()]
 
     deliver(rows[::2], TABLES[table])
+    paths = [f"--inbox={tmp_path}/inbox", f"--output={output}", f"--data={data_dir}"]
     with stopped_at("batch-0", written=True):
-        main(
-            ["stream", command, f"--inbox={tmp_path}/inbox", f"--output={output}", f"--data={data_dir}"],
-        )
+        main(["stream", command, *paths])
     arriving = deliver(rows[1::2], TABLES[table])
     stored = job(arriving, *(getattr(data, name) for name in statics), output)
     assert_matches_sql(stored, sql_statements()[f"stream_{query}"], data_dir)
