@@ -31,14 +31,16 @@ def business_split(has_label: str) -> str:
                     ELSE 'train' END AS split"""
 
 
-def area_under_curve(rows: DataFrame, probability: str, is_positive: str) -> float | None:
+def area_under_curve(
+    rows: DataFrame, probability: str, is_positive: str, weight: str = "1"
+) -> float | None:
     """The chance that a positive row outscores a negative one, ties counting half.
 
-    Both arguments are SQL. Probabilities are compared to five decimals, which bounds the window.
+    The arguments are SQL. Probabilities are compared to five decimals, which bounds the window.
     """
     bins = rows.groupBy(F.expr(f"floor(({probability}) * {_AUC_BINS}) AS bin")).agg(
-        F.expr(f"double(count_if({is_positive})) AS positives"),
-        F.expr(f"double(count_if(NOT ({is_positive}))) AS negatives"),
+        F.expr(f"sum(if({is_positive}, {weight}, 0D)) AS positives"),
+        F.expr(f"sum(if({is_positive}, 0D, {weight})) AS negatives"),
     )
     ranked = bins.withColumn("up_to", F.sum("negatives").over(Window.orderBy("bin")))
     wins = "sum(positives * (up_to - negatives / 2))"

@@ -1,6 +1,6 @@
 """Predicting which strangers will become friends."""
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from plaudit.plans.workspace import materialize, materialize_measured
 
 _PAIR = ["user_a", "user_b"]
 
+_TRAITS = ("n_mutual", "fewer_friends", "more_friends", "n_shared_businesses")
 _FEATURES = (
     "ln(n_mutual)",
     "n_mutual / (fewer_friends + more_friends - n_mutual)",
@@ -32,43 +33,33 @@ def predict_friendships(
     the earlier half of the deliveries in ``delivered_edges``. The later half only judges it,
     against ranking by mutual friends alone.
     """
-    outcomes, delivered = materialize_measured(
-        delivered_edges.where("src != dst")
-        .groupBy(F.least("src", "dst").alias("user_a"), F.greatest("src", "dst").alias("user_b"))
-        .agg(F.min("delivered_at").cast("string").alias("added_at")),
-        times=F.sort_array(F.collect_set("added_at")),
-    )
-    times = delivered["times"]
-    trained_until = times[(len(times) - 1) // 2] if times else ""
-    examples, measured = materialize_measured(
+    examples = materialize(
         _candidates(edges, reviews, k)
-        .join(outcomes, _PAIR, "left")
-        .selectExpr(
-            "*",
-            f"double(coalesce(added_at <= '{trained_until}', false)) AS label",
-            "added_at IS NOT NULL AS became_friends",
-        ),
-        n_candidates=F.count("*"),
-        n_early_links=F.expr("count_if(label = 1)"),
-        n_later_links=F.expr("count_if(label = 0 AND became_friends)"),
+        .join(_outcomes(delivered_edges), _PAIR, "left")
+        .fillna({"is_early": False, "became_friends": False})
     )
+    # The traits are small whole numbers, so the model can learn from their few distinct cases.
+    cases, measured = materialize_measured(
+        examples.groupBy(*_TRAITS, "is_early", "became_friends").count(),
+        n_candidates=F.expr("coalesce(sum(count), 0)"),
+        n_early_links=F.expr("coalesce(sum(if(is_early, count, 0)), 0)"),
+        n_later_links=F.expr("coalesce(sum(if(became_friends AND NOT is_early, count, 0)), 0)"),
+    )
+    model = None
     if 0 < measured["n_early_links"] < measured["n_candidates"]:
-        features = array_to_vector(F.array(*map(F.expr, _FEATURES)))
-        examples = examples.withColumn("features", features)
-        model = LogisticRegression(regParam=1e-4, maxIter=30, tol=1e-5).fit(examples)
-        chance = vector_to_array("probability")[1]
-        scored = model.transform(examples).withColumn("p_friends", chance)
-    else:
-        scored = examples.withColumn("p_friends", F.lit(0.0))
-
-    open_pairs = scored.where("label = 0")
+        regression = LogisticRegression(weightCol="count", regParam=1e-4, maxIter=20, tol=1e-5)
+        model = regression.fit(_featurize(cases).withColumn("label", F.expr("double(is_early)")))
+
+    tested = _predict(model, cases.where("NOT is_early"))
     quality = {
         **measured,
-        "test_auc": area_under_curve(open_pairs, "p_friends", "became_friends"),
-        "mutual_friends_auc": area_under_curve(open_pairs, "1 - 1 / n_mutual", "became_friends"),
+        "test_auc": area_under_curve(tested, "p_friends", "became_friends", "count"),
+        "mutual_friends_auc": area_under_curve(
+            tested, "1 - 1 / n_mutual", "became_friends", "count"
+        ),
     }
     shown = ("p_friends", "n_mutual", "n_shared_businesses", "became_friends")
-    sides = open_pairs.selectExpr(
+    sides = _predict(model, examples.where("NOT is_early")).selectExpr(
         "stack(2, user_a, user_b, user_b, user_a) AS (user_id, candidate_id)", *shown
     )
     likeliest_first = [F.desc("p_friends"), F.desc("n_mutual"), "candidate_id"]
@@ -76,6 +67,31 @@ def predict_friendships(
     return Evaluated(best.select("user_id", "rank", "candidate_id", *shown), quality)
 
 
+def _featurize(pairs: DataFrame) -> DataFrame:
+    return pairs.withColumn("features", array_to_vector(F.array(*map(F.expr, _FEATURES))))
+
+
+def _predict(model: LogisticRegressionModel | None, pairs: DataFrame) -> DataFrame:
+    """Add ``p_friends``, which is 0 for all if there was nothing to learn from."""
+    if model is None:
+        return pairs.withColumn("p_friends", F.lit(0.0))
+    scored = model.transform(_featurize(pairs))
+    return scored.withColumn("p_friends", vector_to_array("probability")[1])
+
+
+def _outcomes(delivered_edges: DataFrame) -> DataFrame:
+    """Each delivered pair, and whether it ``is_early``: first seen in the earlier deliveries."""
+    arrivals = delivered_edges.select("delivered_at").distinct()
+    middle = "get(sort_array(collect_list(delivered_at)), int((count(*) - 1) div 2))"
+    return (
+        delivered_edges.where("src != dst")
+        .groupBy(F.least("src", "dst").alias("user_a"), F.greatest("src", "dst").alias("user_b"))
+        .agg(F.min("delivered_at").alias("added_at"))
+        .withColumn("is_early", F.col("added_at") <= arrivals.selectExpr(middle).scalar())
+        .selectExpr(*_PAIR, "is_early", "true AS became_friends")
+    )
+
+
 def _candidates(edges: DataFrame, reviews: DataFrame, k: int) -> DataFrame:
     """Each candidate pair once, with what the two have in common."""
     strangers = materialize(

@@ -1,70 +1,80 @@
-"""The topics that reviews discuss, by latent Dirichlet allocation."""
+"""The topics that reviews discuss, by latent Dirichlet allocation.
+
+Single reviews are too short to show which words go together, so each business's reviews are pooled
+into one document. Counts are damped, which bounds the document of even the most reviewed business.
+"""
 
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plaudit.operators.tokens import remove_stopwords, tokenize
+from plaudit.operators.tokens import token_counts
 from plaudit.plans.reporting import literal_rows
-from plaudit.plans.workspace import materialize, materialize_counted
+from plaudit.plans.sizing import use_all_cores
+from plaudit.plans.skew import skew_join
+from plaudit.plans.workspace import materialize, materialize_counted, materialize_measured
 
 _SCHEMA = "business_id string, topic int, share double, topic_words array<string>"
 
+# Online LDA learns from 20 batches of a fifth of the documents, with large early steps.
+_TRAINING = {"maxIter": 20, "subsamplingRate": 0.2, "learningOffset": 1.0, "learningDecay": 0.51}
+
 
 def business_topics(
     reviews: DataFrame,
     stopwords: DataFrame,
     n_topics: int = 12,
     n_words: int = 10,
-    vocabulary_size: int = 20_000,
-    max_review_share: float = 0.1,
+    vocabulary_size: int = 3_000,
+    max_business_share: float = 0.25,
     seed: int = 1,
 ) -> DataFrame:
     """One row per business and ``topic``: its ``share`` of their words, and the topic's main words.
 
     A business's shares sum to 1. The model knows the ``vocabulary_size`` most widespread words,
-    apart from those in more than ``max_review_share`` of the reviews, which belong to no topic.
+    apart from those of more than ``max_business_share`` of the businesses, which are no topic.
     """
-    identified = reviews.where("business_id IS NOT NULL")
-    tokenized, n_reviews = materialize_counted(
-        remove_stopwords(tokenize(identified, ["business_id"]), stopwords)
-    )
-    widespread = (
-        tokenized.selectExpr("explode(array_distinct(tokens)) AS token")
-        .groupBy("token")
-        .count()
-        .where(F.col("count").between(2, max(10, max_review_share * n_reviews)))
-        .orderBy(F.desc("count"), "token")
+    documents, n_documents = materialize_counted(
+        _documents(reviews, stopwords, vocabulary_size, max_business_share)
     )
-    vocabulary = [row.token for row in widespread.take(vocabulary_size)]
-    if not vocabulary:
+    if not n_documents:
         return literal_rows(reviews.sparkSession, [], _SCHEMA)
 
-    counting = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features")
-    counted = counting.transform(tokenized).withColumn("n_tokens", F.size("tokens"))
-    documents = materialize(counted.drop("tokens"))
-    model = LDA(
-        k=n_topics, seed=seed, maxIter=20, subsamplingRate=0.1, learningOffset=2, learningDecay=0.55
-    ).fit(documents)
-    topic_words = literal_rows(
-        reviews.sparkSession,
-        [
-            {"topic": row.topic, "topic_words": [vocabulary[index] for index in row.termIndices]}
-            for row in model.describeTopics(n_words).collect()
-        ],
-        "topic int, topic_words array<string>",
+    counting = CountVectorizer(inputCol="tokens", outputCol="features").fit(documents)
+    vectors = counting.transform(use_all_cores(documents))
+    model = LDA(k=n_topics, seed=seed, **_TRAINING).fit(vectors)
+
+    vocabulary = counting.vocabulary
+    described = [
+        {"topic": row.topic, "topic_words": [vocabulary[index] for index in row.termIndices]}
+        for row in model.describeTopics(n_words).collect()
+    ]
+    topics = literal_rows(reviews.sparkSession, described, "topic int, topic_words array<string>")
+    shares = F.posexplode(vector_to_array("topicDistribution")).alias("topic", "share")
+    mixes = model.transform(vectors).select("business_id", shares)
+    return mixes.join(F.broadcast(topics), "topic").select(*mixes.columns, "topic_words")
+
+
+def _documents(
+    reviews: DataFrame, stopwords: DataFrame, vocabulary_size: int, max_business_share: float
+) -> DataFrame:
+    """Each business's ``tokens`` of the vocabulary, once for every doubling of their count."""
+    counts, measured = materialize_measured(
+        token_counts(reviews.where("business_id IS NOT NULL"), stopwords, ["business_id"]),
+        n_businesses=F.count_distinct("business_id"),
+    )
+    vocabulary = materialize(
+        counts.groupBy("token")
+        .count()
+        .where(F.col("count").between(2, max(10, max_business_share * measured["n_businesses"])))
+        .orderBy(F.desc("count"), "token")
+        .limit(vocabulary_size)
     )
-    amounts = F.array(*(F.expr(f"sum(mix[{topic}] * n_tokens)") for topic in range(n_topics)))
+    repeated = "array_repeat(token, int(log2(n_occurrences)) + 1)"
     return (
-        model.transform(documents)
-        .withColumn("mix", vector_to_array("topicDistribution"))
+        skew_join(counts, vocabulary, "token", "left_semi")
         .groupBy("business_id")
-        .agg(amounts.alias("amounts"))
-        .withColumn("total", F.expr("aggregate(amounts, 0D, (total, amount) -> total + amount)"))
-        .where("total > 0")
-        .selectExpr("business_id", "total", "posexplode(amounts) AS (topic, amount)")
-        .join(F.broadcast(topic_words), "topic")
-        .selectExpr("business_id", "topic", "amount / total AS share", "topic_words")
+        .agg(F.expr(f"flatten(collect_list({repeated})) AS tokens"))
     )

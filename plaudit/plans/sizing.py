@@ -1,12 +1,15 @@
 """Size checks that choose between plans. They read planner statistics and start no job."""
 
 import math
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 
 _BYTES_WORTH_A_TASK = 256 * 1024
 _BYTES_THAT_FILL_A_CORE = 64 * 1024 * 1024
 
+_GENERATOR = re.compile(r"^[ :+-]*Generate ", re.MULTILINE)
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The planner's size estimate: for a scan, the size of its files."""
@@ -19,6 +22,12 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
+def can_broadcast(rows: DataFrame) -> bool:
+    """``is_small``, unless the plan explodes rows, which the planner's estimate leaves out."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    return is_small(rows) and not _GENERATOR.search(plan.toString())
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with."""
     return spark._jsparkSession.sessionState().conf().numShufflePartitions()

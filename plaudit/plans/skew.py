@@ -11,7 +11,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plaudit.plans.sizing import fills_cluster, is_small, shuffle_partitions
+from plaudit.plans.sizing import can_broadcast, fills_cluster, is_small, shuffle_partitions
 from plaudit.plans.workspace import materialize_counted
 
 ROWS_PER_SALT_SETTING = "spark.plaudit.rowsPerSalt"
@@ -41,7 +41,8 @@ class SaltedSide:
     def __init__(self, rows: DataFrame, on: str | Sequence[str], fan_out: int = 1):
         self.rows = rows
         self._keys = self.join_columns = _key_list(on)
-        self._hot_keys = None if is_small(rows) else self._find_hot_keys(fan_out)
+        is_light = fan_out == 1 and is_small(rows)
+        self._hot_keys = None if is_light else self._find_hot_keys(fan_out)
         if self._hot_keys is not None:
             # The partition number separates identical rows.
             spread = F.xxhash64(F.spark_partition_id(), *rows.columns)
@@ -89,18 +90,19 @@ def skew_join(
     left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join to a table with few rows per key: by broadcast if it is small, else with salts."""
-    if is_small(right):
+    if can_broadcast(right):
         return left.join(F.broadcast(right), _key_list(on), how)
     return SaltedSide(left, on).join(right, how)
 
 
 def fan_out_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """An inner join whose output is far larger than its inputs, cut into tasks accordingly."""
-    if is_small(right):
+    if can_broadcast(right):
         return _dealt_out(left).join(F.broadcast(right), _key_list(on))
-    if is_small(left):
+    if can_broadcast(left):
         return F.broadcast(left).join(_dealt_out(right), _key_list(on))
-    return SaltedSide(left, on, _FAN_OUT).join(right)
+    # The hint keeps the planner from broadcasting a side whose size it underestimates.
+    return SaltedSide(left, on, _FAN_OUT).join(right.hint("merge"))
 
 
 def _dealt_out(rows: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Alerts for weeks in which most of a business's reviews are negative."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plaudit.operators.reviews import decode_reviews
@@ -43,8 +43,8 @@ def keep_negative_alerts(
             .agg(F.count("*").alias("n_reviews"), F.expr("count_if(sentiment < 0) AS n_negative"))
         )
         days.add(label, arrived)
-        # Counts only rise, so a window below the minimum has never had an alert to withdraw.
-        windows = _recount(days, arrived, window_days).where(F.col("n_negative") >= min_negative)
+        stored = days.read_matching(arrived.select("business_id"))
+        windows = _recount(stored, arrived, window_days, min_negative)
         alerts.upsert(label, windows, delete_where="2 * n_negative <= n_reviews")
 
     reviews = (
@@ -56,20 +56,29 @@ def keep_negative_alerts(
     return alerts.read()
 
 
-def _recount(days: KeyedTable, arrived: DataFrame, window_days: int) -> DataFrame:
-    """The full counts of the windows that hold one of the ``arrived`` days."""
+def _recount(
+    stored: DataFrame, arrived: DataFrame, window_days: int, min_negative: int
+) -> DataFrame:
+    """The full counts of the windows with an arrived day and ``min_negative`` negative reviews.
+
+    Counts only rise, so a window below the minimum has never had an alert to withdraw. A day is
+    copied into its windows only if the days around it could make one of them qualify.
+    """
     reach = window_days - 1
-    nearby = arrived.selectExpr("business_id", f"explode(sequence(day - {reach}, day + {reach}))")
-    stored = days.read_matching(materialize(nearby.toDF("business_id", "day").distinct()))
+    by_day = Window.partitionBy("business_id").orderBy(F.unix_date("day"))
+    around = by_day.rangeBetween(-reach, reach)
+    enough_around = F.sum("n_negative").over(around) >= min_negative
     markers = arrived.selectExpr("business_id", "day", "true AS is_touched")
     return (
         stored.unionByName(markers, allowMissingColumns=True)
+        .withColumn("could_qualify", F.max("is_touched").over(around) & enough_around)
+        .where("could_qualify")
         .withColumn("window_start", F.expr(f"explode(sequence(day - {reach}, day))"))
         .groupBy("business_id", "window_start")
         .agg(
             F.sum("n_reviews").alias("n_reviews"),
             F.sum("n_negative").alias("n_negative"),
-            F.bool_or("is_touched").alias("is_touched"),
+            F.max("is_touched").alias("is_touched"),
         )
-        .where("is_touched")
+        .where(f"is_touched AND n_negative >= {min_negative:d}")
     )

@@ -79,13 +79,7 @@ def run_stream(
         .trigger(**trigger)
         .foreachBatch(store_batch)
     )
-    # State never expires, so it belongs on disk, and adaptive execution does not size its shuffle.
-    defaults = {
-        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-    }
-    with _session_defaults(spark, defaults):
+    with _session_defaults(spark, _state_settings(spark)):
         query = writer.start()
     try:
         query.awaitTermination()
@@ -93,6 +87,18 @@ def run_stream(
         query.stop()
 
 
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """State never expires here, so it belongs on disk rather than on the heap."""
+    settings = {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    if spark.sparkContext.master.startswith("local"):
+        # There is a store for each shuffle partition, and Spark's 200 would swamp one machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return settings
+
+
 @contextmanager
 def _session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Fill in settings that the session leaves unset. A query copies them when it starts."""

@@ -298,7 +298,7 @@ def review_topics(rows: list[Row], data_dir: str) -> None:
         within = np.mean(
             [np.var(group, axis=0, ddof=1).sum() for group in groups if len(group) >= 30]
         )
-        assert within < 0.95 * np.var(list(shares.values()), axis=0, ddof=1).sum()
+        assert within < 0.75 * np.var(list(shares.values()), axis=0, ddof=1).sum()
 
 
 def similar_review_words(rows: list[Row], data_dir: str) -> None:
