@@ -1,15 +1,10 @@
-"""How central each user is: PageRank and core numbers."""
+"""Influence in the directed friendship graph."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plaudit.graph.friends import both_ways, friend_pairs
 from plaudit.graph.numbering import number_users
 from plaudit.plans import fixed_point
-from plaudit.plans.skew import SaltedSide, pinned
-from plaudit.plans.workspace import discard, materialize, materialize_measured
-
-_SWEEPS_PER_JOB = 4
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
@@ -27,48 +22,3 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
     values = fixed_point.solve(nodes, terms)
     score = F.col("value") / values.agg(F.sum("value")).scalar()
     return graph.users.join(values, "node").select("user_id", score.alias("score"))
-
-
-def core_numbers(edges: DataFrame) -> DataFrame:
-    """For each user, the largest k such that they are in a group where all have k friends inside.
-
-    Estimates start at the number of friends and fall to the h-index of the friends' estimates until
-    none moves, at which point they are exact (Montresor, De Pellegrini and Miorandi, "Distributed
-    k-Core Decomposition", 2013).
-    """
-    graph = number_users(both_ways(friend_pairs(edges)).toDF("src", "dst"))
-    # A link from each node to itself brings its own estimate along.
-    links = materialize(
-        graph.edges.selectExpr("src", "dst").union(graph.users.selectExpr("node", "node"))
-    )
-    estimates = graph.users.selectExpr("node", "degree AS estimate")
-    with pinned(links, "src") as by_source:
-        while True:
-            swept = estimates
-            for _ in range(_SWEEPS_PER_JOB):
-                swept = _sweep(by_source, swept)
-            swept, measured = materialize_measured(swept, n_moved=F.count_if("has_moved"))
-            discard(estimates)
-            estimates = swept
-            if not measured["n_moved"]:
-                break
-    return graph.users.join(estimates, "node").selectExpr(
-        "user_id", "degree AS n_friends", "int(estimate) AS core_number"
-    )
-
-
-def _sweep(by_source: SaltedSide, estimates: DataFrame) -> DataFrame:
-    """The h-index of each node's friends. Equal estimates are counted before the window."""
-    from_the_top = Window.partitionBy("dst").orderBy(F.desc("estimate"))
-    h_index = F.expr("max(least(estimate, n_at_least))")
-    return (
-        by_source.join(estimates.selectExpr("node AS src", "estimate"))
-        .groupBy("dst", "estimate")
-        .agg(F.expr("count_if(src != dst) AS n_friends"), F.expr("bool_or(src = dst) AS is_own"))
-        .withColumn("n_at_least", F.sum("n_friends").over(from_the_top))
-        .groupBy(F.expr("dst AS node"))
-        .agg(
-            h_index.alias("estimate"),
-            (h_index < F.expr("max(if(is_own, estimate, 0))")).alias("has_moved"),
-        )
-    )

@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 
 from plaudit.plans import fixed_point
 from plaudit.plans.skew import skew_join
-from plaudit.plans.workspace import materialize, materialize_measured
+from plaudit.plans.workspace import materialize, materialize_counted, materialize_measured
+
+# Two parties are a couple if their common reviews are this share of the mass of each.
+_TIGHT_SHARE = 0.8
 
 
 def adjusted_sentiment(scored: DataFrame, penalty: float = 5, tolerance: float = 0.01) -> DataFrame:
@@ -30,18 +33,11 @@ def adjusted_sentiment(scored: DataFrame, penalty: float = 5, tolerance: float =
         .agg(F.sum("n").alias("n_reviews"), F.sum("total").alias("total"))
         .selectExpr("*", f"n_reviews + {penalty}D AS mass", "monotonically_increasing_id() AS node")
     )
-    terms = materialize(_terms(cells, parties))
-
-    # An error shrinks to ``kept`` of its size over two steps, so a residual below half of what is
-    # lost, times the tolerance, bounds all errors by the tolerance.
-    kept = terms.groupBy("node").agg(F.expr("sum(-weight * source_kept) AS kept"))
-    nodes = parties.join(kept, "node").selectExpr(
-        "node",
-        f"(total - n_reviews * {mean}) / mass AS constant",
-        f"{tolerance}D * (1 - kept) / 2 AS tolerance",
-        "mass AS importance",
+    nodes = parties.selectExpr(
+        "node", f"(total - n_reviews * {mean}) / mass AS constant", "mass AS importance"
     )
-    offsets = fixed_point.solve(nodes, terms.drop("source_kept"))
+    nodes, terms = _untie_couples(nodes, materialize(_terms(cells, parties)))
+    offsets = fixed_point.solve(_with_tolerances(nodes, terms, tolerance), terms)
     return (
         parties.where("NOT is_user")
         .join(offsets, "node")
@@ -58,11 +54,57 @@ def _terms(cells: DataFrame, parties: DataFrame) -> DataFrame:
     """How much each offset gives way to the offset of each party that it shares reviews with."""
     for role, is_role in (("user", "is_user"), ("business", "NOT is_user")):
         described = parties.where(is_role).selectExpr(
-            f"id AS {role}_id", f"struct(node, mass, n_reviews / mass AS kept) AS {role}_party"
+            f"id AS {role}_id", f"struct(node, mass) AS {role}_party"
         )
         cells = skew_join(cells, described, f"{role}_id")
     return cells.selectExpr(
         "n", "stack(2, user_party, business_party, business_party, user_party) AS (own, other)"
-    ).selectExpr(
-        "own.node", "other.node AS source", "-n / own.mass AS weight", "other.kept AS source_kept"
+    ).selectExpr("own.node", "other.node AS source", "-n / own.mass AS weight")
+
+
+def _untie_couples(nodes: DataFrame, terms: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The same system, with each tight couple's two equations solved for each other.
+
+    A flood of copies makes one user and one business nearly all that the other has. Iteration would
+    then take as many steps as there are copies to settle which of them the sentiment is due to.
+    """
+    ties = terms.where(f"weight < -{_TIGHT_SHARE}").toDF("node", "partner", "pull")
+    couples, n_couples = materialize_counted(
+        ties.join(ties.toDF("partner", "node", "pull_back"), ["node", "partner"])
+        .join(nodes.selectExpr("node AS partner", "constant AS partner_constant"), "partner")
+        .withColumn("gain", F.expr("1 / (1 - pull * pull_back)"))
+    )
+    if not n_couples:
+        return nodes, terms
+    untied_nodes = nodes.join(couples, "node", "left").selectExpr(
+        "node",
+        "coalesce((constant + pull * partner_constant) * gain, constant) AS constant",
+        "importance / coalesce(gain, 1) AS importance",
+    )
+    own_terms = (
+        skew_join(terms, couples, "node", "left")
+        .where("NOT source <=> partner")
+        .selectExpr("node", "source", "weight * coalesce(gain, 1) AS weight")
+    )
+    inherited_terms = (
+        skew_join(terms.withColumnRenamed("node", "partner"), couples, "partner")
+        .where("source != node")
+        .selectExpr("node", "source", "weight * pull * gain AS weight")
+    )
+    return untied_nodes, materialize(own_terms.union(inherited_terms))
+
+
+def _with_tolerances(nodes: DataFrame, terms: DataFrame, tolerance: float) -> DataFrame:
+    """Add the residual that each node may keep if no offset is to be off by over ``tolerance``.
+
+    Over two steps an error shrinks to at most the share ``kept`` of its size. Half of the share
+    that is lost, times the tolerance, is a safe residual.
+    """
+    passed_on = terms.groupBy("node").agg(F.expr("sum(abs(weight))")).toDF("source", "passed_on")
+    kept = (
+        skew_join(terms, passed_on, "source")
+        .groupBy("node")
+        .agg(F.expr("sum(abs(weight) * passed_on) AS kept"))
     )
+    safe_residual = f"{tolerance}D * (1 - coalesce(kept, 0)) / 2 AS tolerance"
+    return nodes.join(kept, "node", "left").selectExpr(*nodes.columns, safe_residual)

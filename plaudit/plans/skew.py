@@ -65,16 +65,18 @@ class SaltedSide:
         return F.xxhash64(*(F.col(key).cast(types[key]) for key in self._keys))
 
     def _find_hot_keys(self, fan_out: int) -> DataFrame | None:
-        settings = self.rows.sparkSession.conf
-        rows_per_salt = int(settings.get(ROWS_PER_SALT_SETTING, None) or _DEFAULT_ROWS_PER_SALT)
-        max_salts = _MAX_SALTS_PER_PARTITION * shuffle_partitions(self.rows.sparkSession)
-        n_salts = f"least(ceil(count(*) / {max(1, rows_per_salt // fan_out)}), {max_salts})"
+        spark = self.rows.sparkSession
+        configured = int(spark.conf.get(ROWS_PER_SALT_SETTING, None) or _DEFAULT_ROWS_PER_SALT)
+        rows_per_salt = max(1, configured // fan_out)
+        max_salts = _MAX_SALTS_PER_PARTITION * shuffle_partitions(spark)
+        n_salts = f"least(ceil(count / {rows_per_salt}), {max_salts}) AS _n_salts"
         hot_keys, n_hot_keys = materialize_counted(
             self.rows.groupBy(self._key_hash().alias("_key_hash"))
-            .agg(F.expr(n_salts).alias("_n_salts"))
-            .where("_n_salts > 1")
-            .orderBy(F.desc("_n_salts"))
+            .count()
+            .where(f"count > {rows_per_salt}")
+            .orderBy(F.desc("count"))
             .limit(_MAX_HOT_KEYS)
+            .selectExpr("_key_hash", n_salts)
         )
         return hot_keys if n_hot_keys else None
 

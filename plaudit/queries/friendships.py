@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from plaudit.dataset import Dataset
-from plaudit.graph import centrality, communities, connectivity, degrees, friends, social
+from plaudit.graph import centrality, communities, connectivity, cores, degrees, friends, social
 from plaudit.operators.reviews import most_reviews
 
 
@@ -76,7 +76,7 @@ def friendship_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def friendship_core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How deep each user sits in the dense core of the graph."""
-    return centrality.core_numbers(Dataset(spark, data_dir).friendships)
+    return cores.core_numbers(Dataset(spark, data_dir).friendships)
 
 
 def friendship_communities(spark: SparkSession, data_dir: str) -> DataFrame:

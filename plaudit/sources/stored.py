@@ -34,6 +34,7 @@ class AppendTable:
         self._spark = spark
         self.path = path.rstrip("/")
         self._schema = StructType.fromDDL(schema)
+        self._known: list[_Batch] = []
 
     def labels(self) -> list[str]:
         """The labels of the stored batches, oldest first."""
@@ -45,7 +46,7 @@ class AppendTable:
             raise ValueError(f"a label consists of letters, digits and hyphens: {label!r}")
         labels = self.labels()
         if label not in labels:
-            folder = f"{self.path}/{len(labels):010d}_{label}_{uuid.uuid4().hex}"
+            folder = f"{self.path}/{_number(len(labels))}_{label}_{uuid.uuid4().hex}"
             writer = rows.select(*self._schema.names).write
             writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
 
@@ -55,7 +56,15 @@ class AppendTable:
         return self._spark.read.schema(self._schema).parquet(*folders)
 
     def _batches(self) -> list[_Batch]:
-        markers = matching_paths(self._spark, self.path, "*_*_*/_SUCCESS")
+        """Stored batches never change, so after the first look only later ones are sought."""
+        if not self._known:
+            self._known = self._finished("*")
+        while self._known and (following := self._finished(_number(len(self._known)))):
+            self._known += following
+        return self._known
+
+    def _finished(self, number: str) -> list[_Batch]:
+        markers = matching_paths(self._spark, self.path, f"{number}_*_*/_SUCCESS")
         folders = (marker.removesuffix("/_SUCCESS") for marker in markers)
         return [_Batch(folder.rsplit("_", 2)[1], folder) for folder in folders]
 
@@ -128,6 +137,10 @@ class KeyedTable:
         return top_k_per_group(versions, self._keys, 1, [F.desc("_version")]).drop("rank")
 
 
+def _number(position: int) -> str:
+    return f"{position:010d}"
+
+
 def _last_snapshot(labels: Sequence[str]) -> int:
     """The position of the last batch that holds the whole table, as the first one does."""
     return max((at for at, label in enumerate(labels) if label.startswith(_SNAPSHOT)), default=0)

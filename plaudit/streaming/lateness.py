@@ -10,6 +10,7 @@ from plaudit import schemas
 from plaudit.filesystem import make_folder, matching_paths
 from plaudit.functions.time import review_time
 from plaudit.plans.concurrency import run_together
+from plaudit.plans.skew import skew_join
 from plaudit.plans.workspace import materialize, scratch_folder
 from plaudit.sources import exports
 from plaudit.sources.lines import data_lines, deliveries, records
@@ -43,7 +44,7 @@ def route_reviews(
         reviews = materialize(batch)
         known = reviews.unionByName(ledger.read(), allowMissingColumns=True)
         cutoffs = materialize(_cutoffs(known, grace_days))
-        routed = reviews.join(cutoffs, "delivered_at").withColumn("route", F.expr(_ROUTE))
+        routed = skew_join(reviews, cutoffs, "delivered_at").withColumn("route", F.expr(_ROUTE))
         entries = routed.groupBy("delivered_at", "cutoff").agg(
             F.max("review_ts").alias("review_ts"),
             *(F.expr(f"count_if(route = '{route}') AS n_{route}") for route in ROUTES),

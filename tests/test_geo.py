@@ -34,7 +34,8 @@ def write_catalog(folder, rng: random.Random, points) -> str:
 
 
 @pytest.mark.parametrize(
-    ("session", "crowd_size"), [("spark", 1000), ("spark", 0), ("large_spark", 9)]
+    ("session", "crowd_size"),
+    [("spark", 1000), ("spark", 0), pytest.param("large_spark", 9, marks=pytest.mark.slow)],
 )
 def test_competitors_are_exact_whatever_counts_as_a_crowd(request, tmp_path, session, crowd_size):
     spark = request.getfixturevalue(session)

@@ -8,10 +8,10 @@ import pytest
 
 from plaudit import schemas
 from plaudit.dataset import Dataset
-from plaudit.graph import communities, connectivity, friends, social
+from plaudit.graph import communities, connectivity, cores, friends, social
 from plaudit.operators.similarity import co_reviewed_businesses
 from plaudit.queries import sql_statements
-from tests.guarantees import modularity
+from tests import guarantees
 from tests.support import assert_matches_sql, assert_rows, frame, write_dataset
 
 STATEMENTS = sql_statements()
@@ -74,6 +74,18 @@ def test_a_long_chain_is_one_component(spark):
     assert_rows(found, [("10000", 2001, 2001)])
 
 
+@pytest.mark.slow
+def test_core_numbers_follow_a_long_cascade_to_its_end(either_spark, tmp_path):
+    # The chain unravels one user at a time, long after the rest of the graph has settled.
+    clique = itertools.combinations(range(6), 2)
+    chain = itertools.pairwise(range(5, 15))
+    leaves = ((0, leaf) for leaf in range(100, 400))
+    edges = [(str(a), str(b)) for a, b in (*clique, *chain, *leaves)]
+    data_dir = write_dataset(tmp_path, friendships=edges)
+    found = cores.core_numbers(Dataset(either_spark, data_dir).friendships)
+    guarantees.friendship_core_numbers(found.collect(), data_dir)
+
+
 def test_hops_prefer_the_smaller_of_equally_near_sources(spark):
     edges = frame(spark, map(tuple, "zm am mn xy".split()), schemas.FRIENDSHIPS)
     sources = frame(spark, [("z",), ("a",), ("q",)], "user_id string")
@@ -83,6 +95,7 @@ def test_hops_prefer_the_smaller_of_equally_near_sources(spark):
     )
 
 
+@pytest.mark.slow
 def test_communities_find_a_ring_of_cliques_whatever_the_order_of_rows(spark):
     cliques = [[f"{name}{number}" for number in range(6)] for name in "abcde"]
     edges = [pair for clique in cliques for pair in itertools.combinations(clique, 2)]
@@ -99,6 +112,7 @@ def dense_groups() -> list[tuple[int, int]]:
     return [(a, b) for a, b in pairs if rng.random() < (0.6 if a % 5 == b % 5 else 0.03)]
 
 
+@pytest.mark.slow
 @pytest.mark.parametrize("numbered", [dense_groups(), list(itertools.pairwise(range(500)))])
 def test_communities_emerge_in_dense_groups_and_along_a_chain(spark, numbered):
     edges = [(f"{a:03d}", f"{b:03d}") for a, b in numbered]
@@ -107,4 +121,4 @@ def test_communities_emerge_in_dense_groups_and_along_a_chain(spark, numbered):
         circles[a].add(b)
         circles[b].add(a)
     division = communities.communities(frame(spark, edges, schemas.FRIENDSHIPS))
-    assert modularity(division.collect(), circles) > 0.5
+    assert guarantees.modularity(division.collect(), circles) > 0.5

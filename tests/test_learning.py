@@ -6,12 +6,13 @@ import numpy as np
 import pytest
 
 from plaudit import schemas
-from plaudit.learning import catalog, polarity, recommendations, segments, word_vectors
+from plaudit.dataset import Dataset
+from plaudit.learning import bias, catalog, polarity, recommendations, segments, word_vectors
 from plaudit.learning.evaluation import area_under_curve
 from plaudit.operators.reviews import date_reviews
 from plaudit.operators.sentiment import Scorer
 from plaudit.sources.word_lists import read_lexicon
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, encoded, frame, write_dataset
 
 NUMBERS = range(100)
 
@@ -114,6 +115,30 @@ def test_recommendations_stay_in_the_users_town_and_ignore_later_reviews(spark):
     assert_rows(earlier.rows, result.rows.collect())
 
 
+@pytest.mark.slow
+def test_bias_is_resolved_under_a_flood_of_copies(either_spark, tmp_path):
+    rng = random.Random(8)
+    texts = [encoded("nice " * repeats + "poor") for repeats in range(6)]
+    rows = [
+        ("r", f"u{rng.randrange(9)}", f"b{rng.randrange(9)}", rng.choice(texts)) for _ in NUMBERS
+    ]
+    rows += [("r", "u0", "b0", texts[5])] * 20_000 + [("r", "alone", "apart", texts[0])] * 5_000
+    lexicon = [("nice", 3), ("poor", -2)]
+    data_dir = write_dataset(tmp_path, reviews=[(*row, "1") for row in rows], lexicon=lexicon)
+    scored = Dataset(either_spark, data_dir).scored_reviews("user_id", "business_id")
+
+    names = sorted({name for row in rows for name in row[1:3]})
+    design = np.array([[name in row[1:3] for name in names] for row in rows], dtype=float)
+    sentiment = np.array([3 * texts.index(row[3]) - 2 for row in rows])
+    normal_matrix = design.T @ design + 5 * np.eye(len(names))
+    offsets = np.linalg.solve(normal_matrix, design.T @ (sentiment - sentiment.mean()))
+    found = bias.adjusted_sentiment(scored).collect()
+    assert len(found) == 10
+    for row in found:
+        exact = sentiment.mean() + offsets[names.index(row.business_id)]
+        assert row.adjusted_sentiment == pytest.approx(exact, abs=0.01)
+
+
 def test_identical_users_share_one_segment(spark):
     scored = frame(
         spark, [(user, 7, 1) for user in "abc"], "user_id string, n_chars int, sentiment int"

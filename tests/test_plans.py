@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from plaudit.plans import fixed_point, ranking, skew, workspace
-from plaudit.plans.sizing import use_all_cores
+from plaudit.plans.sizing import can_broadcast, use_all_cores
 from plaudit.queries import catalog
 from tests.support import assert_rows, frame, settings
 
@@ -40,6 +40,22 @@ def test_identical_rows_of_a_hot_key_are_spread_over_tasks(large_spark):
     assert max(loads) < 700
 
 
+def test_a_pinned_table_is_not_shuffled_again(large_spark):
+    rows = workspace.materialize(
+        large_spark.range(900).selectExpr("greatest(id, 300) AS key", "id")
+    )
+    with skew.pinned(rows, "key") as side:
+        joined = side.join(large_spark.range(900).toDF("key"))
+        above_the_cache = plan_of(joined).split("InMemoryTableScan")[0]
+        assert joined.count() == 900
+    assert "SortMergeJoin" in above_the_cache and "Exchange" not in above_the_cache
+
+
+def test_an_exploded_table_is_never_taken_for_small(spark):
+    assert can_broadcast(spark.range(10))
+    assert not can_broadcast(spark.range(10).selectExpr("explode(sequence(0, id))"))
+
+
 def test_joins_that_would_show_the_salted_copies_are_refused(large_spark):
     with pytest.raises(ValueError, match="full join"):
         skew.skew_join(large_spark.range(5), large_spark.range(5), "id", "full")
@@ -64,6 +80,7 @@ def test_each_asker_gets_exactly_its_leading_rows(either_spark):
     assert_rows(found, [(depth, min(depth, 10_000), min(depth, 10_000)) for depth in depths])
 
 
+@pytest.mark.slow
 def test_the_solver_handles_a_system_that_plain_iteration_would_take_ages_over(spark):
     rng = random.Random(3)
     weights = np.zeros((12, 12))

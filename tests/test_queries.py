@@ -53,7 +53,15 @@ def checks(
 
 
 @pytest.mark.parametrize("name", QUERIES)
-@pytest.mark.parametrize("kind", ["sample", "awkward", "awkward_as_if_large", "empty"])
+@pytest.mark.parametrize(
+    "kind",
+    [
+        "sample",
+        "awkward",
+        pytest.param("awkward_as_if_large", marks=pytest.mark.slow),
+        pytest.param("empty", marks=pytest.mark.slow),
+    ],
+)
 def test_query(checks: dict[tuple[str, str], Future], kind: str, name: str) -> None:
     checks[kind, name].result()
 

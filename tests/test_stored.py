@@ -28,9 +28,9 @@ def test_a_label_is_stored_once(spark, tmp_path):
 
 
 def test_a_batch_that_was_not_finished_stays_invisible(spark, tmp_path):
-    table = AppendTable(spark, str(tmp_path), SCHEMA)
-    table.append("one", frame(spark, [("half", 1)], SCHEMA))
+    AppendTable(spark, str(tmp_path), SCHEMA).append("one", frame(spark, [("half", 1)], SCHEMA))
     next(tmp_path.glob("*/_SUCCESS")).unlink()
+    table = AppendTable(spark, str(tmp_path), SCHEMA)
     assert_rows(table.read(), [])
     table.append("one", frame(spark, [("whole", 1)], SCHEMA))
     assert_rows(table.read(), [("whole", 1)])

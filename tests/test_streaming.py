@@ -1,5 +1,7 @@
 """Streaming jobs across stops, and with reviews that arrive late."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timedelta
 
 import pyarrow.parquet as pq
@@ -51,7 +53,8 @@ def deliver(spark, tmp_path):
     inbox = tmp_path / "inbox"
 
     def add_file(rows, schema=schemas.REVIEWS):
-        write_parquet(inbox / f"{len(list(inbox.glob('*')))}.parquet", rows, schema)
+        write_parquet(inbox / ".partial", rows, schema)
+        (inbox / ".partial").rename(inbox / f"{len(list(inbox.iterdir()))}.parquet")
         return watch_folder(spark, str(inbox), schema, files_per_batch=1)
 
     return add_file
@@ -75,10 +78,10 @@ def test_a_batch_that_is_repeated_after_a_stop_counts_once(spark, tmp_path, deli
 
 def test_late_reviews_extend_and_join_sessions(tmp_path, deliver):
     def after(*times: int):
-        arriving = deliver([("r", "u", "b", None, str(time)) for time in times])
+        arriving = deliver([("r", "u", "b", None, str(second)) for second in times])
         return sessions.keep_sessions(arriving, str(tmp_path / "output")).drop("user_id")
 
-    apart = [(at(time), at(time), 1) for time in (2000, 5600, 7401)]
+    apart = [(at(second), at(second), 1) for second in (2000, 5600, 7401)]
     assert_rows(after(2000, 5600, 7401), apart)
     assert_rows(after(3800, 200, 7401), [(at(200), at(5600), 4), (at(7401), at(7401), 2)])
 
@@ -131,3 +134,20 @@ def test_a_replay_has_several_batches_and_leaves_the_session_as_it_was(spark, tm
     run_stream(arriving, lambda batch, _: sizes.append(batch.count()), str(tmp_path / "checkpoint"))
     assert len(sizes) >= 3 and sum(sizes) == 70
     assert spark.conf.getAll == before
+
+
+def test_a_running_stream_picks_up_new_files(spark, tmp_path, deliver):
+    arriving = deliver([("a", "b")], schemas.FRIENDSHIPS)
+    output = str(tmp_path / "output")
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(totals.keep_node_degrees, arriving, output, every="100 milliseconds")
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            deliver([("a", "c")], schemas.FRIENDSHIPS)
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_rows(running.result(), [("a", 2, 0), ("b", 0, 1), ("c", 0, 1)])
