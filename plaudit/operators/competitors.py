@@ -57,7 +57,7 @@ def nearby_competitors(
         F.sum("stars").alias("total_stars"),
     )
     findings = _findings(sites, radius_m, crowd_size)
-    combined = reduce(lambda left, right: left.unionByName(right, True), findings)
+    combined = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), findings)
     surroundings = materialize(
         combined.groupBy(*_SITE).agg(*_sums(), F.min("metres").alias("metres"))
     )

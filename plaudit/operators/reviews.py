@@ -17,7 +17,7 @@ def _plain_columns(raw: DataFrame) -> list[str]:
 
 
 def date_reviews(raw: DataFrame, time_zone: str = "UTC") -> DataFrame:
-    """The ids of each review with its ``review_ts`` and ``year``, both null if it is undated."""
+    """Exported reviews without text, with ``review_ts`` and ``year``, both null if undated."""
     review_ts = review_time(F.col("review_date"), time_zone).alias("review_ts")
     return raw.select(*_plain_columns(raw), review_ts).withColumn("year", F.year("review_ts"))
 
@@ -90,7 +90,8 @@ def most_reviews(reviews: DataFrame, key: str, k: int) -> DataFrame:
 
 def reviews_per_user(reviews: DataFrame) -> DataFrame:
     """One row: distinct users, null being one, with their exact and whole mean of reviews."""
-    return reviews.groupBy("user_id").count().selectExpr(
+    users = reviews.groupBy("user_id").count()
+    return users.selectExpr(
         "count(*) AS n_users",
         "avg(count) AS mean_reviews",
         "sum(count) div nullif(count(*), 0) AS avg_reviews",

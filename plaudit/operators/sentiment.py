@@ -9,12 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plaudit.operators.tokens import (
-    remove_stopwords,
-    scoring_terms,
-    term_counts,
-    tokenize,
-)
+from plaudit.operators.tokens import remove_stopwords, scoring_terms, term_counts, tokenize
 from plaudit.plans.lookup import Lookup, WordTable
 from plaudit.plans.ranking import rank_all, top_k
 

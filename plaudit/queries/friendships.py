@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from plaudit.dataset import Dataset
-from plaudit.graph import centrality, communities, connectivity, cores, degrees, friends, social
+from plaudit.graph import communities, connectivity, cores, degrees, friends, pagerank, social
 from plaudit.operators.reviews import most_reviews
 
 
@@ -71,7 +71,7 @@ def hops_from_top_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def friendship_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's influence in the directed graph."""
-    return centrality.pagerank(Dataset(spark, data_dir).friendships)
+    return pagerank.pagerank(Dataset(spark, data_dir).friendships)
 
 
 def friendship_core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:

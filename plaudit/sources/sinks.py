@@ -5,12 +5,10 @@ reports and rankings. With ``single_file=False`` the parts are written in parall
 lines when read in name order.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-Order = Sequence[Column | str]
+from plaudit.plans.ranking import Order
 
 _VERBATIM = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "lineSep": "\n"}
 
