@@ -6,12 +6,13 @@ planner the table's true size, whereas size estimates multiply from one iteratio
 Each run works in a folder of its own, which is removed when the application ends.
 """
 
+import functools
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
-from typing import Any
+from typing import Any, ParamSpec
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 from plaudit.filesystem import hadoop_path
 from plaudit.plans.sizing import in_one_task_if_small
 
+Arguments = ParamSpec("Arguments")
+
 _run_folders: dict[str, str] = {}
 _table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _short_lived: ContextVar[list[DataFrame] | None] = ContextVar("short_lived", default=None)
@@ -53,7 +56,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark, "table")
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
-    table = spark.read.schema(rows.schema).parquet(folder)
+    return _registered(spark.read.schema(rows.schema).parquet(folder), folder)
+
+
+def _registered(table: DataFrame, folder: str) -> DataFrame:
     _table_folders[table] = folder
     if (scope := _short_lived.get()) is not None:
         scope.append(table)
@@ -98,3 +104,16 @@ def short_lived_tables() -> Iterator[None]:
     finally:
         _short_lived.reset(token)
         discard(*tables)
+
+
+def leaves_one_table(build: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
+    """Decorator: materialize the rows that a function returns, and discard its other tables."""
+
+    @functools.wraps(build)
+    def run(*args: Arguments.args, **kwargs: Arguments.kwargs) -> DataFrame:
+        with short_lived_tables():
+            table = materialize(build(*args, **kwargs))
+            folder = _table_folders.pop(table)
+        return _registered(table, folder)
+
+    return run
