@@ -134,7 +134,7 @@ def _calibrate(
 
 
 def _verdict(spark: SparkSession, languages: list[Language]) -> Column:
-    fields = "lang_pred string, score double, rejected boolean, cross_entropy double"
+    fields = "struct<lang_pred: string, score: double, rejected: boolean, cross_entropy: double>"
     if not languages:
         return F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.lit(True), F.lit(None)).cast(fields)
 
