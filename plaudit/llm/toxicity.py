@@ -1,6 +1,6 @@
-"""Severity of toxic text, by cumulative-link ordinal regression on hashed words.
+"""Severity of toxic text, by cumulative-link ordinal regression on hashed words and stems.
 
-One weight per word gives a text its score ``s``, and ordered thresholds cut the scale into grades:
+One weight per feature gives a text its score ``s``, and ordered thresholds cut the scale into grades:
 ``P(grade > k) = sigmoid(s - threshold[k])``. All grades share the weights, so a rare grade learns
 from the others (McCullagh, "Regression Models for Ordinal Data", 1980).
 """
@@ -16,17 +16,23 @@ from pyspark.sql import functions as F
 from plaudit.llm.corpus import frugal_steps, whole_text
 from plaudit.llm.words import Lists, plain_words, slices
 from plaudit.plans.skew import skew_join
-from plaudit.plans.workspace import materialize, materialize_measured, short_lived_tables
+from plaudit.plans.workspace import materialize, short_lived_tables
 
 # Words are hashed into this many weights, which bounds the model.
 _N_SLOTS = 1 << 22
 
+# A longer word also counts as its stem, so that an insult is known in forms that no label has.
+_STEM_LENGTH = 5
+
 # Texts far shorter than this many words are not scaled up any further.
 _PIVOT_WORDS = 100
 
-# A word gets a weight if its texts' mean grade is so many standard errors from that of all texts.
+# A word gets a weight if its texts pass some threshold so many standard errors more or less often.
 _MIN_EVIDENCE = 3.0
 
+# That difference is smoothed with this many average texts.
+_PRIOR_TEXTS = 3
+
 _FIT_STEPS = 400
 _FIRST_STEP_SIZE = 0.5
 
@@ -42,12 +48,13 @@ class SeverityModel:
 
 
 def fit_severity(
-    docs: DataFrame, grades: DataFrame, max_examples: int = 50_000, penalty: float = 0.1
+    docs: DataFrame, grades: DataFrame, max_examples: int = 50_000, penalty: float = 0.02
 ) -> SeverityModel:
     """Learn from the documents that ``grades`` (``doc_id``, whole-number ``grade``) covers.
 
     The fit sees at most ``max_examples`` labelled documents, chosen by a hash of their id, and
-    counts copies of a text once. ``penalty`` is the lasso's price per unit of weight.
+    counts copies of a text once. ``penalty`` is that of ridge regression. It is eased for the
+    words whose texts differ most from the rest, which keeps chance words from taking their weight.
 
     Labels with a null are ignored, and of several for one document or text the highest counts.
     With fewer than two grades the model always gives the one that there is, or 0.
@@ -60,38 +67,38 @@ def fit_severity(
             .orderBy(F.xxhash64("doc_id"), "doc_id")
             .limit(max_examples)
         )
-        examples, measured = materialize_measured(
+        examples = materialize(
             skew_join(docs.select("doc_id", "text"), labelled, "doc_id")
             .select(F.xxhash64(whole_text()).alias("example"), "grade", _features().alias("features"))
             .groupBy("example")
-            .agg(F.max("grade").alias("grade"), F.first("features").alias("features")),
-            levels=F.sort_array(F.collect_set("grade")),
-            mean=F.avg("grade"),
-            spread=F.stddev_pop("grade"),
+            .agg(F.max("grade").alias("grade"), F.first("features").alias("features"))
         )
-        levels = tuple(measured["levels"]) or (0,)
+        n_with_grade = dict(sorted(examples.groupBy("grade").count().collect()))
+        levels = tuple(n_with_grade) or (0,)
         if len(levels) == 1:
             return SeverityModel(levels, (), np.zeros(0, dtype=np.int32), np.zeros(0))
 
         cells = examples.selectExpr("example", "grade", "inline(features)")
-        evidence = F.abs(F.avg("grade") - measured["mean"]) * F.sqrt(F.count("*")) / measured["spread"]
         telling = materialize(
-            cells.groupBy("slot").agg(evidence.alias("evidence")).where(f"evidence >= {_MIN_EVIDENCE}")
+            cells.groupBy("slot")
+            .agg(_surplus(n_with_grade).alias("surplus"), F.count("*").alias("n"))
+            .where(f"surplus / sqrt(n) >= {_MIN_EVIDENCE}")
+            .selectExpr("slot", f"pow(surplus / (n + {_PRIOR_TEXTS}), 3) AS scale")
         )
         matrix = skew_join(cells.drop("grade"), telling, "slot", "left_semi").toArrow()
         rows = examples.select("example", "grade").toArrow().sort_by("example")
+        slots, scales = (column.to_numpy() for column in telling.toArrow().sort_by("slot"))
 
     matrix = matrix.sort_by([("example", "ascending"), ("slot", "ascending")])
-    slots, columns = np.unique(matrix["slot"].to_numpy(), return_inverse=True)
+    columns = np.searchsorted(slots, matrix["slot"].to_numpy())
     weights, thresholds = fit_cumulative_link(
         np.searchsorted(rows["example"].to_numpy(), matrix["example"].to_numpy()),
         columns,
-        matrix["value"].to_numpy(),
+        matrix["value"].to_numpy() * scales[columns],
         np.searchsorted(levels, rows["grade"].to_numpy()),
         penalty,
     )
-    used = weights != 0
-    return SeverityModel(levels, tuple(thresholds.tolist()), slots[used], weights[used])
+    return SeverityModel(levels, tuple(thresholds.tolist()), slots, weights * scales)
 
 
 def predict_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
@@ -117,8 +124,8 @@ def fit_cumulative_link(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Weights and thresholds for a sparse matrix, given cell by cell, and each row's grade rank.
 
-    The log-likelihood less the lasso penalty is maximised by proximal Adam steps. The parameters
-    are the weights, the first threshold and the logs of the gaps, which keeps the thresholds ordered.
+    The log-likelihood less the ridge penalty is maximised by Adam steps. The parameters are the
+    weights, the first threshold and the logs of the gaps, which keeps the thresholds ordered.
     """
     n_weights, n_thresholds = columns.max(initial=-1) + 1, ranks.max()
     below = np.cumsum(np.bincount(ranks))[:-1] / len(ranks)
@@ -138,23 +145,34 @@ def fit_cumulative_link(
         by_edge += np.bincount(ranks + 1, high - 1 - squeeze, n_thresholds + 2)
         from_each_on = np.cumsum(by_edge[-2:0:-1])[::-1]
         by_weight = np.bincount(columns, (1 - low - high)[rows] * values, n_weights)
-        return np.concatenate([by_weight, from_each_on * [1, *np.exp(spacing[1:])]])
+        return np.append(by_weight + penalty * weights, from_each_on * [1, *np.exp(spacing[1:])])
 
     mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, _FIT_STEPS + 1):
         slope = gradient()
         mean += (slope - mean) * max(0.1, 1 / step)
         square += (slope**2 - square) * max(0.05, 1 / step)
-        rates = _FIRST_STEP_SIZE * (1 - step / _FIT_STEPS) / (np.sqrt(square) + penalty + 1e-9)
-        parameters -= rates * mean
-        weights[:] = np.sign(weights) * np.maximum(abs(weights) - penalty * rates[:n_weights], 0)
+        parameters -= _FIRST_STEP_SIZE * (1 - step / _FIT_STEPS) * mean / (np.sqrt(square) + 1e-3)
     return weights, thresholds()
 
 
+def _surplus(n_with_grade: dict[int, int]) -> Column:
+    """Aggregate: by how many standard deviations the rows above a grade miss their usual number."""
+    shares_up_to = np.cumsum(list(n_with_grade.values()))[:-1] / sum(n_with_grade.values())
+    surpluses = (
+        F.abs(F.count_if(F.col("grade") <= grade) - F.count("*") * share) / (share - share**2) ** 0.5
+        for grade, share in zip(n_with_grade, shares_up_to.tolist())
+    )
+    return F.array_max(F.array(*surpluses))
+
+
 def _word_features(texts: pa.Array) -> tuple[Lists, np.ndarray]:
     """Each text's slots, and their log counts scaled down by the root of the text's length."""
-    words = plain_words(texts).hashes
-    slots = Lists(words.values.astype(np.int32) & (_N_SLOTS - 1), words.bounds).sorted()
+    words, stems = plain_words(texts).hashes, plain_words(texts, _STEM_LENGTH).hashes
+    both = np.stack([words.values, stems.values], axis=1)
+    is_counted = (both != words.values[:, None]) | [True, False]
+    slots = Lists(both.ravel().astype(np.int32) & (_N_SLOTS - 1), 2 * words.bounds)
+    slots = slots.where(is_counted.ravel()).sorted()
     is_first = slots.run_starts()
     distinct = slots.where(is_first)
     counts = np.diff(np.flatnonzero(is_first), append=len(is_first))

@@ -125,12 +125,16 @@ def symbols(texts: pa.Array, table: np.ndarray) -> Lists:
     return Lists(table.take(points, mode="clip"), np.cumsum([0, *map(len, decoded)]))
 
 
-def plain_words(texts: pa.Array) -> Words:
-    """Lower-cased runs of letters and digits. A kana or ideograph is a word by itself."""
+def plain_words(texts: pa.Array, stem_length: int | None = None) -> Words:
+    """Lower-cased runs of letters and digits. A kana or ideograph is a word by itself.
+
+    With ``stem_length``, words that begin with as many equal characters have the same hash.
+    """
     codes, bounds = symbols(texts, _LETTERS_AND_DIGITS)
     alone = np.flatnonzero((codes >= _UNSPACED_SCRIPTS.start) & (codes < _UNSPACED_SCRIPTS.stop))
     starts, ends = _runs(codes != 0, np.concatenate([bounds, alone, alone + 1]))
-    hashes = _hash_ranges(codes.view(np.uint8), 2 * starts, 2 * ends)
+    hashed_ends = np.minimum(ends, starts + stem_length) if stem_length else ends
+    hashes = _hash_ranges(codes.view(np.uint8), 2 * starts, 2 * hashed_ends)
     return Words(Lists(hashes, np.searchsorted(starts, bounds)), starts, ends, bounds[:-1])
 
 
