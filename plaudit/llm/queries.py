@@ -1,5 +1,7 @@
 """The corpus operators with their production settings, each as a function of a corpus folder."""
 
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,9 @@ from plaudit.plans.workspace import scratch_folder
 PSEUDONYM_KEY_SETTING = "spark.plaudit.pseudonym.secret"
 SOURCE_WEIGHTS = (1, 2, 3)
 
+# What ``near_duplicates`` returns, stated in plain DuckDB SQL with no thought for scale.
+NEAR_DUPLICATES_SQL = (resources.files(__package__) / "sql/near_duplicates.sql").read_text("utf-8")
+
 _TRIAL_KEY = "public key for trials only"
 
 
