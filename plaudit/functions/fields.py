@@ -23,7 +23,8 @@ def quoted_fields(line: Column, separator: str) -> Column:
     quote. In any other field quotes are data.
     """
     stop = re.escape(separator)
-    field = rf'("(?:[^"]*+")+?(?<!\\")|[^{stop}]*+){stop}'
+    # Java runs a possessive loop without recursion, so a field can hold any number of quotes.
+    field = rf'("(?:[^"]++|(?<=\\)"|"(?!{stop}))*+"|[^{stop}]*+){stop}'
     found = F.regexp_extract_all(F.concat(line, F.lit(separator)), F.lit(field), 1)
     return F.when(line.contains('"'), F.transform(found, _unquoted)).otherwise(
         plain_fields(line, separator)

@@ -38,6 +38,10 @@ def read_export(
     Delimited files lose one header each and are bound by position. Empty and absent fields are
     null, further fields are ignored and blank lines are skipped. With ``quoted=False`` quotes are
     data. ``csv_options`` go to Spark's CSV reader.
+
+    That reader also ends a line at a lone carriage return, reads two backslashes inside quotes as
+    one, and takes the first line that is not blank for the header. ``sources.lines``, which the
+    ingest jobs use, does none of this and accounts for every line.
     """
     reader = spark.read.schema(layout.schema)
     if is_parquet(path):
