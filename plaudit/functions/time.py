@@ -7,6 +7,9 @@ from plaudit.functions.values import full_match
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
+DAY_SECONDS = 24 * 60 * 60
+_PERIOD_SECONDS = 64 * DAY_SECONDS
+
 
 def review_time(raw: Column, time_zone: str = "UTC") -> Column:
     """Epoch seconds of one to ten digits as the time in ``time_zone``; null for anything else.
@@ -15,7 +18,11 @@ def review_time(raw: Column, time_zone: str = "UTC") -> Column:
     """
     well_formed = full_match(raw, r"[0-9]{1,10}(?:\.[0-9]+)?")
     seconds = F.substring_index(well_formed, ".", 1).cast("long")
-    utc = F.expr(_EPOCH) + seconds.cast("interval second")
+    return in_zone(F.expr(_EPOCH) + seconds.cast("interval second"), time_zone)
+
+
+def in_zone(utc: Column, time_zone: str) -> Column:
+    """What the clocks of ``time_zone`` show at a time given in UTC."""
     return utc if time_zone == "UTC" else F.convert_timezone(F.lit("UTC"), F.lit(time_zone), utc)
 
 
@@ -27,3 +34,9 @@ def epoch_seconds(time: Column) -> Column:
 def month_start(time: Column) -> Column:
     """The first day of the calendar month."""
     return F.trunc(time.cast("date"), "month")
+
+
+def period_of(time: str, shift_seconds: int = 0) -> Column:
+    """The number of the 64 days in which a time or date lies. Stored state is partitioned by it."""
+    seconds = epoch_seconds(F.col(time).cast("timestamp_ntz")) + shift_seconds
+    return F.floor(seconds / _PERIOD_SECONDS)

@@ -3,10 +3,11 @@
 Each job seeds the table at ``path`` from a full export, then takes the deliveries of a line
 archive. A delivery is stored whole or not at all, under a label made of its arrival time, so a
 restart goes on with the first delivery that is missing and a replay changes nothing. A merge
-writes only the rows that the delivery touches.
+reads only the key buckets that the delivery falls into, and writes only the rows that it touches.
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,23 +22,24 @@ from plaudit.plans.sizing import use_all_cores
 from plaudit.plans.workspace import discard, materialize
 from plaudit.sources import exports
 from plaudit.sources.lines import data_lines, deliveries, records
-from plaudit.sources.stored import AppendTable, KeyedTable
+from plaudit.sources.stored import KeyedTable
 
 _SEED = "seed"
+_DELIVERIES_PER_PASS = 32
 
 
 def _pending(
-    table: AppendTable | KeyedTable, archive: DataFrame, prepare: Callable[[DataFrame], DataFrame]
+    table: KeyedTable, archive: DataFrame, prepare: Callable[[DataFrame], DataFrame]
 ) -> Iterator[tuple[str, DataFrame]]:
     """The label and rows of each delivery that the table lacks, oldest first.
 
-    ``prepare`` turns lines into rows that keep their ``delivered_at``. It runs once, on all of
-    these deliveries together, so that a backlog is parsed in one pass.
+    ``prepare`` turns lines into rows that keep their ``delivered_at``. It runs on many deliveries
+    together, so that a backlog is parsed in few passes.
     """
     applied = set(table.labels())
-    missing = [delivery for delivery in deliveries(archive) if delivery.label not in applied]
-    if missing:
-        is_missing = F.array_contains(F.array(*(F.expr(one.condition) for one in missing)), True)
+    backlog = (delivery for delivery in deliveries(archive) if delivery.label not in applied)
+    while missing := list(islice(backlog, _DELIVERIES_PER_PASS)):
+        is_missing = " OR ".join(delivery.condition for delivery in missing)
         prepared = prepare(data_lines(archive).where(is_missing))
         staged = materialize(prepared.sortWithinPartitions("delivered_at"))
         for label, condition in missing:
@@ -45,7 +47,8 @@ def _pending(
         discard(staged)
 
 
-def _last_business_records(lines: DataFrame) -> DataFrame:
+def last_business_records(lines: DataFrame) -> DataFrame:
+    """Each delivery's last record of every business, by file name and then line."""
     delivered = records(lines, exports.BUSINESSES).where("business_id IS NOT NULL")
     last_first = [F.desc("file_name"), F.desc("line_no")]
     return top_k_per_group(delivered, ["delivered_at", "business_id"], 1, last_first)
@@ -74,7 +77,7 @@ def upsert_catalog(businesses: DataFrame, archive: DataFrame, path: str) -> Data
         .when(F.col("seed_digest") == digest, "unchanged")
         .otherwise("updated")
     )
-    for label, delivered in _pending(table, archive, _last_business_records):
+    for label, delivered in _pending(table, archive, last_business_records):
         stored = table.read_matching(delivered.select("business_id")).selectExpr(
             "business_id", "seed_digest", "delivered_at AS stored_at"
         )
@@ -143,15 +146,11 @@ def _distinct_edges(lines: DataFrame) -> DataFrame:
 
 def merge_friendships(friendships: DataFrame, archive: DataFrame, path: str) -> DataFrame:
     """The distinct directed edges, each with ``added_at``: its first delivery, null in the seed."""
-    table = AppendTable(
-        friendships.sparkSession, path, f"{schemas.FRIENDSHIPS}, added_at timestamp_ntz"
-    )
-    ends = list(schemas.FRIENDSHIP_COLUMNS)
+    ends = schemas.FRIENDSHIP_COLUMNS
+    schema = f"{schemas.FRIENDSHIPS}, added_at timestamp_ntz"
+    table = KeyedTable(friendships.sparkSession, path, schema, keys=ends)
     seed = friendships.select(*ends).dropna().distinct()
-    table.append(_SEED, seed.selectExpr("*", "CAST(NULL AS timestamp_ntz) AS added_at"))
+    table.upsert(_SEED, seed.selectExpr("*", "CAST(NULL AS timestamp_ntz) AS added_at"))
     for label, delivered in _pending(table, archive, _distinct_edges):
-        # The semi join lets a small delivery filter the stored edges without shuffling them.
-        known = table.read().join(delivered, ends, "left_semi")
-        unknown = delivered.join(known, ends, "left_anti")
-        table.append(label, unknown.withColumnRenamed("delivered_at", "added_at"))
+        table.insert_new(label, delivered.withColumnRenamed("delivered_at", "added_at"))
     return table.read()

@@ -54,5 +54,4 @@ def stream_negative_review_alerts(spark: SparkSession, data_dir: str) -> DataFra
 
 def stream_late_review_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each arriving delivery into timely, late and undated reviews, and count them."""
-    lines = lateness.replay_deliveries(Dataset(spark, data_dir).table("review_lines"))
-    return lateness.route_reviews(lines, _output(spark))
+    return lateness.route_archive(Dataset(spark, data_dir).table("review_lines"), _output(spark))

@@ -19,6 +19,8 @@ from plaudit.sources.exports import Layout
 
 LINES_PER_PIECE = 250_000
 
+_DELIVERIES_PER_PAGE = 10_000
+
 # ``restore_files`` keeps the pieces of a file in a folder that carries the file's escaped name.
 _RESTORED_NAME = r"/file_name=([^/]+)/piece=[0-9]+/[^/]+\z"
 
@@ -35,13 +37,16 @@ def data_lines(archive: DataFrame) -> DataFrame:
     return archive.where("line_no != 1 AND line != ''")
 
 
-def deliveries(archive: DataFrame) -> list[Delivery]:
-    """The deliveries in an archive, oldest first. Only their arrival times are fetched."""
-    arrivals = archive.select("delivered_at").distinct().collect()
-    return [
-        Delivery(f"{arrival:%Y%m%dT%H%M%S%f}", f"delivered_at = TIMESTAMP_NTZ '{arrival}'")
-        for arrival in sorted(row.delivered_at for row in arrivals)
-    ]
+def deliveries(archive: DataFrame) -> Iterator[Delivery]:
+    """The deliveries in an archive, oldest first. Their arrival times are fetched page by page."""
+    arrivals = remaining = archive.select("delivered_at").distinct()
+    while True:
+        page = remaining.orderBy("delivered_at").take(_DELIVERIES_PER_PAGE)
+        for (time,) in page:
+            yield Delivery(f"{time:%Y%m%dT%H%M%S%f}", f"delivered_at = TIMESTAMP_NTZ '{time}'")
+        if len(page) < _DELIVERIES_PER_PAGE:
+            return
+        remaining = arrivals.where(f"delivered_at > TIMESTAMP_NTZ '{time}'")
 
 
 def with_fields(lines: DataFrame, layout: Layout, quoted: bool = True) -> DataFrame:

@@ -1,25 +1,28 @@
 """Parquet tables that jobs change one labelled batch at a time.
 
 A batch is written to a new folder and counts once Spark has put its ``_SUCCESS`` marker there. So
-a stop never leaves half a batch visible, a label is never applied twice, and nothing is renamed or
-deleted, which suits object stores. A table has one writer at a time.
+a stop never leaves half a batch visible, a label is never applied twice, and nothing is renamed,
+which suits object stores. A table has one writer at a time.
 """
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from plaudit.filesystem import matching_paths, without_wildcards
+from plaudit.filesystem import hadoop_path, matching_paths, without_wildcards
 from plaudit.plans.joins import null_safe_join
 from plaudit.plans.ranking import top_k_per_group
 
+BUCKETS_SETTING = "spark.plaudit.storedBuckets"
+
 _LABEL = re.compile(r"[A-Za-z0-9-]+")
 _SNAPSHOT = "snapshot"
+_PART = "_part"
 
 
 class _Batch(NamedTuple):
@@ -30,15 +33,19 @@ class _Batch(NamedTuple):
 class AppendTable:
     """A table that only gains rows."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()
+    ):
         self._spark = spark
         self.path = path.rstrip("/")
         self._schema = StructType.fromDDL(schema)
+        self._partition_by = list(partition_by)
         self._known: list[_Batch] = []
+        self._own_tokens: set[str] = set()
 
     def labels(self) -> list[str]:
         """The labels of the stored batches, oldest first."""
-        return [batch.label for batch in self._batches()]
+        return [batch.label for batch in self.batches()]
 
     def append(self, label: str, rows: DataFrame) -> None:
         """Store ``rows``, unless a batch with this label is already stored."""
@@ -46,23 +53,28 @@ class AppendTable:
             raise ValueError(f"a label consists of letters, digits and hyphens: {label!r}")
         labels = self.labels()
         if label not in labels:
-            folder = f"{self.path}/{_number(len(labels))}_{label}_{uuid.uuid4().hex}"
-            writer = rows.select(*self._schema.names).write
-            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+            token = uuid.uuid4().hex
+            self._own_tokens.add(token)
+            writer = rows.select(*self._schema.names).write.partitionBy(self._partition_by)
+            writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+            writer.parquet(f"{self.path}/{_number(len(labels))}_{label}_{token}")
 
-    def read(self, batches: slice = slice(None)) -> DataFrame:
-        """The rows of all batches, or of a range of them."""
-        folders = [without_wildcards(batch.folder) for batch in self._batches()[batches]]
-        return self._spark.read.schema(self._schema).parquet(*folders)
+    def read(self) -> DataFrame:
+        """The rows of all batches."""
+        return _scan(self._spark, self._schema, (batch.folder for batch in self.batches()))
 
-    def _batches(self) -> list[_Batch]:
-        """Stored batches never change, so after the first look only later ones are sought."""
+    def batches(self) -> list[_Batch]:
+        """The stored batches. They never change, so after one look only later ones are sought."""
         if not self._known:
             self._known = self._finished("*")
         while self._known and (following := self._finished(_number(len(self._known)))):
             self._known += following
         return self._known
 
+    def wrote(self, batch: _Batch) -> bool:
+        """Whether this very object made the batch's folder."""
+        return batch.folder.rpartition("_")[2] in self._own_tokens
+
     def _finished(self, number: str) -> list[_Batch]:
         markers = matching_paths(self._spark, self.path, f"{number}_*_*/_SUCCESS")
         folders = (marker.removesuffix("/_SUCCESS") for marker in markers)
@@ -70,11 +82,16 @@ class AppendTable:
 
 
 class KeyedTable:
-    """A table with one row per key, null being a key like any other.
+    """A partitioned table with one row per key, null being a key like any other.
+
+    The partitions are the values of the key column ``partition_by``, or else hash buckets of the
+    key. Their number is fixed by the first rows: ``spark.plaudit.storedBuckets``, by default the
+    cluster's cores. A lookup reads only the partitions of its keys.
 
-    An upsert writes only the rows that it changes, and a read lays these over the last full
-    snapshot. After ``compact_after`` upserts a new snapshot is written. Older folders are then
-    needed only for their markers, so their Parquet files can be left to expire.
+    An upsert writes only the rows that it changes, and a read lays these over each partition's last
+    snapshot. A partition that has had ``compact_after`` upserts gets a new snapshot. The folders
+    that this supersedes are removed at the following upsert if this object wrote them, and those of
+    earlier runs are listed by ``superseded``.
     """
 
     def __init__(
@@ -83,11 +100,18 @@ class KeyedTable:
         path: str,
         schema: str,
         keys: Sequence[str],
+        partition_by: str | None = None,
         compact_after: int = 16,
     ):
-        self._log = AppendTable(spark, path, f"{schema}, _version int, _deleted boolean")
+        self._spark = spark
+        self._schema = f"{schema}, _version int, _deleted boolean"
+        self._log = AppendTable(spark, path, f"{self._schema}, {_PART} string", [_PART])
         self._keys = list(keys)
+        self._partition_by = partition_by
         self._compact_after = compact_after
+        self._n_listed = 0
+        self._layers: dict[str, list[_Batch]] = {}
+        self._superseded: list[tuple[_Batch, str]] = []
 
     def labels(self) -> list[str]:
         """The labels of the applied upserts, oldest first."""
@@ -104,47 +128,100 @@ class KeyedTable:
         if label in labels:
             return
         self._append(label, rows, len(labels), delete_where)
-        if len(labels) - _last_snapshot(labels) >= self._compact_after:
-            self._append(f"{_SNAPSHOT}-{len(labels)}", self.read(), len(labels) + 1, "false")
+        self._remove_own_superseded()
+        due = [part for part, layers in self._live().items() if len(layers) > self._compact_after]
+        if due:
+            self._append(f"{_SNAPSHOT}-{len(labels)}", self._current(due), len(labels) + 1, "false")
 
     def add(self, label: str, increments: DataFrame) -> None:
         """Upsert by adding to the stored values, all of which are counts or sums.
 
-        ``increments`` is read twice, so a costly one should be materialized.
+        ``increments`` is read several times, so a costly one should be materialized.
         """
         sums = [F.sum(name).alias(name) for name in increments.columns if name not in self._keys]
         stored = self.read_matching(increments.select(*self._keys))
         self.upsert(label, increments.unionByName(stored).groupBy(*self._keys).agg(*sums))
 
+    def insert_new(self, label: str, rows: DataFrame) -> None:
+        """Upsert only the rows whose keys are not stored yet. ``rows`` is read several times."""
+        known = self.read_matching(rows.select(*self._keys)).select(*self._keys)
+        self.upsert(label, null_safe_join(rows, known, self._keys, "left_anti"))
+
     def read(self) -> DataFrame:
-        """The current rows. While the changes are small the snapshot is not shuffled."""
-        start = _last_snapshot(self._log.labels())
-        snapshot = self._log.read(slice(start, start + 1))
-        changes = self._log.read(slice(start + 1, None))
-        untouched = null_safe_join(snapshot, changes.select(*self._keys), self._keys, "left_anti")
-        return _live(untouched.unionByName(self._latest(changes)))
+        """The current rows. While the changes are small the snapshots are not shuffled."""
+        return self._current(list(self._live()))
 
     def read_matching(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that match a row of ``wanted``, which has some of the key columns."""
-        versions = self._log.read(slice(_last_snapshot(self._log.labels()), None))
-        return _live(self._latest(null_safe_join(versions, wanted, wanted.columns, "left_semi")))
+        """The current rows that match a row of ``wanted``, from only the partitions that can.
+
+        ``wanted`` has all key columns, or some of them including ``partition_by``.
+        """
+        live = self._live()
+        touched = wanted.select(self._part()).distinct().collect() if live else []
+        versions = self._scan((batch, part) for (part,) in touched for batch in live.get(part, ()))
+        return _alive(self._latest(null_safe_join(versions, wanted, wanted.columns, "left_semi")))
+
+    def superseded(self) -> list[str]:
+        """The folders that no read needs any more, and that can be left to expire."""
+        self._live()
+        return [_folder(*layer) for layer in self._superseded]
+
+    def _live(self) -> dict[str, list[_Batch]]:
+        """For each partition, the batches that hold rows of it, from its last snapshot on."""
+        for batch in self._log.batches()[self._n_listed :]:
+            for folder in matching_paths(self._spark, batch.folder, f"{_PART}=*"):
+                part = folder.rpartition("=")[2]
+                if batch.label.startswith(_SNAPSHOT):
+                    self._superseded += [(older, part) for older in self._layers.pop(part, ())]
+                self._layers.setdefault(part, []).append(batch)
+            self._n_listed += 1
+        return self._layers
+
+    def _part(self) -> Column:
+        if self._partition_by:
+            return F.coalesce(F.col(self._partition_by).cast("string"), F.lit("none"))
+        stored = next(iter(self._live()), "").rpartition("-")[2]
+        configured = self._spark.conf.get(BUCKETS_SETTING, None)
+        n_buckets = int(stored or configured or self._spark.sparkContext.defaultParallelism)
+        key_hash = F.xxhash64(*(F.col(key).cast("string") for key in self._keys))
+        return F.format_string(f"%d-of-{n_buckets}", F.pmod(key_hash, F.lit(n_buckets)))
 
     def _append(self, label: str, rows: DataFrame, version: int, deleted: str) -> None:
-        marked = rows.selectExpr("*", f"{version} AS _version", f"({deleted}) AS _deleted")
-        self._log.append(label, marked)
+        marks = {"_version": F.lit(version), "_deleted": F.expr(deleted), _PART: self._part()}
+        marked = rows.withColumns(marks).hint("rebalance", _PART)
+        self._log.append(label, marked.sortWithinPartitions(_PART, *self._keys))
+
+    def _scan(self, layers: Iterable[tuple[_Batch, str]]) -> DataFrame:
+        return _scan(self._spark, self._schema, (_folder(*layer) for layer in layers))
+
+    def _current(self, parts: Sequence[str]) -> DataFrame:
+        snapshots = self._scan((self._layers[part][0], part) for part in parts)
+        changes = self._scan((batch, part) for part in parts for batch in self._layers[part][1:])
+        untouched = null_safe_join(snapshots, changes.select(*self._keys), self._keys, "left_anti")
+        return _alive(untouched.unionByName(self._latest(changes)))
 
     def _latest(self, versions: DataFrame) -> DataFrame:
         return top_k_per_group(versions, self._keys, 1, [F.desc("_version")]).drop("rank")
 
+    def _remove_own_superseded(self) -> None:
+        for batch, part in self._superseded:
+            if self._log.wrote(batch):
+                file_system, location = hadoop_path(self._spark, _folder(batch, part))
+                file_system.delete(location, True)
+        self._superseded = [layer for layer in self._superseded if not self._log.wrote(layer[0])]
+
 
 def _number(position: int) -> str:
     return f"{position:010d}"
 
 
-def _last_snapshot(labels: Sequence[str]) -> int:
-    """The position of the last batch that holds the whole table, as the first one does."""
-    return max((at for at, label in enumerate(labels) if label.startswith(_SNAPSHOT)), default=0)
+def _folder(batch: _Batch, part: str) -> str:
+    return f"{batch.folder}/{_PART}={part}"
+
+
+def _scan(spark: SparkSession, schema: StructType | str, folders: Iterable[str]) -> DataFrame:
+    return spark.read.schema(schema).parquet(*map(without_wildcards, folders))
 
 
-def _live(versions: DataFrame) -> DataFrame:
+def _alive(versions: DataFrame) -> DataFrame:
     return versions.where("NOT _deleted").drop("_version", "_deleted")

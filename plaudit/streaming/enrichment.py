@@ -1,20 +1,20 @@
 """Appending each arriving review once, scored and labelled with its business."""
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from plaudit import schemas
+from plaudit.functions.time import period_of
 from plaudit.functions.values import row_digest
 from plaudit.operators.reviews import decode_reviews
 from plaudit.operators.sentiment import Scorer
 from plaudit.plans.skew import skew_join
 from plaudit.plans.workspace import materialize
-from plaudit.sources.stored import AppendTable
+from plaudit.sources.stored import KeyedTable
 from plaudit.streaming.runner import run_stream
 
 _SCHEMA = """review_id string, user_id string, business_id string, review_ts timestamp_ntz,
-             name string, city string, sentiment bigint"""
+             name string, city string, sentiment bigint, period bigint, digest binary"""
+_KEYS = ("period", "digest")
 
 
 def append_enriched_reviews(
@@ -26,34 +26,18 @@ def append_enriched_reviews(
 ) -> DataFrame:
     """Append each distinct review row to ``output/table``. Edits are distinct; copies are not.
 
-    A copy can come any time later, so Spark's state keeps a 32-byte digest of every row for good.
+    Reviews are scored where they are read, and only a digest stands for their text after that. A
+    copy can come any time later, but it has its original's date, so only that period is searched.
     """
-    table = AppendTable(raw_reviews.sparkSession, f"{output}/table", _SCHEMA)
+    table = KeyedTable(raw_reviews.sparkSession, f"{output}/table", _SCHEMA, _KEYS, "period")
     names = businesses.select("business_id", "name", "city")
 
     def store(batch: DataFrame, label: str) -> None:
-        keep = ["review_id", "user_id", "business_id", "review_ts"]
-        scored = materialize(scorer.score(decode_reviews(batch), keep))
-        table.append(label, skew_join(scored, names, "business_id", "left"))
-
-    unseen = (
-        raw_reviews.withColumn("digest", row_digest(schemas.REVIEW_COLUMNS))
-        .where(_is_first_nearby(F.col("digest")))
-        .dropDuplicates(["digest"])
-    )
-    run_stream(unseen, store, f"{output}/checkpoint", every)
-    return table.read()
-
-
-def _is_first_nearby(digest: Column) -> Column:
-    """False for a digest that came earlier in the same Arrow batch.
-
-    Streaming deduplication has no step before its shuffle, so without this a flood of copies would
-    all go to one task.
-    """
-
-    @F.pandas_udf("boolean")
-    def is_first(digests: pd.Series) -> pd.Series:
-        return ~digests.duplicated()
-
-    return is_first.asNondeterministic()(digest)
+        keep = ["review_id", "user_id", "business_id", "review_ts", "digest"]
+        scored = materialize(scorer.score(decode_reviews(batch), keep).distinct())
+        named = skew_join(scored, names, "business_id", "left")
+        table.insert_new(label, materialize(named.withColumn("period", period_of("review_ts"))))
+
+    digested = raw_reviews.withColumn("digest", row_digest(schemas.REVIEW_COLUMNS))
+    run_stream(digested, store, f"{output}/checkpoint", every)
+    return table.read().drop(*_KEYS)

@@ -1,13 +1,12 @@
 """Splitting deliveries into timely and late reviews, so closed periods can be corrected apart."""
 
-import math
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plaudit import schemas
-from plaudit.filesystem import make_folder, matching_paths
+from plaudit.filesystem import make_folder
 from plaudit.functions.time import review_time
 from plaudit.plans.concurrency import run_together
 from plaudit.plans.skew import skew_join
@@ -34,14 +33,17 @@ def route_reviews(
 
     A review is late if it is older than its delivery's ``cutoff``: ``grace_days`` before the latest
     review of all earlier deliveries. Deliveries must arrive oldest first, but a batch may hold
-    several or part of one. Returns each delivery's cutoff and counts.
+    several or part of one. A delivery older than one already routed stops the job before anything
+    of its batch is stored. Returns each delivery's cutoff and counts.
     """
     spark = lines.sparkSession
     outputs = {route: AppendTable(spark, f"{output}/{route}", ROUTED_SCHEMA) for route in ROUTES}
-    ledger = AppendTable(spark, f"{output}/deliveries", _LEDGER_SCHEMA)
+    ledger = _ledger(spark, output)
 
     def store(batch: DataFrame, label: str) -> None:
         reviews = materialize(batch)
+        if label not in ledger.labels():
+            _require_order(reviews, ledger.read())
         known = reviews.unionByName(ledger.read(), allowMissingColumns=True)
         cutoffs = materialize(_cutoffs(known, grace_days))
         routed = skew_join(reviews, cutoffs, "delivered_at").withColumn("route", F.expr(_ROUTE))
@@ -58,10 +60,25 @@ def route_reviews(
     reviews = records(data_lines(lines), exports.REVIEWS)
     timed = reviews.withColumn("review_ts", review_time(F.col("review_date")))
     run_stream(timed, store, f"{output}/checkpoint", every)
+    return _summary(ledger)
+
+
+def _ledger(spark: SparkSession, output: str) -> AppendTable:
+    return AppendTable(spark, f"{output}/deliveries", _LEDGER_SCHEMA)
+
+
+def _summary(ledger: AppendTable) -> DataFrame:
     totals = (F.sum(f"n_{route}").alias(f"n_{route}") for route in ROUTES)
     return ledger.read().groupBy("delivered_at", "cutoff").agg(*totals)
 
 
+def _require_order(reviews: DataFrame, ledger: DataFrame) -> None:
+    newest = ledger.agg(F.max("delivered_at")).scalar()
+    overtaken = reviews.where(F.col("delivered_at") < newest).first()
+    if overtaken:
+        raise ValueError(f"the delivery of {overtaken.delivered_at} arrived after a later one")
+
+
 def _cutoffs(reviews: DataFrame, grace_days: int) -> DataFrame:
     """Each delivery's cutoff. The window sees one row per delivery."""
     earlier = Window.orderBy("delivered_at").rowsBetween(Window.unboundedPreceding, -1)
@@ -70,15 +87,17 @@ def _cutoffs(reviews: DataFrame, grace_days: int) -> DataFrame:
     return latest.select("delivered_at", cutoff.alias("cutoff"))
 
 
-def replay_deliveries(archive: DataFrame, n_batches: int = 3) -> DataFrame:
-    """A line archive as a stream in order of delivery, to backfill ``route_reviews``.
+def route_archive(archive: DataFrame, output: str, grace_days: int = 7) -> DataFrame:
+    """Backfill ``route_reviews``, into a new ``output``, from a line archive.
 
-    A file stream goes by modification time, so the deliveries are written one after another.
+    A file stream goes by modification times, which copies and coarse clocks blur. So each delivery
+    is released to the stream only when the one before it has been routed.
     """
     spark = archive.sparkSession
-    folder = scratch_folder(spark, "deliveries")
-    make_folder(spark, folder)
+    inbox = scratch_folder(spark, "deliveries")
+    make_folder(spark, inbox)
+    lines = watch_folder(spark, inbox, schemas.DELIVERED_LINES)
     for label, condition in deliveries(archive):
-        archive.where(condition).write.parquet(f"{folder}/{label}")
-    n_files = len(matching_paths(spark, folder, "*/*.parquet"))
-    return watch_folder(spark, folder, schemas.DELIVERED_LINES, math.ceil(n_files / n_batches))
+        archive.where(condition).write.parquet(f"{inbox}/{label}")
+        route_reviews(lines, output, grace_days)
+    return _summary(_ledger(spark, output))

@@ -1,4 +1,4 @@
-"""Running aggregates. Spark keeps the state, and each batch upserts the keys that it changed."""
+"""Running aggregates, of which each batch upserts the keys that it changed."""
 
 from collections.abc import Sequence
 
@@ -33,13 +33,10 @@ def keep_business_sentiment(
 ) -> DataFrame:
     """Every business's number of reviews and sentiment total.
 
-    A lexicon too large to travel with the tasks is joined to each batch instead, and the batch's
-    totals are added to the stored ones.
+    Each batch is scored as a table and added to the stored totals. So the word lists may have any
+    size, and may change size between runs.
     """
     reviews = decode_reviews(raw_reviews)
-    if scorer.can_score_streams:
-        return _mirror(business_sentiment(reviews, scorer), ["business_id"], output, every)
-
     schema = "business_id string, n_reviews bigint, sentiment bigint"
     table = KeyedTable(reviews.sparkSession, f"{output}/table", schema, ["business_id"])
 
