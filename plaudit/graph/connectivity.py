@@ -5,9 +5,18 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plaudit.graph.chains import follow_chains
 from plaudit.graph.friends import both_ways, friend_pairs
-from plaudit.plans.skew import pinned, skew_join
-from plaudit.plans.workspace import discard, materialize, materialize_counted, read_together
+from plaudit.plans.skew import SaltedSide, pinned, skew_join
+from plaudit.plans.workspace import (
+    discard,
+    leaves_one_table,
+    materialize,
+    materialize_counted,
+    materialize_measured,
+)
+
+_STEPS_PER_JOB = 3
 
 
 def component_labels(edges: DataFrame) -> DataFrame:
@@ -57,6 +66,7 @@ def _contract(edges: DataFrame, labels: DataFrame) -> DataFrame:
     return friend_pairs(merged).toDF("src", "dst")
 
 
+@leaves_one_table
 def components(edges: DataFrame) -> DataFrame:
     """Each user's component, named after its smallest member, and its size."""
     labels = materialize(component_labels(edges))
@@ -68,24 +78,46 @@ def components(edges: DataFrame) -> DataFrame:
     )
 
 
+@leaves_one_table
 def hops_from(sources: DataFrame, edges: DataFrame) -> DataFrame:
     """The fewest friendships from any ``user_id`` in ``sources``, and the smallest source so near.
 
-    Sources and all users with a friend get a row, with nulls if they cannot be reached. Each level
-    of the search is written once. Its friends lie in the level before, the level itself or the
-    next, so earlier levels are never read again.
+    Sources and all users with a friend get a row, with nulls if they cannot be reached. A chain
+    counts as one link of its length, so the search only has to step from junction to junction. It
+    takes several steps per job, and only users whose route has just improved pass it on.
     """
-    links = materialize(both_ways(friend_pairs(edges)))
-    levels = [materialize(sources.selectExpr("user_id", "0 AS hops", "user_id AS nearest_source"))]
-    with pinned(links, "friend_id") as neighbours:
-        for hops in itertools.count(1):
-            level, n_users = materialize_counted(
-                neighbours.join(levels[-1].selectExpr("user_id AS friend_id", "nearest_source"))
-                .groupBy("user_id")
-                .agg(F.lit(hops).alias("hops"), F.min("nearest_source").alias("nearest_source"))
-                .join(read_together(levels[-2:]), "user_id", "left_anti")
-            )
-            if not n_users:
-                break
-            levels.append(level)
-    return links.select("user_id").distinct().join(read_together(levels), "user_id", "full")
+    routes = materialize(
+        sources.selectExpr(
+            "user_id AS node", "struct(0L AS hops, user_id AS source) AS route", "true AS is_new"
+        )
+    )
+    links = follow_chains(materialize(both_ways(friend_pairs(edges)).toDF("src", "dst")), routes)
+    with pinned(links.where("dst IS NOT NULL"), "dst") as by_far_end:
+        n_new = 1
+        while n_new:
+            longer = routes
+            for _ in range(_STEPS_PER_JOB):
+                longer = _one_step_further(longer, by_far_end)
+            longer, measured = materialize_measured(longer, n_new=F.count_if("is_new"))
+            discard(routes)
+            routes, n_new = longer, measured["n_new"]
+    users = links.selectExpr("src AS node").distinct()
+    return users.join(routes, "node", "full").selectExpr(
+        "node AS user_id", "int(route.hops) AS hops", "route.source AS nearest_source"
+    )
+
+
+def _one_step_further(routes: DataFrame, by_far_end: SaltedSide) -> DataFrame:
+    passed_on = by_far_end.join(routes.where("is_new").selectExpr("node AS dst", "route"))
+    offers = passed_on.selectExpr(
+        "src", "struct(route.hops + length AS hops, route.source)", "true"
+    )
+    # The filter, which the next step's join would add on one side only, lets both share a shuffle.
+    return (
+        routes.withColumn("is_new", F.lit(False))
+        .union(offers)
+        .where("node IS NOT NULL")
+        .groupBy("node")
+        .agg(F.min(F.struct("route", "is_new")).alias("best"))
+        .select("node", "best.*")
+    )

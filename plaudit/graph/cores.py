@@ -1,55 +1,107 @@
 """Core numbers: how deep each user sits in the dense part of the graph.
 
-Estimates start at the number of friends and fall to the h-index of the friends' estimates until
+Trees and chains that hang off the graph are settled first, whole chains at a time. In what is left,
+estimates start at the number of friends and fall to the h-index of the friends' estimates until
 none moves, at which point they are exact (Montresor, De Pellegrini and Miorandi, "Distributed
-k-Core Decomposition", 2013). Most settle in the first few sweeps over the graph. What follows is a
-long tail of small cascades, which in a large graph are followed without shuffling the rest.
+k-Core Decomposition", 2013). A fall can only move estimates that lie within its own range, so all
+others are settled, and their links are dropped as the sweeps go on.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from plaudit.graph.chains import follow_chains
 from plaudit.graph.friends import both_ways, friend_pairs
 from plaudit.graph.numbering import number_users
-from plaudit.plans.sizing import is_small
-from plaudit.plans.skew import SaltedSide, pinned, skew_join
-from plaudit.plans.workspace import discard, materialize, materialize_counted, materialize_measured
+from plaudit.plans.skew import SaltedSide, skew_join
+from plaudit.plans.workspace import (
+    discard,
+    leaves_one_table,
+    materialize,
+    materialize_counted,
+    materialize_measured,
+    read_together,
+)
 
 _SWEEPS_PER_JOB = 4
 
-# With a smaller share of the users still moving, full sweeps give way to following the cascades.
-_CASCADE_SHARE = 0.01
-
 
+@leaves_one_table
 def core_numbers(edges: DataFrame) -> DataFrame:
     """Per user, the largest k such that they are in a group where all have k friends inside."""
     graph = number_users(both_ways(friend_pairs(edges)).toDF("src", "dst"))
+    cores = _settle(_without_trees(materialize(graph.edges.select("src", "dst"))))
+    return graph.users.join(cores, "node", "left").selectExpr(
+        "user_id", "degree AS n_friends", "int(coalesce(estimate, 1)) AS core_number"
+    )
+
+
+def _without_trees(links: DataFrame) -> DataFrame:
+    """Remove the leaves with the chains that lead to them. Each pass at least halves the leaves."""
+    while True:
+        leaves, n_leaves = materialize_counted(links.groupBy("dst").count().where("count = 1"))
+        if not n_leaves:
+            return links
+        walks = follow_chains(links)
+        fallen = materialize(
+            skew_join(walks, leaves, "dst", "left")
+            .groupBy("src")
+            .agg(F.expr("count(*) = 1 OR count(*) = 2 AND count(count) > 0 AS falls"))
+            .where("falls")
+            .select("src")
+        )
+        remaining = skew_join(links, fallen, "src", "left_anti")
+        remaining = materialize(skew_join(remaining, fallen.toDF("dst"), "dst", "left_anti"))
+        discard(links, leaves, walks, fallen)
+        links = remaining
+
+
+def _settle(friendships: DataFrame) -> DataFrame:
+    """The final ``estimate`` of each ``node`` of a graph without leaves."""
+    estimates = friendships.groupBy(F.col("dst").alias("node")).agg(F.count("*").alias("estimate"))
     # A link from each node to itself brings its own estimate along.
-    links = materialize(graph.edges.select("src", "dst").union(graph.users.select("node", "node")))
-    estimates = graph.users.selectExpr("node", "degree AS estimate")
-    settled_share = 0 if is_small(links) else _CASCADE_SHARE
-    moving = F.expr("coalesce(avg(int(estimate < before)), 0D)")
-    with pinned(links, "src") as by_source:
-        while True:
-            swept, measured = materialize_measured(_sweeps(by_source, estimates), moving=moving)
-            discard(estimates)
-            estimates = swept
-            if measured["moving"] <= settled_share:
-                break
-        if measured["moving"]:
-            estimates = _follow_cascades(by_source, estimates)
-    return graph.users.join(estimates, "node").selectExpr(
-        "user_id", "degree AS n_friends", "int(estimate) AS core_number"
+    links = materialize(
+        friendships.selectExpr("src", "dst", "1L AS n_friends").union(
+            estimates.selectExpr("node", "node", "0L")
+        )
     )
+    falls = {
+        "floor": F.expr("coalesce(min(estimate) FILTER (WHERE estimate < before), 0)"),
+        "ceiling": F.expr("coalesce(max(before) FILTER (WHERE estimate < before), 0)"),
+    }
+    settled, floor = [], 2
+    while floor:
+        swept, measured = materialize_measured(_sweeps(links, estimates, floor), **falls)
+        floor, ceiling = measured["floor"], measured["ceiling"]
+        can_move = F.col("estimate").between(floor + 1, ceiling)
+        settled.append(materialize(swept.where(~can_move).select("node", "estimate")))
+        if floor:
+            wider, estimates = links, swept.where(can_move)
+            links = materialize(_links_that_matter(wider, swept, floor, ceiling))
+            discard(wider)
+    return read_together(settled)
 
 
-def _sweeps(by_source: SaltedSide, estimates: DataFrame) -> DataFrame:
+def _links_that_matter(links: DataFrame, swept: DataFrame, floor: int, ceiling: int) -> DataFrame:
+    """The links into nodes that can still move. Friends settled above count on the own link."""
+    above_floor = swept.where(F.col("estimate") > floor)
+    movable = above_floor.where(F.col("estimate") <= ceiling).selectExpr("node AS dst")
+    received = skew_join(links, movable, "dst", "left_semi")
+    return (
+        skew_join(received, above_floor.selectExpr("node AS src", "estimate"), "src")
+        .groupBy(F.expr(f"if(estimate > {ceiling}, dst, src) AS src"), "dst")
+        .agg(F.sum("n_friends").alias("n_friends"))
+    )
+
+
+def _sweeps(links: DataFrame, estimates: DataFrame, floor: int) -> DataFrame:
+    by_source = SaltedSide(links, "src")
     for _ in range(_SWEEPS_PER_JOB):
-        estimates = _h_index(by_source.join(estimates.selectExpr("node AS src", "estimate")))
+        estimates = _h_index(by_source.join(estimates.selectExpr("node AS src", "estimate")), floor)
     return estimates
 
 
-def _h_index(received: DataFrame) -> DataFrame:
+def _h_index(received: DataFrame, floor: int) -> DataFrame:
     """From links with the ``estimate`` of ``src``, each ``dst`` node's new one and that ``before``.
 
     Equal estimates are counted first, so the window stays small even for a hub.
@@ -57,40 +109,11 @@ def _h_index(received: DataFrame) -> DataFrame:
     from_the_top = Window.partitionBy("dst").orderBy(F.desc("estimate"))
     return (
         received.groupBy("dst", "estimate")
-        .agg(F.expr("count_if(src != dst) AS n_friends"), F.expr("bool_or(src = dst) AS is_own"))
+        .agg(F.sum("n_friends").alias("n_friends"), F.expr("bool_or(src = dst) AS is_own"))
         .withColumn("n_at_least", F.sum("n_friends").over(from_the_top))
         .groupBy(F.expr("dst AS node"))
         .agg(
-            F.expr("max(least(estimate, n_at_least)) AS estimate"),
+            F.expr(f"greatest({floor}, max(least(estimate, n_at_least))) AS estimate"),
             F.expr("max(if(is_own, estimate, 0)) AS before"),
         )
     )
-
-
-def _follow_cascades(by_source: SaltedSide, swept: DataFrame) -> DataFrame:
-    """Recompute only the nodes that a friend has just fallen below, until there are none."""
-    moved = lowered = materialize(swept.where("estimate < before"))
-    while True:
-        current = swept.join(lowered.selectExpr("node", "estimate AS lower"), "node", "left")
-        current = current.selectExpr("node", "coalesce(lower, estimate) AS estimate")
-        falls = by_source.join(moved.selectExpr("node AS src", "estimate AS after", "before"))
-        shaken, n_shaken = materialize_counted(
-            falls.selectExpr("dst AS node", "after", "before")
-            .distinct()
-            .join(current, "node")
-            .where("after < estimate AND estimate <= before")
-            .selectExpr("node AS src")
-            .distinct()
-        )
-        if not n_shaken:
-            return current
-        their_links = materialize(by_source.join(shaken).selectExpr("dst AS src", "src AS dst"))
-        received = skew_join(their_links, current.toDF("src", "estimate"), "src")
-        moved = materialize(_h_index(received).where("estimate < before"))
-        merged = materialize(
-            lowered.unionByName(moved, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(F.min("estimate").alias("estimate"))
-        )
-        discard(shaken, their_links, lowered)
-        lowered = merged

@@ -4,13 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plaudit.functions.time import epoch_seconds
-from plaudit.graph.friends import both_ways, friend_pairs, lighter_first
-from plaudit.plans.ranking import top_k_per_group
+from plaudit.graph.friends import both_ways, friend_counts, friend_pairs, lighter_first
+from plaudit.plans.ranking import join_leading, rank_all, top_k_per_group
 from plaudit.plans.skew import fan_out_join, skew_join
-from plaudit.plans.workspace import materialize
+from plaudit.plans.workspace import leaves_one_table, materialize
 
 _THIRTY_DAYS = 30 * 24 * 60 * 60
 
+# A user with more friends than this, and more likes too, is a hub.
+LIKING_HUB_SIZE = 32
+
 
 def activity_by_friend_count(reviews: DataFrame, edges: DataFrame) -> DataFrame:
     """Users and their reviews by ``friend_band``: 0, or the power of two at or below the count."""
@@ -54,6 +57,7 @@ def in_common(pairs: DataFrame, holdings: DataFrame) -> DataFrame:
     return skew_join(listed, held_by("heavy"), ["heavy", "item"])
 
 
+@leaves_one_table
 def word_of_mouth(reviews: DataFrame, edges: DataFrame) -> DataFrame:
     """Per business, its visitors who came after a friend: at all, and within 30 days.
 
@@ -85,6 +89,7 @@ def _identified(scored: DataFrame) -> DataFrame:
     return scored.where("user_id IS NOT NULL AND business_id IS NOT NULL")
 
 
+@leaves_one_table
 def sentiment_agreement(scored: DataFrame, edges: DataFrame) -> DataFrame:
     """For friends who reviewed the same businesses, how close their mean sentiments are."""
     opinions = materialize(
@@ -103,12 +108,19 @@ def sentiment_agreement(scored: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
-def liked_by_friends(scored: DataFrame, edges: DataFrame, k: int = 5) -> DataFrame:
+@leaves_one_table
+def liked_by_friends(
+    scored: DataFrame, edges: DataFrame, k: int = 5, hub_size: int = LIKING_HUB_SIZE
+) -> DataFrame:
     """Per user, up to ``k`` businesses new to them that at least two of their friends like.
 
-    A user likes a business if their reviews of it sum above 0. Since it takes two friends, each
-    user's most prolific friend need not propose anything and is only asked about the others'
-    proposals. So a hub's likes are never copied to all of the hub's friends.
+    A user likes a business if their reviews of it sum above 0. A hub's likes are never copied to
+    all of the hub's friends:
+
+    * Since it takes two, a user's most prolific friend is only asked about the others' proposals.
+    * Users with the same prolific friend and further hubs form a *circle*. Its hubs' likes are
+      summed and ranked once, and each user is offered only as many of the best as they can use.
+    * The remaining friends propose all their likes, and the hubs' share of these is looked up.
     """
     opinions = materialize(
         _identified(scored)
@@ -116,30 +128,80 @@ def liked_by_friends(scored: DataFrame, edges: DataFrame, k: int = 5) -> DataFra
         .agg(F.sum("sentiment").alias("sentiment"))
     )
     likes = opinions.where("sentiment > 0").withColumnRenamed("user_id", "friend_id")
-    like_counts = materialize(likes.groupBy("friend_id").agg(F.count("*").alias("n_likes")))
-    links = materialize(skew_join(both_ways(friend_pairs(edges)), like_counts, "friend_id"))
-    prolific = links.groupBy("user_id").agg(
-        F.expr("max_by(friend_id, struct(n_likes, friend_id)) AS prolific")
+    users, proposers = _circles(materialize(friend_pairs(edges)), likes, hub_size)
+    totals = F.count("sentiment").alias("n_friends"), F.sum("sentiment").alias("sentiment")
+    seconds = likes.withColumnRenamed("friend_id", "prolific").withColumn("n_friends", F.lit(1))
+    warmest_first = [F.desc("n_friends"), F.desc("sentiment"), "business_id"]
+
+    hubs = proposers.where("is_hub").select("circle", "prolific", "friend_id").distinct()
+    by_circle = materialize(
+        fan_out_join(materialize(hubs), likes, "friend_id")
+        .groupBy("circle", "prolific", "business_id")
+        .agg(*totals)
+    )
+    leading = _plus(by_circle, seconds, "prolific").where("n_friends >= 2")
+    ranked = materialize(
+        rank_all(leading, warmest_first, group=["circle"]).select("circle", "rank", "business_id")
+    )
+    askers = (
+        users.where("circle IS NOT NULL")
+        .join(opinions.groupBy("user_id").count(), "user_id", "left")
+        .withColumn("depth", F.coalesce("count", F.lit(0)) + k)
     )
-    proposers = materialize(skew_join(links, prolific, "user_id").where("friend_id != prolific"))
+    offers = join_leading(askers, ranked, ["circle"])
+
+    proposal = ["user_id", "circle", "prolific", "business_id"]
     proposals = materialize(
-        fan_out_join(proposers, likes, "friend_id")
-        .groupBy("user_id", "prolific", "business_id")
-        .agg(F.count("*").alias("n_friends"), F.sum("sentiment").alias("sentiment"))
+        fan_out_join(proposers.where("NOT is_hub"), likes, "friend_id")
+        .select(*proposal, "sentiment")
+        .unionByName(offers.select(*proposal), allowMissingColumns=True)
+        .groupBy(*proposal)
+        .agg(*totals)
     )
-    seconds = likes.toDF("prolific", "business_id", "seconded")
     candidates = (
-        skew_join(proposals, seconds, ["prolific", "business_id"], "left")
-        .selectExpr(
-            "user_id",
-            "business_id",
-            "n_friends + int(seconded IS NOT NULL) AS n_friends",
-            "sentiment + coalesce(seconded, 0) AS sentiment",
-        )
+        _plus(_plus(proposals, by_circle, "circle"), seconds, "prolific")
         .where("n_friends >= 2")
         .join(opinions, ["user_id", "business_id"], "left_anti")
     )
-    warmest_first = [F.desc("n_friends"), F.desc("sentiment"), "business_id"]
     return top_k_per_group(candidates, ["user_id"], k, warmest_first).select(
         "user_id", "rank", "business_id", "n_friends", "sentiment"
     )
+
+
+def _circles(pairs: DataFrame, likes: DataFrame, hub_size: int) -> tuple[DataFrame, DataFrame]:
+    """Each user's most ``prolific`` friend and ``circle``, and their other friends with likes.
+
+    A circle is a 128-bit fingerprint of the prolific friend and the hubs, null without such a hub.
+    """
+    likers = materialize(
+        likes.groupBy("friend_id")
+        .agg(F.count("*").alias("n_likes"))
+        .join(friend_counts(pairs).withColumnRenamed("user_id", "friend_id"), "friend_id")
+        .selectExpr("friend_id", "n_likes", f"least(n_likes, n_friends) > {hub_size:d} AS is_hub")
+    )
+    links = materialize(skew_join(both_ways(pairs), likers, "friend_id"))
+    halves = (f"bit_xor(xxhash64({seed}, friend_id)) FILTER (WHERE is_hub)" for seed in (1, 2))
+    users = materialize(
+        links.groupBy("user_id")
+        .agg(
+            F.max(F.struct("n_likes", "friend_id", "is_hub")).alias("top"),
+            F.count_if("is_hub").alias("n_hubs"),
+            F.array(*map(F.expr, halves)).alias("hub_set"),
+        )
+        .selectExpr(
+            "user_id",
+            "top.friend_id AS prolific",
+            """CASE WHEN n_hubs > int(top.is_hub)
+                    THEN unhex(md5(concat(string(hub_set), top.friend_id))) END AS circle""",
+        )
+    )
+    return users, materialize(skew_join(links, users, "user_id").where("friend_id != prolific"))
+
+
+def _plus(tallies: DataFrame, more: DataFrame, key: str) -> DataFrame:
+    """Add to ``n_friends`` and ``sentiment`` those of ``more`` for the same key and business."""
+    sums = ("n_friends", "sentiment")
+    renamed = more.selectExpr(key, "business_id", *(f"{name} AS more_{name}" for name in sums))
+    added = {name: F.expr(f"coalesce({name}, 0) + coalesce(more_{name}, 0)") for name in sums}
+    joined = skew_join(tallies, renamed, [key, "business_id"], "left")
+    return joined.withColumns(added).select(*tallies.columns)
