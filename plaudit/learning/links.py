@@ -1,114 +1,212 @@
-"""Predicting which strangers will become friends."""
+"""Predicting which strangers will become friends.
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+Users meet in *places*: at a friend, at a business that both reviewed, and in the world, where
+everybody is. A logistic regression rates any two users by the numbers of places that they share and
+by how many friends each has. It can only rise with what they share, so each user's likeliest
+strangers are found exactly without listing all pairs of any place.
+"""
+
+import math
+
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Matrices
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plaudit.graph.friends import close_strangers
+from plaudit.graph.friends import both_ways, friend_counts, friend_pairs
 from plaudit.graph.social import in_common
-from plaudit.learning.evaluation import Evaluated, area_under_curve
-from plaudit.plans.ranking import top_k_per_group
-from plaudit.plans.workspace import materialize, materialize_measured
+from plaudit.learning.evaluation import Evaluated
+from plaudit.plans.overlap import HUB_SIZE, overlap_candidates
+from plaudit.plans.ranking import join_leading, rank_all, top_k_per_group
+from plaudit.plans.skew import skew_join
+from plaudit.plans.workspace import (
+    leaves_one_table,
+    materialize,
+    materialize_counted,
+    materialize_measured,
+    short_lived_tables,
+)
 
 _PAIR = ["user_a", "user_b"]
-
-_TRAITS = ("n_mutual", "fewer_friends", "more_friends", "n_shared_businesses")
-_FEATURES = (
-    "ln(n_mutual)",
-    "n_mutual / (fewer_friends + more_friends - n_mutual)",
-    "ln(fewer_friends)",
-    "ln(more_friends)",
-    "log1p(n_shared_businesses)",
-)
+_TRAITS = ("n_mutual", "n_shared_businesses", "n_friends_a", "n_friends_b")
+_FEATURES = ("log1p(n_mutual)", "log1p(n_shared_businesses)", "ln(n_friends_a) + ln(n_friends_b)")
+_LOWEST_WEIGHTS = (0.0, 0.0, -math.inf)
 
 
 def predict_friendships(
-    edges: DataFrame, delivered_edges: DataFrame, reviews: DataFrame, k: int = 5
+    edges: DataFrame,
+    delivered_edges: DataFrame,
+    reviews: DataFrame,
+    k: int = 5,
+    max_examples: int = 1_000_000,
+    hub_size: int = HUB_SIZE,
 ) -> Evaluated:
-    """Each user's ``k`` likeliest new friends, and whether they ``became_friends`` later.
+    """The ``k`` likeliest new friends of every user with a friend, and if they ``became_friends``.
 
-    Candidates are strangers with at least two mutual friends, as for friend suggestions. A logistic
-    regression on their mutual friends, friend counts and commonly reviewed businesses learns from
-    the earlier half of the deliveries in ``delivered_edges``. The later half only judges it,
-    against ranking by mutual friends alone.
+    The model learns which strangers of ``edges`` were joined in the first half of the time that
+    ``delivered_edges`` spans, from about ``max_examples`` pairs of each outcome at most. It then
+    predicts from all friendships up to that time. The second half only judges it: ``recall`` is the
+    share of all its new friendships that are in a list. ``hub_size`` changes the plan alone.
     """
-    examples = materialize(
-        _candidates(edges, reviews, k)
-        .join(_outcomes(delivered_edges), _PAIR, "left")
-        .fillna({"is_early": False, "became_friends": False})
+    exported = materialize(friend_pairs(edges))
+    added = materialize(_outcomes(delivered_edges).join(exported, _PAIR, "left_anti"))
+    early, later = (added.where(f"is_early = {flag}").select(*_PAIR) for flag in (True, False))
+    visits = materialize(reviews.select("user_id", "business_id").dropna().distinct())
+
+    with short_lived_tables():
+        intercept, weights = _fit(_cases(exported, early, visits, max_examples))
+    lists = _likeliest(exported.union(early), visits, intercept, weights, k, hub_size)
+
+    outcomes = both_ways(later).selectExpr("user_id", "friend_id AS candidate_id", "true AS hit")
+    judged = lists.join(outcomes, ["user_id", "candidate_id"], "left").selectExpr(
+        *lists.columns, "hit IS NOT NULL AS became_friends"
     )
-    # The traits are small whole numbers, so the model can learn from their few distinct cases.
-    cases, measured = materialize_measured(
-        examples.groupBy(*_TRAITS, "is_early", "became_friends").count(),
-        n_candidates=F.expr("coalesce(sum(count), 0)"),
-        n_early_links=F.expr("coalesce(sum(if(is_early, count, 0)), 0)"),
-        n_later_links=F.expr("coalesce(sum(if(became_friends AND NOT is_early, count, 0)), 0)"),
-    )
-    model = None
-    if 0 < measured["n_early_links"] < measured["n_candidates"]:
-        regression = LogisticRegression(weightCol="count", regParam=1e-4, maxIter=20, tol=1e-5)
-        model = regression.fit(_featurize(cases).withColumn("label", F.expr("double(is_early)")))
-
-    tested = _predict(model, cases.where("NOT is_early"))
-    quality = {
-        **measured,
-        "test_auc": area_under_curve(tested, "p_friends", "became_friends", "count"),
-        "mutual_friends_auc": area_under_curve(
-            tested, "1 - 1 / n_mutual", "became_friends", "count"
-        ),
-    }
-    shown = ("p_friends", "n_mutual", "n_shared_businesses", "became_friends")
-    sides = _predict(model, examples.where("NOT is_early")).selectExpr(
-        "stack(2, user_a, user_b, user_b, user_a) AS (user_id, candidate_id)", *shown
-    )
-    likeliest_first = [F.desc("p_friends"), F.desc("n_mutual"), "candidate_id"]
-    best = top_k_per_group(sides, ["user_id"], k, likeliest_first)
-    return Evaluated(best.select("user_id", "rank", "candidate_id", *shown), quality)
-
-
-def _featurize(pairs: DataFrame) -> DataFrame:
-    return pairs.withColumn("features", array_to_vector(F.array(*map(F.expr, _FEATURES))))
-
-
-def _predict(model: LogisticRegressionModel | None, pairs: DataFrame) -> DataFrame:
-    """Add ``p_friends``, which is 0 for all if there was nothing to learn from."""
-    if model is None:
-        return pairs.withColumn("p_friends", F.lit(0.0))
-    scored = model.transform(_featurize(pairs))
-    return scored.withColumn("p_friends", vector_to_array("probability")[1])
+    n_later = later.count()
+    hits = judged.where("became_friends").selectExpr("user_id AS src", "candidate_id AS dst")
+    n_found = friend_pairs(hits).count()
+    recall = n_found / n_later if n_later else None
+    return Evaluated(judged, {"n_later_links": n_later, "n_found": n_found, "recall": recall})
 
 
 def _outcomes(delivered_edges: DataFrame) -> DataFrame:
-    """Each delivered pair, and whether it ``is_early``: first seen in the earlier deliveries."""
-    arrivals = delivered_edges.select("delivered_at").distinct()
-    middle = "get(sort_array(collect_list(delivered_at)), int((count(*) - 1) div 2))"
+    """Each delivered pair, and whether it ``is_early``: seen in the first half of the time."""
+    middle = "min(delivered_at) + (max(delivered_at) - min(delivered_at)) / 2"
     return (
         delivered_edges.where("src != dst")
         .groupBy(F.least("src", "dst").alias("user_a"), F.greatest("src", "dst").alias("user_b"))
         .agg(F.min("delivered_at").alias("added_at"))
-        .withColumn("is_early", F.col("added_at") <= arrivals.selectExpr(middle).scalar())
-        .selectExpr(*_PAIR, "is_early", "true AS became_friends")
+        .withColumn("is_early", F.col("added_at") <= delivered_edges.selectExpr(middle).scalar())
     )
 
 
-def _candidates(edges: DataFrame, reviews: DataFrame, k: int) -> DataFrame:
-    """Each candidate pair once, with what the two have in common."""
-    strangers = materialize(
-        close_strangers(edges, k)
-        .selectExpr(
-            "least(user_id, candidate_id) AS user_a",
-            "greatest(user_id, candidate_id) AS user_b",
-            "n_mutual",
-            "least(n_friends, candidate_friends) AS fewer_friends",
-            "greatest(n_friends, candidate_friends) AS more_friends",
-        )
-        .distinct()
+def _places(pairs: DataFrame, users: DataFrame, visits: DataFrame) -> DataFrame:
+    """Each user's places, as ``via``. Its first letter tells friend, business and world apart."""
+    at_friends = both_ways(pairs).selectExpr("user_id", "concat('f', friend_id) AS via")
+    at_businesses = skew_join(visits, users, "user_id", "left_semi")
+    return at_friends.union(at_businesses.selectExpr("user_id", "concat('b', business_id)")).union(
+        users.selectExpr("user_id", "'w'")
+    )
+
+
+def _cases(pairs: DataFrame, joined: DataFrame, visits: DataFrame, max_examples: int) -> DataFrame:
+    """The pairs of strangers by their traits and ``label``, with a ``weight`` for their number.
+
+    Strangers are drawn by lining up each place at random and pairing neighbours. Weighted by the
+    inverse of their chance, these few stand for all pairs, those that share only a hub included.
+    """
+    users = materialize(friend_counts(pairs))
+    places = materialize(_places(pairs, users, visits))
+    sizes = materialize(places.groupBy("via").count())
+    at_random = [F.xxhash64("via", "user_id"), "user_id"]
+    lined_up = materialize(rank_all(places, at_random, group=["via"]))
+    neighbours = lined_up.join(
+        lined_up.selectExpr("via", "rank - 1 AS rank", "user_id AS next_id"), ["via", "rank"]
     )
-    visits = reviews.selectExpr("user_id", "business_id AS item", "true AS value")
-    shared = (
-        in_common(strangers.select(*_PAIR), materialize(visits.dropna().distinct()))
+    drawn = (
+        skew_join(neighbours, sizes, "via")
+        .withColumn("user_a", F.least("user_id", "next_id"))
+        .withColumn("user_b", F.greatest("user_id", "next_id"))
         .groupBy(*_PAIR)
-        .agg(F.count("*").alias("n_shared_businesses"))
+        .agg((F.sum("count") / 2).alias("weight"))
+        .join(pairs.union(joined), _PAIR, "left_anti")
+    )
+    negatives = _thinned(drawn.selectExpr("*", "0D AS label"), max_examples)
+    positives = _thinned(joined.selectExpr("*", "1D AS weight", "1D AS label"), max_examples)
+    examples = negatives.union(positives)
+    for end in "ab":
+        examples = skew_join(examples, users.toDF(f"user_{end}", f"n_friends_{end}"), f"user_{end}")
+    examples = materialize(examples)
+
+    # A pair is drawn in each place that it shares, so its weight is the mean over them.
+    weight = "sum(weight / if(label = 0, n_mutual + n_shared_businesses + 1, 1)) AS weight"
+    return (
+        in_common(examples, places.selectExpr("user_id", "via AS item", "true AS value"))
+        .groupBy(*examples.columns)
+        .agg(
+            F.count_if(F.col("item").startswith("f")).alias("n_mutual"),
+            F.count_if(F.col("item").startswith("b")).alias("n_shared_businesses"),
+        )
+        .groupBy(*_TRAITS, "label")
+        .agg(F.expr(weight))
+    )
+
+
+def _thinned(pairs: DataFrame, max_examples: int) -> DataFrame:
+    """A sample by hash of about ``max_examples`` pairs at most, with the ``weight`` of them all."""
+    pairs, n_pairs = materialize_counted(pairs)
+    step = max(1, math.ceil(n_pairs / max_examples))
+    sample = pairs.where(F.pmod(F.xxhash64(*_PAIR), F.lit(step)) == 0)
+    return sample.withColumn("weight", F.col("weight") * step)
+
+
+def _fit(cases: DataFrame) -> tuple[float, list[float]]:
+    """The intercept and weights. With nothing to learn from, each shared place counts alike."""
+    cases, totals = materialize_measured(
+        cases, yes=F.expr("sum(weight * label)"), no=F.expr("sum(weight * (1 - label))")
+    )
+    if not (totals["yes"] and totals["no"]):
+        return -math.log1p(totals["no"] or 0), [1.0, 1.0, 0.0]
+    # New friendships are very rare, so both outcomes are fitted as equals and the odds put back.
+    balanced = cases.select(
+        "label",
+        F.expr(f"weight / if(label = 1, {totals['yes']!r}D, {totals['no']!r}D) AS weight"),
+        array_to_vector(F.array(*map(F.expr, _FEATURES))).alias("features"),
+    )
+    bounds = Matrices.dense(1, len(_FEATURES), _LOWEST_WEIGHTS)
+    model = LogisticRegression(
+        weightCol="weight", regParam=1e-3, maxIter=40, lowerBoundsOnCoefficients=bounds
+    ).fit(balanced)
+    intercept = model.intercept + math.log(totals["yes"] / totals["no"])
+    # Rounding hides the last digits, which depend on the order of summation.
+    return round(intercept, 2), [round(float(weight), 2) for weight in model.coefficients]
+
+
+@leaves_one_table
+def _likeliest(
+    pairs: DataFrame,
+    visits: DataFrame,
+    intercept: float,
+    weights: list[float],
+    k: int,
+    hub_size: int,
+) -> DataFrame:
+    # Users are numbered in the order in which the model prefers them when all else is equal.
+    preferred = [F.col("n_friends") * -weights[-1], "user_id"]
+    users = rank_all(friend_counts(pairs), preferred).withColumnRenamed("rank", "item")
+    places = materialize(
+        skew_join(_places(pairs, users, visits), users, "user_id").selectExpr(
+            "item", "n_friends", "via", "startswith(via, 'f') AS is_marked"
+        )
+    )
+    # The user and all of their friends may come before the k strangers.
+    depth = F.col("item_size") + (k + 1)
+    links = places.where("via != 'w'").drop("n_friends")
+    several = overlap_candidates(links, 2, ["item"], depth, hub_size).select(
+        "item", "other", "n_shared", "n_marked"
+    )
+    # Of the strangers who share just one place with a user, only its most preferred can be best.
+    others = places.selectExpr("via", "item AS other")
+    members = materialize(rank_all(others, ["other"], group=["via"]))
+    askers = places.withColumn("depth", F.col("n_friends") + (k + 1))
+    single = join_leading(askers, members, ["via"]).selectExpr(
+        "item", "other", "bigint(via != 'w')", "bigint(is_marked)"
+    )
+    candidates = materialize(
+        several.union(single.where("item != other"))
+        .groupBy("item", "other")
+        .agg(
+            F.max("n_marked").alias("n_mutual"),
+            F.expr("max(n_shared - n_marked) AS n_shared_businesses"),
+        )
+    )
+    candidates = skew_join(candidates, users.toDF("item", "user_id", "n_friends_a"), "item")
+    candidates = skew_join(candidates, users.toDF("other", "friend_id", "n_friends_b"), "other")
+
+    terms = (weight * F.expr(feature) for weight, feature in zip(weights, _FEATURES, strict=True))
+    strangers = candidates.join(both_ways(pairs), ["user_id", "friend_id"], "left_anti").withColumn(
+        "p_friends", 1 / (1 + F.exp(-sum(terms, F.lit(intercept))))
     )
-    return strangers.join(shared, _PAIR, "left").fillna({"n_shared_businesses": 0})
+    shown = ("p_friends", "n_mutual", "n_shared_businesses")
+    best = top_k_per_group(strangers, ["user_id"], k, [*map(F.desc, shown), "other"])
+    return best.selectExpr("user_id", "rank", "friend_id AS candidate_id", *shown)

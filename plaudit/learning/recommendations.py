@@ -1,102 +1,114 @@
 """Recommending businesses from who reviewed what.
 
-The model is item-based: it learns which businesses tend to come close to each other in users'
-histories. A user's score for a business is the sum of its affinities with the businesses in their
-history, plus its share of all visits. Every business so has a score, and each list is the exact
-top of these scores, though the users-by-businesses table is never formed.
+Users who go to the same places are gathered into groups, learned from every visit. A user's score
+for a business is its share of their group's visits, smoothed towards its share of all visits. Every
+business so has a score, and each list is the exact top of these scores, though neither the
+users-by-businesses table nor the pairs within a history are ever formed.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plaudit.learning.evaluation import Evaluated
 from plaudit.plans.ranking import join_leading, rank_all, top_k_per_group
-from plaudit.plans.skew import fan_out_join, skew_join
-from plaudit.plans.workspace import materialize
+from plaudit.plans.skew import SaltedSide, skew_join
+from plaudit.plans.workspace import discard, leaves_one_table, materialize, materialize_measured
 
 _PAIR = ["user_id", "business_id"]
 
-# A longer history is dealt into strands of about this length, each ordered by time on its own.
-_STRAND_LENGTH = 1_000
+_GROUPING_PASSES = 4
 
+# A group attracts only with the visits beyond this many times what its size alone would give.
+_RESOLUTION = 3
 
-def recommend_businesses(
-    reviews: DataFrame,
-    cutoff_year: int = 2023,
-    k: int = 10,
-    window: int = 10,
-    n_neighbours: int = 20,
-) -> Evaluated:
+# Each group is smoothed with this many visits that are spread like those of all users.
+_PRIOR_VISITS = 50
+
+
+def recommend_businesses(reviews: DataFrame, cutoff_year: int = 2023, k: int = 10) -> Evaluated:
     """``k`` new businesses for each user who wrote before ``cutoff_year``, learned from that time.
 
-    Businesses within ``window`` places in a history count as visited together, and each has an
-    affinity with its ``n_neighbours`` closest. The quality counts how many of the visits from the
-    cutoff on are in these lists, and in lists of the most visited businesses.
+    The quality counts how many of the visits from the cutoff on are in these lists, and in lists of
+    the most visited businesses.
     """
-    dated = reviews.select(*_PAIR, "review_ts").dropna()
-    visits = materialize(dated.groupBy(*_PAIR).agg(F.min("review_ts").alias("time")))
-    history = visits.where(F.year("time") < cutoff_year)
-    users = materialize(history.groupBy("user_id").agg(F.count("*").alias("n_visited")))
-    visitors = history.groupBy("business_id").agg(F.count("*").alias("n_visitors"))
-    share = (F.col("n_visitors") / users.agg(F.sum("n_visited")).scalar()).alias("share")
-    ranked = rank_all(visitors, [F.desc("n_visitors"), "business_id"])
-    popularity = materialize(ranked.select("business_id", "rank", share))
-
-    # Among businesses without affinity, only the k most popular unvisited ones can make a list.
-    askers = users.selectExpr("user_id", f"n_visited + {k:d} AS depth")
-    popular = join_leading(askers, popularity, []).selectExpr(*_PAIR, "share AS score")
+    is_past = (F.year(F.min("review_ts")) < cutoff_year).alias("is_past")
+    visits, measured = materialize_measured(
+        reviews.select(*_PAIR, "review_ts").dropna().groupBy(*_PAIR).agg(is_past),
+        n_past=F.count_if("is_past"),
+    )
+    history, n_visits = visits.where("is_past").select(*_PAIR), max(measured["n_past"], 1)
+    visitors = history.groupBy("business_id").agg((F.count("*") / n_visits).alias("share"))
+    popularity = rank_all(visitors, [F.desc("share"), "business_id"])
+    users = _user_groups(history, n_visits)
+
+    # A user can have been to every one of the businesses that lead a ranking.
+    askers = users.withColumn("depth", F.col("n_visits") + k)
+    popular = join_leading(askers, popularity, []).selectExpr(
+        *_PAIR, "group_visits", "share AS score"
+    )
     popular_lists = materialize(_best_unvisited(popular, history, k))
 
-    affinities = materialize(_affinities(history, users, popularity, window, n_neighbours))
-    related = fan_out_join(history, affinities, "business_id").selectExpr(
-        "user_id", "other_id AS business_id", "affinity", "share"
-    )
+    # Of the businesses that the group has not visited, only the most popular can make a list.
+    unseen = popular_lists.selectExpr(*_PAIR, "group_visits", f"{_PRIOR_VISITS} * score AS weight")
+    favourites = join_leading(askers, _group_rankings(history, users, popularity), ["label"])
     scores = (
-        related.unionByName(popular_lists.selectExpr(*_PAIR, "0D AS affinity", "score AS share"))
+        favourites.select(*unseen.columns)
+        .union(unseen)
         .groupBy(*_PAIR)
-        .agg(F.expr("sum(affinity) + max(share) AS score"))
+        .agg(F.expr(f"max(weight / (group_visits + {_PRIOR_VISITS})) AS score"))
+    )
+    lists = materialize(
+        _best_unvisited(scores, history, k).select("user_id", "rank", "business_id", "score")
     )
-    lists = materialize(_best_unvisited(scores, history, k))
 
-    targets = visits.where(F.year("time") >= cutoff_year)
-    targets = skew_join(targets, users, "user_id", "left_semi")
+    targets = skew_join(visits.where("NOT is_past"), users, "user_id", "left_semi")
     targets = skew_join(targets, popularity, "business_id", "left_semi")
-    return Evaluated(lists, _hits(targets, model_hits=lists, most_reviewed_hits=popular_lists))
-
-
-def _affinities(
-    history: DataFrame, users: DataFrame, popularity: DataFrame, window: int, n_neighbours: int
-) -> DataFrame:
-    """Each business's neighbours, with their share of the visits that came close to its own."""
-    strand = F.expr(f"pmod(xxhash64(business_id), ceil(n_visited / {_STRAND_LENGTH}))")
-    following = Window.partitionBy("user_id", strand).orderBy("time", "business_id")
-    together = materialize(
-        skew_join(history, users, "user_id")
-        .withColumn("later", F.collect_list("business_id").over(following.rowsBetween(1, window)))
-        .selectExpr("business_id AS first", "explode(later) AS second")
-        .selectExpr("stack(2, first, second, second, first) AS (business_id, other_id)")
-        .groupBy("business_id", "other_id")
-        .count()
-    )
-    shares = popularity.selectExpr("business_id AS other_id", "share")
-    closest = top_k_per_group(
-        skew_join(together, shares, "other_id"),
-        ["business_id"],
-        n_neighbours,
-        [F.desc("count"), F.desc("share"), "other_id"],
-    )
-    totals = together.groupBy("business_id").agg(F.sum("count").alias("total"))
-    # Multiples of a power of two add up exactly, so scores do not depend on the order of rows.
-    affinity = f"rint(count / total * {2**24}) / {2**24} AS affinity"
-    return closest.join(totals, "business_id").selectExpr(
-        "business_id", "other_id", "share", affinity
+    quality = _hits(targets, model_hits=lists, most_reviewed_hits=popular_lists)
+    discard(visits, users, popular_lists)
+    return Evaluated(lists, quality)
+
+
+@leaves_one_table
+def _user_groups(history: DataFrame, n_visits: int) -> DataFrame:
+    """Each user's ``n_visits``, the ``label`` of their group, and its ``group_visits``.
+
+    Users and businesses take turns to adopt the label that is most over-represented among their
+    visits (Barber and Clark, "Detecting Network Communities by Propagating Labels under
+    Constraints", 2009). A business that everybody visits therefore does not swallow the rest.
+    """
+    sides = {}
+    for giver, taker in (_PAIR, _PAIR[::-1]):
+        counts = history.groupBy(taker).agg(F.count("*").alias("n_visits"))
+        sides[taker] = SaltedSide(materialize(skew_join(history, counts, taker)), giver)
+
+    labels = history.select("business_id").distinct().withColumn("label", F.xxhash64("business_id"))
+    for taker in (_PAIR * _GROUPING_PASSES)[:-1]:
+        votes = materialize(sides[taker].join(labels).groupBy(taker, "n_visits", "label").count())
+        sizes = votes.groupBy("label").agg(F.sum("count").alias("group_visits"))
+        # Rounding turns near ties into ties, which the larger group wins, so that groups grow fast.
+        excess = F.expr(f"rint(count - {_RESOLUTION} * n_visits * (group_visits / {n_visits}))")
+        order = [excess.desc(), F.desc("group_visits"), "label"]
+        chosen = top_k_per_group(skew_join(votes, sizes, "label"), [taker], 1, order)
+        labels = chosen.select(taker, "label")
+
+    users = materialize(chosen.select("user_id", "n_visits", "label"))
+    groups = users.groupBy("label").agg(F.sum("n_visits").alias("group_visits"))
+    return skew_join(users, groups, "label")
+
+
+def _group_rankings(history: DataFrame, users: DataFrame, popularity: DataFrame) -> DataFrame:
+    """The businesses that each group has visited, ranked by their smoothed visits or ``weight``."""
+    visits = skew_join(history, users, "user_id")
+    counts = materialize(visits.groupBy("label", "business_id").count())
+    weights = skew_join(counts, popularity, "business_id").selectExpr(
+        "label", "business_id", f"count + {_PRIOR_VISITS} * share AS weight"
     )
+    return materialize(rank_all(weights, [F.desc("weight"), "business_id"], group=["label"]))
 
 
 def _best_unvisited(scores: DataFrame, history: DataFrame, k: int) -> DataFrame:
     unvisited = scores.join(history, _PAIR, "left_anti")
-    best = top_k_per_group(unvisited, ["user_id"], k, [F.desc("score"), "business_id"])
-    return best.select("user_id", "rank", "business_id", "score")
+    return top_k_per_group(unvisited, ["user_id"], k, [F.desc("score"), "business_id"])
 
 
 def _hits(targets: DataFrame, **lists: DataFrame) -> dict[str, int]:

@@ -1,80 +1,91 @@
 """The topics that reviews discuss, by latent Dirichlet allocation.
 
 Single reviews are too short to show which words go together, so each business's reviews are pooled
-into one document. Counts are damped, which bounds the document of even the most reviewed business.
+into one document. Every word of every document takes part: words are hashed into a fixed number of
+slots, which bounds both the model and the document of even the most reviewed business.
 """
 
+import numpy as np
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plaudit.operators.tokens import token_counts
+from plaudit.plans.ranking import top_k_per_group
 from plaudit.plans.reporting import literal_rows
 from plaudit.plans.sizing import use_all_cores
 from plaudit.plans.skew import skew_join
-from plaudit.plans.workspace import materialize, materialize_counted, materialize_measured
+from plaudit.plans.workspace import leaves_one_table, materialize, materialize_measured
 
 _SCHEMA = "business_id string, topic int, share double, topic_words array<string>"
+_N_SLOTS = 1 << 18
 
-# Online LDA learns from 20 batches of a fifth of the documents, with large early steps.
-_TRAINING = {"maxIter": 20, "subsamplingRate": 0.2, "learningOffset": 1.0, "learningDecay": 0.51}
+# Each step of online LDA sees all documents, and the early steps are large.
+_TRAINING = {"maxIter": 15, "subsamplingRate": 1.0, "learningOffset": 0.1, "learningDecay": 0.51}
 
 
+@leaves_one_table
 def business_topics(
-    reviews: DataFrame,
-    stopwords: DataFrame,
-    n_topics: int = 12,
-    n_words: int = 10,
-    vocabulary_size: int = 3_000,
-    max_business_share: float = 0.25,
-    seed: int = 1,
+    reviews: DataFrame, stopwords: DataFrame, n_topics: int = 12, n_words: int = 10, seed: int = 1
 ) -> DataFrame:
     """One row per business and ``topic``: its ``share`` of their words, and the topic's main words.
 
-    A business's shares sum to 1. The model knows the ``vocabulary_size`` most widespread words,
-    apart from those of more than ``max_business_share`` of the businesses, which are no topic.
+    Every business with a word that is no stop word has a mix, and its shares sum to 1.
     """
-    documents, n_documents = materialize_counted(
-        _documents(reviews, stopwords, vocabulary_size, max_business_share)
+    counts, measured = materialize_measured(
+        token_counts(reviews.where("business_id IS NOT NULL"), stopwords, ["business_id"]),
+        n_businesses=F.count_distinct("business_id"),
     )
-    if not n_documents:
+    if not measured["n_businesses"]:
         return literal_rows(reviews.sparkSession, [], _SCHEMA)
 
-    counting = CountVectorizer(inputCol="tokens", outputCol="features").fit(documents)
-    vectors = counting.transform(use_all_cores(documents))
-    model = LDA(k=n_topics, seed=seed, **_TRAINING).fit(vectors)
+    documents = use_all_cores(_documents(counts, measured["n_businesses"]))
+    model = LDA(k=n_topics, seed=seed, **_TRAINING).fit(documents)
+    shares = vector_to_array("topicDistribution").alias("shares")
+    mixes = materialize(model.transform(documents).select("business_id", shares))
+    return (
+        mixes.selectExpr("business_id", "posexplode(shares) AS (topic, share)")
+        .join(F.broadcast(_main_words(counts, mixes, n_topics, n_words)), "topic")
+        .select("business_id", "topic", "share", "topic_words")
+    )
 
-    vocabulary = counting.vocabulary
-    described = [
-        {"topic": row.topic, "topic_words": [vocabulary[index] for index in row.termIndices]}
-        for row in model.describeTopics(n_words).collect()
-    ]
-    topics = literal_rows(reviews.sparkSession, described, "topic int, topic_words array<string>")
-    shares = F.posexplode(vector_to_array("topicDistribution")).alias("topic", "share")
-    mixes = model.transform(vectors).select("business_id", shares)
-    return mixes.join(F.broadcast(topics), "topic").select(*mixes.columns, "topic_words")
 
+def _documents(counts: DataFrame, n_businesses: int) -> DataFrame:
+    """Each business's ``features``: a slot counts once for every doubling of its occurrences.
 
-def _documents(
-    reviews: DataFrame, stopwords: DataFrame, vocabulary_size: int, max_business_share: float
-) -> DataFrame:
-    """Each business's ``tokens`` of the vocabulary, once for every doubling of their count."""
-    counts, measured = materialize_measured(
-        token_counts(reviews.where("business_id IS NOT NULL"), stopwords, ["business_id"]),
-        n_businesses=F.count_distinct("business_id"),
+    A slot that nearly all businesses use, or only one, says little about topics and weighs less.
+    """
+    slot = F.pmod(F.xxhash64("token"), F.lit(_N_SLOTS)).cast("string").alias("slot")
+    cells = materialize(counts.groupBy("business_id", slot).agg(F.sum("n_occurrences").alias("n")))
+    usage = cells.groupBy("slot").count().toArrow().sort_by("slot")
+    n_using = usage["count"].to_numpy()
+    rarity = np.log1p(n_businesses / n_using) * (1 - n_using / (n_businesses + 1)) ** 2
+    weights = rarity * n_using / (n_using + 10)
+
+    repeated = F.expr("flatten(collect_list(array_repeat(slot, int(log2(n)) + 1))) AS slots")
+    counting = CountVectorizerModel.from_vocabulary(usage["slot"].to_pylist(), "slots", "counts")
+    weighing = ElementwiseProduct(scalingVec=weights, inputCol="counts", outputCol="features")
+    documents = weighing.transform(counting.transform(cells.groupBy("business_id").agg(repeated)))
+    return materialize(documents.select("business_id", "features"))
+
+
+def _main_words(counts: DataFrame, mixes: DataFrame, n_topics: int, n_words: int) -> DataFrame:
+    """Each topic's ``topic_words``: those whose businesses lean to it most clearly."""
+    topics = range(n_topics)
+    usual = mixes.agg(*(F.avg(F.col("shares")[topic]) for topic in topics)).first()
+    leanings = (
+        F.sum(F.col("shares")[topic] - usual[topic]) / F.sqrt(F.count("*")) for topic in topics
     )
-    vocabulary = materialize(
-        counts.groupBy("token")
-        .count()
-        .where(F.col("count").between(2, max(10, max_business_share * measured["n_businesses"])))
-        .orderBy(F.desc("count"), "token")
-        .limit(vocabulary_size)
+    words = (
+        skew_join(counts, mixes, "business_id")
+        .groupBy("token")
+        .agg(F.array(*leanings).alias("leanings"))
+        .selectExpr("token", "posexplode(leanings) AS (topic, leaning)")
     )
-    repeated = "array_repeat(token, int(log2(n_occurrences)) + 1)"
     return (
-        skew_join(counts, vocabulary, "token", "left_semi")
-        .groupBy("business_id")
-        .agg(F.expr(f"flatten(collect_list({repeated})) AS tokens"))
+        top_k_per_group(words, ["topic"], n_words, [F.desc("leaning"), "token"])
+        .groupBy("topic")
+        .agg(F.expr("sort_array(collect_list(struct(rank, token))).token AS topic_words"))
     )

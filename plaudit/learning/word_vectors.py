@@ -1,13 +1,12 @@
 """Words that are used like the lexicon's terms, as candidates for adding to it.
 
-A word is described by how much more often than by chance each common word stands near it, and
-principal components compress that into its vector. Unlike vectors trained by gradient steps, these
-come from counts, so they take one pass and lose nothing as the text is split over more tasks.
+All words are hashed into a fixed number of contexts. A word is described by how much more often
+than by chance each context stands near it, and principal components compress that into its vector.
+Unlike vectors trained by gradient steps, these come from counts, so they take one pass and lose
+nothing as the text is split over more tasks.
 """
 
 import math
-from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -17,40 +16,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plaudit.learning.evaluation import Evaluated
-from plaudit.operators.tokens import explode_tokens, remove_stopwords, tokenize
-from plaudit.plans.lookup import WordTable
-from plaudit.plans.ranking import top_k, top_k_per_group
-from plaudit.plans.reporting import literal_rows
+from plaudit.operators.tokens import remove_stopwords, tokenize
+from plaudit.plans.ranking import top_k_per_group
 from plaudit.plans.sizing import use_all_cores
-from plaudit.plans.workspace import materialize, materialize_counted, materialize_measured
+from plaudit.plans.workspace import discard, leaves_one_table, materialize, materialize_measured
 
-TERMS_PER_BLOCK = 5_000
-
-_WORDS_PER_PRODUCT = 2_000
+WORDS_PER_BLOCK = 2_500
 
 
+@leaves_one_table
 def word_vectors(
     reviews: DataFrame,
     stopwords: DataFrame,
     n_dimensions: int = 32,
-    n_contexts: int = 384,
+    n_contexts: int = 512,
     window: int = 5,
-    min_count: int = 5,
 ) -> DataFrame:
-    """A ``vector`` of length 1 for each ``token`` that occurs ``min_count`` times.
-
-    The contexts are the ``n_contexts`` commonest words, counted within ``window`` places.
-    """
-    tokenized = materialize(remove_stopwords(tokenize(reviews, []), stopwords))
-    words, n_words = materialize_counted(
-        explode_tokens(tokenized).groupBy("token").count().where(f"count >= {min_count:d}")
+    """A ``vector`` of length 1 for every ``token`` within ``window`` places of another word."""
+    meetings = materialize(
+        _meetings(remove_stopwords(tokenize(reviews, []), stopwords), n_contexts, window)
     )
-    n_contexts = min(n_contexts, n_words)
-    contexts = top_k(words, n_contexts, [F.desc("count"), "token"], first_rank=0)
-    meetings = materialize(_meetings(tokenized, contexts, window).join(words, "token", "left_semi"))
     context_totals = dict(meetings.groupBy("context").sum("n").collect())
     if len(context_totals) < 2:
-        return literal_rows(reviews.sparkSession, [], "token string, vector array<double>")
+        return meetings.selectExpr("token", "array(1D) AS vector")
 
     profiles = _profiles(meetings, context_totals)
     n_components = min(n_dimensions, len(context_totals))
@@ -63,14 +51,13 @@ def word_vectors(
     )
 
 
-def _meetings(tokenized: DataFrame, contexts: DataFrame, window: int) -> DataFrame:
-    """How often, ``n``, each ``token`` stands near the ``context`` word of each rank."""
-    table = WordTable(contexts.selectExpr("token AS word", "rank AS entry"))
-    rows, rank_of = table.attach(tokenized, F.col("tokens"))
-    nearby = (f"get(ranks, at + {offset})" for offset in range(-window, window + 1) if offset)
+def _meetings(tokenized: DataFrame, n_contexts: int, window: int) -> DataFrame:
+    """How often, ``n``, each ``token`` stands near a word of each ``context``."""
+    contexts = F.transform("tokens", lambda word: F.pmod(F.hash(word), F.lit(n_contexts)))
+    nearby = (f"get(contexts, at + {offset})" for offset in range(-window, window + 1) if offset)
     return (
-        rows.withColumn("ranks", F.transform("tokens", rank_of))
-        .selectExpr("ranks", "posexplode(tokens) AS (at, token)")
+        tokenized.withColumn("contexts", contexts)
+        .selectExpr("contexts", "posexplode(tokens) AS (at, token)")
         .selectExpr("token", f"explode(array({', '.join(nearby)})) AS context")
         .where("context IS NOT NULL")
         .groupBy("token", "context")
@@ -95,22 +82,37 @@ def _profiles(meetings: DataFrame, context_totals: dict[int, int]) -> DataFrame:
 
 
 def similar_words(
-    vectors: DataFrame, lexicon: DataFrame, k: int = 5, terms_per_block: int = TERMS_PER_BLOCK
+    vectors: DataFrame, lexicon: DataFrame, k: int = 5, words_per_block: int = WORDS_PER_BLOCK
 ) -> Evaluated:
     """For each lexicon term with a vector, the ``k`` closest words that the lexicon lacks.
 
     The quality is the share of terms whose closest fellow term has a score of the same sign. The
-    search is exact: the terms go to every part of the vocabulary, in blocks of bounded size.
+    search is exact: terms and words are dealt into blocks of bounded size, and each block of terms
+    meets each block of words in a task.
     """
     words, measured = materialize_measured(
         vectors.join(lexicon.selectExpr("term AS token", "score"), "token", "left"),
-        n_terms=F.count("score"),
+        term_block=F.count("score"),
+        word_block=F.count("*"),
+    )
+    n_blocks = {side: max(1, math.ceil(n / words_per_block)) for side, n in measured.items()}
+
+    def dealt(rows: DataFrame, own: str, other: str):
+        own_block = f"int(pmod(xxhash64(token), {n_blocks[own]})) AS {own}"
+        every_other = f"explode(sequence(0, {n_blocks[other] - 1})) AS {other}"
+        placed = rows.selectExpr("token", "score", "vector", own_block, every_other)
+        return placed.groupBy(*n_blocks)
+
+    terms = materialize(words.where("score IS NOT NULL"))
+    found = (
+        dealt(terms, "term_block", "word_block")
+        .cogroup(dealt(words, "word_block", "term_block"))
+        # One more than k is kept, since a term's closest word is itself.
+        .applyInPandas(
+            _closest(k + 1),
+            "term string, score int, word string, word_score int, similarity double",
+        )
     )
-    terms = words.where("score IS NOT NULL")
-    n_blocks = max(1, math.ceil(measured["n_terms"] / terms_per_block))
-    blocks = (terms.where(f"pmod(xxhash64(token), {n_blocks}) = {at}") for at in range(n_blocks))
-    # One more than k is kept, since a term's closest word is itself.
-    found = reduce(DataFrame.union, (_closest(block, words, k + 1) for block in blocks))
     neighbours = materialize(
         top_k_per_group(
             found.where("term != word").withColumn("is_new", F.isnull("word_score")),
@@ -119,6 +121,7 @@ def similar_words(
             [F.desc("similarity"), "word"],
         )
     )
+    discard(words, terms)
     quality = neighbours.where("rank = 1 AND score != 0 AND word_score != 0").selectExpr(
         "count(*) AS n_terms", "avg(int(sign(score) = sign(word_score))) AS sign_agreement"
     )
@@ -126,31 +129,26 @@ def similar_words(
     return Evaluated(additions, quality.first().asDict())
 
 
-def _closest(terms: DataFrame, words: DataFrame, k: int) -> DataFrame:
-    """Each term's ``k`` closest scored and unscored words in every stretch of ``words``."""
-    block = words.sparkSession.sparkContext.broadcast(terms.toArrow().to_pandas())
-
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        wanted = block.value
-        if wanted.empty:
-            return
-        term_matrix = np.stack(wanted["vector"])
-        for batch in batches:
-            stretches = np.arange(len(batch)) // _WORDS_PER_PRODUCT
-            for _, offered in batch.groupby([stretches, batch["score"].isna()]):
-                cosines = term_matrix @ np.stack(offered["vector"]).T
-                n_kept = min(k, len(offered))
-                columns = np.argpartition(-cosines, n_kept - 1, axis=1)[:, :n_kept].ravel()
-                rows = np.repeat(np.arange(len(wanted)), n_kept)
-                yield pd.DataFrame(
-                    {
-                        "term": wanted["token"].to_numpy()[rows],
-                        "score": wanted["score"].to_numpy()[rows],
-                        "word": offered["token"].to_numpy()[columns],
-                        "word_score": offered["score"].to_numpy()[columns],
-                        "similarity": cosines[rows, columns],
-                    }
-                )
-
-    schema = "term string, score int, word string, word_score int, similarity double"
-    return words.mapInPandas(search, schema)
+def _closest(k: int):
+    """A function from two blocks to each term's ``k`` closest scored and unscored words."""
+
+    def search(terms: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
+        if terms.empty or words.empty:
+            return pd.DataFrame()
+        term_matrix, found = np.stack(terms["vector"]), []
+        for _, offered in words.sort_values("token").groupby(words["score"].isna()):
+            cosines = (term_matrix @ np.stack(offered["vector"]).T).round(12)
+            for _ in range(min(k, len(offered))):
+                best = np.arange(len(terms)), cosines.argmax(axis=1)
+                nearest = {
+                    "term": terms["token"],
+                    "score": terms["score"],
+                    "word": offered["token"].to_numpy()[best[1]],
+                    "word_score": offered["score"].to_numpy()[best[1]],
+                    "similarity": cosines[best],
+                }
+                found.append(pd.DataFrame(nearest))
+                cosines[best] = -np.inf
+        return pd.concat(found)
+
+    return search

@@ -26,6 +26,7 @@ HUB_SIZE = 256
 
 _ITEM = ("item", "item_size", "item_hubs")
 _OTHER = ("other", "other_size", "other_hubs")
+_MEETING = (*_ITEM, *_OTHER, "1L AS n_shared", "bigint(is_marked) AS n_marked")
 
 
 def overlap_candidates(
@@ -41,7 +42,12 @@ def overlap_candidates(
     and ``item``, by which the caller ranks partners with equal ``n_shared``. A pair with
     ``min_shared`` vias is left out only if ``depth`` items, perhaps including ``item`` itself,
     share as many with ``item`` and are preferred. ``depth`` may depend on ``item_size``.
+
+    Where vias are of two kinds, a column ``is_marked`` tells them apart, and ``n_marked`` counts
+    the shared ones that have it.
     """
+    if "is_marked" not in links.columns:
+        links = links.withColumn("is_marked", F.lit(False))
     hubs = materialize(
         links.groupBy("via").agg(F.count("*").alias("hub_items")).where(f"hub_items > {hub_size:d}")
     )
@@ -50,16 +56,15 @@ def overlap_candidates(
         _item_profiles(tagged).where(f"item_size >= {min_shared:d}"), most_hubs=F.max("item_hubs")
     )
     described = materialize(skew_join(tagged, items.select(*_ITEM), "item"))
-    ordinary = described.where("hub_items IS NULL").select("via", *_ITEM)
+    ordinary = described.where("hub_items IS NULL").select("via", *_ITEM, "is_marked")
     heavy = described.where("hub_items IS NOT NULL")
 
-    meetings = fan_out_join(ordinary, ordinary.toDF("via", *_OTHER), "via").selectExpr(
-        *_ITEM, *_OTHER, "1L AS n_shared"
-    )
+    partners = ordinary.drop("is_marked").toDF("via", *_OTHER)
+    meetings = fan_out_join(ordinary, partners, "via").selectExpr(*_MEETING)
     most_hubs = measured["most_hubs"] or 0
     if most_hubs >= min_shared:
         offered = _hub_only_pairs(heavy, items, min_shared, prefer, depth)
-        meetings = meetings.unionByName(offered.selectExpr(*_ITEM, *_OTHER, "0L AS n_shared"))
+        meetings = meetings.union(offered.selectExpr(*_ITEM, *_OTHER, "0L", "0L"))
     pairs = _summed(meetings.where("item != other")).where(
         f"n_shared + least(item_hubs, other_hubs) >= {min_shared:d}"
     )
@@ -70,7 +75,8 @@ def overlap_candidates(
 
 
 def _summed(meetings: DataFrame) -> DataFrame:
-    return meetings.groupBy(*_ITEM, *_OTHER).agg(F.sum("n_shared").alias("n_shared"))
+    counts = (F.sum(name).alias(name) for name in ("n_shared", "n_marked"))
+    return meetings.groupBy(*_ITEM, *_OTHER).agg(*counts)
 
 
 def _item_profiles(tagged: DataFrame) -> DataFrame:
@@ -106,8 +112,9 @@ def _shared_hubs(pairs: DataFrame, heavy: DataFrame) -> DataFrame:
         "if(item_hubs <= other_hubs, item, other) AS fewer",
         "if(item_hubs <= other_hubs, other, item) AS more",
     )
-    hubs_of_fewer = fan_out_join(probes, heavy.selectExpr("item AS fewer", "via"), "fewer")
+    own_hubs = heavy.selectExpr("item AS fewer", "via", "is_marked")
+    hubs_of_fewer = fan_out_join(probes, own_hubs, "fewer")
     shared = skew_join(
         hubs_of_fewer, heavy.selectExpr("item AS more", "via"), ["more", "via"], "left_semi"
     )
-    return shared.selectExpr(*_ITEM, *_OTHER, "1L AS n_shared")
+    return shared.selectExpr(*_MEETING)
