@@ -11,8 +11,9 @@ from plaudit.dataset import Dataset
 from plaudit.filesystem import require_absent
 from plaudit.jobs import ingest, merges, ranking
 from plaudit.jobs.exports import export_statistics
+from plaudit.jobs.history import run_history_job
 from plaudit.jobs.join import run_join_job
-from plaudit.jobs.statistics import run_statistics_job
+from plaudit.jobs.statistics import run_local_statistics_job, run_statistics_job
 from plaudit.operators.businesses import type_businesses
 from plaudit.operators.reviews import date_reviews
 from plaudit.queries import catalog
@@ -61,8 +62,10 @@ def _rank(spark: SparkSession, args: argparse.Namespace) -> None:
 def _statistics(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write and print the report on reviews, businesses and friendships."""
     inputs = (args.reviews, args.businesses, args.friendships)
-    run_statistics_job(spark, *inputs, args.output, args.time_zone)
-    print(spark.read.text(args.output, wholetext=True).first().value)
+    job = run_local_statistics_job if args.years else run_statistics_job
+    job(spark, *inputs, args.output, args.time_zone)
+    report = f"{args.output}/report" if args.years else args.output
+    print(spark.read.text(report, wholetext=True).first().value)
 
 
 def _join(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -74,9 +77,8 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export yearly review counts, city ratings and postal centroids as tab-separated files."""
     reviews = exports.read_export(spark, args.reviews, exports.REVIEWS, quoted=False)
     businesses = exports.read_export(spark, args.businesses, exports.BUSINESSES, quoted=False)
-    export_statistics(
-        date_reviews(reviews), type_businesses(businesses), args.output, single_file=not args.parts
-    )
+    dated = date_reviews(reviews, args.time_zone)
+    export_statistics(dated, type_businesses(businesses), args.output, single_file=not args.parts)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -97,6 +99,12 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     merge(*map(data.table, tables), *(getattr(data, view) for view in views), args.output)
 
 
+def _history(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write every version of each business, and each review with the version then in force."""
+    tables = ("businesses", "business_lines", "reviews", "review_lines")
+    run_history_job(*map(Dataset(spark, args.data).table, tables), args.output)
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Feed the Parquet files that arrive in a folder to a streaming job."""
     job, schema, views = _STREAMS[args.job]
@@ -135,17 +143,22 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     parts = {"action": "store_true", "help": "write ordered parts in parallel, not one file"}
+    zone = {"default": "UTC", "help": "the zone of times and years"}
     rank = command("rank", _rank, "reviews", "lexicon", "stopwords", "output")
     rank.add_argument("-k", type=int, default=10, help="how many businesses to print")
     rank.add_argument("--matched", action="store_true", help="only businesses with a lexicon hit")
     rank.add_argument("--parts", **parts)
     report = command("statistics", _statistics, "reviews", "businesses", "friendships", "output")
-    report.add_argument("--time-zone", default="UTC", help="the zone of times and years")
+    report.add_argument("--time-zone", **zone)
+    report.add_argument("--years", action="store_true", help="also export the yearly counts")
     command("join", _join, "reviews", "businesses", "output")
-    command("export", _export, "reviews", "businesses", "output").add_argument("--parts", **parts)
+    export = command("export", _export, "reviews", "businesses", "output")
+    export.add_argument("--parts", **parts)
+    export.add_argument("--time-zone", **zone)
     command("ingest", _ingest, "inbox", "output").add_argument("feed", choices=_FEEDS)
     command("word-lists", _word_lists, "lexicon", "stopwords", "output")
     command("merge", _merge, "data", "output").add_argument("table", choices=_MERGES)
+    command("history", _history, "data", "output")
     stream = command("stream", _stream, "inbox", "output")
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("--data", metavar="PATH", help="dataset with the word lists and catalog")

@@ -1,12 +1,14 @@
 """Attach its business to each review and publish the result for SQL users."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plaudit.filesystem import require_absent
 from plaudit.jobs.exports import export_top_reviewers
 from plaudit.operators.coverage import reviews_with_business
-from plaudit.plans.sizing import is_small
-from plaudit.plans.workspace import materialize_counted
+from plaudit.plans.concurrency import run_together
 from plaudit.sources import exports
 from plaudit.sources.sinks import write_delimited
 
@@ -35,17 +37,20 @@ def run_join_job(
     reviews = exports.read_export(spark, reviews_path, exports.REVIEWS)
     businesses = exports.read_export(spark, businesses_path, exports.BUSINESSES)
     joined = publish(reviews_with_business(reviews, businesses), view_name)
-    write_delimited(_sample(reviews, businesses, joined), f"{output}/sample", ",")
-    export_top_reviewers(reviews, f"{output}/top_reviewers").show(truncate=False)
+    writes = [
+        partial(write_delimited, _sample(reviews, businesses), f"{output}/sample", ","),
+        partial(export_top_reviewers, reviews, f"{output}/top_reviewers"),
+    ]
+    _, top_reviewers = run_together(spark, writes)
+    top_reviewers.show(truncate=False)
     return joined
 
 
-def _sample(reviews: DataFrame, businesses: DataFrame, joined: DataFrame) -> DataFrame:
-    """Some joined rows. A limit on the join would shuffle all of it, so a few reviews go first."""
-    if not is_small(reviews):
-        first_reviews = reviews.limit(10 * SAMPLE_ROWS).toArrow()
-        trial = reviews.sparkSession.createDataFrame(first_reviews, reviews.schema)
-        sample, n_rows = materialize_counted(reviews_with_business(trial, businesses))
-        if n_rows >= SAMPLE_ROWS:
-            return sample.limit(SAMPLE_ROWS)
-    return joined.limit(SAMPLE_ROWS)
+def _sample(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
+    """Some joined rows, without shuffling any review text as a limit on the whole join would.
+
+    Every reviewed business gives at least one row, so as many of them as rows are enough.
+    """
+    reviewed = reviews.select("business_id").distinct()
+    enough = businesses.join(reviewed, "business_id", "left_semi").limit(SAMPLE_ROWS)
+    return reviews.join(F.broadcast(enough), "business_id").limit(SAMPLE_ROWS)

@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from plaudit.filesystem import require_absent
 from plaudit.graph import degrees
@@ -10,9 +11,9 @@ from plaudit.operators import businesses as business_statistics
 from plaudit.operators import reviews as review_statistics
 from plaudit.plans.reporting import fetch_all, literal_rows
 from plaudit.plans.sizing import use_all_cores
-from plaudit.plans.workspace import materialize
+from plaudit.plans.workspace import materialize, short_lived_tables
 from plaudit.sources import exports
-from plaudit.sources.sinks import write_document
+from plaudit.sources.sinks import read_delimited, write_delimited, write_document
 
 TOP_ROWS = 10
 EXAMPLE_ROWS = 5
@@ -23,6 +24,10 @@ _HEADLINE_SCHEMA = """
     top_categories array<string>, n_nodes bigint, mean_degree double
 """
 
+# The report's clock runs from 01 to 12, without AM or PM.
+_CLOCK = "%Y/%m/%d %I:%M:%S"
+_YEARS_TITLE = "Reviews per year"
+
 Figures = Mapping[str, list[Row]]
 
 
@@ -39,28 +44,65 @@ def run_statistics_job(
     Delimited inputs are split at every separator, with quotes as data.
     """
     require_absent(spark, output)
-    summaries = {
-        **_review_summaries(spark, reviews_path, time_zone),
-        **_business_summaries(spark, businesses_path),
-        **_friendship_summaries(spark, friendships_path),
-    }
-    figures = {name: sorted(rows) for name, rows in fetch_all(spark, summaries).items()}
+    figures = _figures(spark, reviews_path, businesses_path, friendships_path, time_zone)
     write_document(spark, _report(figures), output)
     return literal_rows(spark, [_headline(figures)], _HEADLINE_SCHEMA)
 
 
+def run_local_statistics_job(
+    spark: SparkSession,
+    reviews_path: str,
+    businesses_path: str,
+    friendships_path: str,
+    output: str,
+    time_zone: str,
+) -> DataFrame:
+    """Write ``output/report`` and the tab-separated ``output/years``, both in one time zone.
+
+    Returns each local year's count as read back from the two, ``n_reported`` and ``n_exported``,
+    with the local times of its first and last review.
+    """
+    require_absent(spark, output)
+    figures = _figures(spark, reviews_path, businesses_path, friendships_path, time_zone)
+    schema = "year int, n_reviews bigint, first_review timestamp_ntz, last_review timestamp_ntz"
+    years = literal_rows(spark, [row.asDict() for row in figures["years"]], schema)
+    write_document(spark, _report(figures), f"{output}/report")
+    write_delimited(years.select("year", "n_reviews"), f"{output}/years", "\t", ["year"])
+
+    section = F.regexp_extract("value", rf"\n  {_YEARS_TITLE} .*((?:\n    .*)*+)", 1)
+    reported = (
+        spark.read.text(f"{output}/report", wholetext=True)
+        .select(F.explode(F.regexp_extract_all(section, F.lit("[0-9].*"), 0)).alias("line"))
+        .selectExpr("from_csv(translate(line, '| ', ','), 'year int, n_reported bigint') AS row")
+        .select("row.*")
+    )
+    exported = read_delimited(spark, f"{output}/years", "\t", "year int, n_exported bigint")
+    return reported.join(exported, "year", "full").join(years.drop("n_reviews"), "year", "full")
+
+
+def _figures(
+    spark: SparkSession, reviews: str, businesses: str, friendships: str, time_zone: str
+) -> Figures:
+    with short_lived_tables():
+        summaries = {
+            **_review_summaries(spark, reviews, time_zone),
+            **_business_summaries(spark, businesses),
+            **_friendship_summaries(spark, friendships),
+        }
+        return {name: sorted(rows) for name, rows in fetch_all(spark, summaries).items()}
+
+
 def _review_summaries(spark: SparkSession, path: str, time_zone: str) -> dict[str, DataFrame]:
     raw = exports.read_export(spark, path, exports.REVIEWS, quoted=False)
-    decoded = review_statistics.decode_reviews(use_all_cores(raw), time_zone=time_zone)
+    decoded = review_statistics.decode_reviews(use_all_cores(raw))
     if exports.is_parquet(path):
-        dated = review_statistics.date_reviews(raw, time_zone)
+        dated = review_statistics.date_reviews(raw)
     else:
         # Text cannot be read by column, so it is parsed once into a narrow table.
         decoded = dated = materialize(decoded.drop("review_id", "text"))
     return {
         "reviews": review_statistics.review_summary(decoded),
-        "span": review_statistics.time_span(dated, twelve_hour=True),
-        "years": review_statistics.reviews_per_year(dated).where("year IS NOT NULL"),
+        "years": review_statistics.reviews_per_local_year(dated, time_zone),
         "top_businesses": review_statistics.most_reviews(dated, "business_id", TOP_ROWS),
     }
 
@@ -90,6 +132,14 @@ def _friendship_summaries(spark: SparkSession, path: str) -> dict[str, DataFrame
     }
 
 
+def _span(figures: Figures) -> dict[str, str | None]:
+    years = figures["years"]
+    return {
+        "first_review": years[0].first_review.strftime(_CLOCK) if years else None,
+        "last_review": years[-1].last_review.strftime(_CLOCK) if years else None,
+    }
+
+
 def _headline(figures: Figures) -> dict:
     reviews, degree = figures["reviews"][0], figures["degrees"][0]
     return {
@@ -98,7 +148,7 @@ def _headline(figures: Figures) -> dict:
         "n_edges": figures["edges"][0].n_edges,
         "n_users": reviews.n_users,
         "avg_length": reviews.avg_length,
-        **figures["span"][0].asDict(),
+        **_span(figures),
         "top_businesses": [row.business_id for row in figures["top_businesses"]],
         "top_categories": [row.categories for row in figures["top_categories"]],
         "n_nodes": degree.n_nodes,
@@ -107,7 +157,7 @@ def _headline(figures: Figures) -> dict:
 
 
 def _report(figures: Figures) -> str:
-    reviews, span = figures["reviews"][0], figures["span"][0]
+    reviews, span = figures["reviews"][0], _span(figures)
     sections = {
         "COUNTS": [
             _line("Businesses", figures["businesses"][0].n_businesses),
@@ -117,8 +167,8 @@ def _report(figures: Figures) -> str:
         "REVIEWS": [
             _line("Distinct users", reviews.n_users),
             _line("Mean length", reviews.avg_length),
-            _line("First review", span.first_review),
-            _line("Last review", span.last_review),
+            _line("First review", span["first_review"]),
+            _line("Last review", span["last_review"]),
             _line("Activity-length correlation", reviews.report_pcc),
             _line("The same around exact means (Pearson)", reviews.pearson),
             _table("Most reviewed", figures["top_businesses"], "business_id", "n_reviews"),

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plaudit.functions.text import base64_bytes, utf8_text, utf16_length
-from plaudit.functions.time import review_time
+from plaudit.functions.time import in_zone, review_time
 from plaudit.functions.values import is_malformed, passes_or_fails_job
 from plaudit.plans.histogram import value_at, with_running_counts
 from plaudit.plans.ranking import top_k
@@ -63,6 +63,22 @@ def reviews_per_year(reviews: DataFrame) -> DataFrame:
     )
 
 
+def reviews_per_local_year(reviews: DataFrame, time_zone: str) -> DataFrame:
+    """``reviews_per_year`` in a time zone, from times in UTC and without undated rows.
+
+    First and last are found before they are converted, since a local clock repeats an hour.
+    """
+    return (
+        reviews.groupBy(F.year(in_zone(F.col("review_ts"), time_zone)).alias("year"))
+        .agg(
+            F.count("review_ts").alias("n_reviews"),
+            in_zone(F.min("review_ts"), time_zone).alias("first_review"),
+            in_zone(F.max("review_ts"), time_zone).alias("last_review"),
+        )
+        .where("n_reviews > 0")
+    )
+
+
 def time_span(reviews: DataFrame, twelve_hour: bool = False) -> DataFrame:
     """One row with the times of the first and the last review, as ``2013/07/01 14:30:00``.
 

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plaudit.operators.tokens import remove_stopwords, scoring_terms, term_counts, tokenize
+from plaudit.operators.tokens import remove_stopwords, scoring_terms, term_hits, tokenize
 from plaudit.plans.lookup import Lookup, WordTable
 from plaudit.plans.ranking import rank_all, top_k
 
@@ -26,8 +26,8 @@ class Scorer:
         self._scores = WordTable(terms.selectExpr("term AS word", "bigint(score) AS entry"))
 
     @property
-    def can_score_streams(self) -> bool:
-        """Whether the lexicon is small enough to score a streaming DataFrame."""
+    def fits_in_tasks(self) -> bool:
+        """Whether the lexicon travels with the tasks. A larger one is joined."""
         return self._scores.fits_in_tasks
 
     def score(self, reviews: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -74,7 +74,7 @@ def matched_business_sentiment(
 
     The word lists can be of any size. A business whose hits cancel out is present with 0.
     """
-    hits = term_counts(reviews, lexicon, stopwords, ["business_id"])
+    hits = term_hits(reviews, lexicon, stopwords, ["business_id"])
     return hits.groupBy("business_id").agg(F.expr("sum(n_occurrences * score) AS sentiment"))
 
 
@@ -87,7 +87,7 @@ def sentiment_by_repeat_rule(
     line wins and no hit gives 0. In ``sentiment_all`` every line counts and no hit gives null.
     """
     lexicon = entries.select("term", "score", "total_score")
-    hits = term_counts(reviews, lexicon, stopwords, ["business_id"])
+    hits = term_hits(reviews, lexicon, stopwords, ["business_id"])
     return (
         hits.unionByName(reviews.select("business_id"), allowMissingColumns=True)
         .groupBy("business_id")

@@ -56,9 +56,20 @@ def match_lexicon(tokens: DataFrame, lexicon: DataFrame) -> DataFrame:
     return _join_lexicon(tokens, lexicon, "inner")
 
 
-def lookup_lexicon(tokens: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """All rows, with ``in_lexicon`` and the token's ``score``, which is 0 for an unknown word."""
-    return _join_lexicon(tokens, lexicon, "left").selectExpr(
+def lookup_lexicon(
+    tokens: DataFrame, lexicon: DataFrame, stopwords: DataFrame | None = None
+) -> DataFrame:
+    """All rows, with ``in_lexicon`` and the token's ``score``, which is 0 for an unknown word.
+
+    Any ``stopwords`` are dropped in the same join, so the tokens meet only one list.
+    """
+    if stopwords is None:
+        found = _join_lexicon(tokens, lexicon, "left")
+    else:
+        stopped = stopwords.selectExpr("word AS term", "true AS is_stopword")
+        entries = scoring_terms(lexicon, stopwords).unionByName(stopped, allowMissingColumns=True)
+        found = _join_lexicon(tokens, entries, "left").where("is_stopword IS NULL")
+    return found.selectExpr(
         *tokens.columns, "score IS NOT NULL AS in_lexicon", "coalesce(score, 0) AS score"
     )
 
@@ -80,16 +91,26 @@ def token_counts(reviews: DataFrame, stopwords: DataFrame, keys: Sequence[str])
     return anti_join_stopwords(materialize(_counted(tokens)), stopwords)
 
 
-def term_counts(
+def term_hits(
     reviews: DataFrame, lexicon: DataFrame, stopwords: DataFrame, keys: Sequence[str]
 ) -> DataFrame:
-    """``token_counts`` for lexicon terms only, with the lexicon's other columns.
+    """``term_counts`` for a caller that only sums them: a group's term may have several rows.
 
-    A small lexicon filters the occurrences before they are counted. For a large one they are
-    counted first, so that only counts meet it in the shuffle.
+    A small lexicon filters the occurrences where they are read, and nothing is shuffled. For a
+    large one they are counted first, so that only counts meet it in the shuffle.
     """
     tokens = occurrences(reviews, keys)
     terms = scoring_terms(lexicon, stopwords)
     if is_small(terms):
-        return _counted(match_lexicon(tokens, terms))
+        return match_lexicon(tokens.selectExpr("*", "1L AS n_occurrences"), terms)
     return match_lexicon(materialize(_counted(tokens)), terms)
+
+
+def term_counts(
+    reviews: DataFrame, lexicon: DataFrame, stopwords: DataFrame, keys: Sequence[str]
+) -> DataFrame:
+    """``token_counts`` for lexicon terms only, with the lexicon's other columns."""
+    terms = scoring_terms(lexicon, stopwords)
+    if is_small(terms):
+        return _counted(match_lexicon(occurrences(reviews, keys), terms))
+    return term_hits(reviews, lexicon, stopwords, keys)

@@ -29,7 +29,7 @@ class WordTable:
 
     @property
     def fits_in_tasks(self) -> bool:
-        """Whether lookups are plain expressions, which a stream can evaluate too."""
+        """Whether lookups are plain expressions, which need no shuffle."""
         return self._inline_lookup is not None
 
     def attach(self, rows: DataFrame, words: Column) -> tuple[DataFrame, Lookup]:

@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Mapping, Sequence
+from datetime import datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -18,5 +19,6 @@ def fetch_all(spark: SparkSession, summaries: Mapping[str, DataFrame]) -> dict[s
 
 def literal_rows(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: str) -> DataFrame:
     """A few rows as a DataFrame that, unlike ``createDataFrame``, starts no Python workers."""
-    parsed = F.from_json(F.lit(json.dumps(list(rows))), f"array<struct<{schema}>>")
+    listed = json.dumps(list(rows), default=datetime.isoformat)
+    parsed = F.from_json(F.lit(listed), f"array<struct<{schema}>>")
     return spark.range(1, numPartitions=1).select(F.inline(parsed))

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plaudit.dataset import Dataset
 from plaudit.jobs import exports, ranking
+from plaudit.jobs.history import run_history_job
 from plaudit.jobs.join import run_join_job
-from plaudit.jobs.statistics import run_statistics_job
+from plaudit.jobs.statistics import run_local_statistics_job, run_statistics_job
 from plaudit.plans.workspace import scratch_folder
 
 
@@ -15,6 +16,20 @@ def statistics_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_statistics_job(spark, *paths, scratch_folder(spark, "statistics"))
 
 
+def local_time_statistics_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the report and the yearly export in Auckland time, and return the counts of both."""
+    paths = map(Dataset(spark, data_dir).path, ("reviews", "businesses", "friendships"))
+    output = scratch_folder(spark, "statistics")
+    return run_local_statistics_job(spark, *paths, output, "Pacific/Auckland")
+
+
+def business_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every version of each business, and count the reviews written under each."""
+    tables = ("businesses", "business_lines", "reviews", "review_lines")
+    inputs = map(Dataset(spark, data_dir).table, tables)
+    return run_history_job(*inputs, scratch_folder(spark, "history"))
+
+
 def review_business_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach its business to each review, and return the rows through a temporary view."""
     paths = map(Dataset(spark, data_dir).path, ("reviews", "businesses"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from plaudit.dataset import Dataset
-from plaudit.operators import tokens, vocabulary
+from plaudit.operators import collocations, tokens, vocabulary
 
 
 def tokenize_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,8 +37,8 @@ def match_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every occurrence of a word that is no stop word with its score, 0 if it is unknown."""
-    lexicon = Dataset(spark, data_dir).lexicon
-    return tokens.lookup_lexicon(anti_join_stopwords(spark, data_dir), lexicon)
+    data = Dataset(spark, data_dir)
+    return tokens.lookup_lexicon(explode_tokens(spark, data_dir), data.lexicon, data.stopwords)
 
 
 def business_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,3 +70,11 @@ def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most frequent words, as candidates for the stop list or the lexicon."""
     data = Dataset(spark, data_dir)
     return vocabulary.frequent_words(data.decoded_reviews, data.lexicon, data.stopwords)
+
+
+def review_phrase_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two-word phrases used far more often than by chance, with their mean rating."""
+    data = Dataset(spark, data_dir)
+    return collocations.frequent_phrases(
+        data.decoded_reviews, data.table("review_ratings"), data.lexicon, data.stopwords
+    )

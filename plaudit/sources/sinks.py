@@ -36,10 +36,14 @@ def read_delimited(spark: SparkSession, folder: str, separator: str, schema: str
 
 
 def write_ranking(ranking: DataFrame, folder: str, single_file: bool = True) -> None:
-    """Write one ``(business_id,sentiment)`` line per row, by ``rank``. A null id is empty."""
-    line = "concat('(', coalesce(business_id, ''), ',', sentiment, ')') AS line"
-    lines = _arranged(ranking.selectExpr("rank", line), ["rank"], single_file)
-    lines.select("line").write.text(folder)
+    """Write one ``(business_id,sentiment)`` line per row, by ``rank``. A null id is empty.
+
+    The writer of a single file reads ``ranking`` itself, without a shuffle, so that should be a
+    stored table such as ``rank_all`` gives.
+    """
+    line = "concat('(', coalesce(business_id, ''), ',', sentiment, ')')"
+    placed = ranking.coalesce(1) if single_file else ranking.repartitionByRange("rank")
+    placed.sortWithinPartitions("rank").selectExpr(line).write.text(folder)
 
 
 def write_document(spark: SparkSession, text: str, folder: str) -> None:
