@@ -285,6 +285,8 @@ def reviewer_segments(rows: list[Row], data_dir: str) -> None:
 
 def review_topics(rows: list[Row], data_dir: str) -> None:
     mixes = _grouped(rows, "business_id")
+    wordy = select(data_dir, "SELECT DISTINCT business_id FROM kept_words")
+    assert set(mixes) == {name for (name,) in wordy} - {None}
     for mix in mixes.values():
         assert sorted(row.topic for row in mix) == list(range(len(mix)))
         assert sum(row.share for row in mix) == pytest.approx(1)
@@ -303,8 +305,13 @@ def review_topics(rows: list[Row], data_dir: str) -> None:
 
 def similar_review_words(rows: list[Row], data_dir: str) -> None:
     lexicon = dict(select(data_dir, "SELECT * FROM lexicon"))
+    accompanied = select(
+        data_dir, "SELECT token FROM kept_words QUALIFY count(*) OVER (PARTITION BY row_no) > 1"
+    )
+    words = {token for (token,) in accompanied}
+    n_neighbours = min(5, len(words - set(lexicon)))
+    assert Counter(row.term for row in rows) == Counter([*words & set(lexicon)] * n_neighbours)
     for term, neighbours in _grouped(rows, "term").items():
-        assert len(neighbours) <= 5
         assert all(row.score == lexicon[term] and row.word not in lexicon for row in neighbours)
         assert all(abs(row.similarity) <= 1 + 1e-9 for row in neighbours)
         _assert_ranked(neighbours, lambda row: (-row.similarity, row.word))
@@ -324,21 +331,35 @@ def similar_review_words(rows: list[Row], data_dir: str) -> None:
 
 
 def friendship_link_prediction(rows: list[Row], data_dir: str) -> None:
-    circles = _circles(data_dir)
+    circles, later = defaultdict(set, _circles(data_dir)), set()
     visits = dict(select(data_dir, "SELECT user_id, list(business_id) FROM reviews GROUP BY ALL"))
-    delivered = select(data_dir, "SELECT src, dst FROM delivered_friendships WHERE n_fields = 2")
-    added = set(map(frozenset, delivered))
+    delivered = select(
+        data_dir,
+        """SELECT src, dst, delivered_at - min(delivered_at) OVER ()
+                            <= max(delivered_at) OVER () - delivered_at
+           FROM delivered_friendships WHERE n_fields = 2 QUALIFY src != dst""",
+    )
+    for *pair, is_early in delivered:
+        for one, other in (pair, pair[::-1]):
+            if is_early:
+                circles[one].add(other)
+            else:
+                later.add((one, other))
+    strangers = {user: len(circles) - 1 - len(circle) for user, circle in circles.items()}
+    n_listed = Counter({user: min(5, n_strangers) for user, n_strangers in strangers.items()})
+    assert Counter(row.user_id for row in rows) == n_listed
     for user, candidates in _grouped(rows, "user_id").items():
-        assert len(candidates) <= 5
-        _assert_ranked(candidates, lambda row: (-row.p_friends, -row.n_mutual, row.candidate_id))
+        _assert_ranked(candidates, lambda row: (-row.p_friends, -row.n_mutual, row.rank))
         for row in candidates:
             other = row.candidate_id
             shared = set(visits.get(user, ())) & set(visits.get(other, ())) - {None}
             assert other != user and other not in circles[user]
-            assert row.n_mutual == len(circles[user] & circles[other]) >= 2
+            assert row.n_mutual == len(circles[user] & circles[other])
             assert row.n_shared_businesses == len(shared)
-            assert row.became_friends == ({user, other} in added)
+            assert row.became_friends == ((user, other) in later)
     if len(rows) >= 1000:
+        by_chance = len(later) / sum(strangers.values())
+        assert np.mean([row.became_friends for row in rows]) > 5 * by_chance
         chances = _grouped(rows, "became_friends")
         right, wrong = ([row.p_friends for row in chances[outcome]] for outcome in (True, False))
         assert np.mean(right) > np.mean(wrong)

@@ -3,6 +3,7 @@
 import base64
 import json
 import math
+import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
@@ -70,6 +71,18 @@ def stopped_at(label: str, written: bool, table: str = "") -> Iterator[None]:
             yield
 
 
+@contextmanager
+def recorded_jobs(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that holds the ids of the block's Spark jobs once the block has ended."""
+    context, group, jobs = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    jobs += context.statusTracker().getJobIdsForGroup(group)
+
+
 def encoded(text: str | bytes) -> str:
     """Text as an export carries it."""
     return base64.b64encode(text.encode() if isinstance(text, str) else text).decode()

@@ -10,9 +10,10 @@ from plaudit import schemas
 from plaudit.dataset import Dataset
 from plaudit.graph import communities, connectivity, cores, friends, social
 from plaudit.operators.similarity import co_reviewed_businesses
+from plaudit.plans import ranking, skew
 from plaudit.queries import sql_statements
 from tests import guarantees
-from tests.support import assert_matches_sql, assert_rows, frame, write_dataset
+from tests.support import assert_matches_sql, assert_rows, frame, recorded_jobs, write_dataset
 
 STATEMENTS = sql_statements()
 
@@ -51,7 +52,8 @@ def test_friends_of_the_same_two_hubs_are_not_all_paired(spark):
     assert 5 * 3000 <= friends.close_strangers(edges, k=5).count() <= 10 * 3000
 
 
-def test_likes_of_several_hubs_are_counted_exactly(either_spark, tmp_path):
+@pytest.mark.parametrize(("session", "hub_size"), [("spark", 3), ("large_spark", 15)])
+def test_likes_of_several_hubs_are_counted_exactly(request, tmp_path, session, hub_size):
     rng = random.Random(5)
     edges = hub_heavy_edges(5)
     # "Z29vZA==" and "YmFk" are "good" and "bad".
@@ -63,11 +65,32 @@ def test_likes_of_several_hubs_are_counted_exactly(either_spark, tmp_path):
     ]
     lexicon = [("good", 3), ("bad", -2)]
     data_dir = write_dataset(tmp_path, reviews=reviews, friendships=edges, lexicon=lexicon)
-    data = Dataset(either_spark, data_dir)
-    found = social.liked_by_friends(data.scored_reviews("user_id", "business_id"), data.friendships)
+    data = Dataset(request.getfixturevalue(session), data_dir)
+    scored = data.scored_reviews("user_id", "business_id")
+    found = social.liked_by_friends(scored, data.friendships, hub_size=hub_size)
     assert_matches_sql(found, STATEMENTS["friend_recommended_businesses"], data_dir)
 
 
+def test_the_likes_of_two_hubs_are_not_copied_to_their_common_friends(spark, monkeypatch):
+    n, n_joined = 2000, []
+
+    def counting_join(*arguments):
+        joined = skew.fan_out_join(*arguments)
+        n_joined.append(joined.count())
+        return joined
+
+    for module in (social, ranking):
+        monkeypatch.setattr(module, "fan_out_join", counting_join)
+    both = spark.range(n).selectExpr("explode(array('hub1', 'hub2')) AS hub", "id")
+    edges = both.selectExpr("hub AS src", "string(id) AS dst")
+    scored = both.selectExpr("hub AS user_id", "string(id) AS business_id", "id + 1 AS sentiment")
+    liked = social.liked_by_friends(scored, edges)
+    found = liked.groupBy("rank", "business_id", "sentiment").count()
+    assert_rows(found, [(rank, str(n - rank), 2 * (n - rank + 1), n) for rank in range(1, 6)])
+    # One hub's likes, and for each friend the first tier of the ranking, which has eight rows.
+    assert sum(n_joined) == n + 8 * n
+
+
 def test_a_long_chain_is_one_component(spark):
     edges = spark.range(2000).selectExpr("string(10000 + id) AS src", "string(10001 + id) AS dst")
     found = connectivity.components(edges).groupBy("component_id", "component_size").count()
@@ -76,16 +99,53 @@ def test_a_long_chain_is_one_component(spark):
 
 @pytest.mark.slow
 def test_core_numbers_follow_a_long_cascade_to_its_end(either_spark, tmp_path):
-    # The chain unravels one user at a time, long after the rest of the graph has settled.
+    # The band unravels one user at a time, long after the rest of the graph has settled.
     clique = itertools.combinations(range(6), 2)
     chain = itertools.pairwise(range(5, 15))
+    band = [(1, 20), (2, 20), (2, 21)]
+    band += [(at, at + step) for at in range(20, 45) for step in (1, 2)]
     leaves = ((0, leaf) for leaf in range(100, 400))
-    edges = [(str(a), str(b)) for a, b in (*clique, *chain, *leaves)]
+    edges = [(str(a), str(b)) for a, b in (*clique, *chain, *band, *leaves)]
     data_dir = write_dataset(tmp_path, friendships=edges)
     found = cores.core_numbers(Dataset(either_spark, data_dir).friendships)
     guarantees.friendship_core_numbers(found.collect(), data_dir)
 
 
+def chained_edges() -> list[tuple[str, str]]:
+    """A clique with a chain of 1,000, a long loop and a branch of twigs, and a ring apart."""
+    clique = itertools.combinations(range(5), 2)
+    loop, ring = [0, *range(2000, 2101), 1], [7000, 7001, 7002, 7000]
+    paths = [range(4, 1005), loop, [2, *range(3000, 3004)], ring]
+    twigs = ((spine, spine + 500) for spine in range(3000, 3004))
+    pairs = itertools.chain(clique, twigs, *map(itertools.pairwise, paths))
+    return [(str(a), str(b)) for a, b in pairs]
+
+
+def test_core_numbers_of_long_chains_take_few_jobs(spark, tmp_path):
+    data_dir = write_dataset(tmp_path, friendships=chained_edges())
+    with recorded_jobs(spark) as jobs:
+        found = cores.core_numbers(Dataset(spark, data_dir).friendships)
+    guarantees.friendship_core_numbers(found.collect(), data_dir)
+    assert 0 < len(jobs) < 200
+
+
+def test_hops_along_long_chains_take_few_jobs(spark):
+    edges, sources = chained_edges(), ["3", "901"]
+    expected, level = {}, {source: (0, source) for source in sources}
+    while level:
+        expected |= level
+        steps = [(b, a) for edge in edges for a, b in (edge, edge[::-1]) if a in level]
+        routes = [((level[a][0] + 1, level[a][1]), b) for b, a in steps if b not in expected]
+        level = {user: route for route, user in sorted(routes, reverse=True)}
+    with recorded_jobs(spark) as jobs:
+        found = connectivity.hops_from(
+            frame(spark, zip(sources), "user_id string"), frame(spark, edges, schemas.FRIENDSHIPS)
+        )
+    users = {user for edge in edges for user in edge}
+    assert_rows(found, [(user, *expected.get(user, (None, None))) for user in users])
+    assert 0 < len(jobs) < 150
+
+
 def test_hops_prefer_the_smaller_of_equally_near_sources(spark):
     edges = frame(spark, map(tuple, "zm am mn xy".split()), schemas.FRIENDSHIPS)
     sources = frame(spark, [("z",), ("a",), ("q",)], "user_id string")

@@ -1,5 +1,6 @@
 """The batch jobs from delimited files to their written output, run through the command line."""
 
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -98,6 +99,40 @@ def test_exports_are_single_sorted_files(run):
     assert written_lines(output / "centroids")[0][:2] == ["\t42.5\t-71.25", "02108\t42.25\t-71.0"]
 
 
+@pytest.mark.parametrize("command", [["export"], ["statistics", "--years"]])
+def test_years_are_those_of_the_chosen_time_zone(run, command):
+    output = run(*command, "--time-zone=America/New_York")
+    (years,) = written_lines(output / "years")
+    assert years == ["2009\t1", "2010\t2", "2011\t1", "2012\t2", "2013\t1"]
+
+
+def test_reviews_get_the_version_of_their_business_that_was_in_force(spark, tmp_path):
+    def record(day: int, business: str, name: str, line_no: int = 2):
+        return ("f", line_no, datetime(1970, 1, day), f"{business}\t{name}" + "\t" * 9)
+
+    lines = [record(2, "old", "A"), record(3, "old", "X"), record(3, "old", "B", line_no=3)]
+    lines.append(record(3, "new", "N"))
+    times = {"before": "172799", "from": "172800", "undated": "n/a"}
+    data_dir = write_dataset(
+        tmp_path,
+        businesses=[("old", "A", *[None] * 9)],
+        business_lines=lines,
+        reviews=[(name, "u", of, None, times[name]) for name in times for of in ("old", "new")],
+    )
+    main(["history", f"--data={data_dir}", f"--output={tmp_path}/out"])
+    history = spark.read.parquet(f"{tmp_path}/out/history.parquet")
+    reviews = spark.read.parquet(f"{tmp_path}/out/reviews.parquet")
+    change = datetime(1970, 1, 3)
+    assert_rows(
+        history.select("name", "version", "valid_from", "valid_to"),
+        [("A", 1, None, change), ("B", 2, change, None), ("N", 1, change, None)],
+    )
+    assert_rows(
+        reviews.select("review_id", "business_id", "version"),
+        [("before", "old", 1), ("from", "old", 2), ("before", "new", None), ("from", "new", 1)],
+    )
+
+
 def test_word_lists_become_tables_and_bad_lines_are_set_aside(run, spark):
     output = run("word-lists")
     lexicon = word_lists.read_lexicon(spark, str(output / "lexicon.parquet"))

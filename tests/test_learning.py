@@ -1,16 +1,20 @@
 """Learned jobs on made-up reviews with a planted signal. Held-out labels must change nothing."""
 
 import random
+from collections import defaultdict
+from datetime import datetime
+from functools import partial
 
 import numpy as np
 import pytest
 
 from plaudit import schemas
 from plaudit.dataset import Dataset
-from plaudit.learning import bias, catalog, polarity, recommendations, segments, word_vectors
+from plaudit.learning import bias, catalog, links, polarity, recommendations, segments, word_vectors
 from plaudit.learning.evaluation import area_under_curve
 from plaudit.operators.reviews import date_reviews
 from plaudit.operators.sentiment import Scorer
+from plaudit.plans.concurrency import run_together
 from plaudit.sources.word_lists import read_lexicon
 from tests.support import assert_rows, encoded, frame, write_dataset
 
@@ -154,10 +158,54 @@ def test_the_nearest_words_are_exact_when_terms_come_in_blocks(spark):
     rows = [(f"w{at}", vector) for at, vector in enumerate(matrix.tolist())]
     vectors = frame(spark, rows, "token string, vector array<double>")
     lexicon = frame(spark, [(f"w{at}", 1) for at in range(7)], schemas.LEXICON)
-    found = word_vectors.similar_words(vectors, lexicon, k=2, terms_per_block=3).rows
+    found = word_vectors.similar_words(vectors, lexicon, k=2, words_per_block=3).rows
     expected = [
         (f"w{term}", rank, f"w{word + 7}")
         for term, cosines in enumerate(matrix[:7] @ matrix[7:].T)
         for rank, word in enumerate(np.argsort(-cosines)[:2], 1)
     ]
     assert_rows(found.select("term", "rank", "word"), expected)
+
+
+def test_predicted_friends_are_the_best_of_all_strangers_for_any_hub_size(spark):
+    rng = random.Random(9)
+    users = [f"u{number:03d}" for number in range(260)]
+    edges = [(hub, user) for hub in ("hub1", "hub2") for user in users]
+    edges += [*(tuple(rng.sample(users[:90], 2)) for _ in range(150)), ("alone", "apart")]
+    visits = [(rng.choice(users), f"b{rng.randrange(30)}") for _ in range(200)]
+    # The last new friendship joins two users whom nobody could have suggested.
+    new = [(*rng.sample(users[:40], 2), datetime(2024, 1 + at % 2, 1)) for at in range(80)]
+    new.append(("new", "newer", datetime(2024, 2, 1)))
+    inputs = (
+        frame(spark, edges, schemas.FRIENDSHIPS),
+        frame(spark, new, f"{schemas.FRIENDSHIPS}, delivered_at timestamp_ntz"),
+        frame(spark, visits, "user_id string, business_id string"),
+    )
+    first, *others = run_together(
+        spark, [partial(links.predict_friendships, *inputs, hub_size=n) for n in (2, 256, 10**9)]
+    )
+    rows = first.rows.collect()
+    for other in others:
+        assert other.quality == first.quality
+        assert_rows(other.rows, rows)
+
+    known = {frozenset(edge[:2]) for edge in edges + new[:-1:2]}
+    assert first.quality["n_later_links"] == len({frozenset(edge[:2]) for edge in new} - known)
+    circles, places = defaultdict(set), defaultdict(set)
+    for one, other in known:
+        circles[one].add(other)
+        circles[other].add(one)
+    for user, business in visits:
+        places[user].add(business)
+
+    def features(one: str, other: str) -> list[float]:
+        shared = [len(kind[one] & kind[other]) for kind in (circles, places)]
+        return [1, *np.log1p(shared), np.log(len(circles[one]) * len(circles[other]))]
+
+    log_odds = [np.log(row.p_friends / (1 - row.p_friends)) for row in rows]
+    design = [features(row.user_id, row.candidate_id) for row in rows]
+    weights = np.linalg.lstsq(design, log_odds)[0]
+    for user, circle in circles.items():
+        scores = [weights @ features(user, other) for other in set(circles) - circle - {user}]
+        listed = [score for row, score in zip(rows, log_odds, strict=True) if row.user_id == user]
+        assert sorted(listed) == pytest.approx(sorted(scores)[-5:])

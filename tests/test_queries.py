@@ -16,6 +16,26 @@ from tests.support import assert_matches_sql, write_dataset
 QUERIES = catalog()
 STATEMENTS = sql_statements()
 
+# On a larger sample, these must meet their higher bars of quality.
+LEARNED = """
+    review_polarity_classifier business_category_inference business_stars_regression
+    business_recommendations
+    """.split()
+
+# These take hundreds of jobs with the plans for large inputs, so that check is a slow one.
+LONG_WHEN_LARGE = """
+    bias_adjusted_business_sentiment business_districts friendship_communities friendship_pagerank
+    nearby_competitors nearest_postal_centroid reviewer_segments
+    """.split()
+
+CASES = [
+    *(("larger_sample", name) for name in LEARNED),
+    *((kind, name) for kind in ("sample", "awkward") for name in QUERIES),
+    *(("awkward_as_if_large", name) for name in QUERIES if name not in LONG_WHEN_LARGE),
+    *(pytest.param("awkward_as_if_large", one, marks=pytest.mark.slow) for one in LONG_WHEN_LARGE),
+    *(("empty", name) for name in QUERIES),
+]
+
 
 def check(name: str, spark: SparkSession, data_dir: str) -> None:
     result = QUERIES[name](spark, data_dir)
@@ -37,6 +57,7 @@ def checks(
     awkward = write_awkward_dataset(tmp_path_factory.mktemp("awkward"))
     inputs = {
         "sample": (spark, str(data_root / "sf0.01")),
+        "larger_sample": (spark, str(data_root / "sf0.1")),
         "awkward": (spark, awkward),
         "awkward_as_if_large": (large_spark, awkward),
         "empty": (spark, write_dataset(tmp_path_factory.mktemp("empty"))),
@@ -52,20 +73,21 @@ def checks(
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-@pytest.mark.parametrize(
-    "kind",
-    [
-        "sample",
-        "awkward",
-        pytest.param("awkward_as_if_large", marks=pytest.mark.slow),
-        pytest.param("empty", marks=pytest.mark.slow),
-    ],
-)
+@pytest.mark.parametrize(("kind", "name"), CASES)
 def test_query(checks: dict[tuple[str, str], Future], kind: str, name: str) -> None:
     checks[kind, name].result()
 
 
+@pytest.mark.parametrize(
+    ("name", "keys"),
+    [("reviews_per_year", ["year"]), ("degree_histogram", ["direction", "degree"])],
+)
+def test_reports_come_in_ascending_order(spark, data_root, name: str, keys: list[str]) -> None:
+    rows = QUERIES[name](spark, str(data_root / "sf0.01")).collect()
+    order = [[(row[key] is not None, row[key]) for key in keys] for row in rows]
+    assert len(order) > 10 and order == sorted(order)
+
+
 def test_every_statement_belongs_to_a_query() -> None:
     assert set(STATEMENTS) <= set(QUERIES)
 

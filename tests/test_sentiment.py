@@ -46,7 +46,7 @@ def test_a_very_long_term_keeps_the_lexicon_out_of_the_tasks(spark):
     term = "ha" * 500
     decoded, *word_lists = inputs(spark, [("r", "u", "b", encoded(f"{term}!"), "1")], {term: 2})
     scorer = sentiment.Scorer(*word_lists)
-    assert not scorer.can_score_streams
+    assert not scorer.fits_in_tasks
     assert_rows(scorer.score(decoded, []), [(2,)])
 
 

@@ -11,7 +11,7 @@ from plaudit.dataset import Dataset
 from plaudit.jobs import ingest, merges
 from plaudit.queries import sql_statements
 from plaudit.sources import lines
-from plaudit.sources.stored import AppendTable, KeyedTable
+from plaudit.sources.stored import BUCKETS_SETTING, AppendTable, KeyedTable
 from tests.awkward import write_awkward_dataset
 from tests.support import assert_matches_sql, assert_rows, frame, settings, stopped_at
 
@@ -40,8 +40,10 @@ def test_upserts_replace_insert_and_delete_across_compactions(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], compact_after=2)
     expected = {}
     batches = [{"a": 1, None: 2, "z": 0}, {"a": 3, "b": 4}, {None: 5, "b": 0}, {"b": 6, "a": 0}, {}]
+    batches.append({"c": 7})
     for number, batch in enumerate(batches):
-        table.upsert(f"batch-{number}", frame(spark, batch.items(), SCHEMA), delete_where="n = 0")
+        with settings(spark, {BUCKETS_SETTING: "1"}):
+            table.upsert(f"batch-{number}", frame(spark, batch.items(), SCHEMA), "n = 0")
         expected = {key: n for key, n in (expected | batch).items() if n}
         assert_rows(table.read(), expected.items())
     assert len(list(tmp_path.glob("*snapshot*"))) == 2
@@ -50,6 +52,44 @@ def test_upserts_replace_insert_and_delete_across_compactions(spark, tmp_path):
     assert_rows(table.read_matching(wanted), [(None, 15), ("a", 1)])
 
 
+def test_a_lookup_reads_and_a_compaction_rewrites_only_the_buckets_of_its_keys(spark, tmp_path):
+    def opened() -> KeyedTable:
+        return KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], compact_after=2)
+
+    with settings(spark, {BUCKETS_SETTING: "5"}):
+        opened().upsert("seed", spark.range(100).selectExpr("string(id) AS key", "0L AS n"))
+    table, increment = opened(), frame(spark, [("7", 1)], SCHEMA)
+    for number in range(3):
+        table.add(f"batch-{number}", increment)
+
+    found = table.read_matching(increment.select("key"))
+    assert_rows(found, [("7", 3)])
+    (bucket,) = {file.split("/")[-2] for file in found.inputFiles()}
+    assert bucket.endswith("-of-5") and opened().read().count() == 100
+    # What this run wrote and superseded is gone. The earlier run's folder is only listed.
+    later = sorted(tmp_path.glob("*/_part=*"))[5:]
+    assert [(folder.parent.name.split("_")[1], folder.name) for folder in later] == [
+        ("snapshot-2", bucket),
+        ("batch-2", bucket),
+    ]
+    assert table.superseded() == [f"file:{next(tmp_path.glob(f'*seed*/{bucket}'))}"]
+
+
+def test_a_field_with_very_many_quotes_is_ingested_and_merged(spark, tmp_path):
+    name = '"\t' * 100_000
+    line = '{}\t"{}"'.format("b", name.replace('"', r"\"")) + "\t" * 9
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "1.tsv").write_text(f"header\n{line}\n")
+    paths = f"{tmp_path}/inbox", f"{tmp_path}/out"
+    loaded = ingest.ingest_files(spark, ingest.BUSINESS_FEED, *paths)
+    assert_rows(loaded.select("status", "name"), [("ok", name)])
+
+    archive = frame(spark, [("1.tsv", 2, datetime(2024, 1, 1), line)], schemas.DELIVERED_LINES)
+    seed = frame(spark, [], schemas.BUSINESSES)
+    catalog = merges.upsert_catalog(seed, archive, f"{tmp_path}/catalog")
+    assert_rows(catalog.select("name"), [(name,)])
+
+
 def test_only_the_first_line_of_a_split_file_is_a_header(spark, tmp_path):
     body = ["header", "", *(f"line {number}" for number in range(300))]
     for name in ("a.txt", "b +%.txt"):

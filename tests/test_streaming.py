@@ -1,5 +1,7 @@
 """Streaming jobs across stops, and with reviews that arrive late."""
 
+import os
+import random
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timedelta
@@ -10,8 +12,9 @@ import pytest
 from plaudit import schemas
 from plaudit.cli import main
 from plaudit.dataset import TABLES, Dataset
-from plaudit.queries import sql_statements
-from plaudit.sources.stored import AppendTable
+from plaudit.plans.lookup import MAX_INLINE_WORDS_SETTING
+from plaudit.queries import sql_statements, streams
+from plaudit.sources.stored import AppendTable, KeyedTable
 from plaudit.streaming import alerts, enrichment, lateness, sessions, totals
 from plaudit.streaming.runner import replay, run_stream, watch_folder
 from tests import examples
@@ -20,6 +23,7 @@ from tests.support import (
     assert_matches_sql,
     assert_rows,
     encoded,
+    settings,
     stopped_at,
     write_dataset,
     write_parquet,
@@ -86,6 +90,48 @@ def test_late_reviews_extend_and_join_sessions(tmp_path, deliver):
     assert_rows(after(3800, 200, 7401), [(at(200), at(5600), 4), (at(7401), at(7401), 2)])
 
 
+def test_sessions_grow_and_join_across_periods(spark, tmp_path, deliver):
+    # With a gap of 20 days, sessions soon span several of the periods that they are stored by.
+    days, seen = random.Random(3).sample(range(700), 60), []
+    for batch in (days[:20], days[20:40], days[40:]):
+        arriving = deliver([("r", "u", "b", None, str(day * DAY)) for day in batch])
+        found = sessions.keep_sessions(arriving, str(tmp_path / "output"), gap_seconds=20 * DAY)
+        seen = sorted(seen + batch)
+        cuts = [cut for cut in range(1, len(seen)) if seen[cut] - seen[cut - 1] > 20]
+        runs = [seen[start:end] for start, end in zip([0, *cuts], [*cuts, None], strict=True)]
+        assert_rows(found, [("u", at(run[0] * DAY), at(run[-1] * DAY), len(run)) for run in runs])
+
+
+@pytest.mark.parametrize("command", ["sessions", "alerts", "enrichment"])
+def test_a_batch_reads_only_the_period_in_its_reach(spark, tmp_path, deliver, monkeypatch, command):
+    job, _, statics, _ = JOBS[command]
+    data = Dataset(spark, write_dataset(tmp_path / "data", lexicon=examples.LEXICON.items()))
+    read, read_matching = set(), KeyedTable.read_matching
+
+    def recording(table: KeyedTable, wanted):
+        rows = read_matching(table, wanted)
+        read.update(file.split("/")[-2] for file in rows.inputFiles() if "_part=" in file)
+        return rows
+
+    monkeypatch.setattr(KeyedTable, "read_matching", recording)
+    for days in (range(30, 640, 64), [160]):
+        read.clear()
+        arriving = deliver([("r", "u", "b", encoded("bad"), str(day * DAY)) for day in days])
+        job(arriving, *(getattr(data, name) for name in statics), str(tmp_path / "output"))
+    assert read == {"_part=2"}
+
+
+def test_sentiment_totals_restart_across_the_lexicon_size_limit(spark, tmp_path, deliver):
+    data_dir = write_dataset(tmp_path / "data", lexicon=examples.LEXICON.items())
+    for n_runs, limit in enumerate(["100", "1", "100"], 1):
+        with settings(spark, {MAX_INLINE_WORDS_SETTING: limit}):
+            scorer = Dataset(spark, data_dir).scorer
+            assert scorer.fits_in_tasks == (limit == "100")
+            arriving = deliver([("r", "u", "b", encoded("good"), "0")])
+            stored = totals.keep_business_sentiment(arriving, scorer, str(tmp_path / "output"))
+        assert_rows(stored, [("b", n_runs, 3 * n_runs)])
+
+
 def test_later_reviews_withdraw_an_alert(spark, tmp_path, deliver):
     data_dir = write_dataset(tmp_path / "data", lexicon=examples.LEXICON.items())
     scorer = Dataset(spark, data_dir).scorer
@@ -126,6 +172,32 @@ def test_a_delivery_keeps_its_cutoff_over_batches_and_stops(spark, tmp_path, del
         assert_rows(stored.select("review_id"), [(name,) for name in names])
 
 
+def test_a_delivery_that_comes_out_of_order_stops_the_routing(spark, tmp_path, deliver):
+    def lines(month: int):
+        return deliver([("f", 2, datetime(2024, month, 1), "r\t\t\t\t0")], schemas.DELIVERED_LINES)
+
+    output = str(tmp_path / "output")
+    lateness.route_reviews(lines(2), output)
+    with pytest.raises(Exception, match="2024-01-01 00:00:00 arrived after a later one"):
+        lateness.route_reviews(lines(1), output)
+    assert AppendTable(spark, f"{output}/timely", lateness.ROUTED_SCHEMA).labels() == ["batch-0"]
+
+
+def test_an_archive_is_routed_in_order_whatever_the_file_times(spark, tmp_path, monkeypatch):
+    inbox, route = tmp_path / "inbox", lateness.route_reviews
+
+    def route_with_reversed_times(*arguments):
+        for age, file in enumerate(sorted(inbox.rglob("*.parquet"))):
+            os.utime(file, (1e9 - age, 1e9 - age))
+        return route(*arguments)
+
+    monkeypatch.setattr(lateness, "scratch_folder", lambda *_: str(inbox))
+    monkeypatch.setattr(lateness, "route_reviews", route_with_reversed_times)
+    data_dir = write_awkward_dataset(tmp_path / "data")
+    routed = streams.stream_late_review_routing(spark, data_dir)
+    assert_matches_sql(routed, sql_statements()["stream_late_review_routing"], data_dir)
+
+
 @pytest.mark.parametrize("n_files", [1, 7])
 def test_a_replay_has_several_batches_and_leaves_the_session_as_it_was(spark, tmp_path, n_files):
     spark.range(70, numPartitions=n_files).write.parquet(str(tmp_path / "table"))
