@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from plaudit.graph.friends import both_ways, friend_pairs
 from plaudit.graph.numbering import number_users
 from plaudit.plans.skew import SaltedSide, pinned, skew_join
-from plaudit.plans.workspace import discard, materialize, materialize_measured
+from plaudit.plans.workspace import discard, leaves_one_table, materialize, materialize_measured
 
 
+@leaves_one_table
 def communities(edges: DataFrame, min_gain: float = 0.04) -> DataFrame:
     """Each user's community, named after its smallest member, and its size.
 

@@ -7,7 +7,7 @@ from plaudit.functions.sketches import distinct_estimate
 from plaudit.plans.overlap import HUB_SIZE, overlap_candidates
 from plaudit.plans.ranking import top_k_per_group
 from plaudit.plans.skew import skew_join
-from plaudit.plans.workspace import materialize
+from plaudit.plans.workspace import leaves_one_table, materialize
 
 
 def friend_pairs(edges: DataFrame) -> DataFrame:
@@ -63,6 +63,7 @@ def reciprocity(edges: DataFrame) -> DataFrame:
     )
 
 
+@leaves_one_table
 def triangles(edges: DataFrame) -> DataFrame:
     """Per user, the pairs of their friends who are friends too, and their share as ``clustering``.
 
@@ -117,6 +118,7 @@ def close_strangers(
     )
 
 
+@leaves_one_table
 def suggestions(
     edges: DataFrame, k: int = 5, min_mutual: int = 2, hub_size: int = HUB_SIZE
 ) -> DataFrame:
@@ -126,6 +128,7 @@ def suggestions(
     return best.select("user_id", "rank", "candidate_id", "n_mutual")
 
 
+@leaves_one_table
 def two_step_reach(edges: DataFrame, precision: int = 12) -> DataFrame:
     """An estimate of each user's distinct friends and friends of friends.
 

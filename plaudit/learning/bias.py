@@ -5,12 +5,18 @@ from pyspark.sql import functions as F
 
 from plaudit.plans import fixed_point
 from plaudit.plans.skew import skew_join
-from plaudit.plans.workspace import materialize, materialize_counted, materialize_measured
+from plaudit.plans.workspace import (
+    leaves_one_table,
+    materialize,
+    materialize_counted,
+    materialize_measured,
+)
 
 # Two parties are a couple if their common reviews are this share of the mass of each.
 _TIGHT_SHARE = 0.8
 
 
+@leaves_one_table
 def adjusted_sentiment(scored: DataFrame, penalty: float = 5, tolerance: float = 0.01) -> DataFrame:
     """Each business's plain mean sentiment, and the mean it would get from ordinary users.
 

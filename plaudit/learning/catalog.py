@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plaudit.functions.values import category_list
-from plaudit.learning.evaluation import Evaluated, business_split
+from plaudit.learning.evaluation import Evaluated, business_split, leaves_only_its_rows
 from plaudit.operators.businesses import top_categories
 from plaudit.operators.sentiment import Scorer
 from plaudit.operators.tokens import occurrences
@@ -28,6 +28,7 @@ _PRIOR_REVIEWS = 2
 _PRIOR_AMOUNT = 5
 
 
+@leaves_only_its_rows
 def predict_stars(reviews: DataFrame, businesses: DataFrame, scorer: Scorer) -> Evaluated:
     """``predicted_stars`` for each reviewed catalog business, by regression on its reviews' tone.
 
@@ -70,6 +71,7 @@ def predict_stars(reviews: DataFrame, businesses: DataFrame, scorer: Scorer) ->
     return Evaluated(rows, quality.first().asDict())
 
 
+@leaves_only_its_rows
 def infer_categories(reviews: DataFrame, businesses: DataFrame, n_classes: int = 10) -> Evaluated:
     """For each reviewed catalog business, the likeliest of the ``n_classes`` commonest categories.
 

@@ -1,10 +1,14 @@
 """Results of learned jobs together with their quality on data that the model never saw."""
 
+import functools
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from plaudit.plans.workspace import Arguments, leaves_one_table
+
 _AUC_BINS = 100_000
 
 
@@ -24,6 +28,24 @@ class Evaluated(NamedTuple):
         return self.rows
 
 
+def leaves_only_its_rows(job: Callable[Arguments, Evaluated]) -> Callable[Arguments, Evaluated]:
+    """``leaves_one_table`` for a job that also returns its quality."""
+
+    @functools.wraps(job)
+    def run(*args: Arguments.args, **kwargs: Arguments.kwargs) -> Evaluated:
+        quality = {}
+
+        @leaves_one_table
+        def rows() -> DataFrame:
+            result = job(*args, **kwargs)
+            quality.update(result.quality)
+            return result.rows
+
+        return Evaluated(rows(), quality)
+
+    return run
+
+
 def business_split(has_label: str) -> str:
     """SQL for a business's ``split``. Labelled ones whose id ends in a digit are held out."""
     return f"""CASE WHEN NOT ({has_label}) THEN 'none'

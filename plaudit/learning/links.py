@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from plaudit.graph.friends import both_ways, friend_counts, friend_pairs
 from plaudit.graph.social import in_common
-from plaudit.learning.evaluation import Evaluated
+from plaudit.learning.evaluation import Evaluated, leaves_only_its_rows
 from plaudit.plans.overlap import HUB_SIZE, overlap_candidates
 from plaudit.plans.ranking import join_leading, rank_all, top_k_per_group
 from plaudit.plans.skew import skew_join
@@ -34,6 +34,7 @@ _FEATURES = ("log1p(n_mutual)", "log1p(n_shared_businesses)", "ln(n_friends_a) +
 _LOWEST_WEIGHTS = (0.0, 0.0, -math.inf)
 
 
+@leaves_only_its_rows
 def predict_friendships(
     edges: DataFrame,
     delivered_edges: DataFrame,

@@ -6,15 +6,16 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plaudit.learning.evaluation import Evaluated, area_under_curve
+from plaudit.learning.evaluation import Evaluated, area_under_curve, leaves_only_its_rows
 from plaudit.operators import tokens
 from plaudit.plans.skew import skew_join
-from plaudit.plans.workspace import materialize, materialize_measured
+from plaudit.plans.workspace import leaves_one_table, materialize, materialize_measured
 from plaudit.sources.sinks import write_delimited
 
 MAX_SCORE = 5
 
 
+@leaves_only_its_rows
 def classify_polarity(
     reviews: DataFrame, ratings: DataFrame, n_features: int = 2**17, penalty: float = 0.3
 ) -> Evaluated:
@@ -56,6 +57,7 @@ def _featurize(reviews: DataFrame, keep: str, n_features: int) -> DataFrame:
     return scaled.select(keep, "features")
 
 
+@leaves_one_table
 def learn_term_scores(
     reviews: DataFrame,
     ratings: DataFrame,

@@ -9,10 +9,10 @@ users-by-businesses table nor the pairs within a history are ever formed.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plaudit.learning.evaluation import Evaluated
+from plaudit.learning.evaluation import Evaluated, leaves_only_its_rows
 from plaudit.plans.ranking import join_leading, rank_all, top_k_per_group
 from plaudit.plans.skew import SaltedSide, skew_join
-from plaudit.plans.workspace import discard, leaves_one_table, materialize, materialize_measured
+from plaudit.plans.workspace import leaves_one_table, materialize, materialize_measured
 
 _PAIR = ["user_id", "business_id"]
 
@@ -25,6 +25,7 @@ _RESOLUTION = 3
 _PRIOR_VISITS = 50
 
 
+@leaves_only_its_rows
 def recommend_businesses(reviews: DataFrame, cutoff_year: int = 2023, k: int = 10) -> Evaluated:
     """``k`` new businesses for each user who wrote before ``cutoff_year``, learned from that time.
 
@@ -63,9 +64,7 @@ def recommend_businesses(reviews: DataFrame, cutoff_year: int = 2023, k: int = 1
 
     targets = skew_join(visits.where("NOT is_past"), users, "user_id", "left_semi")
     targets = skew_join(targets, popularity, "business_id", "left_semi")
-    quality = _hits(targets, model_hits=lists, most_reviewed_hits=popular_lists)
-    discard(visits, users, popular_lists)
-    return Evaluated(lists, quality)
+    return Evaluated(lists, _hits(targets, model_hits=lists, most_reviewed_hits=popular_lists))
 
 
 @leaves_one_table

@@ -15,11 +15,11 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plaudit.learning.evaluation import Evaluated
+from plaudit.learning.evaluation import Evaluated, leaves_only_its_rows
 from plaudit.operators.tokens import remove_stopwords, tokenize
 from plaudit.plans.ranking import top_k_per_group
 from plaudit.plans.sizing import use_all_cores
-from plaudit.plans.workspace import discard, leaves_one_table, materialize, materialize_measured
+from plaudit.plans.workspace import leaves_one_table, materialize, materialize_measured
 
 WORDS_PER_BLOCK = 2_500
 
@@ -81,6 +81,7 @@ def _profiles(meetings: DataFrame, context_totals: dict[int, int]) -> DataFrame:
     return materialize(use_all_cores(materialize(sparse)).select("token", profile))
 
 
+@leaves_only_its_rows
 def similar_words(
     vectors: DataFrame, lexicon: DataFrame, k: int = 5, words_per_block: int = WORDS_PER_BLOCK
 ) -> Evaluated:
@@ -121,7 +122,6 @@ def similar_words(
             [F.desc("similarity"), "word"],
         )
     )
-    discard(words, terms)
     quality = neighbours.where("rank = 1 AND score != 0 AND word_score != 0").selectExpr(
         "count(*) AS n_terms", "avg(int(sign(score) = sign(word_score))) AS sign_agreement"
     )

@@ -22,7 +22,7 @@ from plaudit.operators.businesses import IS_LOCATED
 from plaudit.plans.grid import POINT, Grid, as_other
 from plaudit.plans.nearest import nearest_within
 from plaudit.plans.skew import fan_out_join, skew_join
-from plaudit.plans.workspace import materialize, materialize_counted
+from plaudit.plans.workspace import leaves_one_table, materialize, materialize_counted
 
 CROWD_SIZE = 200
 
@@ -41,6 +41,7 @@ _IS_ITSELF = """n = 1 AND latitude = other_latitude AND longitude = other_longit
                 AND commoner = other_commoner"""
 
 
+@leaves_one_table
 def nearby_competitors(
     businesses: DataFrame, radius_m: int = 500, crowd_size: int = CROWD_SIZE
 ) -> DataFrame:

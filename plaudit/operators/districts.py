@@ -16,11 +16,12 @@ from plaudit.operators.businesses import IS_LOCATED
 from plaudit.plans.grid import POINT, Grid, as_other
 from plaudit.plans.ranking import top_k_per_group
 from plaudit.plans.skew import fan_out_join, skew_join
-from plaudit.plans.workspace import materialize, materialize_counted
+from plaudit.plans.workspace import leaves_one_table, materialize, materialize_counted
 
 SCOUTS_PER_CELL = 12
 
 
+@leaves_one_table
 def business_districts(
     businesses: DataFrame,
     radius_m: int = 200,

@@ -6,9 +6,10 @@ from plaudit.operators.businesses import IS_LOCATED, postal_centroids
 from plaudit.plans.grid import POINT
 from plaudit.plans.nearest import nearest_within
 from plaudit.plans.skew import skew_join
-from plaudit.plans.workspace import materialize
+from plaudit.plans.workspace import leaves_one_table, materialize
 
 
+@leaves_one_table
 def suggest_postal_codes(businesses: DataFrame, radius_m: int = 25_000) -> DataFrame:
     """For located businesses without a postal code, that of the nearest centroid in ``radius_m``.
 

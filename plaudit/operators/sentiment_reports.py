@@ -12,7 +12,7 @@ from plaudit.functions.values import category_list
 from plaudit.operators.sentiment import top_sentiment
 from plaudit.plans.histogram import median, with_running_counts
 from plaudit.plans.ranking import top_k, top_k_per_group
-from plaudit.plans.workspace import materialize, materialize_measured
+from plaudit.plans.workspace import leaves_one_table, materialize, materialize_measured
 
 
 def best_and_worst(totals: DataFrame, businesses: DataFrame, k: int = 10) -> DataFrame:
@@ -114,6 +114,7 @@ def monthly_trend(scored: DataFrame, trailing_months: int = 12) -> DataFrame:
     )
 
 
+@leaves_one_table
 def ranking_by_year_end(scored: DataFrame, k: int = 10) -> DataFrame:
     """The top ``k`` as of the end of each year with reviews, and their places the year before.
 

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from plaudit.plans.overlap import HUB_SIZE, overlap_candidates
 from plaudit.plans.ranking import top_k_per_group
-from plaudit.plans.workspace import materialize
+from plaudit.plans.workspace import leaves_one_table, materialize
 
 
+@leaves_one_table
 def co_reviewed_businesses(
     reviews: DataFrame, k: int = 5, min_shared: int = 3, hub_size: int = HUB_SIZE
 ) -> DataFrame:

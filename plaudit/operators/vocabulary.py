@@ -9,7 +9,7 @@ from plaudit.functions.text import is_word
 from plaudit.operators import tokens
 from plaudit.plans.ranking import top_k_per_group
 from plaudit.plans.skew import skew_join
-from plaudit.plans.workspace import materialize
+from plaudit.plans.workspace import leaves_one_table, materialize
 
 _SKETCH_MERGE_GROUPS = 256
 
@@ -55,6 +55,7 @@ def strongest_terms(
     )
 
 
+@leaves_one_table
 def business_keywords(reviews: DataFrame, stopwords: DataFrame, k: int = 5) -> DataFrame:
     """Each business's ``k`` words of highest TF-IDF ``weight``, a business being one document."""
     identified = reviews.where("business_id IS NOT NULL")

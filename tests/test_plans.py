@@ -2,6 +2,7 @@
 
 import random
 import re
+import tempfile
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -104,10 +105,25 @@ def files_of(table) -> list[Path]:
 
 def test_intermediate_tables_lie_in_the_checkpoint_folder(spark):
     (file,) = files_of(workspace.materialize(spark.range(1, numPartitions=1)))
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    shared = spark.conf.get("spark.checkpoint.dir", None) or tempfile.gettempdir()
     assert file.is_relative_to(urlparse(shared).path)
 
 
+def test_a_function_can_leave_just_the_table_that_it_returns(spark):
+    steps = []
+
+    @workspace.leaves_one_table
+    def doubled(rows):
+        steps.append(workspace.materialize(rows))
+        return steps[0].selectExpr("2 * id")
+
+    with workspace.short_lived_tables():
+        result = doubled(spark.range(2))
+        assert not any(file.exists() for file in files_of(steps[0]))
+        assert_rows(result, [(0,), (2,)])
+    assert not any(file.exists() for file in files_of(result))
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -147,6 +163,11 @@ def test_word_lists_are_broadcast_only_below_the_threshold(spark, large_spark, d
     assert plan_of(query(large_spark, str(data_root / "sf0.001"))).count("SortMergeJoin") == 2
 
 
+def test_matched_totals_take_one_shuffle_with_a_small_lexicon(spark, data_root):
+    plan = plan_of(catalog()["business_sentiment_matched"](spark, str(data_root / "sf0.001")))
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 @pytest.mark.parametrize("name", ["reviews_per_year", "top_reviewers", "region_review_rollup"])
 def test_queries_that_need_no_text_do_not_read_it(spark, data_root, name):
     plan = plan_of(catalog()[name](spark, str(data_root / "sf0.01")))
