@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plaudit.llm.bloom import may_be_among
 from plaudit.plans.sizing import use_all_cores
 
 _STEP_SETTINGS = {
@@ -41,6 +42,19 @@ def same_document(docs: DataFrame, verdicts: DataFrame) -> Column:
     return docs["doc_id"].eqNullSafe(verdicts["doc_id"]) & same_text
 
 
+def may_be_named(docs: DataFrame, verdicts: DataFrame) -> Column:
+    """False for most documents that ``same_document`` cannot match, so their text can stay put."""
+    own_key = F.xxhash64(docs["doc_id"], F.xxhash64(docs["text"]))
+    return may_be_among(own_key, verdicts.select(F.xxhash64("doc_id", "text_hash")))
+
+
+def without_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The documents that ``verdicts`` does not name. Only those that it may name are shuffled."""
+    is_suspect = may_be_named(docs, verdicts)
+    cleared = docs.where(is_suspect).join(verdicts, same_document(docs, verdicts), "left_anti")
+    return docs.where(~is_suspect).union(cleared)
+
+
 @contextmanager
 def frugal_steps(spark: SparkSession) -> Iterator[None]:
     """Inside the block, jobs free their shuffle files as they end and use small Arrow batches."""

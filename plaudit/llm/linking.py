@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plaudit.graph.connectivity import component_labels
+from plaudit.llm.bloom import may_be_among
 from plaudit.llm.words import unpack
-from plaudit.plans.skew import skew_join
+from plaudit.plans.skew import SaltedSide, skew_join
 from plaudit.plans.workspace import leaves_one_table, materialize, materialize_counted
 
 
@@ -47,6 +48,11 @@ def suffices(shared: Column, size: str, other_size: str, threshold: Fraction) ->
     return shared * threshold.denominator >= union * threshold.numerator
 
 
+def salted_join(left: DataFrame, right: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """``skew_join`` for two tables that both grow with the corpus, so that neither is broadcast."""
+    return SaltedSide(left, on).join(right.hint("merge"), how)
+
+
 def own_labels(nodes: DataFrame) -> DataFrame:
     """Labels that put each node in a class by itself."""
     return nodes.select("node", F.col("node").alias("label"))
@@ -59,7 +65,7 @@ def open_buckets(members: DataFrame, labels: DataFrame) -> tuple[DataFrame, int]
     ``label`` and ``size`` of the member with the highest priority.
     """
     labelled = materialize(members.drop("label", "hub", "n_members").join(labels, "node"))
-    hubs = (
+    hubs = materialize(
         labelled.groupBy("bucket")
         .agg(
             F.max(F.struct("priority", "node", "label", "size")).alias("hub"),
@@ -89,9 +95,17 @@ def merge_confirmed(
     ``pairs`` has ``node``, ``label``, ``other_node`` and ``other_label``. Only ``other_node`` may
     be hot.
     """
-    own = sets.selectExpr("node", "elements", "length(elements) div 8 AS size")
+    pairs, n_pairs = materialize_counted(pairs.distinct())
+    if not n_pairs:
+        return labels
+    ends = pairs.selectExpr("explode(array(xxhash64(node), xxhash64(other_node)))")
+    own = materialize(
+        sets.where(may_be_among(F.xxhash64("node"), ends)).selectExpr(
+            "node", "elements", "length(elements) div 8 AS size"
+        )
+    )
     other = own.toDF("other_node", "other_elements", "other_size")
-    compared = skew_join(materialize(pairs.distinct()).join(own, "node"), other, "other_node")
+    compared = salted_join(pairs.join(own.hint("merge"), "node"), other, "other_node")
     is_link = suffices(overlap("elements", "other_elements"), "size", "other_size", threshold)
     links, n_links = materialize_counted(
         compared.where(is_link).selectExpr("label AS src", "other_label AS dst")
@@ -120,8 +134,8 @@ def with_classes(rows: DataFrame, nodes: DataFrame, labels: DataFrame) -> DataFr
         .drop("digest")
     )
     order = F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", "text_hash", "row_number")
-    leaders = labelled.groupBy("label").agg(
-        F.min(order).alias("leader"), F.count("*").alias("class_size")
+    leaders = materialize(
+        labelled.groupBy("label").agg(F.min(order).alias("leader"), F.count("*").alias("class_size"))
     )
     return (
         skew_join(labelled, leaders, "label")

@@ -20,10 +20,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plaudit.llm import linking
-from plaudit.llm.corpus import frugal_steps, same_document, text_hash, whole_text
+from plaudit.llm.corpus import (
+    frugal_steps,
+    may_be_named,
+    same_document,
+    text_hash,
+    whole_text,
+    without_documents,
+)
 from plaudit.llm.pruned_jaccard import link_similar_sets
 from plaudit.llm.words import Lists, mix, small_batches, spaced_words, window_hashes, words_left
-from plaudit.plans.skew import skew_join
 from plaudit.plans.workspace import discard, leaves_one_table, materialize, materialize_counted
 
 _BINS_PER_BAND = 5
@@ -63,13 +69,14 @@ def drop_near_duplicates(
             .where("NOT all_stay")
         )
         discard(groups)
-    kept = docs.join(contested, same_document(docs, contested), "left_anti")
+    kept = without_documents(docs, contested)
 
     # A join cannot tell repeats of a row apart, so they all go and one is put back.
     repeated, n_repeated = materialize_counted(contested.where("one_stays"))
     if not n_repeated:
         return kept
-    repeats = docs.join(repeated, same_document(docs, repeated), "left_semi")
+    suspects = docs.where(may_be_named(docs, repeated))
+    repeats = suspects.join(repeated, same_document(docs, repeated), "left_semi")
     return kept.union(repeats.dropDuplicates(["doc_id", "text"]))
 
 
@@ -146,7 +153,8 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
 
     texts = docs.select("doc_id", "text")
     return (
-        texts.join(wanted, same_document(texts, wanted))
+        texts.where(may_be_named(texts, wanted))
+        .join(wanted.hint("merge"), same_document(texts, wanted))
         .select("node", whole_text().alias("text"))
         .dropDuplicates(["node"])
         .mapInArrow(shingle, "node long, elements binary")
@@ -164,7 +172,7 @@ def _groups(docs: DataFrame, threshold: float, width: int) -> DataFrame:
 
     entries = nodes.selectExpr("explode(buckets) AS bucket", "node", "size", "-node AS priority")
     shared = materialize(entries.groupBy("bucket").count().where("count > 1").select("bucket"))
-    members = materialize(skew_join(entries, shared, "bucket", "left_semi"))
+    members = materialize(linking.salted_join(entries, shared, "bucket", "left_semi"))
     wanted = materialize(
         nodes.select("node", "doc_id", "text_hash").join(members, "node", "left_semi")
     )

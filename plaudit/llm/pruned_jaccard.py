@@ -23,9 +23,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plaudit.llm.linking import merge_confirmed, open_buckets, star_pairs, suffices
+from plaudit.llm.linking import merge_confirmed, open_buckets, salted_join, star_pairs, suffices
 from plaudit.llm.words import unpack
-from plaudit.plans.skew import fan_out_join, skew_join
+from plaudit.plans.skew import fan_out_join
 from plaudit.plans.workspace import leaves_one_table, materialize
 
 # Frequencies only order the elements, so elements may share a counter. This bounds the broadcast.
@@ -139,7 +139,7 @@ def _possible_members(index: DataFrame, threshold: Fraction) -> DataFrame:
         .drop("n")
     )
     able = suffices(F.col("reach"), "size", "shortest", threshold)
-    return skew_join(entries, shared, "bucket").where(able).drop("shortest")
+    return salted_join(entries, shared, "bucket").where(able).drop("shortest")
 
 
 def _stray_pairs(opened: DataFrame, index: DataFrame, threshold: Fraction) -> DataFrame:
