@@ -112,9 +112,9 @@ def _classes(docs: DataFrame, threshold: float, scheme: SpotSigs) -> DataFrame:
             "monotonically_increasing_id() AS row_number",
         )
     )
-    nodes = materialize(rows.groupBy("digest").agg(F.min("row_number").alias("node")))
-    sets = rows.selectExpr("row_number AS node", "elements").join(nodes, "node", "left_semi")
-    labels = link_similar_sets(sets, linking.own_labels(nodes), limit)
+    first = F.min("row_number").alias("node"), F.first("elements").alias("elements")
+    nodes = materialize(rows.groupBy("digest").agg(*first))
+    labels = link_similar_sets(nodes, linking.own_labels(nodes), limit)
     return linking.with_classes(rows.drop("elements"), nodes, labels).select(
         "doc_id", "n_signatures", "class_id", "class_size"
     )
