@@ -1,10 +1,10 @@
 """Finding benchmark items in documents by greedy string tiling, also when they are reordered.
 
 A *seed* is a run of ``min_match`` words, and every tile is made of seeds that both sides share. One
-pass over the corpus therefore reduces each document to an excerpt: the words inside seeds that pass
-a Bloom filter of the benchmark's. Excerpts and items are joined on their seeds, and the pairs whose
-seeds could cover enough of the item are tiled. No document text is shuffled, and the benchmark may
-have any size.
+pass over the corpus therefore reduces each document to its *hits*: the seeds that pass a Bloom
+filter of the benchmark's. Hits and items are joined on their seeds, and each pair whose seeds could
+cover enough of the item is tiled from those seeds alone. No document text is shuffled, the benchmark
+may have any size, and a document may hold all of it.
 """
 
 from collections.abc import Iterator
@@ -15,18 +15,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plaudit.llm.corpus import frugal_steps, same_document, text_hash, whole_text
+from plaudit.llm import bloom
+from plaudit.llm.corpus import frugal_steps, text_hash, whole_text, without_documents
 from plaudit.llm.linking import exact_threshold
-from plaudit.llm.tiling import BLANK, Tile, greedy_tiles
-from plaudit.llm.words import Lists, plain_words, small_batches, window_hashes, words_left
+from plaudit.llm.tiling import BLANK, greedy_tiles
+from plaudit.llm.words import Lists, plain_words, slices, small_batches, window_hashes, words_left
 from plaudit.plans.skew import skew_join
-from plaudit.plans.workspace import leaves_one_table, materialize, materialize_measured
-
-# Bounds the broadcast filter at 32 MB. A fuller filter lets more seeds through, and loses none.
-_MAX_FILTER_WORDS = 1 << 22
-
-# Where in a seed's hash the numbers of its four filter bits lie.
-_BIT_FIELDS = (32, 38, 44, 50)
+from plaudit.plans.workspace import leaves_one_table, materialize
 
 # A seed that occurs more often than this in the benchmark is template wording.
 _TEMPLATE_REPEATS = 16
@@ -53,7 +48,7 @@ def find_leaks(
 def contamination_report(
     docs: DataFrame, benchmark: DataFrame, min_coverage: float = 0.5, min_match: int = 4
 ) -> DataFrame:
-    """For each row: ``doc_id``, ``contaminated``, ``n_items`` and its worst leak, as ``find_leaks``.
+    """For each row: ``doc_id``, ``contaminated``, ``n_items`` and the worst of ``find_leaks``.
 
     Of equally covered items the smallest is given. A clean row has a coverage of 0 and no item.
     """
@@ -78,8 +73,7 @@ def decontaminate(
 ) -> DataFrame:
     """The rows in which ``find_leaks`` finds nothing, with all their columns."""
     leaks = _leaks_by_row(docs, benchmark, min_coverage, min_match).where("coverage IS NOT NULL")
-    leaky = materialize(leaks.select("doc_id", "text_hash").distinct())
-    return docs.join(leaky, same_document(docs, leaky), "left_anti")
+    return without_documents(docs, materialize(leaks.select("doc_id", "text_hash").distinct()))
 
 
 @leaves_one_table
@@ -90,32 +84,18 @@ def _leaks_by_row(
     if min_match < 1:
         raise ValueError("a tile needs at least one word")
     with frugal_steps(docs.sparkSession):
-        items, measured = materialize_measured(
-            _items(benchmark, exact_threshold(min_coverage), min_match),
-            n_seeds=F.sum(F.size("seeds")),
-        )
-        seed_filter = _seed_filter(items, measured["n_seeds"] or 0)
-        excerpts = _excerpts(docs, seed_filter, min_match)
-        candidates = materialize(_candidates(excerpts, _seed_index(items, min_match)))
-        pairs = skew_join(
-            candidates.join(excerpts.select("row_number", "words", "starts", "ends"), "row_number"),
-            items.drop("seeds"),
-            "item_number",
-        )
+        items = materialize(_items(benchmark, exact_threshold(min_coverage), min_match))
+        rows = _with_hits(docs, items, min_match)
+        hits = rows.selectExpr("row_number", "inline(hits)")
+        candidates = materialize(_candidates(rows, _seed_index(items, min_match)))
         leaks = materialize(
-            pairs.withColumn("tiles", _tiles(min_match))
-            .withColumn("covered", F.expr("aggregate(tiles, 0, (sum, tile) -> sum + tile.length)"))
+            skew_join(_shared_hits(candidates, items, hits), items.drop("seeds"), "item_number")
+            .withColumn("tiles", _tiles(min_match))
+            .withColumn("covered", F.expr("aggregate(tiles.n_words, 0, (total, n) -> total + n)"))
             .where("covered >= needed")
-            .selectExpr(
-                "row_number",
-                "item_id",
-                "covered / size(item_words) AS coverage",
-                """array_sort(transform(tiles, tile -> struct(
-                    starts[tile.text_at] AS start, ends[tile.text_at + tile.length - 1] AS end,
-                    tile.item_at AS item_word, tile.length AS n_words))) AS tiles""",
-            )
+            .selectExpr("row_number", "item_id", "covered / size(item_words) AS coverage", "tiles")
         )
-    return excerpts.select("row_number", "doc_id", "text_hash").join(leaks, "row_number", "left")
+    return rows.drop("hits").join(leaks, "row_number", "left")
 
 
 def _items(benchmark: DataFrame, coverage: Fraction, min_match: int) -> DataFrame:
@@ -139,66 +119,36 @@ def _items(benchmark: DataFrame, coverage: Fraction, min_match: int) -> DataFram
     )
 
 
-def _seed_filter(items: DataFrame, n_seeds: int) -> np.ndarray:
-    """A Bloom filter in which all bits of a seed lie in one 64-bit word."""
-    n_words = min(1 << (8 * n_seeds).bit_length(), _MAX_FILTER_WORDS)
-    bits = " | ".join(f"shiftleft(1L, int(shiftright(seed, {at}) & 63))" for at in _BIT_FIELDS)
-    used = (
-        items.selectExpr("explode(seeds) AS seed")
-        .groupBy(F.expr(f"int(seed & {n_words - 1}) AS word"))
-        .agg(F.expr(f"bit_or({bits}) AS bits"))
-        .toArrow()
-    )
-    words = np.zeros(n_words, dtype=np.int64)
-    words[used["word"].to_numpy()] = used["bits"].to_numpy()
-    return words
-
-
-def _passes(seed_filter: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    seeds = hashes.view(np.int64)
-    words = seed_filter[seeds & (len(seed_filter) - 1)]
-    passed = words != 0
-    for at in _BIT_FIELDS:
-        left = np.flatnonzero(passed)
-        passed[left] = (words[left] >> ((seeds[left] >> at) & 63)) & 1
-    return passed
-
-
-def _excerpt_columns(texts: pa.Array, seed_filter: np.ndarray, width: int) -> dict[str, Lists]:
+def _hits(texts: pa.Array, seed_filter: np.ndarray, width: int) -> pa.ListArray:
     words, starts, ends, text_starts = plain_words(texts)
     seeds = window_hashes(words, width)
-    is_hit = _passes(seed_filter, seeds) & (words_left(words) >= width)
-    in_seed = np.zeros(len(seeds), dtype=bool)
-    in_seed[np.flatnonzero(is_hit)[:, None] + np.arange(width)] = True
-    # The word after each run stays as a blank, so that no tile bridges what is left out.
-    kept = in_seed | np.roll(in_seed, 1)
-    excerpt = words.where(kept)
-    excerpt.values[~in_seed[kept]] = BLANK
-    origins = text_starts[excerpt.owners()]
-    return {
-        "seeds": Lists(seeds, words.bounds).where(is_hit).distinct(),
-        "words": excerpt,
-        "starts": Lists(starts[kept] - origins, excerpt.bounds),
-        "ends": Lists(ends[kept] - origins, excerpt.bounds),
+    is_hit = bloom.passes(seed_filter, seeds) & (words_left(words) >= width)
+    found, places = Lists(seeds, words.bounds).where(is_hit), np.flatnonzero(is_hit)
+    owners = found.owners()
+    columns = {
+        "seed": found.values.view(np.int64),
+        "word": places - words.bounds[owners],
+        "start": starts[places] - text_starts[owners],
+        "end": ends[places + width - 1] - text_starts[owners],
     }
+    hits = pa.record_batch(columns).to_struct_array()
+    return pa.ListArray.from_arrays(found.bounds.astype(np.int32), hits)
 
 
-def _excerpts(docs: DataFrame, seed_filter: np.ndarray, min_match: int) -> DataFrame:
-    shared_filter = docs.sparkSession.sparkContext.broadcast(seed_filter)
+def _with_hits(docs: DataFrame, items: DataFrame, min_match: int) -> DataFrame:
+    """Each row's ``hits``: a ``seed``, the number of its first ``word``, and its code points."""
+    seed_filter = bloom.broadcast_filter(items.selectExpr("explode(seeds)"))
 
-    def excerpt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            found = _excerpt_columns(batch["text"], shared_filter.value, min_match)
-            lists = {name: column.to_arrow() for name, column in found.items()}
-            ids = {"doc_id": batch["doc_id"], "text_hash": batch["text_hash"]}
-            yield pa.record_batch(ids | lists)
+    @F.arrow_udf("array<struct<seed: long, word: long, start: long, end: long>>")
+    def find_hits(texts: pa.Array) -> pa.Array:
+        pieces = [_hits(texts[part], seed_filter.value, min_match) for part in slices(texts)]
+        return pa.concat_arrays(pieces)
 
-    texts = docs.select("doc_id", text_hash(), whole_text().alias("text"))
-    added = "seeds array<long>, words array<long>, starts array<long>, ends array<long>"
-    rows = texts.mapInArrow(excerpt, f"{texts.drop('text').schema.toDDL()}, {added}")
-    excerpts = materialize(rows.withColumn("row_number", F.monotonically_increasing_id()))
-    shared_filter.destroy()
-    return excerpts
+    number = F.monotonically_increasing_id().alias("row_number")
+    hits = find_hits(whole_text()).alias("hits")
+    rows = materialize(docs.select(number, "doc_id", text_hash(), hits))
+    seed_filter.destroy()
+    return rows
 
 
 def _seed_index(items: DataFrame, min_match: int) -> DataFrame:
@@ -226,8 +176,8 @@ def _seed_index(items: DataFrame, min_match: int) -> DataFrame:
     )
 
 
-def _candidates(excerpts: DataFrame, seed_index: DataFrame) -> DataFrame:
-    seeds = excerpts.selectExpr("row_number", "explode(seeds) AS seed")
+def _candidates(rows: DataFrame, seed_index: DataFrame) -> DataFrame:
+    seeds = rows.selectExpr("row_number", "explode(array_distinct(hits.seed)) AS seed")
     return (
         skew_join(seeds, seed_index, "seed")
         .groupBy("row_number", "item_number", "lacking")
@@ -237,14 +187,48 @@ def _candidates(excerpts: DataFrame, seed_index: DataFrame) -> DataFrame:
     )
 
 
+def _shared_hits(candidates: DataFrame, items: DataFrame, hits: DataFrame) -> DataFrame:
+    """For each candidate pair, the document's ``hits`` in the item, with their ``item_word``."""
+    pair = ["row_number", "item_number"]
+    seeds = (
+        skew_join(candidates, items.select("item_number", "seeds"), "item_number")
+        .selectExpr(*pair, "posexplode(seeds) AS (item_word, seed)")
+        .groupBy(*pair, "seed")
+        .agg(F.min("item_word").alias("item_word"))
+    )
+    # The hint keeps the planner from broadcasting exploded rows, whose size it does not know.
+    return materialize(
+        seeds.join(hits.hint("merge"), ["row_number", "seed"])
+        .groupBy(*pair)
+        .agg(F.expr("sort_array(collect_list(struct(word, item_word, start, end))) AS hits"))
+    )
+
+
+def _tile_pair(item: list[int], hits: list[dict], width: int) -> list[tuple[int, int, int, int]]:
+    """Rebuild the document's words under the hits, with a blank for each gap, and tile them."""
+    text, hit_at, reached = [], {}, 0
+    for hit in hits:
+        if hit["word"] > reached:
+            text.append(BLANK)
+        overlap = max(reached - hit["word"], 0)
+        hit_at[len(text) - overlap] = hit
+        text += item[hit["item_word"] + overlap : hit["item_word"] + width]
+        reached = hit["word"] + width
+    return sorted(
+        (hit_at[text_at]["start"], hit_at[text_at + length - width]["end"], item_at, length)
+        for item_at, text_at, length in greedy_tiles(item, text, width)
+    )
+
+
 def _tiles(min_match: int) -> Column:
-    tile_lists = pa.list_(pa.struct([(name, pa.int32()) for name in Tile._fields]))
+    names = ("start", "end", "item_word", "n_words")
+    tile_lists = pa.list_(pa.struct([(name, pa.int32()) for name in names]))
 
-    @F.arrow_udf("array<struct<item_at: int, text_at: int, length: int>>")
-    def tile(items: pa.Array, excerpts: pa.Array) -> pa.Array:
-        pairs = zip(items, excerpts, strict=True)
-        tiles = [greedy_tiles(item.as_py(), words.as_py(), min_match) for item, words in pairs]
+    @F.arrow_udf("array<struct<start: int, end: int, item_word: int, n_words: int>>")
+    def tile(items: pa.Array, shared_hits: pa.Array) -> pa.Array:
+        pairs = zip(items, shared_hits, strict=True)
+        tiles = [_tile_pair(item.as_py(), hits.as_py(), min_match) for item, hits in pairs]
         return pa.array(tiles, tile_lists)
 
     # The mark keeps the optimizer from tiling again for the filter on the result.
-    return tile.asNondeterministic()("item_words", "words")
+    return tile.asNondeterministic()("item_words", "hits")

@@ -5,6 +5,7 @@ import random
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from plaudit.llm import decontamination
 from plaudit.llm.tiling import greedy_tiles
@@ -87,6 +88,13 @@ def test_reordered_restyled_and_edited_items_are_caught_and_odd_rows_are_reporte
     assert tiles[4] == [(len(long_text), len(long_text + ITEM), 0, 40)]
 
 
+def test_a_document_can_hold_a_whole_large_benchmark(spark):
+    items = [prose(number, 30) for number in range(5_000)]
+    dump = documents(spark, [(1, "\n".join(items))])
+    leaks = decontamination.find_leaks(dump, frame(spark, enumerate(items), BENCHMARK))
+    assert_rows(leaks.groupBy("coverage", F.size("tiles")).count(), [(1.0, 1, len(items))])
+
+
 def test_decontaminating_keeps_clean_rows_whole(spark):
     docs = documents(spark, [(1, ITEM), (1, "other"), (2, None), (2, None), (None, ITEM)])
     kept = decontamination.decontaminate(docs, frame(spark, [(1, ITEM)], BENCHMARK))
