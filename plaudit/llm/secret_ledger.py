@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plaudit.filesystem import make_folder, without_wildcards
+from plaudit.llm.bloom import may_be_among
 from plaudit.llm.corpus import frugal_steps, whole_text
-from plaudit.plans.sizing import can_broadcast
 from plaudit.plans.skew import skew_join
 from plaudit.plans.workspace import discard, materialize, materialize_counted
 
@@ -52,14 +52,15 @@ class Rule:
     def spans(self, text: str) -> list[tuple[int, int]]:
         """The start and exclusive end of each whole match, in code points."""
         matches = re.finditer(self.pattern, text, re.ASCII)
-        return [found.span() for found in matches if len(found[self.group] or "") >= self.min_length]
+        return [one.span() for one in matches if len(one[self.group] or "") >= self.min_length]
 
 
 # Assigned credentials, cloud access key ids and long hexadecimal keys.
 BASE_RULES = (
     Rule(
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"(?i)(password|passwd|secret|token|api_?key)"
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         min_length=6,
         group=2,
     ),
@@ -121,10 +122,12 @@ class SecretLedger:
         """
         rows = docs.select(F.struct("*").alias("row"), _blob_id())
         self._scan_unseen(docs, rows)
-        found = skew_join(rows, self._findings(), "blob_id", "left")
-        leaky_text = F.when(F.isnotnull("findings"), whole_text("row.text"))
-        text = F.coalesce(_masked(leaky_text, F.col("findings"), marker), "row.text")
-        return found.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+        findings = self._findings()
+        is_suspect = _may_be_in(findings)
+        suspects = skew_join(materialize(rows.where(is_suspect)), findings, "blob_id", "left")
+        text = F.coalesce(_masked(whole_text("row.text"), F.col("findings"), marker), "row.text")
+        redacted = suspects.select(F.col("row").withField("text", text))
+        return rows.where(~is_suspect).select("row").union(redacted).select("row.*")
 
     def _rule_versions(self) -> Column:
         return F.lit([rule.version for rule in self._rules])
@@ -143,9 +146,8 @@ class SecretLedger:
             if n_pending:
                 blobs = versions.select(_blob_id(), whole_text().alias("text"))
                 # After the first run little is new, and the rest need not be shuffled.
-                if can_broadcast(pending):
-                    blobs = blobs.join(F.broadcast(pending), "blob_id", "left_semi")
-                unseen = blobs.dropDuplicates(["blob_id"]).join(pending, "blob_id")
+                fresh = blobs.where(_may_be_in(pending)).dropDuplicates(["blob_id"])
+                unseen = fresh.join(pending, "blob_id")
                 _scanned(unseen, self._rules).write.mode("append").parquet(self._folder)
             discard(pending)
 
@@ -155,7 +157,7 @@ class SecretLedger:
 
         def placed(hit: Column) -> Column:
             rule = F.array_position(self._rule_versions(), hit["rule_version"]).cast("int")
-            return F.struct(hit["start"].alias("start"), rule.alias("rule"), hit["end"].alias("end"))
+            return F.struct(hit.start.alias("start"), rule.alias("rule"), hit.end.alias("end"))
 
         def named(hit: Column) -> Column:
             return F.struct(F.element_at(kinds, hit["rule"]), hit["start"], hit["end"])
@@ -178,6 +180,10 @@ def _blob_id() -> Column:
     return F.unhex(F.sha2(whole_text(), 256)).alias("blob_id")
 
 
+def _may_be_in(blobs: DataFrame) -> Column:
+    return may_be_among(F.xxhash64("blob_id"), blobs.select(F.xxhash64("blob_id")))
+
+
 def _scanned(unseen: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """RE2 picks out the few blobs that match at all, and only these are searched for places."""
 
@@ -193,7 +199,7 @@ def _scanned(unseen: DataFrame, rules: Sequence[Rule]) -> DataFrame:
                     spans = rule.spans(texts[at].as_py())
                     hits[rows[at].as_py()] += [(version, *span) for span in spans]
             found = pa.array(hits, pa.list_(_HIT))
-            yield pa.record_batch({"blob_id": batch["blob_id"], "rule_versions": due, "hits": found})
+            yield batch.select(["blob_id", "rule_versions"]).append_column("hits", found)
 
     return unseen.mapInArrow(scan, _LEDGER_SCHEMA)
 

@@ -41,9 +41,10 @@ def scanned_pairs(ledger: SecretLedger) -> int:
 def test_every_row_gets_the_findings_of_its_own_text(either_spark, ledger):
     rows = [*enumerate(CASES), (0, HEX), (0, HEX), (None, HEX)]
     expected = CASES | {HEX: [("hex", 0, 32)]}
+    addresses = {text: hashlib.sha256((text or "").encode()).hexdigest() for text in expected}
     assert_rows(
         ledger.scan(documents(either_spark, rows)),
-        [(key, hashlib.sha256((text or "").encode()).hexdigest(), expected[text]) for key, text in rows],
+        [(doc_id, addresses[text], expected[text]) for doc_id, text in rows],
     )
 
 
