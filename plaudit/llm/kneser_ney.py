@@ -7,9 +7,11 @@ shift gives its context and a mask its suffix. Hashing such a number is one to o
 See Chen and Goodman, "An Empirical Study of Smoothing Techniques for Language Modeling", 1998.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -23,7 +25,8 @@ ORDER = 4
 
 # For each order from 1: sorted gram hashes and their discounted probabilities, then sorted context
 # hashes and the share that each context leaves to the order below.
-Model = list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
+Level = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
+Model = list[Level]
 
 _SYMBOL_BITS = 16
 _LETTERS = symbol_table(str.isalpha)
@@ -45,7 +48,7 @@ def character_grams(texts: pa.Array) -> Lists:
 
 
 def count_grams(texts: DataFrame) -> DataFrame:
-    """The number ``n`` of times that each ``gram`` occurs in each whole-number ``group`` of texts."""
+    """How often, ``n``, each ``gram`` occurs in each whole-number ``group`` of texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -67,35 +70,22 @@ def estimate_models(counts: DataFrame, max_grams: int) -> dict[int, Model]:
     A model stores up to ``max_grams`` grams, the most frequent. What the others would have had goes
     to the order below, so every distribution still sums to 1.
     """
-    levels = [counts.select("group", F.lit(ORDER).alias("order"), "gram", "n")]
-    for order in range(ORDER - 1, 0, -1):
-        # Below the top, a gram counts the different symbols that it follows.
-        suffix = F.col("gram").bitwiseAND(int(_mask(order))).alias("gram")
-        continued = levels[-1].groupBy("group", F.lit(order).cast("long").alias("order"), suffix)
-        levels.append(continued.agg(F.count("*").alias("n")))
-    grams = levels[0]
-    for level in levels[1:]:
-        grams = grams.union(level)
-    grams = materialize(grams.withColumn("context", F.shiftrightunsigned("gram", _SYMBOL_BITS)))
-
+    grams = materialize(_all_orders(counts))
     # One row per group, order and power of two, however large the corpus is.
     histogram = (
         grams.groupBy("group", "order", F.length(F.bin("n")).alias("magnitude"))
         .agg(F.count("*").alias("all"), *(F.count_if(grams.n == n).alias(f"n{n}") for n in (1, 2)))
         .toPandas()
     )
-    by_magnitude = histogram.groupby(["group", "magnitude"])["all"].sum()
-    from_the_top = by_magnitude.iloc[::-1].groupby("group").cumsum().reset_index()
-    too_rare = from_the_top[from_the_top["all"] > max_grams].groupby("group")["magnitude"].max()
-    pruned = F.lit(False)
-    for group, magnitude in too_rare.items():
-        pruned |= (F.col("group") == int(group)) & (F.col("n") < 2 ** int(magnitude))
+    if histogram.empty:
+        return {}
+    rare = histogram.groupby(["group", "order"])[["n1", "n2"]].sum()
+    discounts = ((rare.n1 + 1) / (rare.n1 + 2 * rare.n2 + 2)).clip(0.1, 0.9)
 
     context = ["group", "order", "context"]
     totals = materialize(grams.groupBy(*context).agg(F.sum("n").alias("total")))
-    stored = skew_join(grams.where(~pruned), totals, context).drop("context").toArrow().to_pandas()
-    rare = histogram.groupby(["group", "order"])[["n1", "n2"]].sum()
-    discounts = ((rare.n1 + 1) / (rare.n1 + 2 * rare.n2 + 2)).clip(0.1, 0.9)
+    kept = grams.where(F.col("n") >= F.lit(_lowest_counts(histogram, max_grams))[F.col("group")])
+    stored = skew_join(kept, totals, context).drop("context").toArrow().to_pandas()
 
     nothing = _level(stored.iloc[:0], 0.0)
     models = {int(group): [nothing] * ORDER for group in histogram["group"].unique()}
@@ -104,18 +94,19 @@ def estimate_models(counts: DataFrame, max_grams: int) -> dict[int, Model]:
     return models
 
 
-def probabilities(model: Model, grams: np.ndarray) -> np.ndarray:
-    """The probability of each gram's last symbol after the ones before it."""
-    result = np.full(len(grams), 2.0**-_SYMBOL_BITS)
-    for order, (known, discounted, contexts, left_over) in enumerate(model, 1):
-        suffixes, places = _distinct(grams & _mask(order))
-        own = _look_up(known, discounted, suffixes, 0.0)
-        share = _look_up(contexts, left_over, suffixes >> np.uint64(_SYMBOL_BITS), 1.0)
-        result = own[places] + share[places] * result
+def probabilities(models: Sequence[Model], grams: np.ndarray) -> np.ndarray:
+    """Under each model (row), the probability of each gram's last symbol after those before it."""
+    result = np.full((len(models), len(grams)), 2.0**-_SYMBOL_BITS)
+    for order, levels in enumerate(zip(*models, strict=True), 1):
+        suffixes, by_suffix = _distinct(mix(grams & _mask(order)))
+        prefixes, by_prefix = _distinct(mix((grams & _mask(order)) >> np.uint64(_SYMBOL_BITS)))
+        for row, (known, discounted, contexts, left_over) in zip(result, levels, strict=True):
+            row *= _look_up(contexts, left_over, prefixes, 1.0)[by_prefix]
+            row += _look_up(known, discounted, suffixes, 0.0)[by_suffix]
     return result
 
 
-def cross_entropies(models: list[Model], texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def cross_entropies(models: Sequence[Model], texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bits per symbol of each text (row) under each model (column), and each text's symbols."""
     bits, lengths = np.zeros((len(texts), len(models))), np.zeros(len(texts), dtype=np.int64)
     for part in slices(texts, _SLICE_BYTES):
@@ -123,12 +114,33 @@ def cross_entropies(models: list[Model], texts: pa.Array) -> tuple[np.ndarray, n
         distinct, places = _distinct(grams.values)
         lengths[part] = grams.sizes()
         rows = np.flatnonzero(lengths[part])
-        for column, model in enumerate(models if len(rows) else ()):
-            surprises = -np.log2(probabilities(model, distinct))
+        for column, surprises in enumerate(-np.log2(probabilities(models, distinct))):
             bits[part.start + rows, column] = np.add.reduceat(surprises[places], grams.bounds[rows])
     return bits / np.maximum(lengths, 1)[:, None], lengths
 
 
+def _all_orders(counts: DataFrame) -> DataFrame:
+    """The counts with those of the lower orders, where a gram counts the symbols it follows."""
+    levels = [counts.select("group", F.lit(ORDER).alias("order"), "gram", "n")]
+    for order in range(ORDER - 1, 0, -1):
+        suffixes = levels[-1].withColumns(
+            {"order": F.lit(order), "gram": F.col("gram").bitwiseAND(int(_mask(order)))}
+        )
+        levels.append(suffixes.groupBy("group", "order", "gram").agg(F.count("*").alias("n")))
+    context = F.shiftrightunsigned("gram", _SYMBOL_BITS)
+    return reduce(DataFrame.union, levels).withColumn("context", context)
+
+
+def _lowest_counts(histogram: pd.DataFrame, max_grams: int) -> list[int]:
+    """For each group, the least power of two that at most ``max_grams`` of its counts reach."""
+    lowest = [1] * (histogram["group"].max() + 1)
+    by_magnitude = histogram.groupby(["group", "magnitude"])["all"].sum()
+    for (group, magnitude), n_grams in by_magnitude.iloc[::-1].groupby("group").cumsum().items():
+        if n_grams > max_grams:
+            lowest[group] = max(lowest[group], 2 ** int(magnitude))
+    return lowest
+
+
 def _mask(order: int) -> np.uint64:
     return np.uint64((1 << _SYMBOL_BITS * order) - 1)
 
@@ -138,7 +150,7 @@ def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
 
 
-def _level(rows, discount: float) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _level(rows: pd.DataFrame, discount: float) -> Level:
     grams = rows["gram"].to_numpy().view(np.uint64)
     order = np.argsort(mix(grams))
     grams, discounted = grams[order], ((rows["n"] - discount) / rows["total"]).to_numpy()[order]
@@ -147,9 +159,10 @@ def _level(rows, discount: float) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
     return mix(grams), discounted, contexts, left_over
 
 
-def _look_up(hashes: np.ndarray, values: np.ndarray, keys: np.ndarray, absent: float) -> np.ndarray:
+def _look_up(
+    hashes: np.ndarray, values: np.ndarray, wanted: np.ndarray, absent: float
+) -> np.ndarray:
     if not len(hashes):
-        return np.full(len(keys), absent)
-    wanted = mix(keys)
+        return np.full(len(wanted), absent)
     places = np.minimum(np.searchsorted(hashes, wanted), len(hashes) - 1)
     return np.where(hashes[places] == wanted, values[places], absent)

@@ -1,6 +1,8 @@
-"""Language identification: the character model with the lowest cross-entropy wins, unless it is poor.
+"""Language identification: the character model with the lowest cross-entropy wins.
 
-To learn what is poor, a tenth of the labelled texts is first scored by models that have not seen it.
+A text that even this model fits poorly is rejected. So that a mislabelled text cannot vouch for
+itself, all texts fall into two halves by their hash, and each half is judged by the models of the
+other. That also makes every labelled text a fair example of how well its language usually fits.
 """
 
 from dataclasses import dataclass
@@ -18,7 +20,9 @@ UNDETERMINED = "und"
 
 # With ``max_grams``, this bounds the broadcast models.
 _MAX_LANGUAGES = 1000
-_CALIBRATION_FOLDS = 10
+
+# A text that costs this many times the bits of a typical one is foreign, whatever its label says.
+_FOREIGN_RATIO = 2.0
 
 # A mean over n symbols is noisy, so a text is allowed this many bits more, over the root of n.
 _NOISE_BITS = 6.0
@@ -26,10 +30,10 @@ _NOISE_BITS = 6.0
 
 @dataclass(frozen=True)
 class Language:
-    """A language's model, the bits per symbol of its typical text, and the most that is accepted."""
+    """The model that judges each half, the bits per symbol of a typical text, and their limit."""
 
     name: str
-    model: Model
+    judges: tuple[Model, Model]
     typical_bits: float | None
     limit_bits: float | None
 
@@ -39,9 +43,10 @@ def fit_languages(
 ) -> list[Language]:
     """Learn the languages of the column ``lang`` from all texts that have one.
 
-    A language's limit rejects at most ``false_reject_rate`` of its own held-back texts, and lies at
+    A language's limit rejects ``false_reject_rate`` of its own texts, within two bounds. It lies at
     least halfway from them to how they score under the best other language, which is how text in
-    an unknown language would look. A language with no held-back text rejects nothing.
+    an unknown language would look, and at most at twice their typical bits. A language whose texts
+    all fall into one half cannot be calibrated, and rejects nothing.
 
     The languages share a store of ``max_grams`` grams equally. Rows with a null ``lang`` or without
     letters teach nothing, repeated rows count again, and an empty table gives no language.
@@ -55,24 +60,17 @@ def fit_languages(
     if not names:
         return []
 
-    number = (F.array_position(F.lit(names), F.col("lang")) - 1).cast("int")
-    is_held_back = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0
     with short_lived_tables(), frugal_steps(docs.sparkSession):
-        texts = labelled.withColumn("group", 2 * number + is_held_back.cast("int"))
-        # A language's even model leaves the held-back texts out, and its odd one has them all.
-        counts = materialize(
-            count_grams(texts)
-            .selectExpr("explode(sequence(group, group | 1)) AS group", "gram", "n")
-            .groupBy("group", "gram")
-            .agg(F.sum("n").alias("n"))
-        )
-        models = estimate_models(counts, max_grams // len(names))
-        trial = {name: models[2 * at] for at, name in enumerate(names) if 2 * at in models}
-        levels = _calibrate(labelled.where(is_held_back), trial, false_reject_rate) if trial else {}
+        counts = materialize(count_grams(labelled.withColumn("group", 2 * _place(names) + _half())))
+        models = estimate_models(counts, max_grams // (2 * len(names)))
+        halves = {
+            name: (models.get(2 * at), models.get(2 * at + 1)) for at, name in enumerate(names)
+        }
+        judges = {name: (b or a, a or b) for name, (a, b) in halves.items() if a or b}
+        levels = _calibrate(labelled, judges, false_reject_rate) if judges else {}
     return [
-        Language(name, models[2 * at + 1], *levels.get(name, (None, None)))
-        for at, name in enumerate(names)
-        if 2 * at + 1 in models
+        Language(name, own, *(levels[name] if all(halves[name]) else (None, None)))
+        for name, own in judges.items()
     ]
 
 
@@ -83,8 +81,9 @@ def identify_languages(docs: DataFrame, languages: list[Language]) -> DataFrame:
     if the text is ``rejected``. ``score`` is 0.99 for a typical text of it, 0.5 at its limit, and
     falls further as other languages come close.
 
-    A null text or one without letters is ``und``, scores 0 and is rejected. So is every text if no
-    language was learned. Repeated rows and null ids are passed on, and other columns are ignored.
+    A null text or one without letters is ``und``, scores 0 and is rejected. If no language was
+    learned, the other texts are ``und`` too but cannot be judged, and stay. Repeated rows and null
+    ids are passed on, and other columns are ignored.
     """
     verdict = _verdict(docs.sparkSession, languages).alias("verdict")
     return docs.select("doc_id", verdict).select("doc_id", "verdict.*")
@@ -99,19 +98,38 @@ def _allowance(lengths: np.ndarray) -> np.ndarray:
     return _NOISE_BITS / np.sqrt(np.maximum(lengths, 1))
 
 
+def _half() -> Column:
+    return F.pmod(F.xxhash64(whole_text()), F.lit(2)).cast("int")
+
+
+def _place(names: list[str]) -> Column:
+    return (F.array_position(F.lit(names), F.col("lang")) - 1).cast("int")
+
+
+def _judged(
+    judges: list[tuple[Model, Model]], texts: pa.Array, halves: pa.Array
+) -> tuple[np.ndarray, np.ndarray]:
+    """``cross_entropies``, with each text under the models for its half."""
+    bits, lengths = np.zeros((len(texts), len(judges))), np.zeros(len(texts), dtype=np.int64)
+    for half, models in enumerate(zip(*judges, strict=True)):
+        rows = halves.to_numpy() == half
+        if rows.any():
+            bits[rows], lengths[rows] = cross_entropies(models, texts.filter(rows))
+    return bits, lengths
+
+
 def _calibrate(
-    held_back: DataFrame, trial: dict[str, Model], false_reject_rate: float
+    labelled: DataFrame, judges: dict[str, tuple[Model, Model]], false_reject_rate: float
 ) -> dict[str, tuple[float, float]]:
     """The typical and the limiting bits per symbol of each language."""
-    models = held_back.sparkSession.sparkContext.broadcast(list(trial.values()))
+    models = labelled.sparkSession.sparkContext.broadcast(list(judges.values()))
 
     @F.arrow_udf("own double, excess double, rival double")
-    def measure(texts: pa.Array, numbers: pa.Array) -> pa.Array:
-        bits, lengths = cross_entropies(models.value, texts)
+    def measure(texts: pa.Array, halves: pa.Array, numbers: pa.Array) -> pa.Array:
+        bits, lengths = _judged(models.value, texts, halves)
         cells = np.arange(len(texts)), numbers.to_numpy()
         own = bits[cells]
-        # Text in an unknown language is taken to cost at most twice as much as known text.
-        bits[cells] = 2 * own
+        bits[cells] = _FOREIGN_RATIO * own
         columns = [own, own - _allowance(lengths), bits.min(axis=1)]
         names = ["own", "excess", "rival"]
         return pa.StructArray.from_arrays(columns, names, mask=pa.array(lengths == 0))
@@ -120,13 +138,14 @@ def _calibrate(
         # Rounding bounds the distinct values that an exact percentile holds.
         return F.percentile(F.round(f"bits.{name}", 2), share)
 
-    number = F.array_position(F.lit(list(trial)), F.col("lang")) - 1
-    halfway = (quantile("own", 0.5) + quantile("rival", 0.5)) / 2
+    number, median = _place(list(judges)), quantile("own", 0.5)
+    halfway = (median + quantile("rival", 0.5)) / 2
+    tolerated = quantile("excess", 1 - false_reject_rate) + 0.01
     levels = (
-        held_back.where(number >= 0)
-        .select("lang", measure("text", number).alias("bits"))
+        labelled.where(number >= 0)
+        .select("lang", measure("text", _half(), number).alias("bits"))
         .groupBy("lang")
-        .agg(quantile("own", 0.5), F.greatest(halfway, quantile("excess", 1 - false_reject_rate) + 0.01))
+        .agg(median, F.least(F.greatest(halfway, tolerated), _FOREIGN_RATIO * median))
         .collect()
     )
     models.destroy()
@@ -136,16 +155,17 @@ def _calibrate(
 def _verdict(spark: SparkSession, languages: list[Language]) -> Column:
     fields = "struct<lang_pred: string, score: double, rejected: boolean, cross_entropy: double>"
     if not languages:
-        return F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.lit(True), F.lit(None)).cast(fields)
+        lacks_letters = ~whole_text().rlike(r"\p{L}")
+        return F.struct(F.lit(UNDETERMINED), F.lit(0.0), lacks_letters, F.lit(None)).cast(fields)
 
-    models = spark.sparkContext.broadcast([language.model for language in languages])
+    models = spark.sparkContext.broadcast([language.judges for language in languages])
     names = np.array([language.name for language in languages], dtype=object)
     typical = np.array([language.typical_bits for language in languages], dtype=float)
     limits = np.array([language.limit_bits for language in languages], dtype=float)
 
     @F.arrow_udf(fields)
-    def judge(texts: pa.Array) -> pa.Array:
-        bits, lengths = cross_entropies(models.value, texts)
+    def judge(texts: pa.Array, halves: pa.Array) -> pa.Array:
+        bits, lengths = _judged(models.value, texts, halves)
         best, lowest, has_letters = bits.argmin(axis=1), bits.min(axis=1), lengths > 0
         room = limits[best] + _allowance(lengths) - lowest
         log_odds = np.log(99) * room / np.maximum(limits - typical, 0.01)[best]
@@ -159,4 +179,4 @@ def _verdict(spark: SparkSession, languages: list[Language]) -> Column:
         }
         return pa.record_batch(columns).to_struct_array()
 
-    return judge(whole_text())
+    return judge(whole_text(), _half())

@@ -13,11 +13,13 @@ from tests.llm.samples import documents, prose
 from tests.support import assert_rows, frame
 
 SYLLABLES = {"ka": "ka lo mi ne ru sa", "zu": "sch ung ei zü ber ach", "да": "да не то жи вы ло"}
+MISLABELLED = prose("junk", 60, "x y q w f o g j p")
 TRAINING = ["Abab, cab! 12 Éa", "bab  cabab", "", "a", prose("training", 60)]
 
 
 def model_of(spark, max_grams: int):
-    counts = kneser_ney.count_grams(frame(spark, [(0, t) for t in TRAINING], "group int, text string"))
+    texts = frame(spark, [(0, text) for text in TRAINING], "group int, text string")
+    counts = kneser_ney.count_grams(texts)
     return kneser_ney.estimate_models(counts, max_grams)[0]
 
 
@@ -52,14 +54,14 @@ def test_a_pruned_model_is_small_and_still_a_distribution(spark):
     assert 0 < sum(len(level[0]) for level in model) <= 120
     for gram in kneser_ney.character_grams(pa.array(["the kalo xy"])).values:
         followers = (gram & ~np.uint64(0xFFFF)) + np.arange(1 << 16, dtype=np.uint64)
-        assert kneser_ney.probabilities(model, followers).sum() == pytest.approx(1)
+        assert kneser_ney.probabilities([model], followers).sum() == pytest.approx(1)
 
 
 @pytest.fixture(scope="module")
 def languages(spark):
     rows = [(at, prose(at, 40, own), name) for name, own in SYLLABLES.items() for at in range(80)]
     odd = [(None, None, "ka"), (1, "123", "digits"), (1, prose(1, 40, "xq wj"), None), rows[0]]
-    return language.fit_languages(documents(spark, rows + odd))
+    return language.fit_languages(documents(spark, [*rows, *odd, (2, MISLABELLED, "ka")]))
 
 
 def test_unseen_texts_get_their_language_whatever_their_label_says(spark, languages):
@@ -74,7 +76,7 @@ def test_unseen_texts_get_their_language_whatever_their_label_says(spark, langua
 def test_unknown_languages_and_texts_without_letters_are_rejected(spark, languages):
     late_majority = prose(1, 2_000, SYLLABLES["ka"]) + prose(2, 150_000, SYLLABLES["zu"])
     accepted = [(1, late_majority), *[(None, "SCHUNG, BERACH!")] * 2]
-    unknown = [(2, prose(3, 50, "xy qw fo gj pp")), (3, "αβγδ εζηθ " * 20)]
+    unknown = [(2, MISLABELLED), (3, "αβγδ εζηθ " * 20)]
     letterless = [(4, None), (5, ""), (6, "12 … 😀")]
     docs = documents(spark, accepted + unknown + letterless)
 
@@ -82,12 +84,13 @@ def test_unknown_languages_and_texts_without_letters_are_rejected(spark, languag
     assert found[1].lang_pred == found[None].lang_pred == "zu"
     assert all(found[key].lang_pred in SYLLABLES and found[key].score < 0.5 for key, _ in unknown)
     assert all(found[key][1:] == ("und", 0, True, None) for key, _ in letterless)
-    assert_rows(language.keep_known_languages(docs, languages), documents(spark, accepted).collect())
+    kept = language.keep_known_languages(docs, languages)
+    assert_rows(kept, documents(spark, accepted).collect())
 
 
 def test_one_text_is_enough_to_learn_from_and_none_gives_no_language(spark):
     docs, nothing = documents(spark, [(1, "kalo mine", "ka")]), documents(spark, [])
-    for training, verdict in [(docs, ("ka", False)), (nothing, ("und", True))]:
+    for training, verdict in [(docs, ("ka", False)), (nothing, ("und", False))]:
         languages = language.fit_languages(training)
         found = language.identify_languages(docs, languages)
         assert_rows(found.select("lang_pred", "rejected"), [verdict])
