@@ -19,6 +19,9 @@ _CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]+)[^\r\n]*\r\n")
 # HTML requires a page to declare its encoding within this many bytes.
 _DECLARATION_BYTES = 1024
 
+# A payload that inflates beyond this is taken for a decompression bomb.
+_MAX_INFLATED_BYTES = 1 << 28
+
 # The elements that start a new line of text, and those that point to another resource.
 _BLOCKS = frozenset(
     """
@@ -35,10 +38,13 @@ def entity_body(payload: bytes, codings: str) -> bytes | None:
         if coding == "chunked":
             payload = _joined_chunks(payload)
         elif coding in ("gzip", "x-gzip", "deflate"):
+            inflater = zlib.decompressobj(zlib.MAX_WBITS + 32)
             try:
-                payload = zlib.decompressobj(zlib.MAX_WBITS + 32).decompress(payload)
+                payload = inflater.decompress(payload, _MAX_INFLATED_BYTES)
             except zlib.error:
                 return None
+            if inflater.unconsumed_tail:
+                return None
         elif coding != "identity":
             return None
     return payload

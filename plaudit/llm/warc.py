@@ -52,7 +52,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """The ``file`` and the bytes of each ``record`` of WARC files, plain or gzipped.
 
     A task holds one file, as stored, at a time. A last record that is cut short is passed on, and
-    lines between records are skipped.
+    lines between records are skipped. A damaged gzip file fails the job.
     """
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,9 +74,9 @@ def derive_records(records: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     the response, its digests, title and links. A conversion is the visible text.
 
     A response that is cut short or contradicts its SHA-1 or SHA-256 digests is derived with
-    ``source_intact`` false. One that is neither HTML nor plain text, or cannot be decompressed, gets
-    metadata only, and an empty page gets an empty conversion. Nulls and all other records give no
-    row. Repeated rows give repeated records, and other columns are ignored.
+    ``source_intact`` false. One that is neither HTML nor plain text, or cannot be decompressed,
+    gets metadata only, and an empty page gets an empty conversion. Nulls and all other records give
+    no row. Repeated rows give repeated records, and other columns are ignored.
     """
     responses = _responses(records.select(F.struct(*keys).alias("keys"), "record"))
     # A struct without fields cannot be expanded.
@@ -85,7 +85,7 @@ def derive_records(records: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     is_metadata = F.col("record_type") == "metadata"
 
     def derived_id(record_type: Column) -> Column:
-        return record_id(record_type, F.col("refers_to"), F.col("target_uri"), F.col("block_digest"))
+        return record_id(record_type, *map(F.col, ("refers_to", "target_uri", "block_digest")))
 
     header = header_block(
         {
@@ -116,7 +116,7 @@ def derive_records(records: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 
 def write_archives(derived: DataFrame, folder: str, compression: str = "gzip") -> None:
-    """Write derived records as WARC files, in a subfolder per record type. The folder must be new."""
+    """Write derived records as WARC files into a new folder, with a subfolder per record type."""
     records = derived.select("record_type", F.concat("header", "content").alias("record"))
     records.write.partitionBy("record_type").text(str(folder), compression, lineSep=BLANK_LINE)
 
@@ -191,11 +191,13 @@ def _responses(records: DataFrame) -> DataFrame:
         .withColumn("warc", _unfolded("raw_warc"))
         .withColumn("block", block)
         .withColumn("raw_http", _head("block"))
-        .withColumns({"http": _unfolded("raw_http"), "payload": F.substr("block", _after("raw_http"))})
+        .withColumn("http", _unfolded("raw_http"))
+        .withColumn("payload", F.substr("block", _after("raw_http")))
+        .withColumn("payload_length", F.length("payload"))
         .withColumn("block_digest", labelled_digest(F.col("block")))
         .withColumn("source_digest", labelled_digest(F.col("payload")))
-        .withColumns({name: F.nullif(_field("warc", field), F.lit("")) for name, field in named.items()})
-        .withColumns({"source_intact": is_intact, "payload_length": F.length("payload"), "page": page})
+        .withColumns({key: F.nullif(_field("warc", named[key]), F.lit("")) for key in named})
+        .withColumns({"source_intact": is_intact, "page": page})
     )
 
 
