@@ -26,7 +26,7 @@ _TURN_KEY = ["conv_id", "is_unnumbered", "number", "digest"]
 
 @dataclass(frozen=True)
 class ChatTemplate:
-    """A turn is ``opening``, its role and a line break, then its text, ``closing`` and a line break."""
+    """A turn is ``opening`` and its role on one line, then its text and ``closing`` on the next."""
 
     opening: str = "<|im_start|>"
     closing: str = "<|im_end|>"
@@ -34,7 +34,7 @@ class ChatTemplate:
 
 
 def maximal_conversations(turns: DataFrame) -> DataFrame:
-    """``conv_id``, ``n_turns`` and ``n_copies`` of the conversations that no longer one begins with.
+    """``conv_id``, ``n_turns`` and ``n_copies`` of the conversations that no other extends.
 
     Of equal conversations the smallest id stays. Branches that share only a beginning both stay.
     An empty log gives no rows.
@@ -46,7 +46,7 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
 def render_conversations(
     turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = 1024
 ) -> DataFrame:
-    """The ``maximal_conversations`` as ``text``, with the ``trained_spans`` that a loss should cover.
+    """The ``maximal_conversations`` as ``text``, with the ``trained_spans`` that a loss covers.
 
     A conversation is one row, with ``part`` 0, unless it is longer than ``turns_per_part``. Then
     its parts, in order, make up the whole text, so no task ever holds an endless conversation. A

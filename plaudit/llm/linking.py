@@ -3,7 +3,7 @@
 The functions here pass three kinds of table:
 
 - *sets*: a ``node`` and its ``elements``, as packed sorted hashes;
-- *members*: a ``bucket`` and a ``node`` in it, with the node's ``size`` and its ``priority`` as hub;
+- *members*: a ``bucket`` and a ``node`` in it, with the node's ``size`` and ``priority`` as a hub;
 - *labels*: a ``node`` and its ``label``, one node of the class that it is known to be in.
 """
 
@@ -134,9 +134,8 @@ def with_classes(rows: DataFrame, nodes: DataFrame, labels: DataFrame) -> DataFr
         .drop("digest")
     )
     order = F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", "text_hash", "row_number")
-    leaders = materialize(
-        labelled.groupBy("label").agg(F.min(order).alias("leader"), F.count("*").alias("class_size"))
-    )
+    summary = F.min(order).alias("leader"), F.count("*").alias("class_size")
+    leaders = materialize(labelled.groupBy("label").agg(*summary))
     return (
         skew_join(labelled, leaders, "label")
         .selectExpr("*", "leader.doc_id AS class_id", "leader.row_number = row_number AS leads")

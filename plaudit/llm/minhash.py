@@ -34,7 +34,7 @@ from plaudit.plans.workspace import discard, leaves_one_table, materialize, mate
 
 _BINS_PER_BAND = 5
 
-# The bands are as many as it takes for a pair exactly at the threshold to miss them all this rarely.
+# There are as many bands as it takes for a pair right at the threshold to miss all this rarely.
 _MISS_RATE = 1e-6
 _LOWEST_THRESHOLD = 0.6
 
@@ -168,7 +168,8 @@ def _groups(docs: DataFrame, threshold: float, width: int) -> DataFrame:
         _sketches(docs, threshold, width).withColumn("row_number", F.monotonically_increasing_id())
     )
     first = F.expr("min(struct(row_number AS node, doc_id, text_hash, size, buckets)) AS first")
-    nodes = materialize(rows.where("size > 0").groupBy("digest").agg(first).select("digest", "first.*"))
+    distinct_sets = rows.where("size > 0").groupBy("digest").agg(first)
+    nodes = materialize(distinct_sets.select("digest", "first.*"))
 
     entries = nodes.selectExpr("explode(buckets) AS bucket", "node", "size", "-node AS priority")
     shared = materialize(entries.groupBy("bucket").count().where("count > 1").select("bucket"))

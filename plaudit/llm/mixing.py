@@ -45,18 +45,19 @@ class Recipe:
 
 
 def repeating_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
-    """A ``weight`` for each ``source``: the pattern, repeated in code point order with null last."""
+    """A ``weight`` for each ``source``: the pattern, repeated in code point order, null last."""
     ranked = rank_all(docs.select("source").distinct(), [F.asc_nulls_last("source")], first_rank=0)
     weights = F.lit([float(weight) for weight in pattern])
     return ranked.select("source", weights[F.col("rank") % len(pattern)].alias("weight"))
 
 
 def allocate(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
-    """For each row: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``, ``copies``, ``source``.
+    """Each row's ``doc_id``, ``size``, ``source_size``, ``target``, ``taken`` and ``copies``.
 
-    Sizes count the words between ASCII white space. The sources share the budget by ``weights``
-    (``source``, ``weight``). A target stops at ``max_copies`` times its source, and the excess is
-    shared again. A source's ``taken`` words miss its target by at most half a document.
+    Its ``source`` comes last. Sizes count the words between ASCII white space. The sources share
+    the budget by ``weights`` (``source``, ``weight``). A target stops at ``max_copies`` times its
+    source, and the excess is shared again. A source's ``taken`` words miss its target by at most
+    half a document.
 
     Null is a source like any other, and one without a positive weight gives nothing. A null, empty
     or blank text has size 0 and no copy. Repeats of a row each count, and are drawn as one. Other

@@ -123,7 +123,8 @@ def _possible_members(index: DataFrame, threshold: Fraction) -> DataFrame:
     ``reach`` is the number of its elements from that one on.
     """
     fits_before = suffices(F.col("longest_before"), "size", "longest_before", threshold)
-    partitions = F.array_compact(F.array("partition_start", F.when(fits_before, index.previous_start)))
+    before = F.when(fits_before, F.col("previous_start"))
+    partitions = F.array_compact(F.array("partition_start", before))
     entries = (
         index.withColumn("longest_before", F.col("partition_start") - 1)
         .select("node", "size", "priority", "prefix", F.explode(partitions).alias("shortest"))

@@ -59,7 +59,9 @@ def _numbers(value: Column, pattern: str = "[0-9]") -> Column:
 def _refill(value: Column, pattern: str, pieces: Column) -> Column:
     """Replace the matches of ``pattern`` by ``pieces``, in order."""
     joined = F.zip_with(
-        F.split(value, pattern), pieces, lambda gap, piece: F.concat_ws("", gap, piece.cast("string"))
+        F.split(value, pattern),
+        pieces,
+        lambda gap, piece: F.concat_ws("", gap, piece.cast("string")),
     )
     return F.array_join(joined, "")
 
@@ -103,7 +105,8 @@ def _date_format(layout: str, shape: str) -> Format:
 
     def day_number(value: Column) -> Column:
         year, month, day = (
-            F.substring(value, layout.index(field) + 1, len(field)) for field in ("yyyy", "MM", "dd")
+            F.substring(value, layout.index(field) + 1, len(field))
+            for field in ("yyyy", "MM", "dd")
         )
         return F.datediff(F.concat_ws("-", year, month, day).try_cast("date"), F.lit(_FIRST_DAY))
 
@@ -232,7 +235,8 @@ def feistel(symbols: Column, radices: Column, tweak: Column, key: str, direction
 
     def one_pass(state: Column, number: Column) -> Column:
         resting = F.filter(state, lambda _, at: at % 2 != number % 2)
-        message = F.concat_ws("|", secret, tweak, *(x.cast("string") for x in (radices, number, resting)))
+        inputs = (part.cast("string") for part in (radices, number, resting))
+        message = F.concat_ws("|", secret, tweak, *inputs)
 
         def shifted(prefix: Column, symbol: Column, at: Column) -> Column:
             digest = F.sha2(F.concat(prefix, at.cast("string")), 256)
@@ -240,7 +244,10 @@ def feistel(symbols: Column, radices: Column, tweak: Column, key: str, direction
             moved = F.pmod(symbol + shift, radices[at]).cast("int")
             return F.when(at % 2 == number % 2, moved).otherwise(symbol)
 
-        return _with(message, lambda prefix: F.transform(state, lambda x, at: shifted(prefix, x, at)))
+        return _with(
+            message,
+            lambda prefix: F.transform(state, lambda symbol, at: shifted(prefix, symbol, at)),
+        )
 
     passes = F.lit(list(range(_FEISTEL_PASSES))[::direction])
     return F.aggregate(passes, symbols.cast("array<int>"), one_pass)
@@ -285,6 +292,7 @@ def _rewrite(docs: DataFrame, key: str, formats: Sequence[Format], direction: in
     return (
         docs.select(F.struct("*").alias("row"))
         .select("row", matches.alias("found"))
-        .select(F.col("row").withField("text", rewritten).withField("replaced", replaced).alias("row"))
+        .withColumn("row", F.col("row").withField("text", rewritten))
+        .withColumn("row", F.col("row").withField("replaced", replaced))
         .select("row.*")
     )

@@ -36,7 +36,9 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("findings", lambda finding: finding["kind"].isin(*kinds))
 
     def listed(findings: Column) -> Column:
-        spans = F.transform(findings, lambda at: F.format_string("%s:%d:%d", at.kind, at.start, at.end))
+        spans = F.transform(
+            findings, lambda found: F.format_string("%s:%d:%d", found.kind, found.start, found.end)
+        )
         return F.array_join(spans, ",")
 
     kinds = [rule.kind for rule in BASE_RULES]
@@ -57,7 +59,8 @@ def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     with which anyone can undo the result.
     """
     key = spark.conf.get(PSEUDONYM_KEY_SETTING, None) or _TRIAL_KEY
-    rewritten = pseudonyms.pseudonymize(read_documents(spark, data_dir).select("doc_id", "text"), key)
+    texts = read_documents(spark, data_dir).select("doc_id", "text")
+    rewritten = pseudonyms.pseudonymize(texts, key)
     return rewritten.selectExpr("doc_id", "text", "size(replaced) AS n_replaced", "replaced")
 
 

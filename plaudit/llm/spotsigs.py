@@ -47,7 +47,7 @@ class SpotSigs:
 
     A signature is an anchor and ``chain_length`` content words after it, taking every
     ``distance``-th. Anchors and ``stop_words`` are not content. A text with fewer than
-    ``min_spots`` signatures is not prose that the anchors know, and in it every word starts a chain.
+    ``min_spots`` signatures is not prose that the anchors know, so its every word starts a chain.
     """
 
     anchors: Sequence[str] = ANCHORS
@@ -91,8 +91,8 @@ def similar_documents(
     """For each row: ``doc_id``, ``n_signatures``, ``class_id`` and ``class_size``.
 
     Documents whose fingerprints have a likeness of at least ``threshold`` are linked, and
-    ``class_id`` is the smallest ``doc_id`` that links lead to. The search is exact: fingerprints are
-    partitioned by length and pruned only by bounds that cannot lose a link.
+    ``class_id`` is the smallest ``doc_id`` that links lead to. The search is exact: fingerprints
+    are partitioned by length and pruned only by bounds that cannot lose a link.
 
     Equal texts, null and empty ones too, share a class. A repeated row counts again, a null id
     sorts last, other columns are ignored, and an empty table gives no rows.
@@ -104,8 +104,9 @@ def similar_documents(
 @leaves_one_table
 def _classes(docs: DataFrame, threshold: float, scheme: SpotSigs) -> DataFrame:
     limit = linking.exact_threshold(threshold)
+    elements = fingerprint("text", scheme).alias("elements")
     rows = materialize(
-        docs.select("doc_id", text_hash(), fingerprint("text", scheme).alias("elements")).selectExpr(
+        docs.select("doc_id", text_hash(), elements).selectExpr(
             "*",
             "unhex(left(sha2(elements, 256), 32)) AS digest",
             "length(elements) div 8 AS n_signatures",

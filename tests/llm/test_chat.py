@@ -11,7 +11,8 @@ TEMPLATE = chat.ChatTemplate("<<", ">>", trained_role="bot")
 
 
 def log(spark, rows):
-    return with_clashing_columns(frame(spark, rows, "conv_id long, turn long, role string, text string"))
+    schema = "conv_id long, turn long, role string, text string"
+    return with_clashing_columns(frame(spark, rows, schema))
 
 
 def test_the_conversations_that_stay_are_those_that_no_other_extends(either_spark):
@@ -26,7 +27,9 @@ def test_the_conversations_that_stay_are_those_that_no_other_extends(either_spar
     rng.shuffle(rows)
     prefixes = {talk[:length] for talk in talks for length in range(len(talk))}
     expected = [
-        (talks.index(talk), len(talk), n) for talk, n in Counter(talks).items() if talk not in prefixes
+        (talks.index(talk), len(talk), n_copies)
+        for talk, n_copies in Counter(talks).items()
+        if talk not in prefixes
     ]
     assert_rows(chat.maximal_conversations(log(either_spark, rows)), expected)
 

@@ -1,4 +1,4 @@
-"""The pipeline on a made-up corpus with one planted case per stage. The credential is made up too."""
+"""The pipeline, with one planted case per stage. The corpus and its credential are made up."""
 
 import corpus_pipeline
 import pytest

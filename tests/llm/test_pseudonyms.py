@@ -89,7 +89,8 @@ def test_the_key_restores_any_text_exactly(spark):
 
     texts = ["".join(map(scrambled, rng.choices(pieces, k=12))) for _ in range(400)]
     texts.append(prose("long", 200_000) + " 203.0.113.77" * 2_000)
-    hidden = pseudonymize(documents(spark, enumerate(texts)), KEY).select("doc_id", "text").collect()
+    docs = documents(spark, enumerate(texts))
+    hidden = pseudonymize(docs, KEY).select("doc_id", "text").collect()
     assert sum(text != texts[doc_id] for doc_id, text in hidden) > 200
     assert_rows(reveal(documents(spark, hidden), KEY).select("doc_id", "text"), enumerate(texts))
 

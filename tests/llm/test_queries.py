@@ -101,7 +101,8 @@ def test_rendered_conversations_hold_their_turns_in_order(spark, sample):
     pieces = "<|im_start|>" + turns.role + "\n" + turns.text + "<|im_end|>\n"
     whole = pieces.groupby(turns.conv_id).sum().drop_duplicates()
     maximal = whole[[whole.str.startswith(text).sum() == 1 for text in whole]]
-    assert_rows(queries.rendered_conversations(spark, sample).select("conv_id", "text"), maximal.items())
+    rendered = queries.rendered_conversations(spark, sample)
+    assert_rows(rendered.select("conv_id", "text"), maximal.items())
 
 
 def test_near_duplicates_equal_their_sql(spark, sample):

@@ -20,7 +20,8 @@ def plain_signatures(text: str, scheme=spotsigs.SpotSigs()) -> set[tuple]:
         for at, word in enumerate(words)
         if word in scheme.anchors
     )
-    return {(word, *rest[:: scheme.distance][: scheme.chain_length]) for word, rest in following if rest}
+    chain = slice(0, scheme.chain_length * scheme.distance, scheme.distance)
+    return {(word, *rest[chain]) for word, rest in following if rest}
 
 
 def likenesses(spark, pairs, scheme=spotsigs.SpotSigs()) -> list[float]:
@@ -29,7 +30,9 @@ def likenesses(spark, pairs, scheme=spotsigs.SpotSigs()) -> list[float]:
     return [value for (value,) in prints.select(spotsigs.likeness("a", "b")).collect()]
 
 
-@pytest.mark.parametrize("scheme", [spotsigs.SpotSigs(), spotsigs.SpotSigs(chain_length=2, distance=2)])
+@pytest.mark.parametrize(
+    "scheme", [spotsigs.SpotSigs(), spotsigs.SpotSigs(chain_length=2, distance=2)]
+)
 def test_likeness_is_the_jaccard_similarity_of_the_chains(spark, scheme):
     others = [edited(STORY, n_edits, n_edits) for n_edits in (0, 1, 5, 30)]
     own = plain_signatures(STORY, scheme)
@@ -74,7 +77,8 @@ def test_odd_rows_have_classes_too(spark):
     long_text = prose("long", 200_000)
     rows = [(5, STORY), (5, STORY), (None, STORY), (1, None), (2, ""), (5, "x"), (None, "y")]
     rows += [(7, long_text), (8, edited(long_text, 1, 50))]
-    expected = [(5, 5, 3), (5, 5, 3), (None, 5, 3), (1, 1, 2), (2, 1, 2), (5, 5, 1), (None, None, 1)]
+    expected = [(5, 5, 3), (5, 5, 3), (None, 5, 3), (1, 1, 2), (2, 1, 2)]
+    expected += [(5, 5, 1), (None, None, 1)]
     found = spotsigs.similar_documents(documents(spark, rows)).drop("n_signatures")
     assert_rows(found, [*expected, (7, 7, 2), (8, 7, 2)])
     assert_rows(spotsigs.similar_documents(documents(spark, [])), [])

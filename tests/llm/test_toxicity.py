@@ -37,7 +37,8 @@ def test_the_fit_recovers_the_weights_and_thresholds_that_made_the_grades():
 
 def test_unseen_texts_get_their_grade_and_an_expected_severity(spark, model):
     grades = list(INSULTS) * 50
-    docs = documents(spark, [(at, graded_text(5000 + at, grade)) for at, grade in enumerate(grades)])
+    texts = [graded_text(5000 + at, grade) for at, grade in enumerate(grades)]
+    docs = documents(spark, enumerate(texts))
     rated = toxicity.predict_severity(docs, model).orderBy("doc_id").collect()
     assert model.grades == tuple(INSULTS) and list(model.thresholds) == sorted(model.thresholds)
     assert np.mean([row.grade == grade for row, grade in zip(rated, grades, strict=True)]) > 0.95
@@ -48,13 +49,16 @@ def test_unseen_texts_get_their_grade_and_an_expected_severity(spark, model):
 
 def test_odd_rows_are_rated_by_their_whole_text(spark, model):
     clean = "calm " * 100_000
-    rows = [(1, None), (2, ""), (2, ""), (None, "calm"), (3, clean), (4, clean + "vilezor " * 5_000)]
-    rated = toxicity.predict_severity(documents(spark, rows), model).selectExpr("doc_id", "grade > 0")
-    assert_rows(rated, [(doc_id, doc_id == 4) for doc_id, _ in rows])
+    toxic_at_the_end = clean + "vilezor " * 5_000
+    rows = [(1, None), (2, ""), (2, ""), (None, "calm"), (3, clean), (4, toxic_at_the_end)]
+    rated = toxicity.predict_severity(documents(spark, rows), model)
+    assert_rows(rated.selectExpr("doc_id", "grade > 0"), [(key, key == 4) for key, _ in rows])
     assert_rows(toxicity.predict_severity(documents(spark, []), model), [])
 
 
-@pytest.mark.parametrize(("labels", "severity"), [([], 0.0), ([(1, 2)], 2.0), ([(1, 0), (2, 1)], 0.5)])
+@pytest.mark.parametrize(
+    ("labels", "severity"), [([], 0.0), ([(1, 2)], 2.0), ([(1, 0), (2, 1)], 0.5)]
+)
 def test_without_telling_words_every_text_gets_the_mean_grade(spark, labels, severity):
     docs = documents(spark, [(1, "one"), (2, "two")])
     model = toxicity.fit_severity(docs, frame(spark, labels, GRADES))

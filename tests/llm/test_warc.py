@@ -59,7 +59,8 @@ def test_both_derivatives_refer_to_the_response_and_preserve_its_headers(spark):
         assert fields["Source-Payload-Digest"] == row.source_digest == sha1(body)
         assert fields["WARC-Block-Digest"] == sha1(content)
         assert fields["Content-Length"] == str(len(content))
-    assert fields_of(metadata.header)["WARC-Concurrent-To"] == conversion.record_id != metadata.record_id
+    assert fields_of(metadata.header)["WARC-Concurrent-To"] == conversion.record_id
+    assert conversion.record_id != metadata.record_id
     assert conversion.content == TEXT
 
     described = json.loads(metadata.content)
@@ -73,8 +74,9 @@ def test_odd_records_have_defined_derivatives(spark):
     packed = gzip.compress(b"<p>packed")
     chunked = b"5\r\n%b\r\n%x\r\n%b\r\n0\r\n\r\n" % (packed[:5], len(packed) - 5, packed[5:])
     sha256 = f"sha256:{hashlib.sha256(b'hex').hexdigest()}"
+    codings = "Transfer-Encoding: chunked\r\nContent-Encoding: gzip"
     cases = [
-        (response("a", chunked, "Transfer-Encoding: chunked\r\nContent-Encoding: gzip"), True, "packed"),
+        (response("a", chunked, codings), True, "packed"),
         (response("b", b"\xff\r\n\r\n<b>", "Content-Type: text/plain"), True, "�\r\n\r\n<b>"),
         (response("c", b"\x89PNG\xf0", "Content-Type: image/png"), True, None),
         (response("d", b"not gzip", "Content-Encoding: gzip"), True, None),
@@ -107,7 +109,8 @@ def test_files_make_an_exact_round_trip(spark, tmp_path):
 
     derived = warc.derive_records(warc.read_archives(spark, tmp_path / "crawl"))
     warc.write_archives(derived, tmp_path / "derived")
-    written = sorted(row.record for row in warc.read_archives(spark, tmp_path / "derived").collect())
+    read_back = warc.read_archives(spark, tmp_path / "derived")
+    written = sorted(row.record for row in read_back.collect())
     assert len(written) == 6
     assert written == sorted((row.header + row.content).encode() for row in derived.collect())
 
