@@ -48,7 +48,7 @@ def component_labels(edges: DataFrame) -> DataFrame:
 def _lowest_nearby(edges: DataFrame, seed: int) -> DataFrame:
     lowest = F.expr(f"min_by(label, xxhash64('pass {seed}', label)) AS label")
     sightings = edges.selectExpr("stack(2, src, dst, dst, src) AS (node, seen)")
-    one_step = (
+    one_step = materialize(
         sightings.selectExpr("node", "explode(array(node, seen)) AS label")
         .where("node IS NOT NULL AND label IS NOT NULL")
         .groupBy("node")

@@ -44,8 +44,7 @@ def route_reviews(
         reviews = materialize(batch)
         if label not in ledger.labels():
             _require_order(reviews, ledger.read())
-        known = reviews.unionByName(ledger.read(), allowMissingColumns=True)
-        cutoffs = materialize(_cutoffs(known, grace_days))
+        cutoffs = materialize(_cutoffs(reviews, ledger.read(), grace_days))
         routed = skew_join(reviews, cutoffs, "delivered_at").withColumn("route", F.expr(_ROUTE))
         entries = routed.groupBy("delivered_at", "cutoff").agg(
             F.max("review_ts").alias("review_ts"),
@@ -79,11 +78,15 @@ def _require_order(reviews: DataFrame, ledger: DataFrame) -> None:
         raise ValueError(f"the delivery of {overtaken.delivered_at} arrived after a later one")
 
 
-def _cutoffs(reviews: DataFrame, grace_days: int) -> DataFrame:
-    """Each delivery's cutoff. The window sees one row per delivery."""
+def _cutoffs(reviews: DataFrame, ledger: DataFrame, grace_days: int) -> DataFrame:
+    """Each delivery's cutoff. The window sees a row per open delivery, and one for all closed."""
+    oldest = reviews.agg(F.min("delivered_at")).scalar()
+    still_open = F.when(F.col("delivered_at") >= oldest, F.col("delivered_at"))
+    routed = ledger.select(still_open.alias("delivered_at"), "review_ts")
+    known = routed.union(reviews.select(*routed.columns))
     earlier = Window.orderBy("delivered_at").rowsBetween(Window.unboundedPreceding, -1)
     cutoff = F.max("latest").over(earlier) - F.expr(f"INTERVAL {grace_days:d} DAYS")
-    latest = reviews.groupBy("delivered_at").agg(F.max("review_ts").alias("latest"))
+    latest = known.groupBy("delivered_at").agg(F.max("review_ts").alias("latest"))
     return latest.select("delivered_at", cutoff.alias("cutoff"))
 
 
