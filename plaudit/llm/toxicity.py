@@ -30,8 +30,9 @@ _PIVOT_WORDS = 100
 # A word gets a weight if its texts pass some threshold so many standard errors more or less often.
 _MIN_EVIDENCE = 3.0
 
-# That difference is smoothed with this many average texts.
+# The difference, smoothed with some average texts, must also reach so many standard deviations.
 _PRIOR_TEXTS = 3
+_MIN_EFFECT = 0.25
 
 _FIT_STEPS = 400
 _FIRST_STEP_SIZE = 0.5
@@ -68,7 +69,8 @@ def fit_severity(
             .limit(max_examples)
         )
         examples = materialize(
-            skew_join(docs.select("doc_id", "text"), labelled, "doc_id")
+            docs.select("doc_id", "text")
+            .join(F.broadcast(labelled), "doc_id")
             .select(F.xxhash64(whole_text()).alias("example"), "grade", _features().alias("features"))
             .groupBy("example")
             .agg(F.max("grade").alias("grade"), F.first("features").alias("features"))
@@ -82,8 +84,9 @@ def fit_severity(
         telling = materialize(
             cells.groupBy("slot")
             .agg(_surplus(n_with_grade).alias("surplus"), F.count("*").alias("n"))
-            .where(f"surplus / sqrt(n) >= {_MIN_EVIDENCE}")
-            .selectExpr("slot", f"pow(surplus / (n + {_PRIOR_TEXTS}), 3) AS scale")
+            .withColumn("effect", F.col("surplus") / (F.col("n") + _PRIOR_TEXTS))
+            .where(f"surplus / sqrt(n) >= {_MIN_EVIDENCE} AND effect >= {_MIN_EFFECT}")
+            .selectExpr("slot", "pow(effect, 3) AS scale")
         )
         matrix = skew_join(cells.drop("grade"), telling, "slot", "left_semi").toArrow()
         rows = examples.select("example", "grade").toArrow().sort_by("example")
