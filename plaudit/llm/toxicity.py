@@ -1,6 +1,6 @@
 """Severity of toxic text, by cumulative-link ordinal regression on hashed words and stems.
 
-One weight per feature gives a text its score ``s``, and ordered thresholds cut the scale into grades:
+One weight per feature gives a text its score ``s``, and ordered thresholds cut that into grades:
 ``P(grade > k) = sigmoid(s - threshold[k])``. All grades share the weights, so a rare grade learns
 from the others (McCullagh, "Regression Models for Ordinal Data", 1980).
 """
@@ -40,7 +40,7 @@ _FIRST_STEP_SIZE = 0.5
 
 @dataclass(frozen=True)
 class SeverityModel:
-    """Ascending ``grades``, the ``thresholds`` between them, and the ``weights`` of some ``slots``."""
+    """Ascending ``grades``, the ``thresholds`` between them, and ``weights`` for some ``slots``."""
 
     grades: tuple[int, ...]
     thresholds: tuple[float, ...]
@@ -71,7 +71,7 @@ def fit_severity(
         examples = materialize(
             docs.select("doc_id", "text")
             .join(F.broadcast(labelled), "doc_id")
-            .select(F.xxhash64(whole_text()).alias("example"), "grade", _features().alias("features"))
+            .withColumns({"example": F.xxhash64(whole_text()), "features": _features()})
             .groupBy("example")
             .agg(F.max("grade").alias("grade"), F.first("features").alias("features"))
         )
@@ -163,7 +163,8 @@ def _surplus(n_with_grade: dict[int, int]) -> Column:
     """Aggregate: by how many standard deviations the rows above a grade miss their usual number."""
     shares_up_to = np.cumsum(list(n_with_grade.values()))[:-1] / sum(n_with_grade.values())
     surpluses = (
-        F.abs(F.count_if(F.col("grade") <= grade) - F.count("*") * share) / (share - share**2) ** 0.5
+        F.abs(F.count_if(F.col("grade") <= grade) - F.count("*") * share)
+        / (share * (1 - share)) ** 0.5
         for grade, share in zip(n_with_grade, shares_up_to.tolist())
     )
     return F.array_max(F.array(*surpluses))
