@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plaudit.graph.connectivity import component_labels
 from plaudit.llm.bloom import may_be_among
+from plaudit.llm.components import component_roots
 from plaudit.llm.words import unpack
 from plaudit.plans.skew import SaltedSide, skew_join
 from plaudit.plans.workspace import leaves_one_table, materialize, materialize_counted
@@ -107,12 +107,8 @@ def merge_confirmed(
     other = own.toDF("other_node", "other_elements", "other_size")
     compared = salted_join(pairs.join(own.hint("merge"), "node"), other, "other_node")
     is_link = suffices(overlap("elements", "other_elements"), "size", "other_size", threshold)
-    links, n_links = materialize_counted(
-        compared.where(is_link).selectExpr("label AS src", "other_label AS dst")
-    )
-    if not n_links:
-        return labels
-    merged = component_labels(links).toDF("label", "merged")
+    links = materialize(compared.where(is_link).selectExpr("label AS src", "other_label AS dst"))
+    merged = materialize(component_roots(links).toDF("label", "merged"))
     return skew_join(labels, merged, "label", "left").selectExpr(
         "node", "coalesce(merged, label) AS label"
     )

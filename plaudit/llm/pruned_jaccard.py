@@ -11,7 +11,9 @@ Four bounds keep sets from being compared, and none of them can lose a link:
 4. *Parity.* Two sets differ in at least as many elements as their parity bitmaps do in bits.
 
 A bucket's members first meet its most typical member alone, which joins a family of near copies in
-linear work. Only members that are then still outside that member's class meet the others.
+linear work. After that, only members outside the bucket's largest class meet the others: in small
+random blocks, then in ever larger ones, and at last in the whole bucket. A family without a centre
+so grows together long before all its pairs are looked at.
 """
 
 import math
@@ -25,13 +27,16 @@ from pyspark.sql import functions as F
 
 from plaudit.llm.linking import merge_confirmed, open_buckets, salted_join, star_pairs, suffices
 from plaudit.llm.words import unpack
-from plaudit.plans.skew import fan_out_join
+from plaudit.plans.skew import fan_out_join, skew_join
 from plaudit.plans.workspace import leaves_one_table, materialize
 
 # Frequencies only order the elements, so elements may share a counter. This bounds the broadcast.
 _COUNTERS = 1 << 20
 _PARITY_WORDS = 16
 
+_FIRST_BLOCK_SIZE = 128
+_BLOCK_GROWTH = 32
+
 _INDEX_SCHEMA = (
     "node long, size long, priority double, parity array<long>, prefix array<long>, "
     "partition_start long, previous_start long"
@@ -43,11 +48,20 @@ def link_similar_sets(sets: DataFrame, labels: DataFrame, threshold: Fraction) -
     """``labels`` after joining every two of the non-empty ``sets`` that reach the threshold."""
     index = _index(sets, threshold)
     opened, n_open = open_buckets(_possible_members(index, threshold), labels)
-    if n_open:
-        labels = merge_confirmed(labels, star_pairs(opened, threshold), sets, threshold)
-        opened, n_open = open_buckets(opened.where("n_members > 2"), labels)
-    if n_open:
-        labels = merge_confirmed(labels, _stray_pairs(opened, index, threshold), sets, threshold)
+    if not n_open:
+        return labels
+    labels = merge_confirmed(labels, star_pairs(opened, threshold), sets, threshold)
+
+    unsettled, block_size = opened.where("node != hub.node AND n_members > 2"), _FIRST_BLOCK_SIZE
+    while not unsettled.isEmpty():
+        # With class sizes as priorities, a bucket's hub is a member of its largest class.
+        sizes = materialize(labels.groupBy("label").agg(F.count("*").alias("priority")))
+        opened, n_open = open_buckets(unsettled.drop("priority"), skew_join(labels, sizes, "label"))
+        if n_open:
+            pairs = _stray_pairs(opened, index, threshold, block_size)
+            labels = merge_confirmed(labels, pairs, sets, threshold)
+        unsettled = opened.where(F.col("n_members") > block_size)
+        block_size *= _BLOCK_GROWTH
     return labels
 
 
@@ -143,23 +157,26 @@ def _possible_members(index: DataFrame, threshold: Fraction) -> DataFrame:
     return salted_join(entries, shared, "bucket").where(able).drop("shortest")
 
 
-def _stray_pairs(opened: DataFrame, index: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pairs of a member outside the hub's class and one of another class, within all bounds."""
+def _stray_pairs(
+    opened: DataFrame, index: DataFrame, threshold: Fraction, block_size: int
+) -> DataFrame:
+    """Members outside the hub's class, with those of other classes in their block and in bounds."""
     columns = ("node", "label", "size", "reach", "parity")
+    block = f"xxhash64(bucket, pmod(xxhash64(node), ceil(n_members / {block_size}))) AS block"
     members = materialize(
-        opened.where("node != hub.node")
-        .join(index.select("node", "parity"), "node")
-        .selectExpr("bucket", *columns, "label != hub.label AS is_stray")
+        opened.join(index.select("node", "parity").hint("merge"), "node").selectExpr(
+            block, *columns, "label != hub.label AS is_stray"
+        )
     )
     strays = members.where("is_stray").selectExpr(
-        "bucket", *(f"{name} AS other_{name}" for name in columns)
+        "block", *(f"{name} AS other_{name}" for name in columns)
     )
     differing = " + ".join(
         f"bit_count(parity[{word}] ^ other_parity[{word}])" for word in range(_PARITY_WORDS)
     )
     by_parity = F.expr(f"(size + other_size - ({differing})) div 2")
     return (
-        fan_out_join(members, strays, "bucket")
+        fan_out_join(members, strays, "block")
         .where("NOT is_stray OR label < other_label")
         .where(suffices(F.least("reach", "other_reach"), "size", "other_size", threshold))
         .where(suffices(by_parity, "size", "other_size", threshold))

@@ -5,8 +5,11 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from plaudit.llm import linking, minhash, pruned_jaccard
+from plaudit.llm.components import component_roots
+from plaudit.plans.workspace import materialize
 from tests.llm.samples import documents, edited, jaccard_classes, prose
 from tests.support import assert_rows
 
@@ -74,18 +77,44 @@ def test_one_whole_row_of_each_group_stays(spark):
     assert_rows(kept, documents(spark, staying).collect())
 
 
-def test_large_families_cost_comparisons_in_proportion_to_their_size(spark, monkeypatch):
-    compared, merge = [], linking.merge_confirmed
+@pytest.fixture
+def compared(monkeypatch) -> list[int]:
+    """The number of pairs whose full sets each step compares."""
+    counts, merge = [], linking.merge_confirmed
 
     def counting_merge(labels, pairs, *rest):
-        compared.append(pairs.distinct().count())
+        counts.append(pairs.distinct().count())
         return merge(labels, pairs, *rest)
 
     for module in (linking, pruned_jaccard):
         monkeypatch.setattr(module, "merge_confirmed", counting_merge)
+    return counts
+
+
+def test_large_families_cost_comparisons_in_proportion_to_their_size(spark, compared):
     # The last family shares a template that leaves each pair just short of the threshold.
     near_copies = [edited(STORY, at, 1) for at in range(1500)]
     templated = [f"{prose('template', 180)} {edited(prose(at, 24), at, 24)}" for at in range(1500)]
     docs = documents(spark, enumerate([STORY] * 1500 + near_copies + templated))
     assert minhash.near_duplicate_groups(docs, 0.85).where("kept").count() == 1 + 1500
     assert sum(compared) < 8 * 3000
+
+
+def test_a_family_without_a_centre_is_joined_without_listing_its_links(spark, compared):
+    # Two texts are linked only if they were edited in the same place, as two million pairs are.
+    def changed(number: int) -> str:
+        places = random.Random(number).sample(range(5, 195, 6), 2)
+        return " ".join(f"{number}x" if at in places else w for at, w in enumerate(STORY.split()))
+
+    docs = documents(spark, enumerate(map(changed, range(6000))))
+    assert minhash.near_duplicate_groups(docs, 0.85).where("kept").count() == 1
+    assert sum(compared) < 25 * 6000
+
+
+def test_components_are_found_across_many_tasks(spark):
+    chain = spark.range(300).selectExpr("id AS src", "id + 1 AS dst")
+    stars = spark.range(1000, 1900).selectExpr("id", "5000 + least(id % 9, 2)")
+    links = materialize(chain.union(stars).repartition(8))
+    roots = component_roots(links, links_per_task=100)
+    found = roots.groupBy("root").agg(F.max("node"), F.count("*")).drop("root")
+    assert_rows(found, [(300, 301), (5000, 101), (5001, 101), (5002, 701)])
