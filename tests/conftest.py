@@ -12,8 +12,8 @@ from tests.support import AS_IF_LARGE
 
 pytest.register_assert_rewrite("tests.guarantees")
 
-# Quick compilation suits thousands of short jobs.
-JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+# Thousands of short jobs generate much code and garbage.
+JVM_OPTIONS = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")
