@@ -9,6 +9,7 @@ There is no table of values and no shuffle: the job is one projection.
 """
 
 import hashlib
+import string
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -24,7 +25,11 @@ _FIRST_DAY, _DAY_RADICES = "1900-01-01", (17, 4297)
 _OCTET_FIRSTS, _OCTET_COUNTS = (0, 10, 100), (10, 90, 156)
 
 # A number stands alone if no letter or digit touches it, nor a separator and a further digit.
-_NUMBER_START, _NUMBER_END = r"(?=[0-9+(])(?<!\w)(?<![0-9][.-])", r"(?!\w|[.-][0-9])"
+_NUMBER_START = rf"(?=[{string.digits}+(])(?<!\w)(?<![0-9][.-])"
+_NUMBER_END = r"(?!\w|[.-][0-9])"
+
+# Java tests a class of listed characters by one table lookup, and ranges one after another.
+_IN_MAILBOX = f"[{string.ascii_letters}{string.digits}_.%+-]"
 
 
 @dataclass(frozen=True)
@@ -32,7 +37,8 @@ class Format:
     """One kind of value.
 
     ``shape`` depends only on which characters are digits or letters, so a pseudonym is found just
-    as its value was. ``write`` puts permuted symbols back into the layout of the original value.
+    as its value was. It is tried only where ``opening`` holds. ``write`` puts permuted symbols back
+    into the layout of the original value.
     """
 
     kind: str
@@ -41,6 +47,7 @@ class Format:
     symbols: Callable[[Column], Column]
     radices: Callable[[Column], Column]
     write: Callable[[Column, Column], Column]
+    opening: str = _NUMBER_START
 
 
 def _with(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -70,7 +77,7 @@ def _digit_format(kind: str, shape: str, is_valid: Callable, moved: str, write=N
     """A number of which the digits that match ``moved`` are permuted."""
     return Format(
         kind,
-        f"{_NUMBER_START}(?:{shape}){_NUMBER_END}",
+        f"(?:{shape}){_NUMBER_END}",
         is_valid,
         lambda value: _numbers(value, moved),
         lambda value: F.array_repeat(F.lit(10), F.size(_all(value, moved))),
@@ -116,7 +123,7 @@ def _date_format(layout: str, shape: str) -> Format:
 
     return Format(
         "date",
-        f"{_NUMBER_START}{shape}(?:(?=T[0-9])|{_NUMBER_END})",
+        f"{shape}(?:(?=T[0-9])|{_NUMBER_END})",
         lambda value: day_number(value).between(0, low * high - 1),
         lambda value: F.array(day_number(value) % low, (day_number(value) / low).cast("int")),
         lambda _: F.lit([low, high]),
@@ -161,11 +168,12 @@ def _plus(left: Column, right: Column, sign: int = 1) -> Column:
 
 EMAIL = Format(
     "email",
-    r"(?<![\w.%+-])[\w.%+-]{1,64}+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++){1,8}",
+    _IN_MAILBOX + r"{1,64}+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++){1,8}",
     lambda value: value.rlike(r"[A-Za-z0-9].*@.*\.[A-Za-z][A-Za-z0-9-]+$"),
     lambda value: _by_mailbox_character(value, lambda one: F.ascii(one) - _class_start(one)),
     lambda value: _by_mailbox_character(value, lambda one: F.when(one <= "9", 10).otherwise(26)),
     _write_mailbox,
+    opening=f"(?<!{_IN_MAILBOX})",
 )
 CARD = _card_format("card", lambda digits: _luhn_remainder(digits) == 0)
 
@@ -175,7 +183,7 @@ ACCOUNT = _card_format(
 )
 SOCIAL_SECURITY = Format(
     "social_security",
-    _NUMBER_START + "[0-9]{3}-[0-9]{2}-[0-9]{4}" + _NUMBER_END,
+    "[0-9]{3}-[0-9]{2}-[0-9]{4}" + _NUMBER_END,
     lambda value: ~value.rlike("^(000|666|9)|-00-|-0000"),
     _social_security_symbols,
     lambda _: F.lit([898, 99, 9999]),
@@ -183,7 +191,7 @@ SOCIAL_SECURITY = Format(
 )
 IP_ADDRESS = Format(
     "ip_address",
-    _NUMBER_START + r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}" + _NUMBER_END,
+    r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}" + _NUMBER_END,
     lambda value: value.rlike(r"^((25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])(\.|$)){4}$"),
     lambda value: _plus(_numbers(value, "[0-9]+"), _by_octet_width(value, _OCTET_FIRSTS), -1),
     lambda value: _by_octet_width(value, _OCTET_COUNTS),
@@ -253,10 +261,18 @@ def feistel(symbols: Column, radices: Column, tweak: Column, key: str, direction
     return F.aggregate(passes, symbols.cast("array<int>"), one_pass)
 
 
+def _search_pattern(formats: Sequence[Format]) -> str:
+    """Shapes with one opening share it, so that most characters are turned away by two tests."""
+    shapes: dict[str, dict[str, None]] = {}
+    for form in formats:
+        shapes.setdefault(form.opening, {})[form.shape] = None
+    return "|".join(f"{opening}(?:{'|'.join(own)})" for opening, own in shapes.items())
+
+
 def _rewrite(docs: DataFrame, key: str, formats: Sequence[Format], direction: int) -> DataFrame:
     if not key or not formats:
         raise ValueError("pseudonyms need a key and at least one format")
-    pattern = "|".join(dict.fromkeys(form.shape for form in formats))
+    pattern = _search_pattern(formats)
 
     def parse(value: Column) -> Column:
         readings = []
