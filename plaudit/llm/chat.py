@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from plaudit.llm.corpus import frugal_steps, whole_text
 from plaudit.llm.running import with_total_before
 from plaudit.plans.skew import skew_join
-from plaudit.plans.workspace import leaves_one_table, materialize
+from plaudit.plans.workspace import discard, leaves_one_table, materialize
 
 _TURN_KEY = ["conv_id", "is_unnumbered", "number", "digest"]
 
@@ -61,6 +61,7 @@ def render_conversations(
                 *_TURN_KEY, f"place div {turns_per_part:d} AS part"
             )
         )
+        discard(placed)
     wanted = kept.selectExpr(
         "*", f"explode(sequence(0L, (n_turns - 1) div {turns_per_part:d})) AS part"
     )
@@ -91,7 +92,7 @@ def _normalized(turns: DataFrame) -> DataFrame:
         "conv_id",
         F.isnull("turn").alias("is_unnumbered"),
         F.coalesce("turn", F.lit(0)).alias("number"),
-        F.substring(F.sha2(content, 256), 1, 32).alias("digest"),
+        F.unhex(F.substring(F.sha2(content, 256), 1, 32)).alias("digest"),
         role.alias("role"),
         whole_text().alias("text"),
     )
@@ -103,7 +104,7 @@ def _placed_digests(turns: DataFrame) -> DataFrame:
     digests = materialize(_normalized(turns).select(*_TURN_KEY, F.lit(1).alias("one")).distinct())
     placed = with_total_before(digests, "conv_id", _TURN_KEY[1:], "one", "place")
     # Terms of 88 bits leave room in a decimal for the sum of any conversation.
-    mixed = F.sha2(F.concat_ws(":", F.col("place").cast("string"), "digest"), 256)
+    mixed = F.sha2(F.concat("digest", F.col("place").cast("string").cast("binary")), 256)
     high, low = (F.conv(F.substring(mixed, at, 11), 16, 10).cast("decimal(14)") for at in (1, 12))
     term = (high * 16**11 + low).cast("decimal(27)")
     return placed.select(*_TURN_KEY, "place", term.alias("term"))
