@@ -169,7 +169,9 @@ class KeyedTable:
     def _live(self) -> dict[str, list[_Batch]]:
         """For each partition, the batches that hold rows of it, from its last snapshot on."""
         for batch in self._log.batches()[self._n_listed :]:
-            for folder in matching_paths(self._spark, batch.folder, f"{_PART}=*"):
+            for folder in matching_paths(self._spark, batch.folder, f"{{{_PART}=*,*.parquet}}"):
+                if folder.endswith(".parquet"):
+                    raise ValueError(f"not a batch of a partitioned table: {batch.folder}")
                 part = folder.rpartition("=")[2]
                 if batch.label.startswith(_SNAPSHOT):
                     self._superseded += [(older, part) for older in self._layers.pop(part, ())]

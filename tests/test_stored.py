@@ -75,6 +75,12 @@ def test_a_lookup_reads_and_a_compaction_rewrites_only_the_buckets_of_its_keys(s
     assert table.superseded() == [f"file:{next(tmp_path.glob(f'*seed*/{bucket}'))}"]
 
 
+def test_unpartitioned_batches_are_refused_rather_than_read_as_empty(spark, tmp_path):
+    AppendTable(spark, str(tmp_path), SCHEMA).append("one", frame(spark, [("a", 1)], SCHEMA))
+    with pytest.raises(ValueError, match="not a batch of a partitioned table"):
+        KeyedTable(spark, str(tmp_path), SCHEMA, ["key"]).read()
+
+
 def test_a_field_with_very_many_quotes_is_ingested_and_merged(spark, tmp_path):
     name = '"\t' * 100_000
     line = '{}\t"{}"'.format("b", name.replace('"', r"\"")) + "\t" * 9
