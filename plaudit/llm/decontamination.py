@@ -3,8 +3,8 @@
 A *seed* is a run of ``min_match`` words, and every tile is made of seeds that both sides share. One
 pass over the corpus therefore reduces each document to its *hits*: the seeds that pass a Bloom
 filter of the benchmark's. Hits and items are joined on their seeds, and each pair whose seeds could
-cover enough of the item is tiled from those seeds alone. No document text is shuffled, the benchmark
-may have any size, and a document may hold all of it.
+cover enough of the item is tiled from those seeds alone. No document text is shuffled, the
+benchmark may have any size, and a document may hold all of it.
 """
 
 from collections.abc import Iterator
