@@ -7,8 +7,10 @@ derive from the source record, so a retried task writes the same bytes.
 
 import gzip
 import io
+import itertools
 import re
 from collections.abc import Iterator, Mapping, Sequence
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +23,7 @@ BLANK_LINE = "\r\n\r\n"
 # The digits of Spark's base 32, and those of RFC 4648.
 _BASE32_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
+_RECORD_OPENING = b"WARC/"
 _BATCH_BYTES = 8 << 20
 
 
@@ -51,18 +54,27 @@ def header_block(fields: Mapping[str, Column]) -> Column:
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """The ``file`` and the bytes of each ``record`` of WARC files, plain or gzipped.
 
-    A task holds one file, as stored, at a time. A last record that is cut short is passed on, and
-    lines between records are skipped. A damaged gzip file fails the job.
+    A ``.gz`` file, as crawls are stored, streams through its task and may have any size. Any other
+    file is held whole, and must be under 2 GB: Spark would split it, and from the middle of a file
+    a page that quotes a record cannot be told from a record.
+
+    A last record that is cut short is passed on, and lines between records are skipped. A damaged
+    gzip file fails the job.
     """
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
-                for records in _record_runs(content.as_py()):
-                    yield pa.record_batch({"file": [name] * len(records), "record": records})
+        rows = (row for batch in batches for row in zip(batch["file"].to_pylist(), batch["piece"]))
+        for name, own in itertools.groupby(rows, key=itemgetter(0)):
+            for records in _record_runs(_Rejoined(piece.as_py() for _, piece in own)):
+                yield pa.record_batch({"file": [name] * len(records), "record": records})
 
-    files = spark.read.format("binaryFile").load(str(path)).select("path", "content")
-    return files.mapInArrow(split, "file string, record binary")
+    file = F.col("_metadata.file_path").alias("file")
+    is_streamed = F.col("_metadata.file_name").endswith(".gz")
+    streamed = spark.read.text(str(path), lineSep=_RECORD_OPENING.decode()).where(is_streamed)
+    whole = spark.read.format("binaryFile").load(str(path)).where(~is_streamed)
+    pieces = streamed.select(file, F.col("value").cast("binary").alias("piece"))
+    pieces = pieces.union(whole.select(file, "content"))
+    return pieces.mapInArrow(split, "file string, record binary")
 
 
 def derive_records(records: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -121,20 +133,38 @@ def write_archives(derived: DataFrame, folder: str, compression: str = "gzip") -
     records.write.partitionBy("record_type").text(str(folder), compression, lineSep=BLANK_LINE)
 
 
-def _record_runs(content: bytes) -> Iterator[list[bytes]]:
-    stream = io.BytesIO(content)
-    if content.startswith(b"\x1f\x8b"):
+class _Rejoined(io.RawIOBase):
+    """The bytes of a file, from the pieces that lay between its record openings."""
+
+    def __init__(self, pieces: Iterator[bytes]):
+        self._pieces, self._current = pieces, io.BytesIO(next(pieces))
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        while not (n_read := self._current.readinto(buffer)):
+            if (piece := next(self._pieces, None)) is None:
+                break
+            self._current = io.BytesIO(_RECORD_OPENING + piece)
+        return n_read
+
+
+def _record_runs(content: io.RawIOBase) -> Iterator[list[bytes]]:
+    stream = io.BufferedReader(content)
+    if stream.peek(2).startswith(b"\x1f\x8b"):
         stream = gzip.GzipFile(fileobj=stream)
-    records, start = [], 0
+    records, n_bytes = [], 0
     while line := stream.readline():
-        if not line.startswith(b"WARC/"):
+        if not line.startswith(_RECORD_OPENING):
             continue
         head = line + b"".join(iter(lambda: stream.readline() or b"\r\n", b"\r\n"))
         length = re.search(rb"(?im)^Content-Length:[ \t]*([0-9]{1,10})", head)
         records.append(head + b"\r\n" + stream.read(int(length[1]) if length else 0))
-        if stream.tell() - start >= _BATCH_BYTES:
+        n_bytes += len(records[-1])
+        if n_bytes >= _BATCH_BYTES:
             yield records
-            records, start = [], stream.tell()
+            records, n_bytes = [], 0
     if records:
         yield records
 

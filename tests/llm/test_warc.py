@@ -4,13 +4,14 @@ import base64
 import gzip
 import hashlib
 import json
+import random
 import uuid
 
 import pytest
 
 from plaudit.llm import html_text, warc
 from tests.llm.samples import plan_of, with_clashing_columns
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, settings
 
 PAGE = """<!DOCTYPE html><title>Caf&eacute; menu</title><style>p{}</style>
 <script>let a = "</p>";</script><!-- <p>hidden --><h1>Crème  brûlée</h1>
@@ -115,6 +116,44 @@ def test_files_make_an_exact_round_trip(spark, tmp_path):
     assert written == sorted((row.header + row.content).encode() for row in derived.collect())
 
 
+def test_records_keep_their_bytes_across_batches_files_and_quoted_openings(spark, tmp_path):
+    rng = random.Random(1)
+    bodies = [rng.randbytes(at * 999) + response("quoted", b"WWARC/WARC/") for at in range(30)]
+    records = [response(str(at), body, "Content-Type: image/png") for at, body in enumerate(bodies)]
+    files = {
+        "members.warc.gz": b"".join(map(gzip.compress, records)),
+        "solid.warc.gz": gzip.compress(b"stray line\r\n" + b"".join(records)),
+        "plain.warc": b"".join(records),
+        "misnamed.warc": gzip.compress(b"".join(records)),
+    }
+    for name, content in (files | {"empty.warc": b"", "empty.gz": gzip.compress(b"")}).items():
+        (tmp_path / name).write_bytes(content)
+
+    small_steps = {
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+        "spark.sql.files.maxPartitionNum": "1",
+        "spark.sql.files.maxPartitionBytes": "10000",
+    }
+    with settings(spark, small_steps):
+        found = warc.read_archives(spark, tmp_path).collect()
+    assert sorted((row.file.rpartition("/")[2], row.record) for row in found) == sorted(
+        (name, record.removesuffix(b"\r\n\r\n")) for name in files for record in records
+    )
+
+
+def test_a_gzip_file_is_never_loaded_whole(spark, tmp_path):
+    (tmp_path / "large.warc.gz").write_bytes(gzip.compress(response("a", b"page")) * 100)
+    with settings(spark, {"spark.sql.sources.binaryFile.maxLength": "1000"}):
+        assert len(warc.read_archives(spark, tmp_path).collect()) == 100
+
+
+def test_a_gzip_file_that_is_cut_short_fails_the_job(spark, tmp_path):
+    packed = gzip.compress(response("a", random.Random(1).randbytes(9000)))
+    (tmp_path / "cut.warc.gz").write_bytes(packed + packed[:4000])
+    with pytest.raises(Exception, match="cut.warc.gz"):
+        warc.read_archives(spark, tmp_path).collect()
+
+
 @pytest.mark.parametrize("opening", ["<a ", "<!--", "<script>", '<a b="', "<title "])
 def test_endless_unclosed_markup_is_read_in_one_pass(opening):
     assert html_text.read_html("seen" + opening * 200_000)[1] == "seen"
