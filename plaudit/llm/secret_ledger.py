@@ -21,7 +21,7 @@ from plaudit.filesystem import make_folder, without_wildcards
 from plaudit.llm.bloom import may_be_among
 from plaudit.llm.corpus import frugal_steps, whole_text
 from plaudit.plans.skew import skew_join
-from plaudit.plans.workspace import discard, materialize, materialize_counted
+from plaudit.plans.workspace import materialize, materialize_measured, short_lived_tables
 
 _FINDINGS = "array<struct<kind: string, start: int, end: int>>"
 _LEDGER_SCHEMA = (
@@ -134,22 +134,18 @@ class SecretLedger:
 
     def _scan_unseen(self, versions: DataFrame, addressed: DataFrame) -> None:
         seen = F.flatten(F.collect_set("rule_versions"))
-        with frugal_steps(self._spark):
-            pending, n_pending = materialize_counted(
-                addressed.select("blob_id")
-                .distinct()
+        with short_lived_tables(), frugal_steps(self._spark):
+            due, measured = materialize_measured(
+                addressed.groupBy("blob_id")
+                .agg((F.count("*") > 1).alias("has_copies"))
                 .join(self.entries(), "blob_id", "left")
-                .groupBy("blob_id")
-                .agg(F.array_except(self._rule_versions(), seen).alias("rule_versions"))
-                .where("size(rule_versions) > 0")
+                .groupBy("blob_id", "has_copies")
+                .agg(F.array_except(self._rule_versions(), seen).alias("rule_versions")),
+                n_unseen=F.count_if(F.size("rule_versions") > 0),
             )
-            if n_pending:
-                blobs = versions.select(_blob_id(), whole_text().alias("text"))
-                # After the first run little is new, and the rest need not be shuffled.
-                fresh = blobs.where(_may_be_in(pending)).dropDuplicates(["blob_id"])
-                unseen = fresh.join(pending, "blob_id")
+            if measured["n_unseen"]:
+                unseen = _unseen_texts(versions, due)
                 _scanned(unseen, self._rules).write.mode("append").parquet(self._folder)
-            discard(pending)
 
     def _findings(self) -> DataFrame:
         """The blobs in which the current rules found something."""
@@ -184,6 +180,31 @@ def _may_be_in(blobs: DataFrame) -> Column:
     return may_be_among(F.xxhash64("blob_id"), blobs.select(F.xxhash64("blob_id")))
 
 
+def _unseen_texts(versions: DataFrame, due: DataFrame) -> DataFrame:
+    """Each blob that is ``due`` for some ``rule_versions``, once, with its ``text``.
+
+    Most blobs are due for the same: all rules in a first run, one after a change of rules, and none
+    otherwise. These are scanned or skipped where they are read. Only the exceptions are shuffled,
+    to learn their own rules or to meet their copies.
+    """
+    counted = due.groupBy("rule_versions").count()
+    usual = counted.orderBy(F.desc("count"), "rule_versions").first().rule_versions
+    as_usual = F.lit(usual).cast("array<string>")
+    is_unseen = F.size("rule_versions") > 0
+    is_exception = _may_be_in(
+        due.where((F.col("rule_versions") != as_usual) | (is_unseen & F.col("has_copies")))
+    )
+    blobs = versions.select(_blob_id(), whole_text().alias("text"))
+    looked_up = (
+        blobs.where(is_exception)
+        .dropDuplicates(["blob_id"])
+        .join(due.where(is_unseen).drop("has_copies"), "blob_id")
+    )
+    if not usual:
+        return looked_up
+    return looked_up.unionByName(blobs.where(~is_exception).withColumn("rule_versions", as_usual))
+
+
 def _scanned(unseen: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """RE2 picks out the few blobs that match at all, and only these are searched for places."""
 

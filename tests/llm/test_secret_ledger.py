@@ -4,6 +4,7 @@ import hashlib
 
 import pytest
 
+from plaudit.llm import bloom
 from plaudit.llm.secret_ledger import BASE_RULES, DEFAULT_RULES, Rule, SecretLedger
 from tests.llm.samples import documents, prose
 from tests.support import assert_rows, frame
@@ -67,6 +68,21 @@ def test_only_unseen_blobs_and_rule_versions_are_scanned(either_spark, tmp_path)
     assert scan(history, stricter) == ({("new", 3): ["access"]}, 12)
 
 
+@pytest.mark.parametrize("filter_words", [1, 1 << 23], ids=["overfull filter", "roomy filter"])
+def test_blobs_due_for_different_rules_are_each_scanned_once(
+    large_spark, tmp_path, monkeypatch, filter_words
+):
+    monkeypatch.setattr(bloom, "_MAX_WORDS", filter_words)
+    rows = [(at, f"{HEX} {ACCESS} version {at}") for at in range(200)]
+    SecretLedger(large_spark, tmp_path, BASE_RULES).scan(documents(large_spark, rows[:10]))
+    SecretLedger(large_spark, tmp_path, BASE_RULES[:2]).scan(documents(large_spark, rows[:190]))
+
+    ledger, with_copies = SecretLedger(large_spark, tmp_path, BASE_RULES), rows + rows[::13]
+    found = ledger.scan(documents(large_spark, with_copies)).select("doc_id", "findings")
+    assert_rows(found, [(at, [("hex", 0, 32), ("access", 33, 53)]) for at, _ in with_copies])
+    assert scanned_pairs(ledger) == len(rows) * len(BASE_RULES)
+
+
 def test_a_scan_that_was_stored_twice_counts_once(spark, tmp_path):
     docs, ledger = documents(spark, [(1, HEX)]), SecretLedger(spark, tmp_path)
     ledger.scan(docs)
