@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, works on everything that the stage before it kept, and
 is written as Parquet before the next one starts. Extra columns pass through every stage, nulls in
-any column are allowed, and an empty table stays empty.
+any column are allowed, and an empty table stays empty. With ``spark.plaudit.ledger.dir`` set, a
+later run searches only its new texts for secrets.
 
     spark-submit corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER
 """
@@ -14,9 +15,8 @@ from pyspark.sql import functions as F
 
 from plaudit.llm import decontamination, language, minhash, mixing
 from plaudit.llm.corpus import read_documents, read_table
-from plaudit.llm.queries import SOURCE_WEIGHTS
-from plaudit.llm.secret_ledger import SecretLedger
-from plaudit.plans.workspace import discard, leaves_one_table, scratch_folder
+from plaudit.llm.queries import SOURCE_WEIGHTS, configured_ledger
+from plaudit.plans.workspace import discard, leaves_one_table
 from plaudit.session import build_session
 
 
@@ -41,7 +41,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each secret by a marker, and make ``n_chars`` the length of the text that remains."""
-    redacted = SecretLedger(spark, scratch_folder(spark, "ledger")).redact(docs)
+    redacted = configured_ledger(spark).redact(docs)
     return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
 

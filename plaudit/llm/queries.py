@@ -5,11 +5,21 @@ from importlib import resources
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plaudit.llm import chat, decontamination, language, minhash, mixing, pseudonyms, toxicity
+from plaudit.llm import (
+    chat,
+    decontamination,
+    language,
+    minhash,
+    mixing,
+    pseudonyms,
+    spotsigs,
+    toxicity,
+)
 from plaudit.llm.corpus import read_documents, read_table
 from plaudit.llm.secret_ledger import BASE_RULES, SecretLedger
 from plaudit.plans.workspace import scratch_folder
 
+LEDGER_FOLDER_SETTING = "spark.plaudit.ledger.dir"
 PSEUDONYM_KEY_SETTING = "spark.plaudit.pseudonym.secret"
 SOURCE_WEIGHTS = (1, 2, 3)
 
@@ -19,6 +29,12 @@ NEAR_DUPLICATES_SQL = (resources.files(__package__) / "sql/near_duplicates.sql")
 _TRIAL_KEY = "public key for trials only"
 
 
+def configured_ledger(spark: SparkSession) -> SecretLedger:
+    """The ledger in ``spark.plaudit.ledger.dir``, or else an empty one for this run alone."""
+    folder = spark.conf.get(LEDGER_FOLDER_SETTING, None) or scratch_folder(spark, "ledger")
+    return SecretLedger(spark, folder)
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say of every document whether it holds half or more of a benchmark item, in any order."""
     benchmark = read_table(spark, data_dir, "benchmark")
@@ -26,7 +42,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scan every document into a new ledger, and give the counts and places of its secrets.
+    """Give the counts and places of every document's secrets, through the ``configured_ledger``.
 
     ``spans`` lists all findings as ``kind:start:end``, and ``base_sha256`` is the digest of that
     list for the base rules alone.
@@ -42,8 +58,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(spans, ",")
 
     kinds = [rule.kind for rule in BASE_RULES]
-    ledger = SecretLedger(spark, scratch_folder(spark, "ledger"))
-    return ledger.scan(read_documents(spark, data_dir)).select(
+    scanned = configured_ledger(spark).scan(read_documents(spark, data_dir))
+    return scanned.select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
         F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),
@@ -64,6 +80,11 @@ def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return rewritten.selectExpr("doc_id", "text", "size(replaced) AS n_replaced", "replaced")
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document the class of those whose fingerprints agree with its own to 80%."""
+    return spotsigs.similar_documents(read_documents(spark, data_dir))
+
+
 def toxicity_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn severity from the grades in ``labels.toxic``, and rate every document."""
     docs = read_documents(spark, data_dir)
