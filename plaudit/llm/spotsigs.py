@@ -2,7 +2,8 @@
 
 Articles and auxiliaries stand in running prose but hardly in menus, lists or advertisements, so
 these signatures describe a page's story and not its frame (Theobald, Siddharth and Paepcke,
-"SpotSigs: Robust and Efficient Near Duplicate Detection in Large Web Collections", 2008).
+"SpotSigs: Robust and Efficient Near Duplicate Detection in Large Web Collections", 2008). Long
+stretches with few anchors are covered word by word, since they may be all that a page has to say.
 """
 
 from collections.abc import Sequence
@@ -46,8 +47,12 @@ class SpotSigs:
     """How signatures are made.
 
     A signature is an anchor and ``chain_length`` content words after it, taking every
-    ``distance``-th. Anchors and ``stop_words`` are not content. A text with fewer than
-    ``min_spots`` signatures is not prose that the anchors know, so its every word starts a chain.
+    ``distance``-th. Anchors and ``stop_words`` are not content.
+
+    Such spots speak only for the prose around them. A word stands in prose if one spot lies within
+    ``reach`` content words of it, two within twice as many, and so on up to ``min_spots``. Spots
+    in a row with the same chain count once. Every other word starts a chain of its own, so lists,
+    tables and other languages have the same signatures whatever prose stands further off.
     """
 
     anchors: Sequence[str] = ANCHORS
@@ -55,10 +60,11 @@ class SpotSigs:
     chain_length: int = 3
     distance: int = 1
     min_spots: int = 3
+    reach: int = 12
 
     def __post_init__(self) -> None:
-        if min(self.chain_length, self.distance, self.min_spots) < 1:
-            raise ValueError("chain_length, distance and min_spots must be at least 1")
+        if min(self.chain_length, self.distance, self.min_spots, self.reach) < 1:
+            raise ValueError("chain_length, distance, min_spots and reach must be at least 1")
 
 
 def fingerprint(text: str = "text", scheme: SpotSigs = SpotSigs()) -> Column:
@@ -135,11 +141,29 @@ def _spots(words: Lists, anchors: pa.Array, skipped: pa.Array, scheme: SpotSigs)
     content, owners = words.where(is_content), words.owners()
     next_content = np.cumsum(is_content)
     is_spot = _is_in(words, anchors) & (next_content < content.bounds[1:][owners])
-    chains = window_hashes(content, scheme.chain_length, scheme.distance)
+    chains = window_hashes(content, scheme.chain_length, scheme.distance)[next_content[is_spot]]
     found = np.zeros_like(words.values)
-    found[is_spot] = mix(words.values[is_spot] + chains[next_content[is_spot]])
+    found[is_spot] = mix(words.values[is_spot] + chains)
+
+    is_new_spot = is_spot.copy()
+    is_new_spot[is_spot] = Lists(chains, words.where(is_spot).bounds).run_starts()
+    # Texts are set so far apart that no spot reaches into the next.
+    places = next_content + owners * (scheme.min_spots * scheme.reach + 1)
+    is_loose = ~_in_prose(places, is_new_spot, scheme)
 
-    unanchored = (words.where(is_spot).sizes() < scheme.min_spots)[owners]
-    found[unanchored] = window_hashes(words.where(unanchored), scheme.chain_length)
-    sets = Lists(found, words.bounds).where(is_spot | unanchored).distinct()
+    both = np.stack([found, window_hashes(words, scheme.chain_length)], axis=1)
+    is_signature = np.stack([is_spot, is_loose], axis=1)
+    sets = Lists(both.ravel(), 2 * words.bounds).where(is_signature.ravel()).distinct()
     return pc.if_else(sets.sizes() > 0, sets.packed(), None)
+
+
+def _in_prose(places: np.ndarray, is_spot: np.ndarray, scheme: SpotSigs) -> np.ndarray:
+    """Marks the words, given by their ascending places, that have enough spots around them."""
+    margin, length = scheme.min_spots * scheme.reach + 1, places.max(initial=0) + 1
+    spots_up_to = np.cumsum(np.bincount(places[is_spot] + margin, minlength=length + 2 * margin))
+    is_dense = np.ones(length, dtype=bool)
+    for n_spots in range(1, scheme.min_spots + 1):
+        radius = n_spots * scheme.reach
+        high, low = spots_up_to[margin + radius :], spots_up_to[margin - radius - 1 :]
+        is_dense &= high[:length] - low[:length] >= n_spots
+    return is_dense[places]

@@ -1,5 +1,6 @@
 """Spot signatures against their plain definition, and their classes against all pairs."""
 
+import itertools
 import random
 from fractions import Fraction
 
@@ -12,16 +13,35 @@ from tests.support import assert_rows, frame
 
 STORY = prose("story", 120)
 
+# A made-up licence line.
+FOOTER = "this is free text and the authors have waived all rights under a public licence"
+
+
+def listing(name: str, n_words: int) -> str:
+    return " ".join(f"{name}{at}" for at in range(n_words))
+
 
 def plain_signatures(text: str, scheme=spotsigs.SpotSigs()) -> set[tuple]:
     words, skipped = text.split(), {*scheme.anchors, *scheme.stop_words}
-    following = (
-        (word, [later for later in words[at:] if later not in skipped])
-        for at, word in enumerate(words)
-        if word in scheme.anchors
-    )
+    content = [word for word in words if word not in skipped]
+    places = list(itertools.accumulate(int(word not in skipped) for word in words))
     chain = slice(0, scheme.chain_length * scheme.distance, scheme.distance)
-    return {(word, *rest[chain]) for word, rest in following if rest}
+    spots = [
+        (place, word, content[place:][chain])
+        for place, word in zip(places, words)
+        if word in scheme.anchors and content[place:]
+    ]
+    counted = [next(run)[0] for _, run in itertools.groupby(spots, lambda spot: spot[2])]
+
+    def in_prose(place: int) -> bool:
+        return all(
+            sum(abs(spot - place) <= n * scheme.reach for spot in counted) >= n
+            for n in range(1, scheme.min_spots + 1)
+        )
+
+    loose = (at for at, place in enumerate(places) if not in_prose(place))
+    own_chains = {(None, *words[at : at + scheme.chain_length]) for at in loose}
+    return {(word, *rest) for _, word, rest in spots} | own_chains
 
 
 def likenesses(spark, pairs, scheme=spotsigs.SpotSigs()) -> list[float]:
@@ -54,6 +74,22 @@ def test_frames_and_style_do_not_count_and_texts_without_anchors_still_differ(sp
     assert likenesses(spark, pairs) == list(pairs.values())
 
 
+def test_a_shared_line_does_not_stand_for_the_whole_text(spark):
+    bodies = [listing("part", 150), listing("town", 500), listing("part", 149)]
+    texts = [f"{body} {FOOTER}" for body in bodies] + [bodies[0]]
+    texts += [f"{body} the the the licensed under cc" for body in ("red green blue", "one two six")]
+    found = spotsigs.similar_documents(documents(spark, enumerate(texts)))
+    assert_rows(found.select("doc_id", "class_id"), enumerate([0, 1, 0, 0, 4, 5]))
+
+
+def test_prose_and_lists_in_one_text_are_both_covered(spark):
+    text = f"{listing('part', 60)} {STORY} {listing('town', 90)} {FOOTER}"
+    others = [STORY, listing("part", 60), listing("town", 90), FOOTER, edited(text, 1, 40)]
+    own = plain_signatures(text)
+    expected = [len(own & other) / len(own | other) for other in map(plain_signatures, others)]
+    assert all(expected) and likenesses(spark, [(text, other) for other in others]) == expected
+
+
 @pytest.mark.parametrize("threshold", [Fraction(11, 25), Fraction(4, 5), Fraction(1)])
 def test_similar_sizes_are_at_most_one_partition_apart(threshold):
     for size in range(1, 400):
