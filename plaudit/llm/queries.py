@@ -81,7 +81,7 @@ def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every document the class of those whose fingerprints agree with its own to 80%."""
+    """Give every document the class of those whose fingerprints agree with its own to 70%."""
     return spotsigs.similar_documents(read_documents(spark, data_dir))
 
 

@@ -92,7 +92,7 @@ def likeness(left: Column | str, right: Column | str) -> Column:
 
 
 def similar_documents(
-    docs: DataFrame, threshold: float = 0.8, scheme: SpotSigs = SpotSigs()
+    docs: DataFrame, threshold: float = 0.7, scheme: SpotSigs = SpotSigs()
 ) -> DataFrame:
     """For each row: ``doc_id``, ``n_signatures``, ``class_id`` and ``class_size``.
 
@@ -100,6 +100,9 @@ def similar_documents(
     ``class_id`` is the smallest ``doc_id`` that links lead to. The search is exact: fingerprints
     are partitioned by length and pruned only by bounds that cannot lose a link.
 
+    Signatures are sparse, so their likeness scatters around that of all word shingles. The default
+    links most texts whose five-word shingles agree to 80%, and keeps unrelated ones apart.
+
     Equal texts, null and empty ones too, share a class. A repeated row counts again, a null id
     sorts last, other columns are ignored, and an empty table gives no rows.
     """

@@ -90,6 +90,13 @@ def test_prose_and_lists_in_one_text_are_both_covered(spark):
     assert all(expected) and likenesses(spark, [(text, other) for other in others]) == expected
 
 
+def test_a_near_copy_is_linked_although_its_edits_hit_the_chains(spark):
+    text = " ".join("the" if at % 9 == 4 else f"word{at}" for at in range(128))
+    near_copy = text.replace("word23 ", "one ").replace("word68 ", "other ")
+    found = spotsigs.similar_documents(documents(spark, enumerate([text, near_copy, STORY])))
+    assert_rows(found.select("doc_id", "class_id"), enumerate([0, 0, 2]))
+
+
 @pytest.mark.parametrize("threshold", [Fraction(11, 25), Fraction(4, 5), Fraction(1)])
 def test_similar_sizes_are_at_most_one_partition_apart(threshold):
     for size in range(1, 400):
