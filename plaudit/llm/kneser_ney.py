@@ -1,4 +1,7 @@
-"""Interpolated Kneser-Ney character models: counted by Spark, stored in sorted hash arrays.
+"""Interpolated Kneser-Ney character models: counted and estimated by Spark.
+
+Models keep every counted gram. Small ones are collected into sorted hash arrays, and large ones are
+joined to the grams of the texts. Both ways follow the same formula.
 
 A text is read as its lower-cased letters, with one boundary symbol for whatever lies between words.
 A symbol has 16 bits, so a gram of up to four is one 64-bit number with its last symbol lowest: a
@@ -17,9 +20,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plaudit.llm.words import Lists, mix, slices, symbol_table, symbols
-from plaudit.plans.skew import skew_join
-from plaudit.plans.workspace import materialize
+from plaudit.llm.words import Lists, mix, slices, small_batches, symbol_table, symbols
+from plaudit.plans.skew import fan_out_join, skew_join
+from plaudit.plans.workspace import leaves_one_table, materialize
 
 ORDER = 4
 
@@ -64,34 +67,39 @@ def count_grams(texts: DataFrame) -> DataFrame:
     return counts.groupBy("group", "gram").agg(F.sum("n").alias("n"))
 
 
-def estimate_models(counts: DataFrame, max_grams: int) -> dict[int, Model]:
-    """A model for each ``group`` that has counts.
+@leaves_one_table
+def estimate_models(counts: DataFrame) -> DataFrame:
+    """The model of each ``group`` that has counts, with a row for each ``order`` and ``key``.
 
-    A model stores up to ``max_grams`` grams, the most frequent. What the others would have had goes
-    to the order below, so every distribution still sums to 1.
+    The ``share`` of a gram is its discounted probability. That of a key that ``is_context`` is what
+    it leaves to the order below.
     """
     grams = materialize(_all_orders(counts))
-    # One row per group, order and power of two, however large the corpus is.
-    histogram = (
-        grams.groupBy("group", "order", F.length(F.bin("n")).alias("magnitude"))
-        .agg(F.count("*").alias("all"), *(F.count_if(grams.n == n).alias(f"n{n}") for n in (1, 2)))
-        .toPandas()
-    )
-    if histogram.empty:
-        return {}
-    rare = histogram.groupby(["group", "order"])[["n1", "n2"]].sum()
-    discounts = ((rare.n1 + 1) / (rare.n1 + 2 * rare.n2 + 2)).clip(0.1, 0.9)
+    once, twice = (F.count_if(F.col("n") == n) for n in (1, 2))
+    discount = F.least(F.greatest((once + 1) / (once + 2 * twice + 2), F.lit(0.1)), F.lit(0.9))
+    discounts = grams.groupBy("group", "order").agg(discount.alias("discount"))
 
     context = ["group", "order", "context"]
-    totals = materialize(grams.groupBy(*context).agg(F.sum("n").alias("total")))
-    kept = grams.where(F.col("n") >= F.lit(_lowest_counts(histogram, max_grams))[F.col("group")])
-    stored = skew_join(kept, totals, context).drop("context").toArrow().to_pandas()
+    totals = materialize(
+        grams.groupBy(*context)
+        .agg(F.sum("n").alias("total"), F.count("*").alias("n_grams"))
+        .join(F.broadcast(discounts), ["group", "order"])
+    )
+    discounted = skew_join(grams, totals, context).selectExpr(
+        "`group`", "`order`", "false", "gram", "(n - discount) / total"
+    )
+    left_over = totals.selectExpr(
+        "`group`", "`order`", "true", "context", "discount * n_grams / total"
+    )
+    return discounted.union(left_over).toDF("group", "order", "is_context", "key", "share")
 
-    nothing = _level(stored.iloc[:0], 0.0)
-    models = {int(group): [nothing] * ORDER for group in histogram["group"].unique()}
-    for (group, order), rows in stored.groupby(["group", "order"]):
-        models[group][order - 1] = _level(rows, discounts[group, order])
-    return models
+
+def collect_models(shares: DataFrame) -> dict[int, Model]:
+    """The table of ``estimate_models`` in memory, by group."""
+    return {
+        int(group): [_level(rows[rows["order"] == order]) for order in range(1, ORDER + 1)]
+        for group, rows in shares.toArrow().to_pandas().groupby("group")
+    }
 
 
 def probabilities(models: Sequence[Model], grams: np.ndarray) -> np.ndarray:
@@ -119,6 +127,72 @@ def cross_entropies(models: Sequence[Model], texts: pa.Array) -> tuple[np.ndarra
     return bits / np.maximum(lengths, 1)[:, None], lengths
 
 
+@leaves_one_table
+def joined_cross_entropies(
+    shares: DataFrame, panels: Sequence[Sequence[int]], texts: DataFrame
+) -> DataFrame:
+    """``cross_entropies`` for models of any size, as ``digest``, ``bits`` and ``length``.
+
+    Each ``text`` has its own ``digest``, and a ``panel``: the place in ``panels`` of the groups
+    whose models judge it. A text without letters gets no row.
+    """
+    seats = shares.sparkSession.createDataFrame(
+        [(panel, *seat) for panel, groups in enumerate(panels) for seat in enumerate(groups)],
+        "panel int, seat int, group int",
+    )
+    grams = materialize(_text_grams(texts))
+    wanted = materialize(grams.select("panel", "gram").distinct())
+    surprises = materialize(_surprises(shares.join(F.broadcast(seats), "group"), wanted))
+    # Decimal sums do not depend on the order of the rows, so equal models stay tied.
+    bits = F.sum((F.col("n") * F.col("surprise")).cast("decimal(28, 14)")).cast("double")
+    by_seat = F.sort_array(F.collect_list(F.struct("seat", "bits")))
+    return (
+        fan_out_join(grams, surprises, ["panel", "gram"])
+        .groupBy("digest", "seat")
+        .agg((bits / F.sum("n")).alias("bits"), F.sum("n").alias("length"))
+        .groupBy("digest")
+        .agg(by_seat["bits"].alias("bits"), F.max("length").alias("length"))
+    )
+
+
+def _text_grams(texts: DataFrame) -> DataFrame:
+    """How often, ``n``, each ``gram`` occurs in each text."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            grams = character_grams(batch["text"]).sorted()
+            firsts = np.flatnonzero(grams.run_starts())
+            rows = batch.select(["digest", "panel"]).take(grams.owners()[firsts])
+            rows = rows.append_column("gram", pa.array(grams.values[firsts].view(np.int64)))
+            yield rows.append_column("n", pa.array(np.diff(firsts, append=len(grams.values))))
+
+    schema = "digest binary, panel int, gram long, n long"
+    return texts.select("digest", "panel", "text").mapInArrow(count, schema)
+
+
+def _surprises(shares: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The bits of each wanted ``gram`` under each ``seat`` of its ``panel``."""
+    keys, probability = [], F.lit(2.0**-_SYMBOL_BITS)
+    for order in range(1, ORDER + 1):
+        suffix = F.col("gram").bitwiseAND(int(_mask(order).view(np.int64)))
+        context = F.shiftrightunsigned(suffix, _SYMBOL_BITS)
+        found = []
+        for is_context, key, absent in [(True, context, 1.0), (False, suffix, 0.0)]:
+            kind = F.lit(order).alias("order"), F.lit(is_context).alias("is_context")
+            keys.append(F.struct(*kind, key.alias("key")))
+            is_own = (F.col("order") == order) & (F.col("is_context") == is_context)
+            found.append(F.coalesce(F.max(F.when(is_own, F.col("share"))), F.lit(absent)))
+        left_over, discounted = found
+        probability = probability * left_over + discounted
+    asked = wanted.select("panel", "gram", F.inline(F.array(*keys)))
+    # Every model has the empty context, so the inner join loses no gram.
+    return (
+        skew_join(asked, shares, ["panel", "order", "is_context", "key"])
+        .groupBy("panel", "gram", "seat")
+        .agg((-F.log2(probability)).alias("surprise"))
+    )
+
+
 def _all_orders(counts: DataFrame) -> DataFrame:
     """The counts with those of the lower orders, where a gram counts the symbols it follows."""
     levels = [counts.select("group", F.lit(ORDER).alias("order"), "gram", "n")]
@@ -131,16 +205,6 @@ def _all_orders(counts: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, levels).withColumn("context", context)
 
 
-def _lowest_counts(histogram: pd.DataFrame, max_grams: int) -> list[int]:
-    """For each group, the least power of two that at most ``max_grams`` of its counts reach."""
-    lowest = [1] * (histogram["group"].max() + 1)
-    by_magnitude = histogram.groupby(["group", "magnitude"])["all"].sum()
-    for (group, magnitude), n_grams in by_magnitude.iloc[::-1].groupby("group").cumsum().items():
-        if n_grams > max_grams:
-            lowest[group] = max(lowest[group], 2 ** int(magnitude))
-    return lowest
-
-
 def _mask(order: int) -> np.uint64:
     return np.uint64((1 << _SYMBOL_BITS * order) - 1)
 
@@ -150,13 +214,13 @@ def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
 
 
-def _level(rows: pd.DataFrame, discount: float) -> Level:
-    grams = rows["gram"].to_numpy().view(np.uint64)
-    order = np.argsort(mix(grams))
-    grams, discounted = grams[order], ((rows["n"] - discount) / rows["total"]).to_numpy()[order]
-    contexts, places = np.unique(mix(grams >> np.uint64(_SYMBOL_BITS)), return_inverse=True)
-    left_over = np.maximum(1.0 - np.bincount(places, discounted), np.finfo(float).eps)
-    return mix(grams), discounted, contexts, left_over
+def _level(rows: pd.DataFrame) -> Level:
+    arrays = []
+    for some in (rows[~rows["is_context"]], rows[rows["is_context"]]):
+        hashes = mix(some["key"].to_numpy().view(np.uint64))
+        order = np.argsort(hashes)
+        arrays += [hashes[order], some["share"].to_numpy()[order]]
+    return tuple(arrays)
 
 
 def _look_up(

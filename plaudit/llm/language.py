@@ -5,20 +5,29 @@ itself, all texts fall into two halves by their hash, and each half is judged by
 other. That also makes every labelled text a fair example of how well its language usually fits.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plaudit.llm.corpus import frugal_steps, whole_text
-from plaudit.llm.kneser_ney import Model, count_grams, cross_entropies, estimate_models
-from plaudit.plans.workspace import materialize, short_lived_tables
+from plaudit.llm.kneser_ney import (
+    Model,
+    collect_models,
+    count_grams,
+    cross_entropies,
+    estimate_models,
+    joined_cross_entropies,
+)
+from plaudit.plans.skew import skew_join
+from plaudit.plans.workspace import discard, materialize, short_lived_tables
 
 UNDETERMINED = "und"
 
-# With ``max_grams``, this bounds the broadcast models.
+# Every text is scored under every language, so a column that holds something else is refused.
 _MAX_LANGUAGES = 1000
 
 # A text that costs this many times the bits of a typical one is foreign, whatever its label says.
@@ -27,13 +36,20 @@ _FOREIGN_RATIO = 2.0
 # A mean over n symbols is noisy, so a text is allowed this many bits more, over the root of n.
 _NOISE_BITS = 6.0
 
+# By group in memory, or as the table of ``estimate_models``.
+Models = dict[int, Model] | DataFrame
+
 
 @dataclass(frozen=True)
 class Language:
-    """The model that judges each half, the bits per symbol of a typical text, and their limit."""
+    """The model that judges each half, the bits per symbol of a typical text, and their limit.
+
+    ``judges`` are groups of ``models``, which all languages of one fit share.
+    """
 
     name: str
-    judges: tuple[Model, Model]
+    models: Models
+    judges: tuple[int, ...]
     typical_bits: float | None
     limit_bits: float | None
 
@@ -48,8 +64,11 @@ def fit_languages(
     an unknown language would look, and at most at twice their typical bits. A language whose texts
     all fall into one half cannot be calibrated, and rejects nothing.
 
-    The languages share a store of ``max_grams`` grams equally. Rows with a null ``lang`` or without
-    letters teach nothing, repeated rows count again, and an empty table gives no language.
+    Every gram is kept. Models with up to ``max_grams`` grams in all are broadcast. Larger ones stay
+    in an intermediate table and are joined, which is slower and gives the same scores.
+
+    Rows with a null ``lang`` or without letters teach nothing, repeated rows count again, and an
+    empty table gives no language.
     """
     labelled = docs.where("lang IS NOT NULL").select(
         F.col("lang").cast("string"), whole_text().alias("text")
@@ -60,16 +79,23 @@ def fit_languages(
     if not names:
         return []
 
-    with short_lived_tables(), frugal_steps(docs.sparkSession):
+    with frugal_steps(docs.sparkSession):
         counts = materialize(count_grams(labelled.withColumn("group", 2 * _place(names) + _half())))
-        models = estimate_models(counts, max_grams // (2 * len(names)))
+        models = shares = estimate_models(counts)
+        discard(counts)
+        n_grams = dict(shares.where("NOT is_context").groupBy("group").count().collect())
+        if sum(n_grams.values()) <= max_grams:
+            models = collect_models(shares)
+            discard(shares)
         halves = {
-            name: (models.get(2 * at), models.get(2 * at + 1)) for at, name in enumerate(names)
+            name: [group for group in (2 * at, 2 * at + 1) if group in n_grams]
+            for at, name in enumerate(names)
         }
-        judges = {name: (b or a, a or b) for name, (a, b) in halves.items() if a or b}
-        levels = _calibrate(labelled, judges, false_reject_rate) if judges else {}
+        judges = {name: (own[-1], own[0]) for name, own in halves.items() if own}
+        with short_lived_tables():
+            levels = _calibrate(labelled, models, judges, false_reject_rate) if judges else {}
     return [
-        Language(name, own, *(levels[name] if all(halves[name]) else (None, None)))
+        Language(name, models, own, *(levels[name] if len(halves[name]) == 2 else (None, None)))
         for name, own in judges.items()
     ]
 
@@ -85,13 +111,12 @@ def identify_languages(docs: DataFrame, languages: list[Language]) -> DataFrame:
     learned, the other texts are ``und`` too but cannot be judged, and stay. Repeated rows and null
     ids are passed on, and other columns are ignored.
     """
-    verdict = _verdict(docs.sparkSession, languages).alias("verdict")
-    return docs.select("doc_id", verdict).select("doc_id", "verdict.*")
+    return _verdicts(docs, ["doc_id"], languages).select("row.doc_id", "verdict.*")
 
 
 def keep_known_languages(docs: DataFrame, languages: list[Language]) -> DataFrame:
     """The rows that ``identify_languages`` does not reject, with all their columns."""
-    return docs.where(~_verdict(docs.sparkSession, languages)["rejected"])
+    return _verdicts(docs, ["*"], languages).where("NOT verdict.rejected").select("row.*")
 
 
 def _allowance(lengths: np.ndarray) -> np.ndarray:
@@ -106,28 +131,64 @@ def _place(names: list[str]) -> Column:
     return (F.array_position(F.lit(names), F.col("lang")) - 1).cast("int")
 
 
+def _digest() -> Column:
+    return F.unhex(F.substring(F.sha2("text", 256), 1, 32))
+
+
 def _judged(
-    judges: list[tuple[Model, Model]], texts: pa.Array, halves: pa.Array
-) -> tuple[np.ndarray, np.ndarray]:
-    """``cross_entropies``, with each text under the models for its half."""
-    bits, lengths = np.zeros((len(texts), len(judges))), np.zeros(len(texts), dtype=np.int64)
-    for half, models in enumerate(zip(*judges, strict=True)):
-        rows = halves.to_numpy() == half
-        if rows.any():
-            bits[rows], lengths[rows] = cross_entropies(models, texts.filter(rows))
-    return bits, lengths
+    texts: DataFrame,
+    models: Models,
+    judges: list[tuple[int, ...]],
+    decide: Callable[..., pa.Array],
+    fields: str,
+    *extras: Column,
+) -> DataFrame:
+    """Add a ``verdict``, which ``decide`` makes of ``cross_entropies`` and the ``extras``.
+
+    Each ``text`` is scored by the judge of each language that its ``panel`` points to.
+    """
+    panels = list(zip(*judges, strict=True))
+    if isinstance(models, DataFrame):
+
+        @F.arrow_udf(fields)
+        def judge_scores(*columns: pa.Array) -> pa.Array:
+            bits, lengths, *others = columns
+            matrix = bits.flatten().to_numpy().reshape(-1, len(judges)).copy()
+            return decide(matrix, lengths.to_numpy(), *others)
+
+        texts = texts.withColumn("digest", _digest())
+        scores = joined_cross_entropies(models, panels, texts.dropDuplicates(["digest"]))
+        found = F.coalesce("bits", F.lit([0.0] * len(judges))), F.coalesce("length", F.lit(0))
+        scored = skew_join(texts, scores, "digest", "left")
+        return scored.withColumn("verdict", judge_scores(*found, *extras))
+
+    shared = texts.sparkSession.sparkContext.broadcast(
+        [[models[group] for group in groups] for groups in panels]
+    )
+
+    @F.arrow_udf(fields)
+    def judge_texts(*columns: pa.Array) -> pa.Array:
+        batch, places, *others = columns
+        bits, lengths = np.zeros((len(batch), len(judges))), np.zeros(len(batch), dtype=np.int64)
+        for place, panel in enumerate(shared.value):
+            rows = places.to_numpy() == place
+            if rows.any():
+                bits[rows], lengths[rows] = cross_entropies(panel, batch.filter(rows))
+        return decide(bits, lengths, *others)
+
+    return texts.withColumn("verdict", judge_texts("text", "panel", *extras))
 
 
 def _calibrate(
-    labelled: DataFrame, judges: dict[str, tuple[Model, Model]], false_reject_rate: float
+    labelled: DataFrame,
+    models: Models,
+    judges: dict[str, tuple[int, ...]],
+    false_reject_rate: float,
 ) -> dict[str, tuple[float, float]]:
     """The typical and the limiting bits per symbol of each language."""
-    models = labelled.sparkSession.sparkContext.broadcast(list(judges.values()))
 
-    @F.arrow_udf("own double, excess double, rival double")
-    def measure(texts: pa.Array, halves: pa.Array, numbers: pa.Array) -> pa.Array:
-        bits, lengths = _judged(models.value, texts, halves)
-        cells = np.arange(len(texts)), numbers.to_numpy()
+    def measure(bits: np.ndarray, lengths: np.ndarray, numbers: pa.Array) -> pa.Array:
+        cells = np.arange(len(bits)), numbers.to_numpy()
         own = bits[cells]
         bits[cells] = _FOREIGN_RATIO * own
         columns = [own, own - _allowance(lengths), bits.min(axis=1)]
@@ -136,36 +197,39 @@ def _calibrate(
 
     def quantile(name: str, share: float) -> Column:
         # Rounding bounds the distinct values that an exact percentile holds.
-        return F.percentile(F.round(f"bits.{name}", 2), share)
+        return F.percentile(F.round(f"verdict.{name}", 2), share)
 
     number, median = _place(list(judges)), quantile("own", 0.5)
     halfway = (median + quantile("rival", 0.5)) / 2
     tolerated = quantile("excess", 1 - false_reject_rate) + 0.01
+    texts = labelled.where(number >= 0).withColumn("panel", _half())
+    fields = "own double, excess double, rival double"
     levels = (
-        labelled.where(number >= 0)
-        .select("lang", measure("text", _half(), number).alias("bits"))
+        _judged(texts, models, list(judges.values()), measure, fields, number)
         .groupBy("lang")
         .agg(median, F.least(F.greatest(halfway, tolerated), _FOREIGN_RATIO * median))
         .collect()
     )
-    models.destroy()
     return {name: (typical, limit) for name, typical, limit in levels}
 
 
-def _verdict(spark: SparkSession, languages: list[Language]) -> Column:
+def _verdicts(docs: DataFrame, kept: list[str], languages: list[Language]) -> DataFrame:
+    """Each document's ``verdict``, beside its ``kept`` columns in the struct ``row``."""
+    texts = docs.select(F.struct(*kept).alias("row"), whole_text().alias("text"))
     fields = "struct<lang_pred: string, score: double, rejected: boolean, cross_entropy: double>"
     if not languages:
         lacks_letters = ~whole_text().rlike(r"\p{L}")
-        return F.struct(F.lit(UNDETERMINED), F.lit(0.0), lacks_letters, F.lit(None)).cast(fields)
+        verdict = F.struct(F.lit(UNDETERMINED), F.lit(0.0), lacks_letters, F.lit(None))
+        return texts.withColumn("verdict", verdict.cast(fields))
 
-    models = spark.sparkContext.broadcast([language.judges for language in languages])
+    models, judges = languages[0].models, [language.judges for language in languages]
+    if any(language.models is not models for language in languages):
+        raise ValueError("the languages must come from one fit")
     names = np.array([language.name for language in languages], dtype=object)
     typical = np.array([language.typical_bits for language in languages], dtype=float)
     limits = np.array([language.limit_bits for language in languages], dtype=float)
 
-    @F.arrow_udf(fields)
-    def judge(texts: pa.Array, halves: pa.Array) -> pa.Array:
-        bits, lengths = _judged(models.value, texts, halves)
+    def judge(bits: np.ndarray, lengths: np.ndarray) -> pa.Array:
         best, lowest, has_letters = bits.argmin(axis=1), bits.min(axis=1), lengths > 0
         room = limits[best] + _allowance(lengths) - lowest
         log_odds = np.log(99) * room / np.maximum(limits - typical, 0.01)[best]
@@ -179,4 +243,4 @@ def _verdict(spark: SparkSession, languages: list[Language]) -> Column:
         }
         return pa.record_batch(columns).to_struct_array()
 
-    return judge(whole_text(), _half())
+    return _judged(texts.withColumn("panel", _half()), models, judges, judge, fields)

@@ -17,10 +17,10 @@ MISLABELLED = prose("junk", 60, "x y q w f o g j p")
 TRAINING = ["Abab, cab! 12 Éa", "bab  cabab", "", "a", prose("training", 60)]
 
 
-def model_of(spark, max_grams: int):
+def model_of(spark):
     texts = frame(spark, [(0, text) for text in TRAINING], "group int, text string")
     counts = kneser_ney.count_grams(texts)
-    return kneser_ney.estimate_models(counts, max_grams)[0]
+    return kneser_ney.collect_models(kneser_ney.estimate_models(counts))[0]
 
 
 def plain_grams(text: str) -> list[str]:
@@ -44,14 +44,14 @@ def test_cross_entropies_follow_the_interpolated_formula(spark):
     texts = ["cab abba", "ÉA, kalo!", "unseen ω", "…", "a"]
     counts = Counter(gram for text in TRAINING for gram in plain_grams(text))
     surprises = [[-math.log2(plain_probability(counts, g)) for g in plain_grams(t)] for t in texts]
-    bits, lengths = kneser_ney.cross_entropies([model_of(spark, 10_000)], pa.array(texts))
+    bits, lengths = kneser_ney.cross_entropies([model_of(spark)], pa.array(texts))
     assert lengths.tolist() == [len(one) for one in surprises]
     assert bits[:, 0] == pytest.approx([sum(one) / max(len(one), 1) for one in surprises])
 
 
-def test_a_pruned_model_is_small_and_still_a_distribution(spark):
-    model = model_of(spark, max_grams=120)
-    assert 0 < sum(len(level[0]) for level in model) <= 120
+def test_a_model_keeps_every_gram_and_is_a_distribution(spark):
+    model, seen = model_of(spark), {gram for text in TRAINING for gram in plain_grams(text)}
+    assert [len(level[0]) for level in model] == [len({g[-n:] for g in seen}) for n in (1, 2, 3, 4)]
     for gram in kneser_ney.character_grams(pa.array(["the kalo xy"])).values:
         followers = (gram & ~np.uint64(0xFFFF)) + np.arange(1 << 16, dtype=np.uint64)
         assert kneser_ney.probabilities([model], followers).sum() == pytest.approx(1)
@@ -95,3 +95,21 @@ def test_one_text_is_enough_to_learn_from_and_none_gives_no_language(spark):
         found = language.identify_languages(docs, languages)
         assert_rows(found.select("lang_pred", "rejected"), [verdict])
         assert_rows(language.identify_languages(nothing, languages), [])
+
+
+def test_models_too_large_to_broadcast_give_the_same_verdicts(large_spark):
+    scripts = SYLLABLES | {"語": "語 言 雨 雪 龍 風"}
+    rows = [(at, prose(at, 12, own), name) for name, own in scripts.items() for at in range(8)]
+    rows += [(None, None, "ka"), (8, "123", "ka"), (9, "αβγδ εζηθ " * 20), (10, "kalo"), rows[0]]
+    docs = documents(large_spark, rows)
+
+    def verdicts(languages) -> list:
+        found = language.identify_languages(docs, languages).collect()
+        return sorted(found, key=lambda row: (str(row.doc_id), row.lang_pred))
+
+    expected = verdicts(language.fit_languages(docs))
+    joined = language.fit_languages(docs, max_grams=40)
+    assert [tuple(row) for row in verdicts(joined)] == [pytest.approx((*row,)) for row in expected]
+    assert {row.doc_id for row in expected if row.rejected} == {None, 8, 9}
+    kept = docs.where("doc_id NOT IN (8, 9)").collect()
+    assert_rows(language.keep_known_languages(docs, joined), kept)
