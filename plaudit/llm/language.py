@@ -1,10 +1,12 @@
 """Language identification: the character model with the lowest cross-entropy wins.
 
 A text that even this model fits poorly is rejected. So that a mislabelled text cannot vouch for
-itself, all texts fall into two halves by their hash, and each half is judged by the models of the
-other. That also makes every labelled text a fair example of how well its language usually fits.
+itself, the training texts fall into two halves by their hash, and each half is judged by the models
+of the other. That also makes every labelled text a fair example of how well its language usually
+fits. Any other text is judged by the models of all training texts.
 """
 
+import itertools
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -13,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plaudit.llm.corpus import frugal_steps, whole_text
+from plaudit.llm.bloom import may_be_among
+from plaudit.llm.corpus import frugal_steps, text_hash, whole_text
 from plaudit.llm.kneser_ney import (
     Model,
     collect_models,
@@ -23,7 +26,13 @@ from plaudit.llm.kneser_ney import (
     joined_cross_entropies,
 )
 from plaudit.plans.skew import skew_join
-from plaudit.plans.workspace import discard, materialize, short_lived_tables
+from plaudit.plans.workspace import (
+    discard,
+    materialize,
+    materialize_counted,
+    materialize_measured,
+    short_lived_tables,
+)
 
 UNDETERMINED = "und"
 
@@ -36,19 +45,25 @@ _FOREIGN_RATIO = 2.0
 # A mean over n symbols is noisy, so a text is allowed this many bits more, over the root of n.
 _NOISE_BITS = 6.0
 
+# A language has three groups of counts: those of its two halves, then their sum.
+_N_GROUPS = 3
+_WHOLE = 2
+
 # By group in memory, or as the table of ``estimate_models``.
 Models = dict[int, Model] | DataFrame
 
 
 @dataclass(frozen=True)
 class Language:
-    """The model that judges each half, the bits per symbol of a typical text, and their limit.
+    """The models that judge a language, the bits per symbol of a typical text, and their limit.
 
-    ``judges`` are groups of ``models``, which all languages of one fit share.
+    ``judges`` are the groups of ``models`` for each half and for unseen texts. All languages of one
+    fit share ``models`` and ``trained``, an intermediate table of the training texts' hashes.
     """
 
     name: str
     models: Models
+    trained: DataFrame
     judges: tuple[int, ...]
     typical_bits: float | None
     limit_bits: float | None
@@ -80,22 +95,25 @@ def fit_languages(
         return []
 
     with frugal_steps(docs.sparkSession):
-        counts = materialize(count_grams(labelled.withColumn("group", 2 * _place(names) + _half())))
-        models = shares = estimate_models(counts)
+        trained = materialize(labelled.select(text_hash()).distinct())
+        grouped = labelled.withColumn("group", _N_GROUPS * _place(names) + _half())
+        counts = materialize(count_grams(grouped))
+        whole = (F.col("group") - F.col("group") % _N_GROUPS + _WHOLE).alias("group")
+        summed = counts.groupBy(whole, "gram").agg(F.sum("n").alias("n"))
+        models = shares = estimate_models(counts.unionByName(summed))
         discard(counts)
         n_grams = dict(shares.where("NOT is_context").groupBy("group").count().collect())
         if sum(n_grams.values()) <= max_grams:
             models = collect_models(shares)
             discard(shares)
-        halves = {
-            name: [group for group in (2 * at, 2 * at + 1) if group in n_grams]
-            for at, name in enumerate(names)
-        }
-        judges = {name: (own[-1], own[0]) for name, own in halves.items() if own}
+        judges = {}
+        for at, groups in itertools.groupby(sorted(n_grams), lambda group: group // _N_GROUPS):
+            *halves, both = groups
+            judges[names[at]] = (halves[-1], halves[0], both)
         with short_lived_tables():
             levels = _calibrate(labelled, models, judges, false_reject_rate) if judges else {}
     return [
-        Language(name, models, own, *(levels[name] if len(halves[name]) == 2 else (None, None)))
+        Language(name, models, trained, own, *(levels[name] if own[0] != own[1] else (None, None)))
         for name, own in judges.items()
     ]
 
@@ -131,6 +149,30 @@ def _place(names: list[str]) -> Column:
     return (F.array_position(F.lit(names), F.col("lang")) - 1).cast("int")
 
 
+def _with_panel(texts: DataFrame, trained: DataFrame) -> DataFrame:
+    """Add the ``panel``: its half for a text that was trained on, and ``_WHOLE`` for any other.
+
+    Only the texts that may be of the rarer kind are shuffled.
+    """
+    keyed = texts.select("*", text_hash())
+    seen = trained.withColumn("is_seen", F.lit(True))
+    with frugal_steps(texts.sparkSession):
+        kinds, measured = materialize_measured(
+            keyed.select("text_hash").distinct().join(seen, "text_hash", "left").fillna(False),
+            mostly_seen=2 * F.count_if("is_seen") > F.count("*"),
+        )
+        usual = F.lit(measured["mostly_seen"])
+        exceptions, n_exceptions = materialize_counted(kinds.where(F.col("is_seen") != usual))
+    discard(kinds)
+    marked = keyed.withColumn("is_seen", usual)
+    if n_exceptions:
+        is_suspect = may_be_among(F.col("text_hash"), exceptions.select("text_hash"))
+        suspects = skew_join(keyed.where(is_suspect), exceptions, "text_hash", "left")
+        marked = marked.where(~is_suspect).unionByName(suspects)
+    panel = F.when(F.coalesce("is_seen", usual), _half()).otherwise(_WHOLE)
+    return marked.select(*texts.columns, panel.alias("panel"))
+
+
 def _digest() -> Column:
     return F.unhex(F.substring(F.sha2("text", 256), 1, 32))
 
@@ -243,4 +285,4 @@ def _verdicts(docs: DataFrame, kept: list[str], languages: list[Language]) -> Da
         }
         return pa.record_batch(columns).to_struct_array()
 
-    return _judged(texts.withColumn("panel", _half()), models, judges, judge, fields)
+    return _judged(_with_panel(texts, languages[0].trained), models, judges, judge, fields)

@@ -113,3 +113,14 @@ def test_models_too_large_to_broadcast_give_the_same_verdicts(large_spark):
     assert {row.doc_id for row in expected if row.rejected} == {None, 8, 9}
     kept = docs.where("doc_id NOT IN (8, 9)").collect()
     assert_rows(language.keep_known_languages(docs, joined), kept)
+
+
+def test_only_texts_that_were_not_trained_on_are_scored_with_all_counts(spark):
+    training = [prose(at, 10) for at in range(8)]
+    languages = language.fit_languages(documents(spark, [(0, text, "ka") for text in training]))
+    counts = Counter(gram for text in training for gram in plain_grams(text))
+    for texts in (training + ["kalo mine"], [training[0], "kalo mine", prose("new", 10)]):
+        found = language.identify_languages(documents(spark, enumerate(texts)), languages)
+        for text, row in zip(texts, sorted(found.collect()), strict=True):
+            bits = np.mean([-math.log2(plain_probability(counts, g)) for g in plain_grams(text)])
+            assert (row.cross_entropy == pytest.approx(bits)) == (text not in training)
