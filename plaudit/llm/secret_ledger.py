@@ -76,7 +76,8 @@ DEFAULT_RULES = (
         r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"
         r"([A-Za-z0-9+/=\s]*-----END [A-Z ]{0,20}PRIVATE KEY-----|(\s+[A-Za-z0-9+/=]{16,})*)",
     ),
-    Rule("web_token", r"\beyJ[\w-]{8,1000}\.eyJ[\w-]{8,}\.[\w-]*"),
+    # A header alone is matched and then dropped, so that a long run is searched only once.
+    Rule("web_token", r"\beyJ[\w-]{8,}(\.eyJ[\w-]{8,}\.[\w-]*)?", group=1),
     Rule("bearer", r"\bBearer [\w.~+/-]{20,}=*"),
     Rule("url_password", r"://[^\s:/@]+:[^\s/@]+@"),
 )

@@ -102,3 +102,11 @@ def test_redaction_masks_overlapping_findings_once_and_keeps_the_rest(either_spa
 
 def test_an_empty_table_has_no_findings(spark, tmp_path):
     assert_rows(SecretLedger(spark, tmp_path).scan(documents(spark, [])), [])
+
+
+def test_a_web_token_is_redacted_however_long_its_header_is(spark, tmp_path):
+    # The token is made up, and the run before it only looks like the start of many.
+    token, run = "eyJ" + "madeup" * 2_000 + ".eyJmadeupmadeup.sig", "eyJ-" * 100_000
+    docs = documents(spark, [(1, f"see {token}!"), (2, f"{run}.x {token}"), (3, run)])
+    redacted = SecretLedger(spark, tmp_path).redact(docs).select("doc_id", "text")
+    assert_rows(redacted, [(1, "see [SECRET]!"), (2, f"{run}.x [SECRET]"), (3, run)])
