@@ -1,23 +1,30 @@
 """The corpus operators with their production settings, each as a function of a corpus folder."""
 
+import os
 from importlib import resources
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plaudit.llm import (
+    alignment,
     chat,
     decontamination,
+    frames,
     language,
     minhash,
     mixing,
     pseudonyms,
+    quality,
     spotsigs,
     toxicity,
 )
-from plaudit.llm.corpus import read_documents, read_table
+from plaudit.llm.corpus import frugal_steps, read_documents, read_table
+from plaudit.llm.infilling import Infilling
 from plaudit.llm.secret_ledger import BASE_RULES, SecretLedger
-from plaudit.plans.workspace import scratch_folder
+from plaudit.llm.tokenizer_pair import TokenizerPair
+from plaudit.plans.workspace import discard, materialize, scratch_folder
 
 LEDGER_FOLDER_SETTING = "spark.plaudit.ledger.dir"
 PSEUDONYM_KEY_SETTING = "spark.plaudit.pseudonym.secret"
@@ -117,3 +124,51 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
     identified = language.identify_languages(docs, language.fit_languages(docs.where(~held_out)))
     return identified.select("doc_id", held_out.alias("held_out"), *identified.columns[1:])
+
+
+def configured_tokenizers(folder: str | None = None) -> TokenizerPair:
+    """The two tokenizers in ``folder``, by default that of the variable ``TOKENIZER_DIR``."""
+    files = Path(folder or os.environ["TOKENIZER_DIR"])
+    return TokenizerPair(files / "byte_bpe_50k.json", files / "piece_bpe_32k.model")
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Align every text under the ``configured_tokenizers``, and rate its links by the corpus."""
+    pair = configured_tokenizers()
+    digested = alignment.align_tokens(read_documents(spark, data_dir), pair).selectExpr(
+        "doc_id",
+        "bigint(size(a_ids)) AS n_a",
+        "bigint(size(b_ids)) AS n_b",
+        "n_groups",
+        "if(n_groups > 0, sha2(groups, 256), '') AS groups_sha256",
+        "links",
+    )
+    with frugal_steps(spark):
+        aligned = materialize(digested)
+    counts = alignment.count_links(aligned, pair)
+    rated = alignment.rate_links(aligned, counts, pair)
+    discard(aligned, counts)
+    return rated.selectExpr("* EXCEPT (groups_sha256)", "groups_sha256")
+
+
+def infilling_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut every text for filling in its middle, with digests of the example and of its undoing."""
+    infilling = Infilling()
+    with frugal_steps(spark):
+        stored = materialize(infilling.frame(read_documents(spark, data_dir)))
+        digests = {
+            "output_sha256": frames.sha256("example"),
+            "restored_sha256": frames.sha256(infilling.restore("example")),
+        }
+        digested = materialize(infilling.draw(stored).withColumns(digests).drop("example"))
+    discard(stored)
+    return digested
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn ``labels.quality`` from two thirds of the documents, and score every document."""
+    docs = read_documents(spark, data_dir)
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+    labels = read_table(spark, data_dir, "labels").selectExpr("doc_id", "quality AS label")
+    scored = quality.score_quality(docs, quality.fit_quality(docs, labels.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])

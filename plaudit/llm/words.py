@@ -31,6 +31,10 @@ class Lists(NamedTuple):
         """For each value, the number of its list."""
         return np.repeat(np.arange(len(self.bounds) - 1), self.sizes())
 
+    def sums(self) -> np.ndarray:
+        """The sum of each list of whole numbers."""
+        return np.diff(np.append(0, np.cumsum(self.values))[self.bounds])
+
     def each(self) -> list[np.ndarray]:
         """The lists, as views of ``values``."""
         return [self.values[start:end] for start, end in itertools.pairwise(self.bounds.tolist())]
@@ -101,6 +105,12 @@ def mix(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
+def ranges(starts: np.ndarray, ends: np.ndarray) -> Lists:
+    """One list per start, with the whole numbers from it up to its end."""
+    bounds = np.concatenate([[0], np.cumsum(ends - starts)])
+    return Lists(np.repeat(starts - bounds[:-1], ends - starts) + np.arange(bounds[-1]), bounds)
+
+
 def unpack(packed: bytes) -> np.ndarray:
     """The hashes in one value of ``Lists.packed``."""
     return np.frombuffer(packed, dtype=np.uint64)
@@ -108,7 +118,7 @@ def unpack(packed: bytes) -> np.ndarray:
 
 def slices(texts: pa.Array, n_bytes: int = _SLICE_BYTES) -> Iterator[slice]:
     """Cut a batch into runs of whole texts of about ``n_bytes``, which bounds the work arrays."""
-    piece = _utf8(texts).bounds[:-1] // n_bytes
+    piece = utf8(texts).bounds[:-1] // n_bytes
     cuts = [0, *(np.flatnonzero(np.diff(piece)) + 1).tolist(), len(texts)]
     return itertools.starmap(slice, itertools.pairwise(cuts))
 
@@ -140,7 +150,7 @@ def plain_words(texts: pa.Array, stem_length: int | None = None) -> Words:
 
 def spaced_words(texts: pa.Array) -> Lists:
     """The hashes of what stands between ASCII white space, with only A-Z lower-cased."""
-    data, bounds = _utf8(texts)
+    data, bounds = utf8(texts)
     is_space = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
     is_capital = (data >= ord("A")) & (data <= ord("Z"))
     starts, ends = _runs(~is_space, bounds)
@@ -167,9 +177,10 @@ def words_left(words: Lists) -> np.ndarray:
     return np.repeat(words.bounds[1:], words.sizes()) - np.arange(len(words.values))
 
 
-def _utf8(texts: pa.Array) -> Lists:
+def utf8(texts: pa.Array) -> Lists:
+    """The bytes of each string or binary value, without a copy."""
     _, offsets, data = texts.buffers()
-    width = np.int64 if pa.types.is_large_string(texts.type) else np.int32
+    width = np.int64 if texts.type in (pa.large_string(), pa.large_binary()) else np.int32
     bounds = np.frombuffer(offsets, width, texts.offset + len(texts) + 1)[texts.offset :]
     content = np.frombuffer(data or b"", dtype=np.uint8)[bounds[0] : bounds[-1]]
     return Lists(content, bounds.astype(np.int64) - bounds[0])
