@@ -1,19 +1,24 @@
 """Greedy string tiling of one pair of word sequences, with running Karp-Rabin matching.
 
+Prefix hashes give the hash of every window of any length in one step. A search over lengths finds
+that of the longest common unmarked run, and one pass marks all tiles of that length. Pairs of
+matching places are never listed, so repeated words cost no more than others: each pass is linear,
+and an item of ``m`` words has tiles of at most ``sqrt(2 m)`` different lengths.
+
 See Wise, "String Similarity via Greedy String Tiling and Running Karp-Rabin Matching", 1993.
 """
 
-import heapq
-import itertools
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
+import numpy as np
+
+from plaudit.llm.words import HASH_BASE, mix
+
 # Stands for a word that matches nothing: one that is left out, or already under a tile.
 BLANK = 0
 
-_BASE = 1_000_003
-_MODULUS = (1 << 61) - 1
+_INVERSE_BASE = np.uint64(pow(int(HASH_BASE), -1, 1 << 64))
 
 
 class Tile(NamedTuple):
@@ -29,64 +34,78 @@ def greedy_tiles(item: Sequence[int], text: Sequence[int], min_match: int) -> li
 
     Ties go to the earlier place in the item, then in the text. No word lies under two tiles.
     """
-    item, text, tiles = list(item), list(text), []
-    n_unmarked = width = len(item)
-    while n_unmarked >= min_match:
-        queue = sorted(_maximal_matches(item, text, width))
-        while queue:
-            match = heapq.heappop(queue)[1]
-            pieces = list(_unmarked_pieces(item, text, match, width))
-            if pieces == [match]:
-                item[match.item_at : match.item_at + match.length] = [BLANK] * match.length
-                text[match.text_at : match.text_at + match.length] = [BLANK] * match.length
-                n_unmarked -= match.length
-                tiles.append(match)
-                if n_unmarked < width:
-                    break
-            else:
-                for piece in pieces:
-                    heapq.heappush(queue, (-piece.length, piece))
-        if width == min_match:
-            break
-        width = max(width // 2, min_match)
+    sides, tiles, limit = (_Side(item), _Side(text)), [], len(item)
+    while length := _longest_match(*sides, min_match, limit):
+        tiles += _mark_tiles(*sides, length)
+        for side in sides:
+            side.measure_runs()
+        limit = length - 1
     return tiles
 
 
-def _running_hashes(words: list[int], width: int) -> Iterator[tuple[int, int]]:
-    """The start and Karp-Rabin hash of every window of unmarked words."""
-    leaving = pow(_BASE, width, _MODULUS)
-    value = run = 0
-    for at, word in enumerate(words):
-        if word == BLANK:
-            value = run = 0
+class _Side:
+    """Some ``words``, and for each the ``run`` of unmarked words that starts with it."""
+
+    def __init__(self, words: Sequence[int]):
+        self.words = np.array(words, dtype=np.int64)
+        terms = mix(self.words.view(np.uint64)) * np.cumprod(np.full(len(words), HASH_BASE))
+        self._prefixes = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(terms)])
+        self._shifts_back = np.cumprod(np.full(len(words), _INVERSE_BASE))
+        self.measure_runs()
+
+    def measure_runs(self) -> None:
+        places = np.arange(len(self.words))
+        blanks = np.where(self.words == BLANK, places, len(places))
+        self.run = np.minimum.accumulate(blanks[::-1])[::-1] - places
+
+    def windows(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """The starts and hashes of all windows of unmarked words."""
+        starts = np.flatnonzero(self.run >= length)
+        sums = self._prefixes[starts + length] - self._prefixes[starts]
+        return starts, sums * self._shifts_back[starts]
+
+
+def _longest_match(item: _Side, text: _Side, shortest: int, limit: int) -> int:
+    """The greatest length within the bounds at which two windows have one hash, or else 0."""
+
+    def matches(length: int) -> bool:
+        known, offered = np.sort(item.windows(length)[1]), text.windows(length)[1]
+        return (known.take(np.searchsorted(known, offered), mode="clip") == offered).any()
+
+    low, high = shortest, int(min(limit, item.run.max(initial=0), text.run.max(initial=0)))
+    if high < low or not matches(low):
+        return 0
+    # A whole copy is the usual case, so the greatest length is tried first.
+    tried = high
+    while low < high:
+        low, high = (tried, high) if matches(tried) else (low, tried - 1)
+        tried = (low + high + 1) // 2
+    return low
+
+
+def _mark_tiles(item: _Side, text: _Side, length: int) -> Iterator[Tile]:
+    """Give each window of the item, in order, the first equal window that is left in the text."""
+    item_starts, wanted = item.windows(length)
+    text_starts, offered = text.windows(length)
+    order = np.argsort(offered, kind="stable")
+    text_starts, offered = text_starts[order], offered[order]
+    firsts, ends = (np.searchsorted(offered, wanted, side) for side in ("left", "right"))
+
+    def is_marked(side: _Side, at: int) -> bool:
+        # A tile that overlaps a window of its own length covers one of its ends.
+        return side.words[at] == BLANK or side.words[at + length - 1] == BLANK
+
+    next_left: dict[int, int] = {}
+    for item_at, first, end in np.column_stack([item_starts, firsts, ends])[firsts < ends].tolist():
+        if is_marked(item, item_at):
             continue
-        run += 1
-        dropped = words[at - width] * leaving if run > width else 0
-        value = (value * _BASE + word - dropped) % _MODULUS
-        if run >= width:
-            yield at - width + 1, value
-
-
-def _maximal_matches(item: list[int], text: list[int], width: int) -> Iterator[tuple[int, Tile]]:
-    starts = defaultdict(list)
-    for item_at, value in _running_hashes(item, width):
-        starts[value].append(item_at)
-    for text_at, value in _running_hashes(text, width):
-        for item_at in starts.get(value, ()):
-            if item_at and text_at and item[item_at - 1] == text[text_at - 1] != BLANK:
-                continue
-            length, room = 0, min(len(item) - item_at, len(text) - text_at)
-            while length < room and item[item_at + length] == text[text_at + length] != BLANK:
-                length += 1
-            if length >= width:
-                yield -length, Tile(item_at, text_at, length)
-
-
-def _unmarked_pieces(item: list[int], text: list[int], match: Tile, width: int) -> Iterator[Tile]:
-    def is_free(step: int) -> bool:
-        return BLANK not in (item[match.item_at + step], text[match.text_at + step])
-
-    for free, group in itertools.groupby(range(match.length), is_free):
-        steps = list(group)
-        if free and len(steps) >= width:
-            yield Tile(match.item_at + steps[0], match.text_at + steps[0], len(steps))
+        left = next_left.get(first, first)
+        while left < end and is_marked(text, text_starts[left]):
+            left += 1
+        next_left[first] = left
+        own = item.words[item_at : item_at + length]
+        for text_at in map(int, text_starts[left:end]):
+            if np.array_equal(own, text.words[text_at : text_at + length]):
+                own[:] = text.words[text_at : text_at + length] = BLANK
+                yield Tile(item_at, text_at, length)
+                break

@@ -1,6 +1,7 @@
 """Greedy string tiling against its plain definition, and leaks planted in made-up documents."""
 
 import random
+import time
 
 import pytest
 from hypothesis import given, settings
@@ -38,6 +39,24 @@ def test_running_karp_rabin_gives_the_plain_greedy_tiles(item, text, min_match):
     assert greedy_tiles(item, text, min_match) == plain_tiles(item, text, min_match)
 
 
+@pytest.mark.parametrize("period", [None, 7], ids=["one word", "runs between other words"])
+def test_repeated_words_are_tiled_in_near_linear_time(period):
+    def repeated(n_words: int, other: int) -> list[int]:
+        return [other if period and at % period == 0 else 1 for at in range(1, n_words + 1)]
+
+    started = time.process_time()
+    tiles = greedy_tiles(repeated(7_000, 2), repeated(700_000, 3), 4)
+    # Listing the matching pairs of places would take five billion steps.
+    assert time.process_time() - started < 10
+    assert tiles == ([(at, at, 6) for at in range(0, 7_000, 7)] if period else [(0, 0, 7_000)])
+
+
+def test_windows_with_equal_hashes_and_different_words_are_no_tile():
+    # A Thue-Morse sequence and its complement have the same polynomial hash modulo 2**64.
+    item = [1 + at.bit_count() % 2 for at in range(2048)]
+    assert greedy_tiles(item, [3 - word for word in item], 4) == [(0, 1024, 1024), (1024, 0, 1024)]
+
+
 def test_leaks_equal_those_of_tiling_every_pair(either_spark):
     rng = random.Random(1)
     # Most items open with the same words, as templated questions do.
