@@ -6,7 +6,6 @@ precedes an exact join.
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,19 +16,18 @@ _MAX_WORDS = 1 << 23
 _BIT_FIELDS = (32, 38, 44, 50)
 
 
-def broadcast_filter(hashes: DataFrame) -> Broadcast:
+def build_filter(hashes: DataFrame) -> np.ndarray:
     """The filter of a table's one column of 64-bit hashes. The table is read twice."""
     n_words = min(1 << hashes.count().bit_length(), _MAX_WORDS)
-    bits = " | ".join(f"shiftleft(1L, int(shiftright(hash, {at}) & 63))" for at in _BIT_FIELDS)
     used = (
         hashes.toDF("hash")
-        .groupBy(F.expr(f"int(hash & {n_words - 1}) AS word"))
-        .agg(F.expr(f"bit_or({bits}) AS bits"))
+        .groupBy(_word(F.col("hash"), n_words).alias("word"))
+        .agg(F.bit_or(_bits(F.col("hash"))).alias("bits"))
         .toArrow()
     )
     words = np.zeros(n_words, dtype=np.int64)
     words[used["word"].to_numpy()] = used["bits"].to_numpy()
-    return hashes.sparkSession.sparkContext.broadcast(words)
+    return words
 
 
 def passes(words: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -42,11 +40,25 @@ def passes(words: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 
 def may_be_among(value: Column, hashes: DataFrame) -> Column:
-    """False only if the hash ``value`` is surely not in the table's one column."""
-    words = broadcast_filter(hashes)
+    """False only if the hash ``value`` is surely not in the table's one column.
 
-    @F.arrow_udf("boolean")
-    def passes_filter(values: pa.Array) -> pa.Array:
-        return pa.array(passes(words.value, values.to_numpy()))
+    The filter is a scalar subquery, so it needs no Python worker and is freed with its query.
+    """
+    words = build_filter(hashes)
+    one_row = pa.table({"words": pa.ListArray.from_arrays([0, len(words)], words)})
+    known = hashes.sparkSession.createDataFrame(one_row).scalar()[_word(value, len(words))]
+    # As the argument of a function, ``value`` is evaluated once for all its bits.
+    wanted = F.transform(F.array(value), _bits)[0]
+    return wanted.bitwiseAND(F.bitwise_not(known)) == 0
 
-    return passes_filter(value)
+
+def _word(hashed: Column, n_words: int) -> Column:
+    return hashed.bitwiseAND(n_words - 1).cast("int")
+
+
+def _bits(hashed: Column) -> Column:
+    bits, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+    for at in _BIT_FIELDS:
+        number = F.shiftright(hashed, at).bitwiseAND(63).cast("int")
+        bits = bits.bitwiseOR(F.call_function("shiftleft", one, number))
+    return bits

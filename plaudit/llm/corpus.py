@@ -12,7 +12,7 @@ from plaudit.plans.sizing import use_all_cores
 _STEP_SETTINGS = {
     # A step's result is a written table, so nothing reads its shuffle files again.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 

@@ -137,7 +137,8 @@ def _hits(texts: pa.Array, seed_filter: np.ndarray, width: int) -> pa.ListArray:
 
 def _with_hits(docs: DataFrame, items: DataFrame, min_match: int) -> DataFrame:
     """Each row's ``hits``: a ``seed``, the number of its first ``word``, and its code points."""
-    seed_filter = bloom.broadcast_filter(items.selectExpr("explode(seeds)"))
+    seeds = items.selectExpr("explode(seeds)")
+    seed_filter = docs.sparkSession.sparkContext.broadcast(bloom.build_filter(seeds))
 
     @F.arrow_udf("array<struct<seed: long, word: long, start: long, end: long>>")
     def find_hits(texts: pa.Array) -> pa.Array:

@@ -1,7 +1,7 @@
 """Interpolated Kneser-Ney character models: counted and estimated by Spark.
 
-Models keep every counted gram. Small ones are collected into sorted hash arrays, and large ones are
-joined to the grams of the texts. Both ways follow the same formula.
+Models keep every counted gram. Whatever their size, they are stored as sorted hash arrays in
+memory-mapped shards, and texts are scored where they are read.
 
 A text is read as its lower-cased letters, with one boundary symbol for whatever lies between words.
 A symbol has 16 bits, so a gram of up to four is one 64-bit number with its last symbol lowest: a
@@ -14,29 +14,27 @@ from collections.abc import Iterator, Sequence
 from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plaudit.llm.words import Lists, mix, slices, small_batches, symbol_table, symbols
-from plaudit.plans.skew import fan_out_join, skew_join
+from plaudit.llm.shards import ENTRIES_PER_SHARD, MappedShards, write_shards
+from plaudit.llm.words import Lists, slices, symbol_table, symbols
+from plaudit.plans.skew import skew_join
 from plaudit.plans.workspace import leaves_one_table, materialize
 
 ORDER = 4
 
-# For each order from 1: sorted gram hashes and their discounted probabilities, then sorted context
-# hashes and the share that each context leaves to the order below.
-Level = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
-Model = list[Level]
-
 _SYMBOL_BITS = 16
 _LETTERS = symbol_table(str.isalpha)
 
 # Larger slices share more of their grams, and each distinct gram is looked up once.
 _SLICE_BYTES = 1 << 20
 
+# Bounds the probabilities that are held at once, however many models and different grams there are.
+_CELLS_AT_ONCE = 1 << 21
+
 
 def character_grams(texts: pa.Array) -> Lists:
     """For each symbol of each text, the gram that ends in it. A text without letters has none."""
@@ -94,105 +92,47 @@ def estimate_models(counts: DataFrame) -> DataFrame:
     return discounted.union(left_over).toDF("group", "order", "is_context", "key", "share")
 
 
-def collect_models(shares: DataFrame) -> dict[int, Model]:
-    """The table of ``estimate_models`` in memory, by group."""
-    return {
-        int(group): [_level(rows[rows["order"] == order]) for order in range(1, ORDER + 1)]
-        for group, rows in shares.toArrow().to_pandas().groupby("group")
-    }
+def store_models(shares: DataFrame, entries_per_shard: int = ENTRIES_PER_SHARD) -> tuple[str, ...]:
+    """The table of ``estimate_models`` as shards, in which one search finds a key in all models."""
+    column = _column(F.col("group"), F.col("order"), F.col("is_context").cast("int"))
+    entries = shares.select("key", column.alias("column"), F.col("share").alias("value"))
+    return write_shards(entries, entries_per_shard)
 
 
-def probabilities(models: Sequence[Model], grams: np.ndarray) -> np.ndarray:
-    """Under each model (row), the probability of each gram's last symbol after those before it."""
-    result = np.full((len(models), len(grams)), 2.0**-_SYMBOL_BITS)
-    for order, levels in enumerate(zip(*models, strict=True), 1):
-        suffixes, by_suffix = _distinct(mix(grams & _mask(order)))
-        prefixes, by_prefix = _distinct(mix((grams & _mask(order)) >> np.uint64(_SYMBOL_BITS)))
-        for row, (known, discounted, contexts, left_over) in zip(result, levels, strict=True):
-            row *= _look_up(contexts, left_over, prefixes, 1.0)[by_prefix]
-            row += _look_up(known, discounted, suffixes, 0.0)[by_suffix]
+def probabilities(
+    models: MappedShards, groups: Sequence[int], grams: np.ndarray, order: int = ORDER
+) -> np.ndarray:
+    """Under each group's model (row), the probability of each gram's last symbol after the rest."""
+    if not order:
+        return np.full((len(groups), len(grams)), 2.0**-_SYMBOL_BITS)
+    suffixes, by_suffix = _distinct(grams & _mask(order - 1))
+    contexts, by_context = _distinct(grams >> np.uint64(_SYMBOL_BITS))
+    of_grams, of_contexts = ([_column(group, order, kind) for group in groups] for kind in (0, 1))
+    result = probabilities(models, groups, suffixes, order - 1).take(by_suffix, axis=1)
+    result *= models.look_up(contexts, of_contexts, absent=1.0).take(by_context, axis=1)
+    result += models.look_up(grams, of_grams, absent=0.0)
     return result
 
 
-def cross_entropies(models: Sequence[Model], texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bits per symbol of each text (row) under each model (column), and each text's symbols."""
-    bits, lengths = np.zeros((len(texts), len(models))), np.zeros(len(texts), dtype=np.int64)
+def cross_entropies(
+    models: MappedShards, groups: Sequence[int], texts: pa.Array
+) -> tuple[np.ndarray, np.ndarray]:
+    """The bits per symbol of each text (row) under each group's model, and each text's symbols."""
+    bits, lengths = np.zeros((len(texts), len(groups))), np.zeros(len(texts), dtype=np.int64)
     for part in slices(texts, _SLICE_BYTES):
         grams = character_grams(texts[part])
         distinct, places = _distinct(grams.values)
         lengths[part] = grams.sizes()
         rows = np.flatnonzero(lengths[part])
-        for column, surprises in enumerate(-np.log2(probabilities(models, distinct))):
-            bits[part.start + rows, column] = np.add.reduceat(surprises[places], grams.bounds[rows])
+        step = max(1, _CELLS_AT_ONCE // (len(distinct) + 1))
+        for first in range(0, len(groups), step):
+            chances = probabilities(models, groups[first : first + step], distinct)
+            for column, own in enumerate(chances, first):
+                surprises = np.negative(np.log2(own))[places]
+                bits[part.start + rows, column] = np.add.reduceat(surprises, grams.bounds[rows])
     return bits / np.maximum(lengths, 1)[:, None], lengths
 
 
-@leaves_one_table
-def joined_cross_entropies(
-    shares: DataFrame, panels: Sequence[Sequence[int]], texts: DataFrame
-) -> DataFrame:
-    """``cross_entropies`` for models of any size, as ``digest``, ``bits`` and ``length``.
-
-    Each ``text`` has its own ``digest``, and a ``panel``: the place in ``panels`` of the groups
-    whose models judge it. A text without letters gets no row.
-    """
-    seats = shares.sparkSession.createDataFrame(
-        [(panel, *seat) for panel, groups in enumerate(panels) for seat in enumerate(groups)],
-        "panel int, seat int, group int",
-    )
-    grams = materialize(_text_grams(texts))
-    wanted = materialize(grams.select("panel", "gram").distinct())
-    surprises = materialize(_surprises(shares.join(F.broadcast(seats), "group"), wanted))
-    # Decimal sums do not depend on the order of the rows, so equal models stay tied.
-    bits = F.sum((F.col("n") * F.col("surprise")).cast("decimal(28, 14)")).cast("double")
-    by_seat = F.sort_array(F.collect_list(F.struct("seat", "bits")))
-    return (
-        fan_out_join(grams, surprises, ["panel", "gram"])
-        .groupBy("digest", "seat")
-        .agg((bits / F.sum("n")).alias("bits"), F.sum("n").alias("length"))
-        .groupBy("digest")
-        .agg(by_seat["bits"].alias("bits"), F.max("length").alias("length"))
-    )
-
-
-def _text_grams(texts: DataFrame) -> DataFrame:
-    """How often, ``n``, each ``gram`` occurs in each text."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            grams = character_grams(batch["text"]).sorted()
-            firsts = np.flatnonzero(grams.run_starts())
-            rows = batch.select(["digest", "panel"]).take(grams.owners()[firsts])
-            rows = rows.append_column("gram", pa.array(grams.values[firsts].view(np.int64)))
-            yield rows.append_column("n", pa.array(np.diff(firsts, append=len(grams.values))))
-
-    schema = "digest binary, panel int, gram long, n long"
-    return texts.select("digest", "panel", "text").mapInArrow(count, schema)
-
-
-def _surprises(shares: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The bits of each wanted ``gram`` under each ``seat`` of its ``panel``."""
-    keys, probability = [], F.lit(2.0**-_SYMBOL_BITS)
-    for order in range(1, ORDER + 1):
-        suffix = F.col("gram").bitwiseAND(int(_mask(order).view(np.int64)))
-        context = F.shiftrightunsigned(suffix, _SYMBOL_BITS)
-        found = []
-        for is_context, key, absent in [(True, context, 1.0), (False, suffix, 0.0)]:
-            kind = F.lit(order).alias("order"), F.lit(is_context).alias("is_context")
-            keys.append(F.struct(*kind, key.alias("key")))
-            is_own = (F.col("order") == order) & (F.col("is_context") == is_context)
-            found.append(F.coalesce(F.max(F.when(is_own, F.col("share"))), F.lit(absent)))
-        left_over, discounted = found
-        probability = probability * left_over + discounted
-    asked = wanted.select("panel", "gram", F.inline(F.array(*keys)))
-    # Every model has the empty context, so the inner join loses no gram.
-    return (
-        skew_join(asked, shares, ["panel", "order", "is_context", "key"])
-        .groupBy("panel", "gram", "seat")
-        .agg((-F.log2(probability)).alias("surprise"))
-    )
-
-
 def _all_orders(counts: DataFrame) -> DataFrame:
     """The counts with those of the lower orders, where a gram counts the symbols it follows."""
     levels = [counts.select("group", F.lit(ORDER).alias("order"), "gram", "n")]
@@ -205,6 +145,11 @@ def _all_orders(counts: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, levels).withColumn("context", context)
 
 
+def _column(group: int | Column, order: int | Column, is_context: int | Column) -> int | Column:
+    """Where the shards keep the grams, or the contexts, of one order of one model."""
+    return 2 * (ORDER * group + order - 1) + is_context
+
+
 def _mask(order: int) -> np.uint64:
     return np.uint64((1 << _SYMBOL_BITS * order) - 1)
 
@@ -212,21 +157,3 @@ def _mask(order: int) -> np.uint64:
 def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     encoded = pc.dictionary_encode(pa.array(values))
     return encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
-
-
-def _level(rows: pd.DataFrame) -> Level:
-    arrays = []
-    for some in (rows[~rows["is_context"]], rows[rows["is_context"]]):
-        hashes = mix(some["key"].to_numpy().view(np.uint64))
-        order = np.argsort(hashes)
-        arrays += [hashes[order], some["share"].to_numpy()[order]]
-    return tuple(arrays)
-
-
-def _look_up(
-    hashes: np.ndarray, values: np.ndarray, wanted: np.ndarray, absent: float
-) -> np.ndarray:
-    if not len(hashes):
-        return np.full(len(wanted), absent)
-    places = np.minimum(np.searchsorted(hashes, wanted), len(hashes) - 1)
-    return np.where(hashes[places] == wanted, values[places], absent)

@@ -16,18 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plaudit.llm.bloom import may_be_among
-from plaudit.llm.corpus import frugal_steps, text_hash, whole_text
-from plaudit.llm.kneser_ney import (
-    Model,
-    collect_models,
-    count_grams,
-    cross_entropies,
-    estimate_models,
-    joined_cross_entropies,
-)
+from plaudit.llm.corpus import frugal_steps, text_hash, whole_text, without_documents
+from plaudit.llm.kneser_ney import count_grams, cross_entropies, estimate_models, store_models
+from plaudit.llm.shards import ENTRIES_PER_SHARD, MappedShards
 from plaudit.plans.skew import skew_join
 from plaudit.plans.workspace import (
     discard,
+    leaves_one_table,
     materialize,
     materialize_counted,
     materialize_measured,
@@ -49,20 +44,17 @@ _NOISE_BITS = 6.0
 _N_GROUPS = 3
 _WHOLE = 2
 
-# By group in memory, or as the table of ``estimate_models``.
-Models = dict[int, Model] | DataFrame
-
 
 @dataclass(frozen=True)
 class Language:
     """The models that judge a language, the bits per symbol of a typical text, and their limit.
 
     ``judges`` are the groups of ``models`` for each half and for unseen texts. All languages of one
-    fit share ``models`` and ``trained``, an intermediate table of the training texts' hashes.
+    fit share the shard files ``models``, and ``trained``, a table of the training texts' hashes.
     """
 
     name: str
-    models: Models
+    models: tuple[str, ...]
     trained: DataFrame
     judges: tuple[int, ...]
     typical_bits: float | None
@@ -70,7 +62,7 @@ class Language:
 
 
 def fit_languages(
-    docs: DataFrame, false_reject_rate: float = 0.002, max_grams: int = 4_000_000
+    docs: DataFrame, false_reject_rate: float = 0.002, entries_per_shard: int = ENTRIES_PER_SHARD
 ) -> list[Language]:
     """Learn the languages of the column ``lang`` from all texts that have one.
 
@@ -79,8 +71,8 @@ def fit_languages(
     an unknown language would look, and at most at twice their typical bits. A language whose texts
     all fall into one half cannot be calibrated, and rejects nothing.
 
-    Every gram is kept. Models with up to ``max_grams`` grams in all are broadcast. Larger ones stay
-    in an intermediate table and are joined, which is slower and gives the same scores.
+    Every gram is kept, in as many shards as it takes. Each executor needs 20 bytes of local disk
+    for every gram and context. The size of a shard changes no score.
 
     Rows with a null ``lang`` or without letters teach nothing, repeated rows count again, and an
     empty table gives no language.
@@ -100,14 +92,13 @@ def fit_languages(
         counts = materialize(count_grams(grouped))
         whole = (F.col("group") - F.col("group") % _N_GROUPS + _WHOLE).alias("group")
         summed = counts.groupBy(whole, "gram").agg(F.sum("n").alias("n"))
-        models = shares = estimate_models(counts.unionByName(summed))
+        shares = estimate_models(counts.unionByName(summed))
         discard(counts)
-        n_grams = dict(shares.where("NOT is_context").groupBy("group").count().collect())
-        if sum(n_grams.values()) <= max_grams:
-            models = collect_models(shares)
-            discard(shares)
+        models = store_models(shares, entries_per_shard)
+        learned = [row.group for row in shares.where("is_context AND `order` = 1").collect()]
+        discard(shares)
         judges = {}
-        for at, groups in itertools.groupby(sorted(n_grams), lambda group: group // _N_GROUPS):
+        for at, groups in itertools.groupby(sorted(learned), lambda group: group // _N_GROUPS):
             *halves, both = groups
             judges[names[at]] = (halves[-1], halves[0], both)
         with short_lived_tables():
@@ -129,12 +120,17 @@ def identify_languages(docs: DataFrame, languages: list[Language]) -> DataFrame:
     learned, the other texts are ``und`` too but cannot be judged, and stay. Repeated rows and null
     ids are passed on, and other columns are ignored.
     """
-    return _verdicts(docs, ["doc_id"], languages).select("row.doc_id", "verdict.*")
+    with frugal_steps(docs.sparkSession):
+        return _verdicts(docs, languages).drop("text_hash")
 
 
 def keep_known_languages(docs: DataFrame, languages: list[Language]) -> DataFrame:
     """The rows that ``identify_languages`` does not reject, with all their columns."""
-    return _verdicts(docs, ["*"], languages).where("NOT verdict.rejected").select("row.*")
+    with frugal_steps(docs.sparkSession):
+        verdicts = _verdicts(docs, languages)
+        rejected = materialize(verdicts.where("rejected").select("doc_id", "text_hash").distinct())
+        discard(verdicts)
+    return without_documents(docs, rejected)
 
 
 def _allowance(lengths: np.ndarray) -> np.ndarray:
@@ -173,13 +169,9 @@ def _with_panel(texts: DataFrame, trained: DataFrame) -> DataFrame:
     return marked.select(*texts.columns, panel.alias("panel"))
 
 
-def _digest() -> Column:
-    return F.unhex(F.substring(F.sha2("text", 256), 1, 32))
-
-
 def _judged(
     texts: DataFrame,
-    models: Models,
+    models: tuple[str, ...],
     judges: list[tuple[int, ...]],
     decide: Callable[..., pa.Array],
     fields: str,
@@ -190,32 +182,16 @@ def _judged(
     Each ``text`` is scored by the judge of each language that its ``panel`` points to.
     """
     panels = list(zip(*judges, strict=True))
-    if isinstance(models, DataFrame):
-
-        @F.arrow_udf(fields)
-        def judge_scores(*columns: pa.Array) -> pa.Array:
-            bits, lengths, *others = columns
-            matrix = bits.flatten().to_numpy().reshape(-1, len(judges)).copy()
-            return decide(matrix, lengths.to_numpy(), *others)
-
-        texts = texts.withColumn("digest", _digest())
-        scores = joined_cross_entropies(models, panels, texts.dropDuplicates(["digest"]))
-        found = F.coalesce("bits", F.lit([0.0] * len(judges))), F.coalesce("length", F.lit(0))
-        scored = skew_join(texts, scores, "digest", "left")
-        return scored.withColumn("verdict", judge_scores(*found, *extras))
-
-    shared = texts.sparkSession.sparkContext.broadcast(
-        [[models[group] for group in groups] for groups in panels]
-    )
 
     @F.arrow_udf(fields)
     def judge_texts(*columns: pa.Array) -> pa.Array:
         batch, places, *others = columns
         bits, lengths = np.zeros((len(batch), len(judges))), np.zeros(len(batch), dtype=np.int64)
-        for place, panel in enumerate(shared.value):
+        shards = MappedShards(models)
+        for place, panel in enumerate(panels):
             rows = places.to_numpy() == place
             if rows.any():
-                bits[rows], lengths[rows] = cross_entropies(panel, batch.filter(rows))
+                bits[rows], lengths[rows] = cross_entropies(shards, panel, batch.filter(rows))
         return decide(bits, lengths, *others)
 
     return texts.withColumn("verdict", judge_texts("text", "panel", *extras))
@@ -223,7 +199,7 @@ def _judged(
 
 def _calibrate(
     labelled: DataFrame,
-    models: Models,
+    models: tuple[str, ...],
     judges: dict[str, tuple[int, ...]],
     false_reject_rate: float,
 ) -> dict[str, tuple[float, float]]:
@@ -255,17 +231,18 @@ def _calibrate(
     return {name: (typical, limit) for name, typical, limit in levels}
 
 
-def _verdicts(docs: DataFrame, kept: list[str], languages: list[Language]) -> DataFrame:
-    """Each document's ``verdict``, beside its ``kept`` columns in the struct ``row``."""
-    texts = docs.select(F.struct(*kept).alias("row"), whole_text().alias("text"))
+@leaves_one_table
+def _verdicts(docs: DataFrame, languages: list[Language]) -> DataFrame:
+    """Each document's ``doc_id`` and ``text_hash``, and the fields of its verdict."""
+    texts = docs.select(F.struct("doc_id", text_hash()).alias("row"), whole_text().alias("text"))
     fields = "struct<lang_pred: string, score: double, rejected: boolean, cross_entropy: double>"
     if not languages:
         lacks_letters = ~whole_text().rlike(r"\p{L}")
         verdict = F.struct(F.lit(UNDETERMINED), F.lit(0.0), lacks_letters, F.lit(None))
-        return texts.withColumn("verdict", verdict.cast(fields))
+        return texts.withColumn("verdict", verdict.cast(fields)).select("row.*", "verdict.*")
 
     models, judges = languages[0].models, [language.judges for language in languages]
-    if any(language.models is not models for language in languages):
+    if any(language.models != models for language in languages):
         raise ValueError("the languages must come from one fit")
     names = np.array([language.name for language in languages], dtype=object)
     typical = np.array([language.typical_bits for language in languages], dtype=float)
@@ -285,4 +262,5 @@ def _verdicts(docs: DataFrame, kept: list[str], languages: list[Language]) -> Da
         }
         return pa.record_batch(columns).to_struct_array()
 
-    return _judged(_with_panel(texts, languages[0].trained), models, judges, judge, fields)
+    judged = _judged(_with_panel(texts, languages[0].trained), models, judges, judge, fields)
+    return judged.select("row.*", "verdict.*")

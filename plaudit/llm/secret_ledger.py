@@ -18,10 +18,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plaudit.filesystem import make_folder, without_wildcards
+from plaudit.functions.values import computed_once
 from plaudit.llm.bloom import may_be_among
 from plaudit.llm.corpus import frugal_steps, whole_text
 from plaudit.plans.skew import skew_join
-from plaudit.plans.workspace import materialize, materialize_measured, short_lived_tables
+from plaudit.plans.workspace import (
+    leaves_one_table,
+    materialize,
+    materialize_measured,
+    short_lived_tables,
+)
 
 _FINDINGS = "array<struct<kind: string, start: int, end: int>>"
 _LEDGER_SCHEMA = (
@@ -125,9 +131,8 @@ class SecretLedger:
         self._scan_unseen(docs, rows)
         findings = self._findings()
         is_suspect = _may_be_in(findings)
-        suspects = skew_join(materialize(rows.where(is_suspect)), findings, "blob_id", "left")
-        text = F.coalesce(_masked(whole_text("row.text"), F.col("findings"), marker), "row.text")
-        redacted = suspects.select(F.col("row").withField("text", text))
+        with frugal_steps(self._spark):
+            redacted = _redacted(rows.where(is_suspect), findings, marker)
         return rows.where(~is_suspect).select("row").union(redacted).select("row.*")
 
     def _rule_versions(self) -> Column:
@@ -174,7 +179,7 @@ class SecretLedger:
 
 
 def _blob_id() -> Column:
-    return F.unhex(F.sha2(whole_text(), 256)).alias("blob_id")
+    return computed_once(F.unhex(F.sha2(whole_text(), 256))).alias("blob_id")
 
 
 def _may_be_in(blobs: DataFrame) -> Column:
@@ -226,6 +231,13 @@ def _scanned(unseen: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return unseen.mapInArrow(scan, _LEDGER_SCHEMA)
 
 
+@leaves_one_table
+def _redacted(rows: DataFrame, findings: DataFrame, marker: str) -> DataFrame:
+    found = skew_join(materialize(rows), findings, "blob_id", "left")
+    text = F.coalesce(_masked(whole_text("row.text"), F.col("findings"), marker), "row.text")
+    return found.select(F.col("row").withField("text", text).alias("row"))
+
+
 def _masked(text: Column, findings: Column, marker: str) -> Column:
     def mask(whole: str, spans: list[dict]) -> str:
         pieces, done = [], 0

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import re
 from collections.abc import Hashable, Iterable, Mapping, Sequence, Set
 from fractions import Fraction
 
@@ -51,6 +52,19 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def python_workers_per_task(plan: str) -> int:
+    """The most Python steps of a plan that follow one another without an exchange between them."""
+    most, above = 0, [(-1, 0)]
+    for line in plan.splitlines():
+        margin, node = re.match(r"([ :+-]*)(?:\*\(\d+\) )?(\w*)", line).groups()
+        while above[-1][0] >= len(margin):
+            above.pop()
+        is_python = bool(re.search("Python|InArrow|InPandas", node))
+        above.append((len(margin), 0 if "Exchange" in node else above[-1][1] + is_python))
+        most = max(most, above[-1][1])
+    return most
+
+
 def jaccard_classes(sets: Mapping[int, Set], threshold: str) -> dict[int, int]:
     """The smallest id that each id reaches, by comparing all pairs."""
     classes = {key: {key} for key in sets}

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 
 from plaudit.llm import kneser_ney, language
+from plaudit.llm.shards import MappedShards
 from tests.llm.samples import documents, prose
 from tests.support import assert_rows, frame
 
@@ -17,10 +18,15 @@ MISLABELLED = prose("junk", 60, "x y q w f o g j p")
 TRAINING = ["Abab, cab! 12 Éa", "bab  cabab", "", "a", prose("training", 60)]
 
 
-def model_of(spark):
+@pytest.fixture(scope="module")
+def shares(spark):
     texts = frame(spark, [(0, text) for text in TRAINING], "group int, text string")
-    counts = kneser_ney.count_grams(texts)
-    return kneser_ney.collect_models(kneser_ney.estimate_models(counts))[0]
+    return kneser_ney.estimate_models(kneser_ney.count_grams(texts))
+
+
+@pytest.fixture(scope="module")
+def model(shares):
+    return MappedShards(kneser_ney.store_models(shares, entries_per_shard=100))
 
 
 def plain_grams(text: str) -> list[str]:
@@ -40,21 +46,22 @@ def plain_probability(counts: Counter, gram: str) -> float:
     return (max(counts[gram] - discount, 0) + discount * len(following) * lower) / sum(following)
 
 
-def test_cross_entropies_follow_the_interpolated_formula(spark):
+def test_cross_entropies_follow_the_interpolated_formula(model):
     texts = ["cab abba", "ÉA, kalo!", "unseen ω", "…", "a"]
     counts = Counter(gram for text in TRAINING for gram in plain_grams(text))
     surprises = [[-math.log2(plain_probability(counts, g)) for g in plain_grams(t)] for t in texts]
-    bits, lengths = kneser_ney.cross_entropies([model_of(spark)], pa.array(texts))
+    bits, lengths = kneser_ney.cross_entropies(model, [0], pa.array(texts))
     assert lengths.tolist() == [len(one) for one in surprises]
     assert bits[:, 0] == pytest.approx([sum(one) / max(len(one), 1) for one in surprises])
 
 
-def test_a_model_keeps_every_gram_and_is_a_distribution(spark):
-    model, seen = model_of(spark), {gram for text in TRAINING for gram in plain_grams(text)}
-    assert [len(level[0]) for level in model] == [len({g[-n:] for g in seen}) for n in (1, 2, 3, 4)]
+def test_a_model_keeps_every_gram_and_is_a_distribution(shares, model):
+    seen = {gram for text in TRAINING for gram in plain_grams(text)}
+    kept = shares.where("NOT is_context").groupBy("order").count()
+    assert_rows(kept, [(n, len({gram[-n:] for gram in seen})) for n in (1, 2, 3, 4)])
     for gram in kneser_ney.character_grams(pa.array(["the kalo xy"])).values:
         followers = (gram & ~np.uint64(0xFFFF)) + np.arange(1 << 16, dtype=np.uint64)
-        assert kneser_ney.probabilities([model], followers).sum() == pytest.approx(1)
+        assert kneser_ney.probabilities(model, [0], followers).sum() == pytest.approx(1)
 
 
 @pytest.fixture(scope="module")
@@ -97,7 +104,7 @@ def test_one_text_is_enough_to_learn_from_and_none_gives_no_language(spark):
         assert_rows(language.identify_languages(nothing, languages), [])
 
 
-def test_models_too_large_to_broadcast_give_the_same_verdicts(large_spark):
+def test_models_in_many_shards_give_the_same_verdicts(large_spark):
     scripts = SYLLABLES | {"語": "語 言 雨 雪 龍 風"}
     rows = [(at, prose(at, 12, own), name) for name, own in scripts.items() for at in range(8)]
     rows += [(None, None, "ka"), (8, "123", "ka"), (9, "αβγδ εζηθ " * 20), (10, "kalo"), rows[0]]
@@ -108,11 +115,19 @@ def test_models_too_large_to_broadcast_give_the_same_verdicts(large_spark):
         return sorted(found, key=lambda row: (str(row.doc_id), row.lang_pred))
 
     expected = verdicts(language.fit_languages(docs))
-    joined = language.fit_languages(docs, max_grams=40)
-    assert [tuple(row) for row in verdicts(joined)] == [pytest.approx((*row,)) for row in expected]
+    sharded = language.fit_languages(docs, entries_per_shard=400)
+    assert len(sharded[0].models) > 10 and verdicts(sharded) == expected
     assert {row.doc_id for row in expected if row.rejected} == {None, 8, 9}
     kept = docs.where("doc_id NOT IN (8, 9)").collect()
-    assert_rows(language.keep_known_languages(docs, joined), kept)
+    assert_rows(language.keep_known_languages(docs, sharded), kept)
+
+
+def test_of_two_languages_with_equal_models_the_first_name_wins(spark):
+    rows = [(at, prose(at, 30), name) for name in ("second", "first") for at in range(20)]
+    languages = language.fit_languages(documents(spark, rows))
+    docs = documents(spark, [rows[0], (20, prose("unseen", 30), "second")])
+    found = language.identify_languages(docs, languages)
+    assert_rows(found.selectExpr("lang_pred", "score <= 0.5"), [("first", True)] * 2)
 
 
 def test_only_texts_that_were_not_trained_on_are_scored_with_all_counts(spark):

@@ -2,9 +2,10 @@
 
 import corpus_pipeline
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from plaudit.plans.workspace import materialize
-from tests.llm.samples import BENCHMARK, documents, edited, prose
+from tests.llm.samples import BENCHMARK, documents, edited, plan_of, prose, python_workers_per_task
 from tests.support import assert_rows, write_parquet
 
 ITEM = prose("item", 30)
@@ -43,6 +44,22 @@ def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, corpus):
     assert_rows(corpus_pipeline.run(spark, corpus), mixed)
 
 
+def test_a_task_has_one_python_worker_at_most_and_gives_it_small_batches(spark, corpus, monkeypatch):
+    docs = materialize(documents(spark, [*CLEAN, *sum(PLANTED.values(), []), LEAKY]))
+    steps, write = [], DataFrameWriter.parquet
+
+    def recording(writer: DataFrameWriter, path: str) -> None:
+        batch_bytes = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+        steps.append((python_workers_per_task(plan_of(writer._df)), batch_bytes))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    for _, stage in corpus_pipeline.STAGES:
+        # The caller writes a stage's rows with settings of its own, so they need no Python at all.
+        assert python_workers_per_task(plan_of(stage(spark, docs, corpus))) == 0
+    assert {step for step in steps if step[0]} == {(1, "4m")}
+
+
 def test_an_empty_corpus_passes_through_every_stage(spark, corpus):
     documents(spark, []).write.parquet(f"{corpus}/documents.parquet")
     assert_rows(corpus_pipeline.run(spark, corpus), [])
