@@ -1,29 +1,39 @@
-"""The title, visible text and links of one HTML payload, in time linear in its length."""
+"""The title, visible text and links of an HTML page that arrives in pieces.
+
+Time is linear in the page's length, and memory does not grow with it. Only markup that a piece
+leaves unfinished is carried over to the next.
+"""
 
-import codecs
 import html
+import itertools
 import re
-import zlib
+from collections import deque
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 # Every alternative also ends at the end of the page, so unclosed markup causes no backtracking.
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
-           | (script|style|template|noscript|title)(?![\w-])[^>]*>?(.*?)(?:</\1\s*>|\Z)
-           | (/?[a-z][^\s/>]*|[!?])((?:[^>=]+|=\s*"[^"]*"?|=\s*'[^']*'?|=)*)>? )""",
+           | (script|style|template|noscript|title)(?![\w-])[^>]*+(?:(?<!/)>|\Z)
+             (.*?)(?:</\1\s*+>|\Z)
+           | (/?[a-z][^\s/>]*|[!?])((?:[^>=]+|=\s*+"[^"]*"?|=\s*+'[^']*'?|=)*+)>? )""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ADDRESS = re.compile(r"""\s(?:href|src)\s*=\s*(?:"([^"]*)|'([^']*)|([^\s>]+))""", re.IGNORECASE)
-_CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w-]+)""", re.IGNORECASE)
-_CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]+)[^\r\n]*\r\n")
 
-# HTML requires a page to declare its encoding within this many bytes.
-_DECLARATION_BYTES = 1024
+# The start of a tag or of a character reference, at the end of a piece.
+_OPENING = re.compile(r"(?:</?|&(?:#[xX][0-9A-Fa-f]*+|#[0-9]*+|[0-9A-Za-z]{0,32}+))\Z")
+
+# Eight digits are already beyond the last code point, and Python refuses to read some thousands.
+_LONG_NUMBER = re.compile(
+    r"(&#)0*([0-9]{8})[0-9]*|(&#x)0*([0-9a-f]{8})[0-9a-f]*", re.ASCII | re.IGNORECASE
+)
 
-# A payload that inflates beyond this is taken for a decompression bomb.
-_MAX_INFLATED_BYTES = 1 << 28
+# One tag, title, comment or script is held up to this length, and from there on only followed.
+MAX_MARKUP_CHARS = 1 << 23
 
 # The elements that start a new line of text, and those that point to another resource.
-_BLOCKS = frozenset(
+BLOCKS = frozenset(
     """
     address article aside blockquote br caption dd div dl dt figcaption figure footer form h1 h2 h3
     h4 h5 h6 header hr li main nav ol option p pre section table td th tr ul
@@ -32,65 +42,110 @@ _BLOCKS = frozenset(
 _LINKING = frozenset("a area audio embed iframe img link source video".split())
 
 
-def entity_body(payload: bytes, codings: str) -> bytes | None:
-    """Undo chunking and compression. None if a coding is unknown or the data is damaged."""
-    for coding in reversed(codings.lower().replace(",", " ").split()):
-        if coding == "chunked":
-            payload = _joined_chunks(payload)
-        elif coding in ("gzip", "x-gzip", "deflate"):
-            inflater = zlib.decompressobj(zlib.MAX_WBITS + 32)
-            try:
-                payload = inflater.decompress(payload, _MAX_INFLATED_BYTES)
-            except zlib.error:
-                return None
-            if inflater.unconsumed_tail:
-                return None
-        elif coding != "identity":
-            return None
-    return payload
-
-
-def decode(body: bytes, content_type: str) -> str:
-    """Read by the charset of the header, else of the page, else as UTF-8. Bad bytes give U+FFFD."""
-    declared = _CHARSET.search(content_type.encode() + b"\n" + body[:_DECLARATION_BYTES])
-    if declared and not body.startswith(codecs.BOM_UTF8):
-        try:
-            if codecs.lookup(name := declared[1].decode()).name != "utf-8":
-                body = body.decode(name, "replace").encode(errors="replace")
-        except (LookupError, UnicodeError):
-            pass
-    return body.decode("utf-8-sig", "replace")
-
-
-def read_html(page: str) -> tuple[str | None, str, list[tuple[str, str]]]:
-    """The title, the text with one line per block, and each link's element and address."""
+class Part(NamedTuple):
+    """What one stretch of a page holds. A link is an element and an address.
+
+    ``lost_markup`` says that a title or tag exceeded ``MAX_MARKUP_CHARS``, so that the title or a
+    link may be incomplete. The text never is.
+    """
+
+    text: str
+    title: str | None = None
+    links: tuple[tuple[str, str], ...] = ()
+    lost_markup: bool = False
+
+
+def read_html(pieces: Iterable[str]) -> Iterator[Part]:
+    """A part for each piece. Their texts together are the page's, with one line per block."""
+    carried, lines, has_title = "", _Lines(), False
+    for piece, following in itertools.pairwise(itertools.chain(filter(None, pieces), [None])):
+        page, lost_markup = carried + piece, False
+        if following:
+            page, carried, lost_markup = _cut_unfinished(page)
+        title, blocks, links = _read(page)
+        yield Part(lines.add(blocks), None if has_title else title, links, lost_markup)
+        has_title |= title is not None
+
+
+def joined(parts: list[Part]) -> Part:
+    """Consecutive parts as one."""
+    return Part(
+        "".join(part.text for part in parts),
+        next((part.title for part in parts if part.title is not None), None),
+        tuple(link for part in parts for link in part.links),
+        any(part.lost_markup for part in parts),
+    )
+
+
+class _Lines:
+    """Collapses white space, and holds back each gap until it is known that text follows it."""
+
+    def __init__(self):
+        self._gap, self._has_text = "", False
+
+    def add(self, blocks: list[str]) -> str:
+        """The text of some blocks, the first of which goes on with the last one before."""
+        written = []
+        for at, block in enumerate(blocks):
+            self._gap = "\n" if at else self._gap or " " * block[:1].isspace()
+            is_plain = block.isprintable() and "  " not in block
+            if line := block.strip() if is_plain else " ".join(block.split()):
+                written += [self._gap * self._has_text, line]
+                self._gap, self._has_text = " " * block[-1].isspace(), True
+        return "".join(written)
+
+
+def _read(page: str) -> tuple[str | None, list[str], tuple[tuple[str, str], ...]]:
+    """The first title, the text of each block, and the links."""
     pieces = _MARKUP.split(page)
-    title, blocks, links = None, [[pieces[0]]], []
+    title, blocks, links = None, [[_unescaped(pieces[0])]], []
     for hidden, content, tag, attributes, following in zip(*[iter(pieces[1:])] * 5):
         if tag:
             name = tag.lower()
-            if name.lstrip("/") in _BLOCKS:
+            if name.lstrip("/") in BLOCKS:
                 blocks.append([])
             elif name in _LINKING and (address := _ADDRESS.search(attributes)):
                 links.append((name, address[address.lastindex].replace("&amp;", "&").strip()))
         elif hidden and title is None and hidden.lower() == "title":
-            title = _one_line(content)
+            title = " ".join(_unescaped(content).split())
         if following:
-            blocks[-1].append(following)
-    lines = (_one_line("".join(block)) for block in blocks if block)
-    return title, "\n".join(filter(None, lines)), links
+            blocks[-1].append(_unescaped(following))
+    return title, ["".join(block) for block in blocks], tuple(links)
+
+
+def _short_numbers(text: str) -> str:
+    return _LONG_NUMBER.sub(r"\1\2\3\4", text)
+
+
+def _unescaped(text: str) -> str:
+    return html.unescape(_short_numbers(text)) if "&" in text else text
 
 
-def _one_line(text: str) -> str:
-    plain = html.unescape(text)
-    return plain.strip() if plain.isprintable() and "  " not in plain else " ".join(plain.split())
+def _cut_unfinished(page: str) -> tuple[str, str, bool]:
+    """What can be read now, what must wait for the next piece, and whether markup was lost."""
+    # Only unfinished markup takes in a further character.
+    last = deque(_MARKUP.finditer(page + "\0"), maxlen=1)
+    if not last or last[0].end() <= len(page):
+        opening = _OPENING.search(page, last[0].end() if last else 0)
+        cut = opening.start() if opening else len(page)
+        return page[:cut], _short_numbers(page[cut:]), False
+    finished, markup = page[: last[0].start()], page[last[0].start() :]
+    if len(markup) <= MAX_MARKUP_CHARS:
+        return finished, markup, False
+    hidden, content, tag, _ = last[0].groups()
+    is_lost = bool(tag) or (hidden or "").lower() == "title"
+    return finished, _stand_in(markup, hidden, content, tag), is_lost
 
 
-def _joined_chunks(payload: bytes) -> bytes:
-    """Some crawlers join the chunks but keep the header, so a payload without any is left alone."""
-    chunks, at = [], 0
-    while at < len(payload) and (header := _CHUNK_SIZE.match(payload, at)):
-        end = header.end() + int(header[1], 16)
-        chunks.append(payload[header.end() : end])
-        at = end + 2 if chunks[-1] else len(payload)
-    return b"".join(chunks) if chunks else payload
+def _stand_in(markup: str, hidden: str | None, content: str | None, tag: str | None) -> str:
+    """Short markup that whatever follows will close just where it would close the long one."""
+    if hidden and content:
+        return f"<{hidden}>" + re.sub(r"(?a)\s+", " ", content[:-1])[-len(f"</{hidden} ") :]
+    if hidden:
+        return f"<{hidden} {markup[-1]}"
+    if not tag:
+        return f"<!-- {markup[-2:]}"
+    if _MARKUP.match(markup + "> ").end() <= len(markup) + 1:
+        return f"<{tag[:16]} " + "=" * markup.rstrip(" \t\n\r\f\v").endswith("=")
+    closes_double = _MARKUP.match(markup + '"> ').end() <= len(markup) + 2
+    return f"<{tag[:16]} =" + ('"' if closes_double else "'")

@@ -3,6 +3,9 @@
 Records follow ISO 28500 (WARC 1.1). Taking records apart, checking digests and assembling the new
 records are Spark expressions, and only the HTML goes to Python. Nothing is shuffled, and record ids
 derive from the source record, so a retried task writes the same bytes.
+
+A body is inflated, decoded and read in pieces, and a long text is written in segments as the
+standard provides. So a page of any size is converted whole, in bounded memory.
 """
 
 import gzip
@@ -15,8 +18,11 @@ from operator import itemgetter
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
-from plaudit.llm.html_text import decode, entity_body, read_html
+from plaudit.llm.html_text import Part, joined, read_html
+from plaudit.llm.payloads import Unreadable, decoded_pieces, entity_pieces
 
 BLANK_LINE = "\r\n\r\n"
 
@@ -26,6 +32,14 @@ _BASE32_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ
 _RECORD_OPENING = b"WARC/"
 _BATCH_BYTES = 8 << 20
 
+SEGMENT_CHARS = 1 << 22
+
+_HTML_TYPES = ("", "text/html", "application/xhtml+xml")
+
+# A ``Part``, its number, the bytes of the whole text if it is the last, and why there is no text.
+_SEGMENT = """text string, title string, links array<struct<element: string, url: string>>,
+              lost_markup boolean, segment int, total_length long, no_conversion string"""
+
 
 def labelled_digest(data: Column) -> Column:
     """SHA-1 in base 32, the form in which archives give their digests."""
@@ -81,55 +95,79 @@ def derive_records(records: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """A ``metadata`` and a ``conversion`` record for each response in the column ``record``.
 
     Each row has the ``keys`` of its source, then ``record_type``, ``record_id``, ``refers_to`` (the
-    response's id), ``target_uri``, ``source_digest`` (of the payload), ``source_intact``, and the
-    record itself as ``header`` and ``content``. Metadata is JSON with every WARC and HTTP header of
-    the response, its digests, title and links. A conversion is the visible text.
+    response's id), ``target_uri``, ``source_digest`` (of the payload), ``source_intact``,
+    ``no_conversion``, ``segment``, and the record itself as ``header`` and ``content``. Metadata is
+    JSON with every WARC and HTTP header of the response, its digests, title and links. A conversion
+    is the visible text.
+
+    After about ``SEGMENT_CHARS`` characters the text goes on in ``continuation`` records, and the
+    links in further metadata, numbered by ``segment``. A response without text gets metadata only,
+    and ``no_conversion`` says why: ``not_text``, ``unknown_coding``, ``damaged_coding``, or
+    ``decompression_bomb`` for nested compression that inflates further than a single one can.
 
     A response that is cut short or contradicts its SHA-1 or SHA-256 digests is derived with
-    ``source_intact`` false. One that is neither HTML nor plain text, or cannot be decompressed,
-    gets metadata only, and an empty page gets an empty conversion. Nulls and all other records give
-    no row. Repeated rows give repeated records, and other columns are ignored.
+    ``source_intact`` false. An empty page gets an empty conversion, and malformed markup never
+    fails the job. Nulls and all other records give no row. Repeated rows give repeated records,
+    other columns are ignored, and an empty table gives no rows.
     """
-    responses = _responses(records.select(F.struct(*keys).alias("keys"), "record"))
     # A struct without fields cannot be expanded.
-    carried = ["keys.*"] if keys else []
-    contents = F.stack(F.lit(2), F.lit("metadata"), _metadata(), F.lit("conversion"), "page.text")
+    carried = [F.struct(*keys).alias("keys")] if keys else []
+    segments = _with_segments(_responses(records.select(*carried, "record")))
+    is_first, has_text = F.col("segment") == 1, F.isnull("no_conversion")
+    tells_more = is_first | F.expr("title IS NOT NULL OR size(links) > 0 OR lost_markup")
+    contents = F.stack(
+        F.lit(2),
+        *(F.lit("metadata"), F.when(tells_more, _metadata())),
+        *(F.when(is_first, "conversion").otherwise("continuation"), "text"),
+    )
     is_metadata = F.col("record_type") == "metadata"
+    is_continuation = F.col("record_type") == "continuation"
+    is_segmented = is_continuation | (~is_metadata & F.isnull("total_length"))
 
-    def derived_id(record_type: Column) -> Column:
-        return record_id(record_type, *map(F.col, ("refers_to", "target_uri", "block_digest")))
+    def derived_id(record_type: Column, *more: Column) -> Column:
+        source = map(F.col, ("refers_to", "target_uri", "block_digest"))
+        return record_id(record_type, *source, *more)
 
+    conversion_id = derived_id(F.lit("conversion"))
     header = header_block(
         {
             "WARC-Type": F.col("record_type"),
             "WARC-Record-ID": F.col("record_id"),
             "WARC-Date": F.col("date"),
             "WARC-Target-URI": F.col("target_uri"),
-            "WARC-Refers-To": F.col("refers_to"),
-            "WARC-Concurrent-To": F.when(
-                is_metadata & F.col("has_text"), derived_id(F.lit("conversion"))
-            ),
+            "WARC-Refers-To": F.when(~is_continuation, F.col("refers_to")),
+            "WARC-Concurrent-To": F.when(is_metadata & has_text, conversion_id),
+            "WARC-Segment-Number": F.when(is_segmented, F.col("segment")),
+            "WARC-Segment-Origin-ID": F.when(is_continuation, conversion_id),
+            "WARC-Segment-Total-Length": F.when(is_continuation, F.col("total_length")),
             "WARC-Block-Digest": labelled_digest(F.col("content")),
             "Source-Payload-Digest": F.col("source_digest"),
-            "Content-Type": F.when(is_metadata, "application/json").otherwise(
-                "text/plain; charset=utf-8"
+            "Content-Type": F.when(is_metadata, "application/json").when(
+                ~is_continuation, "text/plain; charset=utf-8"
             ),
             "Content-Length": F.octet_length("content"),
         }
     )
-    described = ("refers_to", "target_uri", "source_digest", "source_intact")
+    own_id = derived_id(F.col("record_type"), F.when(~is_first, F.col("segment").cast("string")))
     return (
-        responses.withColumn("has_text", F.isnotnull("page.text"))
-        .select("*", contents.alias("record_type", "content"))
+        segments.select("*", contents.alias("record_type", "content"))
         .where("content IS NOT NULL")
-        .withColumn("record_id", derived_id(F.col("record_type")))
-        .select(*carried, "record_type", "record_id", *described, header.alias("header"), "content")
+        .withColumn("record_id", own_id)
+        .select(
+            *["keys.*"] * len(carried),
+            *("record_type", "record_id", "refers_to", "target_uri", "source_digest"),
+            *("source_intact", "no_conversion", "segment", header.alias("header"), "content"),
+        )
     )
 
 
 def write_archives(derived: DataFrame, folder: str, compression: str = "gzip") -> None:
-    """Write derived records as WARC files into a new folder, with a subfolder per record type."""
+    """Write derived records as WARC files into a new folder, with a subfolder per record type.
+
+    Continuations go with the conversions that they continue.
+    """
     records = derived.select("record_type", F.concat("header", "content").alias("record"))
+    records = records.replace("continuation", "conversion", "record_type")
     records.write.partitionBy("record_type").text(str(folder), compression, lineSep=BLANK_LINE)
 
 
@@ -213,7 +251,6 @@ def _responses(records: DataFrame) -> DataFrame:
         & _agrees(_field("warc", "WARC-Payload-Digest"), "payload", "source_digest")
     )
     codings = (_field("http", name) for name in ("Content-Encoding", "Transfer-Encoding"))
-    page = _page(F.col("payload"), _field("http", "Content-Type"), F.concat_ws(",", *codings))
     named = {"refers_to": "WARC-Record-ID", "target_uri": "WARC-Target-URI", "date": "WARC-Date"}
     return (
         records.withColumns({"record": F.col("record").cast("binary"), "raw_warc": _head("record")})
@@ -227,7 +264,9 @@ def _responses(records: DataFrame) -> DataFrame:
         .withColumn("block_digest", labelled_digest(F.col("block")))
         .withColumn("source_digest", labelled_digest(F.col("payload")))
         .withColumns({key: F.nullif(_field("warc", named[key]), F.lit("")) for key in named})
-        .withColumns({"source_intact": is_intact, "page": page})
+        .withColumns({"source_intact": is_intact, "codings": F.concat_ws(",", *codings)})
+        .withColumn("content_type", _field("http", "Content-Type"))
+        .drop("record", "raw_warc", "block", "raw_http")
     )
 
 
@@ -242,28 +281,64 @@ def _metadata() -> Column:
             F.col("source_digest").alias("payload_digest"),
             F.col("payload_length"),
             F.col("source_intact").alias("intact"),
-            F.col("page.title"),
-            F.col("page.links"),
+            *map(F.col, ("no_conversion", "segment", "title", "links")),
+            F.nullif(F.col("lost_markup"), F.lit(False)).alias("lost_markup"),
         )
     )
 
 
-def _page(payload: Column, content_type: Column, codings: Column) -> Column:
-    links = pa.list_(pa.struct([("element", pa.string()), ("url", pa.string())]))
-    page_type = pa.struct([("title", pa.string()), ("text", pa.string()), ("links", links)])
-
-    def read(stored: bytes, declared_type: str, applied: str) -> tuple | None:
-        media_type = declared_type.partition(";")[0].strip().lower()
-        is_text = media_type in ("", "text/html", "application/xhtml+xml", "text/plain")
-        body = entity_body(stored, applied) if is_text else None
-        if body is None:
-            return None
-        text = decode(body, declared_type)
-        return (None, text, []) if media_type == "text/plain" else read_html(text)
-
-    @F.arrow_udf("title string, text string, links array<struct<element: string, url: string>>")
-    def read_pages(payloads: pa.Array, types: pa.Array, applied: pa.Array) -> pa.Array:
-        rows = zip(payloads, types.to_pylist(), applied.to_pylist(), strict=True)
-        return pa.array([read(stored.as_py(), *headers) for stored, *headers in rows], page_type)
-
-    return read_pages(payload, content_type, codings)
+def page_segments(payload: bytes, content_type: str, codings: str) -> Iterator[tuple]:
+    """The values of ``_SEGMENT`` for each stretch of a payload. There is always one at least."""
+    media_type = content_type.partition(";")[0].strip().lower()
+    try:
+        if media_type not in (*_HTML_TYPES, "text/plain"):
+            raise Unreadable("not_text")
+        pieces = filter(None, decoded_pieces(entity_pieces(payload, codings), content_type))
+    except Unreadable as reason:
+        yield *Part(None), 1, None, str(reason)
+        return
+
+    held, n_chars, number, n_bytes = [], 0, 1, 0
+    for part in read_html(pieces) if media_type in _HTML_TYPES else map(Part, pieces):
+        if n_chars >= SEGMENT_CHARS:
+            yield *joined(held), number, None, None
+            held, n_chars, number = [], 0, number + 1
+        held.append(part)
+        n_chars += _weight(part.text, part.links)
+        n_bytes += len(part.text.encode())
+    yield *joined(held), number, n_bytes, None
+
+
+def _weight(text: str | None, links: Sequence[tuple[str, str]]) -> int:
+    """About the characters that a text and its links take in records."""
+    return len(text or "") + sum(len(url) + 32 for _, url in links)
+
+
+def _with_segments(responses: DataFrame) -> DataFrame:
+    """Each response once for each of its ``page_segments``, which take the place of its payload."""
+    read = ["payload", "content_type", "codings"]
+    page_type = to_arrow_type(StructType.fromDDL(_SEGMENT))
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            described = batch.drop_columns(read)
+            for rows, pages in _segment_runs(batch.select(read)):
+                yield described.take(rows).append_column("page", pa.array(pages, page_type))
+
+    kept = responses.drop(*read)
+    schema = StructType([*kept.schema]).add("page", StructType.fromDDL(_SEGMENT))
+    return responses.mapInArrow(convert, schema).select(*kept.columns, "page.*")
+
+
+def _segment_runs(batch: pa.RecordBatch) -> Iterator[tuple[list[int], list[tuple]]]:
+    """The segments of a batch and the rows that they come from, in runs of bounded size."""
+    rows, pages, n_chars = [], [], 0
+    for row, values in enumerate(zip(*batch.columns)):
+        for page in page_segments(*(value.as_py() for value in values)):
+            if n_chars >= SEGMENT_CHARS:
+                yield rows, pages
+                rows, pages, n_chars = [], [], 0
+            rows.append(row)
+            pages.append(page)
+            n_chars += _weight(page[0], page[2])
+    yield rows, pages

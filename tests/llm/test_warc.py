@@ -5,11 +5,15 @@ import gzip
 import hashlib
 import json
 import random
+import tracemalloc
 import uuid
+import zlib
+from html.parser import HTMLParser
 
+import pandas as pd
 import pytest
 
-from plaudit.llm import html_text, warc
+from plaudit.llm import html_text, payloads, warc
 from tests.llm.samples import plan_of, with_clashing_columns
 from tests.support import assert_rows, frame, settings
 
@@ -156,4 +160,145 @@ def test_a_gzip_file_that_is_cut_short_fails_the_job(spark, tmp_path):
 
 @pytest.mark.parametrize("opening", ["<a ", "<!--", "<script>", '<a b="', "<title "])
 def test_endless_unclosed_markup_is_read_in_one_pass(opening):
-    assert html_text.read_html("seen" + opening * 200_000)[1] == "seen"
+    assert read_page("seen" + opening * 200_000).text == "seen"
+
+
+def read_page(page: str, piece_chars: int = 1 << 20) -> html_text.Part:
+    pieces = (page[at : at + piece_chars] for at in range(0, len(page), piece_chars))
+    return html_text.joined(list(html_text.read_html(pieces)))
+
+
+def junk_page(rng: random.Random) -> str:
+    tokens = """< </ > /> = " ' & &# &#x ; 0 00000000 65 99999999 amp not <!-- -- --> <p <a <br href
+                <script </script <title> </title> <style> <? é 😀 word""".split()
+    return "".join(rng.choices([*tokens, *"    \n\xa0\0"], k=rng.randrange(60)))
+
+
+class PlainReader(HTMLParser):
+    """The visible text according to the standard library's parser."""
+
+    HIDDEN = ("script", "style", "title", "noscript", "template")
+
+    def __init__(self, page: str):
+        super().__init__()
+        self.blocks, self.is_hidden = [""], False
+        self.feed(page)
+        self.close()
+        self.text = "\n".join(filter(None, (" ".join(block.split()) for block in self.blocks)))
+
+    def handle_starttag(self, tag, attributes):
+        self.blocks += [""] * (tag in html_text.BLOCKS and not self.is_hidden)
+        self.is_hidden |= tag in self.HIDDEN
+
+    def handle_endtag(self, tag):
+        self.blocks += [""] * (tag in html_text.BLOCKS and not self.is_hidden)
+        self.is_hidden &= tag not in self.HIDDEN
+
+    def handle_data(self, data):
+        self.blocks[-1] += data * (not self.is_hidden)
+
+
+def test_the_text_equals_that_of_an_independent_parser(data_root):
+    pages = pd.read_parquet(data_root / "sf0.01" / "pages.parquet").html.dropna()
+    for page in [*pages, PAGE, '<script src="a.js"/><p>Body &#000000000065;</p><title/>End']:
+        assert read_page(page).text == read_page(page, 97).text == PlainReader(page).text
+
+
+def test_where_a_page_is_cut_into_pieces_changes_nothing():
+    rng = random.Random(1)
+    for page in (junk_page(rng) for _ in range(5_000)):
+        assert read_page(page, rng.randint(1, 9)) == read_page(page), page
+
+
+@pytest.mark.parametrize(
+    ("markup", "is_lost"),
+    [
+        ("<!--{}-->", False),
+        ("<script>{}</script   >", False),
+        ("<style {}>hidden</style>", False),
+        ("<title>{}</title>", True),
+        ('<img src="{}>" alt=">">', True),
+        ("<img src='{}>'>", True),
+        ("<b {}=   '>'>", True),
+    ],
+)
+def test_markup_too_long_to_hold_costs_no_text_and_is_reported(monkeypatch, markup, is_lost):
+    monkeypatch.setattr(html_text, "MAX_MARKUP_CHARS", 24)
+    for length in range(40, 70):
+        part = read_page(f"before {markup.format('x' * length)} after", piece_chars=1 + length % 3)
+        assert (part.text, part.lost_markup) == ("before after", is_lost)
+
+
+def test_hard_pages_are_converted_and_every_missing_conversion_has_a_reason(spark):
+    raw = zlib.compress(b"<p>raw deflate", wbits=-zlib.MAX_WBITS)
+    nested = gzip.compress(gzip.compress(bytes(20_000_000)))
+    cases = [
+        (b"<p>&#" + b"1" * 5_000 + b";!", "Content-Type: text/html", "�!", None),
+        (b'<script src="a.js"/><p>Body</p>', "Content-Type: application/xhtml+xml", "Body", None),
+        (raw, "Content-Encoding: deflate", "raw deflate", None),
+        (gzip.compress(b"twice ") * 2, "Content-Encoding: gzip", "twice twice", None),
+        (b"%PDF", "Content-Type: application/pdf", None, "not_text"),
+        (b"packed", "Content-Encoding: br", None, "unknown_coding"),
+        (b"not gzip", "Content-Encoding: gzip", None, "damaged_coding"),
+        (nested, "Content-Encoding: gzip, gzip", None, "decompression_bomb"),
+    ]
+    found = derive(spark, [response("a", body, http) for body, http, _, _ in cases]).collect()
+    texts = {row.number: row.content for row in found if row.record_type == "conversion"}
+    for row in (row for row in found if row.record_type == "metadata"):
+        assert (texts.get(row.number), row.no_conversion) == cases[row.number][2:]
+        assert json.loads(row.content).get("no_conversion") == row.no_conversion
+    assert len(found) == len(cases) + len(texts)
+
+
+def test_no_junk_fails_the_job(spark):
+    rng = random.Random(2)
+    charsets = "utf-8 utf-16 utf-32 utf-7 idna punycode hex rot13 unicode_escape gbk undefined no"
+    packings = {"": bytes, "gzip": gzip.compress, "deflate": zlib.compress, "chunked": bytes}
+
+    def damaged(data: bytes) -> bytes:
+        at = rng.randrange(len(data) + 1)
+        return rng.choice([data, data, data[:at], data[:at] + rng.randbytes(3) + data[at + 1 :]])
+
+    def record(number: int) -> bytes:
+        coding, charset = rng.choice(list(packings)), rng.choice(charsets.split())
+        body = damaged(packings[coding]((junk_page(rng) + "+2AA- \\ud800").encode()))
+        http = f"Content-Type: text/html; charset={charset}\r\nContent-Encoding: {coding}"
+        return damaged(response(str(number), body, http))
+
+    found = derive(spark, map(record, range(3_000))).collect()
+    described = {row.number: row.no_conversion for row in found if row.record_type == "metadata"}
+    converted = {row.number for row in found if row.record_type == "conversion"}
+    assert len(converted) > 2_000
+    assert converted == {number for number, reason in described.items() if reason is None}
+
+
+def test_a_long_text_is_written_whole_in_segments(spark, tmp_path):
+    lines = [f"{at} {'é' * 1_000}" for at in range(10_000)]
+    body = gzip.compress(("<p>".join(lines) + "<a href=last>").encode())
+    derived = derive(spark, [response("a", body, "Content-Encoding: gzip")])
+    first, *later = derived.where("record_type != 'metadata'").orderBy("segment").collect()
+    text = "".join(row.content for row in (first, *later))
+    assert len(later) > 1 and text == "\n".join(lines)
+    assert first.record_type == "conversion" and "WARC-Segment-Number: 1\r" in first.header
+    for number, fields in enumerate((fields_of(row.header) for row in later), 2):
+        assert (fields["WARC-Type"], fields["WARC-Segment-Number"]) == ("continuation", str(number))
+        assert fields["WARC-Segment-Origin-ID"] == first.record_id != fields["WARC-Record-ID"]
+    assert fields["WARC-Segment-Total-Length"] == str(len(text.encode()))
+
+    described = derived.where("record_type = 'metadata'").collect()
+    assert [one["url"] for row in described for one in json.loads(row.content)["links"]] == ["last"]
+    warc.write_archives(derived, tmp_path / "out")
+    written = warc.read_archives(spark, tmp_path / "out" / "record_type=conversion")
+    assert written.count() == 1 + len(later)
+
+
+def test_a_payload_of_300_megabytes_is_converted_in_little_memory():
+    packer, piece = zlib.compressobj(1), b"x" * payloads.PIECE_BYTES
+    body = b"".join([*(packer.compress(piece) for _ in range(300)), packer.flush()])
+    tracemalloc.start()
+    try:
+        n_chars = sum(len(text) for text, *_ in warc.page_segments(body, "text/html", "deflate"))
+        peak_bytes = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert n_chars == 300 * len(piece) and peak_bytes < 40_000_000
