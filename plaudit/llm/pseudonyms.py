@@ -9,27 +9,42 @@ There is no table of values and no shuffle: the job is one projection.
 """
 
 import hashlib
+import json
 import string
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _FEISTEL_PASSES = 10
 
-# The 73,049 days of the years 1900 to 2099, as a product of two radices.
-_FIRST_DAY, _DAY_RADICES = "1900-01-01", (17, 4297)
+_FIRST_YEAR, _LAST_YEAR = 1900, 2099
+
+# The first of the 49 leap years among those, and how ``_day_classes`` writes their extra day.
+_FIRST_LEAP_YEAR, _LEAP_DAY = 1904, 229
 
 # The first octet of one, two and three digits, and how many there are of each.
 _OCTET_FIRSTS, _OCTET_COUNTS = (0, 10, 100), (10, 90, 156)
 
-# A number stands alone if no letter or digit touches it, nor a separator and a further digit.
-_NUMBER_START = rf"(?=[{string.digits}+(])(?<!\w)(?<![0-9][.-])"
-_NUMBER_END = r"(?!\w|[.-][0-9])"
+# A number stands alone if no letter or digit touches it, nor a point and a further digit.
+_NUMBER_START = rf"(?=[{string.digits}+(])(?<!\w)(?<![0-9]\.)"
+_NUMBER_END = r"(?!\w|\.[0-9])"
+
+_IN_NAME = r"[\p{L}\p{M}\p{Nd}]"
+
+# Thai, Lao, kana and ideographs are written without spaces. Where they meet others, a name ends.
+_UNSPACED = "\u0e00-\u0eff\u3000-\u9fff\U00020000-\U0003ffff"
+_IN_UNSPACED_NAME = f"[[{_UNSPACED}]&&{_IN_NAME}]"
 
 # Java tests a class of listed characters by one table lookup, and ranges one after another.
-_IN_MAILBOX = f"[{string.ascii_letters}{string.digits}_.%+-]"
+_IN_LABEL = rf"[{string.ascii_letters}{string.digits}\-[[^\x00-\x7f{_UNSPACED}]&&{_IN_NAME}]]"
+_IN_MAILBOX = f"[{_IN_LABEL}_.%+]"
+
+# A character is replaced by one from the same run of so many code points.
+_BLOCK = 128
 
 
 @dataclass(frozen=True)
@@ -107,27 +122,74 @@ def _card_format(kind: str, is_valid: Callable[[Column], Column]) -> Format:
     )
 
 
-def _date_format(layout: str, shape: str) -> Format:
-    low, high = _DAY_RADICES
+def _day_classes() -> list[list[int]]:
+    """The days of a year as ``100 * smaller + larger`` of month and day, in classes.
 
-    def day_number(value: Column) -> Column:
-        year, month, day = (
-            F.substring(value, layout.index(field) + 1, len(field))
-            for field in ("yyyy", "MM", "dd")
+    A class fixes which of the two has two digits, whether they are equal, and whether both could be
+    the month. A day stays in its class, so it fits every layout and reading that it did before.
+    """
+    classes = defaultdict(set)
+    for offset in range(366):
+        day = date(_FIRST_LEAP_YEAR, 1, 1) + timedelta(offset)
+        low, high = sorted([day.month, day.day])
+        code = 100 * low + high
+        classes[low > 9, high > 9, high > 12, low == high, code == _LEAP_DAY].add(code)
+    return [sorted(codes) for codes in classes.values()]
+
+
+class _Date:
+    """Year, month and day, or else month and day in either order and then the year."""
+
+    def __init__(self, value: Column, year_first: bool):
+        self._value, self._year_first = value, year_first
+        fields = _numbers(value, "[0-9]+")
+        self._year, one, other = (fields[at] for at in ((0, 1, 2) if year_first else (2, 0, 1)))
+        low, high = F.least(one, other), F.greatest(one, other)
+        self._month_and_day = (one, other) if year_first else (low, high)
+        self._ascends, self._code = one <= other, 100 * low + high
+        classes = F.from_json(F.lit(json.dumps(_day_classes())), "array<array<int>>")
+        self._class = F.filter(classes, lambda codes: F.array_contains(codes, self._code))[0]
+        # The first year with such a day, the step to the next, and two radices that count them all.
+        self._first_year, self._step, *self._year_radices = (
+            F.when(self._code == _LEAP_DAY, leap).otherwise(usual)
+            for leap, usual in zip((_FIRST_LEAP_YEAR, 4, 7, 7), (_FIRST_YEAR, 1, 10, 20))
         )
-        return F.datediff(F.concat_ws("-", year, month, day).try_cast("date"), F.lit(_FIRST_DAY))
 
-    def write(_: Column, parts: Column) -> Column:
-        day = F.date_add(F.lit(_FIRST_DAY), parts[1] * low + parts[0])
-        return F.date_format(day.cast("timestamp_ntz"), layout)
+    def is_valid(self) -> Column:
+        exists = F.concat_ws("-", self._year, *self._month_and_day).try_cast("date").isNotNull()
+        return exists & self._year.between(_FIRST_YEAR, _LAST_YEAR)
+
+    def symbols(self) -> Column:
+        number, radix = (self._year - self._first_year) / self._step, self._year_radices[0]
+        day = F.array_position(self._class, self._code) - 1
+        return F.array(number % radix, number / radix, day).cast("array<int>")
+
+    def radices(self) -> Column:
+        return F.array(*self._year_radices, F.size(self._class))
+
+    def write(self, symbols: Column) -> Column:
+        number = symbols[1] * self._year_radices[0] + symbols[0]
+        year, code = F.array(self._first_year + self._step * number), self._class[symbols[2]]
+        ascending = F.array((code / 100).cast("int"), code % 100)
+        day = _with(ascending, lambda pair: F.when(self._ascends, pair).otherwise(F.reverse(pair)))
+        padded = F.zip_with(
+            F.concat(year, day) if self._year_first else F.concat(day, year),
+            _all(self._value, "[0-9]+"),
+            lambda new, old: F.lpad(new.cast("string"), F.length(old), "0"),
+        )
+        return _refill(self._value, "[0-9]+", padded)
 
+
+def _date_format(year_first: bool) -> Format:
+    fields = ["[0-9]{4}", "[0-9]{1,2}", "[0-9]{1,2}"][:: 1 if year_first else -1]
+    shape = "|".join(separator.join(fields) for separator in ("-", "/", r"\."))
     return Format(
         "date",
-        f"{shape}(?:(?=T[0-9])|{_NUMBER_END})",
-        lambda value: day_number(value).between(0, low * high - 1),
-        lambda value: F.array(day_number(value) % low, (day_number(value) / low).cast("int")),
-        lambda _: F.lit([low, high]),
-        write,
+        f"(?:{shape})(?:(?=T[0-9])|{_NUMBER_END})",
+        lambda value: _Date(value, year_first).is_valid(),
+        lambda value: _Date(value, year_first).symbols(),
+        lambda value: _Date(value, year_first).radices(),
+        lambda value, symbols: _Date(value, year_first).write(symbols),
     )
 
 
@@ -145,35 +207,79 @@ def _write_social_security(_: Column, parts: Column) -> Column:
     return F.format_string("%03d-%02d-%04d", area, parts[1] + 1, parts[2] + 1)
 
 
-_MAILBOX_CHARACTER = "[A-Za-z0-9](?=.*@)"
+def _character_kind(character: Column) -> Column:
+    """A letter is ``small`` or ``capital`` only if it is one of a pair that case maps both ways."""
+    small, capital = F.lower(character), F.upper(character)
+    return (
+        F.when(character.rlike(r"\p{M}"), "mark")
+        .when(character.rlike(r"\p{Nd}"), "digit")
+        .when(~character.rlike(r"\p{L}"), "other")
+        .when((capital != character) & (F.lower(capital) == character), "small")
+        .when((small != character) & (F.upper(small) == character), "capital")
+        .when(character.rlike(r"\p{Ll}"), "lone small")
+        .when(character.rlike(r"\p{Lu}"), "lone capital")
+        .otherwise("caseless")
+    )
+
+
+def _alphabet(character: Column) -> Column:
+    """The characters of its kind in its block. Capitals follow the order of their small letters."""
 
+    def alike(sample: Column) -> Column:
+        first = F.ascii(sample) - F.ascii(sample) % _BLOCK
+        block = F.transform(
+            F.sequence(first, first + _BLOCK - 1),
+            lambda point: F.decode(F.unhex(F.lpad(F.hex(point), 8, "0")), "UTF-32"),
+        )
+        return _with(
+            _character_kind(sample),
+            lambda own: F.array_join(F.filter(block, lambda one: _character_kind(one) == own), ""),
+        )
 
-def _by_mailbox_character(value: Column, measure: Callable[[Column], Column]) -> Column:
-    return F.transform(_all(value, _MAILBOX_CHARACTER), lambda character: measure(character))
+    return (
+        F.when(character <= "9", string.digits)
+        .when(character <= "Z", string.ascii_uppercase)
+        .when(character <= "z", string.ascii_lowercase)
+        .when(_character_kind(character) == "capital", F.upper(alike(F.lower(character))))
+        .otherwise(alike(character))
+    )
 
 
-def _class_start(character: Column) -> Column:
-    return F.when(character <= "9", ord("0")).when(character <= "Z", ord("A")).otherwise(ord("a"))
+def _mailbox_places(value: Column) -> Column:
+    """The ``alphabet`` of each character before the ``@``, and its ``symbol`` and ``radix``."""
+
+    def place(character: Column, alphabet: Column) -> Column:
+        symbol = F.instr(alphabet, character) - 1
+        return F.struct(
+            alphabet.alias("alphabet"), symbol.alias("symbol"), F.length(alphabet).alias("radix")
+        )
+
+    characters = _all(F.substring_index(value, "@", 1), _IN_NAME)
+    return F.transform(characters, lambda one: _with(_alphabet(one), lambda own: place(one, own)))
 
 
 def _write_mailbox(value: Column, symbols: Column) -> Column:
-    starts = _by_mailbox_character(value, _class_start)
-    characters = F.zip_with(starts, symbols, lambda start, symbol: F.char(start + symbol))
-    return _refill(value, _MAILBOX_CHARACTER, characters)
+    alphabets = _mailbox_places(value)["alphabet"]
+    characters = F.zip_with(alphabets, symbols, lambda own, at: F.substring(own, at + 1, 1))
+    mailbox = _refill(F.substring_index(value, "@", 1), _IN_NAME, characters)
+    return F.concat_ws("@", mailbox, F.substring_index(value, "@", -1))
 
 
 def _plus(left: Column, right: Column, sign: int = 1) -> Column:
     return F.zip_with(left, right, lambda one, other: one + sign * other)
 
 
+_LABEL = f"(?:{_IN_LABEL}++|{_IN_UNSPACED_NAME}++)"
+_MAILBOX = "|".join(f"(?<!{inside}){inside}++" for inside in (_IN_MAILBOX, _IN_UNSPACED_NAME))
+
 EMAIL = Format(
     "email",
-    _IN_MAILBOX + r"{1,64}+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++){1,8}",
-    lambda value: value.rlike(r"[A-Za-z0-9].*@.*\.[A-Za-z][A-Za-z0-9-]+$"),
-    lambda value: _by_mailbox_character(value, lambda one: F.ascii(one) - _class_start(one)),
-    lambda value: _by_mailbox_character(value, lambda one: F.when(one <= "9", 10).otherwise(26)),
+    rf"(?:{_MAILBOX})@{_LABEL}(?:\.{_LABEL})++",
+    lambda value: value.rlike(r"^[_.%+-]*+[^@]++@.*\.\p{L}[^.]"),
+    lambda value: _mailbox_places(value)["symbol"],
+    lambda value: _mailbox_places(value)["radix"],
     _write_mailbox,
-    opening=f"(?<!{_IN_MAILBOX})",
+    opening="",
 )
 CARD = _card_format("card", lambda digits: _luhn_remainder(digits) == 0)
 
@@ -201,17 +307,12 @@ IP_ADDRESS = Format(
 # The last ten digits move, so a number is linked with and without its country code.
 PHONE = _digit_format(
     "phone",
-    r"(?:\+[0-9]{1,3}[ .-]?|[0-9][.-])?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[.-][0-9]{4}"
+    r"(?:\+[0-9]{1,3}[ .-]?|[0-9][.-])?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}"
     r"|\+[0-9](?:[ .-]?[0-9]){7,14}",
     lambda value: F.size(_numbers(value)).between(8, 15),
     r"(?<!\+)[0-9](?=(?:[^0-9]*[0-9]){0,9}$)",
 )
-DATES = (
-    _date_format("yyyy-MM-dd", "[0-9]{4}-[0-9]{2}-[0-9]{2}"),
-    _date_format("yyyy/MM/dd", "[0-9]{4}/[0-9]{2}/[0-9]{2}"),
-    _date_format("MM/dd/yyyy", "[0-9]{2}/[0-9]{2}/[0-9]{4}"),
-    _date_format("dd.MM.yyyy", r"[0-9]{2}\.[0-9]{2}\.[0-9]{4}"),
-)
+DATES = (_date_format(year_first=True), _date_format(year_first=False))
 FORMATS = (EMAIL, CARD, ACCOUNT, SOCIAL_SECURITY, IP_ADDRESS, PHONE, *DATES)
 
 
@@ -220,8 +321,13 @@ def pseudonymize(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS)
 
     ``replaced`` lists each replacement's ``kind`` and new ``value``, and takes the place of an
     input column of that name. A text keeps its length, and a value that fails validation, such as
-    a thirteenth month, stays. Of an email address the part before the ``@`` is permuted. Null and
-    empty texts stay as they are, with an empty list; repeated rows give repeated results.
+    a thirteenth month, stays. Null and empty texts stay as they are, with an empty list. Texts of
+    any length are searched whole, repeated rows give repeated results, and no rows give no rows.
+
+    Of an email address of any length the part before the ``@`` is permuted, each character within
+    its script and case. Those alphabets are the JVM's, so reveal with the same Unicode version. A
+    date keeps the widths of its fields. If it can be read day first or month first, so can its
+    pseudonym, and both readings stay linked.
 
     A digest of ``key`` is part of the query plan, so guard event logs as you guard the key.
     """
@@ -253,7 +359,7 @@ def feistel(symbols: Column, radices: Column, tweak: Column, key: str, direction
             return F.when(at % 2 == number % 2, moved).otherwise(symbol)
 
         return _with(
-            message,
+            F.sha2(message, 256),
             lambda prefix: F.transform(state, lambda symbol, at: shifted(prefix, symbol, at)),
         )
 

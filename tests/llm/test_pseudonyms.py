@@ -1,9 +1,13 @@
 """Pseudonyms. Every number, date and address here is made up for the tests."""
 
+import hashlib
 import ipaddress
+import itertools
 import random
 import re
-from datetime import date, datetime
+import string
+import unicodedata
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -29,12 +33,41 @@ KINDS = {
     "02/29/1984": "date",
     "Jo.Doe42@example.com": "email",
     "jo.doe42@example.com": "email",
+    **dict.fromkeys(["202 555 0143", "(202) 555 0143"], "phone"),
+    **dict.fromkeys(["25/12/1984", "12/25/1984", "1984-12-25"], "date"),
+    **dict.fromkeys(["1/2/1984", "1984/01/02", "1984.2.1", "10-7-2001"], "date"),
+    **dict.fromkeys(["josé.müller@example.com", "JOSÉ.MÜLLER@example.com"], "email"),
+    **dict.fromkeys(["Łukasz.Weiß@münchen.example", "иван@пример.example"], "email"),
+    **dict.fromkeys(["用户𠀀@例子.example", "अमित@example.com"], "email"),
+    "x" * 60 + "john.smith@example.com": "email",
+    "john@a.b.c.d.e.f.g.h.example.com": "email",
 }
 INVALID = ["1983-02-29", "1850-01-01", "666-12-3456", "256.1.1.1", "1.2.3.4.5", "1234567890123"]
+INVALID += ["13/13/1984", "31/4/1984", "1984-25-12", "0/1/1984", "0.4111111111111111", "v@1.2"]
 
 
 def layout(text: str) -> str:
-    return re.sub("[0-9]", "9", re.sub("[a-z]", "a", re.sub("[A-Z]", "A", text)))
+    kinds = {"Nd": "9", "Ll": "a", "Lu": "A", "Lo": "o", "Lm": "o", "Mn": "m", "Mc": "m"}
+    return "".join(kinds.get(unicodedata.category(character), character) for character in text)
+
+
+def plain_feistel(symbols: list[int], radices: list[int], tweak: str) -> list[int]:
+    def sha256(text: str) -> str:
+        return hashlib.sha256(text.encode()).hexdigest()
+
+    for number in range(10):
+        seed = sha256(f"{sha256(KEY)}|{tweak}|{radices}|{number}|{symbols[1 - number % 2 :: 2]}")
+        for at in range(number % 2, len(symbols), 2):
+            symbols[at] = (symbols[at] + int(sha256(f"{seed}{at}")[:15], 16)) % radices[at]
+    return symbols
+
+
+def plain_pseudonym(text: str, kind: str) -> str:
+    known = string.digits, string.ascii_lowercase, "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+    places = {at: own for at, character in enumerate(text) for own in known if character in own}
+    symbols = [own.index(text[at]) for at, own in places.items()]
+    moved = dict(zip(places, plain_feistel(symbols, [len(own) for own in places.values()], kind)))
+    return "".join(places[at][moved[at]] if at in places else old for at, old in enumerate(text))
 
 
 def digits(text: str) -> str:
@@ -72,6 +105,54 @@ def test_equal_values_stay_linked_across_layouts(pseudonyms):
     assert datetime.strptime(pseudonyms["02/29/1984"], "%m/%d/%Y").date() == day
 
 
+def test_dates_stay_linked_under_both_readings_and_names_in_both_cases(pseudonyms):
+    def read(value: str, *layouts: str) -> set[datetime]:
+        return {datetime.strptime(pseudonyms[value], one) for one in layouts}
+
+    christmas = read("1984-12-25", "%Y-%m-%d")
+    assert read("25/12/1984", "%d/%m/%Y") == read("12/25/1984", "%m/%d/%Y") == christmas
+    both = read("1984/01/02", "%Y/%m/%d") | read("1984.2.1", "%Y.%m.%d")
+    assert read("1/2/1984", "%m/%d/%Y", "%d/%m/%Y") == both
+    assert pseudonyms["JOSÉ.MÜLLER@example.com"].lower() == pseudonyms["josé.müller@example.com"]
+    assert digits(pseudonyms["(202) 555 0143"]) == digits(pseudonyms["202-555-0143"])
+
+
+def test_a_plain_feistel_network_gives_the_same_pseudonyms(pseudonyms):
+    assert pseudonyms["202 555 0143"] == plain_pseudonym("202 555 0143", "phone")
+    assert pseudonyms["4111111111111111"][:-1] == plain_pseudonym("411111111111111", "card")
+    for name in ("jo.doe42", "josé.müller", "x" * 60 + "john.smith"):
+        assert pseudonyms[f"{name}@example.com"] == f"{plain_pseudonym(name, 'email')}@example.com"
+    octets = plain_feistel([103, 0, 13, 67], [156, 10, 156, 90], "ip_address")
+    address = ".".join(str(first + at) for first, at in zip([100, 0, 100, 10], octets))
+    assert pseudonyms["203.0.113.77"] == address
+    units, tens, day = plain_feistel([4, 8, 0], [10, 20, 36], "date")
+    low, high = list(itertools.combinations(range(1, 10), 2))[day]
+    assert pseudonyms["1/2/1984"] == f"{low}/{high}/{1900 + 10 * tens + units}"
+
+
+def test_every_day_becomes_a_real_day_of_its_own(spark):
+    days = [date(2095, 1, 1) + timedelta(offset) for offset in range(731)]
+    hidden = pseudonymize(documents(spark, enumerate(map(str, days))), KEY).orderBy("doc_id")
+    found = [date.fromisoformat(row.text) for row in hidden.collect()]
+    assert len(set(found)) == len(days) and sum(map(date.__eq__, found, days)) < 3
+
+
+def test_values_are_found_beside_hyphens_and_unspaced_text_and_at_any_length(spark):
+    long_address = f"{'é' * 50}{'x' * 20_000}@{'a.' * 20_000}example"
+    kinds = {
+        "4111111111111111-12": ["card"],
+        "203.0.113.1-203.0.113.9": ["ip_address"] * 2,
+        "请联系john@example.com或者jane@example.com": ["email"] * 2,
+        long_address: ["email"],
+        **{value: [kind] for value, kind in KINDS.items()},
+    }
+    hidden = pseudonymize(documents(spark, enumerate(kinds)), KEY).orderBy("doc_id").collect()
+    assert [[one.kind for one in row.replaced] for row in hidden] == list(kinds.values())
+    assert hidden[0].text.endswith("-12") and hidden[2].text.startswith("请联系")
+    revealed = reveal(documents(spark, [row[:2] for row in hidden]), KEY)
+    assert_rows(revealed.select("doc_id", "text"), enumerate(kinds))
+
+
 def test_the_network_is_a_permutation_that_depends_on_the_key(spark):
     symbols = F.expr("array(id % 3, id div 3 % 26, id div 78)")
     permuted = [feistel(symbols, F.lit([3, 26, 10]), F.lit("tweak"), key, 1) for key in "ab"]
