@@ -98,7 +98,7 @@ def toxicity_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     grades = read_table(spark, data_dir, "labels").selectExpr("doc_id", "toxic AS grade")
     rated = toxicity.predict_severity(docs, toxicity.fit_severity(docs, grades))
     return rated.selectExpr(
-        "doc_id", "grade > 0 AS toxic", "expected_severity", "grade", "probabilities"
+        "doc_id", "grade > 0 AS toxic", "expected_severity", "grade", "probabilities", "passage"
     )
 
 

@@ -1,31 +1,34 @@
 """Severity of toxic text, by cumulative-link ordinal regression on hashed words and stems.
 
-One weight per feature gives a text its score ``s``, and ordered thresholds cut that into grades:
-``P(grade > k) = sigmoid(s - threshold[k])``. All grades share the weights, so a rare grade learns
-from the others (McCullagh, "Regression Models for Ordinal Data", 1980).
+A text is read in overlapping windows. One weight per feature gives each window a score, and the
+text has that of its worst window, ``s``, so clean text around a passage does not dilute it. Ordered
+thresholds cut the score into grades: ``P(grade > k) = sigmoid(s - threshold[k])``. All grades share
+the weights, so a rare grade learns from the others (McCullagh, "Regression Models for Ordinal
+Data", 1980).
 """
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plaudit.llm.corpus import frugal_steps, whole_text
-from plaudit.llm.words import Lists, plain_words, slices
-from plaudit.plans.skew import skew_join
+from plaudit.llm.ordinal import CELLS, fit_cumulative_link, worst_windows
+from plaudit.llm.words import Lists, Words, plain_words, slices
+from plaudit.plans.sizing import use_all_cores
 from plaudit.plans.workspace import materialize, short_lived_tables
 
-# Words are hashed into this many weights, which bounds the model.
+# Words are hashed into this many weights, which bounds the model and each gradient.
 _N_SLOTS = 1 << 22
 
-# A longer word also counts as its stem, so that an insult is known in forms that no label has.
-_STEM_LENGTH = 5
+# A longer word also counts as its stems, so that an insult is known in forms that no label has.
+STEM_LENGTHS = (4, 6)
 
-# Texts far shorter than this many words are not scaled up any further.
-_PIVOT_WORDS = 100
+# A window has twice as many words, so every passage of this length lies whole in one.
+STRIDE_WORDS = 128
 
 # A word gets a weight if its texts pass some threshold so many standard errors more or less often.
 _MIN_EVIDENCE = 3.0
@@ -34,9 +37,6 @@ _MIN_EVIDENCE = 3.0
 _PRIOR_TEXTS = 3
 _MIN_EFFECT = 0.25
 
-_FIT_STEPS = 400
-_FIRST_STEP_SIZE = 0.5
-
 
 @dataclass(frozen=True)
 class SeverityModel:
@@ -48,14 +48,24 @@ class SeverityModel:
     weights: np.ndarray
 
 
+class _Windows(NamedTuple):
+    """A sparse matrix, cell by cell. Text ``i`` has the rows from ``bounds[i]`` to the next."""
+
+    bounds: np.ndarray
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+
+
 def fit_severity(
-    docs: DataFrame, grades: DataFrame, max_examples: int = 50_000, penalty: float = 0.02
+    docs: DataFrame, grades: DataFrame, max_examples: int = 50_000, penalty: float = 3.0
 ) -> SeverityModel:
     """Learn from the documents that ``grades`` (``doc_id``, whole-number ``grade``) covers.
 
     The fit sees at most ``max_examples`` labelled documents, chosen by a hash of their id, and
-    counts copies of a text once. ``penalty`` is that of ridge regression. It is eased for the
-    words whose texts differ most from the rest, which keeps chance words from taking their weight.
+    counts copies of a text once. They stay in Spark, which sums the gradients. ``penalty`` is that
+    of ridge regression. It is eased for the words whose texts differ most from the rest, which
+    keeps chance words from taking their weight.
 
     Labels with a null are ignored, and of several for one document or text the highest counts.
     With fewer than two grades the model always gives the one that there is, or 0.
@@ -71,92 +81,78 @@ def fit_severity(
         examples = materialize(
             docs.select("doc_id", "text")
             .join(F.broadcast(labelled), "doc_id")
-            .withColumns({"example": F.xxhash64(whole_text()), "features": _features()})
-            .groupBy("example")
-            .agg(F.max("grade").alias("grade"), F.first("features").alias("features"))
+            .groupBy(whole_text().alias("text"))
+            .agg(F.max("grade").alias("grade"))
         )
         n_with_grade = dict(sorted(examples.groupBy("grade").count().collect()))
         levels = tuple(n_with_grade) or (0,)
         if len(levels) == 1:
             return SeverityModel(levels, (), np.zeros(0, dtype=np.int32), np.zeros(0))
 
-        cells = examples.selectExpr("example", "grade", "inline(features)")
-        telling = materialize(
-            cells.groupBy("slot")
-            .agg(_surplus(n_with_grade).alias("surplus"), F.count("*").alias("n"))
-            .withColumn("effect", F.col("surplus") / (F.col("n") + _PRIOR_TEXTS))
-            .where(f"surplus / sqrt(n) >= {_MIN_EVIDENCE} AND effect >= {_MIN_EFFECT}")
-            .selectExpr("slot", "pow(effect, 3) AS scale")
+        examples = use_all_cores(examples)
+        slots, scales = _telling_slots(examples, n_with_grade)
+        rank = F.array_position(F.lit(list(levels)), F.col("grade")) - 1
+        matrix = examples.select(rank.alias("rank"), _cells(slots, scales).alias("own"))
+        weights, thresholds = fit_cumulative_link(
+            materialize(matrix.select("rank", "own.*")), len(slots), penalty
         )
-        matrix = skew_join(cells.drop("grade"), telling, "slot", "left_semi").toArrow()
-        rows = examples.select("example", "grade").toArrow().sort_by("example")
-        slots, scales = (column.to_numpy() for column in telling.toArrow().sort_by("slot"))
-
-    matrix = matrix.sort_by([("example", "ascending"), ("slot", "ascending")])
-    columns = np.searchsorted(slots, matrix["slot"].to_numpy())
-    weights, thresholds = fit_cumulative_link(
-        np.searchsorted(rows["example"].to_numpy(), matrix["example"].to_numpy()),
-        columns,
-        matrix["value"].to_numpy() * scales[columns],
-        np.searchsorted(levels, rows["grade"].to_numpy()),
-        penalty,
-    )
     return SeverityModel(levels, tuple(thresholds.tolist()), slots, weights * scales)
 
 
 def predict_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
-    """For each row: ``doc_id``, ``expected_severity``, the median ``grade`` and ``probabilities``.
+    """For each row: ``doc_id``, ``expected_severity``, ``grade``, ``probabilities``, ``passage``.
+
+    ``grade`` is the median, and the lower of two if each side has exactly half. The probabilities
+    follow the order of ``model.grades``. A text of any length is rated by its worst window, the
+    first in a tie, and ``passage`` gives its ``start`` and exclusive ``end`` in code points.
 
-    The probabilities follow the order of ``model.grades``. A null or empty text is rated like one
-    without any telling word. Repeated rows and null ids are passed on, other columns are ignored,
-    and an empty table gives no rows.
+    A null or empty text is rated like one without any telling word. Repeated rows and null ids are
+    passed on, other columns are ignored, and an empty table gives no rows.
     """
-    above = [(1 + F.tanh((F.col("score") - threshold) / 2)) / 2 for threshold in model.thresholds]
+    score = F.col("worst.score")
+    above = [(1 + F.tanh((score - threshold) / 2)) / 2 for threshold in model.thresholds]
     shares = [high - low for high, low in zip([F.lit(1.0), *above], [*above, F.lit(0.0)])]
     n_passed = sum(((share > 0.5).cast("int") for share in above), F.lit(0))
-    return docs.select("doc_id", _score(model).alias("score")).select(
+    return docs.select("doc_id", _worst_window(model).alias("worst")).select(
         "doc_id",
         sum(grade * share for grade, share in zip(model.grades, shares)).alias("expected_severity"),
         F.lit(list(model.grades))[n_passed].alias("grade"),
         F.array(*shares).alias("probabilities"),
+        F.struct("worst.start", "worst.end").alias("passage"),
     )
 
 
-def fit_cumulative_link(
-    rows: np.ndarray, columns: np.ndarray, values: np.ndarray, ranks: np.ndarray, penalty: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """Weights and thresholds for a sparse matrix, given cell by cell, and each row's grade rank.
+def word_slots(texts: pa.Array) -> tuple[Words, np.ndarray]:
+    """The words, and a row for each with its slot and those of its stems, or -1 if it is short."""
+    words = plain_words(texts)
+    stems = (plain_words(texts, length).hashes.values for length in STEM_LENGTHS)
+    hashes = np.stack([words.hashes.values, *stems], axis=1)
+    slots = hashes.astype(np.int32) & (_N_SLOTS - 1)
+    slots[:, 1:][hashes[:, 1:] == hashes[:, :1]] = -1
+    return words, slots
 
-    The log-likelihood less the ridge penalty is maximised by Adam steps. The parameters are the
-    weights, the first threshold and the logs of the gaps, which keeps the thresholds ordered.
-    """
-    n_weights, n_thresholds = columns.max(initial=-1) + 1, ranks.max()
-    below = np.cumsum(np.bincount(ranks))[:-1] / len(ranks)
-    start = np.log(below / (1 - below))
-    parameters = np.concatenate([np.zeros(n_weights), start[:1], np.log(np.diff(start))])
-    weights, spacing = parameters[:n_weights], parameters[n_weights:]
-
-    def thresholds() -> np.ndarray:
-        return np.cumsum([spacing[0], *np.exp(spacing[1:])])
-
-    def gradient() -> np.ndarray:
-        scores = np.bincount(rows, weights[columns] * values, len(ranks))
-        edges = np.array([-np.inf, *thresholds(), np.inf])
-        low, high = ((1 + np.tanh((edges[ranks + up] - scores) / 2)) / 2 for up in (0, 1))
-        squeeze = 1 / np.expm1(np.diff(edges))[ranks]
-        by_edge = np.bincount(ranks, low + squeeze, n_thresholds + 2)
-        by_edge += np.bincount(ranks + 1, high - 1 - squeeze, n_thresholds + 2)
-        from_each_on = np.cumsum(by_edge[-2:0:-1])[::-1]
-        by_weight = np.bincount(columns, (1 - low - high)[rows] * values, n_weights)
-        return np.append(by_weight + penalty * weights, from_each_on * [1, *np.exp(spacing[1:])])
-
-    mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
-    for step in range(1, _FIT_STEPS + 1):
-        slope = gradient()
-        mean += (slope - mean) * max(0.1, 1 / step)
-        square += (slope**2 - square) * max(0.05, 1 / step)
-        parameters -= _FIRST_STEP_SIZE * (1 - step / _FIT_STEPS) * mean / (np.sqrt(square) + 1e-3)
-    return weights, thresholds()
+
+def _telling_slots(examples: DataFrame, n_with_grade: dict[int, int]) -> list[np.ndarray]:
+    """The slots that get a weight, in order, and the scale of each one's feature."""
+
+    @F.arrow_udf("array<int>")
+    def distinct_slots(texts: pa.Array) -> pa.Array:
+        pieces = []
+        for part in slices(texts):
+            words, slots = word_slots(texts[part])
+            own = Lists(slots.ravel(), slots.shape[1] * words.hashes.bounds)
+            pieces.append(own.where(own.values >= 0).distinct().to_arrow())
+        return pa.concat_arrays(pieces)
+
+    telling = (
+        examples.select("grade", F.explode_outer(distinct_slots("text")).alias("slot"))
+        .groupBy("slot")
+        .agg(_surplus(n_with_grade).alias("surplus"), F.count("slot").alias("n"))
+        .withColumn("effect", F.col("surplus") / (F.col("n") + _PRIOR_TEXTS))
+        .where(f"try_divide(surplus, sqrt(n)) >= {_MIN_EVIDENCE} AND effect >= {_MIN_EFFECT}")
+        .selectExpr("slot", "effect * effect AS scale")
+    )
+    return [column.to_numpy() for column in telling.toArrow().sort_by("slot")]
 
 
 def _surplus(n_with_grade: dict[int, int]) -> Column:
@@ -170,42 +166,51 @@ def _surplus(n_with_grade: dict[int, int]) -> Column:
     return F.array_max(F.array(*surpluses))
 
 
-def _word_features(texts: pa.Array) -> tuple[Lists, np.ndarray]:
-    """Each text's slots, and their log counts scaled down by the root of the text's length."""
-    words, stems = plain_words(texts).hashes, plain_words(texts, _STEM_LENGTH).hashes
-    both = np.stack([words.values, stems.values], axis=1)
-    is_counted = (both != words.values[:, None]) | [True, False]
-    slots = Lists(both.ravel().astype(np.int32) & (_N_SLOTS - 1), 2 * words.bounds)
-    slots = slots.where(is_counted.ravel()).sorted()
-    is_first = slots.run_starts()
-    distinct = slots.where(is_first)
-    counts = np.diff(np.flatnonzero(is_first), append=len(is_first))
-    scales = np.sqrt(_PIVOT_WORDS / (_PIVOT_WORDS + words.sizes()))
-    return distinct, np.log1p(counts) * np.repeat(scales, distinct.sizes())
-
-
-def _features() -> Column:
-    @F.arrow_udf("array<struct<slot: int, value: float>>")
-    def word_features(texts: pa.Array) -> pa.Array:
-        pieces = []
-        for part in slices(texts):
-            slots, values = _word_features(texts[part])
-            cells = pc.make_struct(slots.values, np.float32(values), field_names=["slot", "value"])
-            pieces.append(pa.ListArray.from_arrays(slots.bounds.astype(np.int32), cells))
-        return pa.concat_arrays(pieces)
-
-    return word_features(whole_text())
-
-
-def _score(model: SeverityModel) -> Column:
-    @F.arrow_udf("double")
-    def linear_score(texts: pa.Array) -> pa.Array:
-        weights, scores = np.zeros(_N_SLOTS, dtype=np.float32), np.zeros(len(texts))
-        weights[model.slots] = model.weights
-        for part in slices(texts):
-            slots, values = _word_features(texts[part])
-            terms = weights[slots.values] * values
-            scores[part] = np.bincount(slots.owners(), terms, len(slots.sizes()))
-        return pa.array(scores)
-
-    return linear_score(whole_text())
+def _windows(texts: pa.Array, telling: np.ndarray) -> tuple[Words, _Windows]:
+    """The words, and the log count of each telling slot in each window."""
+    words, slots = word_slots(texts)
+    n_windows = np.maximum((words.hashes.sizes() - 1) // STRIDE_WORDS, 1)
+    bounds = np.append(0, np.cumsum(n_windows))
+    places, kinds = np.nonzero(np.isin(slots, telling, kind="table"))
+    columns, owners = np.searchsorted(telling, slots[places, kinds]), words.hashes.owners()[places]
+    covering = (places - words.hashes.bounds[owners]) // STRIDE_WORDS - np.array([[0], [1]])
+    exists = (covering >= 0) & (covering < n_windows[owners])
+    keys = (bounds[owners] + covering) * _N_SLOTS + columns
+    cells, counts = np.unique(keys[exists], return_counts=True)
+    return words, _Windows(bounds, *np.divmod(cells, _N_SLOTS), np.log1p(counts))
+
+
+def _cells(slots: np.ndarray, scales: np.ndarray) -> Column:
+    def by_text(texts: pa.Array) -> pa.Array:
+        bounds, rows, columns, values = _windows(texts, slots)[1]
+        offsets = np.searchsorted(rows, bounds).astype(np.int32)
+        own_rows = rows - np.repeat(bounds[:-1], np.diff(offsets))
+        cells = {"window": own_rows, "column": columns, "value": values * scales[columns]}
+        listed = pa.ListArray.from_arrays(offsets, pa.record_batch(cells).to_struct_array())
+        return pa.record_batch({"n_windows": np.diff(bounds), "cells": listed}).to_struct_array()
+
+    @F.arrow_udf(f"n_windows long, cells {CELLS}")
+    def window_features(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([by_text(texts[part]) for part in slices(texts)])
+
+    return window_features("text")
+
+
+def _worst_window(model: SeverityModel) -> Column:
+    def rate(texts: pa.Array) -> pa.Array:
+        words, (bounds, rows, columns, values) = _windows(texts, model.slots)
+        scores = np.bincount(rows, model.weights[columns] * values, bounds[-1]).astype(float)
+        worst = worst_windows(Lists(scores, bounds))
+
+        worded, places = words.hashes.sizes() > 0, np.zeros((2, len(texts)), dtype=np.int64)
+        first = words.hashes.bounds[:-1] + (worst - bounds[:-1]) * STRIDE_WORDS
+        last = np.minimum(first + 2 * STRIDE_WORDS, words.hashes.bounds[1:]) - 1
+        in_batch = np.stack([words.starts[first[worded]], words.ends[last[worded]]])
+        places[:, worded] = in_batch - words.text_starts[worded]
+        return pa.StructArray.from_arrays([scores[worst], *places], ["score", "start", "end"])
+
+    @F.arrow_udf("score double, start long, end long")
+    def worst_window(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([rate(texts[part]) for part in slices(texts)])
+
+    return worst_window(whole_text())

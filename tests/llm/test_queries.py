@@ -1,9 +1,10 @@
 """The corpus queries on the sample data, against SQL, brute force and held-out labels."""
 
 import hashlib
+import itertools
 import re
 import zlib
-from functools import reduce
+from functools import partial, reduce
 
 import duckdb
 import pandas as pd
@@ -12,7 +13,8 @@ from pyspark.sql import DataFrame
 
 from plaudit.llm import queries, toxicity
 from plaudit.llm.corpus import read_documents, read_table
-from tests.support import assert_rows
+from plaudit.plans.concurrency import run_together
+from tests.support import assert_rows, frame
 
 
 @pytest.fixture(scope="module")
@@ -74,18 +76,28 @@ def test_toxicity_agrees_with_the_labels(run, sample):
     assert (run(queries.toxicity_severity).toxic[labels.index] == labels.toxic).mean() > 0.97
 
 
-def test_toxicity_is_found_in_held_out_documents(spark, data_root):
-    docs = read_documents(spark, data_root / "sf0.1")
-    labels = read_table(spark, data_root / "sf0.1", "labels").selectExpr("doc_id", "toxic AS grade")
+def test_toxicity_is_found_in_held_out_documents_however_much_clean_text_follows(spark, data_root):
+    sample = data_root / "sf0.1"
+    docs = read_documents(spark, sample)
+    grades = read_table(spark, sample, "labels").selectExpr("doc_id", "toxic AS grade")
+    labelled = pd.read_parquet(sample / "documents.parquet").merge(
+        pd.read_parquet(sample / "labels.parquet")
+    )
 
     def rated_without_labels(fold: int):
-        model = toxicity.fit_severity(docs, labels.where(f"doc_id % 4 != {fold}"))
-        return toxicity.predict_severity(docs.where(f"doc_id % 4 = {fold}"), model)
-
-    rated = reduce(DataFrame.union, map(rated_without_labels, range(4)))
-    held_out = rated.join(labels.toDF("doc_id", "truth"), "doc_id")
-    flagged = dict(held_out.groupBy("truth").avg("grade").collect())
-    assert flagged[1] > 0.9 and flagged[0] < 0.01
+        own = labelled[labelled.doc_id % 4 == fold]
+        words = " ".join(own.text[(own.toxic == 0) & (own.quality == 1)]).split()
+        clean = [" ".join(words[at - 20_000 : at]) for at in range(20_000, len(words), 20_000)]
+        padded = map(" ".join, zip(own.text[own.toxic == 1], itertools.cycle(clean)))
+        rows = [(("clean", "toxic")[toxic], text) for toxic, text in zip(own.toxic, own.text)]
+        rows += [*(("long clean", one) for one in clean), *(("long toxic", one) for one in padded)]
+        model = toxicity.fit_severity(docs, grades.where(f"doc_id % 4 != {fold}"))
+        return toxicity.predict_severity(frame(spark, rows, "doc_id string, text string"), model)
+
+    folds = run_together(spark, [partial(rated_without_labels, fold) for fold in range(4)])
+    flagged = dict(reduce(DataFrame.union, folds).groupBy("doc_id").avg("grade").collect())
+    assert flagged["toxic"] > 0.9 and flagged["clean"] < 0.01
+    assert flagged["long toxic"] > 0.9 and flagged["long clean"] < 0.01
 
 
 def test_every_source_comes_near_its_target(run, docs):

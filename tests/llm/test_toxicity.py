@@ -1,11 +1,16 @@
 """Ordinal severity on made-up texts, in which invented words stand for insults."""
 
+import math
 import random
+import re
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from plaudit.llm import toxicity
+from plaudit.llm import ordinal, toxicity
+from plaudit.plans.workspace import materialize
 from tests.llm.samples import documents, prose, with_clashing_columns
 from tests.support import assert_rows, frame
 
@@ -26,12 +31,14 @@ def model(spark):
     return toxicity.fit_severity(documents(spark, [*texts, texts[0], (901, None)]), labels, 800)
 
 
-def test_the_fit_recovers_the_weights_and_thresholds_that_made_the_grades():
+def test_the_fit_recovers_the_weights_and_thresholds_that_made_the_grades(either_spark):
     rng = np.random.default_rng(2)
     features, weights, thresholds = rng.normal(size=(20_000, 3)), [1.5, -1, 0], [-1, 0.5, 2.5]
     ranks = np.searchsorted(thresholds, features @ weights + rng.logistic(size=len(features)))
-    rows, columns = np.indices(features.shape).reshape(2, -1)
-    found = toxicity.fit_cumulative_link(rows, columns, features.ravel(), ranks, penalty=0.1)
+    cells = ([(0, *cell) for cell in enumerate(row)] for row in features.tolist())
+    rows = [(rank, 1, own) for rank, own in zip(ranks, cells, strict=True)]
+    examples = frame(either_spark, rows, f"rank long, n_windows long, cells {ordinal.CELLS}")
+    found = ordinal.fit_cumulative_link(materialize(examples), n_weights=3, penalty=0.1)
     assert np.concatenate(found) == pytest.approx(weights + thresholds, abs=0.07)
 
 
@@ -47,9 +54,46 @@ def test_unseen_texts_get_their_grade_and_an_expected_severity(spark, model):
         assert row.expected_severity == pytest.approx(np.dot(row.probabilities, model.grades))
 
 
+def plain_rating(text: str, model: toxicity.SeverityModel) -> tuple[list[float], tuple[int, int]]:
+    weights, words = dict(zip(model.slots, model.weights)), list(re.finditer(r"[^\W_]+", text))
+
+    def forms(word: str) -> list[str]:
+        return [word, *(word[:length] for length in toxicity.STEM_LENGTHS if len(word) > length)]
+
+    def score(window: list[re.Match]) -> float:
+        listed = " ".join(form for word in window for form in forms(word[0].lower()))
+        counts = Counter(toxicity.word_slots(pa.array([listed]))[1][:, 0])
+        return math.fsum(weights.get(slot, 0) * math.log1p(n) for slot, n in counts.items())
+
+    stride = toxicity.STRIDE_WORDS
+    windows = [words[at : at + 2 * stride] for at in range(0, max(len(words) - stride, 1), stride)]
+    worst = max(windows, key=score)
+    above = [1, *(1 / (1 + math.exp(cut - score(worst))) for cut in model.thresholds), 0]
+    return (-np.diff(above)).tolist(), (worst[0].start(), worst[-1].end())
+
+
+def test_probabilities_and_passages_equal_those_of_plain_windows(spark, model):
+    rng, texts = random.Random(3), []
+    for n_words in (3, 127, 128, 129, 256, 257, 384, 385, 1_000, 3_000):
+        words = prose(n_words, n_words).split()
+        for at in rng.sample(range(n_words), 3):
+            words[at] = rng.choice(["Grumblex!", "snarloxes", "vilezor"])
+        texts.append(" ".join(words))
+    rated = toxicity.predict_severity(documents(spark, enumerate(texts)).coalesce(1), model)
+    for row in rated.collect():
+        probabilities, passage = plain_rating(texts[row.doc_id], model)
+        assert row.probabilities == pytest.approx(probabilities) and row.passage == passage
+
+
+def test_a_tie_at_one_half_goes_to_the_lower_grade(spark):
+    even = toxicity.SeverityModel((0, 1), (0.0,), np.zeros(0, dtype=np.int32), np.zeros(0))
+    rated = toxicity.predict_severity(documents(spark, [(1, "any")]), even)
+    assert_rows(rated, [(1, 0.5, 0, [0.5, 0.5], (0, 3))])
+
+
 def test_odd_rows_are_rated_by_their_whole_text(spark, model):
     clean = "calm " * 100_000
-    toxic_at_the_end = clean + "vilezor " * 5_000
+    toxic_at_the_end = clean + "vilezor " * 2
     rows = [(1, None), (2, ""), (2, ""), (None, "calm"), (3, clean), (4, toxic_at_the_end)]
     rated = toxicity.predict_severity(documents(spark, rows), model)
     assert_rows(rated.selectExpr("doc_id", "grade > 0"), [(key, key == 4) for key, _ in rows])
