@@ -6,19 +6,24 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from plaudit.filesystem import require_absent
-from plaudit.llm import queries, warc
+from plaudit.llm import alignment, frames, queries, warc
+from plaudit.llm.corpus import frugal_steps, read_documents
+from plaudit.llm.infilling import Infilling
 from plaudit.llm.secret_ledger import SecretLedger
+from plaudit.llm.tokenizer_pair import TokenizerPair
+from plaudit.plans.workspace import materialize
 from plaudit.session import build_session
+from plaudit.sources.sinks import write_table
 
 _CORPUS_QUERIES = {
     "contamination": queries.benchmark_contamination,
-    "pseudonyms": queries.pseudonymized_documents,
     "similar": queries.similar_documents,
     "toxicity": queries.toxicity_severity,
     "mix": queries.source_mix,
     "conversations": queries.rendered_conversations,
     "near-duplicates": queries.near_duplicates,
     "languages": queries.document_languages,
+    "quality": queries.document_quality,
 }
 
 
@@ -34,6 +39,29 @@ def _derivatives(spark: SparkSession, args: argparse.Namespace) -> None:
     warc.write_archives(warc.derive_records(warc.read_archives(spark, args.input)), args.output)
 
 
+def _pseudonyms(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace personal data by pseudonyms, under the key in spark.plaudit.pseudonym.secret."""
+    if not spark.conf.get(queries.PSEUDONYM_KEY_SETTING, None):
+        raise SystemExit(f"set {queries.PSEUDONYM_KEY_SETTING} to a secret key")
+    queries.pseudonymized_documents(spark, args.input).write.parquet(args.output)
+
+
+def _alignment(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write every text's token groups under two tokenizers, and the counts of linked ids."""
+    pair = TokenizerPair(args.byte_bpe, args.piece_model)
+    aligned = alignment.align_tokens(read_documents(spark, args.input), pair)
+    stored = write_table(aligned, f"{args.output}/documents")
+    alignment.count_links(stored, pair).write.parquet(f"{args.output}/link_counts")
+
+
+def _infilling(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write every text as an example for learning to fill in its middle."""
+    infilling = Infilling()
+    stored = materialize(infilling.frame(read_documents(spark, args.input)))
+    drawn = infilling.draw(stored, args.seed)
+    drawn.withColumn("example", frames.to_text("example")).write.parquet(args.output)
+
+
 def _corpus_query(spark: SparkSession, args: argparse.Namespace) -> None:
     _CORPUS_QUERIES[args.command](spark, args.input).write.parquet(args.output)
 
@@ -49,8 +77,15 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         return command
 
+    corpus = "corpus folder, with each table as NAME.parquet"
     for name, query in _CORPUS_QUERIES.items():
-        add(name, _corpus_query, "corpus folder, with each table as NAME.parquet", query.__doc__)
+        add(name, _corpus_query, corpus, query.__doc__)
+    add("pseudonyms", _pseudonyms, corpus, _pseudonyms.__doc__)
+    aligning = add("alignment", _alignment, corpus, _alignment.__doc__)
+    aligning.add_argument("--byte-bpe", required=True, help="JSON file of a byte-level BPE")
+    aligning.add_argument("--piece-model", required=True, help="SentencePiece model file")
+    infilling = add("infilling", _infilling, corpus, _infilling.__doc__)
+    infilling.add_argument("--seed", type=int, default=1, help="another seed gives other cuts")
     add("derivatives", _derivatives, "WARC file, or a folder of them", _derivatives.__doc__)
     secrets = add("secrets", _secrets, "Parquet table with the keys and a text", _secrets.__doc__)
     secrets.add_argument("--ledger", required=True, help="folder that lasts from run to run")
@@ -63,4 +98,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(arguments)
     spark = build_session(f"plaudit-{args.command}")
     require_absent(spark, args.output)
-    args.run(spark, args)
+    with frugal_steps(spark):
+        args.run(spark, args)

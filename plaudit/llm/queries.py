@@ -79,7 +79,7 @@ def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every text with its personal data replaced by pseudonyms of the same format.
 
     The key is the setting ``spark.plaudit.pseudonym.secret``. Without it a public key is used,
-    with which anyone can undo the result.
+    with which anyone can undo the result. The command line refuses that.
     """
     key = spark.conf.get(PSEUDONYM_KEY_SETTING, None) or _TRIAL_KEY
     texts = read_documents(spark, data_dir).select("doc_id", "text")

@@ -1,6 +1,7 @@
 """The corpus commands, from files to files. The page and the credential are made up."""
 
 import gzip
+import os
 
 import pytest
 
@@ -61,6 +62,28 @@ def test_a_corpus_command_writes_its_result_and_never_replaces_one(spark, tmp_pa
     assert_rows(classes, [(0, 0), (1, 1), (2, 0)])
 
 
+def test_pseudonyms_are_refused_without_a_key(spark, tmp_path):
+    documents(spark, [(1, "jo@example.com")]).write.parquet(str(tmp_path / "documents.parquet"))
+    with pytest.raises(SystemExit, match="secret key"):
+        run("pseudonyms", tmp_path, tmp_path / "out")
+    with settings(spark, {queries.PSEUDONYM_KEY_SETTING: "made-up key"}):
+        run("pseudonyms", tmp_path, tmp_path / "out")
+    assert_rows(spark.read.parquet(str(tmp_path / "out")).select("n_replaced"), [(1,)])
+
+
+def test_alignments_and_infilling_examples_are_written_in_full(spark, tmp_path):
+    documents(spark, [(1, "the cat the")]).write.parquet(str(tmp_path / "documents.parquet"))
+    folder = os.environ["TOKENIZER_DIR"]
+    files = f"--byte-bpe={folder}/byte_bpe_50k.json", f"--piece-model={folder}/piece_bpe_32k.model"
+    run("alignment", tmp_path, tmp_path / "aligned", *files)
+    assert spark.read.parquet(f"{tmp_path}/aligned/documents").first().groups.count("|") == 3
+    assert_rows(spark.read.parquet(f"{tmp_path}/aligned/link_counts").select("n"), [(1,), (2,)])
+
+    run("infilling", tmp_path, tmp_path / "examples", "--seed=2")
+    example = spark.read.parquet(f"{tmp_path}/examples").first().example
+    assert sorted(example) == sorted("<P><S><M>the cat the")
+
+
 def test_the_help_describes_the_commands(capsys):
     with pytest.raises(SystemExit):
         run("--help")
