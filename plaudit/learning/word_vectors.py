@@ -6,22 +6,20 @@ Unlike vectors trained by gradient steps, these come from counts, so they take o
 nothing as the text is split over more tasks.
 """
 
-import math
-
 import numpy as np
-import pandas as pd
-from pyspark.ml.feature import PCA, Normalizer
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plaudit.learning.cells import ROWS_PER_BLOCK, Cells, exact_neighbours, indexed_neighbours
 from plaudit.learning.evaluation import Evaluated, leaves_only_its_rows
 from plaudit.operators.tokens import remove_stopwords, tokenize
-from plaudit.plans.ranking import top_k_per_group
 from plaudit.plans.sizing import use_all_cores
-from plaudit.plans.workspace import leaves_one_table, materialize, materialize_measured
+from plaudit.plans.vectors import leading_axes, sum_over_batches
+from plaudit.plans.workspace import leaves_one_table, materialize, materialize_counted
 
-WORDS_PER_BLOCK = 2_500
+# So many terms are searched exactly. Half set the depth of the index, and half measure its recall.
+_N_TRIAL_TERMS = 512
 
 
 @leaves_one_table
@@ -32,7 +30,10 @@ def word_vectors(
     n_contexts: int = 512,
     window: int = 5,
 ) -> DataFrame:
-    """A ``vector`` of length 1 for every ``token`` within ``window`` places of another word."""
+    """A ``vector`` of length 1 for every ``token`` within ``window`` places of another word.
+
+    If the words differ in fewer than ``n_dimensions`` ways, the other components are 0.
+    """
     meetings = materialize(
         _meetings(remove_stopwords(tokenize(reviews, []), stopwords), n_contexts, window)
     )
@@ -41,14 +42,29 @@ def word_vectors(
         return meetings.selectExpr("token", "array(1D) AS vector")
 
     profiles = _profiles(meetings, context_totals)
-    n_components = min(n_dimensions, len(context_totals))
-    components = PCA(k=n_components, inputCol="profile", outputCol="reduced")
-    reduced = components.fit(profiles).transform(profiles)
-    return (
-        Normalizer(inputCol="reduced", outputCol="unit")
-        .transform(reduced)
-        .select("token", vector_to_array("unit").alias("vector"))
-    )
+    vector = _principal_components(profiles, len(context_totals), n_dimensions)
+    return profiles.select("token", vector.alias("vector"))
+
+
+def _principal_components(profiles: DataFrame, width: int, n_dimensions: int) -> Column:
+    """Spark sums the moments of the profiles, and only their small covariance is decomposed."""
+
+    def moments(batch: pa.RecordBatch) -> np.ndarray:
+        values = batch["profile"].flatten().to_numpy().reshape(-1, width)
+        with_ones = np.hstack([values, np.ones((len(values), 1))])
+        return with_ones.T @ with_ones
+
+    summed = sum_over_batches(profiles.select("profile"), moments, np.zeros((width + 1, width + 1)))
+    products, sums, n_words = summed[:-1, :-1], summed[-1, :-1], summed[-1, -1]
+    axes = leading_axes(products - np.outer(sums, sums) / n_words, n_dimensions)
+
+    @F.arrow_udf("array<double>")
+    def reduced(batch: pa.Array) -> pa.Array:
+        vectors = batch.flatten().to_numpy().reshape(-1, width) @ axes
+        lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
+        return pa.array(list(vectors / np.where(lengths > 0, lengths, 1)), pa.list_(pa.float64()))
+
+    return reduced("profile")
 
 
 def _meetings(tokenized: DataFrame, n_contexts: int, window: int) -> DataFrame:
@@ -77,78 +93,71 @@ def _profiles(meetings: DataFrame, context_totals: dict[int, int]) -> DataFrame:
     sparse = meetings.groupBy("token").agg(
         F.sum("n").alias("n"), F.expr("map_from_entries(collect_list(struct(context, n))) AS met")
     )
-    profile = array_to_vector(F.expr(residuals)).alias("profile")
+    profile = F.expr(residuals).alias("profile")
     return materialize(use_all_cores(materialize(sparse)).select("token", profile))
 
 
 @leaves_only_its_rows
 def similar_words(
-    vectors: DataFrame, lexicon: DataFrame, k: int = 5, words_per_block: int = WORDS_PER_BLOCK
+    vectors: DataFrame,
+    lexicon: DataFrame,
+    k: int = 5,
+    recall: float = 0.97,
+    words_per_block: int = ROWS_PER_BLOCK,
 ) -> Evaluated:
     """For each lexicon term with a vector, the ``k`` closest words that the lexicon lacks.
 
-    The quality is the share of terms whose closest fellow term has a score of the same sign. The
-    search is exact: terms and words are dealt into blocks of bounded size, and each block of terms
-    meets each block of words in a task.
+    Every word is indexed in a cell, and a term looks into as many cells as it takes to find about
+    the share ``recall`` of its true neighbours. With a ``recall`` of 1 the search is exact.
+
+    The quality gives the ``recall`` as measured against the exact search, and the share of terms
+    whose closest fellow term has a score of the same sign.
     """
-    words, measured = materialize_measured(
-        vectors.join(lexicon.selectExpr("term AS token", "score"), "token", "left"),
-        term_block=F.count("score"),
-        word_block=F.count("*"),
-    )
-    n_blocks = {side: max(1, math.ceil(n / words_per_block)) for side, n in measured.items()}
-
-    def dealt(rows: DataFrame, own: str, other: str):
-        own_block = f"int(pmod(xxhash64(token), {n_blocks[own]})) AS {own}"
-        every_other = f"explode(sequence(0, {n_blocks[other] - 1})) AS {other}"
-        placed = rows.selectExpr("token", "score", "vector", own_block, every_other)
-        return placed.groupBy(*n_blocks)
-
-    terms = materialize(words.where("score IS NOT NULL"))
-    found = (
-        dealt(terms, "term_block", "word_block")
-        .cogroup(dealt(words, "word_block", "term_block"))
-        # One more than k is kept, since a term's closest word is itself.
-        .applyInPandas(
-            _closest(k + 1),
-            "term string, score int, word string, word_score int, similarity double",
-        )
-    )
-    neighbours = materialize(
-        top_k_per_group(
-            found.where("term != word").withColumn("is_new", F.isnull("word_score")),
-            ["term", "is_new"],
-            k,
-            [F.desc("similarity"), "word"],
-        )
+    scores = lexicon.selectExpr("term AS token", "score")
+    kind = F.when(F.isnull("score"), "word").otherwise("term").alias("kind")
+    words, n_words = materialize_counted(vectors.join(scores, "token", "left").select("*", kind))
+    terms, n_terms = materialize_counted(words.where("kind = 'term'"))
+    if recall >= 1 or not n_terms:
+        found, measures = exact_neighbours(terms, words, k, words_per_block), {"recall": 1.0}
+    else:
+        cells = Cells.fit(words, n_words)
+        found, measures = _through_cells(terms, words, cells, k, recall, words_per_block)
+
+    scored = found.join(scores.toDF("seeker", "score"), "seeker")
+    quality = (
+        scored.where("rank = 1")
+        .join(scores.toDF("item", "item_score"), "item")
+        .where("score != 0 AND item_score != 0")
+        .withColumn("agrees", F.sign("score") == F.sign("item_score"))
+        .selectExpr("count(*) AS n_terms", "avg(int(agrees)) AS sign_agreement")
     )
-    quality = neighbours.where("rank = 1 AND score != 0 AND word_score != 0").selectExpr(
-        "count(*) AS n_terms", "avg(int(sign(score) = sign(word_score))) AS sign_agreement"
+    additions = scored.where("kind = 'word'").selectExpr(
+        "seeker AS term", "score", "rank", "item AS word", "similarity"
     )
-    additions = neighbours.where("is_new").select("term", "score", "rank", "word", "similarity")
-    return Evaluated(additions, quality.first().asDict())
-
-
-def _closest(k: int):
-    """A function from two blocks to each term's ``k`` closest scored and unscored words."""
-
-    def search(terms: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
-        if terms.empty or words.empty:
-            return pd.DataFrame()
-        term_matrix, found = np.stack(terms["vector"]), []
-        for _, offered in words.sort_values("token").groupby(words["score"].isna()):
-            cosines = (term_matrix @ np.stack(offered["vector"]).T).round(12)
-            for _ in range(min(k, len(offered))):
-                best = np.arange(len(terms)), cosines.argmax(axis=1)
-                nearest = {
-                    "term": terms["token"],
-                    "score": terms["score"],
-                    "word": offered["token"].to_numpy()[best[1]],
-                    "word_score": offered["score"].to_numpy()[best[1]],
-                    "similarity": cosines[best],
-                }
-                found.append(pd.DataFrame(nearest))
-                cosines[best] = -np.inf
-        return pd.concat(found)
-
-    return search
+    return Evaluated(additions, quality.first().asDict() | measures)
+
+
+def _through_cells(
+    terms: DataFrame, words: DataFrame, cells: Cells, k: int, recall: float, block_size: int
+) -> tuple[DataFrame, dict]:
+    """A term whose cells hold fewer than ``k`` words is searched exactly, so none comes short."""
+    trial = materialize(terms.orderBy(F.xxhash64("token"), "token").limit(_N_TRIAL_TERMS))
+    truth = exact_neighbours(trial, words, k, block_size).where("kind = 'word'")
+    sets_depth = F.hash("seeker") % 2 == 0
+    examples = truth.where(sets_depth).join(trial.selectExpr("token AS seeker", "vector"), "seeker")
+    pairs = words.selectExpr("token AS item", "vector AS other").join(F.broadcast(examples), "item")
+    ends = [end.to_numpy() for end in pairs.select("vector", "other").toArrow()]
+    n_cells = len(cells.centres)
+    n_probes = cells.probes_for(*map(np.stack, ends), recall) if len(ends[0]) else n_cells
+
+    found = indexed_neighbours(terms, words, k, cells, n_probes, block_size)
+    served = found.where(f"kind = 'word' AND rank = {k:d}").select("seeker")
+    short, n_short = materialize_counted(terms.join(served.toDF("token"), "token", "left_anti"))
+    if n_short:
+        rest = exact_neighbours(short, words, k, block_size)
+        found = materialize(found.join(served, "seeker", "left_semi").unionByName(rest))
+
+    hits = found.selectExpr("seeker", "item", "1D AS hit")
+    measured = truth.where(~sets_depth).join(hits, ["seeker", "item"], "left").fillna({"hit": 0})
+    share_found = measured.agg(F.avg("hit")).first()[0]
+    return found, {"recall": share_found, "n_probes": n_probes, "n_cells": n_cells}

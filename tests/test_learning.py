@@ -158,7 +158,7 @@ def test_the_nearest_words_are_exact_when_terms_come_in_blocks(spark):
     rows = [(f"w{at}", vector) for at, vector in enumerate(matrix.tolist())]
     vectors = frame(spark, rows, "token string, vector array<double>")
     lexicon = frame(spark, [(f"w{at}", 1) for at in range(7)], schemas.LEXICON)
-    found = word_vectors.similar_words(vectors, lexicon, k=2, words_per_block=3).rows
+    found = word_vectors.similar_words(vectors, lexicon, k=2, recall=1, words_per_block=3).rows
     expected = [
         (f"w{term}", rank, f"w{word + 7}")
         for term, cosines in enumerate(matrix[:7] @ matrix[7:].T)
@@ -167,6 +167,41 @@ def test_the_nearest_words_are_exact_when_terms_come_in_blocks(spark):
     assert_rows(found.select("term", "rank", "word"), expected)
 
 
+def test_the_cell_index_finds_nine_in_ten_of_the_exact_neighbours(spark, data_root):
+    data = Dataset(spark, str(data_root / "sf0.01"))
+    vectors = word_vectors.word_vectors(data.decoded_reviews, data.stopwords)
+    indexed = word_vectors.similar_words(vectors, data.lexicon, words_per_block=200)
+    exact = word_vectors.similar_words(vectors, data.lexicon, recall=1)
+    found, wanted = (set(one.rows.select("term", "word").collect()) for one in (indexed, exact))
+    recall = len(found & wanted) / len(wanted)
+    assert len(found) == len(wanted) > 3_000 and recall >= 0.9
+    assert indexed.quality["recall"] == pytest.approx(recall, abs=0.03)
+    assert indexed.quality["n_probes"] < indexed.quality["n_cells"] / 2
+
+
+def test_terms_whose_cells_hold_too_few_words_are_searched_exactly(spark):
+    def around(name: str, angle: float, n_rows: int) -> list[tuple]:
+        angles = angle + np.arange(n_rows) / 1000
+        return [(f"{name}{at}", [np.cos(one), np.sin(one)]) for at, one in enumerate(angles)]
+
+    terms = around("near", 0, 200) + around("apart", 2, 40)
+    vectors = frame(spark, terms + around("word", 0, 200), "token string, vector array<double>")
+    lexicon = frame(spark, [(term, 1) for term, _ in terms], schemas.LEXICON)
+    found = word_vectors.similar_words(vectors, lexicon, k=2, recall=0.5)
+    assert found.quality["n_probes"] == 1 and found.rows.count() == 2 * len(terms)
+    apart = found.rows.where("term LIKE 'apart%'").select("rank", "word")
+    assert_rows(apart, [(1, "word199"), (2, "word198")] * 40)
+
+
+def test_profiles_of_low_rank_give_unit_vectors(spark):
+    # Forty words stand only beside one other, so there are just two different profiles.
+    texts = frame(spark, [(f"w{at} hub",) for at in range(40)], "text string")
+    found = word_vectors.word_vectors(texts, frame(spark, [], "word string"))
+    vectors = np.array([row.vector for row in found.orderBy("token").collect()])
+    assert vectors.shape == (41, 32) and not vectors[:, 1:].any()
+    assert vectors[:, 0] * vectors[0, 0] == pytest.approx([1] + [-1] * 40)
+
+
 def test_predicted_friends_are_the_best_of_all_strangers_for_any_hub_size(spark):
     rng = random.Random(9)
     users = [f"u{number:03d}" for number in range(260)]
