@@ -1,9 +1,14 @@
 """Path operations through Hadoop's file systems, so that any storage Spark reads will do."""
 
 import re
+from collections.abc import Sequence
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+_CAN_CONCATENATE = "fs.capability.paths.concat"
+_COPY_BUFFER_BYTES = 1 << 20
+
 
 def hadoop_path(spark: SparkSession, path: str):
     """The JVM's ``FileSystem`` and ``Path`` objects for ``path``."""
@@ -40,3 +45,40 @@ def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless it is there."""
     file_system, location = hadoop_path(spark, path)
     file_system.mkdirs(location)
+
+
+def mark_finished(spark: SparkSession, folder: str) -> None:
+    """Put the marker by which Spark and its readers know a finished output."""
+    file_system, location = hadoop_path(spark, f"{folder}/_SUCCESS")
+    file_system.create(location).close()
+
+
+def concatenate(spark: SparkSession, parts: Sequence[str], target: str) -> None:
+    """Make one new file of the bytes of some intermediate files in one folder, in order.
+
+    A file system that can do so, such as HDFS, joins their blocks without moving a byte. On any
+    other the bytes are copied through a small buffer. The target appears only when it is whole.
+    """
+    source_system, first = hadoop_path(spark, parts[0])
+    target_system, location = hadoop_path(spark, target)
+    hadoop = spark._jvm.org.apache.hadoop
+    sources = [hadoop.fs.Path(part) for part in parts]
+    sources = [source for source in sources if source_system.getFileStatus(source).getLen()]
+    is_same_system = source_system.getUri().equals(target_system.getUri())
+    target_system.mkdirs(location.getParent())
+    if is_same_system and len(sources) == 1:
+        (joined,) = sources
+    elif is_same_system and sources and source_system.hasPathCapability(first, _CAN_CONCATENATE):
+        joined = first.suffix(".joined")
+        listed = spark.sparkContext._gateway.new_array(hadoop.fs.Path, len(sources))
+        listed[:] = sources
+        source_system.create(joined).close()
+        source_system.concat(joined, listed)
+    else:
+        joined = hadoop.fs.Path(location.getParent(), f"_{location.getName()}")
+        with closing(target_system.create(joined, False)) as output:
+            for source in sources:
+                with closing(source_system.open(source)) as content:
+                    hadoop.io.IOUtils.copyBytes(content, output, _COPY_BUFFER_BYTES)
+    if not target_system.rename(joined, location):
+        raise OSError(f"cannot create {target}")

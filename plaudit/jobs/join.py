@@ -9,6 +9,7 @@ from plaudit.filesystem import require_absent
 from plaudit.jobs.exports import export_top_reviewers
 from plaudit.operators.coverage import reviews_with_business
 from plaudit.plans.concurrency import run_together
+from plaudit.plans.workspace import materialize_counted
 from plaudit.sources import exports
 from plaudit.sources.sinks import write_delimited
 
@@ -49,8 +50,15 @@ def run_join_job(
 def _sample(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
     """Some joined rows, without shuffling any review text as a limit on the whole join would.
 
-    Every reviewed business gives at least one row, so as many of them as rows are enough.
+    The businesses of the first reviews are nearly always enough. Only if too few of these are in
+    the catalog are the keys of all reviews looked at.
     """
-    reviewed = reviews.select("business_id").distinct()
-    enough = businesses.join(reviewed, "business_id", "left_semi").limit(SAMPLE_ROWS)
-    return reviews.join(F.broadcast(enough), "business_id").limit(SAMPLE_ROWS)
+
+    def joined_for(keys: DataFrame) -> DataFrame:
+        # Every reviewed business gives at least one row.
+        enough = businesses.join(keys, "business_id", "left_semi").limit(SAMPLE_ROWS)
+        return reviews.join(F.broadcast(enough), "business_id").limit(SAMPLE_ROWS)
+
+    keys = reviews.select("business_id")
+    sample, n_rows = materialize_counted(joined_for(F.broadcast(keys.limit(10 * SAMPLE_ROWS))))
+    return sample if n_rows == SAMPLE_ROWS else joined_for(keys.distinct())

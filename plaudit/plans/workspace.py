@@ -50,6 +50,17 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_run_folders[shared]}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def short_lived_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A ``scratch_folder`` whose space is freed when the block ends."""
+    folder = scratch_folder(spark, label)
+    try:
+        yield folder
+    finally:
+        file_system, location = hadoop_path(spark, folder)
+        file_system.delete(location, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them as a scan of an intermediate table."""
     spark = rows.sparkSession

@@ -1,31 +1,30 @@
 """Writers for result files. None of them replaces an existing folder.
 
-One file has one writer, so ``single_file=True`` sends the finished lines through one task. It suits
-reports and rankings. With ``single_file=False`` the parts are written in parallel and hold the same
-lines when read in name order.
+Rows are sorted and formatted in parallel, into parts that hold the lines in order when read in name
+order. With ``single_file=True`` the finished parts are then joined byte for byte.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plaudit.filesystem import concatenate, mark_finished, matching_paths, require_absent
 from plaudit.plans.ranking import Order
+from plaudit.plans.sizing import is_small
+from plaudit.plans.workspace import short_lived_folder
 
 _VERBATIM = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "lineSep": "\n"}
 
 
-def _arranged(rows: DataFrame, order: Order, single_file: bool) -> DataFrame:
-    if not single_file:
-        return rows.orderBy(*order) if order else rows
-    # Unlike coalesce(1), a shuffle leaves the work before it parallel.
-    gathered = rows.repartition(1)
-    return gathered.sortWithinPartitions(*order) if order else gathered
-
-
 def write_delimited(
     rows: DataFrame, folder: str, separator: str, order: Order = (), single_file: bool = True
 ) -> None:
     """Write headerless delimited text. Nulls are empty and white space is kept."""
-    _arranged(rows, order, single_file).write.csv(folder, sep=separator, **_VERBATIM)
+    ordered = rows.orderBy(*order) if order else rows
+    write = partial(ordered.write.csv, sep=separator, **_VERBATIM)
+    _write_parts(rows.sparkSession, write, folder, single_file)
 
 
 def read_delimited(spark: SparkSession, folder: str, separator: str, schema: str) -> DataFrame:
@@ -36,14 +35,12 @@ def read_delimited(spark: SparkSession, folder: str, separator: str, schema: str
 
 
 def write_ranking(ranking: DataFrame, folder: str, single_file: bool = True) -> None:
-    """Write one ``(business_id,sentiment)`` line per row, by ``rank``. A null id is empty.
-
-    The writer of a single file reads ``ranking`` itself, without a shuffle, so that should be a
-    stored table such as ``rank_all`` gives.
-    """
+    """Write one ``(business_id,sentiment)`` line per row, by ``rank``. A null id is empty."""
     line = "concat('(', coalesce(business_id, ''), ',', sentiment, ')')"
-    placed = ranking.coalesce(1) if single_file else ranking.repartitionByRange("rank")
-    placed.sortWithinPartitions("rank").selectExpr(line).write.text(folder)
+    fits_one_part = single_file and is_small(ranking)
+    placed = ranking.coalesce(1) if fits_one_part else ranking.repartitionByRange("rank")
+    lines = placed.sortWithinPartitions("rank").selectExpr(line)
+    _write_parts(ranking.sparkSession, lines.write.text, folder, single_file)
 
 
 def write_document(spark: SparkSession, text: str, folder: str) -> None:
@@ -55,3 +52,16 @@ def write_table(rows: DataFrame, folder: str) -> DataFrame:
     """Write a Parquet table and return a scan of it."""
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def _write_parts(
+    spark: SparkSession, write: Callable[[str], None], folder: str, single_file: bool
+) -> None:
+    if not single_file:
+        return write(folder)
+    require_absent(spark, folder)
+    with short_lived_folder(spark, "parts") as staging:
+        write(staging)
+        parts = matching_paths(spark, staging, "part-*")
+        concatenate(spark, parts, f"{folder}/{parts[0].rpartition('/')[2]}")
+    mark_finished(spark, folder)
