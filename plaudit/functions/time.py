@@ -7,8 +7,7 @@ from plaudit.functions.values import full_match
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
-DAY_SECONDS = 24 * 60 * 60
-_PERIOD_SECONDS = 64 * DAY_SECONDS
+_PERIOD_SECONDS = 64 * 24 * 60 * 60
 
 
 def review_time(raw: Column, time_zone: str = "UTC") -> Column:
@@ -36,7 +35,6 @@ def month_start(time: Column) -> Column:
     return F.trunc(time.cast("date"), "month")
 
 
-def period_of(time: str, shift_seconds: int = 0) -> Column:
-    """The number of the 64 days in which a time or date lies. Stored state is partitioned by it."""
-    seconds = epoch_seconds(F.col(time).cast("timestamp_ntz")) + shift_seconds
-    return F.floor(seconds / _PERIOD_SECONDS)
+def period_of(time: str) -> Column:
+    """The number of the 64 days in which a time lies. Appended reviews are partitioned by it."""
+    return F.floor(epoch_seconds(F.col(time)) / _PERIOD_SECONDS)

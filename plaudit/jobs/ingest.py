@@ -13,7 +13,7 @@ from plaudit.functions.time import review_time
 from plaudit.operators.businesses import type_businesses
 from plaudit.plans.workspace import materialize
 from plaudit.sources import exports, word_lists
-from plaudit.sources.lines import read_headed_lines, with_fields
+from plaudit.sources.lines import one_split_per_task, read_lines, with_fields, without_headers
 from plaudit.sources.sinks import write_table
 from plaudit.sources.stored import AppendTable
 from plaudit.streaming.runner import new_files, run_stream
@@ -91,8 +91,9 @@ def ingest_files(spark: SparkSession, feed: Feed, inbox: str, output: str) -> Da
     accepted = AppendTable(spark, f"{output}/accepted", f"file_name string, {feed.typed_schema}")
     quarantine = AppendTable(spark, f"{output}/quarantine", _QUARANTINE_SCHEMA)
 
-    def store(lines: DataFrame, label: str) -> None:
-        lines.persist()
+    def store(batch: DataFrame, label: str) -> None:
+        body = without_headers(batch).where("line != ''")
+        lines = feed.check(with_fields(body, feed.layout)).persist()
         try:
             accepted.append(label, lines.where("status = 'ok'"))
             rejected = lines.where("status != 'ok'").withColumnRenamed("line", "rejected_line")
@@ -100,8 +101,8 @@ def ingest_files(spark: SparkSession, feed: Feed, inbox: str, output: str) -> Da
         finally:
             lines.unpersist()
 
-    arriving = read_headed_lines(new_files(spark), inbox).where("line != ''")
-    run_stream(feed.check(with_fields(arriving, feed.layout)), store, f"{output}/checkpoint")
+    arriving = read_lines(new_files(one_split_per_task(spark)), inbox)
+    run_stream(arriving, store, f"{output}/checkpoint")
 
     sound = accepted.read()
     labelled = sound.selectExpr("file_name", "'ok' AS status", *sound.columns[1:])

@@ -2,11 +2,14 @@
 
 Each job seeds the table at ``path`` from a full export, then takes the deliveries of a line
 archive. A delivery is stored whole or not at all, under a label made of its arrival time, so a
-restart goes on with the first delivery that is missing and a replay changes nothing. A merge
-reads only the key buckets that the delivery falls into, and writes only the rows that it touches.
+restart goes on with the first delivery that is missing and a replay changes nothing.
+
+A merge rewrites the key buckets that the delivery falls into. That spares most of the table only
+while a delivery has fewer keys than the table has buckets. A larger one costs one pass over it.
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from itertools import islice
 
 from pyspark.sql import DataFrame
@@ -22,14 +25,14 @@ from plaudit.plans.sizing import use_all_cores
 from plaudit.plans.workspace import discard, materialize
 from plaudit.sources import exports
 from plaudit.sources.lines import data_lines, deliveries, records
-from plaudit.sources.stored import KeyedTable
+from plaudit.sources.stored import BucketedTable, summed
 
 _SEED = "seed"
 _DELIVERIES_PER_PASS = 32
 
 
 def _pending(
-    table: KeyedTable, archive: DataFrame, prepare: Callable[[DataFrame], DataFrame]
+    table: BucketedTable, archive: DataFrame, prepare: Callable[[DataFrame], DataFrame]
 ) -> Iterator[tuple[str, DataFrame]]:
     """The label and rows of each delivery that the table lacks, oldest first.
 
@@ -60,30 +63,29 @@ def upsert_catalog(businesses: DataFrame, archive: DataFrame, path: str) -> Data
     ``change`` compares with the seed: ``inserted``, ``updated`` or ``unchanged``. ``delivered_at``
     is the winning record's, and null without one.
     """
-    table = KeyedTable(
+    table = BucketedTable(
         businesses.sparkSession,
         path,
         f"{schemas.BUSINESSES}, change string, delivered_at timestamp_ntz, seed_digest binary",
         keys=["business_id"],
     )
-    digest = row_digest(schemas.BUSINESS_COLUMNS)
-    seed = businesses.selectExpr(
-        "*", "'unchanged' AS change", "CAST(NULL AS timestamp_ntz) AS delivered_at"
-    )
-    table.upsert(_SEED, seed.withColumn("seed_digest", digest))
+    digest = row_digest(schemas.BUSINESS_COLUMNS).alias("seed_digest")
+    table.merge(_SEED, businesses.select(*schemas.BUSINESS_COLUMNS, digest), _last_delivered)
+    for label, delivered in _pending(table, archive, last_business_records):
+        table.merge(label, delivered, _last_delivered)
+    return table.read().drop("seed_digest")
 
+
+def _last_delivered(rows: DataFrame, keys: list[str]) -> DataFrame:
+    values = (name for name in schemas.BUSINESS_COLUMNS if name not in keys)
+    last = F.max(F.struct("delivered_at", *values)).alias("last")
     change = (
         F.when(F.isnull("seed_digest"), "inserted")
-        .when(F.col("seed_digest") == digest, "unchanged")
+        .when(F.col("seed_digest") == row_digest(schemas.BUSINESS_COLUMNS), "unchanged")
         .otherwise("updated")
     )
-    for label, delivered in _pending(table, archive, last_business_records):
-        stored = table.read_matching(delivered.select("business_id")).selectExpr(
-            "business_id", "seed_digest", "delivered_at AS stored_at"
-        )
-        matched = delivered.join(stored, "business_id", "left").withColumn("change", change)
-        table.upsert(label, matched.where("stored_at IS NULL OR stored_at < delivered_at"))
-    return table.read().drop("seed_digest")
+    merged = rows.groupBy(*keys).agg(last, F.max("seed_digest").alias("seed_digest"))
+    return merged.select(*keys, "last.*", "seed_digest").withColumn("change", change)
 
 
 def latest_versions(versions: DataFrame, keys: Sequence[str] = ("review_id",)) -> DataFrame:
@@ -103,11 +105,10 @@ def _latest_review_records(lines: DataFrame) -> DataFrame:
 
 def upsert_review_archive(reviews: DataFrame, archive: DataFrame, path: str) -> DataFrame:
     """The latest version of every review, raw. An older version that comes late replaces none."""
-    table = KeyedTable(reviews.sparkSession, path, schemas.REVIEWS, keys=["review_id"])
-    table.upsert(_SEED, latest_versions(reviews))
+    table = BucketedTable(reviews.sparkSession, path, schemas.REVIEWS, keys=["review_id"])
+    table.merge(_SEED, latest_versions(reviews), latest_versions)
     for label, delivered in _pending(table, archive, _latest_review_records):
-        stored = table.read_matching(delivered.select("review_id"))
-        table.upsert(label, latest_versions(stored.union(delivered.select(*stored.columns))))
+        table.merge(label, delivered, latest_versions)
     return table.read()
 
 
@@ -118,7 +119,7 @@ def merge_sentiment_totals(
 
     A merge scores only the delivered text. Copies and edits count as further reviews.
     """
-    table = KeyedTable(
+    table = BucketedTable(
         reviews.sparkSession,
         path,
         "business_id string, n_reviews bigint, sentiment bigint, sentiment_change bigint",
@@ -126,7 +127,7 @@ def merge_sentiment_totals(
     )
     if _SEED not in table.labels():
         seed = business_sentiment(decode_reviews(use_all_cores(reviews)), scorer)
-        table.upsert(_SEED, seed.selectExpr("*", "0L AS sentiment_change"))
+        table.merge(_SEED, seed.selectExpr("*", "0L AS sentiment_change"), summed)
 
     def score(lines: DataFrame) -> DataFrame:
         delivered = decode_reviews(records(lines, exports.REVIEWS))
@@ -135,7 +136,7 @@ def merge_sentiment_totals(
         return totals.selectExpr("*", "sentiment AS sentiment_change")
 
     for label, gains in _pending(table, archive, score):
-        table.add(label, gains.drop("delivered_at"))
+        table.merge(label, gains.drop("delivered_at"), summed)
     return table.read()
 
 
@@ -148,9 +149,9 @@ def merge_friendships(friendships: DataFrame, archive: DataFrame, path: str) ->
     """The distinct directed edges, each with ``added_at``: its first delivery, null in the seed."""
     ends = schemas.FRIENDSHIP_COLUMNS
     schema = f"{schemas.FRIENDSHIPS}, added_at timestamp_ntz"
-    table = KeyedTable(friendships.sparkSession, path, schema, keys=ends)
-    seed = friendships.select(*ends).dropna().distinct()
-    table.upsert(_SEED, seed.selectExpr("*", "CAST(NULL AS timestamp_ntz) AS added_at"))
+    table = BucketedTable(friendships.sparkSession, path, schema, keys=ends)
+    first_added = partial(top_k_per_group, k=1, order=[F.asc_nulls_first("added_at")])
+    table.merge(_SEED, friendships.select(*ends).dropna().distinct(), first_added)
     for label, delivered in _pending(table, archive, _distinct_edges):
-        table.insert_new(label, delivered.withColumnRenamed("delivered_at", "added_at"))
+        table.merge(label, delivered.withColumnRenamed("delivered_at", "added_at"), first_added)
     return table.read()

@@ -7,8 +7,6 @@ for deliveries, ``delivered_at``.
 from collections.abc import Iterator
 from typing import NamedTuple
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -21,6 +19,9 @@ LINES_PER_PIECE = 250_000
 
 _DELIVERIES_PER_PAGE = 10_000
 
+# ``monotonically_increasing_id`` counts a task's rows in these low bits.
+_ROW_NUMBER_BITS = 33
+
 # ``restore_files`` keeps the pieces of a file in a folder that carries the file's escaped name.
 _RESTORED_NAME = r"/file_name=([^/]+)/piece=[0-9]+/[^/]+\z"
 
@@ -76,34 +77,37 @@ def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataF
     )
 
 
-def read_headed_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+def read_headed_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name`` and ``line`` of every line in a folder but the first of each file.
 
-    Pass ``spark.read`` or ``spark.readStream``. Blank lines are kept, large files are read in
-    parallel splits, and nothing is shuffled.
+    Blank lines are kept. Large files are read in parallel splits, once, and nothing is shuffled.
     """
-    opens_split = _differs_from_previous(F.xxhash64("path", "split_start"))
-    marked = read_lines(reader, folder).withColumn("opens_split", opens_split)
-    body = marked.where("NOT (opens_split AND split_start = 0)")
-    return body.select(_file_name(F.col("path")).alias("file_name"), "line")
+    body = without_headers(read_lines(one_split_per_task(spark).read, folder))
+    # A union belongs to the session of its first side.
+    return spark.sql("SELECT '' AS file_name, '' AS line WHERE false").union(body)
 
 
-def _differs_from_previous(value: Column) -> Column:
-    """Whether a row is its task's first or has another value than the row before it.
+def one_split_per_task(spark: SparkSession) -> SparkSession:
+    """A session like ``spark``, but whose readers never pack several splits into one task."""
+    session, settings = spark.newSession(), spark.conf.getAll
+    for key, value in settings.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    # Opening one file then fills a task.
+    split_bytes = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    session.conf.set("spark.sql.files.openCostInBytes", split_bytes)
+    session.conf.set("spark.sql.files.maxPartitionNum", 2**31 - 1)
+    return session
 
-    A window could tell this only after a shuffle. Just the one column passes through Python.
-    """
 
-    @F.arrow_udf("boolean")
-    def differs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        last = pa.nulls(1, pa.int64())
-        for batch in batches:
-            shifted = pa.concat_arrays([last, batch])
-            last = shifted[-1:]
-            yield pc.not_equal(batch, shifted[:-1]).fill_null(True)
+def without_headers(lines: DataFrame) -> DataFrame:
+    """``read_lines`` of a session with ``one_split_per_task``, less the first line of each file.
 
-    # The result depends on row order, so no filter may be moved below it.
-    return differs.asNondeterministic()(value)
+    A header is then the first row of a task whose split starts at the file's beginning.
+    """
+    first_of_task = F.shiftleft(F.spark_partition_id().cast("long"), _ROW_NUMBER_BITS)
+    marked = lines.withColumn("opens_task", F.monotonically_increasing_id() == first_of_task)
+    body = marked.where("NOT (opens_task AND split_start = 0)")
+    return body.select(_file_name(F.col("path")).alias("file_name"), "line")
 
 
 def _file_name(uri: Column) -> Column:
@@ -119,7 +123,7 @@ def scan_positional(spark: SparkSession, folder: str, layout: Layout) -> DataFra
 
     Quotes are data and empty lines are kept, which shows a delivery exactly as it is.
     """
-    lines = read_headed_lines(spark.read, folder)
+    lines = read_headed_lines(spark, folder)
     return with_fields(lines, layout, quoted=False).drop("line")
 
 

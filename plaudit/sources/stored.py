@@ -1,97 +1,118 @@
-"""Parquet tables that jobs change one labelled batch at a time.
+"""Plain Parquet tables that jobs change one labelled batch at a time.
 
-A batch is written to a new folder and counts once Spark has put its ``_SUCCESS`` marker there. So
-a stop never leaves half a batch visible, a label is never applied twice, and nothing is renamed,
-which suits object stores. A table has one writer at a time.
+A batch is written to a new folder and counts once its ``_SUCCESS`` marker is there. So a stop never
+leaves half a batch visible, a label is never applied twice, and no stored file is renamed or
+changed, which suits object stores. A table has one writer at a time.
 """
 
 import re
 import uuid
-from collections.abc import Iterable, Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Collection, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from plaudit.filesystem import hadoop_path, matching_paths, without_wildcards
-from plaudit.plans.joins import null_safe_join
+from plaudit.filesystem import (
+    hadoop_path,
+    make_folder,
+    mark_finished,
+    matching_paths,
+    without_wildcards,
+)
 from plaudit.plans.ranking import top_k_per_group
+from plaudit.plans.sizing import estimated_bytes
+from plaudit.plans.workspace import materialize, short_lived_tables
 
-BUCKETS_SETTING = "spark.plaudit.storedBuckets"
+BUCKET_BYTES_SETTING = "spark.plaudit.bucketBytes"
+_DEFAULT_BUCKET_BYTES = 128 * 1024 * 1024
 
 _LABEL = re.compile(r"[A-Za-z0-9-]+")
-_SNAPSHOT = "snapshot"
-_PART = "_part"
 
-
-class _Batch(NamedTuple):
-    label: str
-    folder: str
+# From stored and new rows together, and the columns to group them by, to the rows to keep.
+Combine = Callable[[DataFrame, list[str]], DataFrame]
 
 
 class AppendTable:
-    """A table that only gains rows."""
+    """A table that only gains rows.
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()
-    ):
+    ``partition_by`` names a whole-number column that the rows have beside those of ``schema``. It
+    only says into which folder of its batch a row goes.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: str = ""):
         self._spark = spark
         self.path = path.rstrip("/")
         self._schema = StructType.fromDDL(schema)
-        self._partition_by = list(partition_by)
-        self._known: list[_Batch] = []
-        self._own_tokens: set[str] = set()
+        self._partition_by = partition_by
+        self._batches: list[str] = []
 
     def labels(self) -> list[str]:
         """The labels of the stored batches, oldest first."""
-        return [batch.label for batch in self.batches()]
+        return [folder.rsplit("_", 2)[1] for folder in self._finished()]
+
+    def append(self, label: str, rows: DataFrame, partitions: Collection[int] = ()) -> str | None:
+        """Store ``rows`` and return their folder, unless a batch with this label is already stored.
 
-    def append(self, label: str, rows: DataFrame) -> None:
-        """Store ``rows``, unless a batch with this label is already stored."""
+        Each of ``partitions`` gets a folder even if it gets no rows.
+        """
         if not _LABEL.fullmatch(label):
             raise ValueError(f"a label consists of letters, digits and hyphens: {label!r}")
         labels = self.labels()
-        if label not in labels:
-            token = uuid.uuid4().hex
-            self._own_tokens.add(token)
-            writer = rows.select(*self._schema.names).write.partitionBy(self._partition_by)
-            writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            writer.parquet(f"{self.path}/{_number(len(labels))}_{label}_{token}")
-
-    def read(self) -> DataFrame:
-        """The rows of all batches."""
-        return _scan(self._spark, self._schema, (batch.folder for batch in self.batches()))
-
-    def batches(self) -> list[_Batch]:
+        if label in labels:
+            return None
+        folder = f"{self.path}/{len(labels):010d}_{label}_{uuid.uuid4().hex}"
+        placing = [self._partition_by] if self._partition_by else []
+        writer = rows.select(*self._schema.names, *placing).write.partitionBy(placing)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
+        for empty in set(partitions).difference(self.partitions(folder) if partitions else ()):
+            make_folder(self._spark, f"{folder}/{self._partition_by}={empty}")
+        mark_finished(self._spark, folder)
+        return folder
+
+    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
+        """The rows of all batches, or only those of some partitions."""
+        if partitions is None:
+            return self.scan(self._finished())
+        batches = map(self.partitions, self._finished())
+        return self.scan(own[at] for own in batches for at in own.keys() & set(partitions))
+
+    def scan(self, folders: Iterable[str]) -> DataFrame:
+        """The rows in some of the table's folders."""
+        reader = self._spark.read.schema(self._schema).option("recursiveFileLookup", True)
+        return reader.parquet(*map(without_wildcards, folders))
+
+    def partitions(self, *batches: str) -> dict[int, str]:
+        """Each partition's folder in the last of the batches that has it, by default of all."""
+        found = {}
+        for batch in batches or self._finished():
+            for folder in matching_paths(self._spark, batch, "{*=*,*.parquet}"):
+                name, _, value = folder.rpartition("/")[2].partition("=")
+                if name != self._partition_by:
+                    raise ValueError(f"not a batch of a table partitioned like this one: {batch}")
+                found[int(value)] = folder
+        return found
+
+    def _finished(self) -> list[str]:
         """The stored batches. They never change, so after one look only later ones are sought."""
-        if not self._known:
-            self._known = self._finished("*")
-        while self._known and (following := self._finished(_number(len(self._known)))):
-            self._known += following
-        return self._known
-
-    def wrote(self, batch: _Batch) -> bool:
-        """Whether this very object made the batch's folder."""
-        return batch.folder.rpartition("_")[2] in self._own_tokens
+        while True:
+            number = f"{len(self._batches):010d}" if self._batches else "*"
+            markers = matching_paths(self._spark, self.path, f"{number}_*_*/_SUCCESS")
+            if not markers:
+                return self._batches
+            self._batches += [marker.removesuffix("/_SUCCESS") for marker in markers]
 
-    def _finished(self, number: str) -> list[_Batch]:
-        markers = matching_paths(self._spark, self.path, f"{number}_*_*/_SUCCESS")
-        folders = (marker.removesuffix("/_SUCCESS") for marker in markers)
-        return [_Batch(folder.rsplit("_", 2)[1], folder) for folder in folders]
 
+class BucketedTable:
+    """A table whose hash buckets are each one folder of plain Parquet, copied on write.
 
-class KeyedTable:
-    """A partitioned table with one row per key, null being a key like any other.
+    Rows are bucketed by ``bucket_by``, which is all or part of the ``keys``. Null is a key like any
+    other. A merge writes anew the buckets that its rows fall into, and does not read the others.
+    The buckets double in number whenever they outgrow ``spark.plaudit.bucketBytes``. While there
+    are ``n``, they are numbered from ``n`` on.
 
-    The partitions are the values of the key column ``partition_by``, or else hash buckets of the
-    key. Their number is fixed by the first rows: ``spark.plaudit.storedBuckets``, by default the
-    cluster's cores. A lookup reads only the partitions of its keys.
-
-    An upsert writes only the rows that it changes, and a read lays these over each partition's last
-    snapshot. A partition that has had ``compact_after`` upserts gets a new snapshot. The folders
-    that this supersedes are removed at the following upsert if this object wrote them, and those of
-    earlier runs are listed by ``superseded``.
+    A replaced folder is left to its readers until the next merge. Then it is removed, but only if
+    this object wrote it.
     """
 
     def __init__(
@@ -100,130 +121,86 @@ class KeyedTable:
         path: str,
         schema: str,
         keys: Sequence[str],
-        partition_by: str | None = None,
-        compact_after: int = 16,
+        bucket_by: Sequence[str] = (),
     ):
-        self._spark = spark
-        self._schema = f"{schema}, _version int, _deleted boolean"
-        self._log = AppendTable(spark, path, f"{self._schema}, {_PART} string", [_PART])
-        self._keys = list(keys)
-        self._partition_by = partition_by
-        self._compact_after = compact_after
-        self._n_listed = 0
-        self._layers: dict[str, list[_Batch]] = {}
-        self._superseded: list[tuple[_Batch, str]] = []
+        self._spark, self._keys, self._bucket_by = spark, list(keys), list(bucket_by or keys)
+        self._batches = AppendTable(spark, path, schema, "bucket")
+        self._folders = _of_last_numbering(self._batches.partitions())
+        self._written: set[str] = set()
 
     def labels(self) -> list[str]:
-        """The labels of the applied upserts, oldest first."""
-        return [label for label in self._log.labels() if not label.startswith(_SNAPSHOT)]
-
-    def upsert(self, label: str, rows: DataFrame, delete_where: str = "false") -> None:
-        """Replace or insert ``rows``, which have unique keys, unless ``label`` is already applied.
+        """The labels of the merged batches, oldest first."""
+        return self._batches.labels()
 
-        A row that meets the SQL condition ``delete_where`` removes its key instead.
-        """
-        if label.startswith(_SNAPSHOT):
-            raise ValueError(f"labels that start with {_SNAPSHOT!r} are reserved")
-        labels = self._log.labels()
-        if label in labels:
-            return
-        self._append(label, rows, len(labels), delete_where)
-        self._remove_own_superseded()
-        due = [part for part, layers in self._live().items() if len(layers) > self._compact_after]
-        if due:
-            self._append(f"{_SNAPSHOT}-{len(labels)}", self._current(due), len(labels) + 1, "false")
-
-    def add(self, label: str, increments: DataFrame) -> None:
-        """Upsert by adding to the stored values, all of which are counts or sums.
-
-        ``increments`` is read several times, so a costly one should be materialized.
-        """
-        sums = [F.sum(name).alias(name) for name in increments.columns if name not in self._keys]
-        stored = self.read_matching(increments.select(*self._keys))
-        self.upsert(label, increments.unionByName(stored).groupBy(*self._keys).agg(*sums))
-
-    def insert_new(self, label: str, rows: DataFrame) -> None:
-        """Upsert only the rows whose keys are not stored yet. ``rows`` is read several times."""
-        known = self.read_matching(rows.select(*self._keys)).select(*self._keys)
-        self.upsert(label, null_safe_join(rows, known, self._keys, "left_anti"))
+    def folders(self) -> list[str]:
+        """The folders that hold the current rows and nothing else, for any Parquet reader."""
+        return list(self._folders.values())
 
     def read(self) -> DataFrame:
-        """The current rows. While the changes are small the snapshots are not shuffled."""
-        return self._current(list(self._live()))
+        """The current rows, as a plain scan."""
+        return self._batches.scan(self.folders())
+
+    def read_buckets_of(self, rows: DataFrame) -> DataFrame:
+        """The current rows of the buckets that ``rows`` fall into."""
+        return self._scan(self._touched(rows))
 
-    def read_matching(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that match a row of ``wanted``, from only the partitions that can.
+    def merge(self, label: str, incoming: DataFrame, combine: Combine) -> None:
+        """Combine ``incoming`` with the stored rows, unless ``label`` is already merged.
 
-        ``wanted`` has all key columns, or some of them including ``partition_by``.
+        ``incoming`` should be aggregated, so that no key is hot. ``combine`` gets both kinds of
+        row, told apart by ``is_new``. They are shuffled once, by bucket, and grouping adds nothing.
         """
-        live = self._live()
-        touched = wanted.select(self._part()).distinct().collect() if live else []
-        versions = self._scan((batch, part) for (part,) in touched for batch in live.get(part, ()))
-        return _alive(self._latest(null_safe_join(versions, wanted, wanted.columns, "left_semi")))
-
-    def superseded(self) -> list[str]:
-        """The folders that no read needs any more, and that can be left to expire."""
-        self._live()
-        return [_folder(*layer) for layer in self._superseded]
-
-    def _live(self) -> dict[str, list[_Batch]]:
-        """For each partition, the batches that hold rows of it, from its last snapshot on."""
-        for batch in self._log.batches()[self._n_listed :]:
-            for folder in matching_paths(self._spark, batch.folder, f"{{{_PART}=*,*.parquet}}"):
-                if folder.endswith(".parquet"):
-                    raise ValueError(f"not a batch of a partitioned table: {batch.folder}")
-                part = folder.rpartition("=")[2]
-                if batch.label.startswith(_SNAPSHOT):
-                    self._superseded += [(older, part) for older in self._layers.pop(part, ())]
-                self._layers.setdefault(part, []).append(batch)
-            self._n_listed += 1
-        return self._layers
-
-    def _part(self) -> Column:
-        if self._partition_by:
-            return F.coalesce(F.col(self._partition_by).cast("string"), F.lit("none"))
-        stored = next(iter(self._live()), "").rpartition("-")[2]
-        configured = self._spark.conf.get(BUCKETS_SETTING, None)
-        n_buckets = int(stored or configured or self._spark.sparkContext.defaultParallelism)
-        key_hash = F.xxhash64(*(F.col(key).cast("string") for key in self._keys))
-        return F.format_string(f"%d-of-{n_buckets}", F.pmod(key_hash, F.lit(n_buckets)))
-
-    def _append(self, label: str, rows: DataFrame, version: int, deleted: str) -> None:
-        marks = {"_version": F.lit(version), "_deleted": F.expr(deleted), _PART: self._part()}
-        marked = rows.withColumns(marks).hint("rebalance", _PART)
-        self._log.append(label, marked.sortWithinPartitions(_PART, *self._keys))
-
-    def _scan(self, layers: Iterable[tuple[_Batch, str]]) -> DataFrame:
-        return _scan(self._spark, self._schema, (_folder(*layer) for layer in layers))
-
-    def _current(self, parts: Sequence[str]) -> DataFrame:
-        snapshots = self._scan((self._layers[part][0], part) for part in parts)
-        changes = self._scan((batch, part) for part in parts for batch in self._layers[part][1:])
-        untouched = null_safe_join(snapshots, changes.select(*self._keys), self._keys, "left_anti")
-        return _alive(untouched.unionByName(self._latest(changes)))
-
-    def _latest(self, versions: DataFrame) -> DataFrame:
-        return top_k_per_group(versions, self._keys, 1, [F.desc("_version")]).drop("rank")
-
-    def _remove_own_superseded(self) -> None:
-        for batch, part in self._superseded:
-            if self._log.wrote(batch):
-                file_system, location = hadoop_path(self._spark, _folder(batch, part))
-                file_system.delete(location, True)
-        self._superseded = [layer for layer in self._superseded if not self._log.wrote(layer[0])]
-
-
-def _number(position: int) -> str:
-    return f"{position:010d}"
-
-
-def _folder(batch: _Batch, part: str) -> str:
-    return f"{batch.folder}/{_PART}={part}"
-
-
-def _scan(spark: SparkSession, schema: StructType | str, folders: Iterable[str]) -> DataFrame:
-    return spark.read.schema(schema).parquet(*map(without_wildcards, folders))
-
-
-def _alive(versions: DataFrame) -> DataFrame:
-    return versions.where("NOT _deleted").drop("_version", "_deleted")
+        if label in self.labels():
+            return
+        with short_lived_tables():
+            incoming, stored = materialize(incoming), self.read()
+            n_buckets = self._buckets_for(estimated_bytes(stored) + estimated_bytes(incoming))
+            touched = range(n_buckets, 2 * n_buckets)
+            if n_buckets == len(self._folders):
+                touched = self._touched(incoming)
+                stored = self._scan(touched)
+            both = stored.withColumn("is_new", F.lit(False)).unionByName(
+                incoming.withColumn("is_new", F.lit(True)), allowMissingColumns=True
+            )
+            placed = both.withColumn("bucket", self._bucket(n_buckets))
+            placed = placed.repartitionById(max(len(touched), 1), "bucket")
+            batch = self._batches.append(label, combine(placed, ["bucket", *self._keys]), touched)
+
+        for folder in self._written.difference(self.folders()):
+            file_system, location = hadoop_path(self._spark, folder)
+            file_system.delete(location, True)
+        new = self._batches.partitions(batch)
+        self._written = self._written.intersection(self.folders()).union(new.values())
+        self._folders = _of_last_numbering(self._folders | new)
+
+    def _buckets_for(self, n_bytes: int) -> int:
+        limit = int(self._spark.conf.get(BUCKET_BYTES_SETTING, None) or _DEFAULT_BUCKET_BYTES)
+        return max(len(self._folders), 1 << (n_bytes // limit).bit_length())
+
+    def _bucket(self, n_buckets: int) -> Column:
+        key_hash = F.xxhash64(*(F.col(key).cast("string") for key in self._bucket_by))
+        return (n_buckets + F.pmod(key_hash, F.lit(n_buckets))).cast("int")
+
+    def _touched(self, rows: DataFrame) -> list[int]:
+        if len(self._folders) <= 1:
+            return list(self._folders)
+        return [at for (at,) in rows.select(self._bucket(len(self._folders))).distinct().collect()]
+
+    def _scan(self, buckets: Iterable[int]) -> DataFrame:
+        return self._batches.scan(self._folders[at] for at in buckets)
+
+
+def summed(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Combines rows whose values are all counts or sums by adding them."""
+    values = (name for name in rows.columns if name not in (*keys, "is_new"))
+    return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in values))
+
+
+def replaced(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Combines rows by putting the new one in the place of the stored one."""
+    return top_k_per_group(rows, keys, 1, [F.desc("is_new")])
+
+
+def _of_last_numbering(folders: dict[int, str]) -> dict[int, str]:
+    n_digits = max(folders, default=0).bit_length()
+    return {at: folder for at, folder in folders.items() if at.bit_length() == n_digits}

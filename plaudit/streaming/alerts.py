@@ -1,17 +1,14 @@
 """Alerts for weeks in which most of a business's reviews are negative."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plaudit.functions.time import DAY_SECONDS, period_of
 from plaudit.operators.reviews import decode_reviews
 from plaudit.operators.sentiment import Scorer
 from plaudit.plans.workspace import materialize
-from plaudit.sources.stored import KeyedTable
+from plaudit.sources.stored import BucketedTable, replaced, summed
 from plaudit.streaming.runner import run_stream
 
-_COUNTS = "n_reviews bigint, n_negative bigint, period bigint"
-
 
 def keep_negative_alerts(
     raw_reviews: DataFrame,
@@ -24,28 +21,26 @@ def keep_negative_alerts(
     """Keep in ``output/table`` each window with ``min_negative`` and over half negative reviews.
 
     A window starts at every midnight. Counts are stored once per day, in ``output/days``, and a
-    batch recounts the windows that it falls into, reading only the periods of time around them.
+    batch recounts the windows that it falls into, reading only the buckets of its businesses.
     Later reviews can so withdraw an alert.
     """
 
-    def stored_by(date: str, name: str) -> KeyedTable:
-        schema = f"business_id string, {date} date, {_COUNTS}"
-        keys = ["business_id", date, "period"]
-        return KeyedTable(raw_reviews.sparkSession, f"{output}/{name}", schema, keys, "period")
+    def stored_by(date: str, name: str) -> BucketedTable:
+        schema = f"business_id string, {date} date, n_reviews bigint, n_negative bigint"
+        keys = ["business_id", date]
+        return BucketedTable(raw_reviews.sparkSession, f"{output}/{name}", schema, keys, keys[:1])
 
     days, alerts = stored_by("day", "days"), stored_by("window_start", "table")
-    reach = window_days - 1
 
     def store(batch: DataFrame, label: str) -> None:
         arrived = materialize(
             scorer.score(batch, ["business_id", "day"])
-            .groupBy("business_id", "day", period_of("day").alias("period"))
+            .groupBy("business_id", "day")
             .agg(F.count("*").alias("n_reviews"), F.expr("count_if(sentiment < 0) AS n_negative"))
         )
-        days.add(label, arrived)
-        reachable = materialize(arrived.select("business_id", _periods(reach, reach)).distinct())
-        windows = _recount(days.read_matching(reachable), arrived, reach, min_negative)
-        alerts.upsert(label, windows, delete_where="2 * n_negative <= n_reviews")
+        days.merge(label, arrived, summed)
+        windows = _recount(days.read_buckets_of(arrived), arrived, window_days - 1, min_negative)
+        alerts.merge(label, windows, _mostly_negative)
 
     reviews = (
         decode_reviews(raw_reviews)
@@ -53,35 +48,30 @@ def keep_negative_alerts(
         .where("business_id IS NOT NULL AND day IS NOT NULL")
     )
     run_stream(reviews, store, f"{output}/checkpoint", every)
-    return alerts.read().drop("period")
+    return alerts.read()
 
 
-def _periods(days_before: int, days_after: int) -> Column:
-    """A row for each ``period`` within so many days of a row's ``day``."""
-    first, last = (period_of("day", days * DAY_SECONDS) for days in (-days_before, days_after))
-    return F.explode(F.sequence(first, last)).alias("period")
+def _mostly_negative(windows: DataFrame, keys: list[str]) -> DataFrame:
+    return replaced(windows, keys).where("2 * n_negative > n_reviews")
 
 
 def _recount(stored: DataFrame, arrived: DataFrame, reach: int, min_negative: int) -> DataFrame:
     """The full counts of the windows with an arrived day and ``min_negative`` negative reviews.
 
     Counts only rise, so a window below the minimum has never had an alert to withdraw. A day is
-    copied into its windows only if the days around it could make one of them qualify. The windows
-    that start in one period are counted apart from all others.
+    copied into its windows only if the days around it could make one of them qualify. However many
+    reviews a business has, it brings one stored row per day.
     """
-    by_day = Window.partitionBy("business_id", "period").orderBy(F.unix_date("day"))
+    by_day = Window.partitionBy("business_id").orderBy(F.unix_date("day"))
     around = by_day.rangeBetween(-reach, reach)
     enough_around = F.sum("n_negative").over(around) >= min_negative
     markers = arrived.selectExpr("business_id", "day", "true AS is_touched")
     return (
         stored.unionByName(markers, allowMissingColumns=True)
-        .drop("period")
-        .select("*", _periods(reach, 0))
         .withColumn("could_qualify", F.max("is_touched").over(around) & enough_around)
         .where("could_qualify")
         .withColumn("window_start", F.expr(f"explode(sequence(day - {reach}, day))"))
-        .where(period_of("window_start") == F.col("period"))
-        .groupBy("business_id", "period", "window_start")
+        .groupBy("business_id", "window_start")
         .agg(
             F.sum("n_reviews").alias("n_reviews"),
             F.sum("n_negative").alias("n_negative"),

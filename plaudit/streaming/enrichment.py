@@ -1,6 +1,7 @@
 """Appending each arriving review once, scored and labelled with its business."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from plaudit import schemas
 from plaudit.functions.time import period_of
@@ -9,12 +10,12 @@ from plaudit.operators.reviews import decode_reviews
 from plaudit.operators.sentiment import Scorer
 from plaudit.plans.skew import skew_join
 from plaudit.plans.workspace import materialize
-from plaudit.sources.stored import KeyedTable
+from plaudit.sources.stored import AppendTable
 from plaudit.streaming.runner import run_stream
 
 _SCHEMA = """review_id string, user_id string, business_id string, review_ts timestamp_ntz,
-             name string, city string, sentiment bigint, period bigint, digest binary"""
-_KEYS = ("period", "digest")
+             name string, city string, sentiment bigint, digest binary"""
+_UNDATED = -1
 
 
 def append_enriched_reviews(
@@ -29,15 +30,18 @@ def append_enriched_reviews(
     Reviews are scored where they are read, and only a digest stands for their text after that. A
     copy can come any time later, but it has its original's date, so only that period is searched.
     """
-    table = KeyedTable(raw_reviews.sparkSession, f"{output}/table", _SCHEMA, _KEYS, "period")
+    table = AppendTable(raw_reviews.sparkSession, f"{output}/table", _SCHEMA, "period")
     names = businesses.select("business_id", "name", "city")
 
     def store(batch: DataFrame, label: str) -> None:
         keep = ["review_id", "user_id", "business_id", "review_ts", "digest"]
         scored = materialize(scorer.score(decode_reviews(batch), keep).distinct())
+        period = F.coalesce(period_of("review_ts"), F.lit(_UNDATED)).alias("period")
+        known = table.read([row.period for row in scored.select(period).distinct().collect()])
         named = skew_join(scored, names, "business_id", "left")
-        table.insert_new(label, materialize(named.withColumn("period", period_of("review_ts"))))
+        new = named.join(known.select("digest"), "digest", "left_anti")
+        table.append(label, new.select("*", period).hint("rebalance", "period"))
 
     digested = raw_reviews.withColumn("digest", row_digest(schemas.REVIEW_COLUMNS))
     run_stream(digested, store, f"{output}/checkpoint", every)
-    return table.read().drop(*_KEYS)
+    return table.read().drop("digest")

@@ -1,53 +1,44 @@
 """Grouping each user's arriving reviews into writing sessions.
 
-Spark's session windows close only behind a watermark. Here a review of any age can still extend a
-session or join two, so the stored sessions themselves are the state. A session is stored in every
-period of time that it overlaps, and a batch reads only the periods that its reviews can reach.
+A review of any age can extend a session or join two. Without a watermark, Spark's streaming session
+windows could only give all sessions anew after every batch. So the stored sessions themselves are
+the state, and a batch merges its reviews into the buckets of its own users.
+
+However many reviews a user writes, they come to at most one row for each gap-long slot of time.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from functools import partial
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plaudit.functions.time import epoch_seconds, period_of
+from plaudit.functions.time import epoch_seconds
 from plaudit.operators.reviews import date_reviews
-from plaudit.plans.workspace import materialize
-from plaudit.sources.stored import KeyedTable
+from plaudit.sources.stored import BucketedTable
 from plaudit.streaming.runner import run_stream
 
-_SCHEMA = """user_id string, session_start timestamp_ntz, session_end timestamp_ntz,
-             n_reviews bigint, period bigint"""
+_SCHEMA = "user_id string, session_start timestamp_ntz, session_end timestamp_ntz, n_reviews bigint"
 
 
 def keep_sessions(
     raw_reviews: DataFrame, output: str, gap_seconds: int = 1800, every: str | None = None
 ) -> DataFrame:
     """Keep the sessions in ``output/table``. A pause of over ``gap_seconds`` starts a new one."""
-    keys = ["user_id", "session_start", "period"]
-    table = KeyedTable(raw_reviews.sparkSession, f"{output}/table", _SCHEMA, keys, "period")
+    table = BucketedTable(raw_reviews.sparkSession, f"{output}/table", _SCHEMA, ["user_id"])
 
     def store(batch: DataFrame, label: str) -> None:
-        arrived = materialize(_fragments(batch, gap_seconds))
-        reachable = materialize(arrived.select("user_id", _periods(gap_seconds)).distinct())
-        merged = _merged(table.read_matching(reachable), arrived, gap_seconds)
-        table.upsert(label, _changes(merged), delete_where="is_absorbed")
+        table.merge(label, _fragments(batch, gap_seconds), partial(_joined, gap_seconds))
 
     reviews = date_reviews(raw_reviews).select("user_id", "review_ts").dropna()
     run_stream(reviews, store, f"{output}/checkpoint", every)
-    return table.read().where(F.col("period") == period_of("session_start")).drop("period")
-
-
-def _periods(margin_seconds: int = 0) -> Column:
-    """A row for each ``period`` that a session overlaps, or comes within the margin of."""
-    first = period_of("session_start", -margin_seconds)
-    last = period_of("session_end", margin_seconds)
-    return F.explode(F.sequence(first, last)).alias("period")
+    return table.read()
 
 
 def _fragments(reviews: DataFrame, gap_seconds: int) -> DataFrame:
-    """A user's reviews in one gap-long slot of one period, which surely share a session."""
+    """A user's reviews in one gap-long slot, which surely share a session."""
     slot = F.floor(epoch_seconds(F.col("review_ts")) / gap_seconds).alias("slot")
     return (
-        reviews.groupBy("user_id", period_of("review_ts").alias("period"), slot)
+        reviews.groupBy("user_id", slot)
         .agg(
             F.min("review_ts").alias("session_start"),
             F.max("review_ts").alias("session_end"),
@@ -57,44 +48,17 @@ def _fragments(reviews: DataFrame, gap_seconds: int) -> DataFrame:
     )
 
 
-def _merged(stored: DataFrame, arrived: DataFrame, gap_seconds: int) -> DataFrame:
-    """Join within each period first. Only the sessions at its two edges meet other periods."""
-    first_copy = F.min("period").over(Window.partitionBy("user_id", "session_start"))
-    known = stored.withColumns(
-        {
-            "n_reviews": F.when(F.col("period") == first_copy, F.col("n_reviews")),
-            "stored": F.array(F.struct("session_start", "session_end")),
-        }
-    )
-    parts = known.unionByName(arrived.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
-    is_inside = period_of("session_start", -gap_seconds) == period_of("session_end", gap_seconds)
-    within = _joined(parts, gap_seconds).withColumn("period", F.when(is_inside, F.col("period")))
-    return _joined(within.where("is_new OR period IS NULL"), gap_seconds).where("is_new")
-
-
-def _joined(parts: DataFrame, gap_seconds: int) -> DataFrame:
-    by_start = Window.partitionBy("user_id", "period").orderBy("session_start")
+def _joined(gap_seconds: int, parts: DataFrame, user: list[str]) -> DataFrame:
+    by_start = Window.partitionBy(*user).orderBy("session_start")
     reached = F.max("session_end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
     pause = epoch_seconds(F.col("session_start")) - epoch_seconds(reached)
     return (
         parts.withColumn("opens", pause > gap_seconds)
         .withColumn("number", F.count_if("opens").over(by_start))
-        .groupBy("user_id", "period", "number")
+        .groupBy(*user, "number")
         .agg(
             F.min("session_start").alias("session_start"),
             F.max("session_end").alias("session_end"),
             F.sum("n_reviews").alias("n_reviews"),
-            F.max("is_new").alias("is_new"),
-            F.flatten(F.collect_list("stored")).alias("stored"),
         )
     )
-
-
-def _changes(merged: DataFrame) -> DataFrame:
-    """The rows of the merged sessions, and of the stored ones that these absorb."""
-    own_and_absorbed = """inline(array_append(
-        transform(filter(stored, old -> old.session_start != session_start),
-                  old -> struct(old.session_start, old.session_end, true AS is_absorbed)),
-        struct(session_start, session_end, false AS is_absorbed)))"""
-    rows = merged.selectExpr("user_id", "n_reviews", own_and_absorbed).distinct()
-    return rows.select("*", _periods())

@@ -1,4 +1,4 @@
-"""Running aggregates, of which each batch upserts the keys that it changed."""
+"""Running aggregates, of which each batch merges the keys that it changed into a stored table."""
 
 from collections.abc import Sequence
 
@@ -9,20 +9,19 @@ from plaudit.functions.time import month_start
 from plaudit.graph.degrees import node_degrees
 from plaudit.operators.reviews import decode_reviews
 from plaudit.operators.sentiment import Scorer, business_sentiment
-from plaudit.plans.workspace import materialize
-from plaudit.sources.stored import KeyedTable
+from plaudit.sources.stored import BucketedTable, replaced, summed
 from plaudit.streaming.runner import run_stream
 
 
 def _mirror(updates: DataFrame, keys: Sequence[str], output: str, every: str | None) -> DataFrame:
     """Keep ``output/table`` equal to a streaming aggregate, and return it."""
-    table = KeyedTable(updates.sparkSession, f"{output}/table", updates.schema.toDDL(), keys)
+    table = BucketedTable(updates.sparkSession, f"{output}/table", updates.schema.toDDL(), keys)
 
     def store(changed: DataFrame, label: str) -> None:
         if label in table.labels():
             # Spark saves a batch's state as it computes the rows, so a repeat must run as well.
             changed.write.format("noop").mode("append").save()
-        table.upsert(label, changed)
+        table.merge(label, changed, replaced)
 
     run_stream(updates, store, f"{output}/checkpoint", every)
     return table.read()
@@ -38,10 +37,10 @@ def keep_business_sentiment(
     """
     reviews = decode_reviews(raw_reviews)
     schema = "business_id string, n_reviews bigint, sentiment bigint"
-    table = KeyedTable(reviews.sparkSession, f"{output}/table", schema, ["business_id"])
+    table = BucketedTable(reviews.sparkSession, f"{output}/table", schema, ["business_id"])
 
     def store(batch: DataFrame, label: str) -> None:
-        table.add(label, materialize(business_sentiment(batch, scorer)))
+        table.merge(label, business_sentiment(batch, scorer), summed)
 
     run_stream(reviews.select("business_id", "text"), store, f"{output}/checkpoint", every)
     return table.read()

@@ -20,13 +20,14 @@ from plaudit.dataset import TABLES
 from plaudit.plans.lookup import MAX_INLINE_WORDS_SETTING
 from plaudit.plans.skew import ROWS_PER_SALT_SETTING
 from plaudit.queries import with_shared_views
-from plaudit.sources.stored import AppendTable
+from plaudit.sources.stored import BUCKET_BYTES_SETTING, AppendTable
 
 # Makes small inputs take the plans meant for large ones: no broadcast, salted keys, joined words.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     ROWS_PER_SALT_SETTING: "20",
     MAX_INLINE_WORDS_SETTING: "1",
+    BUCKET_BYTES_SETTING: "8000",
 }
 
 _DUCKDB_TYPES = {
@@ -58,12 +59,12 @@ def stopped_at(label: str, written: bool, table: str = "") -> Iterator[None]:
     """Kill the job inside the block just after, or just before, it stores the batch ``label``."""
     append = AppendTable.append
 
-    def append_or_stop(self: AppendTable, batch: str, rows: DataFrame) -> None:
-        stops = batch == label and self.path.endswith(table)
-        if written or not stops:
-            append(self, batch, rows)
-        if stops:
-            raise RuntimeError("stopped by the test")
+    def append_or_stop(self: AppendTable, batch: str, *contents: object) -> str | None:
+        if batch != label or not self.path.endswith(table):
+            return append(self, batch, *contents)
+        if written:
+            append(self, batch, *contents)
+        raise RuntimeError("stopped by the test")
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(AppendTable, "append", append_or_stop)

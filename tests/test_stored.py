@@ -1,7 +1,9 @@
 """Stored tables, and the jobs that fill them, across stops and reruns."""
 
+import re
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,7 +13,13 @@ from plaudit.dataset import Dataset
 from plaudit.jobs import ingest, merges
 from plaudit.queries import sql_statements
 from plaudit.sources import lines
-from plaudit.sources.stored import BUCKETS_SETTING, AppendTable, KeyedTable
+from plaudit.sources.stored import (
+    BUCKET_BYTES_SETTING,
+    AppendTable,
+    BucketedTable,
+    replaced,
+    summed,
+)
 from tests.awkward import write_awkward_dataset
 from tests.support import assert_matches_sql, assert_rows, frame, settings, stopped_at
 
@@ -36,49 +44,57 @@ def test_a_batch_that_was_not_finished_stays_invisible(spark, tmp_path):
     assert_rows(table.read(), [("whole", 1)])
 
 
-def test_upserts_replace_insert_and_delete_across_compactions(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], compact_after=2)
-    expected = {}
-    batches = [{"a": 1, None: 2, "z": 0}, {"a": 3, "b": 4}, {None: 5, "b": 0}, {"b": 6, "a": 0}, {}]
-    batches.append({"c": 7})
-    for number, batch in enumerate(batches):
-        with settings(spark, {BUCKETS_SETTING: "1"}):
-            table.upsert(f"batch-{number}", frame(spark, batch.items(), SCHEMA), "n = 0")
+def test_merges_replace_insert_and_delete(spark, tmp_path):
+    def opened() -> BucketedTable:
+        return BucketedTable(spark, str(tmp_path), SCHEMA, ["key"])
+
+    def without_zeros(rows, keys):
+        return replaced(rows, keys).where("n != 0")
+
+    table, expected = opened(), {}
+    batches = [{"a": 1, None: 2, "z": 0}, {"a": 3, "b": 4}, {None: 0, "a": 0, "b": 0}, {}]
+    for number, batch in enumerate([*batches, {None: 5, "b": 6}]):
+        table.merge(f"batch-{number}", frame(spark, batch.items(), SCHEMA), without_zeros)
         expected = {key: n for key, n in (expected | batch).items() if n}
-        assert_rows(table.read(), expected.items())
-    assert len(list(tmp_path.glob("*snapshot*"))) == 2
-    table.add("more", frame(spark, [(None, 10), ("a", 1)], SCHEMA))
-    wanted = frame(spark, [(None,), ("a",), ("z",)], "key string")
-    assert_rows(table.read_matching(wanted), [(None, 15), ("a", 1)])
-
-
-def test_a_lookup_reads_and_a_compaction_rewrites_only_the_buckets_of_its_keys(spark, tmp_path):
-    def opened() -> KeyedTable:
-        return KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], compact_after=2)
-
-    with settings(spark, {BUCKETS_SETTING: "5"}):
-        opened().upsert("seed", spark.range(100).selectExpr("string(id) AS key", "0L AS n"))
-    table, increment = opened(), frame(spark, [("7", 1)], SCHEMA)
-    for number in range(3):
-        table.add(f"batch-{number}", increment)
-
-    found = table.read_matching(increment.select("key"))
-    assert_rows(found, [("7", 3)])
-    (bucket,) = {file.split("/")[-2] for file in found.inputFiles()}
-    assert bucket.endswith("-of-5") and opened().read().count() == 100
-    # What this run wrote and superseded is gone. The earlier run's folder is only listed.
-    later = sorted(tmp_path.glob("*/_part=*"))[5:]
-    assert [(folder.parent.name.split("_")[1], folder.name) for folder in later] == [
-        ("snapshot-2", bucket),
-        ("batch-2", bucket),
-    ]
-    assert table.superseded() == [f"file:{next(tmp_path.glob(f'*seed*/{bucket}'))}"]
+        assert_rows(opened().read(), expected.items())
+    for _ in range(2):
+        table.merge("more", frame(spark, [(None, 10), ("a", 1)], SCHEMA), summed)
+    assert_rows(table.read(), [(None, 15), ("a", 1), ("b", 6)])
+
+
+def test_buckets_follow_the_size_and_a_merge_rewrites_only_its_own(spark, tmp_path):
+    def opened() -> BucketedTable:
+        return BucketedTable(spark, str(tmp_path), SCHEMA, ["key"])
+
+    def zeros(n_keys: int):
+        return spark.range(n_keys).selectExpr("md5(string(id)) AS key", "0L AS n")
+
+    def summed_in_one_shuffle(rows, keys):
+        result = summed(rows, keys)
+        assert result._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+        return result
+
+    with settings(spark, {BUCKET_BYTES_SETTING: "20000"}):
+        opened().merge("seed", zeros(1_500), summed)
+        table, increment = opened(), frame(spark, [("new", 1)], SCHEMA)
+        seeded = set(table.folders())
+        for number in range(4):
+            table.merge(f"batch-{number}", increment, summed_in_one_shuffle)
+        assert len(seeded) == 4 and len(seeded & set(opened().folders())) == 3
+        assert len(table.read_buckets_of(increment).inputFiles()) == 1
+        # Of this run's four copies the last two remain. The earlier run's is left alone.
+        assert len(list(tmp_path.glob("*/bucket=*"))) == len(seeded) + 2
+
+        table.merge("grown", zeros(5_000), summed)
+    folders = opened().folders()
+    plain = [row for one in folders for row in pq.read_table(one[len("file:") :]).to_pylist()]
+    assert len(folders) == 16 and len(plain) == 5_001 and {"key": "new", "n": 4} in plain
 
 
 def test_unpartitioned_batches_are_refused_rather_than_read_as_empty(spark, tmp_path):
     AppendTable(spark, str(tmp_path), SCHEMA).append("one", frame(spark, [("a", 1)], SCHEMA))
-    with pytest.raises(ValueError, match="not a batch of a partitioned table"):
-        KeyedTable(spark, str(tmp_path), SCHEMA, ["key"]).read()
+    with pytest.raises(ValueError, match="not a batch of a table partitioned like this"):
+        BucketedTable(spark, str(tmp_path), SCHEMA, ["key"]).read()
 
 
 def test_a_field_with_very_many_quotes_is_ingested_and_merged(spark, tmp_path):
@@ -103,20 +119,34 @@ def test_only_the_first_line_of_a_split_file_is_a_header(spark, tmp_path):
     tiny = {
         "spark.sql.files.maxPartitionBytes": "700",
         "spark.sql.files.openCostInBytes": "0",
-        "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+        "spark.sql.files.maxPartitionNum": "3",
     }
     with settings(spark, tiny):
-        read = lines.read_headed_lines(spark.read, str(tmp_path))
+        read = lines.read_headed_lines(spark, str(tmp_path))
         assert read.select(F.spark_partition_id()).distinct().count() > 2
         assert_rows(read, [(name, line) for name in ("a.txt", "b +%.txt") for line in body])
 
 
+def test_small_files_lose_their_headers_without_python_or_a_shuffle(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    for at in range(40):
+        (tmp_path / "inbox" / f"{at}.csv").write_text(f"{('a,b', '')[at % 2]}\na,b\n\nc,{at}")
+    before, read = spark.conf.getAll, lines.read_headed_lines(spark, f"{tmp_path}/inbox")
+    plan = read._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("Python|Arrow|Exchange", plan) and plan.count("FileScan") == 1
+    assert read.sparkSession is spark and spark.conf.getAll == before
+    assert_rows(read, [(f"{at}.csv", line) for at in range(40) for line in ("a,b", "", f"c,{at}")])
+    assert read.where("line = 'a,b'").count() == read.where("line LIKE 'c%'").count() == 40
+    paths = f"{tmp_path}/inbox", f"{tmp_path}/out"
+    assert ingest.ingest_files(spark, ingest.FRIENDSHIP_FEED, *paths).count() == 80
+
+
 def test_a_long_archived_file_is_restored_in_pieces(spark, tmp_path):
     rows = [("long.txt", number, f"line\r{number}\r") for number in range(1, 26)]
     folder = tmp_path / "files"
     lines.restore_files(frame(spark, rows, schemas.WORDLIST_LINES), str(folder), lines_per_piece=10)
     assert len(list(folder.rglob("part-*"))) == 3
-    assert_rows(lines.read_headed_lines(spark.read, str(folder)), [row[::2] for row in rows[1:]])
+    assert_rows(lines.read_headed_lines(spark, str(folder)), [row[::2] for row in rows[1:]])
 
 
 def test_ingest_adds_no_row_twice_after_a_stop_or_a_rerun(spark, tmp_path):

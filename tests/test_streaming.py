@@ -8,13 +8,14 @@ from datetime import date, datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from plaudit import schemas
 from plaudit.cli import main
 from plaudit.dataset import TABLES, Dataset
 from plaudit.plans.lookup import MAX_INLINE_WORDS_SETTING
 from plaudit.queries import sql_statements, streams
-from plaudit.sources.stored import AppendTable, KeyedTable
+from plaudit.sources.stored import BUCKET_BYTES_SETTING, AppendTable
 from plaudit.streaming import alerts, enrichment, lateness, sessions, totals
 from plaudit.streaming.runner import replay, run_stream, watch_folder
 from tests import examples
@@ -90,8 +91,7 @@ def test_late_reviews_extend_and_join_sessions(tmp_path, deliver):
     assert_rows(after(3800, 200, 7401), [(at(200), at(5600), 4), (at(7401), at(7401), 2)])
 
 
-def test_sessions_grow_and_join_across_periods(spark, tmp_path, deliver):
-    # With a gap of 20 days, sessions soon span several of the periods that they are stored by.
+def test_long_sessions_grow_and_join_over_several_batches(spark, tmp_path, deliver):
     days, seen = random.Random(3).sample(range(700), 60), []
     for batch in (days[:20], days[20:40], days[40:]):
         arriving = deliver([("r", "u", "b", None, str(day * DAY)) for day in batch])
@@ -103,22 +103,28 @@ def test_sessions_grow_and_join_across_periods(spark, tmp_path, deliver):
 
 
 @pytest.mark.parametrize("command", ["sessions", "alerts", "enrichment"])
-def test_a_batch_reads_only_the_period_in_its_reach(spark, tmp_path, deliver, monkeypatch, command):
+def test_a_batch_reads_only_the_partition_in_its_reach(
+    spark, tmp_path, deliver, monkeypatch, command
+):
     job, _, statics, _ = JOBS[command]
     data = Dataset(spark, write_dataset(tmp_path / "data", lexicon=examples.LEXICON.items()))
-    read, read_matching = set(), KeyedTable.read_matching
+    read, write = set(), DataFrameWriter.parquet
 
-    def recording(table: KeyedTable, wanted):
-        rows = read_matching(table, wanted)
-        read.update(file.split("/")[-2] for file in rows.inputFiles() if "_part=" in file)
-        return rows
+    def recording(writer: DataFrameWriter, path: str) -> None:
+        files = (file.split("/") for file in writer._df.inputFiles() if "=" in file)
+        read.update((table, partition) for *_, table, _, partition, _ in files)
+        write(writer, path)
 
-    monkeypatch.setattr(KeyedTable, "read_matching", recording)
-    for days in (range(30, 640, 64), [160]):
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    for numbers in (range(2_000), [160]):
         read.clear()
-        arriving = deliver([("r", "u", "b", encoded("bad"), str(day * DAY)) for day in days])
-        job(arriving, *(getattr(data, name) for name in statics), str(tmp_path / "output"))
-    assert read == {"_part=2"}
+        rows = [("r", f"u{at}", f"b{at}", encoded("bad"), str(at * DAY // 4)) for at in numbers]
+        with settings(spark, {BUCKET_BYTES_SETTING: "6000" if len(rows) > 1 else "100000"}):
+            arriving = deliver(rows * 3)
+            job(arriving, *(getattr(data, name) for name in statics), str(tmp_path / "output"))
+    tables = ["days", "table"] if command == "alerts" else ["table"]
+    assert sorted(table for table, _ in read) == tables
+    assert all(len(list(tmp_path.glob(f"output/{name}/*-0_*/*=*"))) > 1 for name in tables)
 
 
 def test_sentiment_totals_restart_across_the_lexicon_size_limit(spark, tmp_path, deliver):
