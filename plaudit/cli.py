@@ -10,6 +10,7 @@ from plaudit import schemas
 from plaudit.dataset import Dataset
 from plaudit.filesystem import require_absent
 from plaudit.jobs import ingest, merges, ranking
+from plaudit.jobs.cleaning import run_cleaning_job
 from plaudit.jobs.exports import export_statistics
 from plaudit.jobs.history import run_history_job
 from plaudit.jobs.join import run_join_job
@@ -105,6 +106,12 @@ def _history(spark: SparkSession, args: argparse.Namespace) -> None:
     run_history_job(*map(Dataset(spark, args.data).table, tables), args.output)
 
 
+def _clean(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Repair the catalog's city spellings and coordinates, and log each repair."""
+    businesses = exports.read_export(spark, args.businesses, exports.BUSINESSES)
+    run_cleaning_job(businesses, args.output).groupBy("location").count().orderBy("location").show()
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Feed the Parquet files that arrive in a folder to a streaming job."""
     job, schema, views = _STREAMS[args.job]
@@ -159,6 +166,7 @@ def _parser() -> argparse.ArgumentParser:
     command("word-lists", _word_lists, "lexicon", "stopwords", "output")
     command("merge", _merge, "data", "output").add_argument("table", choices=_MERGES)
     command("history", _history, "data", "output")
+    command("clean", _clean, "businesses", "output")
     stream = command("stream", _stream, "inbox", "output")
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("--data", metavar="PATH", help="dataset with the word lists and catalog")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plaudit.dataset import Dataset
 from plaudit.jobs import exports, ranking
+from plaudit.jobs.cleaning import run_cleaning_job
 from plaudit.jobs.history import run_history_job
 from plaudit.jobs.join import run_join_job
 from plaudit.jobs.statistics import run_local_statistics_job, run_statistics_job
@@ -30,6 +31,12 @@ def business_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_history_job(*inputs, scratch_folder(spark, "history"))
 
 
+def business_catalog_cleaning_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the catalog with repaired cities and coordinates, and a log of the repairs."""
+    businesses = Dataset(spark, data_dir).table("businesses")
+    return run_cleaning_job(businesses, scratch_folder(spark, "cleaning"))
+
+
 def review_business_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach its business to each review, and return the rows through a temporary view."""
     paths = map(Dataset(spark, data_dir).path, ("reviews", "businesses"))

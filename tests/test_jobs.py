@@ -179,6 +179,43 @@ def test_parts_in_name_order_hold_the_lines_of_the_single_file(spark, tmp_path):
     assert len(parts) > 1 and sum(parts, []) == expected
 
 
+# The second file system can join files itself.
+@pytest.mark.parametrize("file_system", ["LocalFileSystem", "RawLocalFileSystem"])
+def test_a_single_file_is_joined_from_parts_sorted_in_parallel(
+    large_spark, tmp_path, monkeypatch, file_system
+):
+    n_parts, concatenate = [], sinks.concatenate
+
+    def counting(spark, parts, target):
+        n_parts.append(len(parts))
+        concatenate(spark, parts, target)
+
+    monkeypatch.setattr(sinks, "concatenate", counting)
+    rows = large_spark.range(500).selectExpr("id AS rank", "'b' AS business_id", "id AS sentiment")
+    chosen = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "fs.file.impl": f"org.apache.hadoop.fs.{file_system}",
+        "fs.file.impl.disable.cache": "true",
+    }
+    with settings(large_spark, chosen):
+        sinks.write_ranking(rows.repartition(5), str(tmp_path / "ranking"))
+        sinks.write_delimited(rows.repartition(5), str(tmp_path / "table"), ";", order=["rank"])
+        sinks.write_delimited(rows.where("rank < 0"), str(tmp_path / "empty"), ";")
+    assert written_lines(tmp_path / "ranking") == [[f"(b,{at})" for at in range(500)]]
+    assert written_lines(tmp_path / "table") == [[f"{at};b;{at}" for at in range(500)]]
+    assert written_lines(tmp_path / "empty") == [[]]
+    assert min(n_parts[:2]) > 1 and (tmp_path / "table" / "_SUCCESS").exists()
+
+
+def test_the_sample_is_full_even_if_the_first_reviews_are_of_unknown_businesses(tmp_path):
+    reviews = [(f"r{at}", "u", f"b{at}", None, None) for at in range(3_000)]
+    known = [(f"b{at}", *[None] * 10) for at in range(2_850, 3_000)]
+    data = write_dataset(tmp_path / "data", reviews=reviews, businesses=known)
+    paths = (f"--{name}={data}/{name}.parquet" for name in ("reviews", "businesses"))
+    main(["join", *paths, f"--output={tmp_path}/out"])
+    assert [len(part) for part in written_lines(tmp_path / "out" / "sample")] == [100]
+
+
 def test_delimited_files_carry_any_value(spark, tmp_path):
     values = [
         None,
@@ -208,3 +245,42 @@ def test_named_queries_are_listed_and_run(spark, tmp_path, capsys):
     data_dir = write_dataset(tmp_path, friendships=examples.FRIENDSHIPS)
     main(["query", "mean_degree", f"--data={data_dir}", f"--output={tmp_path / 'out'}"])
     assert_rows(spark.read.parquet(str(tmp_path / "out")), [(5, 1.4, 1.4)])
+
+
+def test_cleaning_repairs_by_the_majority_of_each_town_and_logs_every_change(spark, tmp_path):
+    given = {
+        "a": ("Éde", "AA", "10.0", "50.0"),
+        "b": ("Éde", "AA", "10.1", "50.1"),
+        "c": (" éde ", "AA", "10.2", "50.2"),
+        "swapped": ("ÉDE", "AA", "50.10", "10"),
+        "far": ("Éde", "AA", "11.2", "50"),
+        "placeholder": ("Éde", "AA", "0.0", "-0"),
+        "tied": ("éde", None, "1", "2"),
+        "too few": ("ÉDE", None, "120", "45"),
+        "townless": ("  ", "AA", "n/a", "3"),
+    }
+    repairs = [
+        ("c", "city", " éde ", "Éde"),
+        ("swapped", "city", "ÉDE", "Éde"),
+        ("swapped", "latitude", "50.10", "10"),
+        ("swapped", "longitude", "10", "50.10"),
+        ("placeholder", "latitude", "0.0", None),
+        ("placeholder", "longitude", "-0", None),
+        ("tied", "city", "éde", "ÉDE"),
+        ("too few", "latitude", "120", "45"),
+        ("too few", "longitude", "45", "120"),
+        ("townless", "city", "  ", None),
+        ("townless", "latitude", "n/a", None),
+        ("townless", "longitude", "3", None),
+    ]
+    rows = {
+        key: [key, "name", None, city, state, "007", *point, "4,5", "12+", "A, B"]
+        for key, (city, state, *point) in given.items()
+    }
+    data = write_dataset(tmp_path / "data", businesses=rows.values())
+    main(["clean", f"--businesses={data}/businesses.parquet", f"--output={tmp_path}/out"])
+
+    assert_rows(spark.read.parquet(f"{tmp_path}/out/repairs.parquet"), repairs)
+    for key, column, _, new_value in repairs:
+        rows[key][exports.BUSINESSES.columns.index(column)] = new_value
+    assert_rows(spark.read.parquet(f"{tmp_path}/out/businesses.parquet"), rows.values())
