@@ -14,6 +14,9 @@ _CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]++)[^\r\n]*+\r\n")
 # HTML requires a page to declare its encoding within this many bytes.
 _DECLARATION_BYTES = 1024
 
+# Text codecs that browsers do not have. Some of them would hold a whole body back.
+_NOT_FOR_PAGES = ("idna", "punycode", "raw-unicode-escape", "unicode-escape", "utf-7")
+
 # The window bits to try for each coding. Many servers send deflate without its wrapper.
 _WRAPPED, _RAW = zlib.MAX_WBITS + 32, -zlib.MAX_WBITS
 _FORMATS = {"gzip": [_WRAPPED], "x-gzip": [_WRAPPED], "deflate": [_WRAPPED, _RAW]}
@@ -59,7 +62,8 @@ def decoded_pieces(pieces: Iterator[bytes], content_type: str) -> Iterator[str]:
     for piece in itertools.chain(filter(None, [head]), pieces, [b""]):
         try:
             text = decoder.decode(piece, not piece)
-        except UnicodeError:
+        except (UnicodeError, RuntimeError):
+            # A few decoders give up on a bad start or escape even when asked to replace.
             decoder, text = utf8, utf8.decode(piece, not piece)
         # Some charsets can spell half a surrogate pair, which no string column takes.
         yield text if decoder is utf8 else text.encode(errors="replace").decode()
@@ -75,7 +79,7 @@ def _declared_decoder(head: bytes, content_type: str) -> codecs.IncrementalDecod
     except (LookupError, UnicodeError):
         return None
     codec = codecs.lookup(name)
-    return None if codec.name == "utf-8" else codec.incrementaldecoder("replace")
+    return None if codec.name in ("utf-8", *_NOT_FOR_PAGES) else codec.incrementaldecoder("replace")
 
 
 def _pieces(payload: bytes, layers: Sequence[int]) -> Iterator[bytes]:

@@ -15,7 +15,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plaudit.filesystem import matching_paths
+from plaudit.filesystem import hadoop_path, matching_paths
 from plaudit.llm.words import mix, ranges
 from plaudit.plans.workspace import scratch_folder
 
@@ -46,7 +46,7 @@ def write_shards(entries: DataFrame, entries_per_shard: int = ENTRIES_PER_SHARD)
     )
     paths = matching_paths(spark, folder, "part-*")
     for path in paths:
-        spark.sparkContext.addFile(path)
+        spark.sparkContext.addFile(hadoop_path(spark, path)[1].toUri().toString())
     return tuple(path.rpartition("/")[2] for path in paths)
 
 

@@ -1,5 +1,7 @@
 """Source mixing: its targets by hand, and its sample against Pareto sampling's promises."""
 
+import math
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -51,6 +53,37 @@ def test_inclusion_follows_the_preference_and_no_partitioning_changes_the_draw(s
     assert_rows(mixing.allocate(docs.repartition(5), weights, recipe), drawn)
 
 
+def plain_pareto_copies(rows: list[tuple[int, int, float]], target: float) -> dict[int, int]:
+    whole, rest = divmod(target, sum(size for _, size, _ in rows))
+    scale = rest / sum(size * math.log1p(size) for _, size, _ in rows)
+
+    def rank(size: int, draw: float) -> float:
+        inclusion = min(scale * math.log1p(size), 1)
+        return draw / (1 - draw) * (1 - inclusion) / inclusion
+
+    copies, taken = {}, 0
+    for doc_id, size, _ in sorted(rows, key=lambda one: rank(*one[1:])):
+        copies[doc_id] = int(whole) + (taken + size / 2 <= rest)
+        taken += size
+    return copies
+
+
+def test_the_chosen_documents_are_those_of_a_plain_pareto_sample(either_spark):
+    rng, shares = random.Random(1), {"a": 1.0, "b": 2.0, "c": 4.0}
+    rows = [(at, rng.randint(1, 200), rng.choice("aabbc")) for at in range(600)]
+    docs = sized(either_spark, rows)
+    hashes = dict(docs.select("doc_id", F.xxhash64(F.lit(0), "doc_id", "text")).collect())
+    draws = {doc_id: (value % 2**64 // 2**12 + 0.5) / 2**52 for doc_id, value in hashes.items()}
+
+    expected, n_words = {}, sum(size for _, size, _ in rows)
+    for source, weight in shares.items():
+        own = [(doc_id, size, draws[doc_id]) for doc_id, size, name in rows if name == source]
+        expected |= plain_pareto_copies(own, n_words * weight / sum(shares.values()))
+    allocated = mixing.allocate(docs, frame(either_spark, shares.items(), WEIGHTS))
+    assert set(expected.values()) == {0, 1, 2, 3}
+    assert_rows(allocated.select("doc_id", "copies"), expected.items())
+
+
 def test_the_mix_repeats_whole_rows_as_allocated_and_takes_odd_rows(spark):
     rows = [(1, None, None, "a"), (2, " \t", None, "a"), (None, "x\xa0y\x0bz", None, "a")]
     rows += [(3, "twice", None, "a")] * 2 + [(4, "w " * 300_000, None, "unweighted")]

@@ -44,7 +44,7 @@ def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, corpus):
     assert_rows(corpus_pipeline.run(spark, corpus), mixed)
 
 
-def test_a_task_has_one_python_worker_at_most_and_gives_it_small_batches(spark, corpus, monkeypatch):
+def test_a_task_has_one_python_worker_at_most_and_small_batches(spark, corpus, monkeypatch):
     docs = materialize(documents(spark, [*CLEAN, *sum(PLANTED.values(), []), LEAKY]))
     steps, write = [], DataFrameWriter.parquet
 

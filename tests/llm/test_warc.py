@@ -3,11 +3,13 @@
 import base64
 import gzip
 import hashlib
+import itertools
 import json
 import random
 import tracemalloc
 import uuid
 import zlib
+from encodings.aliases import aliases
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -272,6 +274,14 @@ def test_no_junk_fails_the_job(spark):
     assert converted == {number for number, reason in described.items() if reason is None}
 
 
+def test_no_charset_fails_on_random_bytes():
+    rng, marks = random.Random(3), [b"\x1b.J\x1bN!", b"\x1b$", b"\x1b(((((((((", b"\xff\xfe"]
+    for charset, _ in itertools.product(sorted(set(aliases.values())), range(50)):
+        pieces = [rng.choice([*marks, rng.randbytes(9)]) for _ in range(6)]
+        text = "".join(payloads.decoded_pieces(iter(pieces), f"text/html; charset={charset}"))
+        assert text.encode().decode() == text
+
+
 def test_a_long_text_is_written_whole_in_segments(spark, tmp_path):
     lines = [f"{at} {'é' * 1_000}" for at in range(10_000)]
     body = gzip.compress(("<p>".join(lines) + "<a href=last>").encode())
