@@ -24,6 +24,9 @@ ROWS_PER_BLOCK = 2_500
 _ITEMS_PER_CENTRE = 16
 _FIT_PASSES = 8
 
+# So many vectors are compared with all centres at a time.
+_ROWS_AT_ONCE = 1_000
+
 
 @dataclass(frozen=True)
 class Cells:
@@ -39,7 +42,7 @@ class Cells:
         centres = sample[: max(1, min(math.isqrt(n_items), len(sample) // _ITEMS_PER_CENTRE))]
         for _ in range(_FIT_PASSES):
             sums = np.zeros_like(centres)
-            for block in np.split(sample, range(ROWS_PER_BLOCK, len(sample), ROWS_PER_BLOCK)):
+            for block in np.split(sample, range(_ROWS_AT_ONCE, len(sample), _ROWS_AT_ONCE)):
                 np.add.at(sums, (block @ centres.T).argmax(axis=1), block)
             lengths = np.linalg.norm(sums, axis=1, keepdims=True)
             centres = np.divide(sums, lengths, out=centres.copy(), where=lengths > 0)
@@ -51,9 +54,10 @@ class Cells:
 
         @F.arrow_udf("array<int>")
         def nearest_cells(vectors: pa.Array) -> pa.Array:
-            distances = -(vectors.flatten().to_numpy().reshape(len(vectors), -1) @ centres.T)
-            cells = np.argpartition(distances, n_cells - 1, axis=1)[:, :n_cells]
-            return pa.array(list(cells), pa.list_(pa.int32()))
+            matrix, cells = vectors.flatten().to_numpy().reshape(len(vectors), -1), []
+            for block in np.split(matrix, range(_ROWS_AT_ONCE, len(matrix), _ROWS_AT_ONCE)):
+                cells += np.argpartition(-block @ centres.T, n_cells - 1)[:, :n_cells].tolist()
+            return pa.array(cells, pa.list_(pa.int32()))
 
         return nearest_cells("vector")
 
@@ -122,15 +126,12 @@ def _search(seekers: DataFrame, items: DataFrame, k: int, rows_per_block: int) -
         for kind, own in offered.sort_values("token").groupby("kind"):
             cosines = (matrix @ np.stack(own["vector"]).T).round(12)
             # One more than k is kept, since a seeker may be among the items.
-            best = np.argsort(-cosines, axis=1, kind="stable")[:, : k + 1]
-            nearest = {
-                "seeker": np.repeat(asking["token"].to_numpy(), best.shape[1]),
-                "item": own["token"].to_numpy()[best].ravel(),
-                "kind": kind,
-                "similarity": np.take_along_axis(cosines, best, axis=1).ravel(),
-            }
-            found.append(pd.DataFrame(nearest))
-        return pd.concat(found)
+            for _ in range(min(k + 1, len(own))):
+                best = np.arange(len(asking)), cosines.argmax(axis=1)
+                names = asking["token"].to_numpy(), own["token"].to_numpy()[best[1]]
+                found.append([*names, np.full(len(asking), kind), cosines[best]])
+                cosines[best] = -np.inf
+        return pd.DataFrame(dict(enumerate(map(np.concatenate, zip(*found)))))
 
     columns = ("cell", "token", "vector")
     found = (

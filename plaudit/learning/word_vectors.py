@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from plaudit.learning.cells import ROWS_PER_BLOCK, Cells, exact_neighbours, indexed_neighbours
 from plaudit.learning.evaluation import Evaluated, leaves_only_its_rows
 from plaudit.operators.tokens import remove_stopwords, tokenize
-from plaudit.plans.sizing import use_all_cores
 from plaudit.plans.vectors import leading_axes, sum_over_batches
 from plaudit.plans.workspace import leaves_one_table, materialize, materialize_counted
 
@@ -41,30 +40,39 @@ def word_vectors(
     if len(context_totals) < 2:
         return meetings.selectExpr("token", "array(1D) AS vector")
 
-    profiles = _profiles(meetings, context_totals)
-    vector = _principal_components(profiles, len(context_totals), n_dimensions)
-    return profiles.select("token", vector.alias("vector"))
+    met = F.collect_list(F.struct("context", "n")).alias("met")
+    words = materialize(meetings.groupBy("token").agg(met))
+    totals = np.array([context_totals.get(context, 0) for context in range(n_contexts)])
+    vector = _principal_components(words, totals / totals.sum(), n_dimensions)
+    return words.select("token", vector.alias("vector"))
 
 
-def _principal_components(profiles: DataFrame, width: int, n_dimensions: int) -> Column:
+def _principal_components(words: DataFrame, shares: np.ndarray, n_dimensions: int) -> Column:
     """Spark sums the moments of the profiles, and only their small covariance is decomposed."""
 
+    def profiles(met: pa.Array) -> np.ndarray:
+        """For each word (row), the Pearson residual of its meetings with every context."""
+        counts = np.zeros((len(met), len(shares)))
+        contexts, n = met.flatten().flatten()
+        counts[met.value_parent_indices(), contexts] = n
+        expected = np.outer(counts.sum(axis=1), shares)
+        return (counts - expected) / np.sqrt(np.where(shares > 0, expected, 1))
+
     def moments(batch: pa.RecordBatch) -> np.ndarray:
-        values = batch["profile"].flatten().to_numpy().reshape(-1, width)
-        with_ones = np.hstack([values, np.ones((len(values), 1))])
+        with_ones = np.hstack([profiles(batch["met"]), np.ones((len(batch), 1))])
         return with_ones.T @ with_ones
 
-    summed = sum_over_batches(profiles.select("profile"), moments, np.zeros((width + 1, width + 1)))
+    summed = sum_over_batches(words.select("met"), moments, np.zeros((len(shares) + 1,) * 2))
     products, sums, n_words = summed[:-1, :-1], summed[-1, :-1], summed[-1, -1]
     axes = leading_axes(products - np.outer(sums, sums) / n_words, n_dimensions)
 
     @F.arrow_udf("array<double>")
-    def reduced(batch: pa.Array) -> pa.Array:
-        vectors = batch.flatten().to_numpy().reshape(-1, width) @ axes
+    def reduced(met: pa.Array) -> pa.Array:
+        vectors = profiles(met) @ axes
         lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
         return pa.array(list(vectors / np.where(lengths > 0, lengths, 1)), pa.list_(pa.float64()))
 
-    return reduced("profile")
+    return reduced("met")
 
 
 def _meetings(tokenized: DataFrame, n_contexts: int, window: int) -> DataFrame:
@@ -81,22 +89,6 @@ def _meetings(tokenized: DataFrame, n_contexts: int, window: int) -> DataFrame:
     )
 
 
-def _profiles(meetings: DataFrame, context_totals: dict[int, int]) -> DataFrame:
-    """Per token, the Pearson residual of its meetings with every context."""
-    grand_total = sum(context_totals.values())
-    shares = ", ".join(
-        f"struct({context} AS context, {total / grand_total!r}D AS share)"
-        for context, total in sorted(context_totals.items())
-    )
-    residuals = f"""transform(array({shares}),
-        usual -> (coalesce(met[usual.context], 0) - n * usual.share) / sqrt(n * usual.share))"""
-    sparse = meetings.groupBy("token").agg(
-        F.sum("n").alias("n"), F.expr("map_from_entries(collect_list(struct(context, n))) AS met")
-    )
-    profile = F.expr(residuals).alias("profile")
-    return materialize(use_all_cores(materialize(sparse)).select("token", profile))
-
-
 @leaves_only_its_rows
 def similar_words(
     vectors: DataFrame,
