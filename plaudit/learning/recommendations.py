@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from plaudit.learning.evaluation import Evaluated, leaves_only_its_rows
 from plaudit.plans.ranking import join_leading, rank_all, top_k_per_group
 from plaudit.plans.skew import SaltedSide, skew_join
-from plaudit.plans.workspace import leaves_one_table, materialize, materialize_measured
+from plaudit.plans.workspace import discard, leaves_one_table, materialize, materialize_measured
 
 _PAIR = ["user_id", "business_id"]
 
@@ -81,8 +81,11 @@ def _user_groups(history: DataFrame, n_visits: int) -> DataFrame:
         sides[taker] = SaltedSide(materialize(skew_join(history, counts, taker)), giver)
 
     labels = history.select("business_id").distinct().withColumn("label", F.xxhash64("business_id"))
+    votes = labels
     for taker in (_PAIR * _GROUPING_PASSES)[:-1]:
+        earlier = votes
         votes = materialize(sides[taker].join(labels).groupBy(taker, "n_visits", "label").count())
+        discard(earlier)
         sizes = votes.groupBy("label").agg(F.sum("count").alias("group_visits"))
         # Rounding turns near ties into ties, which the larger group wins, so that groups grow fast.
         excess = F.expr(f"rint(count - {_RESOLUTION} * n_visits * (group_visits / {n_visits}))")

@@ -46,6 +46,7 @@ class AppendTable:
         self._schema = StructType.fromDDL(schema)
         self._partition_by = partition_by
         self._batches: list[str] = []
+        self._listed: list[dict[int, str]] = []
 
     def labels(self) -> list[str]:
         """The labels of the stored batches, oldest first."""
@@ -74,8 +75,8 @@ class AppendTable:
         """The rows of all batches, or only those of some partitions."""
         if partitions is None:
             return self.scan(self._finished())
-        batches = map(self.partitions, self._finished())
-        return self.scan(own[at] for own in batches for at in own.keys() & set(partitions))
+        self._listed += map(self.partitions, self._finished()[len(self._listed) :])
+        return self.scan(own[at] for own in self._listed for at in own.keys() & set(partitions))
 
     def scan(self, folders: Iterable[str]) -> DataFrame:
         """The rows in some of the table's folders."""
@@ -111,8 +112,8 @@ class BucketedTable:
     The buckets double in number whenever they outgrow ``spark.plaudit.bucketBytes``. While there
     are ``n``, they are numbered from ``n`` on.
 
-    A replaced folder is left to its readers until the next merge. Then it is removed, but only if
-    this object wrote it.
+    The object sees the table as it was opened, with its own merges. A replaced folder is left to
+    its readers until the next merge. Then it is removed, but only if this object wrote it.
     """
 
     def __init__(

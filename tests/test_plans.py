@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from plaudit.plans import fixed_point, ranking, skew, workspace
 from plaudit.plans.sizing import can_broadcast, use_all_cores
+from plaudit.plans.vectors import sum_over_batches
 from plaudit.queries import catalog
 from tests.support import assert_rows, frame, settings
 
@@ -173,3 +174,13 @@ def test_queries_that_need_no_text_do_not_read_it(spark, data_root, name):
     plan = plan_of(catalog()[name](spark, str(data_root / "sf0.01")))
     read = re.findall(r"ReadSchema: (\S+)", plan)
     assert read and not any("review_text" in schema for schema in read)
+
+
+@pytest.mark.parametrize("n_rows", [0, 30_000])
+def test_arrays_are_summed_over_all_batches_and_tasks(either_spark, n_rows):
+    def counts(batch):
+        return np.bincount(batch["id"].to_numpy() ** 2 % 2_500, minlength=2_500).reshape(50, 50)
+
+    rows = either_spark.range(n_rows, numPartitions=2)
+    found = sum_over_batches(rows, counts, np.zeros((50, 50), dtype=np.int64))
+    assert (found.ravel() == np.bincount(np.arange(n_rows) ** 2 % 2_500, minlength=2_500)).all()
