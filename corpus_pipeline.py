@@ -2,8 +2,10 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, works on everything that the stage before it kept, and
 is written as Parquet before the next one starts. Extra columns pass through every stage, nulls in
-any column are allowed, and an empty table stays empty. With ``spark.plaudit.ledger.dir`` set, a
-later run searches only its new texts for secrets.
+any column are allowed, texts of any length are read whole, and an empty table stays empty. With
+``spark.plaudit.ledger.dir`` set, a later run searches only its new texts for secrets.
+
+A stage finishes its Python work before it returns, so writing its rows needs no Python worker.
 
     spark-submit corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER
 """
@@ -24,29 +26,46 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop texts that fit no language of the corpus, as null and letterless ones never do.
 
     The languages are learned from the rows that have a ``lang``. A row without one is judged by its
-    text like any other.
+    text like any other. Repeated rows count again in the models, and stay or go together. Of tied
+    languages the first by name judges.
     """
     return language.keep_known_languages(docs, language.fit_languages(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of each group whose shingles agree to 80%."""
+    """Keep one row, that with the smallest id, of each group whose shingles agree to 80%.
+
+    A pair at exactly 80% is linked, a null id sorts last, and of repeated rows one stays. Null,
+    empty and blank texts resemble nothing, and all stay.
+    """
     return minhash.drop_near_duplicates(docs, threshold=0.8, shingle_words=5)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold half or more of an item of the folder's benchmark."""
+    """Drop documents that hold half or more of an item of the folder's benchmark.
+
+    Exactly half is enough, anywhere in a text however long. Null and empty texts stay, and repeated
+    rows stay or go together.
+    """
     return decontamination.decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each secret by a marker, and make ``n_chars`` the length of the text that remains."""
+    """Replace each secret by a marker, and make ``n_chars`` the length of the text that remains.
+
+    Every row stays. Overlapping secrets become one marker, a null text stays null, and repeated
+    texts are scanned once and all redacted.
+    """
     redacted = configured_ledger(spark).redact(docs)
     return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw as many words as there are, by source weight. ``copy`` numbers a document's repeats."""
+    """Draw as many words as there are, by source weight. ``copy`` numbers a document's repeats.
+
+    Null is a source like any other, and a text without words is never drawn. A long text is taken
+    whole or not at all. Repeated rows tie in the draw, and are taken together.
+    """
     return mixing.mix(docs, mixing.repeating_weights(docs, SOURCE_WEIGHTS))
 
 
