@@ -38,8 +38,9 @@ def append_enriched_reviews(
         scored = materialize(scorer.score(decode_reviews(batch), keep).distinct())
         period = F.coalesce(period_of("review_ts"), F.lit(_UNDATED)).alias("period")
         known = table.read([row.period for row in scored.select(period).distinct().collect()])
-        named = skew_join(scored, names, "business_id", "left")
-        new = named.join(known.select("digest"), "digest", "left_anti")
+        # This way round, a small batch is broadcast and the stored digests are not shuffled.
+        copies = known.select("digest").join(scored, "digest", "left_semi")
+        new = skew_join(scored, names, "business_id", "left").join(copies, "digest", "left_anti")
         table.append(label, new.select("*", period).hint("rebalance", "period"))
 
     digested = raw_reviews.withColumn("digest", row_digest(schemas.REVIEW_COLUMNS))

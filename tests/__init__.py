@@ -1,0 +1,4 @@
+import os
+
+# Local Spark keeps all cores busy, and numpy's own threads would only spin beside it.
+os.environ.setdefault("OPENBLAS_NUM_THREADS", "1")
