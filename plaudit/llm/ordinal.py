@@ -5,6 +5,7 @@ only vectors as long as the model, and takes limited-memory BFGS steps (Nocedal,
 Quasi-Newton Matrices with Limited Storage", 1980).
 """
 
+import math
 from collections import deque
 from collections.abc import Callable, Sequence
 from functools import partial
@@ -14,10 +15,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from plaudit.llm.words import Lists
+from plaudit.plans.sizing import estimated_bytes
 from plaudit.plans.vectors import sum_over_batches
+from plaudit.plans.workspace import discard, materialize
 
 CELLS = "array<struct<window: long, column: long, value: double>>"
 
+_BYTES_PER_TASK = 1 << 20
 _MAX_PASSES = 60
 _REMEMBERED_STEPS = 10
 
@@ -34,6 +38,10 @@ def fit_cumulative_link(
     their sparse features. All ranks from 0 on must occur, and at least two. The parameters are the
     weights, the first threshold and the logs of the gaps, which keeps the thresholds ordered.
     """
+    # Every pass starts all tasks anew, so their number follows the examples and not the corpus.
+    n_tasks = math.ceil(estimated_bytes(examples) / _BYTES_PER_TASK)
+    gathered = materialize(examples.repartition(n_tasks))
+    examples = gathered.coalesce(n_tasks)
     n_with_rank = [n for _, n in sorted(examples.groupBy("rank").count().collect())]
     below = np.cumsum(n_with_rank)[:-1] / sum(n_with_rank)
     usual = np.log(below / (1 - below))
@@ -47,6 +55,7 @@ def fit_cumulative_link(
         return loss + ridge @ parameters**2 / 2, slope + ridge * parameters, curvature + ridge
 
     weights, spacing = np.split(_minimum(evaluate, start), [n_weights])
+    discard(gathered)
     return weights, _thresholds(spacing)
 
 
@@ -103,7 +112,7 @@ def _minimum(evaluate: Callable, point: np.ndarray) -> np.ndarray:
     history, length = deque(maxlen=_REMEMBERED_STEPS), 1.0
     loss, slope, curvature = evaluate(point)
     for _ in range(_MAX_PASSES):
-        step = -length * _newton_step(slope, curvature, history)
+        step = -length * _newton_step(slope, _rescaled(curvature, history), history)
         promised = -slope @ step
         if promised <= _TOLERANCE * loss:
             return point + step
@@ -117,10 +126,19 @@ def _minimum(evaluate: Callable, point: np.ndarray) -> np.ndarray:
     return point
 
 
+def _rescaled(curvature: np.ndarray, history: Sequence) -> np.ndarray:
+    """Positive curvatures, as large overall as the last step found them to be."""
+    curvature = np.maximum(curvature, 1e-6)
+    if not history:
+        return curvature
+    step, change = history[-1]
+    return curvature * (change @ (change / curvature)) / (step @ change)
+
+
 def _newton_step(slope: np.ndarray, curvature: np.ndarray, history: Sequence) -> np.ndarray:
     """The slope over the curvature, corrected by how the slope changed along earlier steps."""
     if not history:
-        return slope / np.maximum(curvature, 1e-6)
+        return slope / curvature
     *earlier, (step, change) = history
     share = step @ slope / (step @ change)
     rest = _newton_step(slope - share * change, curvature, earlier)
