@@ -15,6 +15,8 @@ from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,8 +54,8 @@ class Format:
     """One kind of value.
 
     ``shape`` depends only on which characters are digits or letters, so a pseudonym is found just
-    as its value was. It is tried only where ``opening`` holds. ``write`` puts permuted symbols back
-    into the layout of the original value.
+    as its value was. It is tried only where ``opening`` holds, and may be left out for a text that
+    lacks its ``marker``. ``write`` puts permuted symbols back into the layout of the value.
     """
 
     kind: str
@@ -63,6 +65,7 @@ class Format:
     radices: Callable[[Column], Column]
     write: Callable[[Column, Column], Column]
     opening: str = _NUMBER_START
+    marker: str = ""
 
 
 def _with(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -280,6 +283,7 @@ EMAIL = Format(
     lambda value: _mailbox_places(value)["radix"],
     _write_mailbox,
     opening="",
+    marker="@",
 )
 CARD = _card_format("card", lambda digits: _luhn_remainder(digits) == 0)
 
@@ -375,6 +379,15 @@ def _search_pattern(formats: Sequence[Format]) -> str:
     return "|".join(f"{opening}(?:{'|'.join(own)})" for opening, own in shapes.items())
 
 
+def _matches(text: Column, formats: Sequence[Format]) -> Column:
+    """Most texts have no marker, and are searched for the other shapes alone."""
+    markers = (text.contains(form.marker) for form in formats if form.marker)
+    others = [form for form in formats if not form.marker]
+    usual = _all(text, _search_pattern(others)) if others else F.array()
+    has_marker = reduce(or_, markers, F.lit(False))
+    return F.when(has_marker, _all(text, _search_pattern(formats))).otherwise(usual)
+
+
 def _rewrite(docs: DataFrame, key: str, formats: Sequence[Format], direction: int) -> DataFrame:
     if not key or not formats:
         raise ValueError("pseudonyms need a key and at least one format")
@@ -406,7 +419,7 @@ def _rewrite(docs: DataFrame, key: str, formats: Sequence[Format], direction: in
 
     text, found = F.col("row.text").cast("string"), F.col("found")
     matches = F.transform(
-        _all(F.coalesce(text, F.lit("")), pattern),
+        _matches(F.coalesce(text, F.lit("")), formats),
         lambda value: _with(parse(value), lambda reading: replace(value, reading)),
     )
     rewritten = F.when(F.size(found) > 0, _refill(text, pattern, found["value"])).otherwise(text)
