@@ -9,6 +9,7 @@ from plaudit.filesystem import require_absent
 from plaudit.jobs.exports import export_top_reviewers
 from plaudit.operators.coverage import reviews_with_business
 from plaudit.plans.concurrency import run_together
+from plaudit.plans.sizing import can_broadcast
 from plaudit.plans.workspace import materialize_counted
 from plaudit.sources import exports
 from plaudit.sources.sinks import write_delimited
@@ -50,9 +51,11 @@ def run_join_job(
 def _sample(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
     """Some joined rows, without shuffling any review text as a limit on the whole join would.
 
-    The businesses of the first reviews are nearly always enough. Only if too few of these are in
-    the catalog are the keys of all reviews looked at.
+    Of a catalog too large to broadcast, the businesses of the first reviews are nearly always
+    enough. Only if too few of these are in it are the keys of all reviews looked at.
     """
+    if can_broadcast(businesses):
+        return reviews.join(F.broadcast(businesses), "business_id").limit(SAMPLE_ROWS)
 
     def joined_for(keys: DataFrame) -> DataFrame:
         # Every reviewed business gives at least one row.

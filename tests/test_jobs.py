@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from plaudit.cli import main
+from plaudit.jobs.join import run_join_job
 from plaudit.sources import exports, sinks, word_lists
 from tests import examples
 from tests.support import assert_rows, frame, settings, write_dataset, written_lines
@@ -207,12 +208,13 @@ def test_a_single_file_is_joined_from_parts_sorted_in_parallel(
     assert min(n_parts[:2]) > 1 and (tmp_path / "table" / "_SUCCESS").exists()
 
 
-def test_the_sample_is_full_even_if_the_first_reviews_are_of_unknown_businesses(tmp_path):
+@pytest.mark.parametrize("first_known", [0, 2_850])
+def test_the_sample_is_full_wherever_the_known_businesses_start(large_spark, tmp_path, first_known):
     reviews = [(f"r{at}", "u", f"b{at}", None, None) for at in range(3_000)]
-    known = [(f"b{at}", *[None] * 10) for at in range(2_850, 3_000)]
+    known = [(f"b{at}", *[None] * 10) for at in range(first_known, 3_000)]
     data = write_dataset(tmp_path / "data", reviews=reviews, businesses=known)
-    paths = (f"--{name}={data}/{name}.parquet" for name in ("reviews", "businesses"))
-    main(["join", *paths, f"--output={tmp_path}/out"])
+    paths = (f"{data}/{name}.parquet" for name in ("reviews", "businesses"))
+    run_join_job(large_spark, *paths, f"{tmp_path}/out")
     assert [len(part) for part in written_lines(tmp_path / "out" / "sample")] == [100]
 
 
