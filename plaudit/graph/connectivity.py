@@ -14,6 +14,7 @@ from plaudit.plans.workspace import (
     materialize,
     materialize_counted,
     materialize_measured,
+    read_together,
 )
 
 _STEPS_PER_JOB = 3
@@ -85,32 +86,45 @@ def hops_from(sources: DataFrame, edges: DataFrame) -> DataFrame:
     Sources and all users with a friend get a row, with nulls if they cannot be reached. A chain
     counts as one link of its length, so the search only has to step from junction to junction. It
     takes several steps per job, and only users whose route has just improved pass it on.
+
+    A job shuffles only the users near the frontier. One whose friends all lie behind the nearest
+    improved route can never be offered another, and stays in the table that holds it (Korf and
+    others, "Frontier Search", 2005).
     """
     routes = materialize(
         sources.selectExpr(
-            "user_id AS node", "struct(0L AS hops, user_id AS source) AS route", "true AS is_new"
+            "user_id AS node",
+            "struct(0L AS hops, user_id AS source) AS route",
+            "true AS is_new",
+            "0L AS reach",
         )
     )
     links = follow_chains(materialize(both_ways(friend_pairs(edges)).toDF("src", "dst")), routes)
+    frontier, tables = F.expr("min(route.hops) FILTER (WHERE is_new)"), []
     with pinned(links.where("dst IS NOT NULL"), "dst") as by_far_end:
-        n_new = 1
-        while n_new:
-            longer = routes
+        while True:
             for _ in range(_STEPS_PER_JOB):
-                longer = _one_step_further(longer, by_far_end)
-            longer, measured = materialize_measured(longer, n_new=F.count_if("is_new"))
-            discard(routes)
-            routes, n_new = longer, measured["n_new"]
-    users = links.selectExpr("src AS node").distinct()
-    return users.join(routes, "node", "full").selectExpr(
-        "node AS user_id", "int(route.hops) AS hops", "route.source AS nearest_source"
+                routes = _one_step_further(routes, by_far_end)
+            table, measured = materialize_measured(routes, frontier=frontier)
+            tables.append(table)
+            if measured["frontier"] is None:
+                break
+            routes = table.where(F.col("is_new") | (F.col("reach") >= measured["frontier"]))
+    return (
+        read_together(tables)
+        .unionByName(links.selectExpr("src AS node"), allowMissingColumns=True)
+        .groupBy("node")
+        .agg(F.min("route").alias("route"))
+        .selectExpr("node AS user_id", "int(route.hops) AS hops", "route.source AS nearest_source")
     )
 
 
 def _one_step_further(routes: DataFrame, by_far_end: SaltedSide) -> DataFrame:
+    """Each node's best ``route``, and as its ``reach`` the most hops it has offered a friend."""
     passed_on = by_far_end.join(routes.where("is_new").selectExpr("node AS dst", "route"))
     offers = passed_on.selectExpr(
-        "src", "struct(route.hops + length AS hops, route.source)", "true"
+        """stack(2, src, struct(route.hops + length AS hops, route.source), true, 0L,
+                    dst, route, false, route.hops + length)"""
     )
     # The filter, which the next step's join would add on one side only, lets both share a shuffle.
     return (
@@ -118,6 +132,6 @@ def _one_step_further(routes: DataFrame, by_far_end: SaltedSide) -> DataFrame:
         .union(offers)
         .where("node IS NOT NULL")
         .groupBy("node")
-        .agg(F.min(F.struct("route", "is_new")).alias("best"))
-        .select("node", "best.*")
+        .agg(F.min(F.struct("route", "is_new")).alias("best"), F.max("reach").alias("reach"))
+        .select("node", "best.*", "reach")
     )

@@ -129,23 +129,56 @@ def test_core_numbers_of_long_chains_take_few_jobs(spark, tmp_path):
     assert 0 < len(jobs) < 200
 
 
-def test_hops_along_long_chains_take_few_jobs(spark):
-    edges, sources = chained_edges(), ["3", "901"]
+def plain_hops(sources: list[str], edges: list[tuple[str, str]]) -> list[tuple]:
+    """Each user's hops and nearest source, by a search that goes level by level."""
     expected, level = {}, {source: (0, source) for source in sources}
     while level:
         expected |= level
         steps = [(b, a) for edge in edges for a, b in (edge, edge[::-1]) if a in level]
         routes = [((level[a][0] + 1, level[a][1]), b) for b, a in steps if b not in expected]
         level = {user: route for route, user in sorted(routes, reverse=True)}
+    users = {user for edge in edges for user in edge}.union(sources)
+    return [(user, *expected.get(user, (None, None))) for user in users]
+
+
+def hops(spark, sources: list[str], edges: list[tuple[str, str]]):
+    starts = frame(spark, zip(sources), "user_id string")
+    return connectivity.hops_from(starts, frame(spark, edges, schemas.FRIENDSHIPS))
+
+
+def test_hops_along_long_chains_take_few_jobs(spark):
+    edges, sources = chained_edges(), ["3", "901"]
     with recorded_jobs(spark) as jobs:
-        found = connectivity.hops_from(
-            frame(spark, zip(sources), "user_id string"), frame(spark, edges, schemas.FRIENDSHIPS)
-        )
-    users = {user for edge in edges for user in edge}
-    assert_rows(found, [(user, *expected.get(user, (None, None))) for user in users])
+        found = hops(spark, sources, edges)
+    assert_rows(found, plain_hops(sources, edges))
     assert 0 < len(jobs) < 150
 
 
+def test_hops_are_exact_where_many_short_links_beat_a_long_one(either_spark):
+    rng, inner = random.Random(4), itertools.count(1000)
+    pairs = [(at, at + step) for at in range(24) for step in (1, 2)]
+    for _ in range(8):
+        start, end = rng.sample(range(26), 2)
+        pairs += itertools.pairwise([start, *itertools.islice(inner, rng.randint(3, 20)), end])
+    edges, sources = [(str(a), str(b)) for a, b in pairs], ["0", "1001"]
+    assert_rows(hops(either_spark, sources, edges), plain_hops(sources, edges))
+
+
+def test_users_far_behind_the_frontier_are_not_carried_along(spark, monkeypatch):
+    sizes, materialize_measured = [], connectivity.materialize_measured
+
+    def counting(rows, **measures):
+        table, measured = materialize_measured(rows, **measures)
+        sizes.append(table.count())
+        return table, measured
+
+    monkeypatch.setattr(connectivity, "materialize_measured", counting)
+    band = [(at, at + step) for at in range(24) for step in (1, 2)]
+    edges = [(str(a), str(b)) for a, b in (*band, *((0, leaf) for leaf in range(100, 600)))]
+    assert_rows(hops(spark, ["0"], edges), plain_hops(["0"], edges))
+    assert sizes[0] > 500 and len(sizes) > 3 and max(sizes[1:]) < 15
+
+
 def test_hops_prefer_the_smaller_of_equally_near_sources(spark):
     edges = frame(spark, map(tuple, "zm am mn xy".split()), schemas.FRIENDSHIPS)
     sources = frame(spark, [("z",), ("a",), ("q",)], "user_id string")
