@@ -6,6 +6,7 @@ these signatures describe a page's story and not its frame (Theobald, Siddharth
 stretches with few anchors are covered word by word, since they may be all that a page has to say.
 """
 
+import hashlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from plaudit.llm import linking
 from plaudit.llm.corpus import frugal_steps, text_hash, whole_text
 from plaudit.llm.pruned_jaccard import link_similar_sets
-from plaudit.llm.words import Lists, mix, plain_words, slices, window_hashes
+from plaudit.llm.words import Lists, mix, plain_words, slices, unpack, window_hashes
 from plaudit.plans.workspace import leaves_one_table, materialize
 
 # Articles and auxiliary verbs of English, French, German and Spanish.
@@ -73,16 +74,12 @@ def fingerprint(text: str = "text", scheme: SpotSigs = SpotSigs()) -> Column:
     Case and punctuation do not count. A text without words has one signature, the hash of all its
     characters, so no set is empty. Null is the empty text.
     """
-    anchors = _word_hashes(scheme.anchors)
-    skipped = _word_hashes([*scheme.anchors, *scheme.stop_words])
 
     @F.arrow_udf("binary")
     def spot_signatures(texts: pa.Array) -> pa.Array:
-        pieces = (plain_words(texts[part]).hashes for part in slices(texts))
-        return pa.concat_arrays([_spots(words, anchors, skipped, scheme) for words in pieces])
+        return _fingerprints(texts, scheme)
 
-    wordless = F.unhex(F.substring(F.md5(whole_text(text)), 1, 16))
-    return F.coalesce(spot_signatures(whole_text(text)), wordless)
+    return spot_signatures(whole_text(text))
 
 
 def likeness(left: Column | str, right: Column | str) -> Column:
@@ -91,6 +88,30 @@ def likeness(left: Column | str, right: Column | str) -> Column:
     return shared / ((F.length(left) + F.length(right)) / 8 - shared)
 
 
+def compare(text: str, others: Sequence[str], scheme: SpotSigs = SpotSigs()) -> Column:
+    """A struct with the ``fingerprints`` of some text columns, and the first one's ``likenesses``.
+
+    ``fingerprints`` lists that of ``text`` and then those of ``others``. ``likenesses`` has a value
+    for each of ``others``. They equal those of ``fingerprint`` and ``likeness``, but take one
+    Python worker, and a text in several rows or columns of a batch is fingerprinted once.
+    """
+
+    @F.arrow_udf("fingerprints array<binary>, likenesses array<double>")
+    def compare_signatures(*columns: pa.Array) -> pa.Array:
+        coded = pa.chunked_array(columns).dictionary_encode().combine_chunks()
+        distinct = _fingerprints(coded.dictionary, scheme).to_pylist()
+        places = coded.indices.to_numpy().reshape(len(columns), -1).T
+        rows = [[distinct[at] for at in row] for row in places.tolist()]
+        likenesses = [[_jaccard(own, other) for other in rest] for own, *rest in rows]
+        fields = {
+            "fingerprints": pa.array(rows, pa.list_(pa.binary())),
+            "likenesses": pa.array(likenesses, pa.list_(pa.float64())),
+        }
+        return pa.record_batch(fields).to_struct_array()
+
+    return compare_signatures(*map(whole_text, [text, *others]))
+
+
 def similar_documents(
     docs: DataFrame, threshold: float = 0.7, scheme: SpotSigs = SpotSigs()
 ) -> DataFrame:
@@ -130,6 +151,22 @@ def _classes(docs: DataFrame, threshold: float, scheme: SpotSigs) -> DataFrame:
     )
 
 
+def _fingerprints(texts: pa.Array, scheme: SpotSigs) -> pa.Array:
+    anchors = _word_hashes(scheme.anchors)
+    skipped = _word_hashes([*scheme.anchors, *scheme.stop_words])
+    pieces = (plain_words(texts[part]).hashes for part in slices(texts))
+    found = pa.concat_arrays([_spots(words, anchors, skipped, scheme) for words in pieces])
+    wordless = texts.filter(found.is_null()).to_pylist()
+    hashes = [hashlib.md5(text.encode(), usedforsecurity=False).digest()[:8] for text in wordless]
+    return pc.replace_with_mask(found, found.is_null(), pa.array(hashes, pa.binary()))
+
+
+def _jaccard(one: bytes, other: bytes) -> float:
+    merged = np.sort(unpack(one + other), kind="stable")
+    n_shared = np.count_nonzero(merged[1:] == merged[:-1])
+    return n_shared / (len(merged) - n_shared)
+
+
 def _word_hashes(words: Sequence[str]) -> pa.Array:
     return pa.array(plain_words(pa.array([" ".join(words)])).hashes.values)
 

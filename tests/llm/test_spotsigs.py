@@ -8,7 +8,14 @@ import pytest
 
 from plaudit.llm import spotsigs
 from plaudit.llm.pruned_jaccard import partition_starts
-from tests.llm.samples import documents, edited, jaccard_classes, prose
+from tests.llm.samples import (
+    documents,
+    edited,
+    jaccard_classes,
+    plan_of,
+    prose,
+    python_workers_per_task,
+)
 from tests.support import assert_rows, frame
 
 STORY = prose("story", 120)
@@ -74,6 +81,22 @@ def test_frames_and_style_do_not_count_and_texts_without_anchors_still_differ(sp
     assert likenesses(spark, pairs) == list(pairs.values())
 
 
+def test_comparing_in_one_step_equals_fingerprinting_each_column(spark):
+    texts = [STORY, edited(STORY, 1, 5), None, "", "***", "今日は晴れ", prose("long", 100_000), STORY]
+    rows = zip(texts, texts[1:] + texts[:1], reversed(texts), strict=True)
+    table = frame(spark, rows, "a string, b string, c string").coalesce(1)
+    prints = table.select("*", *(spotsigs.fingerprint(name).alias(f"of_{name}") for name in "abc"))
+    expected = prints.select("*", *(spotsigs.likeness("of_a", f"of_{name}") for name in "bc"))
+
+    compared = table.withColumn("found", spotsigs.compare("a", ["b", "c"])).selectExpr(
+        *"abc",
+        *(f"found.fingerprints[{at}]" for at in range(3)),
+        *(f"found.likenesses[{at}]" for at in range(2)),
+    )
+    assert python_workers_per_task(plan_of(compared)) == 1
+    assert_rows(compared, expected.collect())
+
+
 def test_a_shared_line_does_not_stand_for_the_whole_text(spark):
     bodies = [listing("part", 150), listing("town", 500), listing("part", 149)]
     texts = [f"{body} {FOOTER}" for body in bodies] + [bodies[0]]
