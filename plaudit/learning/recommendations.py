@@ -74,6 +74,7 @@ def _user_groups(history: DataFrame, n_visits: int) -> DataFrame:
     Users and businesses take turns to adopt the label that is most over-represented among their
     visits (Barber and Clark, "Detecting Network Communities by Propagating Labels under
     Constraints", 2009). A business that everybody visits therefore does not swallow the rest.
+    The turns end early once the users get the same votes twice, since no label can move after that.
     """
     sides = {}
     for giver, taker in (_PAIR, _PAIR[::-1]):
@@ -81,17 +82,22 @@ def _user_groups(history: DataFrame, n_visits: int) -> DataFrame:
         sides[taker] = SaltedSide(materialize(skew_join(history, counts, taker)), giver)
 
     labels = history.select("business_id").distinct().withColumn("label", F.xxhash64("business_id"))
-    votes = labels
+    votes, digests = labels, {}
     for taker in (_PAIR * _GROUPING_PASSES)[:-1]:
         earlier = votes
-        votes = materialize(sides[taker].join(labels).groupBy(taker, "n_visits", "label").count())
+        votes, measured = materialize_measured(
+            sides[taker].join(labels).groupBy(taker, "n_visits", "label").count(),
+            digest=F.bit_xor(F.xxhash64(taker, "label", "count")),
+        )
         discard(earlier)
         sizes = votes.groupBy("label").agg(F.sum("count").alias("group_visits"))
         # Rounding turns near ties into ties, which the larger group wins, so that groups grow fast.
         excess = F.expr(f"rint(count - {_RESOLUTION} * n_visits * (group_visits / {n_visits}))")
         order = [excess.desc(), F.desc("group_visits"), "label"]
         chosen = top_k_per_group(skew_join(votes, sizes, "label"), [taker], 1, order)
-        labels = chosen.select(taker, "label")
+        if taker == "user_id" and measured == digests.get(taker):
+            break
+        labels, digests[taker] = chosen.select(taker, "label"), measured
 
     users = materialize(chosen.select("user_id", "n_visits", "label"))
     groups = users.groupBy("label").agg(F.sum("n_visits").alias("group_visits"))

@@ -119,6 +119,22 @@ def test_recommendations_stay_in_the_users_town_and_ignore_later_reviews(spark):
     assert_rows(earlier.rows, result.rows.collect())
 
 
+def test_grouping_stops_once_no_label_moves(spark, monkeypatch):
+    turns, materialize_measured = [], recommendations.materialize_measured
+
+    def recording(rows, **measures):
+        if "label" in rows.columns:
+            turns.append(rows.columns[0])
+        return materialize_measured(rows, **measures)
+
+    monkeypatch.setattr(recommendations, "materialize_measured", recording)
+    visits = [("r", f"u{user}", f"b{user % 2}", None, "0") for user in range(6)]
+    dated = date_reviews(frame(spark, visits, schemas.REVIEWS))
+    found = recommendations.recommend_businesses(dated, k=1).rows.select("user_id", "business_id")
+    assert_rows(found, [(f"u{user}", f"b{1 - user % 2}") for user in range(6)])
+    assert turns == ["user_id", "business_id", "user_id"]
+
+
 @pytest.mark.slow
 def test_bias_is_resolved_under_a_flood_of_copies(either_spark, tmp_path):
     rng = random.Random(8)
