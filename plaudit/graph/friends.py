@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plaudit.functions.sketches import distinct_estimate
-from plaudit.plans.overlap import HUB_SIZE, overlap_candidates
+from plaudit.plans.overlap import overlap_candidates
 from plaudit.plans.ranking import top_k_per_group
 from plaudit.plans.skew import skew_join
 from plaudit.plans.workspace import leaves_one_table, materialize
@@ -95,19 +95,15 @@ def triangles(edges: DataFrame) -> DataFrame:
 
 
 def close_strangers(
-    edges: DataFrame, k: int, min_mutual: int = 2, hub_size: int = HUB_SIZE
+    edges: DataFrame, k: int, min_mutual: int = 2, hub_size: int | None = None
 ) -> DataFrame:
     """Users and strangers with ``min_mutual`` or more mutual friends, and both friend counts.
 
-    All such pairs with a mutual friend who is no hub are there. Of those that share only hubs,
-    all are there that can be among a user's first ``k`` by mutual friends and id.
+    All such pairs are there that can be among a user's first ``k`` by mutual friends and id.
     """
     links = materialize(both_ways(friend_pairs(edges)).toDF("item", "via"))
-    # The user and all of their friends may come before the k strangers.
-    depth = F.col("item_size") + (k + 1)
     return (
-        overlap_candidates(links, min_mutual, ["item"], depth, hub_size)
-        .join(links.toDF("item", "other"), ["item", "other"], "left_anti")
+        overlap_candidates(links, min_mutual, ["item"], k, hub_size, links.toDF("item", "other"))
         .selectExpr(
             "item AS user_id",
             "other AS candidate_id",
@@ -120,7 +116,7 @@ def close_strangers(
 
 @leaves_one_table
 def suggestions(
-    edges: DataFrame, k: int = 5, min_mutual: int = 2, hub_size: int = HUB_SIZE
+    edges: DataFrame, k: int = 5, min_mutual: int = 2, hub_size: int | None = None
 ) -> DataFrame:
     """For each user, the ``k`` strangers with most mutual friends, at least ``min_mutual``."""
     strangers = close_strangers(edges, k, min_mutual, hub_size)

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from plaudit.graph.friends import both_ways, friend_counts, friend_pairs
 from plaudit.graph.social import in_common
 from plaudit.learning.evaluation import Evaluated, leaves_only_its_rows
-from plaudit.plans.overlap import HUB_SIZE, overlap_candidates
-from plaudit.plans.ranking import join_leading, rank_all, top_k_per_group
+from plaudit.plans.overlap import overlap_candidates
+from plaudit.plans.ranking import rank_all, top_k_per_group
 from plaudit.plans.skew import skew_join
 from plaudit.plans.workspace import (
     leaves_one_table,
@@ -41,7 +41,7 @@ def predict_friendships(
     reviews: DataFrame,
     k: int = 5,
     max_examples: int = 1_000_000,
-    hub_size: int = HUB_SIZE,
+    hub_size: int | None = None,
 ) -> Evaluated:
     """The ``k`` likeliest new friends of every user with a friend, and if they ``became_friends``.
 
@@ -170,44 +170,30 @@ def _likeliest(
     intercept: float,
     weights: list[float],
     k: int,
-    hub_size: int,
+    hub_size: int | None,
 ) -> DataFrame:
     # Users are numbered in the order in which the model prefers them when all else is equal.
     preferred = [F.col("n_friends") * -weights[-1], "user_id"]
     users = rank_all(friend_counts(pairs), preferred).withColumnRenamed("rank", "item")
-    places = materialize(
-        skew_join(_places(pairs, users, visits), users, "user_id").selectExpr(
-            "item", "n_friends", "via", "startswith(via, 'f') AS is_marked"
+    places = _places(pairs, users, visits).where("via != 'w'")
+    links = materialize(
+        skew_join(places, users, "user_id").selectExpr(
+            "item", "via", "startswith(via, 'f') AS is_marked"
         )
     )
-    # The user and all of their friends may come before the k strangers.
-    depth = F.col("item_size") + (k + 1)
-    links = places.where("via != 'w'").drop("n_friends")
-    several = overlap_candidates(links, 2, ["item"], depth, hub_size).select(
-        "item", "other", "n_shared", "n_marked"
-    )
-    # Of the strangers who share just one place with a user, only its most preferred can be best.
-    others = places.selectExpr("via", "item AS other")
-    members = materialize(rank_all(others, ["other"], group=["via"]))
-    askers = places.withColumn("depth", F.col("n_friends") + (k + 1))
-    single = join_leading(askers, members, ["via"]).selectExpr(
-        "item", "other", "bigint(via != 'w')", "bigint(is_marked)"
-    )
+    as_places = users.selectExpr("concat('f', user_id) AS via", "item AS other")
+    known = materialize(skew_join(links.where("is_marked"), as_places, "via").drop("via"))
+    # All users share the world, so strangers need no other place in common.
     candidates = materialize(
-        several.union(single.where("item != other"))
-        .groupBy("item", "other")
-        .agg(
-            F.max("n_marked").alias("n_mutual"),
-            F.expr("max(n_shared - n_marked) AS n_shared_businesses"),
+        overlap_candidates(links, 0, ["item"], k, hub_size, known).selectExpr(
+            "item", "other", "n_marked AS n_mutual", "n_shared - n_marked AS n_shared_businesses"
         )
     )
-    candidates = skew_join(candidates, users.toDF("item", "user_id", "n_friends_a"), "item")
     candidates = skew_join(candidates, users.toDF("other", "friend_id", "n_friends_b"), "other")
+    candidates = candidates.join(users.toDF("item", "user_id", "n_friends_a"), "item")
 
     terms = (weight * F.expr(feature) for weight, feature in zip(weights, _FEATURES, strict=True))
-    strangers = candidates.join(both_ways(pairs), ["user_id", "friend_id"], "left_anti").withColumn(
-        "p_friends", 1 / (1 + F.exp(-sum(terms, F.lit(intercept))))
-    )
+    strangers = candidates.withColumn("p_friends", 1 / (1 + F.exp(-sum(terms, F.lit(intercept)))))
     shown = ("p_friends", "n_mutual", "n_shared_businesses")
-    best = top_k_per_group(strangers, ["user_id"], k, [*map(F.desc, shown), "other"])
+    best = top_k_per_group(strangers, ["item"], k, [*map(F.desc, shown), "other"])
     return best.selectExpr("user_id", "rank", "friend_id AS candidate_id", *shown)

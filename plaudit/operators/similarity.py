@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plaudit.plans.overlap import HUB_SIZE, overlap_candidates
+from plaudit.plans.overlap import overlap_candidates
 from plaudit.plans.ranking import top_k_per_group
 from plaudit.plans.workspace import leaves_one_table, materialize
 
 
 @leaves_one_table
 def co_reviewed_businesses(
-    reviews: DataFrame, k: int = 5, min_shared: int = 3, hub_size: int = HUB_SIZE
+    reviews: DataFrame, k: int = 5, min_shared: int = 3, hub_size: int | None = None
 ) -> DataFrame:
     """Each business's ``k`` partners with the highest Jaccard ``similarity`` of their users.
 
@@ -18,7 +18,7 @@ def co_reviewed_businesses(
     """
     visits = reviews.selectExpr("business_id AS item", "user_id AS via").dropna().distinct()
     pairs = overlap_candidates(
-        materialize(visits), min_shared, ["item_size", "item"], F.lit(k + 1), hub_size
+        materialize(visits), min_shared, ["item_size", "item"], k, hub_size
     ).selectExpr(
         "item AS business_id",
         "other AS other_id",

@@ -1,120 +1,236 @@
-"""Finding each item's best partners by shared neighbours, exactly, without pairing a hub's items.
+"""Finding each item's best partners by shared neighbours, exactly, without a row for every pair.
 
 The input links an ``item`` to a ``via``: a business to its reviewers, or a user to their friends.
 Pairing the items of each via is quadratic in the largest, so vias are split by size.
 
-* An ordinary via has at most ``hub_size`` items, and these are paired.
+* An ordinary via sends the list of its items to each of them. The task that gets an item's lists
+  counts its partners there, and passes on only the best few for each count.
+* The few largest vias are *hubs*. Each is one bit of a mask that goes with every listed item, so
+  the hubs that two items share are counted without a join.
 * That leaves the partners that share nothing but hubs. Items with the same set of hubs are *twins*,
   and through hubs they all overlap equally with anyone. So only the few most preferred twins of
   each set can be among somebody's best, and only those are offered.
 * Partners that share ``min_shared`` hubs share one that is not among the ``min_shared - 1`` largest
   of either. Those are never joined on.
 
-Each candidate's shared hubs are then counted by lookup, so every count is exact.
+Which vias are hubs changes the cost alone: every count is exact.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plaudit.plans.ranking import join_leading, rank_all, top_k_per_group
+from plaudit.plans.ranking import join_leading, rank_all, top_k
 from plaudit.plans.skew import fan_out_join, skew_join
-from plaudit.plans.workspace import materialize, materialize_measured
+from plaudit.plans.workspace import materialize, materialize_counted, materialize_measured
 
-HUB_SIZE = 256
+_LEAST_HUB_SIZE = 256
+_MASK_BITS = 63
+_LIST_LENGTH = 4096
 
-_ITEM = ("item", "item_size", "item_hubs")
-_OTHER = ("other", "other_size", "other_hubs")
-_MEETING = (*_ITEM, *_OTHER, "1L AS n_shared", "bigint(is_marked) AS n_marked")
+# A meeting is one entry of a list that an item gets.
+_MEETINGS_PER_TASK = 2_000_000
+_MEETINGS_PER_SLICE = 500_000
+
+_OFFERED, _PLAIN, _MARKED, _EXCLUDED = range(4)
+_COUNTS = "number long, partner long, n_shared long, n_marked long"
 
 
 def overlap_candidates(
     links: DataFrame,
     min_shared: int,
     prefer: Sequence[str],
-    depth: Column,
-    hub_size: int = HUB_SIZE,
+    k: int,
+    hub_size: int | None = None,
+    excluded: DataFrame | None = None,
 ) -> DataFrame:
     """``item``, ``other``, their ``item_size`` and ``other_size`` in vias, and exact ``n_shared``.
 
-    ``links`` are distinct and cheap to read again. ``prefer`` names the columns, of ``item_size``
-    and ``item``, by which the caller ranks partners with equal ``n_shared``. A pair with
-    ``min_shared`` vias is left out only if ``depth`` items, perhaps including ``item`` itself,
-    share as many with ``item`` and are preferred. ``depth`` may depend on ``item_size``.
+    ``links`` are distinct and cheap to read again, as are the pairs of ``item`` and ``other`` that
+    are ``excluded``. ``prefer`` names the columns, of ``item_size`` and ``item``, by which the
+    caller ranks partners with equal ``n_shared``. Any other pair with ``min_shared`` vias is left
+    out only if ``k`` partners share as many with ``item`` and are preferred.
 
     Where vias are of two kinds, a column ``is_marked`` tells them apart, and ``n_marked`` counts
-    the shared ones that have it.
+    the shared ones that have it. Those ``k`` partners then share as many of each kind.
+
+    A hub has more than ``hub_size`` items. By default that follows the number of links.
     """
     if "is_marked" not in links.columns:
         links = links.withColumn("is_marked", F.lit(False))
-    hubs = materialize(
-        links.groupBy("via").agg(F.count("*").alias("hub_items")).where(f"hub_items > {hub_size:d}")
+    if excluded is None:
+        excluded = links.selectExpr("item", "item AS other").limit(0)
+    vias, marked_hubs = _via_profiles(links, hub_size)
+    tagged = materialize(skew_join(links, vias, "via"))
+    profiles, measured = materialize_measured(
+        _item_profiles(tagged, excluded, k).where(f"item_size >= {min_shared:d}"),
+        most_hubs=F.expr("coalesce(max(bit_count(hubs)), 0)"),
+        n_meetings=F.expr("coalesce(sum(n_meetings), 0)"),
+    )
+    items = rank_all(profiles, prefer).withColumnRenamed("rank", "number")
+    own = items.select("item", "number", "hubs", "depth", "n_slices")
+    described = materialize(skew_join(tagged, own, "item").drop("item"))
+
+    partners = items.selectExpr("item AS other", "number AS partner", "hubs AS partner_hubs")
+    barred = skew_join(materialize(skew_join(excluded, own, "item")), partners, "other")
+    offers = _offers(described, own, min_shared, measured["most_hubs"])
+    singles, n_singles = materialize_counted(
+        reduce(
+            DataFrame.union,
+            (_single_meetings(offered, _OFFERED) for offered in offers),
+            _single_meetings(barred, _EXCLUDED),
+        )
     )
-    tagged = skew_join(links, hubs, "via", "left")
-    items, measured = materialize_measured(
-        _item_profiles(tagged).where(f"item_size >= {min_shared:d}"), most_hubs=F.max("item_hubs")
+    n_meetings = measured["n_meetings"] + n_singles
+    cores = links.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(n_meetings // _MEETINGS_PER_TASK, min(cores - 1, n_meetings // _LIST_LENGTH)) + 1
+    pairs = materialize(
+        _meetings(described.where("hub = 0 AND via_size > 1"), singles)
+        .repartition(n_tasks, "number", "slice")
+        .mapInArrow(_counter(min_shared, k, marked_hubs), _COUNTS)
     )
-    described = materialize(skew_join(tagged, items.select(*_ITEM), "item"))
-    ordinary = described.where("hub_items IS NULL").select("via", *_ITEM, "is_marked")
-    heavy = described.where("hub_items IS NOT NULL")
-
-    partners = ordinary.drop("is_marked").toDF("via", *_OTHER)
-    meetings = fan_out_join(ordinary, partners, "via").selectExpr(*_MEETING)
-    most_hubs = measured["most_hubs"] or 0
-    if most_hubs >= min_shared:
-        offered = _hub_only_pairs(heavy, items, min_shared, prefer, depth)
-        meetings = meetings.union(offered.selectExpr(*_ITEM, *_OTHER, "0L", "0L"))
-    pairs = _summed(meetings.where("item != other")).where(
-        f"n_shared + least(item_hubs, other_hubs) >= {min_shared:d}"
+    names = items.select("number", "item", "item_size")
+    # Many items may have the same partner, but no item has many.
+    return (
+        skew_join(pairs, names.toDF("partner", "other", "other_size"), "partner")
+        .join(names, "number")
+        .select("item", "item_size", "other", "other_size", "n_shared", "n_marked")
     )
-    if most_hubs:
-        pairs = materialize(pairs)
-        pairs = _summed(pairs.unionByName(_shared_hubs(pairs, heavy)))
-    return pairs.where(f"n_shared >= {min_shared:d}").drop("item_hubs", "other_hubs")
 
 
-def _summed(meetings: DataFrame) -> DataFrame:
-    counts = (F.sum(name).alias(name) for name in ("n_shared", "n_marked"))
-    return meetings.groupBy(*_ITEM, *_OTHER).agg(*counts)
+def _via_profiles(links: DataFrame, hub_size: int | None) -> tuple[DataFrame, int]:
+    """Each via's size and its bit as a ``hub`` or else 0, and the mask of the marked hubs.
 
+    Larger hubs have lower bits. By default a hub has four times more pairs than there are links.
+    """
+    sizes, measured = materialize_measured(
+        links.groupBy("via", "is_marked").agg(F.count("*").alias("via_size")),
+        n_links=F.expr("coalesce(sum(via_size), 0)"),
+    )
+    if hub_size is None:
+        hub_size = max(_LEAST_HUB_SIZE, 2 * math.isqrt(measured["n_links"]))
+    largest_first = [F.desc("via_size"), "via"]
+    largest = top_k(sizes.where(f"via_size > {hub_size:d}"), _MASK_BITS, largest_first, 0)
+    hubs, measured = materialize_measured(
+        largest.withColumn("hub", F.expr("shiftleft(1L, rank)")),
+        marked=F.expr("coalesce(bit_or(hub) FILTER (WHERE is_marked), 0)"),
+    )
+    vias = sizes.join(F.broadcast(hubs.select("via", "hub")), "via", "left")
+    return vias.selectExpr("via", "via_size", "coalesce(hub, 0) AS hub"), measured["marked"]
 
-def _item_profiles(tagged: DataFrame) -> DataFrame:
-    """Each item's numbers of vias and hubs, and a 128-bit fingerprint of its set of hubs."""
-    halves = (f"bit_xor(xxhash64({seed}, via)) FILTER (WHERE hub_items > 0)" for seed in (1, 2))
-    return tagged.groupBy("item").agg(
-        F.count("*").alias("item_size"),
-        F.count("hub_items").alias("item_hubs"),
-        F.array(*map(F.expr, halves)).alias("hub_set"),
+
+def _item_profiles(tagged: DataFrame, excluded: DataFrame, k: int) -> DataFrame:
+    """Each item's size and mask of ``hubs``, and the ``depth`` at which any ranking has its ``k``.
+
+    The partners of an item with very many meetings are dealt into ``n_slices``, counted apart.
+    """
+    return (
+        tagged.groupBy("item")
+        .agg(
+            F.count("*").alias("item_size"),
+            F.bit_or("hub").alias("hubs"),
+            F.expr("sum(if(hub = 0, via_size, 0)) AS n_meetings"),
+        )
+        .join(excluded.groupBy("item").agg(F.count("*").alias("depth")), "item", "left")
+        .withColumn("depth", F.expr(f"coalesce(depth, 0) + {k + 1:d}"))
+        .withColumn("n_slices", F.expr(f"(n_meetings + depth) div {_MEETINGS_PER_SLICE} + 1"))
     )
 
 
-def _hub_only_pairs(
-    heavy: DataFrame, items: DataFrame, min_shared: int, prefer: Sequence[str], depth: Column
-) -> DataFrame:
-    """Each item with the leading twins of every hub set that may share enough hubs with it."""
-    enough_hubs = f"item_hubs >= {min_shared:d}"
-    eligible = heavy.where(enough_hubs)
-    largest = top_k_per_group(eligible, ["item"], min_shared - 1, [F.desc("hub_items"), "via"])
-    lesser = eligible.join(largest, ["item", "via"], "left_anti")
-    joinable = materialize(lesser.select("via", *_ITEM))
-    twins = rank_all(items.where(enough_hubs), prefer, group=["hub_set"]).select("item", "rank")
-    ranked = skew_join(joinable, twins, "item").select("via", *_ITEM, "rank")
-    offers = materialize(ranked.toDF("via", *_OTHER, "rank"))
-    return join_leading(joinable.withColumn("depth", depth), offers, ["via"])
-
-
-def _shared_hubs(pairs: DataFrame, heavy: DataFrame) -> DataFrame:
-    """A row per pair and shared hub: the hubs of the side with fewer, looked up on the other."""
-    probes = pairs.where("least(item_hubs, other_hubs) > 0").selectExpr(
-        *_ITEM,
-        *_OTHER,
-        "if(item_hubs <= other_hubs, item, other) AS fewer",
-        "if(item_hubs <= other_hubs, other, item) AS more",
+def _offers(
+    described: DataFrame, items: DataFrame, min_shared: int, most_hubs: int
+) -> Iterator[DataFrame]:
+    """Each item with the partners that could be its best although they share no ordinary via."""
+
+    def leading(askers: DataFrame, ranked: DataFrame) -> DataFrame:
+        offered = ranked.selectExpr("hub", "rank", "number AS partner", "hubs AS partner_hubs")
+        return join_leading(askers, offered, ["hub"])
+
+    heavy = described.where("hub != 0").drop("via", "via_size", "is_marked")
+    if min_shared < 1:
+        everyone = items.drop("item").withColumn("hub", F.lit(0))
+        yield leading(everyone, everyone.withColumn("rank", F.col("number")))
+    if min_shared <= 1 <= most_hubs:
+        yield leading(heavy, materialize(rank_all(heavy, ["number"], group=["hub"])))
+    if most_hubs >= (several := max(min_shared, 2)):
+        eligible = items.where(f"bit_count(hubs) >= {several:d}").select("hubs", "number")
+        twins = rank_all(eligible, ["number"], group=["hubs"]).drop("hubs")
+        joinable = heavy.where(f"bit_count(hubs & (hub - 1)) >= {several - 1:d}")
+        yield leading(joinable, materialize(joinable.join(twins, "number")))
+
+
+def _single_meetings(pairs: DataFrame, kind: int) -> DataFrame:
+    kept = ("number", "hubs", "n_slices", "partner", "partner_hubs")
+    return pairs.select(*kept, F.lit(kind).alias("kind"))
+
+
+def _meetings(ordinary: DataFrame, singles: DataFrame) -> DataFrame:
+    """Lists of ``partners`` and their ``masks``, each for one ``slice`` of one item."""
+    piece = F.expr(f"pmod(hash(number), ceil(via_size / {_LIST_LENGTH})) AS piece")
+    lists = materialize(
+        ordinary.groupBy("via", piece)
+        .agg(F.collect_list(F.struct("number", "hubs")).alias("members"))
+        .selectExpr("via", "members.number AS partners", "members.hubs AS masks")
+    )
+    askers = ordinary.withColumn("kind", F.expr(f"if(is_marked, {_MARKED}, {_PLAIN})"))
+    own = ("number", "hubs", "kind")
+    whole = fan_out_join(askers.where("n_slices = 1"), lists, "via")
+    sliced = fan_out_join(askers.where("n_slices > 1"), lists, "via").selectExpr(
+        *own, "n_slices", "inline(arrays_zip(partners, masks)) AS (partner, partner_hubs)"
     )
-    own_hubs = heavy.selectExpr("item AS fewer", "via", "is_marked")
-    hubs_of_fewer = fan_out_join(probes, own_hubs, "fewer")
-    shared = skew_join(
-        hubs_of_fewer, heavy.selectExpr("item AS more", "via"), ["more", "via"], "left_semi"
+    one_by_one = singles.unionByName(sliced).selectExpr(
+        *own, "pmod(hash(partner), n_slices)", "array(partner)", "array(partner_hubs)"
     )
-    return shared.selectExpr(*_MEETING)
+    return whole.selectExpr(*own, "0L AS slice", "partners", "masks").union(one_by_one)
+
+
+def _counter(min_shared: int, k: int, marked_hubs: int) -> Callable:
+    """From a task's meetings to each item's first ``k`` partners for every pair of counts."""
+
+    def n_bits(masks: np.ndarray) -> np.ndarray:
+        counts, left = np.zeros(len(masks), np.int64), np.flatnonzero(masks)
+        masks = masks[left]
+        while len(left):
+            counts[left] += 1
+            masks = masks & (masks - 1)
+            left, masks = left[masks != 0], masks[masks != 0]
+        return counts
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (filled := [batch for batch in batches if len(batch)]):
+            return
+        rows = pa.Table.from_batches(filled)
+        lists, masks = (rows[name].combine_chunks() for name in ("partners", "masks"))
+        numbers, owners = np.unique(rows["number"].to_numpy(), return_inverse=True)
+        row, partner = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()
+
+        pair = owners[row] * (partner.max() + 1) + partner
+        order = np.argsort(pair)
+        starts = np.flatnonzero(np.diff(pair[order], prepend=-1))
+        kinds = rows["kind"].to_numpy().astype(np.int8)[row][order]
+        n_plain, n_marked, n_excluded = (
+            np.add.reduceat(kinds == kind, starts, dtype=np.int64)
+            for kind in (_PLAIN, _MARKED, _EXCLUDED)
+        )
+        first = order[starts]
+        row, partner = row[first], partner[first]
+        number = numbers[owners[row]]
+        shared_hubs = rows["hubs"].to_numpy()[row] & masks.flatten().to_numpy()[first]
+        n_shared = n_plain + n_marked + n_bits(shared_hubs)
+        n_marked += n_bits(shared_hubs & marked_hubs)
+
+        kept = np.flatnonzero((n_shared >= min_shared) & (n_excluded == 0) & (number != partner))
+        # The sort is stable, so partners with equal counts stay in their order of preference.
+        kept = kept[np.lexsort((n_marked[kept], n_shared[kept]))]
+        is_leading = np.arange(len(kept)) < k
+        for values in (number[kept], n_shared[kept], n_marked[kept]):
+            is_leading |= values != np.roll(values, k)
+        best = [values[kept[is_leading]] for values in (number, partner, n_shared, n_marked)]
+        yield pa.record_batch(best, ["number", "partner", "n_shared", "n_marked"])
+
+    return count

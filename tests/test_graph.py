@@ -10,7 +10,7 @@ from plaudit import schemas
 from plaudit.dataset import Dataset
 from plaudit.graph import communities, connectivity, cores, friends, social
 from plaudit.operators.similarity import co_reviewed_businesses
-from plaudit.plans import ranking, skew
+from plaudit.plans import overlap, ranking, skew
 from plaudit.queries import sql_statements
 from tests import guarantees
 from tests.support import assert_matches_sql, assert_rows, frame, recorded_jobs, write_dataset
@@ -215,3 +215,20 @@ def test_communities_emerge_in_dense_groups_and_along_a_chain(spark, numbered):
         circles[b].add(a)
     division = communities.communities(frame(spark, edges, schemas.FRIENDSHIPS))
     assert guarantees.modularity(division.collect(), circles) > 0.5
+
+
+def test_only_the_best_strangers_of_a_crowd_are_passed_on(spark):
+    edges = spark.range(100, 300).selectExpr("explode(array('a', 'b')) AS src", "string(id) AS dst")
+    found = friends.close_strangers(edges, k=5).select("user_id", "candidate_id", "n_mutual")
+    expected = [("a", "b", 200), ("b", "a", 200)]
+    for user in range(100, 300):
+        expected += [(str(user), str(other), 2) for other in range(100, 106) if other != user][:5]
+    assert_rows(found, expected)
+
+
+def test_suggestions_are_exact_when_lists_and_users_are_cut_up(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(overlap, "_LIST_LENGTH", 16)
+    monkeypatch.setattr(overlap, "_MEETINGS_PER_SLICE", 400)
+    data_dir = write_dataset(tmp_path, friendships=hub_heavy_edges(1))
+    found = friends.suggestions(Dataset(spark, data_dir).friendships)
+    assert_matches_sql(found, STATEMENTS["friend_suggestions"], data_dir)
