@@ -11,7 +11,7 @@ import math
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import Matrices
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plaudit.graph.friends import both_ways, friend_counts, friend_pairs
@@ -32,6 +32,7 @@ _PAIR = ["user_a", "user_b"]
 _TRAITS = ("n_mutual", "n_shared_businesses", "n_friends_a", "n_friends_b")
 _FEATURES = ("log1p(n_mutual)", "log1p(n_shared_businesses)", "ln(n_friends_a) + ln(n_friends_b)")
 _LOWEST_WEIGHTS = (0.0, 0.0, -math.inf)
+_LONGEST_LINE_IN_A_TASK = 10_000
 
 
 @leaves_only_its_rows
@@ -98,14 +99,8 @@ def _cases(pairs: DataFrame, joined: DataFrame, visits: DataFrame, max_examples:
     """
     users = materialize(friend_counts(pairs))
     places = materialize(_places(pairs, users, visits))
-    sizes = materialize(places.groupBy("via").count())
-    at_random = [F.xxhash64("via", "user_id"), "user_id"]
-    lined_up = materialize(rank_all(places, at_random, group=["via"]))
-    neighbours = lined_up.join(
-        lined_up.selectExpr("via", "rank - 1 AS rank", "user_id AS next_id"), ["via", "rank"]
-    )
     drawn = (
-        skew_join(neighbours, sizes, "via")
+        _neighbours(places)
         .withColumn("user_a", F.least("user_id", "next_id"))
         .withColumn("user_b", F.greatest("user_id", "next_id"))
         .groupBy(*_PAIR)
@@ -133,6 +128,32 @@ def _cases(pairs: DataFrame, joined: DataFrame, visits: DataFrame, max_examples:
     )
 
 
+def _neighbours(places: DataFrame) -> DataFrame:
+    """Each user with the ``next_id`` in a place's random line, and the ``count`` of its users.
+
+    Most lines fit one window. A crowded one is numbered range by range and joined to itself.
+    """
+    at_random = [F.xxhash64("via", "user_id"), "user_id"]
+    crowded, n_crowded = materialize_counted(
+        places.groupBy("via").count().where(f"count > {_LONGEST_LINE_IN_A_TASK}")
+    )
+    place = Window.partitionBy("via")
+    neighbours = (
+        skew_join(places, crowded, "via", "left_anti")
+        .select(
+            "user_id",
+            F.lead("user_id").over(place.orderBy(*at_random)).alias("next_id"),
+            F.count("*").over(place).alias("count"),
+        )
+        .where("next_id IS NOT NULL")
+    )
+    if not n_crowded:
+        return neighbours
+    lined_up = materialize(rank_all(skew_join(places, crowded, "via"), at_random, group=["via"]))
+    following = lined_up.selectExpr("via", "rank - 1 AS rank", "user_id AS next_id")
+    return neighbours.union(lined_up.join(following, ["via", "rank"]).select(*neighbours.columns))
+
+
 def _thinned(pairs: DataFrame, max_examples: int) -> DataFrame:
     """A sample by hash of about ``max_examples`` pairs at most, with the ``weight`` of them all."""
     pairs, n_pairs = materialize_counted(pairs)

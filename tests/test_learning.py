@@ -260,3 +260,12 @@ def test_predicted_friends_are_the_best_of_all_strangers_for_any_hub_size(spark)
         scores = [weights @ features(user, other) for other in set(circles) - circle - {user}]
         listed = [score for row, score in zip(rows, log_odds, strict=True) if row.user_id == user]
         assert sorted(listed) == pytest.approx(sorted(scores)[-5:])
+
+
+def test_short_and_crowded_places_are_lined_up_alike(spark, monkeypatch):
+    members = [(f"u{user}", f"f{size}") for size in (1, 4, 30) for user in range(size)]
+    places = frame(spark, members, "user_id string, via string")
+    in_windows = links._neighbours(places).collect()
+    assert sorted(row["count"] for row in in_windows) == [4] * 3 + [30] * 29
+    monkeypatch.setattr(links, "_LONGEST_LINE_IN_A_TASK", 10)
+    assert_rows(links._neighbours(places), in_windows)
