@@ -5,6 +5,7 @@ leaves half a batch visible, a label is never applied twice, and no stored file
 changed, which suits object stores. A table has one writer at a time.
 """
 
+import math
 import re
 import uuid
 from collections.abc import Callable, Collection, Iterable, Sequence
@@ -27,6 +28,9 @@ from plaudit.plans.workspace import materialize, short_lived_tables
 BUCKET_BYTES_SETTING = "spark.plaudit.bucketBytes"
 _DEFAULT_BUCKET_BYTES = 128 * 1024 * 1024
 
+# Narrow rows pack so well that one bucket holds many more than a task should sort or group.
+_ROWS_PER_TASK = 250_000
+
 _LABEL = re.compile(r"[A-Za-z0-9-]+")
 
 # From stored and new rows together, and the columns to group them by, to the rows to keep.
@@ -149,7 +153,7 @@ class BucketedTable:
         """Combine ``incoming`` with the stored rows, unless ``label`` is already merged.
 
         ``incoming`` should be aggregated, so that no key is hot. ``combine`` gets both kinds of
-        row, told apart by ``is_new``. They are shuffled once, by bucket, and grouping adds nothing.
+        row, told apart by ``is_new``. They are shuffled once, and grouping adds nothing.
         """
         if label in self.labels():
             return
@@ -163,9 +167,8 @@ class BucketedTable:
             both = stored.withColumn("is_new", F.lit(False)).unionByName(
                 incoming.withColumn("is_new", F.lit(True)), allowMissingColumns=True
             )
-            placed = both.withColumn("bucket", self._bucket(n_buckets))
-            placed = placed.repartitionById(max(len(touched), 1), "bucket")
-            batch = self._batches.append(label, combine(placed, ["bucket", *self._keys]), touched)
+            merged = self._combined(both, combine, n_buckets, max(len(touched), 1))
+            batch = self._batches.append(label, merged, touched)
 
         for folder in self._written.difference(self.folders()):
             file_system, location = hadoop_path(self._spark, folder)
@@ -174,13 +177,27 @@ class BucketedTable:
         self._written = self._written.intersection(self.folders()).union(new.values())
         self._folders = _of_last_numbering(self._folders | new)
 
+    def _combined(
+        self, rows: DataFrame, combine: Combine, n_buckets: int, n_touched: int
+    ) -> DataFrame:
+        """The rows to keep, with their ``bucket``. A bucket of many rows takes several tasks."""
+        n_parts = max(math.ceil(rows.count() / n_touched / _ROWS_PER_TASK), 1)
+        position = self._bucket(n_buckets) % n_touched
+        # The low bits of the hash have chosen the bucket.
+        part = F.pmod(F.shiftright(self._key_hash(), 32), F.lit(n_parts))
+        placed = rows.withColumn("task", (position * n_parts + part).cast("int"))
+        kept = combine(placed.repartitionById(n_touched * n_parts, "task"), ["task", *self._keys])
+        return kept.withColumn("bucket", self._bucket(n_buckets))
+
     def _buckets_for(self, n_bytes: int) -> int:
         limit = int(self._spark.conf.get(BUCKET_BYTES_SETTING, None) or _DEFAULT_BUCKET_BYTES)
         return max(len(self._folders), 1 << (n_bytes // limit).bit_length())
 
+    def _key_hash(self) -> Column:
+        return F.xxhash64(*(F.col(key).cast("string") for key in self._bucket_by))
+
     def _bucket(self, n_buckets: int) -> Column:
-        key_hash = F.xxhash64(*(F.col(key).cast("string") for key in self._bucket_by))
-        return (n_buckets + F.pmod(key_hash, F.lit(n_buckets))).cast("int")
+        return (n_buckets + F.pmod(self._key_hash(), F.lit(n_buckets))).cast("int")
 
     def _touched(self, rows: DataFrame) -> list[int]:
         if len(self._folders) <= 1:

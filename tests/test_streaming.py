@@ -5,6 +5,7 @@ import random
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timedelta
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -229,3 +230,17 @@ def test_a_running_stream_picks_up_new_files(spark, tmp_path, deliver):
         finally:
             query.stop()
     assert_rows(running.result(), [("a", 2, 0), ("b", 0, 1), ("c", 0, 1)])
+
+
+def rows_per_file(table) -> list[int]:
+    return [pq.read_metadata(urlparse(file).path).num_rows for file in table.inputFiles()]
+
+
+def test_the_sessions_of_one_bucket_are_merged_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("plaudit.sources.stored._ROWS_PER_TASK", 100)
+    rows = [("r", f"u{user}", "b", None, time) for user in range(400) for time in ("1700", "1900")]
+    write_parquet(tmp_path / "inbox" / "1.parquet", rows, schemas.REVIEWS)
+    arriving = watch_folder(spark, f"{tmp_path}/inbox", schemas.REVIEWS)
+    table = sessions.keep_sessions(arriving, f"{tmp_path}/out")
+    assert_rows(table.select("user_id", "n_reviews"), [(f"u{user}", 2) for user in range(400)])
+    assert max(rows_per_file(table)) <= 100
