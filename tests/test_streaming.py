@@ -244,3 +244,15 @@ def test_the_sessions_of_one_bucket_are_merged_by_several_tasks(spark, tmp_path,
     table = sessions.keep_sessions(arriving, f"{tmp_path}/out")
     assert_rows(table.select("user_id", "n_reviews"), [(f"u{user}", 2) for user in range(400)])
     assert max(rows_per_file(table)) <= 100
+
+
+def test_the_alerts_of_one_bucket_are_merged_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("plaudit.sources.stored._ROWS_PER_TASK", 200)
+    rows = [("r", "u", f"b{number}", encoded("bad"), "864000") for number in range(200)] * 3
+    write_parquet(tmp_path / "inbox" / "1.parquet", rows, schemas.REVIEWS)
+    scorer = Dataset(spark, write_dataset(tmp_path / "data", lexicon=[("bad", -3)])).scorer
+    arriving = watch_folder(spark, f"{tmp_path}/inbox", schemas.REVIEWS)
+    table = alerts.keep_negative_alerts(arriving, scorer, f"{tmp_path}/out")
+    weeks = [date(1970, 1, day) for day in range(5, 12)]
+    assert_rows(table, [(f"b{number}", week, 3, 3) for number in range(200) for week in weeks])
+    assert max(rows_per_file(table)) <= 400
