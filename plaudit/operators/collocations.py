@@ -56,20 +56,52 @@ def frequent_phrases(
 
 
 def _phrase_counts(reviews: DataFrame, ratings: DataFrame) -> DataFrame:
-    neighbours = "inline(arrays_zip(tokens, slice(tokens, 2, size(tokens)))) AS (first, second)"
+    """Counts and mean rating per phrase.
+
+    Most review ids have one row, which can tell by itself whether it repeats a phrase. Only the
+    phrases of the other ids are shuffled together with their id.
+    """
+    ratings = ratings.select("review_id", "rating")
+    repeated = materialize(
+        reviews.groupBy("review_id").agg(F.count("*").alias("n_rows")).where("n_rows > 1")
+    )
+    texts = materialize(
+        skew_join(reviews.select("review_id", "text"), repeated, "review_id", "left")
+    )
+    is_alone = F.expr("n_rows IS NULL AND review_id IS NOT NULL")
+
+    # In a sorted list, the last of equal phrases stands for the review.
+    alone = (
+        _with_phrases(texts.where(is_alone).join(ratings, "review_id", "left"), "rating")
+        .selectExpr("rating", "explode(array(sort_array(phrases))) AS phrases")
+        .selectExpr("rating", f"inline_outer({_with_next('phrases')}) AS (phrase, next)")
+        .selectExpr("phrase", "1L AS count", "rating", "NOT phrase <=> next AS counts_review")
+    )
     per_review = materialize(
-        tokenize(reviews, ["review_id"])
-        .selectExpr("review_id", neighbours)
-        .where("second IS NOT NULL")
-        .groupBy("review_id", *_PAIR)
+        _with_phrases(texts.where(~is_alone), "review_id")
+        .selectExpr("review_id", "explode_outer(phrases) AS phrase")
+        .groupBy("review_id", "phrase")
         .count()
     )
+    together = skew_join(per_review, ratings, "review_id", "left")
     return (
-        skew_join(per_review, ratings.select("review_id", "rating"), "review_id", "left")
+        alone.union(together.selectExpr("phrase", "count", "rating", "true"))
+        .select("phrase.*", "count", "rating", "counts_review")
+        .where("second IS NOT NULL")
         .groupBy(*_PAIR)
         .agg(
             F.sum("count").alias("n_occurrences"),
-            F.count("*").alias("n_reviews"),
-            F.avg("rating").alias("avg_rating"),
+            F.count_if("counts_review").alias("n_reviews"),
+            F.expr("avg(if(counts_review, rating, NULL)) AS avg_rating"),
         )
     )
+
+
+def _with_phrases(texts: DataFrame, keep: str) -> DataFrame:
+    """The column ``keep`` with the ``phrases`` of ``text``. The last has no ``second`` word."""
+    phrases = f"cast({_with_next('tokens')} AS array<struct<first: string, second: string>>)"
+    return tokenize(texts, [keep]).selectExpr(keep, f"{phrases} AS phrases")
+
+
+def _with_next(array: str) -> str:
+    return f"arrays_zip({array}, slice({array}, 2, size({array})))"

@@ -1,7 +1,7 @@
 """Scoring on examples worked out by hand, with word lists both small and large."""
 
 from plaudit import schemas
-from plaudit.operators import phrases, reviews, sentiment, tokens
+from plaudit.operators import collocations, phrases, reviews, sentiment, tokens
 from tests import examples
 from tests.support import assert_rows, encoded, frame
 
@@ -62,3 +62,25 @@ def test_phrases_take_the_longest_term_and_never_overlap(either_spark):
     rows = [("r", "u", text, encoded(text), "1") for text in expected]
     found = phrases.phrase_aware_sentiment(*inputs(either_spark, rows, lexicon))
     assert_rows(found, [(text, *tally) for text, tally in expected.items()])
+
+
+def test_phrases_are_listed_by_review_only_for_repeated_ids(either_spark, monkeypatch):
+    sizes, materialize = [], collocations.materialize
+
+    def measured(rows):
+        table = materialize(rows)
+        sizes.append(table.count())
+        return table
+
+    monkeypatch.setattr(collocations, "materialize", measured)
+    texts = [(f"r{number}", "a b c a b") for number in range(20)]
+    texts += [("r0", "a b"), ("r1", "a b c a b"), ("empty", ""), ("short", "a")]
+    rows = [(review, "u", "b", encoded(text), "1") for review, text in texts]
+    decoded, *word_lists = inputs(either_spark, rows)
+    ratings = frame(either_spark, [("r0", 1), ("r2", 4)], "review_id string, rating int")
+    found = collocations.frequent_phrases(decoded, ratings, *word_lists, min_lift=1)
+    assert_rows(
+        found.select("phrase", "n_occurrences", "n_reviews", "avg_rating"),
+        [("a b", 43, 20, 2.5), ("b c", 21, 20, 2.5), ("c a", 21, 20, 2.5)],
+    )
+    assert max(sizes) <= len(rows)
