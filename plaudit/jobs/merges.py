@@ -5,7 +5,8 @@ archive. A delivery is stored whole or not at all, under a label made of its arr
 restart goes on with the first delivery that is missing and a replay changes nothing.
 
 A merge rewrites the key buckets that the delivery falls into. That spares most of the table only
-while a delivery has fewer keys than the table has buckets. A larger one costs one pass over it.
+while a delivery has fewer keys than the table has buckets. A larger one costs one copy of it, in
+which only the rows with a delivered key are shuffled.
 """
 
 from collections.abc import Callable, Iterator, Sequence

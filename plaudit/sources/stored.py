@@ -22,8 +22,8 @@ from plaudit.filesystem import (
     without_wildcards,
 )
 from plaudit.plans.ranking import top_k_per_group
-from plaudit.plans.sizing import estimated_bytes
-from plaudit.plans.workspace import materialize, short_lived_tables
+from plaudit.plans.sizing import estimated_bytes, is_small
+from plaudit.plans.workspace import materialize, materialize_counted, short_lived_tables
 
 BUCKET_BYTES_SETTING = "spark.plaudit.bucketBytes"
 _DEFAULT_BUCKET_BYTES = 128 * 1024 * 1024
@@ -31,6 +31,10 @@ _DEFAULT_BUCKET_BYTES = 128 * 1024 * 1024
 # Narrow rows pack so well that one bucket holds many more than a task should sort or group.
 _ROWS_PER_TASK = 250_000
 
+# Stored rows that outweigh a batch by this factor are mostly left as they are.
+_SPARSE_MERGE_FACTOR = 8
+_MAX_BROADCAST_HASHES = 2_000_000
+
 _LABEL = re.compile(r"[A-Za-z0-9-]+")
 
 # From stored and new rows together, and the columns to group them by, to the rows to keep.
@@ -41,11 +45,14 @@ class AppendTable:
     """A table that only gains rows.
 
     ``partition_by`` names a whole-number column that the rows have beside those of ``schema``. It
-    only says into which folder of its batch a row goes.
+    only says into which folder of its batch a row goes. ``options`` are for the Parquet writer.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: str = ""):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, partition_by: str = "", **options: str
+    ):
         self._spark = spark
+        self._options = options
         self.path = path.rstrip("/")
         self._schema = StructType.fromDDL(schema)
         self._partition_by = partition_by
@@ -69,6 +76,7 @@ class AppendTable:
         folder = f"{self.path}/{len(labels):010d}_{label}_{uuid.uuid4().hex}"
         placing = [self._partition_by] if self._partition_by else []
         writer = rows.select(*self._schema.names, *placing).write.partitionBy(placing)
+        writer = writer.options(**self._options)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
         for empty in set(partitions).difference(self.partitions(folder) if partitions else ()):
             make_folder(self._spark, f"{folder}/{self._partition_by}={empty}")
@@ -129,7 +137,8 @@ class BucketedTable:
         bucket_by: Sequence[str] = (),
     ):
         self._spark, self._keys, self._bucket_by = spark, list(keys), list(bucket_by or keys)
-        self._batches = AppendTable(spark, path, schema, "bucket")
+        # Every merge writes its buckets again, so denser files pay each time.
+        self._batches = AppendTable(spark, path, schema, "bucket", compression="zstd")
         self._folders = _of_last_numbering(self._batches.partitions())
         self._written: set[str] = set()
 
@@ -153,7 +162,8 @@ class BucketedTable:
         """Combine ``incoming`` with the stored rows, unless ``label`` is already merged.
 
         ``incoming`` should be aggregated, so that no key is hot. ``combine`` gets both kinds of
-        row, told apart by ``is_new``. They are shuffled once, and grouping adds nothing.
+        row, told apart by ``is_new``. They are shuffled once, and grouping adds nothing. Stored
+        rows that share their ``bucket_by`` with no new row may be kept without passing ``combine``.
         """
         if label in self.labels():
             return
@@ -161,13 +171,17 @@ class BucketedTable:
             incoming, stored = materialize(incoming), self.read()
             n_buckets = self._buckets_for(estimated_bytes(stored) + estimated_bytes(incoming))
             touched = range(n_buckets, 2 * n_buckets)
+            unaffected = None
             if n_buckets == len(self._folders):
                 touched = self._touched(incoming)
-                stored = self._scan(touched)
+                stored, unaffected = self._split(self._scan(touched), incoming)
             both = stored.withColumn("is_new", F.lit(False)).unionByName(
                 incoming.withColumn("is_new", F.lit(True)), allowMissingColumns=True
             )
             merged = self._combined(both, combine, n_buckets, max(len(touched), 1))
+            if unaffected is not None:
+                copied = unaffected.withColumn("bucket", self._bucket(n_buckets))
+                merged = copied.union(merged.select(*copied.columns))
             batch = self._batches.append(label, merged, touched)
 
         for folder in self._written.difference(self.folders()):
@@ -177,6 +191,22 @@ class BucketedTable:
         self._written = self._written.intersection(self.folders()).union(new.values())
         self._folders = _of_last_numbering(self._folders | new)
 
+    def _split(self, stored: DataFrame, incoming: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """The stored rows to combine and, where few keys arrive, the rest, which need no shuffle.
+
+        Keys are compared by their hashes. A collision only combines a row needlessly.
+        """
+        is_sparse = estimated_bytes(stored) > _SPARSE_MERGE_FACTOR * estimated_bytes(incoming)
+        if is_small(stored) or not is_sparse:
+            return stored, None
+        hashes, n_hashes = materialize_counted(
+            incoming.select(self._key_hash().alias("arrived")).distinct()
+        )
+        if n_hashes > _MAX_BROADCAST_HASHES:
+            return stored, None
+        arrived, is_hit = F.broadcast(hashes), self._key_hash() == F.col("arrived")
+        return stored.join(arrived, is_hit, "left_semi"), stored.join(arrived, is_hit, "left_anti")
+
     def _combined(
         self, rows: DataFrame, combine: Combine, n_buckets: int, n_touched: int
     ) -> DataFrame:

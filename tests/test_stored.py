@@ -206,3 +206,21 @@ def test_an_old_delivery_that_turns_up_late_replaces_no_newer_record(spark, tmp_
     merges.upsert_catalog(seed, delivery(2, "new"), str(tmp_path))
     catalog = merges.upsert_catalog(seed, delivery(1, "old"), str(tmp_path))
     assert_rows(catalog.select("name", "change"), [("new", "inserted")])
+
+
+def test_a_small_batch_sends_only_its_own_keys_through_the_shuffle(spark, tmp_path):
+    combined = []
+
+    def counted_and_summed(rows, keys):
+        combined.append(rows.count())
+        return summed(rows, keys)
+
+    seed = {None: 1} | {f"key {number}": number for number in range(20_000)}
+    table = BucketedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    table.merge("seed", frame(spark, seed.items(), SCHEMA), summed)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        batch = frame(spark, [(None, 1), ("key 7", 1), ("new", 1)], SCHEMA)
+        table.merge("batch", batch, counted_and_summed)
+    assert combined == [5]
+    assert dict(table.read().collect()) == seed | {None: 2, "key 7": 8, "new": 1}
+    assert table.read().count() == len(seed) + 1
