@@ -10,6 +10,7 @@ from plaudit.learning.evaluation import Evaluated, business_split, leaves_only_i
 from plaudit.operators.businesses import top_categories
 from plaudit.operators.sentiment import Scorer
 from plaudit.operators.tokens import occurrences
+from plaudit.plans.sizing import tasks_to_explode
 from plaudit.plans.skew import skew_join
 from plaudit.plans.workspace import materialize, materialize_measured
 
@@ -27,6 +28,9 @@ _PRIOR_REVIEWS = 2
 # A word that training has seen this much of counts half.
 _PRIOR_AMOUNT = 5
 
+# The words of a business with more reviews than this are counted in several parts.
+_REVIEWS_PER_PART = 5_000
+
 
 @leaves_only_its_rows
 def predict_stars(reviews: DataFrame, businesses: DataFrame, scorer: Scorer) -> Evaluated:
@@ -102,13 +106,33 @@ def infer_categories(reviews: DataFrame, businesses: DataFrame, n_classes: int =
     return Evaluated(rows, quality.first().asDict())
 
 
+def _word_amounts(reviews: DataFrame) -> DataFrame:
+    """Each business's damped ``amount`` of every ``token``.
+
+    Texts are shuffled rather than their words, to tasks small enough to hold their counts.
+    """
+    texts = reviews.select("business_id", "text").where("business_id IS NOT NULL")
+    n_parts = F.ceil(F.count("*") / _REVIEWS_PER_PART).alias("n_parts")
+    busy = materialize(texts.groupBy("business_id").agg(n_parts).where("n_parts > 1"))
+    # The partition number separates identical texts. A business in one piece has a null part.
+    part = F.pmod(F.xxhash64("text", F.spark_partition_id()), F.col("n_parts"))
+    dealt = (
+        skew_join(texts, busy, "business_id", "left")
+        .withColumn("part", part)
+        .repartition(tasks_to_explode(texts), "business_id", "part")
+    )
+    words = occurrences(dealt, ["business_id", "part"])
+    counts = materialize(words.groupBy(*words.columns).count().sortWithinPartitions("business_id"))
+    added_up = materialize(
+        counts.where("part IS NOT NULL").groupBy("business_id", "token").agg(F.sum("count"))
+    )
+    bags = counts.where("part IS NULL").drop("part").union(added_up)
+    return bags.selectExpr("business_id", "token", "log1p(count) AS amount")
+
+
 def _naive_bayes(reviews: DataFrame, labelled: DataFrame, class_sizes: dict[str, int]) -> DataFrame:
     """Add ``predicted_category``. Each class's word shares are half its own and half everyone's."""
-    bags = materialize(
-        occurrences(reviews, ["business_id"])
-        .groupBy("business_id", "token")
-        .agg(F.expr("log1p(count(*)) AS amount"))
-    )
+    bags = _word_amounts(reviews)
     columns = {name: f"class_{position}" for position, name in enumerate(class_sizes)}
     amounts, totals = materialize_measured(
         skew_join(bags, labelled.where("split = 'train'"), "business_id")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 _BYTES_WORTH_A_TASK = 256 * 1024
 _BYTES_THAT_FILL_A_CORE = 64 * 1024 * 1024
+_BYTES_TO_EXPLODE_IN_A_TASK = 8 * 1024 * 1024
 
 _GENERATOR = re.compile(r"^[ :+-]*Generate ", re.MULTILINE)
 
@@ -16,6 +17,14 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def source_bytes(rows: DataFrame) -> int:
+    """The size of all that ``rows`` is read from, without the sources whose size is unknown."""
+    unknown = rows.sparkSession._jsparkSession.sessionState().conf().defaultSizeInBytes()
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (int(leaves.apply(at).stats().sizeInBytes()) for at in range(leaves.size()))
+    return sum(size for size in sizes if size < unknown)
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether ``rows`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
@@ -53,6 +62,13 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
     return scan.repartition(tasks) if 0 < len(unsplit) < tasks else scan
 
 
+def tasks_to_explode(rows: DataFrame) -> int:
+    """How many tasks should share rows whose exploded groups take many times their size."""
+    n_bytes, cores = source_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    busy_cores = min(cores, math.ceil(n_bytes / _BYTES_WORTH_A_TASK))
+    return max(1, busy_cores, math.ceil(n_bytes / _BYTES_TO_EXPLODE_IN_A_TASK))
+
+
 def in_one_task_if_small(scan: DataFrame) -> DataFrame:
     """Lets a small table be aggregated without a shuffle."""
     return scan.coalesce(1) if is_small(scan) else scan

@@ -269,3 +269,17 @@ def test_short_and_crowded_places_are_lined_up_alike(spark, monkeypatch):
     assert sorted(row["count"] for row in in_windows) == [4] * 3 + [30] * 29
     monkeypatch.setattr(links, "_LONGEST_LINE_IN_A_TASK", 10)
     assert_rows(links._neighbours(places), in_windows)
+
+
+def test_words_are_counted_in_more_tasks_as_the_text_grows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("plaudit.plans.sizing._BYTES_TO_EXPLODE_IN_A_TASK", 100)
+    monkeypatch.setattr(catalog, "_REVIEWS_PER_PART", 10)
+    texts = [(f"b{number}", "tea tea") for number in NUMBERS]
+    texts += [("busy", f"tea w{number % 20}") for number in NUMBERS]
+    rows = [("r", "u", business, encoded(text), "1") for business, text in texts]
+    data = Dataset(spark, write_dataset(tmp_path, reviews=rows))
+    amounts = catalog._word_amounts(data.decoded_reviews)
+    expected = [("busy", "tea", 100), *(("busy", f"w{number}", 5) for number in range(20))]
+    expected += [(f"b{number}", "tea", 2) for number in NUMBERS]
+    assert_rows(amounts.selectExpr("business_id", "token", "int(round(expm1(amount)))"), expected)
+    assert len(amounts.inputFiles()) > 12
