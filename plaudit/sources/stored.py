@@ -238,6 +238,11 @@ class BucketedTable:
         return self._batches.scan(self._folders[at] for at in buckets)
 
 
+def in_bounded_tasks(rows: DataFrame, key: str) -> DataFrame:
+    """Stored ``rows`` dealt by ``key`` to as many tasks as their number calls for."""
+    return rows.repartition(max(math.ceil(rows.count() / _ROWS_PER_TASK), 1), key)
+
+
 def summed(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Combines rows whose values are all counts or sums by adding them."""
     values = (name for name in rows.columns if name not in (*keys, "is_new"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from plaudit.operators.reviews import decode_reviews
 from plaudit.operators.sentiment import Scorer
 from plaudit.plans.workspace import materialize
-from plaudit.sources.stored import BucketedTable, replaced, summed
+from plaudit.sources.stored import BucketedTable, in_bounded_tasks, replaced, summed
 from plaudit.streaming.runner import run_stream
 
 
@@ -60,14 +60,14 @@ def _recount(stored: DataFrame, arrived: DataFrame, reach: int, min_negative: in
 
     Counts only rise, so a window below the minimum has never had an alert to withdraw. A day is
     copied into its windows only if the days around it could make one of them qualify. However many
-    reviews a business has, it brings one stored row per day.
+    reviews a business has, it brings one stored row per day, and more rows make more tasks.
     """
     by_day = Window.partitionBy("business_id").orderBy(F.unix_date("day"))
     around = by_day.rangeBetween(-reach, reach)
     enough_around = F.sum("n_negative").over(around) >= min_negative
     markers = arrived.selectExpr("business_id", "day", "true AS is_touched")
     return (
-        stored.unionByName(markers, allowMissingColumns=True)
+        in_bounded_tasks(stored.unionByName(markers, allowMissingColumns=True), "business_id")
         .withColumn("could_qualify", F.max("is_touched").over(around) & enough_around)
         .where("could_qualify")
         .withColumn("window_start", F.expr(f"explode(sequence(day - {reach}, day))"))

@@ -3,6 +3,7 @@
 import os
 import random
 import time
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timedelta
 from urllib.parse import urlparse
@@ -256,3 +257,26 @@ def test_the_alerts_of_one_bucket_are_merged_by_several_tasks(spark, tmp_path, m
     weeks = [date(1970, 1, day) for day in range(5, 12)]
     assert_rows(table, [(f"b{number}", week, 3, 3) for number in range(200) for week in weeks])
     assert max(rows_per_file(table)) <= 400
+
+
+@pytest.mark.parametrize("n_businesses", [500, 2_000])
+def test_a_task_recounts_no_more_windows_as_the_table_grows(
+    spark, tmp_path, deliver, monkeypatch, n_businesses
+):
+    monkeypatch.setattr("plaudit.sources.stored._ROWS_PER_TASK", 200)
+    recount, windows_by_task = alerts._recount, []
+
+    def recording(*arguments):
+        windows = recount(*arguments)
+        tasks = windows.selectExpr("spark_partition_id()").collect()
+        windows_by_task.extend(Counter(tasks).values())
+        return windows
+
+    monkeypatch.setattr(alerts, "_recount", recording)
+    names = [f"b{number}" for number in range(n_businesses)]
+    arriving = deliver([("r", "u", name, encoded("bad"), str(10 * DAY)) for name in names] * 3)
+    scorer = Dataset(spark, write_dataset(tmp_path / "data", lexicon=[("bad", -3)])).scorer
+    table = alerts.keep_negative_alerts(arriving, scorer, f"{tmp_path}/out")
+    weeks = [date(1970, 1, day) for day in range(5, 12)]
+    assert_rows(table, [(name, week, 3, 3) for name in names for week in weeks])
+    assert max(windows_by_task) <= 150 * len(weeks)
