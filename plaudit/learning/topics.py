@@ -6,12 +6,11 @@ slots, which bounds both the model and the document of even the most reviewed bu
 """
 
 import numpy as np
-from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plaudit.learning.lda import fit_topics, topic_shares
 from plaudit.operators.tokens import token_counts
 from plaudit.plans.ranking import top_k_per_group
 from plaudit.plans.reporting import literal_rows
@@ -22,8 +21,8 @@ from plaudit.plans.workspace import leaves_one_table, materialize, materialize_m
 _SCHEMA = "business_id string, topic int, share double, topic_words array<string>"
 _N_SLOTS = 1 << 18
 
-# Each step of online LDA sees all documents, and the early steps are large.
-_TRAINING = {"maxIter": 15, "subsamplingRate": 1.0, "learningOffset": 0.1, "learningDecay": 0.51}
+# Each step of online LDA draws as many documents as there are, and the early steps are large.
+_TRAINING = {"n_passes": 15, "offset": 0.1, "decay": 0.51}
 
 
 @leaves_one_table
@@ -42,9 +41,8 @@ def business_topics(
         return literal_rows(reviews.sparkSession, [], _SCHEMA)
 
     documents = use_all_cores(_documents(counts, measured["n_businesses"]))
-    model = LDA(k=n_topics, seed=seed, **_TRAINING).fit(documents)
-    shares = vector_to_array("topicDistribution").alias("shares")
-    mixes = materialize(model.transform(documents).select("business_id", shares))
+    model = fit_topics(documents, n_topics, seed, **_TRAINING)
+    mixes = materialize(topic_shares(documents, "business_id", model))
     return (
         mixes.selectExpr("business_id", "posexplode(shares) AS (topic, share)")
         .join(F.broadcast(_main_words(counts, mixes, n_topics, n_words)), "topic")

@@ -13,12 +13,16 @@ _PIECE_LENGTH = 1024
 
 
 def sum_over_batches(
-    rows: DataFrame, term: Callable[[pa.RecordBatch], np.ndarray], zero: np.ndarray
+    rows: DataFrame,
+    term: Callable[[pa.RecordBatch], np.ndarray],
+    zero: np.ndarray,
+    keep_partitions: bool = False,
 ) -> np.ndarray:
     """The sum of ``term`` over the batches of ``rows``, with the shape and type of ``zero``.
 
     Each task adds up its own terms. These sums are cut into pieces that are added in parallel, so
-    the driver receives one array however many tasks there were.
+    the driver receives one array however many tasks there were. A small table takes one task,
+    unless ``keep_partitions`` asks otherwise for a costly term.
     """
     shape, dtype = zero.shape, zero.dtype
 
@@ -37,7 +41,7 @@ def sum_over_batches(
             totals[row["start"]] = totals.get(row["start"], 0) + np.frombuffer(row["piece"], dtype)
         return as_batch(totals.items())
 
-    if is_small(rows):
+    if is_small(rows) and not keep_partitions:
         summed = rows.coalesce(1).mapInArrow(add_terms, _PIECES)
     else:
         by_task = rows.mapInArrow(add_terms, _PIECES)
