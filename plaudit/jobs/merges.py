@@ -6,7 +6,8 @@ restart goes on with the first delivery that is missing and a replay changes not
 
 A merge rewrites the key buckets that the delivery falls into. That spares most of the table only
 while a delivery has fewer keys than the table has buckets. A larger one costs one copy of it, in
-which only the rows with a delivered key are shuffled.
+which only the rows with a delivered key are shuffled. Deliveries that are merged as a backlog share
+that copy: the first sets aside the rows that any of them meets, and the others rewrite only those.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -23,10 +24,10 @@ from plaudit.operators.reviews import decode_reviews
 from plaudit.operators.sentiment import Scorer, business_sentiment, business_totals
 from plaudit.plans.ranking import top_k_per_group
 from plaudit.plans.sizing import use_all_cores
-from plaudit.plans.workspace import discard, materialize
+from plaudit.plans.workspace import discard, materialize_partitioned, short_lived_tables
 from plaudit.sources import exports
-from plaudit.sources.lines import data_lines, deliveries, records
-from plaudit.sources.stored import BucketedTable, summed
+from plaudit.sources.lines import Delivery, data_lines, deliveries, records
+from plaudit.sources.stored import BucketedTable, Combine, summed
 
 _SEED = "seed"
 _DELIVERIES_PER_PASS = 32
@@ -34,8 +35,8 @@ _DELIVERIES_PER_PASS = 32
 
 def _pending(
     table: BucketedTable, archive: DataFrame, prepare: Callable[[DataFrame], DataFrame]
-) -> Iterator[tuple[str, DataFrame]]:
-    """The label and rows of each delivery that the table lacks, oldest first.
+) -> Iterator[tuple[DataFrame, list[Delivery]]]:
+    """The rows of the deliveries that the table lacks, with those deliveries, oldest first.
 
     ``prepare`` turns lines into rows that keep their ``delivered_at``. It runs on many deliveries
     together, so that a backlog is parsed in few passes.
@@ -43,14 +44,31 @@ def _pending(
     applied = set(table.labels())
     backlog = (delivery for delivery in deliveries(archive) if delivery.label not in applied)
     while missing := list(islice(backlog, _DELIVERIES_PER_PASS)):
-        is_missing = " OR ".join(delivery.condition for delivery in missing)
-        prepared = prepare(data_lines(archive).where(is_missing))
-        staged = materialize(prepared.sortWithinPartitions("delivered_at"))
-        for label, condition in missing:
-            yield label, staged.where(condition)
+        prepared = prepare(data_lines(archive).where(_any_of(missing)))
+        staged = materialize_partitioned(prepared, "delivered_at")
+        yield staged, missing
         discard(staged)
 
 
+def _any_of(missing: Sequence[Delivery]) -> str:
+    return " OR ".join(delivery.condition for delivery in missing)
+
+
+def _merge_backlog(
+    table: BucketedTable, staged: DataFrame, missing: Sequence[Delivery], combine: Combine
+) -> None:
+    """Merge one delivery at a time. A backlog with too many keys to broadcast is cut in half."""
+    with short_lived_tables():
+        backlog = table.backlog_of(staged.where(_any_of(missing)))
+        if backlog or len(missing) == 1:
+            for label, condition in missing:
+                table.merge(label, staged.where(condition), combine, backlog=backlog)
+        else:
+            half = len(missing) // 2
+            _merge_backlog(table, staged, missing[:half], combine)
+            _merge_backlog(table, staged, missing[half:], combine)
+
+
 def last_business_records(lines: DataFrame) -> DataFrame:
     """Each delivery's last record of every business, by file name and then line."""
     delivered = records(lines, exports.BUSINESSES).where("business_id IS NOT NULL")
@@ -72,8 +90,9 @@ def upsert_catalog(businesses: DataFrame, archive: DataFrame, path: str) -> Data
     )
     digest = row_digest(schemas.BUSINESS_COLUMNS).alias("seed_digest")
     table.merge(_SEED, businesses.select(*schemas.BUSINESS_COLUMNS, digest), _last_delivered)
-    for label, delivered in _pending(table, archive, last_business_records):
-        table.merge(label, delivered, _last_delivered)
+    for staged, missing in _pending(table, archive, last_business_records):
+        for label, condition in missing:
+            table.merge(label, staged.where(condition), _last_delivered)
     return table.read().drop("seed_digest")
 
 
@@ -107,9 +126,9 @@ def _latest_review_records(lines: DataFrame) -> DataFrame:
 def upsert_review_archive(reviews: DataFrame, archive: DataFrame, path: str) -> DataFrame:
     """The latest version of every review, raw. An older version that comes late replaces none."""
     table = BucketedTable(reviews.sparkSession, path, schemas.REVIEWS, keys=["review_id"])
-    table.merge(_SEED, latest_versions(reviews), latest_versions)
-    for label, delivered in _pending(table, archive, _latest_review_records):
-        table.merge(label, delivered, latest_versions)
+    table.merge(_SEED, reviews, latest_versions, aggregated=False)
+    for staged, missing in _pending(table, archive, _latest_review_records):
+        _merge_backlog(table, staged, missing, latest_versions)
     return table.read()
 
 
@@ -136,8 +155,9 @@ def merge_sentiment_totals(
         totals = business_totals(scorer.score(delivered, keys), keys)
         return totals.selectExpr("*", "sentiment AS sentiment_change")
 
-    for label, gains in _pending(table, archive, score):
-        table.merge(label, gains.drop("delivered_at"), summed)
+    for gains, missing in _pending(table, archive, score):
+        for label, condition in missing:
+            table.merge(label, gains.where(condition).drop("delivered_at"), summed)
     return table.read()
 
 
@@ -153,6 +173,8 @@ def merge_friendships(friendships: DataFrame, archive: DataFrame, path: str) ->
     table = BucketedTable(friendships.sparkSession, path, schema, keys=ends)
     first_added = partial(top_k_per_group, k=1, order=[F.asc_nulls_first("added_at")])
     table.merge(_SEED, friendships.select(*ends).dropna().distinct(), first_added)
-    for label, delivered in _pending(table, archive, _distinct_edges):
-        table.merge(label, delivered.withColumnRenamed("delivered_at", "added_at"), first_added)
+    for staged, missing in _pending(table, archive, _distinct_edges):
+        for label, condition in missing:
+            delivered = staged.where(condition)
+            table.merge(label, delivered.withColumnRenamed("delivered_at", "added_at"), first_added)
     return table.read()

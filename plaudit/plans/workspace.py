@@ -69,6 +69,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _registered(spark.read.schema(rows.schema).parquet(folder), folder)
 
 
+def materialize_partitioned(rows: DataFrame, column: str) -> DataFrame:
+    """``materialize`` with a folder for each value of ``column``, so that a filter skips others."""
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "table")
+    rows.write.partitionBy(column).parquet(folder)
+    return _registered(spark.read.schema(rows.schema).parquet(folder), folder)
+
+
 def _registered(table: DataFrame, folder: str) -> DataFrame:
     _table_folders[table] = folder
     if (scope := _short_lived.get()) is not None:

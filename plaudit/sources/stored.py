@@ -8,7 +8,8 @@ changed, which suits object stores. A table has one writer at a time.
 import math
 import re
 import uuid
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence, Sized
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from plaudit.filesystem import (
     without_wildcards,
 )
 from plaudit.plans.ranking import top_k_per_group
-from plaudit.plans.sizing import estimated_bytes, is_small
+from plaudit.plans.sizing import estimated_bytes, is_small, source_bytes
 from plaudit.plans.workspace import materialize, materialize_counted, short_lived_tables
 
 BUCKET_BYTES_SETTING = "spark.plaudit.bucketBytes"
@@ -35,11 +36,28 @@ _ROWS_PER_TASK = 250_000
 _SPARSE_MERGE_FACTOR = 8
 _MAX_BROADCAST_HASHES = 2_000_000
 
+# A key is hot if it fills this share of a task. It then stands out among a few groups of keys.
+_HOT_SHARE = 0.1
+_KEY_GROUPS = 256
+
+# A bucket's first folder has the bucket's number, and each further one this much more.
+_NEXT_FOLDER = 10_000_000
+
 _LABEL = re.compile(r"[A-Za-z0-9-]+")
 
 # From stored and new rows together, and the columns to group them by, to the rows to keep.
 Combine = Callable[[DataFrame, list[str]], DataFrame]
 
+# Rows with their folder's number as ``bucket``, and the numbers of all folders to be written.
+_Rewrite = tuple[DataFrame, Collection[int]]
+
+
+class Backlog(NamedTuple):
+    """The key hashes of rows that wait to be merged. They are few enough to broadcast."""
+
+    hashes: DataFrame
+    n_keys: int
+
 
 class AppendTable:
     """A table that only gains rows.
@@ -117,12 +135,13 @@ class AppendTable:
 
 
 class BucketedTable:
-    """A table whose hash buckets are each one folder of plain Parquet, copied on write.
+    """A table whose hash buckets are folders of plain Parquet, copied on write.
 
     Rows are bucketed by ``bucket_by``, which is all or part of the ``keys``. Null is a key like any
     other. A merge writes anew the buckets that its rows fall into, and does not read the others.
     The buckets double in number whenever they outgrow ``spark.plaudit.bucketBytes``. While there
-    are ``n``, they are numbered from ``n`` on.
+    are ``n``, they are numbered from ``n`` on. A bucket's rows may be divided among several
+    folders. Writing one of them replaces those after it as well.
 
     The object sees the table as it was opened, with its own merges. A replaced folder is left to
     its readers until the next merge. Then it is removed, but only if this object wrote it.
@@ -139,8 +158,9 @@ class BucketedTable:
         self._spark, self._keys, self._bucket_by = spark, list(keys), list(bucket_by or keys)
         # Every merge writes its buckets again, so denser files pay each time.
         self._batches = AppendTable(spark, path, schema, "bucket", compression="zstd")
-        self._folders = _of_last_numbering(self._batches.partitions())
+        self._folders = _current(self._batches.partitions())
         self._written: set[str] = set()
+        self._set_aside: Backlog | None = None
 
     def labels(self) -> list[str]:
         """The labels of the merged batches, oldest first."""
@@ -158,60 +178,112 @@ class BucketedTable:
         """The current rows of the buckets that ``rows`` fall into."""
         return self._scan(self._touched(rows))
 
-    def merge(self, label: str, incoming: DataFrame, combine: Combine) -> None:
+    def backlog_of(self, rows: DataFrame) -> Backlog | None:
+        """The keys of ``rows``, unless they are too many to broadcast."""
+        hashes, n_keys = materialize_counted(self._hashes(rows).distinct())
+        return Backlog(hashes, n_keys) if n_keys <= _MAX_BROADCAST_HASHES else None
+
+    def merge(
+        self,
+        label: str,
+        incoming: DataFrame,
+        combine: Combine,
+        *,
+        aggregated: bool = True,
+        backlog: Backlog | None = None,
+    ) -> None:
         """Combine ``incoming`` with the stored rows, unless ``label`` is already merged.
 
-        ``incoming`` should be aggregated, so that no key is hot. ``combine`` gets both kinds of
-        row, told apart by ``is_new``. They are shuffled once, and grouping adds nothing. Stored
-        rows that share their ``bucket_by`` with no new row may be kept without passing ``combine``.
+        ``combine`` gets both kinds of row, told apart by ``is_new``. They are shuffled once, and
+        grouping adds nothing. Stored rows that share their ``bucket_by`` with no new row may be
+        kept without passing ``combine``.
+
+        ``incoming`` should be aggregated, so that no key is hot. A scan can instead be given as it
+        is, with ``aggregated=False``, if ``combine`` also accepts its own output.
+
+        Batches that are parts of one materialized table can share its ``backlog``, if this table
+        has one row for each value of ``bucket_by``. Only the first then reads whole buckets.
         """
         if label in self.labels():
             return
+        if backlog and backlog is not self._set_aside and self._is_outgrown():
+            backlog = None
         with short_lived_tables():
-            incoming, stored = materialize(incoming), self.read()
-            n_buckets = self._buckets_for(estimated_bytes(stored) + estimated_bytes(incoming))
-            touched = range(n_buckets, 2 * n_buckets)
-            unaffected = None
-            if n_buckets == len(self._folders):
-                touched = self._touched(incoming)
-                stored, unaffected = self._split(self._scan(touched), incoming)
-            both = stored.withColumn("is_new", F.lit(False)).unionByName(
-                incoming.withColumn("is_new", F.lit(True)), allowMissingColumns=True
-            )
-            merged = self._combined(both, combine, n_buckets, max(len(touched), 1))
-            if unaffected is not None:
-                copied = unaffected.withColumn("bucket", self._bucket(n_buckets))
-                merged = copied.union(merged.select(*copied.columns))
-            batch = self._batches.append(label, merged, touched)
+            if backlog:
+                merged, numbers = self._merged_aside(incoming, combine, backlog)
+            elif aggregated:
+                merged, numbers = self._merged(incoming, combine)
+            else:
+                merged, numbers = self._merged_from_scan(incoming, combine)
+            batch = self._batches.append(label, merged, numbers)
 
         for folder in self._written.difference(self.folders()):
             file_system, location = hadoop_path(self._spark, folder)
             file_system.delete(location, True)
         new = self._batches.partitions(batch)
         self._written = self._written.intersection(self.folders()).union(new.values())
-        self._folders = _of_last_numbering(self._folders | new)
+        self._folders = _current(self._folders | new)
+        self._set_aside = backlog
+
+    def _merged(self, incoming: DataFrame, combine: Combine) -> _Rewrite:
+        """The buckets that ``incoming`` falls into, or all if their number has to grow."""
+        incoming, stored = materialize(incoming), self.read()
+        n_buckets = self._buckets_for(estimated_bytes(stored) + estimated_bytes(incoming))
+        touched = range(n_buckets, 2 * n_buckets)
+        unaffected = None
+        if n_buckets == self._n_buckets:
+            touched = self._touched(incoming)
+            stored, unaffected = self._split(self._scan(touched), incoming)
+        both = _told_apart(stored, incoming)
+        merged = self._combined(both, both.count(), combine, n_buckets, touched)
+        return merged if unaffected is None else self._with_copied(merged, unaffected), touched
+
+    def _merged_from_scan(self, scan: DataFrame, combine: Combine) -> _Rewrite:
+        """All buckets. Repeated keys cost a shuffle of their own only if one of them is hot."""
+        both = _told_apart(self.read(), scan)
+        groups = both.groupBy(F.pmod(self._key_hash(), F.lit(_KEY_GROUPS))).count()
+        sizes = [size for _, size in groups.collect()]
+        if max(sizes, default=0) - sum(sizes) / _KEY_GROUPS > _HOT_SHARE * _ROWS_PER_TASK:
+            both = combine(both, self._keys)
+        # Leave room in the buckets, as hash order packs worse, and in the tasks, for repeated keys.
+        n_buckets, n_rows = self._buckets_for(2 * source_bytes(both)), sum(sizes) / (1 - _HOT_SHARE)
+        touched = range(n_buckets, 2 * n_buckets)
+        return self._combined(both, n_rows, combine, n_buckets, touched), touched
+
+    def _merged_aside(self, incoming: DataFrame, combine: Combine, backlog: Backlog) -> _Rewrite:
+        """The buckets' second folders, to which a backlog's first batch moves all of its keys."""
+        if backlog is self._set_aside:
+            touched, hashes = self._touched(incoming), self._hashes(incoming)
+            start = _NEXT_FOLDER
+        else:
+            touched, hashes = self._touched_by(backlog.hashes), backlog.hashes
+            start = 0
+        stored, unaffected = self._split_by(self._scan(touched, start), hashes)
+        both = _told_apart(stored, incoming)
+        merged = self._combined(both, 2 * backlog.n_keys, combine, self._n_buckets, touched)
+        aside = merged.withColumn("bucket", F.col("bucket") + _NEXT_FOLDER)
+        numbers = {at + offset for at in touched for offset in (start, _NEXT_FOLDER)}
+        return self._with_copied(aside, unaffected, start), numbers
 
     def _split(self, stored: DataFrame, incoming: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-        """The stored rows to combine and, where few keys arrive, the rest, which need no shuffle.
-
-        Keys are compared by their hashes. A collision only combines a row needlessly.
-        """
+        """The stored rows to combine and, if few keys arrive, the rest, which need no shuffle."""
         is_sparse = estimated_bytes(stored) > _SPARSE_MERGE_FACTOR * estimated_bytes(incoming)
         if is_small(stored) or not is_sparse:
             return stored, None
-        hashes, n_hashes = materialize_counted(
-            incoming.select(self._key_hash().alias("arrived")).distinct()
-        )
-        if n_hashes > _MAX_BROADCAST_HASHES:
-            return stored, None
+        keys = self.backlog_of(incoming)
+        return self._split_by(stored, keys.hashes) if keys else (stored, None)
+
+    def _split_by(self, stored: DataFrame, hashes: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows with and without a listed hash. A collision only combines a row needlessly."""
         arrived, is_hit = F.broadcast(hashes), self._key_hash() == F.col("arrived")
         return stored.join(arrived, is_hit, "left_semi"), stored.join(arrived, is_hit, "left_anti")
 
     def _combined(
-        self, rows: DataFrame, combine: Combine, n_buckets: int, n_touched: int
+        self, rows: DataFrame, n_rows: float, combine: Combine, n_buckets: int, touched: Sized
     ) -> DataFrame:
         """The rows to keep, with their ``bucket``. A bucket of many rows takes several tasks."""
-        n_parts = max(math.ceil(rows.count() / n_touched / _ROWS_PER_TASK), 1)
+        n_touched = max(len(touched), 1)
+        n_parts = max(math.ceil(n_rows / n_touched / _ROWS_PER_TASK), 1)
         position = self._bucket(n_buckets) % n_touched
         # The low bits of the hash have chosen the bucket.
         part = F.pmod(F.shiftright(self._key_hash(), 32), F.lit(n_parts))
@@ -219,23 +291,44 @@ class BucketedTable:
         kept = combine(placed.repartitionById(n_touched * n_parts, "task"), ["task", *self._keys])
         return kept.withColumn("bucket", self._bucket(n_buckets))
 
+    def _with_copied(self, merged: DataFrame, unaffected: DataFrame, offset: int = 0) -> DataFrame:
+        copied = unaffected.withColumn("bucket", self._bucket(self._n_buckets) + offset)
+        return copied.union(merged.select(*copied.columns))
+
+    @property
+    def _n_buckets(self) -> int:
+        return sum(number < _NEXT_FOLDER for number in self._folders)
+
+    def _is_outgrown(self) -> bool:
+        return self._buckets_for(estimated_bytes(self.read())) > self._n_buckets
+
     def _buckets_for(self, n_bytes: int) -> int:
         limit = int(self._spark.conf.get(BUCKET_BYTES_SETTING, None) or _DEFAULT_BUCKET_BYTES)
-        return max(len(self._folders), 1 << (n_bytes // limit).bit_length())
+        return max(self._n_buckets, 1 << (n_bytes // limit).bit_length())
 
     def _key_hash(self) -> Column:
         return F.xxhash64(*(F.col(key).cast("string") for key in self._bucket_by))
 
+    def _hashes(self, rows: DataFrame) -> DataFrame:
+        return rows.select(self._key_hash().alias("arrived"))
+
     def _bucket(self, n_buckets: int) -> Column:
-        return (n_buckets + F.pmod(self._key_hash(), F.lit(n_buckets))).cast("int")
+        return _bucket_of(self._key_hash(), n_buckets)
 
     def _touched(self, rows: DataFrame) -> list[int]:
-        if len(self._folders) <= 1:
-            return list(self._folders)
-        return [at for (at,) in rows.select(self._bucket(len(self._folders))).distinct().collect()]
+        return self._touched_by(self._hashes(rows))
 
-    def _scan(self, buckets: Iterable[int]) -> DataFrame:
-        return self._batches.scan(self._folders[at] for at in buckets)
+    def _touched_by(self, hashes: DataFrame) -> list[int]:
+        if self._n_buckets <= 1:
+            return [1] * self._n_buckets
+        buckets = hashes.select(_bucket_of(F.col("arrived"), self._n_buckets))
+        return [at for (at,) in buckets.distinct().collect()]
+
+    def _scan(self, buckets: Iterable[int], start: int = 0) -> DataFrame:
+        """The rows in those folders of the buckets that are numbered from ``start`` on."""
+        wanted = set(buckets)
+        numbers = (at for at in self._folders if at >= start and at % _NEXT_FOLDER in wanted)
+        return self._batches.scan(self._folders[at] for at in numbers)
 
 
 def in_bounded_tasks(rows: DataFrame, key: str) -> DataFrame:
@@ -254,6 +347,27 @@ def replaced(rows: DataFrame, keys: list[str]) -> DataFrame:
     return top_k_per_group(rows, keys, 1, [F.desc("is_new")])
 
 
+def _told_apart(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    return stored.withColumn("is_new", F.lit(False)).unionByName(
+        incoming.withColumn("is_new", F.lit(True)), allowMissingColumns=True
+    )
+
+
+def _bucket_of(key_hash: Column, n_buckets: int) -> Column:
+    return (n_buckets + F.pmod(key_hash, F.lit(n_buckets))).cast("int")
+
+
 def _of_last_numbering(folders: dict[int, str]) -> dict[int, str]:
-    n_digits = max(folders, default=0).bit_length()
-    return {at: folder for at, folder in folders.items() if at.bit_length() == n_digits}
+    n_digits = {at: (at % _NEXT_FOLDER).bit_length() for at in folders}
+    most = max(n_digits.values(), default=0)
+    return {at: folder for at, folder in folders.items() if n_digits[at] == most}
+
+
+def _current(folders: dict[int, str]) -> dict[int, str]:
+    """The folders that are no older than any before them in their bucket."""
+    current, newest = {}, {}
+    for number, folder in sorted(_of_last_numbering(folders).items()):
+        bucket, batch = number % _NEXT_FOLDER, folder.split("/")[-2]
+        if batch >= newest.get(bucket, ""):
+            current[number], newest[bucket] = folder, batch
+    return current

@@ -1,6 +1,7 @@
 """Stored tables, and the jobs that fill them, across stops and reruns."""
 
 import re
+from collections import Counter
 from datetime import datetime
 
 import pyarrow.parquet as pq
@@ -21,7 +22,14 @@ from plaudit.sources.stored import (
     summed,
 )
 from tests.awkward import write_awkward_dataset
-from tests.support import assert_matches_sql, assert_rows, frame, settings, stopped_at
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    frame,
+    settings,
+    stopped_at,
+    write_dataset,
+)
 
 SCHEMA = "key string, n bigint"
 
@@ -224,3 +232,95 @@ def test_a_small_batch_sends_only_its_own_keys_through_the_shuffle(spark, tmp_pa
     assert combined == [5]
     assert dict(table.read().collect()) == seed | {None: 2, "key 7": 8, "new": 1}
     assert table.read().count() == len(seed) + 1
+
+
+def monthly_deliveries(*deliveries: list[str]) -> list[tuple]:
+    return [
+        (f"{month}.txt", line_no, datetime(2024, month, 1), line)
+        for month, delivered in enumerate(deliveries, 1)
+        for line_no, line in enumerate(["header", *delivered], 1)
+    ]
+
+
+@pytest.fixture
+def rows_written(monkeypatch) -> list[int]:
+    """The number of rows in each batch that a stored table writes."""
+    append, counts = AppendTable.append, []
+
+    def counting(self: AppendTable, *batch: object) -> str:
+        folder = append(self, *batch)
+        counts.append(self.scan([folder]).count())
+        return folder
+
+    monkeypatch.setattr(AppendTable, "append", counting)
+    return counts
+
+
+@pytest.mark.parametrize(("max_hashes", "n_copies"), [(100, 1), (4, 2), (2, 4)])
+def test_waiting_review_deliveries_share_a_copy_of_the_archive(
+    spark, tmp_path, monkeypatch, rows_written, max_hashes, n_copies
+):
+    monkeypatch.setattr("plaudit.sources.stored._MAX_BROADCAST_HASHES", max_hashes)
+    # The reviews and the broken lines are made up for the test.
+    seed = [(f"r{at}", "u", "b", "text", "50") for at in range(300)]
+    odd = [("r1", None, None, None, None), seed[2], (None,) * 5, (None,) * 5]
+    archive = monthly_deliveries(
+        ["r1\tu\tb\tedit\t60", "r2\tu\tb\tolder\t40", "new\t\t\t\t"],
+        ["broken", "\tu\tb\tno id\t70", ""],
+        ["r1\tu\tb\tlate\t55", *["r3\tu\tb\ttie\t50"] * 2, "new\tu\tb\tdated\t1"],
+        ["r4\tu\tb\tundated\tsoon"],
+    )
+    data_dir = write_dataset(tmp_path / "data", reviews=seed + odd, review_lines=archive)
+    tables = map(Dataset(spark, data_dir).table, ("reviews", "review_lines"))
+    stored = merges.upsert_review_archive(*tables, f"{tmp_path}/table")
+    edited = [("r1", "u", "b", "edit", "60"), ("r3", "u", "b", "tie", "50")]
+    kept = [row for row in seed if row[0] not in ("r1", "r3")]
+    assert_rows(stored, [*kept, *edited, ("new", "u", "b", "dated", "1"), (None,) * 5])
+    assert len(rows_written) == 5 and sum(n_rows > 10 for n_rows in rows_written[1:]) == n_copies
+
+
+def test_rows_set_aside_are_read_once_after_reopening_and_other_merges(spark, tmp_path):
+    def opened() -> BucketedTable:
+        return BucketedTable(spark, str(tmp_path), SCHEMA, ["key"])
+
+    def ones(keys):
+        return frame(spark, [(key, 1) for key in keys], SCHEMA)
+
+    def add(label: str, keys, **options):
+        table.merge(label, ones(keys), summed, **options)
+        expected.update(keys)
+        assert_rows(opened().read(), expected.items())
+
+    table, expected = opened(), Counter()
+    with settings(spark, {BUCKET_BYTES_SETTING: "4000"}):
+        add("seed", [None, *map(str, range(500))])
+    assert len(table.folders()) > 1
+    backlog = table.backlog_of(ones([None, "new", *"12345678"]))
+    add("first", ["1", "new"], backlog=backlog)
+    add("second", [None, *"12345678"], backlog=backlog)
+    add("empty", [], backlog=backlog)
+    add("other", ["1", "2", "30"])
+    add("third", [None, "1", "2", "new"], backlog=backlog)
+    with settings(spark, {BUCKET_BYTES_SETTING: "1000"}):
+        add("grown", ["1"], backlog=table.backlog_of(ones(["1"])))
+    assert all("_grown_" in folder for folder in opened().folders())
+
+
+@pytest.mark.parametrize(("n_repeats", "n_shuffles"), [(2, 1), (500, 2)])
+def test_a_scan_is_shuffled_twice_only_for_a_hot_key(
+    spark, tmp_path, monkeypatch, n_repeats, n_shuffles
+):
+    monkeypatch.setattr("plaudit.sources.stored._ROWS_PER_TASK", 500)
+    plans = []
+
+    def recorded_and_summed(rows, keys):
+        result = summed(rows, keys)
+        plans.append(result._jdf.queryExecution().executedPlan().toString())
+        return result
+
+    rows = [(str(number), 1) for number in range(2_000)]
+    scan = frame(spark, rows + [(None, 1)] * n_repeats, SCHEMA)
+    table = BucketedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    table.merge("seed", scan, recorded_and_summed, aggregated=False)
+    assert plans[-1].count("Exchange") == n_shuffles
+    assert_rows(table.read(), [*rows, (None, n_repeats)])
