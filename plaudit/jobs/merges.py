@@ -172,9 +172,8 @@ def merge_friendships(friendships: DataFrame, archive: DataFrame, path: str) ->
     schema = f"{schemas.FRIENDSHIPS}, added_at timestamp_ntz"
     table = BucketedTable(friendships.sparkSession, path, schema, keys=ends)
     first_added = partial(top_k_per_group, k=1, order=[F.asc_nulls_first("added_at")])
-    table.merge(_SEED, friendships.select(*ends).dropna().distinct(), first_added)
+    table.merge(_SEED, friendships.select(*ends).dropna(), first_added, aggregated=False)
     for staged, missing in _pending(table, archive, _distinct_edges):
-        for label, condition in missing:
-            delivered = staged.where(condition)
-            table.merge(label, delivered.withColumnRenamed("delivered_at", "added_at"), first_added)
+        delivered = staged.withColumn("added_at", F.col("delivered_at"))
+        _merge_backlog(table, delivered, missing, first_added)
     return table.read()

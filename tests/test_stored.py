@@ -324,3 +324,23 @@ def test_a_scan_is_shuffled_twice_only_for_a_hot_key(
     table.merge("seed", scan, recorded_and_summed, aggregated=False)
     assert plans[-1].count("Exchange") == n_shuffles
     assert_rows(table.read(), [*rows, (None, n_repeats)])
+
+
+def test_more_friendship_deliveries_cost_no_more_copies_of_the_graph(spark, tmp_path, rows_written):
+    # The edges and the broken lines are made up for the test.
+    seed = [("hub", f"u{at}") for at in range(300)]
+    odd = [seed[0], ("hub", None), (None, "hub"), (None, None), ("", "")]
+    friendships = frame(spark, seed + odd, schemas.FRIENDSHIPS)
+    delivered = monthly_deliveries(
+        ["a,b"], ["hub,u1", "u1,hub", "u1,hub", "a,a"], ["a,", ",b", "a,b,c", ""], ["a,a", "a,b"]
+    )
+    archive = frame(spark, delivered, schemas.DELIVERED_LINES)
+    expected = [(*edge, None) for edge in (*seed, ("", ""))]
+    expected += [("u1", "hub", datetime(2024, 2, 1)), ("a", "a", datetime(2024, 2, 1))]
+
+    on_time = archive.where("file_name != '1.txt'")
+    stored = merges.merge_friendships(friendships, on_time, str(tmp_path))
+    assert_rows(stored, [*expected, ("a", "b", datetime(2024, 4, 1))])
+    stored = merges.merge_friendships(friendships, archive, str(tmp_path))
+    assert_rows(stored, [*expected, ("a", "b", datetime(2024, 1, 1))])
+    assert [n_rows > 10 for n_rows in rows_written] == [True, True, False, False, True]
