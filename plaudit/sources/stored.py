@@ -42,6 +42,7 @@ _KEY_GROUPS = 256
 
 # A bucket's first folder has the bucket's number, and each further one this much more.
 _NEXT_FOLDER = 10_000_000
+_MAX_FOLDERS = 16
 
 _LABEL = re.compile(r"[A-Za-z0-9-]+")
 
@@ -191,6 +192,7 @@ class BucketedTable:
         *,
         aggregated: bool = True,
         backlog: Backlog | None = None,
+        additive: bool = False,
     ) -> None:
         """Combine ``incoming`` with the stored rows, unless ``label`` is already merged.
 
@@ -203,6 +205,9 @@ class BucketedTable:
 
         Batches that are parts of one materialized table can share its ``backlog``, if this table
         has one row for each value of ``bucket_by``. Only the first then reads whole buckets.
+
+        If readers add up the rows of a key, a materialized batch can be ``additive``. It is then
+        put beside the stored rows, which are read only when a bucket has too many folders or bytes.
         """
         if label in self.labels():
             return
@@ -211,6 +216,8 @@ class BucketedTable:
         with short_lived_tables():
             if backlog:
                 merged, numbers = self._merged_aside(incoming, combine, backlog)
+            elif additive and not self._is_outgrown():
+                merged, numbers = self._added(incoming, combine)
             elif aggregated:
                 merged, numbers = self._merged(incoming, combine)
             else:
@@ -265,6 +272,17 @@ class BucketedTable:
         numbers = {at + offset for at in touched for offset in (start, _NEXT_FOLDER)}
         return self._with_copied(aside, unaffected, start), numbers
 
+    def _added(self, incoming: DataFrame, combine: Combine) -> _Rewrite:
+        """One more folder for each bucket that ``incoming`` falls into, if there is room for it."""
+        touched = set(self._touched(incoming))
+        taken = (at // _NEXT_FOLDER for at in self._folders if at % _NEXT_FOLDER in touched)
+        n_folders = max(taken, default=0) + 1
+        if n_folders >= _MAX_FOLDERS:
+            return self._merged(incoming, combine)
+        new, offset = incoming.withColumn("is_new", F.lit(True)), n_folders * _NEXT_FOLDER
+        added = self._combined(new, new.count(), combine, self._n_buckets, touched)
+        return added.withColumn("bucket", F.col("bucket") + offset), [at + offset for at in touched]
+
     def _split(self, stored: DataFrame, incoming: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         """The stored rows to combine and, if few keys arrive, the rest, which need no shuffle."""
         is_sparse = estimated_bytes(stored) > _SPARSE_MERGE_FACTOR * estimated_bytes(incoming)
@@ -336,6 +354,14 @@ def in_bounded_tasks(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(max(math.ceil(rows.count() / _ROWS_PER_TASK), 1), key)
 
 
+def narrowed(rows: DataFrame, row_hash: Column, hashes: DataFrame) -> DataFrame:
+    """The stored ``rows`` whose hash is in ``hashes``, or all if that is too long to broadcast."""
+    wanted, n_wanted = materialize_counted(hashes.toDF("wanted").distinct())
+    if n_wanted > _MAX_BROADCAST_HASHES:
+        return rows
+    return materialize(rows.join(F.broadcast(wanted), row_hash == F.col("wanted"), "left_semi"))
+
+
 def summed(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Combines rows whose values are all counts or sums by adding them."""
     values = (name for name in rows.columns if name not in (*keys, "is_new"))

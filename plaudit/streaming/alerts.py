@@ -1,12 +1,12 @@
 """Alerts for weeks in which most of a business's reviews are negative."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plaudit.operators.reviews import decode_reviews
 from plaudit.operators.sentiment import Scorer
 from plaudit.plans.workspace import materialize
-from plaudit.sources.stored import BucketedTable, in_bounded_tasks, replaced, summed
+from plaudit.sources.stored import BucketedTable, in_bounded_tasks, narrowed, replaced, summed
 from plaudit.streaming.runner import run_stream
 
 
@@ -20,9 +20,10 @@ def keep_negative_alerts(
 ) -> DataFrame:
     """Keep in ``output/table`` each window with ``min_negative`` and over half negative reviews.
 
-    A window starts at every midnight. Counts are stored once per day, in ``output/days``, and a
-    batch recounts the windows that it falls into, reading only the buckets of its businesses.
-    Later reviews can so withdraw an alert.
+    A window starts at every midnight. A batch adds its counts by day to ``output/days``, where a
+    day's rows sum to its totals. Only a negative review can raise an alert, but any can change or
+    withdraw one. So a batch recounts the windows of its negative reviews and the standing alerts,
+    reading only the buckets of its businesses.
     """
 
     def stored_by(date: str, name: str) -> BucketedTable:
@@ -31,6 +32,7 @@ def keep_negative_alerts(
         return BucketedTable(raw_reviews.sparkSession, f"{output}/{name}", schema, keys, keys[:1])
 
     days, alerts = stored_by("day", "days"), stored_by("window_start", "table")
+    reach = window_days - 1
 
     def store(batch: DataFrame, label: str) -> None:
         arrived = materialize(
@@ -38,8 +40,14 @@ def keep_negative_alerts(
             .groupBy("business_id", "day")
             .agg(F.count("*").alias("n_reviews"), F.expr("count_if(sentiment < 0) AS n_negative"))
         )
-        days.merge(label, arrived, summed)
-        windows = _recount(days.read_buckets_of(arrived), arrived, window_days - 1, min_negative)
+        counts = days.read_buckets_of(arrived)
+        if label not in days.labels():
+            counts = counts.unionByName(arrived)
+            days.merge(label, arrived, summed, additive=True)
+        negative = arrived.where("n_negative > 0").select("business_id", "day")
+        standing = alerts.read_buckets_of(arrived).select("business_id", "window_start")
+        marked = materialize(negative.union(standing))
+        windows = _recount(_nearby(counts, marked, reach), marked, reach, min_negative)
         alerts.merge(label, windows, _mostly_negative)
 
     reviews = (
@@ -55,17 +63,30 @@ def _mostly_negative(windows: DataFrame, keys: list[str]) -> DataFrame:
     return replaced(windows, keys).where("2 * n_negative > n_reviews")
 
 
-def _recount(stored: DataFrame, arrived: DataFrame, reach: int, min_negative: int) -> DataFrame:
-    """The full counts of the windows with an arrived day and ``min_negative`` negative reviews.
+def _nearby(counts: DataFrame, marked: DataFrame, reach: int) -> DataFrame:
+    """At least the counts within ``reach`` of a marked day. The others need not be shuffled.
+
+    Days are matched by periods of four windows, so a marked day reaches into one or two of them.
+    """
+
+    def period(shift: int) -> Column:
+        return F.xxhash64("business_id", F.floor((F.unix_date("day") + shift) / (4 * (reach + 1))))
+
+    reached = marked.select(F.explode(F.array(period(-reach), period(reach))))
+    return narrowed(counts, period(0), reached)
+
+
+def _recount(stored: DataFrame, marked: DataFrame, reach: int, min_negative: int) -> DataFrame:
+    """The full counts of the windows with a marked day and ``min_negative`` negative reviews.
 
     Counts only rise, so a window below the minimum has never had an alert to withdraw. A day is
     copied into its windows only if the days around it could make one of them qualify. However many
-    reviews a business has, it brings one stored row per day, and more rows make more tasks.
+    reviews a business has, it brings few stored rows per day, and more rows make more tasks.
     """
     by_day = Window.partitionBy("business_id").orderBy(F.unix_date("day"))
     around = by_day.rangeBetween(-reach, reach)
     enough_around = F.sum("n_negative").over(around) >= min_negative
-    markers = arrived.selectExpr("business_id", "day", "true AS is_touched")
+    markers = marked.selectExpr("business_id", "day", "true AS is_touched")
     return (
         in_bounded_tasks(stored.unionByName(markers, allowMissingColumns=True), "business_id")
         .withColumn("could_qualify", F.max("is_touched").over(around) & enough_around)

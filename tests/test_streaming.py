@@ -280,3 +280,48 @@ def test_a_task_recounts_no_more_windows_as_the_table_grows(
     weeks = [date(1970, 1, day) for day in range(5, 12)]
     assert_rows(table, [(name, week, 3, 3) for name in names for week in weeks])
     assert max(windows_by_task) <= 150 * len(weeks)
+
+
+def test_a_batch_of_reviews_neither_rewrites_nor_shuffles_distant_days(
+    spark, tmp_path, deliver, monkeypatch
+):
+    recount, recounted = alerts._recount, []
+
+    def recording(counts, *arguments):
+        recounted.append(counts.count())
+        return recount(counts, *arguments)
+
+    monkeypatch.setattr(alerts, "_recount", recording)
+    deliver([("r", "u", "b", encoded("fine"), str(day * DAY)) for day in range(2_000)])
+    arriving = deliver([("r", "u", "b", encoded("bad"), str(28 * DAY))] * 8)
+    scorer = Dataset(spark, write_dataset(tmp_path / "data", lexicon=[("bad", -3)])).scorer
+    table = alerts.keep_negative_alerts(arriving, scorer, f"{tmp_path}/out")
+    assert_rows(table, [("b", at(day * DAY).date(), 15, 8) for day in range(22, 29)])
+    written = tmp_path.glob("out/days/*_batch-1_*/*/*.parquet")
+    assert sum(pq.read_metadata(file).num_rows for file in written) == 1
+    assert max(recounted) < 100
+
+
+@pytest.mark.parametrize("max_hashes", [1_000, 0])
+def test_alerts_follow_late_repeated_and_odd_reviews(
+    spark, tmp_path, deliver, monkeypatch, max_hashes
+):
+    monkeypatch.setattr("plaudit.sources.stored._MAX_BROADCAST_HASHES", max_hashes)
+    monkeypatch.setattr("plaudit.sources.stored._MAX_FOLDERS", 3)
+    # The reviews, with their broken texts and dates, are made up for the test.
+    texts = [*[encoded("bad")] * 3, encoded("fine"), None, "A"]
+    times = [*(str(day * DAY) for day in range(120)), None, "soon"]
+    pick = random.Random(5).choice
+    rows = [("r", None, pick([*"abc", "", None]), pick(texts), pick(times)) for _ in range(300)]
+    calm = [(*row[:3], encoded("fine"), row[4]) for row in rows[::3]]
+    batches = [rows[:200], rows[200:290], calm, rows[280:], []]
+    reviews = [row for batch in batches for row in batch]
+    data_dir = write_dataset(tmp_path / "data", reviews=reviews, lexicon=[("bad", -3)])
+    scorer = Dataset(spark, data_dir).scorer
+    for batch in batches:
+        arriving = deliver(batch)
+    with stopped_at("batch-1", written=True, table="days"):
+        alerts.keep_negative_alerts(arriving, scorer, f"{tmp_path}/out")
+    table = alerts.keep_negative_alerts(arriving, scorer, f"{tmp_path}/out")
+    assert_matches_sql(table, sql_statements()["stream_negative_review_alerts"], data_dir)
+    assert not table.isEmpty()
