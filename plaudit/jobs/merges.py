@@ -11,10 +11,11 @@ that copy: the first sets aside the rows that any of them meets, and the others
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 from itertools import islice
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plaudit import schemas
@@ -32,6 +33,9 @@ from plaudit.sources.stored import BucketedTable, Combine, summed
 _SEED = "seed"
 _DELIVERIES_PER_PASS = 32
 
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_OPEN_FILES_PER_TASK = 16
+
 
 def _pending(
     table: BucketedTable, archive: DataFrame, prepare: Callable[[DataFrame], DataFrame]
@@ -54,11 +58,24 @@ def _any_of(missing: Sequence[Delivery]) -> str:
     return " OR ".join(delivery.condition for delivery in missing)
 
 
+@contextmanager
+def _unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Let a task write to its few folders at once, rather than hold all its rows to sort them."""
+    is_unset = spark.conf.get(_OPEN_FILES_SETTING, None) is None
+    if is_unset:
+        spark.conf.set(_OPEN_FILES_SETTING, _OPEN_FILES_PER_TASK)
+    try:
+        yield
+    finally:
+        if is_unset:
+            spark.conf.unset(_OPEN_FILES_SETTING)
+
+
 def _merge_backlog(
     table: BucketedTable, staged: DataFrame, missing: Sequence[Delivery], combine: Combine
 ) -> None:
     """Merge one delivery at a time. A backlog with too many keys to broadcast is cut in half."""
-    with short_lived_tables():
+    with short_lived_tables(), _unsorted_writes(staged.sparkSession):
         backlog = table.backlog_of(staged.where(_any_of(missing)))
         if backlog or len(missing) == 1:
             for label, condition in missing:

@@ -344,3 +344,16 @@ def test_more_friendship_deliveries_cost_no_more_copies_of_the_graph(spark, tmp_
     stored = merges.merge_friendships(friendships, archive, str(tmp_path))
     assert_rows(stored, [*expected, ("a", "b", datetime(2024, 1, 1))])
     assert [n_rows > 10 for n_rows in rows_written] == [True, True, False, False, True]
+
+
+def test_stored_edges_are_copied_without_being_sorted(spark, tmp_path):
+    friendships = frame(spark, [("a", "b"), ("a", "b"), ("a", None)], schemas.FRIENDSHIPS)
+    archive = frame(spark, monthly_deliveries(["b,a"]), schemas.DELIVERED_LINES)
+    before = spark.conf.getAll
+    stored = merges.merge_friendships(friendships, archive, str(tmp_path))
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    executions = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plan = executions.last().physicalPlanDescription()
+    assert "LeftAnti" in plan and not re.search(r"bucket#\d+ ASC", plan)
+    assert spark.conf.getAll == before
+    assert_rows(stored, [("a", "b", None), ("b", "a", datetime(2024, 1, 1))])
