review_archive_upsert: stop reading back and rewriting the archive just stored

Symptom: A new archive was written in full, then read twice and written in full again for its first small delivery.
Evidence: With 360,000 reviews and six deliveries, the job read 2,270,338 rows and wrote 1,296,451. The tasks that stored the export sorted their rows a second time, only to pick a folder.
Fix: While the export is stored, the rows that waiting deliveries will meet go to folders of their own, without the second sort. Each delivery rewrites only those and is still stored on its own.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 684 -> 396 s, shuffle 2.39 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 10.72 -> 1.93 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 218 -> 143 MB; at 6 GB of input CPU 2121 -> 1218 s, shuffle 14.37 -> 8.01 GB, spill 0.00 -> 0.00 GB, read 64.86 -> 17.80 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 362 -> 109 MB; with hot keys, at 1 GB of input CPU 626 -> 416 s, shuffle 2.34 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 10.48 -> 1.90 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 218 -> 143 MB.

@@ -8,6 +8,7 @@ A merge rewrites the key buckets that the delivery falls into. That spares most
 while a delivery has fewer keys than the table has buckets. A larger one costs one copy of it, in
 which only the rows with a delivered key are shuffled. Deliveries that are merged as a backlog share
 that copy: the first sets aside the rows that any of them meets, and the others rewrite only those.
+A backlog that waits when the table is seeded needs no copy, as the seed sets those rows aside.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -72,18 +73,26 @@ def _unsorted_writes(spark: SparkSession) -> Iterator[None]:
 
 
 def _merge_backlog(
-    table: BucketedTable, staged: DataFrame, missing: Sequence[Delivery], combine: Combine
+    table: BucketedTable,
+    export: DataFrame,
+    staged: DataFrame,
+    missing: Sequence[Delivery],
+    combine: Combine,
 ) -> None:
-    """Merge one delivery at a time. A backlog with too many keys to broadcast is cut in half."""
+    """Merge one delivery at a time, after the ``export`` if the table is not yet seeded.
+
+    A backlog with too many keys to broadcast is cut in half.
+    """
     with short_lived_tables(), _unsorted_writes(staged.sparkSession):
         backlog = table.backlog_of(staged.where(_any_of(missing)))
         if backlog or len(missing) == 1:
+            table.merge(_SEED, export, combine, aggregated=False, backlog=backlog)
             for label, condition in missing:
                 table.merge(label, staged.where(condition), combine, backlog=backlog)
         else:
             half = len(missing) // 2
-            _merge_backlog(table, staged, missing[:half], combine)
-            _merge_backlog(table, staged, missing[half:], combine)
+            _merge_backlog(table, export, staged, missing[:half], combine)
+            _merge_backlog(table, export, staged, missing[half:], combine)
 
 
 def last_business_records(lines: DataFrame) -> DataFrame:
@@ -143,9 +152,10 @@ def _latest_review_records(lines: DataFrame) -> DataFrame:
 def upsert_review_archive(reviews: DataFrame, archive: DataFrame, path: str) -> DataFrame:
     """The latest version of every review, raw. An older version that comes late replaces none."""
     table = BucketedTable(reviews.sparkSession, path, schemas.REVIEWS, keys=["review_id"])
-    table.merge(_SEED, reviews, latest_versions, aggregated=False)
     for staged, missing in _pending(table, archive, _latest_review_records):
-        _merge_backlog(table, staged, missing, latest_versions)
+        _merge_backlog(table, reviews, staged, missing, latest_versions)
+    # Without any delivery, the seed is still to be stored.
+    table.merge(_SEED, reviews, latest_versions, aggregated=False)
     return table.read()
 
 
@@ -189,8 +199,9 @@ def merge_friendships(friendships: DataFrame, archive: DataFrame, path: str) ->
     schema = f"{schemas.FRIENDSHIPS}, added_at timestamp_ntz"
     table = BucketedTable(friendships.sparkSession, path, schema, keys=ends)
     first_added = partial(top_k_per_group, k=1, order=[F.asc_nulls_first("added_at")])
-    table.merge(_SEED, friendships.select(*ends).dropna(), first_added, aggregated=False)
+    edges = friendships.select(*ends).dropna()
+    table.merge(_SEED, edges, first_added, aggregated=False)
     for staged, missing in _pending(table, archive, _distinct_edges):
         delivered = staged.withColumn("added_at", F.col("delivered_at"))
-        _merge_backlog(table, delivered, missing, first_added)
+        _merge_backlog(table, edges, delivered, missing, first_added)
     return table.read()

@@ -204,24 +204,25 @@ class BucketedTable:
         is, with ``aggregated=False``, if ``combine`` also accepts its own output.
 
         Batches that are parts of one materialized table can share its ``backlog``, if this table
-        has one row for each value of ``bucket_by``. Only the first then reads whole buckets.
+        has one row for each value of ``bucket_by``. Only the first then reads whole buckets, and
+        none does if the scan that was merged before them was given their ``backlog`` too.
 
         If readers add up the rows of a key, a materialized batch can be ``additive``. It is then
         put beside the stored rows, which are read only when a bucket has too many folders or bytes.
         """
         if label in self.labels():
             return
-        if backlog and backlog is not self._set_aside and self._is_outgrown():
+        if aggregated and backlog and backlog is not self._set_aside and self._is_outgrown():
             backlog = None
         with short_lived_tables():
-            if backlog:
+            if not aggregated:
+                merged, numbers = self._merged_from_scan(incoming, combine, backlog)
+            elif backlog:
                 merged, numbers = self._merged_aside(incoming, combine, backlog)
             elif additive and not self._is_outgrown():
                 merged, numbers = self._added(incoming, combine)
-            elif aggregated:
-                merged, numbers = self._merged(incoming, combine)
             else:
-                merged, numbers = self._merged_from_scan(incoming, combine)
+                merged, numbers = self._merged(incoming, combine)
             batch = self._batches.append(label, merged, numbers)
 
         for folder in self._written.difference(self.folders()):
@@ -245,8 +246,13 @@ class BucketedTable:
         merged = self._combined(both, both.count(), combine, n_buckets, touched)
         return merged if unaffected is None else self._with_copied(merged, unaffected), touched
 
-    def _merged_from_scan(self, scan: DataFrame, combine: Combine) -> _Rewrite:
-        """All buckets. Repeated keys cost a shuffle of their own only if one of them is hot."""
+    def _merged_from_scan(
+        self, scan: DataFrame, combine: Combine, backlog: Backlog | None
+    ) -> _Rewrite:
+        """All buckets, with the rows that ``backlog`` meets in their second folders.
+
+        Repeated keys cost a shuffle of their own only if one of them is hot.
+        """
         both = _told_apart(self.read(), scan)
         groups = both.groupBy(F.pmod(self._key_hash(), F.lit(_KEY_GROUPS))).count()
         sizes = [size for _, size in groups.collect()]
@@ -255,7 +261,14 @@ class BucketedTable:
         # Leave room in the buckets, as hash order packs worse, and in the tasks, for repeated keys.
         n_buckets, n_rows = self._buckets_for(2 * source_bytes(both)), sum(sizes) / (1 - _HOT_SHARE)
         touched = range(n_buckets, 2 * n_buckets)
-        return self._combined(both, n_rows, combine, n_buckets, touched), touched
+        if not backlog:
+            return self._combined(both, n_rows, combine, n_buckets, touched), touched
+        # Rows are marked before the shuffle, so the tasks that group them do not hold the hashes.
+        met = both.join(F.broadcast(backlog.hashes), self._key_hash() == F.col("arrived"), "left")
+        marked = met.select(*both.columns, F.isnotnull("arrived").alias("is_met"))
+        merged = self._combined(marked, n_rows, combine, n_buckets, touched, carried=["is_met"])
+        offset = F.when(F.col("is_met"), _NEXT_FOLDER).otherwise(0)
+        return merged.withColumn("bucket", F.col("bucket") + offset), touched
 
     def _merged_aside(self, incoming: DataFrame, combine: Combine, backlog: Backlog) -> _Rewrite:
         """The buckets' second folders, to which a backlog's first batch moves all of its keys."""
@@ -297,16 +310,26 @@ class BucketedTable:
         return stored.join(arrived, is_hit, "left_semi"), stored.join(arrived, is_hit, "left_anti")
 
     def _combined(
-        self, rows: DataFrame, n_rows: float, combine: Combine, n_buckets: int, touched: Sized
+        self,
+        rows: DataFrame,
+        n_rows: float,
+        combine: Combine,
+        n_buckets: int,
+        touched: Sized,
+        carried: Sequence[str] = (),
     ) -> DataFrame:
-        """The rows to keep, with their ``bucket``. A bucket of many rows takes several tasks."""
+        """The rows to keep, with their ``bucket``. A bucket of many rows takes several tasks.
+
+        The columns ``carried`` have one value for each key, and are kept beside it.
+        """
         n_touched = max(len(touched), 1)
         n_parts = max(math.ceil(n_rows / n_touched / _ROWS_PER_TASK), 1)
         position = self._bucket(n_buckets) % n_touched
         # The low bits of the hash have chosen the bucket.
         part = F.pmod(F.shiftright(self._key_hash(), 32), F.lit(n_parts))
         placed = rows.withColumn("task", (position * n_parts + part).cast("int"))
-        kept = combine(placed.repartitionById(n_touched * n_parts, "task"), ["task", *self._keys])
+        dealt = placed.repartitionById(n_touched * n_parts, "task")
+        kept = combine(dealt, ["task", *self._keys, *carried])
         return kept.withColumn("bucket", self._bucket(n_buckets))
 
     def _with_copied(self, merged: DataFrame, unaffected: DataFrame, offset: int = 0) -> DataFrame:

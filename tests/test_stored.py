@@ -256,7 +256,7 @@ def rows_written(monkeypatch) -> list[int]:
     return counts
 
 
-@pytest.mark.parametrize(("max_hashes", "n_copies"), [(100, 1), (4, 2), (2, 4)])
+@pytest.mark.parametrize(("max_hashes", "n_copies"), [(100, 0), (4, 1), (2, 4)])
 def test_waiting_review_deliveries_share_a_copy_of_the_archive(
     spark, tmp_path, monkeypatch, rows_written, max_hashes, n_copies
 ):
@@ -279,6 +279,36 @@ def test_waiting_review_deliveries_share_a_copy_of_the_archive(
     assert len(rows_written) == 5 and sum(n_rows > 10 for n_rows in rows_written[1:]) == n_copies
 
 
+def test_a_review_export_without_deliveries_is_stored_as_it_is(spark, tmp_path):
+    # The reviews are made up for the test.
+    latest = [("r1", "u", "b", None, "60"), (None,) * 5]
+    reviews = frame(spark, [*latest, *latest, ("r1", "u", "b", "old", "50")], schemas.REVIEWS)
+    archive = frame(spark, [], schemas.DELIVERED_LINES)
+    assert_rows(merges.upsert_review_archive(reviews, archive, str(tmp_path)), latest)
+
+
+@pytest.mark.parametrize("n_repeats", [2, 500])
+def test_a_scan_sets_aside_the_rows_that_a_backlog_meets(
+    spark, tmp_path, monkeypatch, rows_written, n_repeats
+):
+    monkeypatch.setattr("plaudit.sources.stored._ROWS_PER_TASK", 500)
+
+    def opened() -> BucketedTable:
+        return BucketedTable(spark, str(tmp_path / "table"), SCHEMA, ["key"])
+
+    keys, waiting = [*[None] * n_repeats, *map(str, range(500))], [None, "7", "new"]
+    frame(spark, [(key, 1) for key in keys], SCHEMA).write.parquet(str(tmp_path / "scan"))
+    scan = spark.read.parquet(str(tmp_path / "scan"))
+    table, batch = opened(), frame(spark, [(key, 1) for key in waiting], SCHEMA)
+    backlog = table.backlog_of(batch)
+    with settings(spark, {BUCKET_BYTES_SETTING: "4000"}):
+        table.merge("seed", scan, summed, aggregated=False, backlog=backlog)
+    assert_rows(opened().read(), Counter(keys).items())
+    table.merge("batch", batch, summed, backlog=backlog)
+    assert_rows(opened().read(), Counter(keys + waiting).items())
+    assert rows_written == [501, 3]
+
+
 def test_rows_set_aside_are_read_once_after_reopening_and_other_merges(spark, tmp_path):
     def opened() -> BucketedTable:
         return BucketedTable(spark, str(tmp_path), SCHEMA, ["key"])
