@@ -373,7 +373,17 @@ def test_more_friendship_deliveries_cost_no_more_copies_of_the_graph(spark, tmp_
     assert_rows(stored, [*expected, ("a", "b", datetime(2024, 4, 1))])
     stored = merges.merge_friendships(friendships, archive, str(tmp_path))
     assert_rows(stored, [*expected, ("a", "b", datetime(2024, 1, 1))])
-    assert [n_rows > 10 for n_rows in rows_written] == [True, True, False, False, True]
+    assert [n_rows > 10 for n_rows in rows_written] == [True, False, False, False, True]
+
+
+def test_edges_stored_without_deliveries_take_later_ones(spark, tmp_path):
+    # The edges are made up for the test.
+    friendships = frame(spark, [("a", "b"), ("a", "b"), ("a", None), ("", "")], schemas.FRIENDSHIPS)
+    seeded = [("a", "b", None), ("", "", None)]
+    archive = frame(spark, monthly_deliveries(["a,b", "b,a"]), schemas.DELIVERED_LINES)
+    assert_rows(merges.merge_friendships(friendships, archive.limit(0), str(tmp_path)), seeded)
+    stored = merges.merge_friendships(friendships.limit(0), archive, str(tmp_path))
+    assert_rows(stored, [*seeded, ("b", "a", datetime(2024, 1, 1))])
 
 
 def test_stored_edges_are_copied_without_being_sorted(spark, tmp_path):
